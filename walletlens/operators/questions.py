@@ -1,0 +1,156 @@
+"""Labelling bankers' questions by what they ask for, and answering those that the tables can answer."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from walletlens.domain import LEDGERS
+from walletlens.functions.frames import aggregate, derive, project, stack, unfold
+from walletlens.functions.sql import case, lookup, quote
+from walletlens.functions.text import format_rand, matches, regex, sentence, strip
+from walletlens.operators import portfolio
+from walletlens.operators.anomalies import client_anomaly_digest
+from walletlens.operators.ordering import number_rows
+
+# The wording by which each intent is recognised, in lower case.
+HELP = (
+    r"^help$|help me|what can (you|i)|what (should|could) i ask|how do(es)? (this|you) work"
+    r"|what (questions|things) can (you|i)|capabilit"
+)
+TOP_SUBJECT = r"opportunit|gap|priorit"
+LARGEST_GAP = r"(biggest|largest) gap"
+TOP_COUNT = r"top\s*([0-9]+)"
+CLIENT_INTENTS = {
+    "prediction": r"\bml\b|machine learning|elastic ?net|model predict|predict.*(wallet|share|gap)",
+    "reliability": r"reliab|trust|confiden|literal|benchmark",
+    "explain": r"why.*(so large|so big|so high|large gap|huge)",
+    "anomalies": r"anomal|issue|flag|weird|wrong",
+    "recommend": r"lead with|pitch|recommend|prioriti[sz]e|which pillar",
+}
+
+DEFAULT_TOP_COUNT = 5
+_LARGEST_INT = 2**31 - 1
+
+GUIDE = (
+    "Ask for the top opportunities, or name a client and ask for its predicted wallet, why its gap is so large, "
+    "how reliable its benchmark is, which anomalies it has or which pillar to lead with."
+)
+ESCALATED = "No client or known kind of question was recognised, so no figures are available; an analyst will reply."
+
+
+def label_intents(linked: DataFrame) -> DataFrame:
+    """Append ``intent``, from the first rule that fits a linked question, and ``top_n``, how many results it wants."""
+    has = {"help": HELP, "subject": TOP_SUBJECT, "largest": LARGEST_GAP, **CLIENT_INTENTS}
+    has = {name: matches("wording", pattern) for name, pattern in has.items()}
+    rules = {
+        f"entity_name IS NULL AND {has['help']}": "'help'",
+        f"(contains(wording, 'top') AND {has['subject']}) OR {has['largest']}": "'top'",
+        "entity_name IS NULL": "'unmatched'",
+        **{has[intent]: quote(intent) for intent in CLIENT_INTENTS},
+    }
+    asked = f"coalesce(try_cast(regexp_extract(wording, {regex(TOP_COUNT)}, 1) AS double), {DEFAULT_TOP_COUNT})"
+    return derive(
+        linked,
+        wording=strip("lower(coalesce(text, ''))"),
+        intent=case(rules, otherwise="'summary'"),
+        top_n=f"if(intent = 'top', int(least({asked}, {_LARGEST_INT})), NULL)",
+    ).drop("wording")
+
+
+def answer_questions(labelled: DataFrame, predictions: DataFrame, model: DataFrame, anomalies: DataFrame, clients: DataFrame) -> DataFrame:
+    """Answer every labelled question; ``clients`` names the current clients, scored or not.
+
+    Each distinct answer is made once and then joined to the questions that ask for it. The questions and the
+    predictions are read more than once, so pass stored ones.
+    """
+    answers = stack([_top_answers(labelled, predictions), _client_answers(clients, predictions, model, anomalies)])
+    asking = derive(labelled, subject="if(intent = 'top', string(top_n), entity_name)")
+    without_findings = {
+        "intent = 'help'": quote(GUIDE),
+        "intent = 'unmatched'": quote(ESCALATED),
+        "intent = 'top'": quote("No opportunities are available to list."),
+    }
+    fallback = case(without_findings, otherwise=sentence("No figures are available for {entity_name}."))
+    return project(
+        asking.join(answers, ["intent", "subject"], "left"),
+        "question_id",
+        "intent",
+        "entity_name",
+        "intent = 'unmatched' AS escalate",
+        "finding",
+        "amount_zar_m",
+        answer=f"coalesce(answer, {fallback})",
+    )
+
+
+def _top_answers(labelled: DataFrame, predictions: DataFrame) -> DataFrame:
+    """One answer for each list length that is asked for. A group holds exactly the names that its answer lists."""
+    gaps = project(portfolio.predicted_opportunities(predictions), "entity_name", "total_gap_zar_m")
+    ranked = number_rows(gaps, [F.desc("total_gap_zar_m"), "entity_name"], "place")
+    lengths = labelled.where("top_n > 0").selectExpr("top_n").distinct()
+    places = derive(lengths, place=f"explode(sequence(1L, least(top_n, {max(ranked.count(), 1)}L)))")
+    lists = aggregate(
+        places.join(ranked, "place"), ["top_n"], listed="sort_array(collect_list(struct(place, entity_name, total_gap_zar_m)))"
+    )
+    return project(
+        lists,
+        intent="'top'",
+        subject="string(top_n)",
+        finding="array_join(listed.entity_name, '; ')",
+        amount_zar_m="aggregate(listed.total_gap_zar_m, 0D, (total, gap) -> total + gap)",
+        answer=sentence("The largest predicted gaps, {amount} in all: {finding}.", amount=format_rand("amount_zar_m")),
+    )
+
+
+def _client_answers(clients: DataFrame, predictions: DataFrame, model: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """One answer for each client and each intent that is about a client."""
+    facts = client_anomaly_digest(portfolio.benchmark_reliability(clients, model), anomalies)
+    facts = facts.join(portfolio.gap_breakdown(predictions), "entity_name", "left")
+    facts = facts.join(portfolio.recommend_pillar(predictions), "entity_name", "left")
+
+    def said(wording: str, otherwise: str, **values: str) -> str:
+        return f"coalesce({sentence(wording, **values)}, {sentence(otherwise)})"
+
+    no_gap = "No predicted gap is available for {entity_name}."
+    amounts = {
+        "largest": format_rand("largest_gap_zar_m"),
+        "total": format_rand("total_gap_zar_m"),
+        "gap": format_rand("predicted_gap_zar_m"),
+        "title": lookup("pillar", {ledger.pillar: ledger.pillar_title for ledger in LEDGERS}),
+    }
+    benchmark = said(
+        "The reliability of the top-down benchmark for {entity_name} is {top_down_reliability}.",
+        "No top-down benchmark is available for {entity_name}.",
+    )
+    replies = {
+        "prediction": (
+            "largest_target",
+            "largest_gap_zar_m",
+            said("The models put the largest gap of {entity_name} in {largest_target}, at {largest}.", no_gap, **amounts),
+        ),
+        "explain": (
+            "largest_target",
+            "total_gap_zar_m",
+            said("Of the {total} predicted for {entity_name}, {largest_target} makes up most: {largest}.", no_gap, **amounts),
+        ),
+        "reliability": ("top_down_reliability", "double(NULL)", benchmark),
+        "anomalies": (
+            "anomalies",
+            "double(NULL)",
+            said("Anomalies of {entity_name}: {anomalies}.", "No anomalies are on record for {entity_name}."),
+        ),
+        "recommend": (
+            "string(pillar)",
+            "predicted_gap_zar_m",
+            said("With {entity_name}, lead with pillar {pillar} ({title}): its predicted gap is {gap}.", no_gap, **amounts),
+        ),
+        "summary": (
+            "top_down_reliability",
+            "total_gap_zar_m",
+            f"concat_ws(' ', {said('The predicted gap of {entity_name} is {total}.', no_gap, **amounts)}, {benchmark})",
+        ),
+    }
+    variants = (
+        {"intent": quote(intent), "finding": finding, "amount_zar_m": amount, "answer": answer}
+        for intent, (finding, amount, answer) in replies.items()
+    )
+    return unfold(facts, ["entity_name AS subject"], variants)
