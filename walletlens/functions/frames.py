@@ -55,13 +55,13 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return aggregate(stacked, **{column: f"max({column})" for column in stacked.columns})
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of every group in the SQL ``order``.
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int = 1) -> DataFrame:
+    """The first row, or the first ``count`` rows, of every group in the SQL ``order``.
 
-    Spark applies the limit before the shuffle too, so a huge group sends on only one row from each task.
+    Spark applies the limit before the shuffle too, so a huge group sends on only that many rows from each task.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return derive(rows, _place=place).where("_place = 1").drop("_place")
+    return derive(rows, _place=place).where(f"_place <= {count}").drop("_place")
 
 
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

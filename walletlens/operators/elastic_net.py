@@ -44,6 +44,14 @@ _VARIABLES = (*FEATURES, "label")
 _PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
 
 
+def standardize(training: DataFrame) -> DataFrame:
+    """Append ``z1`` to ``z3``: each feature less its target's mean, over its population deviation or, if constant, 1."""
+    moments = aggregate(_filled(training), ["target"], **_moments())
+    scores = {f"z{no}": f"({x} - mean_{x}) / {_scale(x)}" for no, x in enumerate(FEATURES, start=1)}
+    # The broadcast has one row for each of the five targets.
+    return project(training.join(F.broadcast(moments), "target"), *training.columns, **scores)
+
+
 def fit_models(training: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """One model row per target, fitted on all its rows at one setting."""
     moments = aggregate(_filled(training), ["target"], **_moments())
@@ -103,6 +111,10 @@ def _filled(training: DataFrame) -> DataFrame:
     return training.fillna(0.0, list(FEATURES))
 
 
+def _scale(feature: str) -> str:
+    return f"if(cov_{feature}_{feature} > 0, sqrt(cov_{feature}_{feature}), 1D)"
+
+
 def _moments() -> dict[str, str]:
     """Aggregates for the count, means and covariances, free of rounding noise where a variable is constant."""
     varies = {v: f"min({v}) < max({v})" for v in _VARIABLES}
@@ -169,7 +181,7 @@ def _solve(moments: DataFrame) -> DataFrame:
     steps = {
         "l1": "alpha * l1_ratio",
         "d": "1 + alpha * (1 - l1_ratio)",
-        **{f"scale_{x}": f"if(cov_{x}_{x} > 0, sqrt(cov_{x}_{x}), 1D)" for x in FEATURES},
+        **{f"scale_{x}": _scale(x) for x in FEATURES},
         **{f"c{j}": f"cov_x{j}_label / scale_x{j}" for j in (1, 2, 3)},
         **{f"g{j}{k}": f"cov_x{j}_x{k} / (scale_x{j} * scale_x{k})" for j, k in combinations((1, 2, 3), 2)},
         "w3_alone": f"{shrunk('c3')} / d",

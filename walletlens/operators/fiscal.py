@@ -75,6 +75,13 @@ def clients_in_windows(ledgers: Ledgers, windows: DataFrame) -> DataFrame:
     return assign_fiscal_year(bookings, windows).selectExpr("entity_name").distinct()
 
 
+def clients_without_calendar(ledgers: Ledgers, windows: DataFrame) -> DataFrame:
+    """The ledger names that have no window at all, with their rows and the days that a calendar would have to cover."""
+    named = stack_ledgers(ledgers).where("entity_name IS NOT NULL")
+    activity = aggregate(named, ["entity_name"], ledger_rows="count(*)", min_date="min(date)", max_date="max(date)")
+    return activity.join(windows, "entity_name", "left_anti")
+
+
 def assignment_audit(silver: Ledgers, windows: DataFrame) -> DataFrame:
     """Per ledger and name, the rows that fall in no window or in several, and so are lost or doubled in gold."""
     days = aggregate(

@@ -13,12 +13,11 @@ GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "b
 # How many of a name's first characters must be seen in a text before the whole name is compared there.
 ANCHOR_LENGTH = 8
 
-_LONGEST_NAME_FIRST = "length(entity_name) DESC, entity_name"
-
+# Shorter words are too easily one letter away from an everyday word.
+MIN_MISTYPED_LENGTH = 7
 
-def text_tokens(lowered: str) -> str:
-    """SQL for the distinct runs of the letters a to z in a lower-cased text."""
-    return f"array_distinct(regexp_extract_all({lowered}, '[a-z]+', 0))"
+_LONGEST_NAME_FIRST = "length(entity_name) DESC, entity_name"
+_TOKENS = "array_distinct(regexp_extract_all(lowered, '[a-z]+', 0))"
 
 
 class ClientNames:
@@ -34,29 +33,56 @@ class ClientNames:
         """Whether there are no names at all."""
         return self._longest is None
 
-    def words(self) -> DataFrame:
-        """Every distinctive ``word`` of the names, with the one ``entity_name`` that it links to."""
+    def link(self, questions: DataFrame) -> DataFrame:
+        """Append ``entity_name``: the longest of the names that a question mentions, or null."""
+        best = first_per_group(self.mentions(questions), ["question_id"], _LONGEST_NAME_FIRST)
+        return questions.join(best, "question_id", "left")
+
+    def mentions(self, questions: DataFrame) -> DataFrame:
+        """``question_id`` and ``entity_name`` wherever a name occurs in the ``text``, whole or by a distinctive word.
+
+        A word that several names share stands for the longest of them only, so it adds one row and not one for each.
+        """
+        lowered = project(questions, "question_id", lowered="lower(text)")
+        by_word = project(lowered, "question_id", word=f"explode({_TOKENS})").join(self._words(), "word")
+        found = [by_word] if self.is_empty() else [by_word, self._whole_names(lowered)]
+        return stack(project(rows, "question_id", "entity_name") for rows in found)
+
+    def mistyped_mentions(self, questions: DataFrame) -> DataFrame:
+        """Like ``mentions``, for a long distinctive word with a letter added, lost, changed or moved.
+
+        Two such spellings are equal once each loses at most one letter. A spelling that fits two names is not used.
+        """
+        long_enough = f"length(word) >= {MIN_MISTYPED_LENGTH}"
+        shortened = "explode(transform(sequence(0, length(word)), n -> left(word, n) || substring(word, n + 2)))"
+        tokens = project(derive(questions, lowered="lower(text)"), "question_id", word=f"explode({_TOKENS})")
+        unknown = tokens.where(f"{long_enough} AND length(word) <= {(self._longest or 0) + 1}").join(self._words(), "word", "left_anti")
+        spellings = aggregate(
+            derive(self._words().where(long_enough), spelling=shortened),
+            ["spelling"],
+            first_name="min(entity_name)",
+            last_name="max(entity_name)",
+        )
+        fits = aggregate(
+            derive(unknown, spelling=shortened).join(spellings, "spelling"),
+            ["question_id", "word"],
+            entity_name="if(min(first_name) = max(last_name), min(first_name), NULL)",
+        )
+        return project(fits, "question_id", "entity_name").dropna()
+
+    def _words(self) -> DataFrame:
         words = project(self.names, "entity_name", word=f"explode(split(name, {regex(r'\s+')}))")
         return first_per_group(words.where(f"NOT {one_of('word', GENERIC_WORDS)}"), ["word"], _LONGEST_NAME_FIRST)
 
-    def link(self, texts: DataFrame, key: str = "question_id") -> DataFrame:
-        """Append ``entity_name``: the longest name that occurs in ``text``, whole or by a distinctive word; or null."""
-        if self.is_empty():
-            return derive(texts, entity_name="string(NULL)")
-        lowered = project(texts, key, lowered="lower(text)")
-        by_word = project(lowered, key, word=f"explode({text_tokens('lowered')})").join(self.words(), "word")
-        mentions = stack(project(found, key, "entity_name") for found in (by_word, self._whole_names(lowered, key)))
-        return texts.join(first_per_group(mentions, [key], _LONGEST_NAME_FIRST), key, "left")
-
-    def _whole_names(self, lowered: DataFrame, key: str) -> DataFrame:
+    def _whole_names(self, lowered: DataFrame) -> DataFrame:
         """The names that occur anywhere in each text, even inside words.
 
         Every position of a text looks up the lengths of the names that start like it, and then its own stretches of
         just these lengths. Both lookups have unique keys, so names that share a beginning do not multiply the rows.
         """
-        stretches = f"regexp_extract_all(lowered, {regex(rf'(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)')}, 1)"
-        anchors = array(f"left(stretch, {length})" for length in self._anchor_lengths)
-        positions = derive(project(lowered, key, stretch=f"explode({stretches})"), anchor=f"explode({anchors})")
+        from_each_position = rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)"
+        stretches = project(lowered, "question_id", stretch=f"explode(regexp_extract_all(lowered, {regex(from_each_position)}))")
+        anchored = derive(stretches, anchor=f"explode({array(f'left(stretch, {n})' for n in self._anchor_lengths)})")
         lengths = aggregate(self.names, [f"left(name, {ANCHOR_LENGTH}) AS anchor"], lengths="collect_set(length(name))")
-        candidates = project(positions.join(lengths, "anchor"), key, name="explode(transform(lengths, n -> left(stretch, n)))")
+        candidates = derive(anchored.join(lengths, "anchor"), name="explode(transform(lengths, n -> left(stretch, n)))")
         return candidates.join(first_per_group(self.names, ["name"], _LONGEST_NAME_FIRST), "name")

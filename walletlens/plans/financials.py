@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, CURRENT_YEAR
-from walletlens.functions.frames import project
+from walletlens.functions.frames import derive, project
 from walletlens.operators import financials
 from walletlens.operators.report_files import select_reports
 from walletlens.session import materialize, together
@@ -76,6 +76,13 @@ def financial_panel(spark: SparkSession, source: Source, output: str | None = No
     return project(publish_panel(inputs, Store(spark, output), master_table(inputs)), *financials.PANEL_COLUMNS)
 
 
+def modelling_panel(spark: SparkSession, source: Source) -> DataFrame:
+    """The backfilled panel without lineage and free text, for which the report library need not be read."""
+    inputs = Inputs(spark, source)
+    unaudited = derive(current_figures(inputs), source_file="string(NULL)")
+    return financials.modelling_view(financials.backfill_panel(reported_panel(inputs), unaudited, inputs["company_registry"]))
+
+
 def financials_by_category(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Export the current financials as income statement, working capital and FX exposure files."""
     master = materialize(master_table(Inputs(spark, source)))

@@ -132,6 +132,12 @@ def fiscal_windows(spark: SparkSession, source: Source, output: str | None = Non
     return fiscal.fiscal_windows(year_ends)
 
 
+def clients_without_calendar(spark: SparkSession, source: Source) -> DataFrame:
+    """List the ledger clients that cannot be scored until a year end is added for them, with their activity."""
+    inputs = Inputs(spark, source)
+    return fiscal.clients_without_calendar(inputs.ledgers(), windows(inputs))
+
+
 def fiscal_assignment_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Show per client how much activity gold loses, or counts twice, because of its fiscal calendar."""
     inputs = Inputs(spark, source)

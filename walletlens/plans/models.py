@@ -62,6 +62,16 @@ def share_training_set(spark: SparkSession, source: Source) -> DataFrame:
     return build_training_set(Inputs(spark, source))
 
 
+def latest_client_features(spark: SparkSession, source: Source) -> DataFrame:
+    """The gold rows that scoring uses: each client's latest fiscal year in each pillar."""
+    return scoring.latest_features(build_gold(Inputs(spark, source)))
+
+
+def standardized_training_set(spark: SparkSession, source: Source) -> DataFrame:
+    """The labelled rows with their features as the models see them, to spot rows with undue influence."""
+    return elastic_net.standardize(materialize(build_training_set(Inputs(spark, source))))
+
+
 def share_model_fit(
     spark: SparkSession,
     source: Source,

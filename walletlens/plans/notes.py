@@ -1,12 +1,12 @@
-"""Jobs that read analysts' notes and audit the figures they quote."""
+"""Jobs that write notes for bankers, and that read analysts' notes and audit the figures they quote."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import stack
-from walletlens.operators import verification
+from walletlens.operators import briefings, verification
 from walletlens.operators.notes import extract_claims, split_sections
-from walletlens.operators.wallet import client_benchmarks
-from walletlens.plans.benchmark import build_model
+from walletlens.operators.wallet import client_benchmarks, rank_by_gap
+from walletlens.plans.benchmark import build_anomalies, build_model
 from walletlens.plans.financials import reported_panel
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
@@ -27,6 +27,18 @@ def _audit_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     return sections, benchmarks, verification.fact_pool(benchmarks, panel)
 
 
+def write_briefing_notes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write a briefing note for every client from its wallet model row, and export them as Markdown in rank order."""
+    notes = briefings.briefing_notes(rank_by_gap(build_model(Inputs(spark, source))))
+    Store(spark, output).export_texts("reports/briefing_notes", notes.selectExpr("note"))
+    return notes
+
+
+def explain_anomalies_in_prose(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain the anomalies by rule, with their likely cause, the most striking cases and what a banker should do."""
+    return briefings.explain_anomalies(build_anomalies(Inputs(spark, source)))
+
+
 def note_sections(spark: SparkSession, source: Source) -> DataFrame:
     """Split briefings and worked answers into one row per client or question."""
     return split_sections(Inputs(spark, source)["analyst_notes"])

@@ -9,7 +9,7 @@ from walletlens.operators.identity import ledger_names
 from walletlens.operators.notes import split_sections
 from walletlens.operators.spend import active_clients
 from walletlens.plans.benchmark import ANOMALIES, build_model
-from walletlens.plans.models import build_predictions
+from walletlens.plans.models import build_predictions, score_prospects
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -54,6 +54,12 @@ def prediction_narratives(spark: SparkSession, source: Source) -> DataFrame:
     return narratives.describe_predictions(ledger_names(inputs.ledgers()), build_predictions(inputs))
 
 
+def prospect_narratives(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write the same kind of account for every prospect, from the predictions for its what-if figures."""
+    prospects = project(Inputs(spark, source)["prospects"], "prospect_id", "entity_name")
+    return narratives.describe_predictions(prospects, score_prospects(spark, source, output), key="prospect_id")
+
+
 def both_estimates(inputs: Inputs) -> list[DataFrame]:
     """The predictions and the top-down wallet model, computed side by side."""
     return together(inputs.spark, lambda: materialize(build_predictions(inputs)), lambda: materialize(build_model(inputs)))

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.functions.frames import project
-from walletlens.operators import questions
-from walletlens.operators.anomalies import FINDING_SCHEMA
+from walletlens.functions.frames import project, stack
+from walletlens.operators import open_questions, questions
+from walletlens.operators.anomalies import FINDING_SCHEMA, detect_anomalies
 from walletlens.operators.linking import ClientNames
 from walletlens.operators.spend import active_clients
 from walletlens.operators.training import training_set
@@ -13,6 +13,7 @@ from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL, build_model, pub
 from walletlens.plans.financials import reported_panel
 from walletlens.plans.layers import build_gold, current_clients, load_gold, publish_gold
 from walletlens.plans.models import publish_fitted_models, stored_predictions
+from walletlens.plans.portfolio import both_estimates
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -79,3 +80,16 @@ def answer_questions(spark: SparkSession, source: Source, output: str | None = N
 def answer_from_stored(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Answer the questions of ``source`` from the tables in ``output``, where only gold and models must exist."""
     return _answer(Inputs(spark, source)["banker_questions"], Store(spark, output))
+
+
+def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
+    """Answer the questions that no rule matched with passages from the predictions, the benchmark and its anomalies."""
+    inputs = Inputs(spark, source)
+
+    def escalated() -> DataFrame:
+        labelled = questions.label_intents(client_names(inputs).link(inputs["banker_questions"]))
+        return materialize(project(labelled.where("intent = 'unmatched'"), "question_id", "text"))
+
+    asked, (predictions, model) = together(spark, escalated, lambda: both_estimates(inputs))
+    names = ClientNames(stack(rows.selectExpr("entity_name") for rows in (predictions, model)).distinct())
+    return open_questions.answer_open_questions(asked, names, predictions, model, detect_anomalies(model))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import LEDGERS
 from walletlens.functions.frames import flag_presence, project
-from walletlens.operators import gold, scoring, spend, wallet
-from walletlens.operators.identity import ledger_names
+from walletlens.operators import fiscal, gold, scoring, spend, wallet
 from walletlens.operators.training import training_set
 from walletlens.plans import financials, layers
 from walletlens.plans.benchmark import RANKING, RANKING_EXPORT, WALLET_MODEL
@@ -68,7 +67,7 @@ def refresh_predictions(spark: SparkSession, source: Source, models: str, output
     windows, share_models = layers.windows(inputs), trained.read(MODELS)
     silver = layers.publish_silver(store, layers.build_silver(inputs))
 
-    uncalendared = ledger_names(silver).join(windows, "entity_name", "left_anti")
+    uncalendared = fiscal.clients_without_calendar(silver, windows)
     features, _ = together(
         spark,
         lambda: layers.publish_gold(store, gold.build_gold(silver, windows)),

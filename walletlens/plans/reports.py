@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import project
-from walletlens.operators import report_files, report_pages
+from walletlens.functions.frames import derive, project, stack
+from walletlens.operators import figure_reading, report_files, report_pages
 from walletlens.session import materialize, together
+from walletlens.sources import pdf_files
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
+DECODED_PAGES = "library/pages"
 CURRENT_EXCERPTS = "excerpts/current"
 YEARLY_EXCERPTS = "excerpts/yearly"
 UNMAPPED_FOLDERS = "excerpts/unmapped_folders"
@@ -49,6 +51,12 @@ def publish_yearly_excerpts(inputs: Inputs, store: Store, text_files: bool = Fal
     return excerpts
 
 
+def decode_report_pdfs(spark: SparkSession, library: str, output: str | None = None) -> DataFrame:
+    """Store one row of text per page of every PDF below the folder ``library``; an unreadable file gets its error."""
+    pages = pdf_files.decode_pages(pdf_files.list_pdf_files(spark, library))
+    return Store(spark, output).replace(DECODED_PAGES, pages, counts={"pages": "count(page_no)", "unreadable_files": "count(error)"})
+
+
 def report_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """Catalogue the report library, classifying each PDF by its file name."""
     return report_files.report_catalog(Inputs(spark, source)["report_pages"])
@@ -95,6 +103,17 @@ def find_excerpt(spark: SparkSession, output: str, excerpt_file: str) -> DataFra
     return stored.where(F.col("excerpt_file") == excerpt_file)
 
 
+def read_figures_from_excerpts(spark: SparkSession, source: Source) -> DataFrame:
+    """Read figures, currency and year end, with page references, from the narrowed pages of every chosen report."""
+    inputs = Inputs(spark, source)
+    selection = materialize(_selection(inputs))
+    current = derive(selection.where("target_year IS NULL"), canonical="folder")
+    folders = stack([current, report_files.canonicalize_folders(selection, inputs["company_registry"])])
+    documents = project(folders, "doc_path", "target_year", "folder", "canonical", source_file="chosen_file")
+    pages = report_pages.excerpt_pages(_page_texts(inputs), selection, report_pages.FULL_DUMP_BELOW)
+    return figure_reading.read_figures(documents, pages)
+
+
 def extraction_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Find the yearly reports that are unmapped, unread, or other than the one the figures were read from."""
     inputs = Inputs(spark, source)

@@ -75,6 +75,16 @@ def fiscal_pillar_spend(
     return long
 
 
+def fiscal_spend_wide(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per company and fiscal year with its window, the flow of each pillar and their total."""
+    return spend.fiscal_spend_wide(build_fiscal_spend(Inputs(spark, source)))
+
+
+def client_flow_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Each client's payments over all dates: count, gross, inbound, outbound and net flow, first and last day."""
+    return spend.client_flow_summary(Inputs(spark, source)[TRANSACTIONAL.table])
+
+
 def rolling_pillar_spend(
     spark: SparkSession, source: Source, first_day: date = LEDGER_SPAN.first_day, last_day: date = LEDGER_SPAN.last_day
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlens.domain import LEDGERS, Ledgers
 from walletlens.functions.frames import aggregate, derive, empty_frame
 from walletlens.session import spool
-from walletlens.sources import csv_files, json_feeds, markdown
+from walletlens.sources import csv_files, json_feeds, markdown, pdf_files
 from walletlens.sources.files import Location
 from walletlens.sources.schemas import SCHEMAS, ddl, require_columns
 
@@ -17,7 +17,7 @@ type Source = str | Sequence[str]
 SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
 
 # Inputs that may also come as a folder of documents, named like the input but without a suffix.
-_DOCUMENT_READERS = {"analyst_notes": markdown.read_notes}
+_DOCUMENT_READERS = {"analyst_notes": markdown.read_notes, "report_pages": pdf_files.read_report_pages}
 
 
 class MissingInputError(FileNotFoundError):

@@ -1,0 +1,55 @@
+"""The text on each page of one PDF file.
+
+Typeset reports need ``pypdf`` on the executors. Without it, plain PDFs are still read: those with an uncompressed
+page tree and Western single-byte fonts. Anything else is refused rather than misread.
+"""
+
+import io
+import re
+import zlib
+
+_OBJECT = re.compile(rb"(\d+) \d+ obj\b(.*?)(?:\bstream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
+_REFERENCE = re.compile(rb"(\d+) \d+ R\b")
+_TEXT_OR_NEW_LINE = re.compile(rb"\(((?:[^()\\]|\\.|\([^()]*\))*)\)|\bT[*dDm]", re.DOTALL)
+_ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(.))", re.DOTALL)
+_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b""}
+
+
+def page_texts(content: bytes) -> list[str]:
+    """The pages' texts in reading order."""
+    try:
+        from pypdf import PdfReader
+    except ImportError:
+        return plain_page_texts(content)
+    return [page.extract_text() for page in PdfReader(io.BytesIO(content)).pages]
+
+
+def plain_page_texts(content: bytes) -> list[str]:
+    """The pages' texts of a plain PDF."""
+    objects = {number: (entries, stream) for number, entries, stream in _OBJECT.findall(content)}
+    all_entries = b" ".join(entries for entries, _ in objects.values())
+    if not content.startswith(b"%PDF-") or b"%%EOF" not in content[-1024:]:
+        raise ValueError("not a complete PDF file")
+    if re.search(rb"/(ObjStm|Type0|Differences|Standard)\b", all_entries):
+        raise ValueError("this PDF needs pypdf")
+
+    def referenced(entries: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
+        value = re.search(key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", entries)
+        return [objects[number] for number in _REFERENCE.findall(value[1])] if value else []
+
+    def texts_below(entries: bytes) -> list[str]:
+        if b"/Kids" in entries:
+            return [text for kid, _ in referenced(entries, b"/Kids") for text in texts_below(kid)]
+        streams = referenced(entries, b"/Contents")
+        return [_shown_text(b"\n".join(zlib.decompress(data) if b"/Filter" in head else data for head, data in streams))]
+
+    page_tree, _ = referenced(all_entries, b"/Pages")[0]
+    return texts_below(page_tree)
+
+
+def _shown_text(drawing: bytes) -> str:
+    def unescape(escape: re.Match[bytes]) -> bytes:
+        return bytes([int(escape[1], 8) & 0xFF]) if escape[1] else _ESCAPED.get(escape[2], escape[2])
+
+    pieces = (b"\n" if step[1] is None else _ESCAPE.sub(unescape, step[1]) for step in _TEXT_OR_NEW_LINE.finditer(drawing))
+    return b"".join(pieces).decode("cp1252", errors="replace").removeprefix("\n")

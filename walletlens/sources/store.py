@@ -107,13 +107,13 @@ class Store:
         """Replace a headered CSV export and return its folder. Files in name order hold the rows in their order."""
         return self._write(name, rows, "full", counts=counts, format="csv", **csv_files.WRITE_OPTIONS)
 
-    def export_texts(self, name: str, rows: DataFrame, by: str) -> str:
-        """Replace an export of UTF-8 texts and return its folder, which has a subfolder for each value of ``by``."""
-        return self._write(name, rows, "full", format="text", partitionBy=by)
+    def export_texts(self, name: str, texts: DataFrame, by: str | None = None) -> str:
+        """Replace an export of one text column as UTF-8 files, in a subfolder per value of ``by``; return its folder."""
+        return self._write(name, texts, "full", format="text", partitionBy=by)
 
     def write_report(self, name: str, title: str, sections: Mapping[str, DataFrame]) -> str:
         """Replace a Markdown report that shows each frame under its heading, and return its folder."""
-        return self._write(name, render_report(title, sections), "full", format="text")
+        return self.export_texts(name, render_report(title, sections))
 
     def _location(self, table: str) -> Location:
         return Location(self.spark, f"{self.folder}/{table}")

@@ -4,6 +4,7 @@ A repeat may arrive any time after its original and a late row must still count,
 instead holds a 32-byte fingerprint of each distinct row; run large streams with the RocksDB state store.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,16 @@ def stream_silver_ingest(
 
 
 def stream_pillar_spend(
-    spark: SparkSession, source: Source, output: str, period: Period = TRAILING_YEAR, pace: Pace = Pace()
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    first_day: date = TRAILING_YEAR.first_day,
+    last_day: date = TRAILING_YEAR.last_day,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep the period's spend per client and pillar current as the three ledgers stream in."""
+    """Keep the spend per client and pillar between the two days current as the three ledgers stream in."""
     cleaned = {
-        ledger: with_fingerprint(normalize_currency(spend.client_rows(raw, period)))
+        ledger: with_fingerprint(normalize_currency(spend.client_rows(raw, Period(first_day, last_day))))
         for ledger, raw in _raw_streams(Inputs(spark, source), pace).items()
     }
     keys = [*CLIENT_KEY, "pillar"]
