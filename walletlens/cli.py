@@ -9,7 +9,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from walletlens.domain import LEDGERS, Ledger
-from walletlens.plans import benchmark, financials, layers, models, notes, portfolio, quality, questions, refresh, reports, spend
+from walletlens.plans import (
+    benchmark,
+    financials,
+    incremental,
+    layers,
+    models,
+    notes,
+    portfolio,
+    quality,
+    questions,
+    refresh,
+    reports,
+    spend,
+)
 from walletlens.session import build_session
 from walletlens.sources.inputs import Source
 from walletlens.sources.schemas import MissingColumnsError
@@ -20,6 +33,7 @@ from walletlens.streaming.runner import Pace
 
 _JOB_MODULES = (
     refresh,
+    incremental,
     quality,
     layers,
     spend,

@@ -17,9 +17,13 @@ def regex(pattern: str) -> str:
     return quote(f"(?Ud){pattern}")
 
 
-def matches(text: str, pattern: str) -> str:
-    """Whether the regular expression is found anywhere in ``text``."""
-    return f"({text} RLIKE {regex(pattern)})"
+def matches(text: str, *patterns: str) -> str:
+    """Whether any of the regular expressions is found in ``text``.
+
+    On long texts, several patterns that each start with plain words are much faster than one alternation of them,
+    because the JVM can then skip ahead instead of trying every branch at every character.
+    """
+    return f"({' OR '.join(f'{text} RLIKE {regex(pattern)}' for pattern in patterns)})"
 
 
 def strip(text: str) -> str:
@@ -28,8 +32,8 @@ def strip(text: str) -> str:
 
 
 def is_blank(text: str) -> str:
-    """Whether ``text`` is empty or only white space; null for null."""
-    return f"({strip(text)} = '')"
+    """Whether ``text`` is empty or only white space. A cheap comparison first rules out printable ASCII beginnings."""
+    return f"(({text} < '!' OR {text} > '~') AND {strip(text)} = '')"
 
 
 def case_fold(text: str) -> str:

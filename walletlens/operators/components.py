@@ -7,7 +7,7 @@ of a hub are never gathered in one place.
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, project, stack, unfold
+from walletlens.functions.frames import aggregate, project, salted_join, stack, unfold
 from walletlens.session import materialize
 
 
@@ -29,13 +29,15 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to its lowest neighbour instead."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "smaller")
-    return project(links.join(lowest, "smaller", "left"), "node", smaller="coalesce(lowest, smaller)")
+    onward = salted_join(links, lowest, ["smaller"], spread_by="node", how="left")
+    return project(onward, "node", smaller="coalesce(lowest, smaller)")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the lowest of them."""
     lowest = _lowest_neighbours(links)
-    neighbours = project(links.join(lowest, "node"), "lowest", node="smaller").where("lowest < node")
+    with_lowest = salted_join(links, lowest, ["node"], spread_by="smaller")
+    neighbours = project(with_lowest, "lowest", node="smaller").where("lowest < node")
     return stack([lowest, neighbours]).withColumnRenamed("lowest", "smaller").distinct()
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.domain import COMPANY_YEAR, CURRENT_YEAR, HOME_CURRENCY
 from walletlens.functions.frames import derive, first_per_group, project, stack
@@ -76,7 +77,9 @@ def name_companies(rows: DataFrame, registry: DataFrame, key: str = "canonical",
 def attach_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Append the spot rate of exactly the row's currency and, unless that is the rand itself, the rate's date."""
     quoted_on = f"if(currency = {quote(HOME_CURRENCY)}, NULL, rate_date)"
-    return rows.join(project(rates, "currency", fx_rate_to_zar="rate_to_zar", fx_rate_date=quoted_on), "currency", "left")
+    quotes = project(rates, "currency", fx_rate_to_zar="rate_to_zar", fx_rate_date=quoted_on)
+    # The broadcast has one row per currency.
+    return rows.join(F.broadcast(quotes), "currency", "left")
 
 
 def convert_currency(rows: DataFrame, rates: DataFrame, figures: Sequence[str], unit: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Each client's fiscal years, and the assignment of ledger rows to them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGER_SPAN, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack
@@ -14,6 +14,8 @@ WRITTEN_DAY = (
     " (?!0000)[0-9]{4}"
 )
 
+_BOUNDS = ("window_start", "window_end")
+
 
 def parse_written_day(text: str) -> str:
     """SQL for the date that ``text`` spells out in full, or null for any other form and for an impossible day."""
@@ -56,23 +58,35 @@ def clip_windows(windows: DataFrame, span: Period = LEDGER_SPAN) -> DataFrame:
 def assign_fiscal_year(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Append ``fiscal_year``: a row, batch or streaming, comes out once for each window of its name that holds it.
 
-    The join is on name and calendar month. The month acts as a salt that spreads a very large client over many
-    tasks, and a row meets only the windows that touch its month.
+    The join is on name and a slice of time. The slice acts as a salt that spreads a very large client over many tasks,
+    and a row meets only the windows that touch its slice.
     """
-    touched = f"explode(sequence({_month_no('window_start')}, {_month_no('window_end')}))"
-    months = project(windows, *COMPANY_YEAR, "window_start", "window_end", month_no=touched)
-    candidates = derive(rows, month_no=_month_no("date")).join(months, ["entity_name", "month_no"])
-    return candidates.where("date >= window_start AND date <= window_end").drop("month_no", "window_start", "window_end")
+    days = _slice_days(rows.sparkSession)
+    touched = f"explode(sequence(unix_date(window_start) div {days}, unix_date(window_end) div {days}))"
+    slices = project(windows.where("window_start <= window_end"), *COMPANY_YEAR, *_BOUNDS, slice_no=touched)
+    candidates = derive(rows, slice_no=f"unix_date(date) div {days}").join(slices, ["entity_name", "slice_no"])
+    return candidates.where("date >= window_start AND date <= window_end").drop("slice_no", *_BOUNDS)
+
 
+def _slice_days(spark: SparkSession) -> int:
+    """The longest slice in which a client with a third of all rows has no more than one task's fair share.
 
-def _month_no(day: str) -> str:
-    return f"(year({day}) * 12 + month({day}))"
+    Shorter slices only repeat the windows more often. Below a month, adaptive skew handling is the cheaper remedy.
+    """
+    span_days = (LEDGER_SPAN.last_day - LEDGER_SPAN.first_day).days
+    return max(3 * span_days // int(spark.conf.get("spark.sql.shuffle.partitions")), 30)
 
 
 def clients_in_windows(ledgers: Ledgers, windows: DataFrame) -> DataFrame:
-    """The names with any ledger row in one of their windows: the clients of the gold tables, found without cleaning."""
-    bookings = stack(rows.selectExpr("entity_name", "date") for rows in ledgers.values())
-    return assign_fiscal_year(bookings, windows).selectExpr("entity_name").distinct()
+    """The names with any ledger row in one of their windows: the clients of the gold tables, found without cleaning.
+
+    Twelve months cannot lie strictly inside a calendar year. A window that holds any of a client's rows therefore
+    holds its first or last one of some year, and only those leave the scan.
+    """
+    bookings = stack(project(rows, "entity_name", "date", year="year(date)") for rows in ledgers.values())
+    years = aggregate(bookings, ["entity_name", "year"], first_and_last="array(min(date), max(date))")
+    edges = project(years, "entity_name", date="explode(first_and_last)")
+    return assign_fiscal_year(edges, windows).selectExpr("entity_name").distinct()
 
 
 def clients_without_calendar(ledgers: Ledgers, windows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ These checks are diagnostic. Every other job matches names exactly, and the resu
 from pyspark.sql import DataFrame
 
 from walletlens.domain import CLIENT_KEY, CROSS_BORDER, TRADE, TRANSACTIONAL, Ledgers
-from walletlens.functions.frames import aggregate, derive, project, stack, unfold
+from walletlens.functions.frames import aggregate, derive, project, salted_join, stack, unfold
 from walletlens.functions.sql import case, quote
 from walletlens.functions.text import join_present, loose_name
 from walletlens.operators.cleaning import stack_ledgers
@@ -72,7 +72,8 @@ def identity_clusters(ledgers: Ledgers) -> DataFrame:
 
     # Linking every id to the smallest id with the same name connects them all with one link each.
     anchors = aggregate(pairs, ["loose_name"], smaller="min(entity_id)")
-    links = project(pairs.join(anchors, "loose_name"), "smaller", node="entity_id").where("smaller < node")
+    anchored = salted_join(pairs, anchors, ["loose_name"], spread_by="entity_id")
+    links = project(anchored, "smaller", node="entity_id").where("smaller < node")
     roots = connected_components(links).withColumnRenamed("node", "entity_id")
 
     members = derive(pairs.join(roots, "entity_id", "left"), cluster_id="coalesce(root, entity_id)")
@@ -80,7 +81,7 @@ def identity_clusters(ledgers: Ledgers) -> DataFrame:
         members, ["cluster_id"], cluster_ids="count(DISTINCT entity_id)", cluster_names="count(DISTINCT entity_name)"
     )
     return project(
-        members.join(sizes, "cluster_id"),
+        salted_join(members, sizes, ["cluster_id"], spread_by="entity_id, entity_name"),
         "entity_id",
         "entity_name",
         *sizes.columns,

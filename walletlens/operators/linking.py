@@ -1,11 +1,11 @@
-"""Finding which client a free text is about, with equi-joins only, however many clients there are."""
+"""Finding which client a question is about, with equi-joins only, however many clients there are."""
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack
-from walletlens.functions.sql import array, one_of
+from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack, unfold
+from walletlens.functions.sql import array, quote
 from walletlens.functions.text import regex
-from walletlens.session import materialize
+from walletlens.session import spool
 
 # Words that many company names share, and that therefore identify none.
 GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "banking", "pharmacare", "ltd", "limited")
@@ -16,36 +16,55 @@ ANCHOR_LENGTH = 8
 # Shorter words are too easily one letter away from an everyday word.
 MIN_MISTYPED_LENGTH = 7
 
-_LONGEST_NAME_FIRST = "length(entity_name) DESC, entity_name"
-_TOKENS = "array_distinct(regexp_extract_all(lowered, '[a-z]+', 0))"
+
+def _tokens(questions: DataFrame) -> DataFrame:
+    """Each question's distinct runs of the letters a to z, as ``term``."""
+    runs = "regexp_extract_all(lower(text), '[a-z]+', 0)"
+    return project(questions, "question_id", term=f"explode(array_distinct({runs}))")
 
 
 class ClientNames:
-    """The distinct ``entity_name`` values of a table, prepared once for linking any number of texts."""
+    """The ``entity_name`` values of a table, indexed once for linking any number of questions.
+
+    The index has one row for each lower-case ``term``: a whole name, a distinctive word, or the beginning of a name.
+    A term that several names share stands for the longest of them, so no lookup multiplies rows.
+    """
 
     def __init__(self, clients: DataFrame) -> None:
-        self.names = materialize(project(clients, "entity_name", name="lower(entity_name)"))
-        self._anchor_lengths, self._longest = aggregate(
-            self.names, anchor_lengths=f"collect_set(least(length(name), {ANCHOR_LENGTH}))", longest="max(length(name))"
+        kinds = {
+            "name": "array(name)",
+            "word": f"array_except(split(name, {regex(r'\s+')}), {array(map(quote, GENERIC_WORDS))})",
+            "anchor": f"array(left(name, {ANCHOR_LENGTH}))",
+        }
+        names = project(clients, "entity_name", name="lower(entity_name)")
+        terms = unfold(names, names.columns, ({"kind": quote(kind), "terms": terms} for kind, terms in kinds.items()))
+        index = aggregate(
+            derive(terms, term="explode(terms)"),
+            ["kind", "term"],
+            entity_name="min_by(entity_name, struct(-length(entity_name), entity_name))",
+            name_lengths="collect_set(length(name))",
+        )
+        self._index = spool(index)
+        self._longest, self._anchor_lengths = aggregate(
+            self._terms("name"),
+            longest="coalesce(max(length(term)), 0)",
+            anchor_lengths=f"collect_set(least(length(term), {ANCHOR_LENGTH}))",
         ).first()
 
     def is_empty(self) -> bool:
         """Whether there are no names at all."""
-        return self._longest is None
+        return not self._anchor_lengths
 
     def link(self, questions: DataFrame) -> DataFrame:
         """Append ``entity_name``: the longest of the names that a question mentions, or null."""
-        best = first_per_group(self.mentions(questions), ["question_id"], _LONGEST_NAME_FIRST)
+        best = first_per_group(self.mentions(questions), ["question_id"], "length(entity_name) DESC, entity_name")
         return questions.join(best, "question_id", "left")
 
     def mentions(self, questions: DataFrame) -> DataFrame:
-        """``question_id`` and ``entity_name`` wherever a name occurs in the ``text``, whole or by a distinctive word.
-
-        A word that several names share stands for the longest of them only, so it adds one row and not one for each.
-        """
-        lowered = project(questions, "question_id", lowered="lower(text)")
-        by_word = project(lowered, "question_id", word=f"explode({_TOKENS})").join(self._words(), "word")
-        found = [by_word] if self.is_empty() else [by_word, self._whole_names(lowered)]
+        """``question_id`` and ``entity_name`` wherever a name occurs in the ``text``, whole or by a distinctive word."""
+        found = [_tokens(questions).join(self._terms("word"), "term")]
+        if not self.is_empty():
+            found.append(self._name_sized_stretches(questions).join(self._terms("name"), "term"))
         return stack(project(rows, "question_id", "entity_name") for rows in found)
 
     def mistyped_mentions(self, questions: DataFrame) -> DataFrame:
@@ -53,36 +72,32 @@ class ClientNames:
 
         Two such spellings are equal once each loses at most one letter. A spelling that fits two names is not used.
         """
-        long_enough = f"length(word) >= {MIN_MISTYPED_LENGTH}"
-        shortened = "explode(transform(sequence(0, length(word)), n -> left(word, n) || substring(word, n + 2)))"
-        tokens = project(derive(questions, lowered="lower(text)"), "question_id", word=f"explode({_TOKENS})")
-        unknown = tokens.where(f"{long_enough} AND length(word) <= {(self._longest or 0) + 1}").join(self._words(), "word", "left_anti")
+        plausible = f"length(term) >= {MIN_MISTYPED_LENGTH} AND length(term) <= {self._longest + 1}"
+        shortened = "explode(transform(sequence(0, length(term)), n -> left(term, n) || substring(term, n + 2)))"
+        words = self._terms("word")
         spellings = aggregate(
-            derive(self._words().where(long_enough), spelling=shortened),
+            derive(words.where(plausible), spelling=shortened),
             ["spelling"],
             first_name="min(entity_name)",
             last_name="max(entity_name)",
         )
+        unknown = _tokens(questions).where(plausible).join(words, "term", "left_anti")
         fits = aggregate(
             derive(unknown, spelling=shortened).join(spellings, "spelling"),
-            ["question_id", "word"],
+            ["question_id", "term"],
             entity_name="if(min(first_name) = max(last_name), min(first_name), NULL)",
         )
         return project(fits, "question_id", "entity_name").dropna()
 
-    def _words(self) -> DataFrame:
-        words = project(self.names, "entity_name", word=f"explode(split(name, {regex(r'\s+')}))")
-        return first_per_group(words.where(f"NOT {one_of('word', GENERIC_WORDS)}"), ["word"], _LONGEST_NAME_FIRST)
-
-    def _whole_names(self, lowered: DataFrame) -> DataFrame:
-        """The names that occur anywhere in each text, even inside words.
+    def _terms(self, kind: str) -> DataFrame:
+        return self._index.where(f"kind = {quote(kind)}")
 
-        Every position of a text looks up the lengths of the names that start like it, and then its own stretches of
-        just these lengths. Both lookups have unique keys, so names that share a beginning do not multiply the rows.
-        """
-        from_each_position = rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)"
-        stretches = project(lowered, "question_id", stretch=f"explode(regexp_extract_all(lowered, {regex(from_each_position)}))")
-        anchored = derive(stretches, anchor=f"explode({array(f'left(stretch, {n})' for n in self._anchor_lengths)})")
-        lengths = aggregate(self.names, [f"left(name, {ANCHOR_LENGTH}) AS anchor"], lengths="collect_set(length(name))")
-        candidates = derive(anchored.join(lengths, "anchor"), name="explode(transform(lengths, n -> left(stretch, n)))")
-        return candidates.join(first_per_group(self.names, ["name"], _LONGEST_NAME_FIRST), "name")
+    def _name_sized_stretches(self, questions: DataFrame) -> DataFrame:
+        """As ``term``, the parts of each text, even inside words, that begin like some name and are as long as it."""
+        from_each_position = regex(rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)")
+        stretches = project(
+            questions, "question_id", stretch=f"explode(regexp_extract_all(lower(text), {from_each_position}))"
+        )
+        beginnings = array(f"left(stretch, {length})" for length in self._anchor_lengths)
+        promising = derive(stretches, term=f"explode({beginnings})").join(self._terms("anchor"), "term")
+        return project(promising, "question_id", term="explode(transform(name_lengths, n -> left(stretch, n)))")

@@ -16,17 +16,6 @@ SKETCH_PRECISION = 14
 # A quantile is off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
 
-_COMMON_PROFILE = (
-    "row_count",
-    "min_date",
-    "max_date",
-    "rows_outside_span",
-    "duplicate_rows",
-    "ids_match_names",
-    "unconfirmed_names",
-    "nonpositive_amounts",
-)
-
 
 def check_rows(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:
     """Append ``reasons``: the checks that the row fails, in alphabetical order, or null. A null fails its check."""
@@ -44,22 +33,27 @@ def check_rows(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> Da
     return derive(raw, reasons=join_present(",", *failures))
 
 
-def ledger_profile(raw: DataFrame, ledger: Ledger, coverage: DataFrame, span: Period = LEDGER_SPAN) -> DataFrame:
-    """The one-row profile of a ledger; ``coverage`` is its ``identity.name_coverage``."""
+def ledger_checks(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:
+    """One row with the outcome of every check that needs only the ledger itself."""
+    extent = {
+        "row_count": "count(*)",
+        "min_date": "min(date)",
+        "max_date": "max(date)",
+        "rows_outside_span": f"count_if(NOT {span.contains('date')})",
+    }
     specific = _specific_measures(ledger, span)
-    row_checks = aggregate(
-        raw,
-        row_count="count(*)",
-        min_date="min(date)",
-        max_date="max(date)",
-        rows_outside_span=f"count_if(NOT {span.contains('date')})",
-        nonpositive_amounts=f"count_if({ledger.amount_column} <= 0)",
-        **specific,
-    )
-    names = aggregate(coverage, unconfirmed_names="count_if(status = 'extra')")
+    row_checks = aggregate(raw, **extent, nonpositive_amounts=f"count_if({ledger.amount_column} <= 0)", **specific)
     id_reuse = ("reused_ids", "reused_id_rows") if ledger is TRANSACTIONAL else ("surplus_ids",)
-    profile = side_by_side(row_checks, repeat_counts(raw, ledger), ids_match_names(raw), names)
-    return project(profile, *_COMMON_PROFILE, *id_reuse, *specific)
+    checks = side_by_side(row_checks, repeat_counts(raw, ledger), ids_match_names(raw))
+    return project(checks, *extent, "duplicate_rows", "ids_match_names", "nonpositive_amounts", *id_reuse, *specific)
+
+
+def ledger_profile(checks: DataFrame, coverage: DataFrame) -> DataFrame:
+    """A ledger's checks with, beside the other check of names, the count of those that its ``coverage`` calls extra."""
+    columns = checks.columns
+    place = columns.index("ids_match_names") + 1
+    names = aggregate(coverage, unconfirmed_names="count_if(status = 'extra')")
+    return project(side_by_side(checks, names), *columns[:place], "unconfirmed_names", *columns[place:])
 
 
 def _specific_measures(ledger: Ledger, span: Period) -> dict[str, str]:

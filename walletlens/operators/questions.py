@@ -130,7 +130,7 @@ def _client_answers(clients: DataFrame, predictions: DataFrame, model: DataFrame
         "explain": (
             "largest_target",
             "total_gap_zar_m",
-            said("Of the {total} predicted for {entity_name}, {largest_target} makes up most: {largest}.", no_gap, **amounts),
+            said("The predicted gap of {entity_name} is {total}; its largest part is {largest_target}, at {largest}.", no_gap, **amounts),
         ),
         "reliability": ("top_down_reliability", "double(NULL)", benchmark),
         "anomalies": (

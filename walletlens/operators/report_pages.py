@@ -1,27 +1,55 @@
 """Narrowing reports to the pages that hold the figures of the wallet model, and assembling those into excerpts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, derive, project
+from walletlens.functions.frames import aggregate, derive, project, salted_join
 from walletlens.functions.sql import case, quote
 from walletlens.functions.text import join_present, matches, sentence, strip
 from walletlens.session import materialize
 
 # Wording that marks a page as part of the financial statements rather than the commentary.
-FINANCIAL_MARKER = r"r['’]?000|r million|rm\b|note [0-9]|notes to the|for the year ended|consolidated statement"
+FINANCIAL_MARKERS = (
+    "r['’]?000",
+    "r million",
+    r"rm\b",
+    "note [0-9]",
+    "notes to the",
+    "for the year ended",
+    "consolidated statement",
+)
+
+type Topics = Mapping[str, Sequence[str]]
 
 # The phrases by which a page is known to cover each topic.
-TOPICS = {
-    "revenue_cos_opex": "cost of sales|revenue from contracts with customers|disaggregation of revenue|revenue by category",
-    "receivables_payables": "trade (and other )?(receivables|payables)",
-    "inventory_working_capital": "inventories|(net|movement in) working capital",
-    "trade_imports_exports": "letters? of credit|documentary credit|trade finance facilit|import duties|export sales",
-    "geographic_foreign_revenue": "geographical segment|revenue by (geography|region|geographic)|segment(al)? information",
+TOPICS: Topics = {
+    "revenue_cos_opex": (
+        "cost of sales",
+        "revenue from contracts with customers",
+        "disaggregation of revenue",
+        "revenue by category",
+    ),
+    "receivables_payables": ("trade (and other )?(receivables|payables)",),
+    "inventory_working_capital": ("inventories", "net working capital", "movement in working capital"),
+    "trade_imports_exports": (
+        "letters? of credit",
+        "documentary credit",
+        "trade finance facilit",
+        "import duties",
+        "export sales",
+    ),
+    "geographic_foreign_revenue": (
+        "geographical segment",
+        "revenue by (geography|region|geographic)",
+        "segment(al)? information",
+    ),
     "fx_exposure": (
-        "foreign currency (risk|translation)|currency risk management|sensitivity to foreign currency"
-        "|foreign exchange (gain|loss)|net foreign exchange"
+        "foreign currency (risk|translation)",
+        "currency risk management",
+        "sensitivity to foreign currency",
+        "foreign exchange (gain|loss)",
+        "net foreign exchange",
     ),
 }
 
@@ -31,21 +59,16 @@ FULL_DUMP_BELOW = 15
 _PAGE_KEY = ("doc_path", "page_no")
 
 
-def _topic_bits(pages: DataFrame, topics: Mapping[str, str], marker: str) -> DataFrame:
-    """Each distinct page with ``topic_bits``: one bit per topic in alphabetical order, all clear without the marker."""
-    bits = " + ".join(f"if({matches('lowered', topics[name])}, {1 << i}L, 0L)" for i, name in enumerate(sorted(topics)))
-    tagged = derive(pages, lowered="lower(text)", topic_bits=f"if({matches('lowered', marker)}, {bits}, 0L)")
-    return aggregate(tagged, _PAGE_KEY, topic_bits="max(topic_bits)")
-
+def tag_pages(pages: DataFrame, topics: Topics = TOPICS, markers: Sequence[str] = FINANCIAL_MARKERS) -> DataFrame:
+    """Every distinct page with its ``topics`` in alphabetical order; null unless it shows a marker and some topic.
 
-def _topic_names(topics: Mapping[str, str]) -> str:
-    names = (f"if(bit_get(topic_bits, {i}) = 1, {quote(name)}, NULL)" for i, name in enumerate(sorted(topics)))
-    return join_present(", ", *names)
-
-
-def tag_pages(pages: DataFrame, topics: Mapping[str, str] = TOPICS, marker: str = FINANCIAL_MARKER) -> DataFrame:
-    """Every distinct page with its ``topics``; null unless the page shows both the marker and some topic."""
-    return project(_topic_bits(pages, topics, marker), *_PAGE_KEY, topics=_topic_names(topics))
+    Each text is reduced to one bit per topic where it is read, so merging repeated pages shuffles no text.
+    """
+    numbered = list(enumerate(sorted(topics)))
+    bits = " + ".join(f"if({matches('lowered', *topics[name])}, {1 << bit}L, 0L)" for bit, name in numbered)
+    tagged = derive(pages, lowered="lower(text)", bits=f"if({matches('lowered', *markers)}, {bits}, 0L)")
+    names = (f"if(bit_get(max(bits), {bit}) = 1, {quote(name)}, NULL)" for bit, name in numbered)
+    return aggregate(tagged, _PAGE_KEY, topics=join_present(", ", *names))
 
 
 def narrow_pages(tagged: DataFrame, full_dump_below: int = FULL_DUMP_BELOW) -> DataFrame:
@@ -72,7 +95,7 @@ def narrow_pages(tagged: DataFrame, full_dump_below: int = FULL_DUMP_BELOW) -> D
         "is_relevant": "'context'",
     }
     return project(
-        present.join(counts, "doc_path"),
+        salted_join(present, counts, ["doc_path"], spread_by="marked_page"),
         "doc_path",
         "int(marked_page) AS page_no",
         f"{case(roles)} AS page_role",
@@ -82,7 +105,7 @@ def narrow_pages(tagged: DataFrame, full_dump_below: int = FULL_DUMP_BELOW) -> D
 
 
 def excerpt_pages(pages: DataFrame, documents: DataFrame, full_dump_below: int) -> DataFrame:
-    """The narrowed pages, with their ``text``, of the given documents. Only the text of kept pages is shuffled."""
+    """The narrowed pages, with their ``text``, of the given documents."""
     wanted = pages.join(documents.selectExpr("doc_path"), "doc_path", "left_semi")
     return wanted.join(narrow_pages(tag_pages(wanted), full_dump_below), list(_PAGE_KEY)).distinct()
 

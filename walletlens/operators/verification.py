@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import CURRENT_YEAR, PILLARS
-from walletlens.functions.frames import aggregate, derive, project, stack, unfold
+from walletlens.functions.frames import aggregate, derive, project, salted_join, stack, unfold
 from walletlens.functions.sql import case, number, quote
 from walletlens.functions.text import regex
 from walletlens.operators.notes import CLAIM_KEY, SECTION_KEY, extract_claims
@@ -94,7 +94,8 @@ def _verify_figures(briefings: DataFrame, facts: DataFrame) -> DataFrame:
     own = aggregate(facts, ["entity_name AS heading", "claim_type"], own_facts="collect_list(fact_value)")
     claims = flag_portfolio_matches(extract_claims(briefings), facts.where("fact = 'blended_share_pct'"), "of_a_peer")
     scope = case({_matches_any("own_facts"): "'client'", "of_a_peer": "'portfolio'"}, otherwise="'none'")
-    return project(claims.join(own, ["heading", "claim_type"], "left"), *CLAIM_KEY, "stated_value", match_scope=scope)
+    beside_own = salted_join(claims, own, ["heading", "claim_type"], spread_by="note_id, claim_no", how="left")
+    return project(beside_own, *CLAIM_KEY, "stated_value", match_scope=scope)
 
 
 def _verify_tiers(briefings: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
 """Merging new deliveries into stored tables instead of rebuilding them.
 
-Each merge takes a delivery as a DataFrame and writes only what it changes. Applying a delivery again, also after a
-stop midway, leaves the tables as one clean run would.
+A merge writes only what it changes. Applying a delivery again, also after a stop midway, leaves the tables as one
+clean run would.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, project
 from walletlens.functions.sql import case
 from walletlens.operators import financials, gold
 from walletlens.operators.cleaning import silver_columns, with_fingerprint
+from walletlens.plans import layers
 from walletlens.plans.financials import PANEL, load_panel
-from walletlens.plans.layers import gold_table, load_gold, silver_table
 from walletlens.session import materialize, together
+from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
 GOLD_CONTRIBUTIONS = "gold/contributions"
@@ -25,6 +26,11 @@ def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
 
 
+def _require_built_by_deliveries(store: Store, table: str) -> None:
+    if store.has(table) and "first_delivery" not in store.read(table).columns:
+        raise ValueError(f"{table} in {store.folder} was rebuilt whole and has no history to merge a delivery into")
+
+
 def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) -> DataFrame:
     """Add the raw rows that no earlier delivery brought to a ledger's silver table, and return that table.
 
@@ -32,7 +38,8 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
     of its original, so only stored rows within the delivery's dates are compared. The rows received and added are
     logged.
     """
-    table = silver_table(ledger)
+    table = layers.silver_table(ledger)
+    _require_built_by_deliveries(store, table)
     received = aggregate(raw, row_count="count(*)", first_day="min(date)", last_day="max(date)").first()
     fresh = silver_columns(with_fingerprint(raw.distinct()))
     if store.has(table):
@@ -50,6 +57,8 @@ def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, delivery: int
     Each delivery's sums are kept per country, from which distinct countries are counted exactly without reading old
     silver again. Gold rows tell the ``first_delivery`` and ``last_delivery`` that counted in them.
     """
+    for ledger in silver:
+        _require_built_by_deliveries(store, layers.gold_table(ledger))
     sums = aggregate(gold.movements(silver, windows), [*gold.GOLD_KEY, "country"], **gold.MOVEMENT_SUMS)
     store.append(GOLD_CONTRIBUTIONS, derive(sums, delivery=f"{delivery}"), _label(delivery))
 
@@ -57,14 +66,14 @@ def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, delivery: int
     history = store.read(GOLD_CONTRIBUTIONS).join(touched, list(gold.GOLD_KEY), "left_semi")
     deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
     totals = materialize(gold.total_movements(history, **deliveries))
-    changes = {gold_table(ledger): gold.ledger_gold(totals, ledger, *deliveries) for ledger in silver}
+    changes = {layers.gold_table(ledger): gold.ledger_gold(totals, ledger, *deliveries) for ledger in silver}
     together(store.spark, *(partial(store.upsert, table, rows, COMPANY_YEAR) for table, rows in changes.items()))
 
 
 def gold_changes(store: Store, delivery: int) -> DataFrame:
     """The upserted gold tables side by side, with what ``delivery``, the latest one, did to each client-year."""
     changes = {f"min(first_delivery) = {delivery}": "'inserted'", f"max(last_delivery) = {delivery}": "'updated'"}
-    return gold.gold_by_client_year(load_gold(store), change_kind=case(changes, otherwise="'untouched'"))
+    return gold.gold_by_client_year(layers.load_gold(store), change_kind=case(changes, otherwise="'untouched'"))
 
 
 def upsert_panel(store: Store, records: DataFrame, registry: DataFrame, rates: DataFrame) -> DataFrame:
@@ -93,3 +102,24 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         change_kind=case(changes, otherwise="'replaced'"),
         previous_revenue_zar_m="if(change_kind = 'replaced', earlier_revenue, NULL)",
     )
+
+
+def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, delivery: int) -> DataFrame:
+    """Merge a numbered delivery of the three ledgers into silver, and upsert the rows that were new into gold.
+
+    The fiscal calendar must be the one of the earlier deliveries; after a changed year end, rebuild gold instead.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    raw = inputs.ledgers()
+    together(spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
+    added = {ledger: store.read(layers.silver_table(ledger), _label(delivery)) for ledger in raw}
+    upsert_gold(store, added, layers.windows(inputs), delivery)
+    return gold_changes(store, delivery)
+
+
+def apply_figure_delivery(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Upsert newly delivered figure records into the stored panel, and show what they changed."""
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    before = load_panel(store) if store.has(PANEL) else None
+    after = upsert_panel(store, inputs["figure_records"], inputs["company_registry"], inputs["fx_rates"])
+    return panel_changes(after.limit(0) if before is None else before, after)

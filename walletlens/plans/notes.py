@@ -8,7 +8,7 @@ from walletlens.operators.notes import extract_claims, split_sections
 from walletlens.operators.wallet import client_benchmarks, rank_by_gap
 from walletlens.plans.benchmark import build_anomalies, build_model
 from walletlens.plans.financials import reported_panel
-from walletlens.session import materialize, together
+from walletlens.session import materialize_all
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
@@ -18,11 +18,10 @@ ANSWER_AUDIT = "audits/worked_answers"
 
 def _audit_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The notes' sections, the clients' benchmarks and the facts, each of which an audit reads more than once."""
-    sections, benchmarks, panel = together(
-        inputs.spark,
-        lambda: materialize(split_sections(inputs["analyst_notes"])),
-        lambda: materialize(client_benchmarks(build_model(inputs))),
-        lambda: materialize(reported_panel(inputs).selectExpr("entity_name", "fiscal_year", "foreign_revenue_pct")),
+    sections, benchmarks, panel = materialize_all(
+        split_sections(inputs["analyst_notes"]),
+        client_benchmarks(build_model(inputs)),
+        reported_panel(inputs).selectExpr("entity_name", "fiscal_year", "foreign_revenue_pct"),
     )
     return sections, benchmarks, verification.fact_pool(benchmarks, panel)
 

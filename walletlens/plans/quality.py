@@ -10,7 +10,7 @@ from walletlens.functions.sql import lookup, quote
 from walletlens.operators import identity, profiling
 from walletlens.operators.cleaning import stack_ledgers
 from walletlens.plans.financials import confirmed_names
-from walletlens.session import materialize, together
+from walletlens.session import materialize, materialize_all, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.schemas import LEDGER_COLUMN_NOTES
 from walletlens.sources.store import Store
@@ -19,17 +19,21 @@ from walletlens.sources.store import Store
 def _profile(ledger: Ledger, inputs: Inputs, store: Store) -> DataFrame:
     """Write a ledger's profile report and return its one-row summary."""
     raw = inputs.columnar(ledger.table)
-    coverage = materialize(identity.name_coverage({ledger: raw}, confirmed_names(inputs)))
-    summary = materialize(profiling.ledger_profile(raw, ledger, coverage))
-
-    checks = ({"measure": quote(name), "result": f"string({name})"} for name in summary.columns)
-    columns = derive(profiling.column_profile(raw, ledger), meaning=lookup("column_name", LEDGER_COLUMN_NOTES))
+    described = derive(profiling.column_profile(raw, ledger), meaning=lookup("column_name", LEDGER_COLUMN_NOTES))
+    checks, coverage, columns, categories = materialize_all(
+        profiling.ledger_checks(raw, ledger),
+        identity.name_coverage({ledger: raw}, confirmed_names(inputs)),
+        described.drop("ledger", "row_count"),
+        profiling.category_distribution(raw, ledger).drop("ledger"),
+    )
+    summary = profiling.ledger_profile(checks, coverage)
+    unmatched = project(coverage.where("status != 'matched'"), "status", "entity_name", "near_match")
     sections = {
-        "Summary": unfold(summary, [], checks),
-        "Columns": columns.drop("ledger", "row_count"),
-        "Category values": profiling.category_distribution(raw, ledger).drop("ledger"),
+        "Summary": unfold(summary, [], ({"measure": quote(name), "result": f"string({name})"} for name in summary.columns)),
+        "Columns": columns,
+        "Category values": categories,
         "Client names compared with the financials": aggregate(coverage, ["status"], names="count(*)"),
-        "Missing and extra names": project(coverage.where("status != 'matched'"), "status", "entity_name", "near_match"),
+        "Missing and extra names": unmatched,
     }
     store.write_report(f"reports/{ledger.name}_profile", f"Profile of the {ledger.table}", sections)
     return summary

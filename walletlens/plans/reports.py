@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from walletlens.functions.frames import derive, project, stack
 from walletlens.operators import figure_reading, report_files, report_pages
-from walletlens.session import materialize, together
+from walletlens.session import spool, together
 from walletlens.sources import pdf_files
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -39,7 +39,7 @@ def _publish_excerpts(store: Store, table: str, excerpts: DataFrame, text_files:
 
 def publish_yearly_excerpts(inputs: Inputs, store: Store, text_files: bool = False) -> DataFrame:
     """Store the yearly excerpts, their audit and the folders that belong to no known company."""
-    folders = materialize(_yearly_folders(inputs))
+    folders = spool(_yearly_folders(inputs))
     unmapped = project(folders.where("canonical IS NULL"), "target_year", "folder", "chosen_file")
     excerpts, _ = together(
         store.spark,
@@ -85,7 +85,7 @@ def current_report_extraction(
     The texts are kept in a table, where ``find_excerpt`` looks them up by name; ``text_files`` also writes a file each.
     """
     inputs = Inputs(spark, source)
-    excerpts = report_pages.current_excerpts(materialize(_selection(inputs)), _page_texts(inputs))
+    excerpts = report_pages.current_excerpts(spool(_selection(inputs)), _page_texts(inputs))
     return _publish_excerpts(Store(spark, output), CURRENT_EXCERPTS, excerpts, text_files)
 
 
@@ -106,7 +106,7 @@ def find_excerpt(spark: SparkSession, output: str, excerpt_file: str) -> DataFra
 def read_figures_from_excerpts(spark: SparkSession, source: Source) -> DataFrame:
     """Read figures, currency and year end, with page references, from the narrowed pages of every chosen report."""
     inputs = Inputs(spark, source)
-    selection = materialize(_selection(inputs))
+    selection = spool(_selection(inputs))
     current = derive(selection.where("target_year IS NULL"), canonical="folder")
     folders = stack([current, report_files.canonicalize_folders(selection, inputs["company_registry"])])
     documents = project(folders, "doc_path", "target_year", "folder", "canonical", source_file="chosen_file")

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +65,8 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several independent frames side by side."""
+    return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

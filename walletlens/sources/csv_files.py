@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Schema |
     """Read the schema's columns, and those ``optional`` ones that are there, from a file or a folder of files.
 
     Columns are found by name, so their order and further columns do not matter. A missing column, a value of the
-    wrong type and a file whose header differs from the others' are errors.
+    wrong type and a file whose header differs from the others' are errors. NaN means missing and is read as null.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     if first_line is None:
@@ -40,4 +40,5 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Schema |
     reader = spark.read.schema(ddl({name: wanted.get(name, "string") for name in header})).options(**READ_OPTIONS)
     # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
     line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    return reader.csv(path, lineSep=line_end).selectExpr(*wanted)
+    columns = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in wanted.items())
+    return reader.csv(path, lineSep=line_end).selectExpr(*columns)

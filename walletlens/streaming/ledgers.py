@@ -1,11 +1,10 @@
 """Streaming jobs on the ledgers.
 
 A repeat may arrive any time after its original and a late row must still count, so there is no watermark. The state
-instead holds a 32-byte fingerprint of each distinct row; run large streams with the RocksDB state store.
+instead holds a 32-byte fingerprint of each distinct row.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +15,10 @@ from walletlens.operators.cleaning import normalize_currency, silver_columns, st
 from walletlens.operators.profiling import check_rows
 from walletlens.plans import layers
 from walletlens.plans.models import MODELS
-from walletlens.session import spool
+from walletlens.session import materialize, spool
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
-from walletlens.streaming.runner import Pace, append_batch, run_stream, upsert_stream
+from walletlens.streaming.runner import DEFAULT_PACE, Pace, append_stream, run_stream, upsert_stream
 
 LIVE_SPEND = "spend/live"
 LIVE_QUALITY = "quality/monthly"
@@ -30,12 +29,13 @@ def _raw_streams(inputs: Inputs, pace: Pace) -> Ledgers:
     return {ledger: inputs.stream(ledger.table, pace.files_per_batch) for ledger in LEDGERS}
 
 
-def _first_sightings(fingerprinted: DataFrame) -> DataFrame:
-    return fingerprinted.dropDuplicates([column for column in ("ledger", "fingerprint") if column in fingerprinted.columns])
+def _first_sightings(stacked: DataFrame) -> DataFrame:
+    return stacked.dropDuplicates(["ledger", "fingerprint"])
 
 
 def _silver_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
-    return silver_columns(_first_sightings(with_fingerprint(inputs.stream(ledger.table, pace.files_per_batch))))
+    raw = inputs.stream(ledger.table, pace.files_per_batch)
+    return silver_columns(with_fingerprint(raw).dropDuplicates(["fingerprint"]).drop("fingerprint"))
 
 
 def _gold_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
@@ -45,13 +45,11 @@ def _gold_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
 
 
 def stream_silver_ingest(
-    spark: SparkSession, source: Source, output: str, ledger: Ledger = TRANSACTIONAL, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str, ledger: Ledger = TRANSACTIONAL, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Append each distinct raw row of a ledger to its silver table exactly once, as its files land."""
-    store, table = Store(spark, output), layers.silver_table(ledger)
-    rows = _silver_stream(Inputs(spark, source), ledger, pace).drop("fingerprint")
-    run_stream(rows, store, table, "append", pace, partial(append_batch, store, table))
-    return store.read(table)
+    rows = _silver_stream(Inputs(spark, source), ledger, pace)
+    return append_stream(rows, Store(spark, output), layers.silver_table(ledger), pace)
 
 
 def stream_pillar_spend(
@@ -60,7 +58,7 @@ def stream_pillar_spend(
     output: str,
     first_day: date = TRAILING_YEAR.first_day,
     last_day: date = TRAILING_YEAR.last_day,
-    pace: Pace = Pace(),
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """Keep the spend per client and pillar between the two days current as the three ledgers stream in."""
     cleaned = {
@@ -73,14 +71,14 @@ def stream_pillar_spend(
 
 
 def stream_gold_features(
-    spark: SparkSession, source: Source, output: str, ledger: Ledger = CROSS_BORDER, pace: Pace = Pace()
+    spark: SparkSession, source: Source, output: str, ledger: Ledger = CROSS_BORDER, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Keep a ledger's gold table current, assigning each arriving row to its client's fiscal years."""
     features = _gold_stream(Inputs(spark, source), ledger, pace)
     return upsert_stream(features, Store(spark, output), layers.gold_table(ledger), COMPANY_YEAR, pace)
 
 
-def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Monitor the arriving ledgers per booking month: rows, repeats, and rows that fail a check."""
     checked = stack_ledgers(
         {ledger: check_rows(with_fingerprint(raw), ledger) for ledger, raw in _raw_streams(Inputs(spark, source), pace).items()}
@@ -99,14 +97,16 @@ def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace
     return upsert_stream(totals, Store(spark, output), LIVE_QUALITY, keys, pace)
 
 
-def stream_live_scores(spark: SparkSession, source: Source, models: str, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_live_scores(spark: SparkSession, source: Source, models: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Rescore a client's transactional wallet, with the models in the folder ``models``, whenever it has new payments."""
     store, share_models, keys = Store(spark, output), Store(spark, models).read(MODELS), ["entity_name", "target"]
 
     def rescore(changed: DataFrame, _: int) -> None:
         scored = store.read_or_empty(LIVE_SCORES, {"entity_name": "string", "fiscal_year": "int"})
         latest = aggregate(scored, ["entity_name"], scored_year="max(fiscal_year)")
-        current = changed.join(latest, "entity_name", "left").where("scored_year IS NULL OR fiscal_year >= scored_year")
+        # The batch must run in full to advance the state, which a join with no matching model would not ensure.
+        compared = materialize(changed).join(latest, "entity_name", "left")
+        current = compared.where("scored_year IS NULL OR fiscal_year >= scored_year")
         store.upsert(LIVE_SCORES, scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: current}), share_models), keys)
 
     run_stream(_gold_stream(Inputs(spark, source), TRANSACTIONAL, pace), store, LIVE_SCORES, "update", pace, rescore)

@@ -11,12 +11,12 @@ from walletlens.plans.questions import client_names
 from walletlens.session import together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
-from walletlens.streaming.runner import Pace, append_batch, run_stream
+from walletlens.streaming.runner import DEFAULT_PACE, Pace, append_batch, run_stream
 
 QUEUES = {"automatic": "queues/automatic", "escalation": "queues/escalation"}
 
 
-def stream_question_routing(spark: SparkSession, source: Source, output: str, pace: Pace = Pace()) -> DataFrame:
+def stream_question_routing(spark: SparkSession, source: Source, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Link and label arriving questions, and append each with its text to the automatic or the escalation queue."""
     inputs, store = Inputs(spark, source), Store(spark, output)
     names = client_names(inputs)

@@ -1,12 +1,25 @@
 """Running a stream into a store, so that it can stop at any moment and go on without losing or doubling rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.functions.frames import empty_frame
+from walletlens.sources.files import Location
 from walletlens.sources.store import Store
 
+# State grows with the distinct rows seen, so it is kept on the executors' disks rather than on their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -20,13 +33,30 @@ class Pace:
     interval: str | None = None
 
 
+DEFAULT_PACE = Pace()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those state settings that the session leaves open, just while a starting stream copies them."""
+    left_open = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in left_open.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 def run_stream(
     rows: DataFrame, store: Store, name: str, mode: str, pace: Pace, write: Callable[[DataFrame, int], None]
 ) -> None:
     """Hand each batch to ``write`` until the stream ends. Its progress and state are kept in the store, by ``name``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-    query = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}").start()
+    with _state_on_disk(store.spark):
+        query = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:
@@ -39,7 +69,15 @@ def append_batch(store: Store, table: str, batch: DataFrame, batch_id: int) -> N
         batch.write.format("noop").mode("append").save()
 
 
+def append_stream(rows: DataFrame, store: Store, table: str, pace: Pace) -> DataFrame:
+    """Append a stream's rows, each exactly once, to a table of its own; returns the table."""
+    if store.has(table) and not Location(store.spark, store.folder).has(f"checkpoints/{table}"):
+        raise ValueError(f"{table} in {store.folder} was not written by this stream, which would double its rows")
+    run_stream(rows, store, table, "append", pace, partial(append_batch, store, table))
+    return store.read_or_empty(table, dict(rows.dtypes))
+
+
 def upsert_stream(totals: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate, which a replay simply writes again; returns the table."""
     run_stream(totals, store, table, "update", pace, lambda changed, _: store.upsert(table, changed, keys))
-    return store.read_latest(table, keys)
+    return store.read_latest(table, keys) if store.has(table) else empty_frame(store.spark, dict(totals.dtypes))
