@@ -10,6 +10,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all statements here."""
+    return {path.stem for path in Path(__file__).parent.glob("*.sql")}
+
+
 def load_statement(name: str, also_in: Sequence[Path] = ()) -> str:
     """The named statement with all that it uses as one query, looking here and then in the ``also_in`` folders."""
     folders = [Path(__file__).parent, *also_in]

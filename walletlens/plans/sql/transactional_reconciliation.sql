@@ -1,14 +1,7 @@
--- uses: clean_transactions, current_financials
-WITH flows AS (
-    SELECT entity_id, entity_name, sector, count(*) AS transaction_count,
-           coalesce(fsum(amount_zar), 0) AS total_amount_zar,
-           coalesce(fsum(amount_zar) FILTER (direction = 'inbound'), 0) AS inbound_amount_zar,
-           coalesce(fsum(amount_zar) FILTER (direction = 'outbound'), 0) AS outbound_amount_zar,
-           inbound_amount_zar - outbound_amount_zar AS net_amount_zar, min(date) AS min_date, max(date) AS max_date
-    FROM clean_transactions WHERE entity_name IS NOT NULL AND sector IS NOT NULL
-    GROUP BY entity_id, entity_name, sector
+-- uses: client_flow_summary, current_financials
+WITH published AS (
+    SELECT entity_name, folder, currency, fiscal_year, revenue_zar_millions FROM current_financials
 )
 SELECT *, CASE WHEN folder IS NULL THEN 'internal_only' WHEN entity_id IS NULL THEN 'external_only' ELSE 'matched' END
     AS join_status
-FROM flows
-FULL JOIN (SELECT entity_name, folder, currency, fiscal_year, revenue_zar_millions FROM current_financials) USING (entity_name)
+FROM client_flow_summary FULL JOIN published USING (entity_name)
