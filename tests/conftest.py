@@ -10,10 +10,17 @@ from walletlens.session import build_session
 
 pytest.register_assert_rewrite("tests.comparison")
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # No test runs long enough to repay the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(os.cpu_count(), {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = build_session(os.cpu_count(), SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

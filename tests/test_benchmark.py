@@ -22,8 +22,11 @@ from walletlens.sources.store import Store
 
 def model_of(spark, **clients):
     """The wallet model of clients given as ``name=(flows of the three pillars in millions, published figures)``."""
-    columns = "entity_id string, entity_name string, sector string, pillar1_zar double, pillar2_zar double, pillar3_zar double"
-    spend = frame(spark, columns, [(name, name, "s", *(m * 1e6 for m in flows)) for name, (flows, _) in clients.items()])
+    columns = "entity_id string, entity_name string, sector string"
+    columns += ", pillar1_zar double, pillar2_zar double, pillar3_zar double"
+    spend = frame(
+        spark, columns, [(name, name, "s", *(m * 1e6 for m in flows)) for name, (flows, _) in clients.items()]
+    )
     extracts = [{"folder": name, "figures": {"currency": "ZAR", **figures}} for name, (_, figures) in clients.items()]
     figures = financials.current_figures(
         table(spark, "current_extracts", extracts), table(spark, "company_registry"), table(spark, "fx_rates", RATES)
@@ -56,7 +59,9 @@ def test_wallet_rules_for_missing_and_zero_figures(spark):
 
 
 def test_the_panel_keeps_the_last_record_whole_and_backfills_unchanged_reports(spark, tmp_path):
-    listed = [{"canonical": key, "entity_name": key, "source_unchanged": key != "Moved"} for key in ("Acme", "Same", "Moved")]
+    listed = [
+        {"canonical": key, "entity_name": key, "source_unchanged": key != "Moved"} for key in ("Acme", "Same", "Moved")
+    ]
     source = deliver(
         tmp_path / "in",
         company_registry=listed,
@@ -72,9 +77,13 @@ def test_the_panel_keeps_the_last_record_whole_and_backfills_unchanged_reports(s
 
 
 def test_category_exports_leave_absent_columns_empty(spark, tmp_path):
-    financial_jobs.export_categories(Store(spark, str(tmp_path)), frame(spark, "folder string, notes string", [("a", "n")]))
+    financial_jobs.export_categories(
+        Store(spark, str(tmp_path)), frame(spark, "folder string, notes string", [("a", "n")])
+    )
     header, line = text_of(tmp_path / "exports" / "fx_exposure").splitlines()
-    assert header.endswith("file_selection_flag,foreign_revenue_pct,geographic_revenue_split,fx_gains_losses,fx_exposure_notes,notes")
+    assert header.endswith(
+        "file_selection_flag,foreign_revenue_pct,geographic_revenue_split,fx_gains_losses,fx_exposure_notes,notes"
+    )
     assert line == "a" + "," * 14 + "n"
 
 
@@ -122,7 +131,8 @@ def test_anomaly_rules_and_their_explanations(spark):
     explained = {row.rule: row for row in briefings.explain_anomalies(found).collect()}
     assert (explained["wallet_unavailable"].finding_count, explained["wallet_unavailable"].client_count) == (15, 7)
     assert explained["wallet_unavailable"].explanation.count("\n- ") == briefings.EXAMPLES_PER_RULE
-    assert "peer4 (blended): The share of 0.0% is 1.79 deviations below" in explained["statistical_outlier_low"].explanation
+    outliers = explained["statistical_outlier_low"]
+    assert "peer4 (blended): The share of 0.0% is 1.79 deviations below" in outliers.explanation
     assert briefings.READINGS.keys() == anomalies.RULES.keys()
 
 
@@ -132,7 +142,7 @@ def test_equal_shares_are_no_outliers(spark):
 
 
 def test_the_estimated_upper_quartile_is_close(spark, tables):
-    model = connect(tables).sql(f"SELECT total_gap_zar_m, top_down_reliability FROM ({load_statement('wallet_model')})").fetchall()
+    model = connect(tables).sql(load_statement("wallet_model"))["total_gap_zar_m, top_down_reliability"].fetchall()
     gaps = sorted(gap for gap, _ in model if gap is not None)
     rows = benchmark.approx_scale_mismatch(spark, tables).collect()
     (threshold,) = {row.threshold_zar_m for row in rows}
@@ -146,8 +156,12 @@ def test_the_estimated_upper_quartile_is_close(spark, tables):
 def test_written_briefings_pass_the_audit(spark, tables):
     inputs = Inputs(spark, tables)
     benchmarks = materialize(wallet.client_benchmarks(benchmark.build_model(inputs)))
-    written = notes.write_briefing_notes(spark, tables).join(benchmarks, ["entity_id", "entity_name", "sector"], "left_semi")
-    files = written.where("entity_name = trim(entity_name)").selectExpr("opportunity_rank AS note_id", "'briefing' AS kind", "note AS text")
+    written = notes.write_briefing_notes(spark, tables).join(
+        benchmarks, ["entity_id", "entity_name", "sector"], "left_semi"
+    )
+    files = written.where("entity_name = trim(entity_name)").selectExpr(
+        "opportunity_rank AS note_id", "'briefing' AS kind", "note AS text"
+    )
 
     facts = verification.fact_pool(benchmarks, financial_jobs.reported_panel(inputs))
     audit = verification.verify_briefings(split_sections(files), benchmarks, facts).collect()

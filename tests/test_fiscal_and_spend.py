@@ -22,7 +22,16 @@ def payments(spark, *rows):
 
 def test_windows_around_leap_days_and_unusable_year_ends(spark):
     usable = ["29 February 2024", "28 FEBRUARY 2025", "2 july 2023"]
-    unusable = [None, "", "29 February 2025", "2025-06-30", "30 Jun 2025", " 30 June 2025", "30 June 2025\n", "0 May 2025"]
+    unusable = [
+        None,
+        "",
+        "29 February 2025",
+        "2025-06-30",
+        "30 Jun 2025",
+        " 30 June 2025",
+        "30 June 2025\n",
+        "0 May 2025",
+    ]
     records = [record(fiscal_year=year, fiscal_year_end=text) for year, text in enumerate(usable + unusable)]
     assert values(windows_of(spark, *records), "fiscal_year", "window_start", "window_end") == [
         (0, date(2023, 3, 1), date(2024, 2, 29)),
@@ -41,7 +50,11 @@ def test_the_fallback_serves_only_years_without_any_record(spark):
 def test_clipping_counts_the_covered_days(spark):
     ends = {2023: "31 March 2023", 2024: "31 March 2024", 2026: "30 June 2026"}
     windows = windows_of(spark, *(record(fiscal_year=year, fiscal_year_end=end) for year, end in ends.items()))
-    assert values(fiscal.clip_windows(windows), "window_days", "partial_window") == [(-91, True), (275, True), (365, False)]
+    assert values(fiscal.clip_windows(windows), "window_days", "partial_window") == [
+        (-91, True),
+        (275, True),
+        (365, False),
+    ]
 
 
 @pytest.mark.parametrize("slice_days", [1, 30, 411, 4000])
@@ -53,14 +66,20 @@ def test_assignment_matches_brute_force_for_any_slice(spark, monkeypatch, slice_
         return date(1969, 1, 1) + timedelta(dice.randrange(1800))
 
     ends = [(f"C{n}", year, day()) for n in range(40) for year in (1, 2)]
-    windows = windows_of(spark, *(record(canonical=c, fiscal_year=y, fiscal_year_end=f"{e:%d %B %Y}") for c, y, e in ends))
+    windows = windows_of(
+        spark, *(record(canonical=c, fiscal_year=y, fiscal_year_end=f"{e:%d %B %Y}") for c, y, e in ends)
+    )
     bookings = [(f"C{dice.randrange(45)}", day()) for _ in range(120)]
     rows = frame(spark, "entity_name string, date date", [*bookings, (None, day()), ("C1", None)])
 
     bounds = values(windows.drop("origin"))
-    expected = sorted((n, d, year) for n, d in bookings for name, year, start, end in bounds if n == name and start <= d <= end)
+    expected = sorted(
+        (n, d, year) for n, d in bookings for name, year, start, end in bounds if n == name and start <= d <= end
+    )
     assert values(fiscal.assign_fiscal_year(rows, windows)) == expected
-    assert values(fiscal.clients_in_windows({TRADE: rows}, windows), "entity_name") == sorted({n for n, _, _ in expected})
+    assert values(fiscal.clients_in_windows({TRADE: rows}, windows), "entity_name") == sorted(
+        {n for n, _, _ in expected}
+    )
 
 
 def test_a_row_in_two_windows_counts_twice_and_an_idle_year_gets_zeros(spark):
@@ -75,9 +94,16 @@ def test_a_row_in_two_windows_counts_twice_and_an_idle_year_gets_zeros(spark):
 
 
 def test_gold_measures(spark):
-    inbound = [transfer(), transfer(), transfer(counterparty_country=None), transfer(counterparty_country="", value_zar=None)]
+    inbound = [
+        transfer(),
+        transfer(),
+        transfer(counterparty_country=None),
+        transfer(counterparty_country="", value_zar=None),
+    ]
     silver = {
-        CROSS_BORDER: table(spark, "cross_border_ledger", [*inbound, transfer(direction="outbound", counterparty_country="Peru")]),
+        CROSS_BORDER: table(
+            spark, "cross_border_ledger", [*inbound, transfer(direction="outbound", counterparty_country="Peru")]
+        ),
         TRADE: table(spark, "trade_ledger", [instrument(status="settled"), instrument(instrument_type="guarantees")]),
     }
     by_year = gold.gold_by_client_year(gold.build_gold(silver, windows_of(spark, record())))

@@ -9,7 +9,7 @@ from tests.builders import frame, values
 from walletlens.functions.frames import aggregate, aggregate_with_total, first_per_group, salted_join
 from walletlens.functions.numbers import money_sum, percent, round_even, sum_present
 from walletlens.functions.sql import number, quote
-from walletlens.functions.text import case_fold, format_rand, format_share, is_blank, loose_name, sentence
+from walletlens.functions.text import case_fold, format_rand, format_share, is_blank, loose_name, precise_rand, sentence
 
 
 def evaluate(spark, *formulas):
@@ -63,7 +63,7 @@ def test_loose_names_ignore_case_and_spacing_but_not_accents(spark):
 
 def test_figures_in_prose(spark):
     amounts = [format_rand(number(millions)) for millions in (12.34, -1250, 2.5e6, None)]
-    precise = [format_rand(number(millions), precise=True) for millions in (1249, 2.5e6)]
+    precise = [precise_rand(number(millions)) for millions in (1249, 2.5e6)]
     assert evaluate(spark, *amounts) == ["R12.3m", "R-1.2bn", "R2500.0bn", None]
     assert evaluate(spark, *precise, format_share("0.25D")) == ["R1.25bn", "R2.50 trillion", "0.2%"]
 

@@ -97,7 +97,9 @@ def test_ledgers_agree_when_their_sets_of_names_are_equal(spark):
     everywhere = [{"entity_name": "Acme"}, {"entity_name": None}, {"entity_id": "E2"}]
     ledgers = {
         TRANSACTIONAL: payments(spark, *(payment(**row) for row in everywhere), payment(entity_id="E3")),
-        TRADE: table(spark, "trade_ledger", [instrument(**row) for row in [*everywhere, {"entity_id": "E2", "sector": "x"}]]),
+        TRADE: table(
+            spark, "trade_ledger", [instrument(**row) for row in [*everywhere, {"entity_id": "E2", "sector": "x"}]]
+        ),
         CROSS_BORDER: table(spark, "cross_border_ledger", [transfer(**row) for row in everywhere]),
     }
     assert values(identity.cross_ledger_consistency(ledgers)) == [
@@ -108,7 +110,15 @@ def test_ledgers_agree_when_their_sets_of_names_are_equal(spark):
 
 
 def test_clusters_follow_renames_and_new_ids(spark):
-    pairs = [("E3", "Old"), ("E3", "New"), ("E1", "NEW "), ("E1", "Newer"), ("E2", "newer"), ("E4", "Solo"), ("E5", None)]
+    pairs = [
+        ("E3", "Old"),
+        ("E3", "New"),
+        ("E1", "NEW "),
+        ("E1", "Newer"),
+        ("E2", "newer"),
+        ("E4", "Solo"),
+        ("E5", None),
+    ]
     raw = payments(spark, *(payment(entity_id=key, entity_name=name) for key, name in pairs))
     clusters = identity.identity_clusters({TRANSACTIONAL: raw}).drop("entity_id", "entity_name")
     assert values(clusters) == [("E1", 3, 5, False)] * 5 + [("E4", 1, 1, True)]
@@ -126,7 +136,9 @@ def test_components_of_long_chains_and_hubs_match_brute_force(spark):
         groups.update(dict.fromkeys(merged, merged))
 
     links = frame(spark, "node int, smaller int", [(max(edge), min(edge)) for edge in edges])
-    assert values(connected_components(links)) == sorted((n, min(group)) for n, group in groups.items() if n > min(group))
+    assert values(connected_components(links)) == sorted(
+        (n, min(group)) for n, group in groups.items() if n > min(group)
+    )
 
 
 def test_estimated_distinct_counts_are_close(spark, tables):
@@ -137,7 +149,8 @@ def test_estimated_distinct_counts_are_close(spark, tables):
                   FROM ({load_statement("raw_rows")}))
             GROUP BY ALL ORDER BY ALL"""
     )
-    for estimated, true in zip(values(quality.approx_ledger_cardinalities(spark, tables)), exact.fetchall(), strict=True):
+    estimates = values(quality.approx_ledger_cardinalities(spark, tables))
+    for estimated, true in zip(estimates, exact.fetchall(), strict=True):
         assert estimated[:3] == true[:3]
         assert all(abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[3:], true[3:]))
 
@@ -149,8 +162,8 @@ def test_an_empty_ledger_has_zero_cardinalities(spark):
 
 def test_estimated_quantiles_are_close(spark, tables):
     amounts = defaultdict(list)
-    rows = f"SELECT ledger, sector, amount_zar FROM ({load_statement('raw_rows')}) WHERE amount_zar IS NOT NULL ORDER BY 3"
-    for ledger, sector, amount in connect(tables).sql(rows).fetchall():
+    rows = connect(tables).sql(load_statement("raw_rows")).filter("amount_zar IS NOT NULL")
+    for ledger, sector, amount in rows.select("ledger, sector, amount_zar").order("amount_zar").fetchall():
         amounts[ledger, sector].append(amount)
 
     estimates = quality.approx_amount_quantiles(spark, tables).collect()

@@ -6,6 +6,7 @@ import pytest
 from tests.builders import frame, table, values
 from walletlens.operators import elastic_net, narratives, portfolio, scoring
 from walletlens.operators.elastic_net import Setting
+from walletlens.operators.moments import moments
 
 TRAINING = "target string, entity_name string, fiscal_year int, x1 double, x2 double, x3 double, label double"
 FX, TRADE = "fx_foreign_revenue", "trade_payables"
@@ -46,12 +47,16 @@ def sample(seed, rows=24):
 
 def test_solutions_meet_the_optimality_conditions_also_for_collinear_features(spark):
     problems = {f"problem {seed}": sample(seed, rows=2 + seed % 9) for seed in range(300)}
-    rows = [(name, "C", 0, *map(float, features), float(label)) for name, (x, y) in problems.items() for features, label in zip(x, y)]
-    moments = elastic_net.aggregate(frame(spark, TRAINING, rows), ["target"], **elastic_net._moments())
-    solved = elastic_net._solve(elastic_net._at_settings(moments, elastic_net.SEARCH_GRID))
+    rows = [
+        (name, "C", 0, *map(float, features), float(label))
+        for name, (x, y) in problems.items()
+        for features, label in zip(x, y)
+    ]
+    at_each_setting = elastic_net.at_settings(moments(frame(spark, TRAINING, rows)), elastic_net.SEARCH_GRID)
+    solved = values(elastic_net.solve(at_each_setting), "target", "alpha", "l1_ratio", "w_x1", "w_x2", "w_x3")
 
     patterns = set()
-    for name, alpha, l1_ratio, *weights in solved.select("target", "alpha", "l1_ratio", "w_x1", "w_x2", "w_x3").collect():
+    for name, alpha, l1_ratio, *weights in solved:
         (x, y), w = problems[name], np.array(weights)
         z = (x - x.mean(axis=0)) / x.std(axis=0)
         pull = z.T @ (y - y.mean() - z @ w) / len(y) - alpha * (1 - l1_ratio) * w
@@ -61,7 +66,7 @@ def test_solutions_meet_the_optimality_conditions_also_for_collinear_features(sp
     assert len(patterns) == 27
 
 
-def test_holdout_predictions_match_refitting_beside_a_giant_and_a_lone_feature(spark):
+def test_holding_out_a_giant_that_alone_varies_a_feature_matches_refitting(spark):
     x, y = sample(1)
     x[:, 2] = 0.1
     x[0], y[0] = (1e13, -1e13, 7), 1e6
@@ -90,7 +95,8 @@ def test_a_companys_labels_never_change_its_own_predictions(spark):
     x, y = sample(3)
 
     def own(labels):
-        return values(elastic_net.holdout_predictions(training_frame(spark, x, labels)).where("entity_name = 'C03'"), "prediction")
+        predictions = elastic_net.holdout_predictions(training_frame(spark, x, labels))
+        return values(predictions.where("entity_name = 'C03'"), "prediction")
 
     assert own(np.where(np.arange(len(y)) // 2 == 3, 1e12, y)) == pytest.approx(own(y), rel=1e-10)
 
@@ -101,7 +107,9 @@ def test_constant_labels_and_single_companies(spark):
 
     fitted = values(elastic_net.fit_models(training), "target", "coefficients", "feature_scales[1]", "intercept")
     assert fitted == [(FX, [0.0, 0.0, 0.0], 1.0, -2.0), (TRADE, [0.0, 0.0], 1.0, 0.1)]
-    assert values(elastic_net.tune_models(training), "target", "r2", "alpha", "l1_ratio") == [(TRADE, 1.0, 0.00001, 0.1)]
+    assert values(elastic_net.tune_models(training), "target", "r2", "alpha", "l1_ratio") == [
+        (TRADE, 1.0, 0.00001, 0.1)
+    ]
 
 
 def test_a_setting_without_a_unique_minimum_is_refused():
@@ -111,11 +119,15 @@ def test_a_setting_without_a_unique_minimum_is_refused():
 
 def flat_models(spark, **shares):
     """Models that predict a fixed response for each target."""
-    return elastic_net.fit_models(frame(spark, TRAINING, [(t, "C", 0, 0.0, 0.0, 0.0, share) for t, share in shares.items()]))
+    return elastic_net.fit_models(
+        frame(spark, TRAINING, [(t, "C", 0, 0.0, 0.0, 0.0, share) for t, share in shares.items()])
+    )
 
 
 def test_a_wallet_needs_a_positive_share_and_a_prospect_all_features(spark):
-    models = flat_models(spark, trade_receivables=0.1, trade_payables=0.0, transactional_revenue=2.0, fx_foreign_revenue=0.0)
+    models = flat_models(
+        spark, trade_receivables=0.1, trade_payables=0.0, transactional_revenue=2.0, fx_foreign_revenue=0.0
+    )
     everything = dict.fromkeys(("trade_receivables", "trade_payables", "collections", "supplier_payments"), 2e6)
     prospects = [{"prospect_id": 1, **everything}, {"prospect_id": 2, "collections": 1.0, "cross_border_inflows": 0.0}]
     typical = frame(spark, "entity_name string, fiscal_year int, txn_count long, n_countries long", [("C", 0, 4, 2)])
@@ -159,7 +171,9 @@ def test_ties_go_to_the_first_target_and_the_lowest_pillar(predictions):
 
 def test_narratives_for_every_outcome(spark, predictions):
     clients = frame(spark, "entity_name string", [("Tied",), ("Negative",), ("Unseen",)])
-    negative, tied, unseen = values(narratives.describe_predictions(clients, predictions), "entity_name", "outcome", "narrative")
+    negative, tied, unseen = values(
+        narratives.describe_predictions(clients, predictions), "entity_name", "outcome", "narrative"
+    )
     assert (negative[1], tied[1], unseen[1]) == ("not_computable", "described", "no_data")
     assert "Negative" in negative[2] and "trade payables" in negative[2] and "Unseen" in unseen[2]
     assert tied[2] == (

@@ -54,7 +54,9 @@ def test_the_band_lookup_matches_comparing_every_pair(spark):
 
     flagged = verification.flag_portfolio_matches(
         frame(spark, "claim_type string, stated_value double", claims),
-        frame(spark, "claim_type string, fact_value double", [(kind, f) for kind, known in facts.items() for f in known]),
+        frame(
+            spark, "claim_type string, fact_value double", [(kind, f) for kind, known in facts.items() for f in known]
+        ),
         "verified",
     )
     assert values(flagged) == sorted((kind, c, any(is_close(c, f) for f in facts[kind])) for kind, c in claims)
@@ -63,7 +65,9 @@ def test_the_band_lookup_matches_comparing_every_pair(spark):
 def test_a_briefing_is_checked_against_its_own_client_first(spark):
     text = "## Acme\nReliability: LOW. 4% and 20% and 60%, R102m and R900m.\n## Stranger\n4%\n## Bolt\nReliability: low"
     sections = split_sections(table(spark, "analyst_notes", [(1, "briefing", text)]))
-    benchmarks = frame(spark, "entity_name string, top_down_reliability string", [("Acme", "moderate"), ("Bolt", "low")])
+    benchmarks = frame(
+        spark, "entity_name string, top_down_reliability string", [("Acme", "moderate"), ("Bolt", "low")]
+    )
     facts = frame(
         spark,
         "entity_name string, fact string, claim_type string, fact_value double",

@@ -5,9 +5,10 @@ import re
 from collections import defaultdict
 
 from tests.builders import deliver, frame, payment, table, values
+from walletlens.operators.answers import GUIDE
+from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import GENERIC_WORDS, ClientNames
 from walletlens.operators.open_questions import NO_EVIDENCE
-from walletlens.operators.questions import GUIDE, label_intents
 from walletlens.plans import models, questions
 from walletlens.sources.store import Store
 
@@ -33,7 +34,9 @@ def test_linking_matches_trying_every_name(spark):
     texts = ["".join(dice.choices([*words, *names, " ", " ", "\n", "x"], k=dice.randint(0, 4))) for _ in range(600)]
 
     linked = names_of(spark, *names).link(asked(spark, *texts, None))
-    assert values(linked, "question_id", "entity_name") == list(enumerate([*(best_name(t, names) for t in texts), None]))
+    assert values(linked, "question_id", "entity_name") == list(
+        enumerate([*(best_name(t, names) for t in texts), None])
+    )
 
 
 def test_an_empty_name_occurs_in_every_text_and_no_names_in_none(spark):
@@ -85,10 +88,20 @@ def test_answers_need_only_gold_and_models(spark, small_tables, tmp_path):
     for row in models.score_portfolio(spark, small_tables, output).dropna().collect():
         gaps[row.entity_name] += row.predicted_gap_zar_m
     by_gap = sorted(gaps, key=lambda name: (-gaps[name], name))
-    texts = ["help", "top 2 gaps", "top 9999999999 gaps", "top 0 gaps", f"Can I trust {by_gap[0]}?", f"{by_gap[0]}?", "Hello"]
+    texts = [
+        "help",
+        "top 2 gaps",
+        "top 9999999999 gaps",
+        "top 0 gaps",
+        f"Can I trust {by_gap[0]}?",
+        f"{by_gap[0]}?",
+        "Hello",
+    ]
     source = deliver(tmp_path / "in", banker_questions=enumerate(texts))
 
-    guide, two, everyone, none, trust, summary, greeting = sorted(questions.answer_from_stored(spark, source, output).collect())
+    guide, two, everyone, none, trust, summary, greeting = sorted(
+        questions.answer_from_stored(spark, source, output).collect()
+    )
     assert guide.answer == GUIDE
     assert (two.finding, everyone.finding, none.finding) == ("; ".join(by_gap[:2]), "; ".join(by_gap), None)
     assert two.finding in two.answer and none.answer
@@ -102,7 +115,13 @@ def test_open_questions_get_the_passages_they_point_to(spark, small_tables, tmp_
     client = spark.read.parquet(f"{small_tables}/transactional_ledger.parquet").groupBy("entity_name", "sector").count()
     name, sector, _ = client.orderBy("count", ascending=False).first()
     mistyped = max(name.split(), key=len)[:-1]
-    texts = [f"Should we be worried about {mistyped}?", f"How is {sector} doing?", "How confident are we overall?", "Hi", None]
+    texts = [
+        f"Should we be worried about {mistyped}?",
+        f"How is {sector} doing?",
+        "How confident are we overall?",
+        "Hi",
+        None,
+    ]
     source = [deliver(tmp_path, banker_questions=enumerate(texts)), small_tables]
 
     answers = sorted(questions.answer_open_questions(spark, source).collect())

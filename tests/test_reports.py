@@ -39,7 +39,9 @@ def test_the_best_file_of_each_folder_is_chosen(spark):
         "C": ["Interim 2024.pdf", "Circular 2025.pdf"],
     }
     pages = library(spark, *(f"reports/{folder}/{name}" for folder, names in folders.items() for name in names))
-    registry = table(spark, "company_registry", [{"canonical": "c", "known_flag": "check"}, {"canonical": "b", "known_flag": ""}])
+    registry = table(
+        spark, "company_registry", [{"canonical": "c", "known_flag": "check"}, {"canonical": "b", "known_flag": ""}]
+    )
     assert values(report_files.select_reports(pages, registry), "chosen_file", "flag") == [
         ("AFS 2023.pdf", None),
         ("AFS 2025.pdf", None),
@@ -49,7 +51,9 @@ def test_the_best_file_of_each_folder_is_chosen(spark):
 
 def test_a_page_needs_a_marker_and_a_topic(spark):
     texts = ["R’000 COST OF SALES, inventories", "inventories", "Rm", "Rmé inventories", "Rm cost\xa0of sales", None]
-    tagged = report_pages.tag_pages(table(spark, "report_pages", [("d", no, text) for no, text in enumerate(texts)] * 2))
+    tagged = report_pages.tag_pages(
+        table(spark, "report_pages", [("d", no, text) for no, text in enumerate(texts)] * 2)
+    )
     assert values(tagged, "topics") == [None] * 5 + ["inventory_working_capital, revenue_cos_opex"]
 
 
@@ -62,12 +66,18 @@ def test_neighbours_are_kept_but_holes_are_not_bridged(spark):
         (4, "context"),
         (5, "matched"),
     ]
-    assert values(report_pages.narrow_pages(tagged, full_dump_below=5), "page_role", "relevant_pages") == [("full_dump", 4)] * 6
+    assert values(report_pages.narrow_pages(tagged, full_dump_below=5), "page_role", "relevant_pages") == [
+        ("full_dump", 4)
+    ] * 6
 
 
 def test_excerpts_are_stored_and_found_by_name(spark, tmp_path):
     pages = [("reports/acme sa/AFS.pdf", 10, f"\xa0{MATCH}\n"), ("reports/acme sa/AFS.pdf", 9, None)]
-    pages += [("reports/idle/x.pdf", 1, "-"), ("reports-2024/ACME/deck.pdf", 1, "é"), ("reports-2024/other/x.pdf", 1, "-")]
+    pages += [
+        ("reports/idle/x.pdf", 1, "-"),
+        ("reports-2024/ACME/deck.pdf", 1, "é"),
+        ("reports-2024/other/x.pdf", 1, "-"),
+    ]
     registry = [{"canonical": "acme", "folder_aliases": ["acme"]}]
     source, output = deliver(tmp_path / "in", report_pages=pages * 2, company_registry=registry), str(tmp_path / "out")
 
@@ -90,16 +100,31 @@ def test_excerpts_are_stored_and_found_by_name(spark, tmp_path):
 
 def test_figures_are_read_in_millions_with_their_pages(spark):
     pages = [
-        ("rand", 3, "Revenue grew by 12 percent.\nDeferred revenue   9 999   8 888\n41.5% of revenue was earned abroad."),
-        ("rand", 7, "For the year ended 30 June 2025\nR'000\nRevenue   4   1 250 000   990 000\nCost of sales   (800 500)   (1)"),
-        ("rand", 8, "Net foreign exchange losses   1 200   300\nInventories\nRaw materials   100   90\nTotal   2 500   2 000"),
+        (
+            "rand",
+            3,
+            "Revenue grew by 12 percent.\nDeferred revenue   9 999   8 888\n41.5% of revenue was earned abroad.",
+        ),
+        (
+            "rand",
+            7,
+            "For the year ended 30 June 2025\nR'000\n"
+            "Revenue   4   1 250 000   990 000\nCost of sales   (800 500)   (1)",
+        ),
+        (
+            "rand",
+            8,
+            "Net foreign exchange losses   1 200   300\nInventories\nRaw materials   100   90\nTotal   2 500   2 000",
+        ),
         ("dollar", 1, "US$m\nTrade and other receivables\n17\n3,228\n2,900\nTrade payables\n0\n5"),
         ("unitless", 1, "Revenue   500   400"),
         ("empty", 1, None),
     ]
     documents = frame(spark, "doc_path string", [("rand",), ("dollar",), ("unitless",), ("empty",), ("absent",)])
     read = read_figures(documents, table(spark, "report_pages", pages)).collect()
-    stated = {row.doc_path: {k: v for k, v in row.asDict().items() if v is not None and k != "doc_path"} for row in read}
+    stated = {
+        row.doc_path: {k: v for k, v in row.asDict().items() if v is not None and k != "doc_path"} for row in read
+    }
     assert stated == {
         "rand": {
             "currency": "ZAR",

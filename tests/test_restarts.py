@@ -2,7 +2,6 @@
 
 import logging
 from contextlib import contextmanager
-from datetime import date
 
 import pytest
 
@@ -51,7 +50,11 @@ def test_silver_takes_each_raw_row_once_across_deliveries(spark, tmp_path, caplo
 def test_a_stopped_delivery_can_be_applied_again_and_gold_equals_a_rebuild(spark, tmp_path):
     years = [record(n, canonical=name) for n, name in enumerate(("Acme", "Idle", "New"))]
     calendar, output = deliver(tmp_path / "calendar", figure_records=years, company_registry=[]), str(tmp_path / "out")
-    first = {"transactional_ledger": [payment(entity_name="Idle")], "trade_ledger": [], "cross_border_ledger": [transfer()]}
+    first = {
+        "transactional_ledger": [payment(entity_name="Idle")],
+        "trade_ledger": [],
+        "cross_border_ledger": [transfer()],
+    }
     second = {
         "transactional_ledger": first["transactional_ledger"],
         "trade_ledger": [instrument(entity_name="New")],
@@ -124,17 +127,30 @@ def test_new_clients_are_scored_without_retraining(spark, small_tables, tmp_path
 
     x1, x2 = sorted(terms.where("target = 'transactional_revenue'").collect())
     share = x1.intercept + sum(t.coefficient * (x - t.feature_mean) / t.feature_scale for t, x in ((x1, 5e7), (x2, 0)))
-    found = values(scored.where("target = 'transactional_revenue'"), "entity_name", "seen_in_training", "predicted_share_pct")
+    found = values(
+        scored.where("target = 'transactional_revenue'"), "entity_name", "seen_in_training", "predicted_share_pct"
+    )
     assert_same_rows(found, [(known, True, share * 100), ("Newcomer", False, share * 100)])
     assert max(values(training, "fiscal_year")) == 2024 and sorted(trained.rglob("*")) == model_files
     assert values(Store(spark, output).read(refresh.WITHOUT_CALENDAR), "entity_name") == ["Undated"]
 
 
 def test_a_stopped_benchmark_refresh_still_shows_the_movement(spark, tmp_path):
-    ledgers = {"transactional_ledger": [payment(), payment(entity_name="Bolt")], "trade_ledger": [], "cross_border_ledger": []}
-    extracts = [{"folder": name, "figures": {"currency": "ZAR", "revenue": size}} for name, size in (("Acme", 9), ("Bolt", 8))]
+    ledgers = {
+        "transactional_ledger": [payment(), payment(entity_name="Bolt")],
+        "trade_ledger": [],
+        "cross_border_ledger": [],
+    }
+    extracts = [
+        {"folder": name, "figures": {"currency": "ZAR", "revenue": size}} for name, size in (("Acme", 9), ("Bolt", 8))
+    ]
     figures = deliver(
-        tmp_path / "figures", current_extracts=extracts, fx_rates=RATES, company_registry=[], figure_records=[], report_pages=[]
+        tmp_path / "figures",
+        current_extracts=extracts,
+        fx_rates=RATES,
+        company_registry=[],
+        figure_records=[],
+        report_pages=[],
     )
     output = str(tmp_path / "out")
     refresh.build_benchmark(spark, [deliver(tmp_path / "ledgers", **ledgers), figures], output)

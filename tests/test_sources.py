@@ -115,7 +115,10 @@ def test_pdfs_become_pages_and_a_broken_one_is_reported(spark, tmp_path):
     folder.mkdir(parents=True)
     (folder / "AFS 100% #2.pdf").write_bytes(two_page_pdf())
     (folder / "notes.txt").write_text("not a report")
-    pages = [("reports/acme sa/AFS 100% #2.pdf", 1, "Café (net)\nRevenue"), ("reports/acme sa/AFS 100% #2.pdf", 2, "Last")]
+    pages = [
+        ("reports/acme sa/AFS 100% #2.pdf", 1, "Café (net)\nRevenue"),
+        ("reports/acme sa/AFS 100% #2.pdf", 2, "Last"),
+    ]
     assert values(Inputs(spark, str(tmp_path))["report_pages"]) == pages
 
     # Cut short on purpose, as a download that broke off would be.

@@ -92,7 +92,9 @@ def test_a_late_row_does_not_bring_back_an_older_prediction(spark, replay):
 def test_every_question_reaches_one_queue(replay):
     clients = {"transactional_ledger": [payment()], "trade_ledger": [], "cross_border_ledger": [], **CALENDAR}
     first, second = [(1, "Brief me on Acme"), (2, None)], [(3, "Brief me on Acme"), (4, "top 2 gaps")]
-    routed = replay(questions.stream_question_routing, {"banker_questions": first, **clients}, {"banker_questions": second})
+    routed = replay(
+        questions.stream_question_routing, {"banker_questions": first, **clients}, {"banker_questions": second}
+    )
     assert values(routed) == [
         (1, "Acme", "summary", None, "automatic"),
         (2, None, "unmatched", None, "escalation"),

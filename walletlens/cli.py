@@ -95,7 +95,8 @@ def _parser() -> argparse.ArgumentParser:
             else:
                 required = parameter.default is inspect.Parameter.empty
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, required=required, default=parameter.default, **_OPTIONS.get(parameter.annotation, {}))
+                parsing = _OPTIONS.get(parameter.annotation, {})
+                command.add_argument(flag, required=required, default=parameter.default, **parsing)
         command.add_argument("--save", metavar="FOLDER", help="store the job's whole result there as a table")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not via spark-submit")

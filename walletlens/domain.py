@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame
 
 HOME_CURRENCY = "ZAR"
 CURRENT_YEAR = 2025
-PILLARS = (1, 2, 3)
+
+# The product pillars by number, as prose names them.
+PILLAR_TITLES = {1: "transactional banking", 2: "trade and working capital", 3: "cross-border payments"}
+PILLARS = tuple(PILLAR_TITLES)
 
 CLIENT_KEY = ("entity_id", "entity_name", "sector")
 COMPANY_YEAR = ("entity_name", "fiscal_year")
@@ -44,7 +47,6 @@ class Ledger:
     name: str
     pillar: int
     pillar_key: str
-    pillar_title: str
     id_column: str
     amount_column: str
     categories: Mapping[str, tuple[str, ...] | None]
@@ -59,7 +61,6 @@ TRANSACTIONAL = Ledger(
     name="transactional",
     pillar=1,
     pillar_key="transactional_banking",
-    pillar_title="transactional banking",
     id_column="transaction_id",
     amount_column="amount_zar",
     categories={
@@ -73,7 +74,6 @@ TRADE = Ledger(
     name="trade",
     pillar=2,
     pillar_key="trade_working_capital",
-    pillar_title="trade and working capital",
     id_column="instrument_id",
     amount_column="value_zar",
     categories={
@@ -86,7 +86,6 @@ CROSS_BORDER = Ledger(
     name="cross_border",
     pillar=3,
     pillar_key="foreign_cross_border",
-    pillar_title="cross-border payments",
     id_column="transaction_id",
     amount_column="value_zar",
     categories={
@@ -126,5 +125,13 @@ TARGETS = (
     Target("trade_payables", "trade payables", 2, _TRADE_FEATURES, "bank_trade_payables", "trade_payables"),
     Target("transactional_revenue", "transactional revenue", 1, _PAYMENT_FEATURES, "collections", "revenue"),
     Target("transactional_cost", "transactional cost", 1, _PAYMENT_FEATURES, "supplier_payments", "cost_of_sales"),
-    Target("fx_foreign_revenue", "FX foreign revenue", 3, _FX_FEATURES, "cross_border_inflows", "foreign_revenue", True),
+    Target(
+        "fx_foreign_revenue",
+        "FX foreign revenue",
+        3,
+        _FX_FEATURES,
+        "cross_border_inflows",
+        "foreign_revenue",
+        log_space=True,
+    ),
 )

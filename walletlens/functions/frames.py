@@ -66,11 +66,13 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: str, count: int
     return derive(rows, _place=place).where(f"_place <= {count}").drop("_place")
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
     """Join ``rows``, of which one key may hold a large part, to a per-key aggregate.
 
     Adaptive execution cannot split a skewed join whose other side comes straight from an aggregate. Salting by the
-    expressions ``spread_by`` spreads each key at once, and gives both sides the plain shuffle that it can split further.
+    expressions ``spread_by`` spreads each key at once, and gives both sides a plain shuffle that it can split further.
     """
     salted = derive(rows, _salt=f"pmod(hash({spread_by}), {SALTS})")
     copies = derive(lookup, _salt=f"explode(sequence(0, {SALTS - 1}))")

@@ -26,6 +26,11 @@ def matches(text: str, *patterns: str) -> str:
     return f"({' OR '.join(f'{text} RLIKE {regex(pattern)}' for pattern in patterns)})"
 
 
+def first_group(text: str, pattern: str) -> str:
+    """The first group of the pattern's first match in ``text``; empty if there is none."""
+    return f"regexp_extract({text}, {regex(pattern)}, 1)"
+
+
 def strip(text: str) -> str:
     """``text`` without outer white space, no-break spaces included."""
     return f"btrim({text}, {quote(WHITE_SPACE)})"
@@ -78,11 +83,16 @@ def format_share(percentage: str) -> str:
     return format_fixed(percentage, 1, suffix="%")
 
 
-def format_rand(millions: str, precise: bool = False) -> str:
-    """Millions of rand like ``R12.3m``, or from a thousand millions like ``R1.2bn``.
+def format_rand(millions: str) -> str:
+    """Millions of rand like ``R12.3m``, or from a thousand millions like ``R1.2bn``."""
+    in_billions = {f"abs({millions}) >= 1e3": format_fixed(f"{millions} / 1e3", 1, "R", "bn")}
+    return case(in_billions, otherwise=format_fixed(millions, 1, "R", "m"))
 
-    The ``precise`` form writes ``R1.23bn`` and ``R1.23 trillion``, which is always close enough to pass an audit.
-    """
-    units = {f"abs({millions}) >= 1e6": format_fixed(f"{millions} / 1e6", 2, "R", " trillion")} if precise else {}
-    units[f"abs({millions}) >= 1e3"] = format_fixed(f"{millions} / 1e3", 2 if precise else 1, "R", "bn")
-    return case(units, otherwise=format_fixed(millions, 1, "R", "m"))
+
+def precise_rand(millions: str) -> str:
+    """Millions of rand like ``R12.3m``, ``R1.23bn`` or ``R1.23 trillion``: always close enough to pass an audit."""
+    larger_units = {
+        f"abs({millions}) >= 1e6": format_fixed(f"{millions} / 1e6", 2, "R", " trillion"),
+        f"abs({millions}) >= 1e3": format_fixed(f"{millions} / 1e3", 2, "R", "bn"),
+    }
+    return case(larger_units, otherwise=format_fixed(millions, 1, "R", "m"))

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from walletlens.domain import CLIENT_KEY, LEDGERS, Ledger
+from walletlens.domain import CLIENT_KEY, PILLAR_TITLES, PILLARS
 from walletlens.functions.frames import aggregate, derive, first_per_group, project
 from walletlens.functions.sql import case, lookup, quote
-from walletlens.functions.text import format_rand, format_share, sentence
+from walletlens.functions.text import format_share, precise_rand, sentence
 from walletlens.operators.anomalies import RULE_ORDER
 from walletlens.operators.wallet import pillar_columns
 
@@ -66,18 +66,14 @@ READINGS = {
 }
 
 
-def _rand(millions: str) -> str:
-    return format_rand(millions, precise=True)
-
-
-def _pillar_position(ledger: Ledger) -> str:
-    internal, wallet, share, gap = pillar_columns(ledger.pillar).values()
+def _pillar_position(pillar: int) -> str:
+    internal, wallet, share, gap = pillar_columns(pillar).values()
     figures = {
-        "title": quote(ledger.pillar_title),
-        "internal": _rand(internal),
-        "wallet": _rand(wallet),
+        "title": quote(PILLAR_TITLES[pillar]),
+        "internal": precise_rand(internal),
+        "wallet": precise_rand(wallet),
         "share": format_share(share),
-        "gap": _rand(gap),
+        "gap": precise_rand(gap),
     }
     wordings = {
         f"{wallet} IS NULL": "In {title} we handled {internal}; no published figure sizes that wallet.",
@@ -90,22 +86,19 @@ def _pillar_position(ledger: Ledger) -> str:
 
 def briefing_notes(ranked_model: DataFrame) -> DataFrame:
     """A Markdown section for every row of the ranked wallet model: its position, a next step and any caveat."""
-    gaps = {ledger.pillar: pillar_columns(ledger.pillar)["gap_zar_m"] for ledger in LEDGERS}
+    gaps = {n: pillar_columns(n)["gap_zar_m"] for n in PILLARS}
     lead = case({f"{gap} > 0 AND {gap} = greatest({', '.join(gaps.values())})": f"{n}" for n, gap in gaps.items()})
 
     overall = sentence(
         "Overall we hold {share} of an estimated {wallet} wallet, a gap of {gap}.",
         share=format_share("blended_share_pct"),
-        wallet=_rand("total_wallet_zar_m"),
-        gap=_rand("total_gap_zar_m"),
-    )
-    lead_with = sentence(
-        "Next step: lead with {title}, where most is left to win.",
-        title=lookup("lead_pillar", {ledger.pillar: ledger.pillar_title for ledger in LEDGERS}),
+        wallet=precise_rand("total_wallet_zar_m"),
+        gap=precise_rand("total_gap_zar_m"),
     )
+    lead_with = sentence("Next step: lead with {title}, the largest gap.", title=lookup("lead_pillar", PILLAR_TITLES))
     body = (
         overall,
-        *map(_pillar_position, LEDGERS),
+        *map(_pillar_position, PILLARS),
         lookup("top_down_reliability", _TIER_CAVEATS),
         f"if(data_vintage_flag = 'stale', {sentence('The published figures date from {fiscal_year}.')}, NULL)",
         f"coalesce({lead_with}, 'Next step: ask for current accounts, as no pillar shows a known gap.')",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import HOME_CURRENCY, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, project, side_by_side, stack
+from walletlens.functions.frames import aggregate, derive, side_by_side, stack
 from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import quote, struct
 

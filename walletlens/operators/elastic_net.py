@@ -4,23 +4,22 @@ On standardised features z, a model minimises
 
     sum((label - b - z.w)^2) / 2n + alpha * l1_ratio * sum(|w|) + alpha * (1 - l1_ratio) * sum(w^2) / 2
 
-(Zou and Hastie, 2005). That depends on the rows only through their means and covariances. So a fit is one aggregate,
-the fit without a company follows from the overall moments and that company's, and each model is then a single row
-that is solved exactly. No rows are collected and nothing iterates.
+(Zou and Hastie, 2005). That depends on the rows only through their moments, so each model, be it of all companies or
+of all but one, is a single row that is solved exactly. No rows are collected and nothing iterates.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import COMPANY_YEAR, TARGETS
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack, unfold
+from walletlens.functions.frames import aggregate, derive, first_per_group, project, unfold
 from walletlens.functions.sql import array, case, number, one_of, quote
+from walletlens.operators.moments import moments, moments_without_each_company
 from walletlens.operators.training import FEATURES
-from walletlens.session import materialize
 
 
 @dataclass(frozen=True)
@@ -35,35 +34,30 @@ class Setting:
             raise ValueError("the minimum is unique only for alpha > 0 and 0 <= l1_ratio < 1")
 
 
+# The search grid, and its centre.
+ALPHAS = (0.00001, 0.0001, 0.001, 0.01, 0.1)
+L1_RATIOS = (0.1, 0.25, 0.5, 0.75, 0.9)
+SEARCH_GRID = tuple(Setting(alpha, l1_ratio) for alpha, l1_ratio in product(ALPHAS, L1_RATIOS))
 DEFAULT_SETTING = Setting(alpha=0.001, l1_ratio=0.5)
-SEARCH_GRID = tuple(
-    Setting(alpha, l1_ratio) for alpha in (0.00001, 0.0001, 0.001, 0.01, 0.1) for l1_ratio in (0.1, 0.25, 0.5, 0.75, 0.9)
-)
-
-_VARIABLES = (*FEATURES, "label")
-_PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
 
 
 def standardize(training: DataFrame) -> DataFrame:
-    """Append ``z1`` to ``z3``: each feature less its target's mean, over its population deviation or, if constant, 1."""
-    moments = aggregate(_filled(training), ["target"], **_moments())
+    """Append ``z1`` to ``z3``: each feature centred and scaled as its target's model does it."""
     scores = {f"z{no}": f"({x} - mean_{x}) / {_scale(x)}" for no, x in enumerate(FEATURES, start=1)}
     # The broadcast has one row for each of the five targets.
-    return project(training.join(F.broadcast(moments), "target"), *training.columns, **scores)
+    return project(training.join(F.broadcast(moments(training)), "target"), *training.columns, **scores)
 
 
 def fit_models(training: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """One model row per target, fitted on all its rows at one setting."""
-    moments = aggregate(_filled(training), ["target"], **_moments())
-    return _as_models(_solve(_at_settings(moments, [setting])))
+    return _as_models(solve(at_settings(moments(training), [setting])))
 
 
 def tune_models(training: DataFrame, grid: Sequence[Setting] = SEARCH_GRID) -> DataFrame:
     """One model row per target with two or more companies, refitted at its best setting, with that setting's scores."""
-    moments = aggregate(_filled(training), ["target"], **_moments())
     companies = aggregate(training, ["target"], companies="count(DISTINCT entity_name)")
-    chosen = best_settings(grid_scores(training, grid)).join(moments, "target").join(companies, "target")
-    return _as_models(_solve(chosen), "r2", "mse", "companies")
+    chosen = best_settings(grid_scores(training, grid)).join(moments(training), "target").join(companies, "target")
+    return _as_models(solve(chosen), "r2", "mse", "companies")
 
 
 def holdout_predictions(training: DataFrame, settings: Sequence[Setting] = (DEFAULT_SETTING,)) -> DataFrame:
@@ -71,10 +65,9 @@ def holdout_predictions(training: DataFrame, settings: Sequence[Setting] = (DEFA
 
     The training rows are read several times, so pass stored ones.
     """
-    rows = _filled(training)
-    with_folds = rows.join(_moments_without_each_company(rows), ["target", "entity_name"])
-    effects = " + ".join(f"w_{x} * ({x} - mean_{x}) / scale_{x}" for x in FEATURES)
-    solved = _solve(_at_settings(with_folds, settings))
+    with_folds = training.join(moments_without_each_company(training), ["target", "entity_name"])
+    solved = solve(at_settings(with_folds, settings))
+    effects = " + ".join(f"coalesce(w_{x} * ({x} - mean_{x}) / scale_{x}, 0D)" for x in FEATURES)
     return project(solved, "target", *COMPANY_YEAR, "alpha", "l1_ratio", "label", prediction=f"mean_label + {effects}")
 
 
@@ -106,98 +99,63 @@ def model_terms(models: DataFrame) -> DataFrame:
     )
 
 
-def _filled(training: DataFrame) -> DataFrame:
-    """A feature that a target lacks becomes a constant, whose coefficient is zero."""
-    return training.fillna(0.0, list(FEATURES))
-
+def at_settings(rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    """Every row once for each setting, with its ``alpha`` and ``l1_ratio``."""
+    return unfold(rows, ["*"], ({"alpha": number(s.alpha), "l1_ratio": number(s.l1_ratio)} for s in settings))
 
-def _scale(feature: str) -> str:
-    return f"if(cov_{feature}_{feature} > 0, sqrt(cov_{feature}_{feature}), 1D)"
 
+def solve(problems: DataFrame) -> DataFrame:
+    """Append the scales ``scale_x*`` and the exact coefficients ``w_x*`` to rows that hold moments and a setting.
 
-def _moments() -> dict[str, str]:
-    """Aggregates for the count, means and covariances, free of rounding noise where a variable is constant."""
-    varies = {v: f"min({v}) < max({v})" for v in _VARIABLES}
-    return {
-        "n": "count(*)",
-        **{f"mean_{v}": f"if({varies[v]}, avg({v}), min({v}))" for v in _VARIABLES},
-        **{f"cov_{a}_{b}": f"if({varies[a]} AND {varies[b]}, covar_pop({a}, {b}), 0D)" for a, b in _PAIRS},
+    Once the signs of the coefficients are known, the minimum solves a linear system. Its right side ``c`` holds the
+    covariances of the standardised features with the label; its matrix has their correlations ``g``, and ``d`` on the
+    diagonal.
+    """
+    system = {
+        **{f"scale_{x}": _scale(x) for x in FEATURES},
+        **{f"c{j}": f"cov_x{j}_label / scale_x{j}" for j in (1, 2, 3)},
+        **{f"g{j}{k}": f"cov_x{j}_x{k} / (scale_x{j} * scale_x{k})" for j, k in combinations((1, 2, 3), 2)},
+        "l1": "alpha * l1_ratio",
+        "d": "1 + alpha * (1 - l1_ratio)",
     }
+    return derive(problems, **system, **_signs(), **_elimination())
 
 
-def _moments_without_each_company(rows: DataFrame) -> DataFrame:
-    """Per target and company, the moments of the rows of all other companies.
-
-    Taking a company out of the overall moments is accurate as long as the smallest and largest value of every variable
-    stay behind. The up to eight companies that hold these extremes may dwarf all others, so their folds are aggregated
-    afresh. Both broadcasts have a fixed few rows per target.
-    """
-    holders = array(f"{end}_by(entity_name, {v})" for v in _VARIABLES for end in ("min", "max"))
-    overall_moments = {f"all_{name}": measure for name, measure in _moments().items()}
-    overall = materialize(aggregate(rows, ["target"], **overall_moments, extremes=f"array_distinct({holders})"))
-
-    extremes = project(overall, "target", held_out="explode(extremes)")
-    others = rows.join(F.broadcast(extremes), "target").where("entity_name != held_out")
-    afresh = aggregate(others, ["target", "held_out"], **_moments()).withColumnRenamed("held_out", "entity_name")
-
-    own_moments = {f"own_{name}": measure for name, measure in _moments().items()}
-    companies = aggregate(rows, ["target", "entity_name"], **own_moments).join(F.broadcast(overall), "target")
-    offset = {v: f"(own_mean_{v} - all_mean_{v})" for v in _VARIABLES}
-    taken_out = project(
-        companies.where("NOT array_contains(extremes, entity_name)"),
-        "target",
-        "entity_name",
-        n="all_n - own_n",
-        **{f"mean_{v}": f"all_mean_{v} - {offset[v]} * own_n / n" for v in _VARIABLES},
-        **{
-            f"cov_{a}_{b}": (
-                f"(all_n * all_cov_{a}_{b} - own_n * (own_cov_{a}_{b} + {offset[a]} * {offset[b]} * all_n / n)) / n"
-            )
-            for a, b in _PAIRS
-        },
-    )
-    return stack([taken_out, afresh])
+def _scale(feature: str) -> str:
+    """The population standard deviation, or 1 for a constant feature."""
+    return f"if(cov_{feature}_{feature} > 0, sqrt(cov_{feature}_{feature}), 1D)"
 
 
-def _at_settings(rows: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    return unfold(rows, ["*"], ({"alpha": number(s.alpha), "l1_ratio": number(s.l1_ratio)} for s in settings))
+def _shrunk(pull: str) -> str:
+    """What is left of a feature's pull on the label after the L1 penalty: soft thresholding."""
+    return f"(greatest({pull} - l1, 0D) + least({pull} + l1, 0D))"
 
 
-def _solve(moments: DataFrame) -> DataFrame:
-    """Append the feature scales ``scale_x*`` and the exact coefficients ``w_x*`` to rows of moments and a setting.
+def _signs() -> dict[str, str]:
+    """Formulas that lead to ``sign1`` and ``sign2``, the signs of the first two coefficients.
 
-    A coefficient's sign is the direction in which its feature still pulls, beyond the L1 penalty, once the other
-    features are fitted without it. So x3 is fitted alone, then paired with x1 and with x2, which settles the signs of
-    x2 and x1. What remains is a linear system: x1 and x2 are eliminated and x3 is soft-thresholded.
+    As the objective is convex, a coefficient has the sign of the pull that its feature keeps when the others are fitted
+    without it. So x3 is fitted alone, then paired with x1 and with x2, and each pair gives the remaining one's sign.
     """
-
-    def direction(pull: str) -> str:
-        return f"if(abs({pull}) > l1, sign({pull}), 0D)"
-
-    def shrunk(pull: str) -> str:
-        return f"(greatest({pull} - l1, 0D) + least({pull} + l1, 0D))"
-
-    # c: covariance of a standardised feature with the label; g: correlation of two features; d: the system's diagonal.
-    steps = {
-        "l1": "alpha * l1_ratio",
-        "d": "1 + alpha * (1 - l1_ratio)",
-        **{f"scale_{x}": _scale(x) for x in FEATURES},
-        **{f"c{j}": f"cov_x{j}_label / scale_x{j}" for j in (1, 2, 3)},
-        **{f"g{j}{k}": f"cov_x{j}_x{k} / (scale_x{j} * scale_x{k})" for j, k in combinations((1, 2, 3), 2)},
-        "w3_alone": f"{shrunk('c3')} / d",
-    }
+    steps = {"w3_alone": f"{_shrunk('c3')} / d"}
     for j in (1, 2):
         sign, pull, link = f"pair_sign{j}", f"pair_pull{j}", f"pair_link{j}"
         steps |= {
-            sign: direction(f"c{j} - g{j}3 * w3_alone"),
+            sign: f"sign({_shrunk(f'c{j} - g{j}3 * w3_alone')})",
             pull: f"abs({sign}) * (c{j} - l1 * {sign})",
             link: f"abs({sign}) * g{j}3",
-            f"w3_beside{j}": f"{shrunk(f'c3 - {link} * {pull} / d')} / (d - {link} * {link} / d)",
+            f"w3_beside{j}": f"{_shrunk(f'c3 - {link} * {pull} / d')} / (d - {link} * {link} / d)",
             f"w{j}_beside3": f"({pull} - {link} * w3_beside{j}) / d",
         }
-    steps |= {
-        "sign1": direction("c1 - g12 * w2_beside3 - g13 * w3_beside2"),
-        "sign2": direction("c2 - g12 * w1_beside3 - g23 * w3_beside1"),
+    return steps | {
+        "sign1": f"sign({_shrunk('c1 - g12 * w2_beside3 - g13 * w3_beside2')})",
+        "sign2": f"sign({_shrunk('c2 - g12 * w1_beside3 - g23 * w3_beside1')})",
+    }
+
+
+def _elimination() -> dict[str, str]:
+    """Gaussian elimination of x1 and x2, each dropping out if its sign is 0; x3 is then shrunk on its own."""
+    return {
         "pull1": "abs(sign1) * (c1 - l1 * sign1)",
         "link12": "abs(sign1 * sign2) * g12",
         "link13": "abs(sign1) * g13",
@@ -205,11 +163,10 @@ def _solve(moments: DataFrame) -> DataFrame:
         "link23": "abs(sign2) * g23 - link12 * link13 / d",
         "pivot2": "d - link12 * link12 / d",
         "pull3": "c3 - link13 * pull1 / d - link23 * pull2 / pivot2",
-        "w_x3": f"{shrunk('pull3')} / (d - link13 * link13 / d - link23 * link23 / pivot2)",
+        "w_x3": f"{_shrunk('pull3')} / (d - link13 * link13 / d - link23 * link23 / pivot2)",
         "w_x2": "(pull2 - link23 * w_x3) / pivot2",
         "w_x1": "(pull1 - link12 * w_x2 - link13 * w_x3) / d",
     }
-    return derive(moments, **steps)
 
 
 def _as_models(solved: DataFrame, *extra: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from walletlens.functions.frames import aggregate, derive, project
 from walletlens.functions.sql import case, number, quote, struct
-from walletlens.functions.text import join_present, matches, regex
+from walletlens.functions.text import first_group, join_present, matches, regex
 from walletlens.operators.fiscal import WRITTEN_DAY, parse_written_day
 
 # The captions under which statements show each figure, in lower case.
@@ -23,6 +23,9 @@ CAPTIONS = {
     "fx_gains_losses": r"(?:net )?foreign exchange (?:\(?(?:gains?|loss(?:es)?)\)?(?:/| and )?)+",
 }
 
+# Statements print costs in brackets too, but only these figures can really be negative.
+SIGNED_FIGURES = ("fx_gains_losses",)
+
 # How a page names its currency, and its unit with the millions in one of it.
 CURRENCY_MARKS = {
     "ZAR": r"\b(?:r['’]?000|r (?:thousand|million|billion)|rm|rbn|zar)\b",
@@ -38,10 +41,13 @@ UNIT_MARKS = {
 
 YEAR_END = rf"year ended\s+({WRITTEN_DAY})"
 FOREIGN_SHARE = (
-    r"([0-9]{1,3}(?:\.[0-9]+)?)\s*% of (?:group |total )?(?:revenue|turnover)\s+(?:\w+\s+){0,2}(?:abroad|offshore|outside)"
+    r"([0-9]{1,3}(?:\.[0-9]+)?)\s*% of (?:group |total )?(?:revenue|turnover)"
+    r"\s+(?:\w+\s+){0,2}(?:abroad|offshore|outside)"
 )
 
 _ANY_CAPTION = rf"\b(?:{'|'.join(CAPTIONS.values())})"
+_BEFORE_CAPTION_LINE = rf"\n(?=.*?{_ANY_CAPTION})"
+_CAPTION_IN_FIRST_LINE = rf"\A.*?({_ANY_CAPTION})"
 _AMOUNT = r"[(-]?(?:[0-9]{1,3}(?:[,\h][0-9]{3})+|[0-9]+)(?:\.[0-9]+)?\)?"
 _NEXT_CELL = r"(?:\h*\n\h*|\h{2,}|\t)"
 _NOTE_NUMBER = rf"(?:[0-9]{{1,2}}(?:\.[0-9]{{1,2}})?{_NEXT_CELL}(?={_AMOUNT}{_NEXT_CELL}{_AMOUNT}))?"
@@ -51,65 +57,66 @@ _TOTAL_LINE = rf"\n\h*(?:total|closing balance){_FIRST_AMOUNT}"
 
 
 def read_figures(documents: DataFrame, pages: DataFrame) -> DataFrame:
-    """Append to each document what its pages state: currency, year end, and figures in millions of that currency."""
-    first_readings = {
-        figure: f"min({struct(inferred='inferred', page='page_no', place='place', amount='amount', unit='unit')})"
-        f" FILTER (WHERE figure = {quote(figure)})"
-        for figure in CAPTIONS
-    }
+    """Append to each document what its pages state: currency, year end, and figures in millions of that currency.
+
+    A statement line beats an inferred total, and an earlier page a later one. An amount on a page without a unit is in
+    the unit that the document uses most.
+    """
+    reading = struct(inferred="inferred", page="page_no", place="place", amount="amount", unit="unit")
     stated = aggregate(
-        _readings(pages),
+        _read_passages(_describe_pages(pages)),
         ["doc_path"],
-        **{name: f"mode({name}, true) FILTER (WHERE place = 0)" for name in ("currency", "unit")},
+        currency="mode(currency, true) FILTER (WHERE place = 0)",
+        usual_unit="mode(unit, true) FILTER (WHERE place = 0)",
         year_end="max(year_end)",
         foreign_share="min(struct(page_no AS page, foreign_pct)) FILTER (WHERE foreign_pct <= 100)",
-        **first_readings,
+        **{f"best_{figure}": f"min({reading}) FILTER (WHERE figure = {quote(figure)})" for figure in CAPTIONS},
     )
 
-    def millions(figure: str) -> str:
-        amount = f"{figure}.amount" if figure == "fx_gains_losses" else f"abs({figure}.amount)"
-        return f"round({amount} * coalesce({figure}.unit, unit), 6)"
-
-    def for_each_read(note: str, condition: str = "true") -> list[str]:
-        return [f"if({millions(f)} IS NOT NULL AND {condition.format(f)}, {note.format(f)}, NULL)" for f in CAPTIONS]
-
+    millions, citations, inferred = {}, [], []
+    for figure in CAPTIONS:
+        best = f"best_{figure}"
+        amount = f"{best}.amount" if figure in SIGNED_FIGURES else f"abs({best}.amount)"
+        millions[figure] = f"round({amount} * coalesce({best}.unit, usual_unit), 6)"
+        citations.append(f"if({figure} IS NULL, NULL, '{figure}: ' || {best}.page)")
+        inferred.append(f"if({figure} IS NOT NULL AND {best}.inferred, '{figure}', NULL)")
     return project(
         documents.join(stated, "doc_path", "left"),
         *documents.columns,
         "currency",
         fiscal_year_end="date_format(year_end, 'd MMMM yyyy')",
-        **{figure: millions(figure) for figure in CAPTIONS},
+        **millions,
         foreign_revenue_pct="foreign_share.foreign_pct",
-        page_ref=join_present("; ", *for_each_read("'{0}: ' || {0}.page"), "'foreign_revenue_pct: ' || foreign_share.page"),
-        inferred=join_present(", ", *for_each_read("'{0}'", condition="{0}.inferred")),
+        page_ref=join_present("; ", *citations, "'foreign_revenue_pct: ' || foreign_share.page"),
+        inferred=join_present(", ", *inferred),
     )
 
 
-def _readings(pages: DataFrame) -> DataFrame:
-    """Cut pages before each line that mentions a caption, and read each piece; page-wide facts go with every piece."""
-
-    def found(text: str, pattern: str) -> str:
-        return f"regexp_extract({text}, {regex(pattern)}, 1)"
-
-    described = derive(
+def _describe_pages(pages: DataFrame) -> DataFrame:
+    """Each page in lower case, with what it says of currency, unit, year end and foreign revenue."""
+    return derive(
         project(pages, "doc_path", "page_no", lowered="lower(text)"),
         currency=case({matches("lowered", mark): quote(code) for code, mark in CURRENCY_MARKS.items()}),
         unit=case({matches("lowered", mark): number(size) for size, mark in UNIT_MARKS.items()}),
-        written_year_end=found("lowered", YEAR_END),
+        written_year_end=first_group("lowered", YEAR_END),
         year_end=parse_written_day("written_year_end"),
-        foreign_pct=f"try_cast({found('lowered', FOREIGN_SHARE)} AS double)",
+        foreign_pct=f"try_cast({first_group('lowered', FOREIGN_SHARE)} AS double)",
     )
-    pieces = derive(
-        described.selectExpr("*", f"posexplode(split(lowered, {regex(rf'\n(?=.*?{_ANY_CAPTION})')})) AS (place, piece)"),
-        caption=found("piece", rf"\A.*?({_ANY_CAPTION})"),
-        on_line=found("piece", _STATEMENT_LINE),
+
+
+def _read_passages(pages: DataFrame) -> DataFrame:
+    """Cut the pages before each line that mentions a caption, and read each passage's ``figure`` and ``amount``."""
+    passages = derive(
+        pages.selectExpr("*", f"posexplode(split(lowered, {regex(_BEFORE_CAPTION_LINE)})) AS (place, passage)"),
+        caption=first_group("passage", _CAPTION_IN_FIRST_LINE),
+        on_line=first_group("passage", _STATEMENT_LINE),
         inferred="on_line = ''",
-        printed=f"if(inferred, {found('piece', _TOTAL_LINE)}, on_line)",
+        printed=f"if(inferred, {first_group('passage', _TOTAL_LINE)}, on_line)",
     )
+    figure = case({matches("caption", rf"\A{caption}"): quote(name) for name, caption in CAPTIONS.items()})
     is_negative = "printed RLIKE '^[(-]' OR (caption LIKE '%loss%' AND caption NOT LIKE '%gain%')"
-    figures = {f"printed != '' AND {matches('caption', rf'\A{caption}')}": quote(name) for name, caption in CAPTIONS.items()}
     return derive(
-        pieces,
-        figure=case(figures),
+        passages,
+        figure=f"if(printed = '', NULL, {figure})",
         amount=f"try_cast(regexp_replace(printed, '[^0-9.]', '') AS double) * if({is_negative}, -1, 1)",
     )

@@ -178,4 +178,5 @@ def figure_feed_rows(records: DataFrame, keyed_figures: DataFrame, rates: DataFr
     yearly = project(records, "*", feed="'yearly'", company_key="canonical")
     current = project(keyed_figures, "figures.*", feed="'current'", company_key="folder")
     identity = ("feed", "company_key", "record_no", "fiscal_year")
-    return project(attach_rates(stack([yearly, current]), rates), *identity, "currency", "fx_rate_to_zar", *CURRENT_FIGURES)
+    rated = attach_rates(stack([yearly, current]), rates)
+    return project(rated, *identity, "currency", "fx_rate_to_zar", *CURRENT_FIGURES)

@@ -25,9 +25,8 @@ def name_coverage(ledgers: Ledgers, confirmed: DataFrame) -> DataFrame:
     A name is ``matched``, ``missing`` from the ledger or ``extra`` in it. An extra name's ``near_match`` is a
     confirmed name that differs only in case and spacing.
     """
-    sightings = stack(
-        [project(stack_ledgers(ledgers), "entity_name", "ledger"), project(confirmed, "entity_name", ledger="'confirmed'")]
-    )
+    in_ledgers = project(stack_ledgers(ledgers), "entity_name", "ledger")
+    sightings = stack([in_ledgers, project(confirmed, "entity_name", ledger="'confirmed'")])
     places = ["confirmed", *(ledger.name for ledger in ledgers)]
     names = aggregate(
         sightings.dropna(), ["entity_name"], **{f"in_{place}": f"bool_or(ledger = {quote(place)})" for place in places}

@@ -61,7 +61,7 @@ class ClientNames:
         return questions.join(best, "question_id", "left")
 
     def mentions(self, questions: DataFrame) -> DataFrame:
-        """``question_id`` and ``entity_name`` wherever a name occurs in the ``text``, whole or by a distinctive word."""
+        """``question_id`` and ``entity_name`` wherever a name occurs in a text, whole or by a distinctive word."""
         found = [_tokens(questions).join(self._terms("word"), "term")]
         if not self.is_empty():
             found.append(self._name_sized_stretches(questions).join(self._terms("name"), "term"))

@@ -11,7 +11,9 @@ from walletlens.operators.wallet import client_benchmarks
 
 _NO_DATA = "{client} has no activity that a model covers, so nothing can be predicted."
 _NOT_COMPUTABLE = "No wallet or gap can be derived for {client}."
-_LEAD = "For {client}, the largest predicted gap is in {title}: of a {wallet} wallet the bank holds {share}, leaving {gap}."
+_LEAD = (
+    "For {client}, the largest predicted gap is in {title}: of a {wallet} wallet the bank holds {share}, leaving {gap}."
+)
 _OTHER = "{title}, a gap of {gap} at a share of {share}"
 _OTHERS = "Other targets: {listed}."
 _SKIPPED = "Left out because the predicted share is not positive: {listed}."
@@ -47,6 +49,7 @@ def describe_predictions(clients: DataFrame, predictions: DataFrame, key: str =
         otherwise=sentence(_LEAD, **figures("lead")),
     )
     others = sentence(_OTHERS, listed=join_present("; ", f"transform(others, e -> {sentence(_OTHER, **figures('e'))})"))
+    skipped = sentence(_SKIPPED, listed=join_present(", ", "skipped.title"))
     return project(
         sorted_out,
         *clients.columns,
@@ -57,7 +60,7 @@ def describe_predictions(clients: DataFrame, predictions: DataFrame, key: str =
         lead_gap_zar_m="lead.gap",
         other_targets=join_present(", ", "others.target"),
         skipped_targets=join_present(", ", "skipped.target"),
-        narrative=f"concat_ws(' ', {opening}, {others}, {sentence(_SKIPPED, listed=join_present(', ', 'skipped.title'))})",
+        narrative=f"concat_ws(' ', {opening}, {others}, {skipped})",
     )
 
 

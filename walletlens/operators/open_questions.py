@@ -7,11 +7,11 @@ none is told so, rather than given a guess.
 
 from pyspark.sql import DataFrame
 
-from walletlens.domain import LEDGERS
+from walletlens.domain import PILLAR_TITLES
 from walletlens.functions.frames import aggregate, derive, project, stack, unfold
 from walletlens.functions.numbers import percent
 from walletlens.functions.sql import quote
-from walletlens.functions.text import format_rand, format_share, join_present, matches, sentence
+from walletlens.functions.text import format_share, join_present, matches, precise_rand, sentence
 from walletlens.operators import portfolio, wallet
 from walletlens.operators.linking import ClientNames
 
@@ -31,10 +31,6 @@ THEMES = {
 NO_EVIDENCE = "The predictions, the wallet model and its anomalies hold nothing that answers this question."
 
 
-def _rand(millions: str) -> str:
-    return format_rand(millions, precise=True)
-
-
 def answer_open_questions(
     questions: DataFrame, names: ClientNames, predictions: DataFrame, model: DataFrame, anomalies: DataFrame
 ) -> DataFrame:
@@ -43,8 +39,11 @@ def answer_open_questions(
     All the tables are read several times, so pass stored ones.
     """
     opportunities = portfolio.predicted_opportunities(predictions)
+    themed = stack(
+        [*_listings(opportunities, model, anomalies), _totals_passage(opportunities), _coverage_passages(model)]
+    )
     passages = stack(
-        [_client_passages(opportunities, model), _sector_passages(model), _portfolio_passages(opportunities, model, anomalies)]
+        [_client_passages(opportunities, model), _sector_passages(model), derive(themed, scope="'portfolio'")]
     )
     retrieved = _pointers(questions, names, model).join(passages.where("passage IS NOT NULL"), ["scope", "subject"])
     # A question gathers only what its own text points to. If it names a client or sector, it is about these.
@@ -80,12 +79,12 @@ def _client_passages(opportunities: DataFrame, model: DataFrame) -> DataFrame:
     learned = sentence(
         "The learned models predict a share of {share} and a gap of {gap}.",
         share=format_share("predicted_share_pct"),
-        gap=_rand("total_gap_zar_m"),
+        gap=precise_rand("total_gap_zar_m"),
     )
     top_down = sentence(
         "The top-down benchmark, of {top_down_reliability} reliability, gives a share of {share} and a gap of {gap}.",
         share=format_share("blended_share_pct"),
-        gap=_rand("total_gap_zar_m"),
+        gap=precise_rand("total_gap_zar_m"),
     )
     estimates = project(opportunities, "entity_name", learned=learned).join(
         project(wallet.client_benchmarks(model), "entity_name", top_down=top_down), "entity_name", "full"
@@ -103,11 +102,12 @@ def _sector_passages(model: DataFrame) -> DataFrame:
         "Top-down, the bank holds {share} of the {wallet} wallet of its {actionable_rows} rand-reporting {sector}"
         " clients, out of {model_rows} in the sector. That leaves {gap}, most of all with {top_client}.",
         share=format_share("share_pct"),
-        wallet=_rand("wallet_zar_m"),
-        gap=_rand("gap_zar_m"),
+        wallet=precise_rand("wallet_zar_m"),
+        gap=precise_rand("gap_zar_m"),
     )
     unsized = sentence("None of the {model_rows} {sector} clients has a top-down wallet that can be taken literally.")
-    return project(wallet.sector_opportunities(model), scope="'sector'", subject="sector", passage=f"coalesce({sized}, {unsized})")
+    sectors = wallet.sector_opportunities(model)
+    return project(sectors, scope="'sector'", subject="sector", passage=f"coalesce({sized}, {unsized})")
 
 
 def _listing(theme: str, lead_in: str, rows: DataFrame, order: str, item: str) -> DataFrame:
@@ -117,40 +117,42 @@ def _listing(theme: str, lead_in: str, rows: DataFrame, order: str, item: str) -
     return aggregate(first, subject=quote(theme), passage=sentence(lead_in + " {listed}.", listed=listed))
 
 
-def _portfolio_passages(opportunities: DataFrame, model: DataFrame, anomalies: DataFrame) -> DataFrame:
-    with_gap = sentence("{entity_name} ({gap})", gap=_rand("total_gap_zar_m"))
+def _listings(opportunities: DataFrame, model: DataFrame, anomalies: DataFrame) -> list[DataFrame]:
     literal = model.where("top_down_reliability = 'moderate'")
+    with_gap = sentence("{entity_name} ({gap})", gap=precise_rand("total_gap_zar_m"))
     with_share = sentence("{entity_name} ({share})", share=format_share("blended_share_pct"))
-    against_peers = sentence(
-        "{entity_name} ({share} against {usual})", share=format_share("observed"), usual=format_share("baseline")
+    with_peers = sentence(
+        "{entity_name} ({own} against {usual})", own=format_share("observed"), usual=format_share("baseline")
     )
+    return [
+        _listing("priorities", "The learned models see most to win at", opportunities, "-total_gap_zar_m", with_gap),
+        _listing("priorities", "Top-down, the leading rand reporters are", literal, "-total_gap_zar_m", with_gap),
+        _listing("least_headroom", "Top-down, the least is left to win at", literal, "total_gap_zar_m", with_gap),
+        _listing("weakest_shares", "Top-down, the bank's share is lowest at", literal, "blended_share_pct", with_share),
+        _listing("surprises", "Top-down, shares differ most from peers' at", anomalies, "-abs(z_score)", with_peers),
+    ]
+
+
+def _totals_passage(opportunities: DataFrame) -> DataFrame:
     totals = sentence(
-        "The learned models put the bank's share at {share} of a {wallet} wallet across {clients} clients, leaving {gap}.",
+        "The learned models give the bank {share} of a {wallet} wallet across {clients} clients, leaving {gap}.",
         share=format_share(percent("sum(internal_zar_m)", "sum(predicted_total_wallet_zar_m)")),
-        wallet=_rand("sum(predicted_total_wallet_zar_m)"),
+        wallet=precise_rand("sum(predicted_total_wallet_zar_m)"),
         clients="count(*)",
-        gap=_rand("sum(total_gap_zar_m)"),
+        gap=precise_rand("sum(total_gap_zar_m)"),
     )
+    return aggregate(opportunities, subject="'totals'", passage=totals)
+
+
+def _coverage_passages(model: DataFrame) -> DataFrame:
     confidence = sentence(
         "Of {row_count} top-down estimates, {moderate_rows} rest on rand accounts and can be taken literally,"
         " {low_rows} are of global groups and show only a direction, and {insufficient_rows} lack a revenue."
     )
     unsized = (
-        sentence("{count} in " + ledger.pillar_title, count=f"row_count - pillar{ledger.pillar}_wallets")
-        for ledger in LEDGERS
+        sentence("{count} in {title}", count=f"row_count - pillar{n}_wallets", title=quote(title))
+        for n, title in PILLAR_TITLES.items()
     )
-    data_gaps = sentence("Of {row_count} clients, these lack a top-down wallet: {unsized}.", unsized=join_present(", ", *unsized))
-    passages = [
-        _listing("priorities", "The learned models see the largest gaps at", opportunities, "-total_gap_zar_m", with_gap),
-        _listing("priorities", "The top-down ranking of rand reporters is led by", literal, "-total_gap_zar_m", with_gap),
-        _listing("least_headroom", "Top-down, the least is left to win at", literal, "total_gap_zar_m", with_gap),
-        _listing("weakest_shares", "Top-down, the bank's share is lowest at", literal, "blended_share_pct", with_share),
-        _listing("surprises", "The top-down shares furthest from their peers' are", anomalies, "-abs(z_score)", against_peers),
-        aggregate(opportunities, subject="'totals'", passage=totals),
-        unfold(
-            wallet.wallet_coverage(model, "current"),
-            [],
-            [{"subject": "'confidence'", "passage": confidence}, {"subject": "'data_gaps'", "passage": data_gaps}],
-        ),
-    ]
-    return derive(stack(passages), scope="'portfolio'")
+    data_gaps = sentence("Clients without a top-down wallet: {unsized}.", unsized=join_present(", ", *unsized))
+    passages = [{"subject": "'confidence'", "passage": confidence}, {"subject": "'data_gaps'", "passage": data_gaps}]
+    return unfold(wallet.wallet_coverage(model, "current"), [], passages)

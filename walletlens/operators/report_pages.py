@@ -158,4 +158,5 @@ def yearly_excerpts(folders: DataFrame, pages: DataFrame, full_dump_below: int =
 
 
 def _under_header(origin: str) -> str:
-    return sentence("\n".join([origin, "Total relevant pages extracted: {excerpt_pages}", "=" * 80, "", "{excerpt_body}"]))
+    lines = (origin, "Total relevant pages extracted: {excerpt_pages}", "=" * 80, "", "{excerpt_body}")
+    return sentence("\n".join(lines))

@@ -1,12 +1,14 @@
 """Auditing the figures and reliability tiers quoted in prose against the wallet model."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import CURRENT_YEAR, PILLARS
 from walletlens.functions.frames import aggregate, derive, project, salted_join, stack, unfold
 from walletlens.functions.sql import case, number, quote
-from walletlens.functions.text import regex
+from walletlens.functions.text import first_group
 from walletlens.operators.notes import CLAIM_KEY, SECTION_KEY, extract_claims
 from walletlens.operators.wallet import BLENDED_COLUMNS, pillar_columns
 
@@ -45,7 +47,7 @@ def _band(value: str) -> str:
     A band is wider than the tolerance on one side of a value in it, and narrower than both sides together.
     """
     crossover = ABSOLUTE_TOLERANCE / RELATIVE_TOLERANCE
-    stretched = f"sign({value}) * asinh(least(abs({value}), 1.7976931348623157e308D) / {number(crossover)})"
+    stretched = f"sign({value}) * asinh(least(abs({value}), {number(sys.float_info.max)}) / {number(crossover)})"
     return f"floor({stretched} / {number(1.2 * RELATIVE_TOLERANCE)})"
 
 
@@ -105,7 +107,7 @@ def _verify_tiers(briefings: DataFrame) -> DataFrame:
         "actual_tier",
         claim_type="'tier'",
         claim_no="1",
-        stated_tier=f"lower(regexp_extract(body, {regex(TIER_CLAIM)}, 1))",
+        stated_tier=f"lower({first_group('body', TIER_CLAIM)})",
         match_scope="if(stated_tier = actual_tier, 'client', 'none')",
     ).where("stated_tier != ''")
 

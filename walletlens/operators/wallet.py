@@ -85,9 +85,9 @@ def wallet_model(spend: DataFrame, financials: DataFrame, panel: DataFrame, year
     sized = _size_pillars(spend.join(published, "entity_name", "left"), share_decimals=1)
 
     def with_flag(pillar: int) -> list[str]:
-        columns = pillar_columns(pillar)
-        flags = {f"{columns['wallet_zar_m']} IS NULL": "'unavailable'", f"{columns['gap_zar_m']} < 0": "'exceeds_proxy'"}
-        return [*columns.values(), f"{case(flags)} AS gap_flag_pillar{pillar}"]
+        internal, wallet, share, gap = pillar_columns(pillar).values()
+        flag = case({f"{wallet} IS NULL": "'unavailable'", f"{gap} < 0": "'exceeds_proxy'"})
+        return [internal, wallet, share, gap, f"{flag} AS gap_flag_pillar{pillar}"]
 
     return project(
         sized,

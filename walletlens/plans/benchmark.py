@@ -52,7 +52,10 @@ def wallet_model(
     last_day: date = TRAILING_YEAR.last_day,
     year: int = CURRENT_YEAR,
 ) -> DataFrame:
-    """Store each client's wallet, share, gap and reliability tier: its flow between the days against ``year``'s figures."""
+    """Store each client's wallet, share, gap and reliability tier.
+
+    The flow between the two days is set against the current figures, of which those before ``year`` count as stale.
+    """
     model = build_model(Inputs(spark, source), Period(first_day, last_day), year)
     return Store(spark, output).replace(WALLET_MODEL, model, counts=wallet.COVERAGE_COUNTS)
 
@@ -82,7 +85,8 @@ def sector_opportunities(spark: SparkSession, source: Source) -> DataFrame:
 def wallet_model_multiyear(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store wallet, share and gap of every company-year, from that year's figures and the flows of the same months."""
     model = build_multiyear_model(Inputs(spark, source))
-    return Store(spark, output).replace(MULTIYEAR_MODEL, model, counts=wallet.COVERAGE_COUNTS).drop(*wallet.PANEL_FIGURES)
+    stored = Store(spark, output).replace(MULTIYEAR_MODEL, model, counts=wallet.COVERAGE_COUNTS)
+    return stored.drop(*wallet.PANEL_FIGURES)
 
 
 def wallet_share_trend(spark: SparkSession, source: Source) -> DataFrame:

@@ -29,7 +29,8 @@ def reported_panel(inputs: Inputs) -> DataFrame:
 
 def confirmed_names(inputs: Inputs) -> DataFrame:
     """The names of the companies that have current financials."""
-    return financials.name_companies(inputs["current_extracts"].selectExpr("folder"), inputs["company_registry"], "folder")
+    folders = inputs["current_extracts"].selectExpr("folder")
+    return financials.name_companies(folders, inputs["company_registry"], key="folder")
 
 
 def current_figures(inputs: Inputs, year: int = CURRENT_YEAR) -> DataFrame:
@@ -80,7 +81,8 @@ def modelling_panel(spark: SparkSession, source: Source) -> DataFrame:
     """The backfilled panel without lineage and free text, for which the report library need not be read."""
     inputs = Inputs(spark, source)
     unaudited = derive(current_figures(inputs), source_file="string(NULL)")
-    return financials.modelling_view(financials.backfill_panel(reported_panel(inputs), unaudited, inputs["company_registry"]))
+    panel = financials.backfill_panel(reported_panel(inputs), unaudited, inputs["company_registry"])
+    return financials.modelling_view(panel)
 
 
 def financials_by_category(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

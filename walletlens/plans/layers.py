@@ -82,8 +82,8 @@ def publish_silver(store: Store, silver: Ledgers, label: str | None = None) -> L
 def publish_gold(store: Store, features: DataFrame, label: str | None = None) -> DataFrame:
     """Replace the three stored gold tables and return their rows."""
     computed = materialize(features)
-    writes = (partial(store.replace, gold_table(ledger), gold.ledger_gold(computed, ledger), label) for ledger in LEDGERS)
-    together(store.spark, *writes)
+    tables = {gold_table(ledger): gold.ledger_gold(computed, ledger) for ledger in LEDGERS}
+    together(store.spark, *(partial(store.replace, table, rows, label) for table, rows in tables.items()))
     return computed
 
 
@@ -103,7 +103,9 @@ def bronze_to_silver(spark: SparkSession, source: Source, output: str | None = N
     return project(cleaning.stack_ledgers(stored), *_STACKED_SILVER)
 
 
-def silver_to_gold(spark: SparkSession, source: Source, output: str | None = None, silver: str | None = None) -> DataFrame:
+def silver_to_gold(
+    spark: SparkSession, source: Source, output: str | None = None, silver: str | None = None
+) -> DataFrame:
     """Align silver to each client's fiscal years and store the gold tables; returns them side by side.
 
     ``silver`` is the output folder of an earlier ``bronze_to_silver``; without it, silver is stored first.

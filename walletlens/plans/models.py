@@ -45,6 +45,11 @@ def publish_tuned_models(store: Store, training: DataFrame, label: str | None =
     return store.replace(MODELS, elastic_net.tune_models(store.replace(TRAINING_ROWS, training, label)), label)
 
 
+def publish_gold_and_models(inputs: Inputs, store: Store) -> None:
+    """Store all that scoring needs: the gold tables, and models fitted to them at the default setting."""
+    publish_fitted_models(store, training_set(publish_gold(store, build_gold(inputs)), reported_panel(inputs)))
+
+
 def stored_predictions(store: Store, clients: Sequence[str] | None = None) -> DataFrame:
     """Predictions from the stored gold tables and models, for all clients or only the named ones."""
     gold = load_gold(store)
@@ -112,8 +117,8 @@ def train_from_stored(spark: SparkSession, output: str) -> DataFrame:
 
 def score_portfolio(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store gold and models fitted at the default setting, and predict every client's share, wallet and gap."""
-    inputs, store = Inputs(spark, source), Store(spark, output)
-    publish_fitted_models(store, training_set(publish_gold(store, build_gold(inputs)), reported_panel(inputs)))
+    store = Store(spark, output)
+    publish_gold_and_models(Inputs(spark, source), store)
     return stored_predictions(store)
 
 

@@ -62,7 +62,9 @@ def prospect_narratives(spark: SparkSession, source: Source, output: str | None
 
 def both_estimates(inputs: Inputs) -> list[DataFrame]:
     """The predictions and the top-down wallet model, computed side by side."""
-    return together(inputs.spark, lambda: materialize(build_predictions(inputs)), lambda: materialize(build_model(inputs)))
+    return together(
+        inputs.spark, lambda: materialize(build_predictions(inputs)), lambda: materialize(build_model(inputs))
+    )
 
 
 def client_summary(spark: SparkSession, source: Source) -> DataFrame:

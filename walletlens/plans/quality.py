@@ -27,9 +27,10 @@ def _profile(ledger: Ledger, inputs: Inputs, store: Store) -> DataFrame:
         profiling.category_distribution(raw, ledger).drop("ledger"),
     )
     summary = profiling.ledger_profile(checks, coverage)
+    measures = ({"measure": quote(name), "result": f"string({name})"} for name in summary.columns)
     unmatched = project(coverage.where("status != 'matched'"), "status", "entity_name", "near_match")
     sections = {
-        "Summary": unfold(summary, [], ({"measure": quote(name), "result": f"string({name})"} for name in summary.columns)),
+        "Summary": unfold(summary, [], measures),
         "Columns": columns,
         "Category values": categories,
         "Client names compared with the financials": aggregate(coverage, ["status"], names="count(*)"),
@@ -55,7 +56,7 @@ def profile_trade_ledger(spark: SparkSession, source: Source, output: str | None
 
 
 def cross_ledger_consistency(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Check that all three ledgers know each client id and agree on its name and sector, and report those that don't."""
+    """Report whether all three ledgers know each client id and agree on its name and sector."""
     ids = materialize(identity.cross_ledger_consistency(Inputs(spark, source).ledgers()))
     inconsistent = "count_if(status != 'match')"
     verdict = f"if({inconsistent} = 0, 'consistent', 'inconsistent')"
@@ -74,7 +75,9 @@ def column_null_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 def category_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Count every value of the ledgers' category columns, and mark those that are not allowed."""
-    return stack(profiling.category_distribution(raw, ledger) for ledger, raw in Inputs(spark, source).ledgers().items())
+    return stack(
+        profiling.category_distribution(raw, ledger) for ledger, raw in Inputs(spark, source).ledgers().items()
+    )
 
 
 def reused_ledger_ids(spark: SparkSession, source: Source) -> DataFrame:

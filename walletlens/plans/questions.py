@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import project, stack
-from walletlens.operators import open_questions, questions
+from walletlens.operators import answers, open_questions
 from walletlens.operators.anomalies import FINDING_SCHEMA, detect_anomalies
+from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import ClientNames
 from walletlens.operators.spend import active_clients
-from walletlens.operators.training import training_set
 from walletlens.operators.wallet import BENCHMARK_SCHEMA
 from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL, build_model, publish_anomalies
-from walletlens.plans.financials import reported_panel
-from walletlens.plans.layers import build_gold, current_clients, load_gold, publish_gold
-from walletlens.plans.models import publish_fitted_models, stored_predictions
+from walletlens.plans.layers import current_clients, load_gold
+from walletlens.plans.models import publish_gold_and_models, stored_predictions
 from walletlens.plans.portfolio import both_estimates
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
@@ -38,16 +37,16 @@ def _answer(asked: DataFrame, store: Store) -> DataFrame:
         names = ClientNames(clients)
         if names.is_empty():
             names = ClientNames(model.selectExpr("entity_name").distinct())
-        return materialize(questions.label_intents(names.link(asked)))
+        return materialize(label_intents(names.link(asked)))
 
     labelled, predictions = together(store.spark, label, lambda: materialize(stored_predictions(store)))
     unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
-    answers, _ = together(
+    answered, _ = together(
         store.spark,
-        lambda: store.replace(ANSWERS, questions.answer_questions(labelled, predictions, model, findings, clients)),
+        lambda: store.replace(ANSWERS, answers.answer_questions(labelled, clients, predictions, model, findings)),
         lambda: store.replace(ESCALATED, unmatched, counts={"questions": "count(*)"}),
     )
-    return answers
+    return answered
 
 
 def link_question_clients(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,21 +58,18 @@ def link_question_clients(spark: SparkSession, source: Source) -> DataFrame:
 def label_question_intents(spark: SparkSession, source: Source) -> DataFrame:
     """Label every question with its client and intent, and with how many results it asks for."""
     inputs = Inputs(spark, source)
-    return questions.label_intents(client_names(inputs).link(inputs["banker_questions"])).drop("text")
+    return label_intents(client_names(inputs).link(inputs["banker_questions"])).drop("text")
 
 
 def answer_questions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store gold, models, the wallet model and its anomalies, and answer the questions from them."""
     inputs, store = Inputs(spark, source), Store(spark, output)
 
-    def publish_learned() -> None:
-        publish_fitted_models(store, training_set(publish_gold(store, build_gold(inputs)), reported_panel(inputs)))
-
     def publish_top_down() -> None:
         store.replace(WALLET_MODEL, build_model(inputs))
         publish_anomalies(store)
 
-    together(spark, publish_learned, publish_top_down)
+    together(spark, lambda: publish_gold_and_models(inputs, store), publish_top_down)
     return _answer(inputs["banker_questions"], store)
 
 
@@ -87,7 +83,7 @@ def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
 
     def escalated() -> DataFrame:
-        labelled = questions.label_intents(client_names(inputs).link(inputs["banker_questions"]))
+        labelled = label_intents(client_names(inputs).link(inputs["banker_questions"]))
         return materialize(project(labelled.where("intent = 'unmatched'"), "question_id", "text"))
 
     asked, (predictions, model) = together(spark, escalated, lambda: both_estimates(inputs))

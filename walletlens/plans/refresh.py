@@ -52,8 +52,8 @@ def raw_to_portfolio(spark: SparkSession, source: Source, output: str | None = N
         publish_tuned_models(store, training_set(layers.load_gold(store), financials.load_panel(store)), run)
     if not finished(PREDICTIONS):
         predictions = stored_predictions(store)
-        settings = project(store.read(MODELS), "target", "alpha", "l1_ratio")
-        store.replace(PREDICTIONS, project(predictions.join(settings, "target"), *predictions.columns, "alpha", "l1_ratio"), run)
+        with_models = predictions.join(store.read(MODELS), "target")
+        store.replace(PREDICTIONS, project(with_models, *predictions.columns, "alpha", "l1_ratio"), run)
     return store.read(PREDICTIONS)
 
 

@@ -54,7 +54,9 @@ def publish_yearly_excerpts(inputs: Inputs, store: Store, text_files: bool = Fal
 def decode_report_pdfs(spark: SparkSession, library: str, output: str | None = None) -> DataFrame:
     """Store one row of text per page of every PDF below the folder ``library``; an unreadable file gets its error."""
     pages = pdf_files.decode_pages(pdf_files.list_pdf_files(spark, library))
-    return Store(spark, output).replace(DECODED_PAGES, pages, counts={"pages": "count(page_no)", "unreadable_files": "count(error)"})
+    return Store(spark, output).replace(
+        DECODED_PAGES, pages, counts={"pages": "count(page_no)", "unreadable_files": "count(error)"}
+    )
 
 
 def report_catalog(spark: SparkSession, source: Source) -> DataFrame:

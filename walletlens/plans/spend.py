@@ -105,7 +105,9 @@ def transactional_reconciliation(spark: SparkSession, source: Source, output: st
     sections = {
         "Cleaning": audit,
         "Pairing": aggregate(reconciled, ["join_status"], row_count="count(*)"),
-        "Unmatched names": project(reconciled.where("join_status != 'matched'"), "join_status", "entity_name").distinct(),
+        "Unmatched names": project(
+            reconciled.where("join_status != 'matched'"), "join_status", "entity_name"
+        ).distinct(),
     }
     store.write_report("reports/reconciliation", "Payments reconciled with the financials", sections)
     return reconciled

@@ -1,7 +1,8 @@
 -- The client summary without its narrative.
 -- uses: lead_targets, client_benchmarks, note_sections
 WITH notes AS (
-    SELECT heading AS entity_name, arg_max(body, note_id) AS body FROM note_sections WHERE kind = 'briefing' GROUP BY heading
+    SELECT heading AS entity_name, arg_max(body, note_id) AS body FROM note_sections WHERE kind = 'briefing'
+    GROUP BY heading
 )
 SELECT entity_name, lead_target, lead_gap_zar_m, entity_id IS NOT NULL AS has_benchmark, top_down_reliability,
        share_pct_pillar1, if(share_pct_pillar1 IS NULL, NULL, gap_zar_m_pillar1) AS gap_zar_m_pillar1,

@@ -1,12 +1,14 @@
 WITH cells AS (
     SELECT 'transactional' AS ledger, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM transactional_ledger) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM transactional_ledger)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'trade', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM trade_ledger) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'cross_border', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM cross_border_ledger) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM cross_border_ledger)
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT ledger, column_name,
        CASE WHEN column_name = 'date' THEN 'date' WHEN column_name = 'tenor_days' THEN 'int'

@@ -3,7 +3,8 @@ SELECT e.folder, coalesce(entity_name, e.folder) AS entity_name, chosen_file AS
        content_fiscal_year AS fiscal_year, year_detected AS fiscal_year_detected,
        CASE WHEN fiscal_year >= 2025 THEN 'current' WHEN fiscal_year < 2025 THEN 'stale' ELSE 'unknown' END
            AS data_vintage_flag,
-       figures.currency AS currency, rate_to_zar AS fx_rate_to_zar, if(x.currency = 'ZAR', NULL, rate_date) AS fx_rate_date,
+       figures.currency AS currency, rate_to_zar AS fx_rate_to_zar,
+       if(x.currency = 'ZAR', NULL, rate_date) AS fx_rate_date,
        figures.revenue AS revenue_millions,
        round_even(revenue_millions * rate_to_zar * 10, 0) / 10 AS revenue_zar_millions,
        figures.cost_of_sales AS cost_of_sales_millions,

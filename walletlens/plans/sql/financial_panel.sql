@@ -7,7 +7,8 @@ SELECT entity_name, fiscal_year, canonical, source_file, currency, rate_to_zar A
        round_even(operating_expenses * rate_to_zar * 10, 0) / 10 AS operating_expenses_zar_m,
        trade_receivables AS trade_receivables_m,
        round_even(trade_receivables * rate_to_zar * 10, 0) / 10 AS trade_receivables_zar_m,
-       trade_payables AS trade_payables_m, round_even(trade_payables * rate_to_zar * 10, 0) / 10 AS trade_payables_zar_m,
+       trade_payables AS trade_payables_m,
+       round_even(trade_payables * rate_to_zar * 10, 0) / 10 AS trade_payables_zar_m,
        inventory AS inventory_m, round_even(inventory * rate_to_zar * 10, 0) / 10 AS inventory_zar_m,
        fx_gains_losses AS fx_gains_losses_m,
        round_even(fx_gains_losses * rate_to_zar * 10, 0) / 10 AS fx_gains_losses_zar_m,

@@ -14,7 +14,8 @@ WITH lines AS (
     FROM numbered WHERE section_no > 0 GROUP BY note_id, kind, section_no
 )
 SELECT note_id,
-       if(kind = 'briefing', regexp_replace(split_part(regexp_replace(title, '^[0-9]+\.', ''), '—', 1), edges, '', 'g'), title)
+       if(kind = 'briefing', regexp_replace(split_part(regexp_replace(title, '^[0-9]+\.', ''), '—', 1), edges, '', 'g'),
+           title)
            AS heading,
        kind, section_no, regexp_replace(below, edges, '', 'g') AS body
 FROM sections

@@ -1,7 +1,8 @@
 WITH tagged AS (
     SELECT DISTINCT doc_path, page_no, concat_ws(', ',
-        if(regexp_matches(t, 'foreign currency (risk|translation)|currency risk management|sensitivity to foreign currency'
-                             || '|foreign exchange (gain|loss)|net foreign exchange'), 'fx_exposure', NULL),
+        if(regexp_matches(t, 'foreign currency (risk|translation)|currency risk management'
+                             || '|sensitivity to foreign currency|foreign exchange (gain|loss)|net foreign exchange'),
+           'fx_exposure', NULL),
         if(regexp_matches(t, 'geographical segment|revenue by (geography|region|geographic)|segment(al)? information'),
            'geographic_foreign_revenue', NULL),
         if(regexp_matches(t, 'inventories|(net|movement in) working capital'), 'inventory_working_capital', NULL),

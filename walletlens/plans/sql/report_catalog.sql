@@ -12,7 +12,8 @@ WITH documents AS (
 SELECT doc_path, TRY_CAST(parts[1][9:] AS INT) AS target_year, parts[2] AS folder, file_name, page_count,
        regexp_matches(spaced, '(^|[^\pL\pN])af[sr]($|[^\pL\pN])|annual financial statement') AS is_statement,
        regexp_matches(spaced, 'annual report|integrated report|(^|[^\pL\pN])iar($|[^\pL\pN])') AS is_report,
-       regexp_matches(spaced || chr(10) || lower(file_name), 'circular|1h[a-z]*[0-9]|interim|half.?year') AS is_excluded,
+       regexp_matches(spaced || chr(10) || lower(file_name), 'circular|1h[a-z]*[0-9]|interim|half.?year')
+           AS is_excluded,
        regexp_matches(file_name, '\([0-9]+\)') AS is_copy,
        list_max(regexp_extract_all(file_name, '20[12][0-9]'))::INT AS year_detected
 FROM files

@@ -11,4 +11,5 @@ SELECT doc_path, target_year, folder, file_name AS chosen_file,
        nullif(concat_ws('; ', if(is_excluded, 'exclusion_relaxed', NULL), if(is_statement, NULL, 'no_afs_label'),
                         nullif(known_flag, '')), '') AS flag
 FROM considered LEFT JOIN company_registry ON canonical = lower(folder)
-QUALIFY row_number() OVER (PARTITION BY target_year, folder ORDER BY year_detected DESC NULLS LAST, is_copy, file_name) = 1
+QUALIFY row_number() OVER (PARTITION BY target_year, folder ORDER BY year_detected DESC NULLS LAST, is_copy,
+    file_name) = 1

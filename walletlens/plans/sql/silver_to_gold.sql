@@ -1,7 +1,8 @@
 -- uses: silver_rows, fiscal_windows
 WITH counted AS (
     SELECT s.*, fiscal_year, coalesce(amount_zar, 0) AS amount, status IN ('active', 'issued') AS is_open
-    FROM silver_rows s JOIN fiscal_windows w ON s.entity_name = w.entity_name AND date BETWEEN window_start AND window_end
+    FROM silver_rows s JOIN fiscal_windows w
+        ON s.entity_name = w.entity_name AND date BETWEEN window_start AND window_end
 ), payments AS (
     SELECT entity_name, fiscal_year, fsum(if(leg_type = 'collections', amount, 0)) AS collections,
            fsum(if(leg_type = 'supplier_payments', amount, 0)) AS supplier_payments
@@ -20,4 +21,5 @@ WITH counted AS (
            count(DISTINCT counterparty_country) FILTER (direction = 'inbound') AS n_countries
     FROM counted WHERE ledger = 'cross_border' GROUP BY ALL
 )
-SELECT * FROM payments FULL JOIN trade USING (entity_name, fiscal_year) FULL JOIN abroad USING (entity_name, fiscal_year)
+SELECT * FROM payments FULL JOIN trade USING (entity_name, fiscal_year)
+FULL JOIN abroad USING (entity_name, fiscal_year)

@@ -11,7 +11,8 @@ SELECT entity_id, entity_name, sector, fiscal_year, data_vintage_flag, currency,
        cost_of_sales_zar_millions IS NULL AS pillar1_revenue_only,
        folder IS NOT NULL AND foreign_revenue_pct IS NOT NULL AS pillar3_estimated,
        a.internal_zar_m + b.internal_zar_m + c.internal_zar_m AS total_internal_zar_m,
-       if(a.wallet_zar_m IS NULL, NULL, list_sum([a.wallet_zar_m, b.wallet_zar_m, c.wallet_zar_m])) AS total_wallet_zar_m,
+       if(a.wallet_zar_m IS NULL, NULL, list_sum([a.wallet_zar_m, b.wallet_zar_m, c.wallet_zar_m]))
+           AS total_wallet_zar_m,
        round_even(total_internal_zar_m / nullif(total_wallet_zar_m, 0) * 100 * 10, 0) / 10 AS blended_share_pct,
        round_even((total_wallet_zar_m - total_internal_zar_m) * 10, 0) / 10 AS total_gap_zar_m
 FROM client_figures

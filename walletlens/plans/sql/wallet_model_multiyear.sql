@@ -7,7 +7,8 @@ SELECT entity_name, fiscal_year, currency,
        CASE WHEN revenue_zar_m IS NULL THEN 'insufficient' WHEN currency = 'ZAR' THEN 'moderate' ELSE 'low' END
            AS top_down_reliability,
        partial_window,
-       flow[1] AS internal_pillar1_zar_m, revenue_zar_m + coalesce(cost_of_sales_zar_m, 0) AS total_wallet_pillar1_zar_m,
+       flow[1] AS internal_pillar1_zar_m,
+       revenue_zar_m + coalesce(cost_of_sales_zar_m, 0) AS total_wallet_pillar1_zar_m,
        round_even(flow[1] / nullif(total_wallet_pillar1_zar_m, 0) * 100 * 100, 0) / 100 AS share_pct_pillar1,
        round_even((total_wallet_pillar1_zar_m - flow[1]) * 10, 0) / 10 AS gap_zar_m_pillar1,
        flow[2] AS internal_pillar2_zar_m,

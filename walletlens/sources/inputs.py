@@ -1,6 +1,7 @@
 """Finding and reading the delivered inputs of a job."""
 
 from collections.abc import Sequence
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from walletlens.sources import csv_files, json_feeds, markdown, pdf_files
 from walletlens.sources.files import Location
 from walletlens.sources.schemas import SCHEMAS, ddl, require_columns
 
-type Source = str | Sequence[str]
+type Source = str | PathLike | Sequence[str | PathLike]
 
 # Compressed text of less than this size for each core is read by too few tasks to keep the cluster busy.
 SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
@@ -33,7 +34,7 @@ class Inputs:
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        folders = [source] if isinstance(source, str) else source
+        folders = map(fspath, [source] if isinstance(source, str | PathLike) else source)
         self._folders = {folder: Location(spark, folder) for folder in folders}
         self._frames: dict[str, DataFrame] = {}
 

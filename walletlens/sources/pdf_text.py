@@ -41,7 +41,8 @@ def plain_page_texts(content: bytes) -> list[str]:
         if b"/Kids" in entries:
             return [text for kid, _ in referenced(entries, b"/Kids") for text in texts_below(kid)]
         streams = referenced(entries, b"/Contents")
-        return [_shown_text(b"\n".join(zlib.decompress(data) if b"/Filter" in head else data for head, data in streams))]
+        drawing = b"\n".join(zlib.decompress(data) if b"/Filter" in head else data for head, data in streams)
+        return [_shown_text(drawing)]
 
     page_tree, _ = referenced(all_entries, b"/Pages")[0]
     return texts_below(page_tree)
@@ -51,5 +52,6 @@ def _shown_text(drawing: bytes) -> str:
     def unescape(escape: re.Match[bytes]) -> bytes:
         return bytes([int(escape[1], 8) & 0xFF]) if escape[1] else _ESCAPED.get(escape[2], escape[2])
 
-    pieces = (b"\n" if step[1] is None else _ESCAPE.sub(unescape, step[1]) for step in _TEXT_OR_NEW_LINE.finditer(drawing))
+    steps = _TEXT_OR_NEW_LINE.finditer(drawing)
+    pieces = (b"\n" if step[1] is None else _ESCAPE.sub(unescape, step[1]) for step in steps)
     return b"".join(pieces).decode("cp1252", errors="replace").removeprefix("\n")

@@ -115,7 +115,12 @@ SCHEMAS: Mapping[str, Schema] = {
         "figures": f"struct<{ddl(KEYED_FIGURES)}>",
         **dict.fromkeys(EXTRACT_TEXTS, "string"),
     },
-    "fiscal_fallback": {"line_no": "bigint", "entity_name": "string", "fiscal_year": "int", "fiscal_year_end": "string"},
+    "fiscal_fallback": {
+        "line_no": "bigint",
+        "entity_name": "string",
+        "fiscal_year": "int",
+        "fiscal_year_end": "string",
+    },
     "report_pages": {"doc_path": "string", "page_no": "int", "text": "string"},
     "analyst_notes": {"note_id": "bigint", "kind": "string", "text": "string"},
     "banker_questions": {"question_id": "bigint", "text": "string"},

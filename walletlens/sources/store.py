@@ -108,7 +108,7 @@ class Store:
         return self._write(name, rows, "full", counts=counts, format="csv", **csv_files.WRITE_OPTIONS)
 
     def export_texts(self, name: str, texts: DataFrame, by: str | None = None) -> str:
-        """Replace an export of one text column as UTF-8 files, in a subfolder per value of ``by``; return its folder."""
+        """Replace an export of one text column as UTF-8 files, in a subfolder per ``by`` value; return its folder."""
         return self._write(name, texts, "full", format="text", partitionBy=by)
 
     def write_report(self, name: str, title: str, sections: Mapping[str, DataFrame]) -> str:

@@ -8,7 +8,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import CLIENT_KEY, COMPANY_YEAR, CROSS_BORDER, LEDGERS, TRAILING_YEAR, TRANSACTIONAL, Ledger, Ledgers, Period
+from walletlens.domain import (
+    CLIENT_KEY,
+    COMPANY_YEAR,
+    CROSS_BORDER,
+    LEDGERS,
+    TRAILING_YEAR,
+    TRANSACTIONAL,
+    Ledger,
+    Ledgers,
+    Period,
+)
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.operators import gold, scoring, spend
 from walletlens.operators.cleaning import normalize_currency, silver_columns, stack_ledgers, with_fingerprint
@@ -80,9 +90,8 @@ def stream_gold_features(
 
 def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
     """Monitor the arriving ledgers per booking month: rows, repeats, and rows that fail a check."""
-    checked = stack_ledgers(
-        {ledger: check_rows(with_fingerprint(raw), ledger) for ledger, raw in _raw_streams(Inputs(spark, source), pace).items()}
-    )
+    streams = _raw_streams(Inputs(spark, source), pace)
+    checked = stack_ledgers({ledger: check_rows(with_fingerprint(raw), ledger) for ledger, raw in streams.items()})
     rows = project(checked, "ledger", "fingerprint", booking_month="trunc(date, 'MM')", fails="reasons IS NOT NULL")
     # Every row is counted as it arrives, and once more if it is the first of its kind; the difference is the repeats.
     events = stack([derive(rows, is_arrival="true"), derive(_first_sightings(rows), is_arrival="false")])
@@ -97,8 +106,10 @@ def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace
     return upsert_stream(totals, Store(spark, output), LIVE_QUALITY, keys, pace)
 
 
-def stream_live_scores(spark: SparkSession, source: Source, models: str, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
-    """Rescore a client's transactional wallet, with the models in the folder ``models``, whenever it has new payments."""
+def stream_live_scores(
+    spark: SparkSession, source: Source, models: str, output: str, pace: Pace = DEFAULT_PACE
+) -> DataFrame:
+    """Rescore a client's transactional wallet whenever it has new payments, with the models stored in ``models``."""
     store, share_models, keys = Store(spark, output), Store(spark, models).read(MODELS), ["entity_name", "target"]
 
     def rescore(changed: DataFrame, _: int) -> None:
@@ -107,7 +118,8 @@ def stream_live_scores(spark: SparkSession, source: Source, models: str, output:
         # The batch must run in full to advance the state, which a join with no matching model would not ensure.
         compared = materialize(changed).join(latest, "entity_name", "left")
         current = compared.where("scored_year IS NULL OR fiscal_year >= scored_year")
-        store.upsert(LIVE_SCORES, scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: current}), share_models), keys)
+        predictions = scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: current}), share_models)
+        store.upsert(LIVE_SCORES, predictions, keys)
 
     run_stream(_gold_stream(Inputs(spark, source), TRANSACTIONAL, pace), store, LIVE_SCORES, "update", pace, rescore)
     return store.read_latest(LIVE_SCORES, keys)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import derive, stack
 from walletlens.functions.sql import quote
-from walletlens.operators.questions import label_intents
+from walletlens.operators.intents import label_intents
 from walletlens.plans.questions import client_names
 from walletlens.session import together
 from walletlens.sources.inputs import Inputs, Source
