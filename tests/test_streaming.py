@@ -56,6 +56,11 @@ def test_csv_files_can_be_streamed_but_not_into_a_table_from_elsewhere(spark, tm
         ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "rebuilt"))
 
 
+def test_a_stream_without_any_file_leaves_an_empty_table(spark, tmp_path):
+    (tmp_path / "transactional_ledger.parquet").mkdir()
+    assert ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
+
+
 def test_spend_counts_copies_in_another_currency_case_once(replay):
     first = {"transactional_ledger": [payment()], "trade_ledger": [instrument()], "cross_border_ledger": []}
     second = {"transactional_ledger": [payment(currency="zar"), payment(memo="other"), payment(date=LAST_YEAR)]}

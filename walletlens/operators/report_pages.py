@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from walletlens.functions.frames import aggregate, derive, project, salted_join
 from walletlens.functions.sql import case, quote
@@ -57,6 +58,7 @@ TOPICS: Topics = {
 FULL_DUMP_BELOW = 15
 
 _PAGE_KEY = ("doc_path", "page_no")
+_PATH_BUCKETS = 1 << 22
 
 
 def tag_pages(pages: DataFrame, topics: Topics = TOPICS, markers: Sequence[str] = FINANCIAL_MARKERS) -> DataFrame:
@@ -105,9 +107,17 @@ def narrow_pages(tagged: DataFrame, full_dump_below: int = FULL_DUMP_BELOW) -> D
 
 
 def excerpt_pages(pages: DataFrame, documents: DataFrame, full_dump_below: int) -> DataFrame:
-    """The narrowed pages, with their ``text``, of the given documents."""
-    wanted = pages.join(documents.selectExpr("doc_path"), "doc_path", "left_semi")
-    return wanted.join(narrow_pages(tag_pages(wanted), full_dump_below), list(_PAGE_KEY)).distinct()
+    """The narrowed pages, with their ``text``, of the given documents.
+
+    Most pages of other documents are passed over where they are read, by a broadcast of the wanted paths' hash buckets,
+    whose number is fixed. The few that share a bucket by chance drop out later, once they carry no text.
+    """
+    bucket = f"pmod(xxhash64(doc_path), {_PATH_BUCKETS})"
+    wanted_buckets = F.broadcast(project(documents, bucket=bucket).distinct())
+    likely = derive(pages, bucket=bucket).join(wanted_buckets, "bucket", "left_semi").drop("bucket")
+    narrowed = narrow_pages(tag_pages(likely), full_dump_below)
+    kept = salted_join(narrowed, documents.selectExpr("doc_path"), ["doc_path"], spread_by="page_no")
+    return likely.join(kept, list(_PAGE_KEY)).distinct()
 
 
 def assemble_excerpts(documents: DataFrame, kept: DataFrame) -> DataFrame:

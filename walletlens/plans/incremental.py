@@ -40,11 +40,13 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
     """
     table = layers.silver_table(ledger)
     _require_built_by_deliveries(store, table)
-    received = aggregate(raw, row_count="count(*)", first_day="min(date)", last_day="max(date)").first()
+    received = aggregate(
+        raw, row_count="count(*)", first_day="min(date)", last_day="max(date)", undated="count_if(date IS NULL)"
+    ).first()
     fresh = silver_columns(with_fingerprint(raw.distinct()))
     if store.has(table):
         same_days = Period(received.first_day, received.last_day).contains("date") if received.first_day else "false"
-        taken = store.read(table).where(f"date IS NULL OR {same_days}").selectExpr("fingerprint")
+        taken = store.read(table).where(f"{same_days} OR (date IS NULL AND {received.undated} > 0)")
         fresh = project(fresh.join(taken, "fingerprint", "left_anti"), *fresh.columns)
     counts = {"delivery": f"{delivery}", "rows_received": f"{received.row_count}", "rows_added": "count(*)"}
     store.append(table, derive(fresh, first_delivery=f"{delivery}"), _label(delivery), counts)

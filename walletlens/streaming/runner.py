@@ -52,15 +52,21 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def run_stream(
     rows: DataFrame, store: Store, name: str, mode: str, pace: Pace, write: Callable[[DataFrame, int], None]
 ) -> None:
-    """Hand each batch to ``write`` until the stream ends. Its progress and state are kept in the store, by ``name``."""
+    """Hand each batch to ``write`` until the stream ends. Its progress and state are kept in the store, by ``name``.
+
+    If no file has ever landed, ``write`` gets one empty batch, so that its tables exist.
+    """
+    checkpoint = f"{store.folder}/checkpoints/{name}"
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
     with _state_on_disk(store.spark):
-        query = writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}").start()
+        query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not Location(store.spark, f"{checkpoint}/commits").children():
+        write(empty_frame(store.spark, dict(rows.dtypes)), -1)
 
 
 def append_batch(store: Store, table: str, batch: DataFrame, batch_id: int) -> None:
@@ -74,10 +80,10 @@ def append_stream(rows: DataFrame, store: Store, table: str, pace: Pace) -> Data
     if store.has(table) and not Location(store.spark, store.folder).has(f"checkpoints/{table}"):
         raise ValueError(f"{table} in {store.folder} was not written by this stream, which would double its rows")
     run_stream(rows, store, table, "append", pace, partial(append_batch, store, table))
-    return store.read_or_empty(table, dict(rows.dtypes))
+    return store.read(table)
 
 
 def upsert_stream(totals: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate, which a replay simply writes again; returns the table."""
     run_stream(totals, store, table, "update", pace, lambda changed, _: store.upsert(table, changed, keys))
-    return store.read_latest(table, keys) if store.has(table) else empty_frame(store.spark, dict(totals.dtypes))
+    return store.read_latest(table, keys)
