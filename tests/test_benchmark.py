@@ -142,7 +142,8 @@ def test_equal_shares_are_no_outliers(spark):
 
 
 def test_the_estimated_upper_quartile_is_close(spark, tables):
-    model = connect(tables).sql(load_statement("wallet_model"))["total_gap_zar_m, top_down_reliability"].fetchall()
+    exact = connect(tables).sql(load_statement("wallet_model"))
+    model = exact.select("total_gap_zar_m, top_down_reliability").fetchall()
     gaps = sorted(gap for gap, _ in model if gap is not None)
     rows = benchmark.approx_scale_mismatch(spark, tables).collect()
     (threshold,) = {row.threshold_zar_m for row in rows}

@@ -18,12 +18,13 @@ def regex(pattern: str) -> str:
 
 
 def matches(text: str, *patterns: str) -> str:
-    """Whether any of the regular expressions is found in ``text``.
+    """Whether any of the regular expressions is found in ``text``. Plain words get a faster substring test."""
 
-    On long texts, several patterns that each start with plain words are much faster than one alternation of them,
-    because the JVM can then skip ahead instead of trying every branch at every character.
-    """
-    return f"({' OR '.join(f'{text} RLIKE {regex(pattern)}' for pattern in patterns)})"
+    def found(pattern: str) -> str:
+        is_plain = pattern.replace(" ", "").isalpha()
+        return f"contains({text}, {quote(pattern)})" if is_plain else f"{text} RLIKE {regex(pattern)}"
+
+    return f"({' OR '.join(map(found, patterns))})"
 
 
 def first_group(text: str, pattern: str) -> str:

@@ -26,18 +26,15 @@ CAPTIONS = {
 # Statements print costs in brackets too, but only these figures can really be negative.
 SIGNED_FIGURES = ("fx_gains_losses",)
 
-# How a page names its currency, and its unit with the millions in one of it.
-CURRENCY_MARKS = {
-    "ZAR": r"\b(?:r['’]?000|r (?:thousand|million|billion)|rm|rbn|zar)\b",
-    "USD": r"us\$|\busd\b|\bus dollar|(?<![a-z])\$ ?(?:m|bn|['’]?000)",
-    "EUR": r"€|\beur\b|\beuros?\b",
-    "GBP": r"£|\bgbp\b|\bsterling\b",
-}
-UNIT_MARKS = {
-    0.001: r"(?:\br|[$€£]) ?['’]?000\b|\bin thousands\b|\br thousand",
-    1.0: r"(?:\br|[$€£]) ?(?:m|million)\b|\bin millions\b",
-    1000.0: r"(?:\br|[$€£]) ?(?:bn|billion)\b|\bin billions\b",
-}
+# How a page states what its amounts are in, such as "R'000", "US$m" or "in millions of euros".
+MONEY_MARK = (
+    r"(?<![a-z])((?:r|zar|us\$|\$|usd|€|eur|£|gbp)\h?(?:['’]?000|m|bn|thousand|million|billion)"
+    r"|in (?:thousand|million|billion)s(?: of (?:rand|us dollar|euro|pound)s?)?)\b"
+)
+
+# What in such a mark tells the currency, and the unit with the millions in one of it.
+CURRENCIES = {"ZAR": "^r|zar|rand", "USD": r"\$|usd|dollar", "EUR": "€|eur", "GBP": "£|gbp|pound"}
+UNITS = {0.001: "000|thousand", 1.0: "m$|million", 1000.0: "bn$|billion"}
 
 YEAR_END = rf"year ended\s+({WRITTEN_DAY})"
 FOREIGN_SHARE = (
@@ -45,7 +42,7 @@ FOREIGN_SHARE = (
     r"\s+(?:\w+\s+){0,2}(?:abroad|offshore|outside)"
 )
 
-_ANY_CAPTION = rf"\b(?:{'|'.join(CAPTIONS.values())})"
+_ANY_CAPTION = rf"(?<![a-z])(?:{'|'.join(CAPTIONS.values())})"
 _BEFORE_CAPTION_LINE = rf"\n(?=.*?{_ANY_CAPTION})"
 _CAPTION_IN_FIRST_LINE = rf"\A.*?({_ANY_CAPTION})"
 _AMOUNT = r"[(-]?(?:[0-9]{1,3}(?:[,\h][0-9]{3})+|[0-9]+)(?:\.[0-9]+)?\)?"
@@ -96,8 +93,9 @@ def _describe_pages(pages: DataFrame) -> DataFrame:
     """Each page in lower case, with what it says of currency, unit, year end and foreign revenue."""
     return derive(
         project(pages, "doc_path", "page_no", lowered="lower(text)"),
-        currency=case({matches("lowered", mark): quote(code) for code, mark in CURRENCY_MARKS.items()}),
-        unit=case({matches("lowered", mark): number(size) for size, mark in UNIT_MARKS.items()}),
+        mark=first_group("lowered", MONEY_MARK),
+        currency=case({matches("mark", sign): quote(code) for code, sign in CURRENCIES.items()}),
+        unit=case({matches("mark", sign): number(size) for size, sign in UNITS.items()}),
         written_year_end=first_group("lowered", YEAR_END),
         year_end=parse_written_day("written_year_end"),
         foreign_pct=f"try_cast({first_group('lowered', FOREIGN_SHARE)} AS double)",

@@ -7,7 +7,7 @@ from walletlens.functions.sql import case
 from walletlens.functions.text import join_present, matches, regex
 
 # Where reports lie: under "reports" if current, else under "reports-<year>", in one folder per company.
-LIBRARY_PATH = r"\Areports(-[0-9]{4})?/(?!_extracted/)[^/]+/[^/]*\.pdf\z"
+LIBRARY_PATH = r"\Areports(?:-([0-9]{4}))?/(?!_extracted/)[^/]+/[^/]*\.pdf\z"
 
 # What a file name says about the document.
 STATEMENT_NAME = r"(?i)\bafs\b|\bafr\b|annual financial statement"
@@ -21,10 +21,12 @@ _WORD_BREAK = r"[-_]+|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])"
 
 def classify_report_files(documents: DataFrame) -> DataFrame:
     """Of rows with distinct ``doc_path`` values, keep the library's PDFs and append what their paths tell."""
+    # Exploding the match drops other paths. A filter would be pushed down, and then run once for every page.
+    in_library = derive(documents, root_year=f"explode(regexp_extract_all(doc_path, {regex(LIBRARY_PATH)}))")
     located = project(
-        documents.where(matches("doc_path", LIBRARY_PATH)),
+        in_library,
         "doc_path",
-        "try_cast(split_part(split_part(doc_path, '/', 1), '-', 2) AS int) AS target_year",
+        "try_cast(root_year AS int) AS target_year",
         "split_part(doc_path, '/', 2) AS folder",
         "split_part(doc_path, '/', 3) AS file_name",
         *(column for column in documents.columns if column != "doc_path"),

@@ -117,7 +117,8 @@ def excerpt_pages(pages: DataFrame, documents: DataFrame, full_dump_below: int)
     likely = derive(pages, bucket=bucket).join(wanted_buckets, "bucket", "left_semi").drop("bucket")
     narrowed = narrow_pages(tag_pages(likely), full_dump_below)
     kept = salted_join(narrowed, documents.selectExpr("doc_path"), ["doc_path"], spread_by="page_no")
-    return likely.join(kept, list(_PAGE_KEY)).distinct()
+    # The hint keeps Spark from sorting the texts, or from broadcasting them because their files are small.
+    return likely.join(kept.hint("shuffle_hash"), list(_PAGE_KEY)).distinct()
 
 
 def assemble_excerpts(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -30,7 +31,7 @@ LOCAL_SETTINGS = {
 }
 
 
-def build_session(local_cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, on ``local_cores`` cores or else where spark-submit says."""
     builder = SparkSession.builder.appName("walletlens").config(map=RECOMMENDED_SETTINGS)
     if local_cores:
@@ -39,6 +40,19 @@ def build_session(local_cores: int | None = None, settings: dict[str, str] | Non
     return builder.config(map=settings or {}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the time of the block, apply those of the settings that the session has not set itself."""
+    left_open = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    for key, value in left_open.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in left_open:
+            spark.conf.unset(key)
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import project
-from walletlens.session import spool
+from walletlens.session import default_settings, spool
 from walletlens.sources import pdf_text
 from walletlens.sources.files import Location
 
@@ -17,7 +17,10 @@ cloudpickle.register_pickle_by_value(pdf_text)
 
 def list_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_path``, relative to the folder, and ``content`` of every PDF below it. Content is read only if selected."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[pP][dD][fF]")
+    # A library has very many small folders, and by default each would be listed by a task of its own.
+    listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[pP][dD][fF]")
     return project(files, f"substring(path, {len(Location(spark, folder).qualified()) + 2}) AS doc_path", "content")
 
 

@@ -1,13 +1,13 @@
 """Running a stream into a store, so that it can stop at any moment and go on without losing or doubling rows."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from walletlens.functions.frames import empty_frame
+from walletlens.session import default_settings
 from walletlens.sources.files import Location
 from walletlens.sources.store import Store
 
@@ -36,19 +36,6 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open, just while a starting stream copies them."""
-    left_open = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-    for key, value in left_open.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in left_open:
-            spark.conf.unset(key)
-
-
 def run_stream(
     rows: DataFrame, store: Store, name: str, mode: str, pace: Pace, write: Callable[[DataFrame, int], None]
 ) -> None:
@@ -59,7 +46,7 @@ def run_stream(
     checkpoint = f"{store.folder}/checkpoints/{name}"
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(write)
-    with _state_on_disk(store.spark):
+    with default_settings(store.spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
