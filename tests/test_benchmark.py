@@ -88,11 +88,9 @@ def test_category_exports_leave_absent_columns_empty(spark, tmp_path):
 
 
 @pytest.fixture
-def many_partitions(spark):
+def many_partitions(configure):
     """Keeps small shuffles from being merged into one partition, as on large data."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
 def test_ranks_and_quantiles_across_partitions(spark, many_partitions):

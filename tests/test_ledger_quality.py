@@ -142,22 +142,24 @@ def test_components_of_long_chains_and_hubs_match_brute_force(spark):
 
 
 def test_estimated_distinct_counts_are_close(spark, tables):
-    exact = connect(tables).sql(
-        f"""SELECT ledger, period, count(*), count(DISTINCT record_id), count(DISTINCT entity_id),
-                   count(DISTINCT beneficiary_name)
-            FROM (SELECT *, unnest([coalesce(strftime(date, '%Y-%m'), 'undated'), 'all']) AS period
-                  FROM ({load_statement("raw_rows")}))
-            GROUP BY ALL ORDER BY ALL"""
-    )
+    exact = sorted(connect(tables).sql(load_statement("exact_cardinalities")).fetchall())
     estimates = values(quality.approx_ledger_cardinalities(spark, tables))
-    for estimated, true in zip(estimates, exact.fetchall(), strict=True):
+    for estimated, true in zip(estimates, exact, strict=True):
         assert estimated[:3] == true[:3]
         assert all(abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[3:], true[3:]))
 
 
-def test_an_empty_ledger_has_zero_cardinalities(spark):
-    estimates = profiling.approximate_cardinalities({TRANSACTIONAL: payments(spark)})
-    assert values(estimates) == [("transactional", "all", 0, 0, 0, 0)]
+def test_estimates_of_empty_ledgers_and_odd_rows(spark):
+    odd = [payment(date=None, beneficiary_name=""), payment(sector=None, amount_zar=-1.0), payment(amount_zar=None)]
+    ledgers = {TRANSACTIONAL: payments(spark, *odd), TRADE: table(spark, "trade_ledger")}
+    assert values(profiling.approximate_cardinalities(ledgers)) == [
+        ("trade", "all", 0, 0, 0, 0),
+        ("transactional", "2025-08", 2, 1, 1, 0),
+        ("transactional", "all", 3, 1, 1, 1),
+        ("transactional", "undated", 1, 1, 1, 1),
+    ]
+    quantiles = profiling.approximate_amount_quantiles(ledgers)
+    assert values(quantiles, "sector", "amount_count", "p99_zar") == [(None, 1, -1.0), ("retail", 1, 10.0)]
 
 
 def test_estimated_quantiles_are_close(spark, tables):

@@ -56,10 +56,12 @@ def test_the_first_folder_with_an_input_supplies_it(spark, tmp_path):
     assert values(inputs["banker_questions"], "text") + values(inputs["analyst_notes"], "text") == ["new", "kept"]
 
 
-def test_an_unnumbered_calendar_is_numbered_in_file_order(spark, tmp_path):
+def test_unnumbered_lines_and_records_are_numbered_in_file_order(spark, tmp_path):
     (tmp_path / "fiscal_fallback.csv").write_text("entity_name,fiscal_year,fiscal_year_end\nZed,2025,x\nAcme,2025,y\n")
     lines = values(Inputs(spark, str(tmp_path))["fiscal_fallback"], "line_no", "entity_name")
-    assert [name for _, name in lines] == ["Zed", "Acme"]
+    (tmp_path / "figure_records.json").write_text(json.dumps([{"canonical": "Zed"}, {"canonical": "Acme"}]))
+    records = values(Inputs(spark, tmp_path)["figure_records"], "record_no", "canonical")
+    assert [name for _, name in lines] == [name for _, name in records] == ["Zed", "Acme"]
 
 
 def test_json_feeds(spark, tmp_path):

@@ -11,6 +11,11 @@ from walletlens.sources.store import Store
 from walletlens.streaming import ledgers, questions
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def replay(spark, tmp_path, monkeypatch):
     """Runs a job on two arrivals. The first run crashes right after storing its batch, before Spark records it."""

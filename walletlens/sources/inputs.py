@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlens.domain import LEDGERS, Ledgers
 from walletlens.functions.frames import aggregate, derive, empty_frame
@@ -20,6 +21,9 @@ SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
 # Inputs that may also come as a folder of documents, named like the input but without a suffix.
 _DOCUMENT_READERS = {"analyst_notes": markdown.read_notes, "report_pages": pdf_files.read_report_pages}
 
+# Hand-kept records and calendar lines need not be numbered: their order in the file then tells which came later.
+_FILE_ORDER = "monotonically_increasing_id()"
+
 
 class MissingInputError(FileNotFoundError):
     """A required input is in none of the source folders."""
@@ -127,10 +131,9 @@ class Inputs:
         schema = dict(SCHEMAS[name])
         if name != "fiscal_fallback":
             return csv_files.read_csv(self.spark, path, schema)
-        # A hand-typed calendar need not number its lines: their order in the file then decides.
         numbering = {"line_no": schema.pop("line_no")}
         lines = csv_files.read_csv(self.spark, path, schema, optional=numbering)
-        return lines if "line_no" in lines.columns else derive(lines, line_no="monotonically_increasing_id()")
+        return lines if "line_no" in lines.columns else derive(lines, line_no=_FILE_ORDER)
 
     def _read_json(self, name: str, path: str) -> DataFrame:
         if name == "fx_rates":
@@ -138,6 +141,8 @@ class Inputs:
         if name == "current_figures":
             return json_feeds.read_keyed_figures(self.spark, path)
         records = json_feeds.read_json_records(self.spark, path, SCHEMAS[name])
+        if name == "figure_records":
+            return records.withColumn("record_no", F.expr(f"coalesce(record_no, {_FILE_ORDER})"))
         if name == "current_extracts" and self._find("current_figures"):
             return records.drop("figures").join(self["current_figures"], "folder", "left")
         return records

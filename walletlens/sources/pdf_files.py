@@ -16,7 +16,10 @@ cloudpickle.register_pickle_by_value(pdf_text)
 
 
 def list_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_path``, relative to the folder, and ``content`` of every PDF below it. Content is read only if selected."""
+    """``doc_path``, relative to the folder, and ``content`` of every PDF below it. Content is read only if selected.
+
+    Names that start with ``_`` or ``.``, such as the working folder ``_extracted``, are hidden from Spark and left out.
+    """
     # A library has very many small folders, and by default each would be listed by a task of its own.
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):

@@ -9,6 +9,7 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
@@ -42,9 +43,9 @@ class Version:
 class Store:
     """Named tables, exports and reports under one folder; without a folder, under a new one in the scratch space."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str | PathLike | None = None) -> None:
         self.spark = spark
-        self.folder = folder or scratch_folder(spark)
+        self.folder = fspath(folder or scratch_folder(spark))
         self._schemas: dict[str, StructType] = {}
 
     def versions(self, table: str) -> list[Version]:
