@@ -13,7 +13,6 @@ pytest.register_assert_rewrite("tests.comparison")
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
     # No test runs long enough to repay the JVM's optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import RATES, deliver, frame, record, table, text_of, values
 from tests.comparison import connect
+from walletlens.domain import CLIENT_KEY
 from walletlens.operators import anomalies, briefings, financials, verification, wallet
 from walletlens.operators.notes import split_sections
 from walletlens.operators.ordering import exact_quantile, number_rows
@@ -155,12 +156,10 @@ def test_the_estimated_upper_quartile_is_close(spark, tables):
 def test_written_briefings_pass_the_audit(spark, tables):
     inputs = Inputs(spark, tables)
     benchmarks = materialize(wallet.client_benchmarks(benchmark.build_model(inputs)))
-    written = notes.write_briefing_notes(spark, tables).join(
-        benchmarks, ["entity_id", "entity_name", "sector"], "left_semi"
-    )
-    files = written.where("entity_name = trim(entity_name)").selectExpr(
-        "opportunity_rank AS note_id", "'briefing' AS kind", "note AS text"
-    )
+    written = notes.write_briefing_notes(spark, tables)
+    # The audit knows one row per name, and headings lose their outer spaces.
+    auditable = written.join(benchmarks, list(CLIENT_KEY), "left_semi").where("entity_name = trim(entity_name)")
+    files = auditable.selectExpr("opportunity_rank AS note_id", "'briefing' AS kind", "note AS text")
 
     facts = verification.fact_pool(benchmarks, financial_jobs.reported_panel(inputs))
     audit = verification.verify_briefings(split_sections(files), benchmarks, facts).collect()

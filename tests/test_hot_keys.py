@@ -41,8 +41,8 @@ def test_one_clients_rows_meet_their_windows_in_many_tasks(spark):
 
 
 def test_one_documents_pages_are_narrowed_in_many_tasks(spark):
-    tagged = spark.range(ROWS).selectExpr("'huge.pdf' AS doc_path", "int(id) AS page_no", "'fx_exposure' AS topics")
-    assert largest_share_of_a_task(report_pages.narrow_pages(tagged)) < 0.3
+    pages = spark.range(ROWS).selectExpr("'huge.pdf' AS doc_path", "int(id) AS page_no", "'Rm inventories' AS text")
+    assert largest_share_of_a_task(report_pages.narrow_pages(pages)) < 0.3
 
 
 def test_one_common_value_is_ranked_in_many_tasks(spark):

@@ -7,14 +7,14 @@ from collections import defaultdict
 from tests.builders import deliver, frame, payment, table, values
 from walletlens.operators.answers import GUIDE
 from walletlens.operators.intents import label_intents
-from walletlens.operators.linking import GENERIC_WORDS, ClientNames
+from walletlens.operators.linking import GENERIC_WORDS, NameIndex
 from walletlens.operators.open_questions import NO_EVIDENCE
 from walletlens.plans import models, questions
 from walletlens.sources.store import Store
 
 
 def names_of(spark, *names):
-    return ClientNames(frame(spark, "entity_name string", zip(names)))
+    return NameIndex(frame(spark, "entity_name string", zip(names)))
 
 
 def asked(spark, *texts):
@@ -117,7 +117,7 @@ def test_open_questions_get_the_passages_they_point_to(spark, small_tables, tmp_
     mistyped = max(name.split(), key=len)[:-1]
     texts = [
         f"Should we be worried about {mistyped}?",
-        f"How is {sector} doing?",
+        f"How is {sector.replace('_', ' ')} doing? Tell me immediately.",
         "How confident are we overall?",
         "Hi",
         None,

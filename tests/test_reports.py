@@ -54,19 +54,18 @@ def test_a_page_needs_a_marker_and_a_topic(spark):
     tagged = report_pages.tag_pages(
         table(spark, "report_pages", [("d", no, text) for no, text in enumerate(texts)] * 2)
     )
-    assert values(tagged, "topics") == [None] * 5 + ["inventory_working_capital, revenue_cos_opex"]
+    assert values(tagged) == [("d", 0, "inventory_working_capital, revenue_cos_opex")]
 
 
 def test_neighbours_are_kept_but_holes_are_not_bridged(spark):
     pages = table(spark, "report_pages", [("d", no, MATCH if no in (1, 5) else None) for no in (1, 2, 3, 4, 5, 7)])
-    tagged = report_pages.tag_pages(pages)
-    assert values(report_pages.narrow_pages(tagged, full_dump_below=4), "page_no", "page_role") == [
+    assert values(report_pages.narrow_pages(pages, full_dump_below=4), "page_no", "page_role") == [
         (1, "matched"),
         (2, "context"),
         (4, "context"),
         (5, "matched"),
     ]
-    assert values(report_pages.narrow_pages(tagged, full_dump_below=5), "page_role", "relevant_pages") == [
+    assert values(report_pages.narrow_pages(pages, full_dump_below=5), "page_role", "relevant_pages") == [
         ("full_dump", 4)
     ] * 6
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from walletlens.domain import COMPANY_YEAR, TARGETS
 from walletlens.functions.frames import aggregate, derive, first_per_group, project, unfold
 from walletlens.functions.sql import array, case, number, one_of, quote
-from walletlens.operators.moments import moments, moments_without_each_company
+from walletlens.operators.moments import moments, moments_without_each_company, overall_moments
 from walletlens.operators.training import FEATURES
 
 
@@ -55,9 +55,10 @@ def fit_models(training: DataFrame, setting: Setting = DEFAULT_SETTING) -> DataF
 
 def tune_models(training: DataFrame, grid: Sequence[Setting] = SEARCH_GRID) -> DataFrame:
     """One model row per target with two or more companies, refitted at its best setting, with that setting's scores."""
+    overall = overall_moments(training)
+    best = best_settings(_pooled_scores(_predict_held_out(training, overall, grid)))
     companies = aggregate(training, ["target"], companies="count(DISTINCT entity_name)")
-    chosen = best_settings(grid_scores(training, grid)).join(moments(training), "target").join(companies, "target")
-    return _as_models(solve(chosen), "r2", "mse", "companies")
+    return _as_models(solve(best.join(overall, "target").join(companies, "target")), "r2", "mse", "companies")
 
 
 def holdout_predictions(training: DataFrame, settings: Sequence[Setting] = (DEFAULT_SETTING,)) -> DataFrame:
@@ -65,22 +66,25 @@ def holdout_predictions(training: DataFrame, settings: Sequence[Setting] = (DEFA
 
     The training rows are read several times, so pass stored ones.
     """
-    with_folds = training.join(moments_without_each_company(training), ["target", "entity_name"])
+    return _predict_held_out(training, overall_moments(training), settings)
+
+
+def grid_scores(training: DataFrame, grid: Sequence[Setting] = SEARCH_GRID) -> DataFrame:
+    """Mean squared error and R² of the held-out predictions per target and setting, pooled over all companies."""
+    return _pooled_scores(holdout_predictions(training, grid))
+
+
+def _predict_held_out(training: DataFrame, overall: DataFrame, settings: Sequence[Setting]) -> DataFrame:
+    with_folds = training.join(moments_without_each_company(training, overall), ["target", "entity_name"])
     solved = solve(at_settings(with_folds, settings))
     effects = " + ".join(f"coalesce(w_{x} * ({x} - mean_{x}) / scale_{x}, 0D)" for x in FEATURES)
     return project(solved, "target", *COMPANY_YEAR, "alpha", "l1_ratio", "label", prediction=f"mean_label + {effects}")
 
 
-def grid_scores(training: DataFrame, grid: Sequence[Setting] = SEARCH_GRID) -> DataFrame:
-    """Mean squared error and R² of the held-out predictions per target and setting, pooled over all companies."""
+def _pooled_scores(predictions: DataFrame) -> DataFrame:
     mse = "avg((label - prediction) * (label - prediction))"
-    return aggregate(
-        holdout_predictions(training, grid),
-        ["target", "alpha", "l1_ratio"],
-        scored_rows="count(*)",
-        mse=mse,
-        r2=case({"min(label) < max(label)": f"1 - try_divide({mse}, var_pop(label))", f"{mse} = 0": "1D"}, "0D"),
-    )
+    r2 = case({"min(label) < max(label)": f"1 - try_divide({mse}, var_pop(label))", f"{mse} = 0": "1D"}, otherwise="0D")
+    return aggregate(predictions, ["target", "alpha", "l1_ratio"], scored_rows="count(*)", mse=mse, r2=r2)
 
 
 def best_settings(scores: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _tokens(questions: DataFrame) -> DataFrame:
     return project(questions, "question_id", term=f"explode(array_distinct({runs}))")
 
 
-class ClientNames:
+class NameIndex:
     """The ``entity_name`` values of a table, indexed once for linking any number of questions.
 
     The index has one row for each lower-case ``term``: a whole name, a distinctive word, or the beginning of a name.
@@ -62,10 +62,22 @@ class ClientNames:
 
     def mentions(self, questions: DataFrame) -> DataFrame:
         """``question_id`` and ``entity_name`` wherever a name occurs in a text, whole or by a distinctive word."""
-        found = [_tokens(questions).join(self._terms("word"), "term")]
-        if not self.is_empty():
-            found.append(self._name_sized_stretches(questions).join(self._terms("name"), "term"))
-        return stack(project(rows, "question_id", "entity_name") for rows in found)
+        by_word = project(_tokens(questions).join(self._terms("word"), "term"), "question_id", "entity_name")
+        return stack([by_word, self.whole_mentions(questions)])
+
+    def whole_mentions(self, questions: DataFrame) -> DataFrame:
+        """Like ``mentions``, for whole names only, even inside words.
+
+        Each position of a text looks up the lengths of the names that begin like it, and then its parts of that length.
+        """
+        from_each_position = regex(rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)")
+        stretches = project(
+            questions, "question_id", stretch=f"explode(regexp_extract_all(lower(text), {from_each_position}))"
+        )
+        beginnings = array(f"left(stretch, {length})" for length in self._anchor_lengths or [ANCHOR_LENGTH])
+        promising = derive(stretches, term=f"explode({beginnings})").join(self._terms("anchor"), "term")
+        parts = project(promising, "question_id", term="explode(transform(name_lengths, n -> left(stretch, n)))")
+        return project(parts.join(self._terms("name"), "term"), "question_id", "entity_name")
 
     def mistyped_mentions(self, questions: DataFrame) -> DataFrame:
         """Like ``mentions``, for a long distinctive word with a letter added, lost, changed or moved.
@@ -91,13 +103,3 @@ class ClientNames:
 
     def _terms(self, kind: str) -> DataFrame:
         return self._index.where(f"kind = {quote(kind)}")
-
-    def _name_sized_stretches(self, questions: DataFrame) -> DataFrame:
-        """As ``term``, the parts of each text, even inside words, that begin like some name and are as long as it."""
-        from_each_position = regex(rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)")
-        stretches = project(
-            questions, "question_id", stretch=f"explode(regexp_extract_all(lower(text), {from_each_position}))"
-        )
-        beginnings = array(f"left(stretch, {length})" for length in self._anchor_lengths)
-        promising = derive(stretches, term=f"explode({beginnings})").join(self._terms("anchor"), "term")
-        return project(promising, "question_id", term="explode(transform(name_lengths, n -> left(stretch, n)))")

@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, project, stack
+from walletlens.functions.frames import aggregate, project
 from walletlens.functions.sql import array
 from walletlens.operators.training import FEATURES
 from walletlens.session import materialize
@@ -31,39 +31,40 @@ def moments(training: DataFrame, keys: Sequence[str] = ("target",), prefix: str
     return aggregate(filled, keys, **{prefix + name: measure for name, measure in measures.items()}, **extra)
 
 
-def moments_without_each_company(training: DataFrame) -> DataFrame:
-    """Per target and company, the moments of the rows of all other companies.
-
-    Taking a company out of the overall moments is accurate as long as the smallest and largest value of every variable
-    stay behind. The up to eight companies that hold these extremes may dwarf all others, so their folds are aggregated
-    afresh. Both broadcasts thus have a fixed few rows per target.
-    """
+def overall_moments(training: DataFrame) -> DataFrame:
+    """One stored row per target: its moments and ``extremes``, the companies with a lowest or highest value."""
     holders = array(f"{end}_by(entity_name, {a})" for a in _VARIABLES for end in ("min", "max"))
-    overall = materialize(moments(training, prefix="all_", extremes=f"array_distinct({holders})"))
+    return materialize(moments(training, extremes=f"array_distinct({holders})"))
+
 
-    extremes = project(overall, "target", held_out="explode(extremes)")
-    others = training.join(F.broadcast(extremes), "target").where("entity_name != held_out")
-    afresh = moments(others, ["target", "held_out"]).withColumnRenamed("held_out", "entity_name")
+def moments_without_each_company(training: DataFrame, overall: DataFrame) -> DataFrame:
+    """Per target and company, the moments of the rows of all other companies.
 
-    companies = moments(training, ["target", "entity_name"], prefix="own_").join(F.broadcast(overall), "target")
-    return stack([_take_out(companies.where("NOT array_contains(extremes, entity_name)")), afresh])
+    Taking a company's own moments out of the ``overall`` ones is accurate as long as the lowest and highest value of
+    every variable stay behind. The up to eight companies that hold these extremes may dwarf all others, so for them
+    the other companies' rows are aggregated instead. Both broadcasts have one row per target.
+    """
+    is_extreme = "array_contains(extremes, entity_name)"
+    counts_for = f"if({is_extreme}, array_remove(extremes, entity_name), array_append(extremes, entity_name))"
+    with_extremes = training.join(F.broadcast(overall), "target")
+    contributions = project(with_extremes, "target", *_VARIABLES, entity_name=f"explode({counts_for})")
+    parts = moments(contributions, ["target", "entity_name"], prefix="part_").join(F.broadcast(overall), "target")
+    folds = {name: f"if({is_extreme}, part_{name}, {remainder})" for name, remainder in _without_part().items()}
+    return project(parts, "target", "entity_name", **folds)
 
 
-def _take_out(companies: DataFrame) -> DataFrame:
-    """The moments that remain of the ``all_`` moments without the ``own_`` ones."""
+def _without_part() -> dict[str, str]:
+    """Formulas for the moments that remain when the rows behind the ``part_`` moments are taken out."""
+    rest = "(n - part_n)"
 
     def offset(a: str) -> str:
-        return f"(own_mean_{a} - all_mean_{a})"
+        return f"(part_mean_{a} - mean_{a})"
 
     def covariance(a: str, b: str) -> str:
-        own_part = f"own_n * (own_cov_{a}_{b} + {offset(a)} * {offset(b)} * all_n / n)"
-        return f"(all_n * all_cov_{a}_{b} - {own_part}) / n"
-
-    return project(
-        companies,
-        "target",
-        "entity_name",
-        n="all_n - own_n",
-        **{f"mean_{a}": f"all_mean_{a} - {offset(a)} * own_n / n" for a in _VARIABLES},
+        return f"(n * cov_{a}_{b} - part_n * (part_cov_{a}_{b} + {offset(a)} * {offset(b)} * n / {rest})) / {rest}"
+
+    return {
+        "n": rest,
+        **{f"mean_{a}": f"mean_{a} - {offset(a)} * part_n / {rest}" for a in _VARIABLES},
         **{f"cov_{a}_{b}": covariance(a, b) for a, b in _PAIRS},
-    )
+    }

@@ -11,15 +11,15 @@ from walletlens.domain import PILLAR_TITLES
 from walletlens.functions.frames import aggregate, derive, project, stack, unfold
 from walletlens.functions.numbers import percent
 from walletlens.functions.sql import quote
-from walletlens.functions.text import format_share, join_present, matches, precise_rand, sentence
+from walletlens.functions.text import format_share, join_present, matches, precise_rand, regex, sentence
 from walletlens.operators import portfolio, wallet
-from walletlens.operators.linking import ClientNames
+from walletlens.operators.linking import NameIndex
 
 LISTED_CLIENTS = 3
 
 # The wording, in lower case, by which a question points to a passage on the whole portfolio.
 THEMES = {
-    "priorities": r"priorit|\bpick\b|focus|better call|best (client|opportunit)|go after|where (should|do) we start",
+    "priorities": r"\bpriorit|\bpick\b|focus|better call|best (client|opportunit)|go after|where (should|do) we start",
     "least_headroom": r"stop calling|deprioriti|\bdrop\b|saturated|no more opportunit|smallest gap",
     "weakest_shares": r"\bthin\b|weak|lowest share|worr(y|ied)|losing|competitor|at risk",
     "confidence": r"confiden|reliab|trust|foreign.currency|caveat",
@@ -32,7 +32,7 @@ NO_EVIDENCE = "The predictions, the wallet model and its anomalies hold nothing
 
 
 def answer_open_questions(
-    questions: DataFrame, names: ClientNames, predictions: DataFrame, model: DataFrame, anomalies: DataFrame
+    questions: DataFrame, names: NameIndex, predictions: DataFrame, model: DataFrame, anomalies: DataFrame
 ) -> DataFrame:
     """Append to each question whether it was ``answered``, the ``evidence`` that was used and the ``answer``.
 
@@ -58,23 +58,29 @@ def answer_open_questions(
     )
 
 
-def _pointers(questions: DataFrame, names: ClientNames, model: DataFrame) -> DataFrame:
+def _pointers(questions: DataFrame, names: NameIndex, model: DataFrame) -> DataFrame:
     """What each question points to: clients, also mistyped ones, sectors, and themes of the whole portfolio."""
-    sectors = ClientNames(project(model, entity_name="sector").distinct())
     clients = stack([names.mentions(questions), names.mistyped_mentions(questions)])
     themes = (
         {"scope": "'portfolio'", "subject": f"if({matches('lower(text)', wording)}, {quote(theme)}, NULL)"}
         for theme, wording in THEMES.items()
     )
+    sector_names = NameIndex(project(model, entity_name=_spaced_words("sector")).distinct())
+    sectors = sector_names.whole_mentions(project(questions, "question_id", text=_spaced_words("text")))
     return stack(
         [
             project(clients, "question_id", scope="'client'", subject="entity_name"),
-            project(sectors.mentions(questions), "question_id", scope="'sector'", subject="entity_name"),
+            project(sectors, "question_id", scope="'sector'", subject="nullif(trim(entity_name), '')"),
             unfold(questions, ["question_id"], themes),
         ]
     )
 
 
+def _spaced_words(text: str) -> str:
+    """The text with one space around every word, so that one such text is found in another only as whole words."""
+    return f"regexp_replace(concat(' ', {text}, ' '), {regex(r'[\W_]+')}, ' ')"
+
+
 def _client_passages(opportunities: DataFrame, model: DataFrame) -> DataFrame:
     learned = sentence(
         "The learned models predict a share of {share} and a gap of {gap}.",
@@ -106,8 +112,12 @@ def _sector_passages(model: DataFrame) -> DataFrame:
         gap=precise_rand("gap_zar_m"),
     )
     unsized = sentence("None of the {model_rows} {sector} clients has a top-down wallet that can be taken literally.")
-    sectors = wallet.sector_opportunities(model)
-    return project(sectors, scope="'sector'", subject="sector", passage=f"coalesce({sized}, {unsized})")
+    return project(
+        wallet.sector_opportunities(model),
+        scope="'sector'",
+        subject=f"trim({_spaced_words('sector')})",
+        passage=f"coalesce({sized}, {unsized})",
+    )
 
 
 def _listing(theme: str, lead_in: str, rows: DataFrame, order: str, item: str) -> DataFrame:

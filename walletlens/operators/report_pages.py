@@ -61,47 +61,50 @@ _PAGE_KEY = ("doc_path", "page_no")
 _PATH_BUCKETS = 1 << 22
 
 
-def tag_pages(pages: DataFrame, topics: Topics = TOPICS, markers: Sequence[str] = FINANCIAL_MARKERS) -> DataFrame:
-    """Every distinct page with its ``topics`` in alphabetical order; null unless it shows a marker and some topic.
+def _with_topic_bits(pages: DataFrame, topics: Topics, markers: Sequence[str]) -> DataFrame:
+    """Reduce each text, where it is read, to ``bits``: one per topic in alphabetical order, none without a marker."""
+    bits = (f"if({matches('lowered', *topics[name])}, {1 << bit}L, 0L)" for bit, name in enumerate(sorted(topics)))
+    return derive(pages, lowered="lower(text)", bits=f"if({matches('lowered', *markers)}, {' + '.join(bits)}, 0L)")
 
-    Each text is reduced to one bit per topic where it is read, so merging repeated pages shuffles no text.
-    """
-    numbered = list(enumerate(sorted(topics)))
-    bits = " + ".join(f"if({matches('lowered', *topics[name])}, {1 << bit}L, 0L)" for bit, name in numbered)
-    tagged = derive(pages, lowered="lower(text)", bits=f"if({matches('lowered', *markers)}, {bits}, 0L)")
-    names = (f"if(bit_get(max(bits), {bit}) = 1, {quote(name)}, NULL)" for bit, name in numbered)
-    return aggregate(tagged, _PAGE_KEY, topics=join_present(", ", *names))
 
+def _topic_names(topics: Topics) -> str:
+    names = (f"if(bit_get(bits, {bit}) = 1, {quote(name)}, NULL)" for bit, name in enumerate(sorted(topics)))
+    return join_present(", ", *names)
 
-def narrow_pages(tagged: DataFrame, full_dump_below: int = FULL_DUMP_BELOW) -> DataFrame:
-    """Keep the tagged pages that match or adjoin a match, as tables run over page breaks; or all, if those are few.
+
+def tag_pages(pages: DataFrame, topics: Topics = TOPICS, markers: Sequence[str] = FINANCIAL_MARKERS) -> DataFrame:
+    """The distinct pages that show both a marker and some topic, with their ``topics`` in alphabetical order."""
+    distinct = aggregate(_with_topic_bits(pages, topics, markers), _PAGE_KEY, bits="max(bits)")
+    return project(distinct.where("bits > 0"), *_PAGE_KEY, topics=_topic_names(topics))
+
+
+def narrow_pages(
+    pages: DataFrame,
+    full_dump_below: int = FULL_DUMP_BELOW,
+    topics: Topics = TOPICS,
+    markers: Sequence[str] = FINANCIAL_MARKERS,
+) -> DataFrame:
+    """Keep the pages that have a topic or adjoin one that has, as tables run over page breaks; all, if those are few.
 
     A match marks its neighbours' page numbers and marks are merged by page, so no task holds a whole document.
     """
-    reach = "if(topics IS NULL, array(0L), array(-1L, 0L, 1L))"
-    marks = project(
-        derive(tagged, step=f"explode({reach})"), "doc_path", "step", "topics", marked_page="page_no + step"
-    )
+    reach = "if(bits > 0, array(-1L, 0L, 1L), array(0L))"
     merged = aggregate(
-        marks,
-        ["doc_path", "marked_page"],
+        derive(_with_topic_bits(pages, topics, markers), step=f"explode({reach})"),
+        ["doc_path", "page_no + step AS marked_page"],
         is_present="bool_or(step = 0)",
-        is_relevant="bool_or(topics IS NOT NULL)",
-        topics="max(if(step = 0, topics, NULL))",
+        is_relevant="bool_or(bits > 0)",
+        bits="max(if(step = 0, bits, 0L))",
     )
     present = materialize(merged.where("is_present"))
     counts = aggregate(present, ["doc_path"], relevant_pages="count_if(is_relevant)")
-    roles = {
-        f"relevant_pages < {full_dump_below}": "'full_dump'",
-        "topics IS NOT NULL": "'matched'",
-        "is_relevant": "'context'",
-    }
+    roles = {f"relevant_pages < {full_dump_below}": "'full_dump'", "bits > 0": "'matched'", "is_relevant": "'context'"}
     return project(
         salted_join(present, counts, ["doc_path"], spread_by="marked_page"),
         "doc_path",
         "int(marked_page) AS page_no",
         f"{case(roles)} AS page_role",
-        "topics",
+        f"{_topic_names(topics)} AS topics",
         "relevant_pages",
     ).where("page_role IS NOT NULL")
 
@@ -115,10 +118,10 @@ def excerpt_pages(pages: DataFrame, documents: DataFrame, full_dump_below: int)
     bucket = f"pmod(xxhash64(doc_path), {_PATH_BUCKETS})"
     wanted_buckets = F.broadcast(project(documents, bucket=bucket).distinct())
     likely = derive(pages, bucket=bucket).join(wanted_buckets, "bucket", "left_semi").drop("bucket")
-    narrowed = narrow_pages(tag_pages(likely), full_dump_below)
+    narrowed = narrow_pages(likely, full_dump_below)
     kept = salted_join(narrowed, documents.selectExpr("doc_path"), ["doc_path"], spread_by="page_no")
-    # The hint keeps Spark from sorting the texts, or from broadcasting them because their files are small.
-    return likely.join(kept.hint("shuffle_hash"), list(_PAGE_KEY)).distinct()
+    # Texts compress so well that, without the hint, Spark might broadcast them for the small size of their files.
+    return likely.join(kept.hint("merge"), list(_PAGE_KEY)).distinct()
 
 
 def assemble_excerpts(documents: DataFrame, kept: DataFrame) -> DataFrame:

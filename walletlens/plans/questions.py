@@ -6,7 +6,7 @@ from walletlens.functions.frames import project, stack
 from walletlens.operators import answers, open_questions
 from walletlens.operators.anomalies import FINDING_SCHEMA, detect_anomalies
 from walletlens.operators.intents import label_intents
-from walletlens.operators.linking import ClientNames
+from walletlens.operators.linking import NameIndex
 from walletlens.operators.spend import active_clients
 from walletlens.operators.wallet import BENCHMARK_SCHEMA
 from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL, build_model, publish_anomalies
@@ -21,10 +21,14 @@ ANSWERS = "questions/answers"
 ESCALATED = "questions/escalated"
 
 
-def client_names(inputs: Inputs) -> ClientNames:
+def client_names(inputs: Inputs) -> NameIndex:
     """The names that questions may mention: the current clients or, without any, those with recent spend."""
-    names = ClientNames(current_clients(inputs))
-    return ClientNames(active_clients(inputs.ledgers())) if names.is_empty() else names
+    return _index(current_clients(inputs), otherwise=active_clients(inputs.ledgers()))
+
+
+def _index(clients: DataFrame, otherwise: DataFrame) -> NameIndex:
+    names = NameIndex(clients)
+    return NameIndex(otherwise) if names.is_empty() else names
 
 
 def _answer(asked: DataFrame, store: Store) -> DataFrame:
@@ -32,14 +36,11 @@ def _answer(asked: DataFrame, store: Store) -> DataFrame:
     model = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
     findings = store.read_or_empty(ANOMALIES, FINDING_SCHEMA)
     clients = load_gold(store).selectExpr("entity_name").distinct()
-
-    def label() -> DataFrame:
-        names = ClientNames(clients)
-        if names.is_empty():
-            names = ClientNames(model.selectExpr("entity_name").distinct())
-        return materialize(label_intents(names.link(asked)))
-
-    labelled, predictions = together(store.spark, label, lambda: materialize(stored_predictions(store)))
+    labelled, predictions = together(
+        store.spark,
+        lambda: materialize(label_intents(_index(clients, otherwise=model).link(asked))),
+        lambda: materialize(stored_predictions(store)),
+    )
     unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
     answered, _ = together(
         store.spark,
@@ -87,5 +88,5 @@ def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
         return materialize(project(labelled.where("intent = 'unmatched'"), "question_id", "text"))
 
     asked, (predictions, model) = together(spark, escalated, lambda: both_estimates(inputs))
-    names = ClientNames(stack(rows.selectExpr("entity_name") for rows in (predictions, model)).distinct())
+    names = NameIndex(stack(rows.selectExpr("entity_name") for rows in (predictions, model)))
     return open_questions.answer_open_questions(asked, names, predictions, model, detect_anomalies(model))

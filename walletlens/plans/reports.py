@@ -71,12 +71,12 @@ def report_selection(spark: SparkSession, source: Source) -> DataFrame:
 
 def page_topics(spark: SparkSession, source: Source) -> DataFrame:
     """List the pages that show a financial marker and a topic phrase, with their topics."""
-    return report_pages.tag_pages(_page_texts(Inputs(spark, source))).where("topics IS NOT NULL")
+    return report_pages.tag_pages(_page_texts(Inputs(spark, source)))
 
 
 def narrowed_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Narrow every document to its matching pages and their neighbours, or keep it whole if too few remain."""
-    return report_pages.narrow_pages(report_pages.tag_pages(_page_texts(Inputs(spark, source))))
+    return report_pages.narrow_pages(_page_texts(Inputs(spark, source)))
 
 
 def current_report_extraction(
