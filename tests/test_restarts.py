@@ -9,7 +9,7 @@ from tests.builders import RATES, deliver, instrument, payment, record, table, t
 from tests.comparison import assert_matches_sql, assert_same_rows
 from walletlens.domain import TRANSACTIONAL
 from walletlens.plans import benchmark, incremental, layers, models, refresh
-from walletlens.plans.financials import load_panel
+from walletlens.plans.financials import MODELLING_PANEL, financial_panel, load_panel
 from walletlens.plans.sql import load_statement
 from walletlens.sources.inputs import MissingInputError
 from walletlens.sources.store import Store
@@ -93,6 +93,21 @@ def test_an_older_record_never_replaces_a_newer_one(spark, tmp_path):
     assert apply("replayed", record(5, revenue=1.0)) == [(7, None, "untouched", None)]
 
 
+def test_a_record_replaces_a_backfilled_year_in_the_panel_and_its_modelling_copy(spark, tmp_path):
+    source = deliver(
+        tmp_path / "in",
+        company_registry=[{"canonical": "Acme", "entity_name": "Acme", "source_unchanged": True}],
+        current_extracts=[{"folder": "Acme"}],
+        fx_rates=RATES,
+    )
+    output = str(tmp_path / "out")
+    assert values(financial_panel(spark, source, output), "backfilled") == [True]
+
+    deliver(tmp_path / "in", figure_records=[record(fiscal_year=2025, revenue=3.0)])
+    assert values(incremental.apply_figure_delivery(spark, source, output), "change_kind") == ["replaced"]
+    assert values(Store(spark, output).read(MODELLING_PANEL), "revenue_zar_m", "backfilled") == [(3.0, False)]
+
+
 def test_the_full_build_resumes_after_its_finished_stages(spark, small_tables, tmp_path):
     output = tmp_path / "out"
     with stopped_before(models.MODELS):
@@ -155,6 +170,9 @@ def test_a_stopped_benchmark_refresh_still_shows_the_movement(spark, tmp_path):
     output = str(tmp_path / "out")
     refresh.build_benchmark(spark, [deliver(tmp_path / "ledgers", **ledgers), figures], output)
 
+    unsized_abroad = "pillar = '3' AND rule = 'wallet_unavailable'"
+    assert values(benchmark.scan_stored_model(spark, output).where(unsized_abroad), "entity_name") == ["Acme", "Bolt"]
+
     deliver(tmp_path / "figures", figure_records=[record(canonical="Bolt", fiscal_year=2025, foreign_revenue_pct=50.0)])
     with stopped_before(benchmark.RANKING_EXPORT):
         refresh.refresh_benchmark(spark, figures, output)
@@ -163,3 +181,4 @@ def test_a_stopped_benchmark_refresh_still_shows_the_movement(spark, tmp_path):
         ("Acme", 9.0, 9.0, -1),
         ("Bolt", 12.0, 8.0, 1),
     ]
+    assert values(Store(spark, output).read(benchmark.ANOMALIES).where(unsized_abroad), "entity_name") == ["Acme"]

@@ -14,7 +14,7 @@ from walletlens.functions.sql import case
 from walletlens.operators import financials, gold
 from walletlens.operators.cleaning import silver_columns, with_fingerprint
 from walletlens.plans import layers
-from walletlens.plans.financials import PANEL, load_panel
+from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -124,4 +124,6 @@ def apply_figure_delivery(spark: SparkSession, source: Source, output: str) -> D
     inputs, store = Inputs(spark, source), Store(spark, output)
     before = load_panel(store) if store.has(PANEL) else None
     after = upsert_panel(store, inputs["figure_records"], inputs["company_registry"], inputs["fx_rates"])
+    if store.has(MODELLING_PANEL):
+        store.replace(MODELLING_PANEL, financials.modelling_view(after))
     return panel_changes(after.limit(0) if before is None else before, after)

@@ -1,13 +1,15 @@
 """The end-to-end jobs: a full build, and a refresh for each of the two ways in which new data arrives."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import LEDGERS
+from walletlens.domain import LEDGERS, TRAILING_YEAR, Period
 from walletlens.functions.frames import flag_presence, project
 from walletlens.operators import fiscal, gold, scoring, spend, wallet
 from walletlens.operators.training import training_set
 from walletlens.plans import financials, layers
-from walletlens.plans.benchmark import RANKING, RANKING_EXPORT, WALLET_MODEL
+from walletlens.plans.benchmark import ANOMALIES, RANKING, RANKING_EXPORT, WALLET_MODEL, publish_anomalies
 from walletlens.plans.models import MODELS, TRAINING_ROWS, publish_tuned_models, stored_predictions
 from walletlens.plans.reports import publish_yearly_excerpts
 from walletlens.plans.spend import SPEND
@@ -79,17 +81,25 @@ def refresh_predictions(spark: SparkSession, source: Source, models: str, output
 
 
 def _publish_ranking(store: Store, figures: DataFrame, panel: DataFrame) -> DataFrame:
-    """Replace the wallet model, the ranking and its export, using the stored spend."""
+    """Replace the wallet model, the ranking and its export, using the stored spend; also any stored anomalies."""
     model = wallet.wallet_model(spend.pillar_spend_wide(store.read(SPEND)), figures, panel)
     ranking = wallet.opportunity_ranking(store.replace(WALLET_MODEL, model, counts=wallet.COVERAGE_COUNTS))
     together(store.spark, lambda: store.replace(RANKING, ranking), lambda: store.export_csv(RANKING_EXPORT, ranking))
+    if store.has(ANOMALIES):
+        publish_anomalies(store)
     return ranking
 
 
-def build_benchmark(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the spend, the wallet model and the ranking, which ``refresh_benchmark`` later builds on."""
+def build_benchmark(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    first_day: date = TRAILING_YEAR.first_day,
+    last_day: date = TRAILING_YEAR.last_day,
+) -> DataFrame:
+    """Store the spend between the two days, the wallet model and the ranking, for ``refresh_benchmark`` to build on."""
     inputs, store = Inputs(spark, source), Store(spark, output)
-    store.replace(SPEND, spend.pillar_spend_long(inputs.ledgers()))
+    store.replace(SPEND, spend.pillar_spend_long(inputs.ledgers(), Period(first_day, last_day)))
     return _publish_ranking(store, financials.current_figures(inputs), financials.reported_panel(inputs))
 
 
