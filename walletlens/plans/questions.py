@@ -26,6 +26,10 @@ def client_names(inputs: Inputs) -> NameIndex:
     return _index(current_clients(inputs), otherwise=active_clients(inputs.ledgers()))
 
 
+def _asked(inputs: Inputs) -> DataFrame:
+    return inputs.spread("banker_questions", "question_id")
+
+
 def _index(clients: DataFrame, otherwise: DataFrame) -> NameIndex:
     names = NameIndex(clients)
     return NameIndex(otherwise) if names.is_empty() else names
@@ -53,13 +57,13 @@ def _answer(asked: DataFrame, store: Store) -> DataFrame:
 def link_question_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Find which client of the portfolio each question is about."""
     inputs = Inputs(spark, source)
-    return client_names(inputs).link(inputs["banker_questions"]).drop("text")
+    return client_names(inputs).link(_asked(inputs)).drop("text")
 
 
 def label_question_intents(spark: SparkSession, source: Source) -> DataFrame:
     """Label every question with its client and intent, and with how many results it asks for."""
     inputs = Inputs(spark, source)
-    return label_intents(client_names(inputs).link(inputs["banker_questions"])).drop("text")
+    return label_intents(client_names(inputs).link(_asked(inputs))).drop("text")
 
 
 def answer_questions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -71,12 +75,12 @@ def answer_questions(spark: SparkSession, source: Source, output: str | None = N
         publish_anomalies(store)
 
     together(spark, lambda: publish_gold_and_models(inputs, store), publish_top_down)
-    return _answer(inputs["banker_questions"], store)
+    return _answer(_asked(inputs), store)
 
 
 def answer_from_stored(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Answer the questions of ``source`` from the tables in ``output``, where only gold and models must exist."""
-    return _answer(Inputs(spark, source)["banker_questions"], Store(spark, output))
+    return _answer(_asked(Inputs(spark, source)), Store(spark, output))
 
 
 def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
@@ -84,7 +88,7 @@ def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
     inputs = Inputs(spark, source)
 
     def escalated() -> DataFrame:
-        labelled = label_intents(client_names(inputs).link(inputs["banker_questions"]))
+        labelled = label_intents(client_names(inputs).link(_asked(inputs)))
         return materialize(project(labelled.where("intent = 'unmatched'"), "question_id", "text"))
 
     asked, (predictions, model) = together(spark, escalated, lambda: both_estimates(inputs))
