@@ -66,7 +66,9 @@ def deliver(folder: Path, **inputs: Iterable[Mapping | Sequence]) -> str:
     for name, rows in inputs.items():
         files = folder / f"{name}.parquet"
         files.mkdir(parents=True, exist_ok=True)
-        parquet.write_table(_arrow(ddl(SCHEMAS[name]), rows), files / f"{uuid.uuid4().hex}.parquet")
+        # Written under a hidden name first, so that a running stream never sees half a file.
+        parquet.write_table(_arrow(ddl(SCHEMAS[name]), rows), files / "_landing")
+        (files / "_landing").rename(files / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

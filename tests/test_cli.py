@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import deliver, payment, values
+from tests.builders import deliver, instrument, payment, values
 from walletlens.cli import jobs, main
 from walletlens.sources.store import Store
 
@@ -19,6 +19,14 @@ def test_a_job_runs_with_its_parameters_as_options(spark, tmp_path, capsys):
     assert values(Store(spark, str(tmp_path / "saved")).read("pillar_spend_long"), "internal_spend_zar") == [10.0]
 
 
+def test_a_stream_takes_its_ledger_and_pace_as_options(spark, tmp_path):
+    for amount in (1.0, 2.0):
+        source = deliver(tmp_path / "in", trade_ledger=[instrument(value_zar=amount)])
+    output = str(tmp_path / "out")
+    main(["stream_silver_ingest", "--source", source, "--output", output, "--ledger=trade", "--files-per-batch=1"])
+    assert [version.label for version in Store(spark, output).versions("silver/trade")] == ["batch-0", "batch-1"]
+
+
 def test_a_missing_input_ends_with_a_plain_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["cleaning_audit", "--source", str(tmp_path)])

@@ -1,5 +1,7 @@
 """The streaming jobs across batches, restarts and a batch that is replayed after a crash."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -9,6 +11,7 @@ from walletlens.plans.models import publish_fitted_models
 from walletlens.sources import csv_files
 from walletlens.sources.store import Store
 from walletlens.streaming import ledgers, questions
+from walletlens.streaming.runner import Pace
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +69,24 @@ def test_a_stream_without_any_file_leaves_an_empty_table(spark, tmp_path):
     assert ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()
 
 
+def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    source = deliver(tmp_path / "in", transactional_ledger=[payment()])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ledgers.stream_silver_ingest, spark, source, tmp_path / "out", pace=Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                deliver(tmp_path / "in", transactional_ledger=[payment(), payment(amount_zar=1.0)])
+                # The first wait may be ended by a look at the folder that began before the file landed.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert values(job.result(), "amount_zar") == [1.0, 10.0]
+
+
 def test_spend_counts_copies_in_another_currency_case_once(replay):
     first = {"transactional_ledger": [payment()], "trade_ledger": [instrument()], "cross_border_ledger": []}
     second = {"transactional_ledger": [payment(currency="zar"), payment(memo="other"), payment(date=LAST_YEAR)]}
