@@ -10,6 +10,13 @@ from walletlens.functions.sql import array, struct
 
 SALTS = 8
 
+# The most keys that ``join_totals`` broadcasts. Any other key then holds less than one part in this many of the rows.
+HOT_KEYS = 10_000
+_HARMLESS_ROWS = 100
+
+# The most hash slots that ``prefilter`` broadcasts.
+PREFILTER_SLOTS = 1 << 22
+
 
 def named(**formulas: str) -> list[Column]:
     """The formulas as columns with these names."""
@@ -79,6 +86,26 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to one narrow row per key, whose column ``size`` tells how many of the rows have that key.
+
+    Rows of the largest keys meet theirs through a broadcast of at most ``HOT_KEYS`` rows, and rows with a null key
+    meet nothing, so neither is shuffled. Both inputs are read twice. ``how`` is ``inner`` or ``left``.
+    """
+    largest = totals.where(f"{size} > {_HARMLESS_ROWS}").orderBy(F.desc(size), *keys).limit(HOT_KEYS)
+    marked = rows.join(F.broadcast(largest), list(keys), "left")
+    settled = " OR ".join([f"{size} IS NOT NULL", *(f"{key} IS NULL" for key in keys if how == "left")])
+    others = marked.where(f"NOT ({settled})").select(*rows.columns).join(totals, list(keys), how)
+    return marked.where(settled).unionByName(others)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not wanted, and none whose key is; an exact join follows."""
+    slot = f"pmod(hash({key}), {PREFILTER_SLOTS})"
+    slots = F.broadcast(project(wanted, _slot=slot).distinct())
+    return derive(rows, _slot=slot).join(slots, "_slot", "semi").drop("_slot")
+
+
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Append the boolean column ``flag``: whether the row's ``keys`` occur in ``others``."""
     present = project(others, *keys, **{flag: "true"}).distinct()

@@ -6,8 +6,10 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these settings; they only make the jobs faster or tidier.
@@ -96,3 +98,16 @@ def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """``materialize`` several independent frames side by side."""
     return together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers, whether or not it is installed on their machines."""
+    archive = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{__package__}.zip"
+    package = Path(__file__).parent
+    if archive.exists() or not package.is_dir():
+        return
+    archive.parent.mkdir(exist_ok=True)
+    with ZipFile(archive, "w", strict_timestamps=False) as bundle:
+        for module in package.rglob("*.py"):
+            bundle.write(module, module.relative_to(package.parent))
+    spark.sparkContext.addPyFile(archive.as_uri())
