@@ -2,18 +2,16 @@
 
 import json
 import logging
-import zlib
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.builders import deliver, frame, payment, table, text_of, values
-from walletlens.plans.reports import decode_report_pdfs
+from walletlens.plans.reports import list_report_files
 from walletlens.sources import store as store_module
 from walletlens.sources.csv_files import read_csv
 from walletlens.sources.inputs import Inputs, MissingInputError
-from walletlens.sources.pdf_text import plain_page_texts
 from walletlens.sources.schemas import MissingColumnsError
 from walletlens.sources.store import Store
 
@@ -92,47 +90,13 @@ def test_notes_are_read_from_markdown_files(spark, tmp_path):
     ]
 
 
-def two_page_pdf() -> bytes:
-    """A hand-written PDF whose page tree lists its pages in another order than the file does."""
-    packed = zlib.compress(rb"BT /F 9 Tf 0 0 Td (Caf\351 \(net\)) Tj 0 -20 Td [(Re) 5 (venue)] TJ ET")
-    plain = b"BT /F 9 Tf 0 0 Td (Last) Tj ET"
-    font = b"<< /Font << /F << /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >> >> >>"
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Kids [4 0 R 3 0 R] /Count 2 /MediaBox [0 0 99 99] /Resources %b >>" % font,
-        b"<< /Type /Page /Parent 2 0 R /Contents 5 0 R >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents [6 0 R] >>",
-        b"<< /Length %d >>\nstream\n%b\nendstream" % (len(plain), plain),
-        b"<< /Length %d /Filter /FlateDecode >>\nstream\n%b\nendstream" % (len(packed), packed),
+def test_report_files_are_listed_from_their_folders(spark, tmp_path):
+    for name in ("reports-2024/acme sa/AFS 100% #2.pdf", "reports/acme/notes.txt", "reports/_extracted/copy.pdf"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("made up")
+    assert values(list_report_files(spark, str(tmp_path)), "doc_path", "target_year", "is_statement", "size_bytes") == [
+        ("reports-2024/acme sa/AFS 100% #2.pdf", 2024, True, 7)
     ]
-    content, index = b"%PDF-1.4\n", b"xref\n0 7\n0000000000 65535 f \n"
-    for number, body in enumerate(objects, start=1):
-        index += b"%010d 00000 n \n" % len(content)
-        content += b"%d 0 obj\n%b\nendobj\n" % (number, body)
-    return content + index + b"trailer\n<< /Size 7 /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % len(content)
-
-
-def test_pdfs_become_pages_and_a_broken_one_is_reported(spark, tmp_path):
-    folder = tmp_path / "report_pages" / "reports" / "acme sa"
-    folder.mkdir(parents=True)
-    (folder / "AFS 100% #2.pdf").write_bytes(two_page_pdf())
-    (folder / "notes.txt").write_text("not a report")
-    pages = [
-        ("reports/acme sa/AFS 100% #2.pdf", 1, "Café (net)\nRevenue"),
-        ("reports/acme sa/AFS 100% #2.pdf", 2, "Last"),
-    ]
-    assert values(Inputs(spark, str(tmp_path))["report_pages"]) == pages
-
-    # Cut short on purpose, as a download that broke off would be.
-    (folder / "broken.pdf").write_bytes(two_page_pdf()[:200])
-    decoded = decode_report_pdfs(spark, str(tmp_path / "report_pages"))
-    assert values(decoded.where("error IS NULL").drop("error")) == pages
-    assert values(decoded.where("error IS NOT NULL"), "doc_path") == ["reports/acme sa/broken.pdf"]
-
-
-def test_a_pdf_with_composite_fonts_is_refused_rather_than_misread():
-    with pytest.raises(ValueError, match="needs pypdf"):
-        plain_page_texts(two_page_pdf().replace(b"/Type1", b"/Type0"))
 
 
 @pytest.fixture

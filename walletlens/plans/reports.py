@@ -10,7 +10,6 @@ from walletlens.sources import pdf_files
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
-DECODED_PAGES = "library/pages"
 CURRENT_EXCERPTS = "excerpts/current"
 YEARLY_EXCERPTS = "excerpts/yearly"
 UNMAPPED_FOLDERS = "excerpts/unmapped_folders"
@@ -51,12 +50,9 @@ def publish_yearly_excerpts(inputs: Inputs, store: Store, text_files: bool = Fal
     return excerpts
 
 
-def decode_report_pdfs(spark: SparkSession, library: str, output: str | None = None) -> DataFrame:
-    """Store one row of text per page of every PDF below the folder ``library``; an unreadable file gets its error."""
-    pages = pdf_files.decode_pages(pdf_files.list_pdf_files(spark, library))
-    return Store(spark, output).replace(
-        DECODED_PAGES, pages, counts={"pages": "count(page_no)", "unreadable_files": "count(error)"}
-    )
+def list_report_files(spark: SparkSession, library: str) -> DataFrame:
+    """Classify the PDF files below the folder ``library`` by their names, to see which are worth decoding."""
+    return report_files.classify_report_files(pdf_files.list_pdf_files(spark, library))
 
 
 def report_catalog(spark: SparkSession, source: Source) -> DataFrame:

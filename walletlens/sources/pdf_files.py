@@ -1,22 +1,14 @@
-"""A folder tree of PDF files as a table of pages."""
+"""A folder tree of PDF files as a table of paths."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import project
-from walletlens.session import default_settings, spool
-from walletlens.sources import pdf_text
+from walletlens.session import default_settings
 from walletlens.sources.files import Location
 
-# Sends the helper along with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(pdf_text)
-
 
 def list_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_path``, relative to the folder, and ``content`` of every PDF below it. Content is read only if selected.
+    """``doc_path``, relative to the folder, and ``size_bytes`` of every PDF below it. No file is opened.
 
     Names that start with ``_`` or ``.``, such as the working folder ``_extracted``, are hidden from Spark and left out.
     """
@@ -24,29 +16,5 @@ def list_pdf_files(spark: SparkSession, folder: str) -> DataFrame:
     listing_tasks = str(2 * spark.sparkContext.defaultParallelism)
     with default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
         files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.[pP][dD][fF]")
-    return project(files, f"substring(path, {len(Location(spark, folder).qualified()) + 2}) AS doc_path", "content")
-
-
-def decode_pages(files: DataFrame) -> DataFrame:
-    """One row per page with its ``text``. A file that cannot be read gives one row with the ``error`` instead."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"doc_path": pa.string(), "page_no": pa.int32(), "text": pa.string(), "error": pa.string()})
-        for batch in batches:
-            for path, content in zip(batch["doc_path"].to_pylist(), batch["content"]):
-                try:
-                    texts = enumerate(pdf_text.page_texts(content.as_py()), start=1)
-                    pages = [{"doc_path": path, "page_no": page_no, "text": text} for page_no, text in texts]
-                except Exception as error:
-                    pages = [{"doc_path": path, "error": f"{type(error).__name__}: {error}"}]
-                yield pa.RecordBatch.from_pylist(pages, schema)
-
-    return files.mapInArrow(decode, "doc_path string, page_no int, text string, error string")
-
-
-def read_report_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages of all PDFs below the folder, decoded once. An unreadable file is an error that names it."""
-    decoded = spool(decode_pages(list_pdf_files(spark, folder)))
-    if unreadable := decoded.where("error IS NOT NULL").first():
-        raise ValueError(f"cannot read {unreadable.doc_path} in {folder}: {unreadable.error}")
-    return decoded.drop("error")
+    relative_path = f"substring(path, {len(Location(spark, folder).qualified()) + 2})"
+    return project(files, doc_path=relative_path, size_bytes="length")
