@@ -133,7 +133,7 @@ def _screen(tile: pa.RecordBatch, tolerance: int) -> tuple[np.ndarray, np.ndarra
         tile[name].to_numpy(zero_copy_only=False) for name in ("node", "is_host", "in_majority", "component", "block")
     )
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-    sketches = matrix(tile["sketch"])
+    sketches = matrix(tile["sketch"]).view(np.uint64)
     close = np.bitwise_count(sketches[guests, None] ^ sketches[hosts]).sum(axis=2) <= tolerance
     # Two outsiders are each other's guests, and one direction is enough.
     close &= in_majority[hosts] | (components[hosts] < components[guests, None])
