@@ -55,7 +55,7 @@ class Block(NamedTuple):
 def text_blocks(html: str) -> list[Block]:
     """The visible blocks of a page that are not blank, in page order."""
     page, position = _Flattener(), 0
-    html = _ENDLESS_REFERENCE.sub("�", html)
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.write(html[position : markup.start()])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -68,24 +69,26 @@ class Tree:
 
 
 def fit_tree(
-    features: np.ndarray, targets: np.ndarray, depth: int, min_leaf: int = 1, columns: Sequence[int] | None = None
+    features: np.ndarray, targets: np.ndarray, tiers: Sequence[Sequence[int]], depth: int, min_leaf: int = 1
 ) -> Tree:
-    """A least-squares tree that splits on the given columns, or on all. For 0/1 targets that is the Gini criterion."""
+    """A least-squares tree; for 0/1 targets that is the Gini criterion.
+
+    A node is split on the best of the columns in the first of the ``tiers`` in which any column helps.
+    """
     mean = float(targets.mean()) if len(targets) else 0.0
     if depth == 0 or len(targets) < 2 * min_leaf:
         return Tree(mean)
-    candidates = range(features.shape[1]) if columns is None else columns
-    splits = {int(column): _best_split(features[:, column], targets - mean, min_leaf) for column in candidates}
-    column = max(splits, key=lambda candidate: splits[candidate][0])
-    gain, threshold = splits[column]
-    if gain < 1e-9:
-        return Tree(mean)
 
-    branches = []
-    for condition in (Condition(column, False, threshold), Condition(column, True, threshold)):
+    def branch(condition: Condition) -> tuple[Condition, Tree]:
         rows = condition.holds(features)
-        branches.append((condition, fit_tree(features[rows], targets[rows], depth - 1, min_leaf, columns)))
-    return Tree(mean, tuple(branches))
+        return condition, fit_tree(features[rows], targets[rows], tiers, depth - 1, min_leaf)
+
+    for columns in tiers:
+        splits = [(*_best_split(features[:, column], targets - mean, min_leaf), int(column)) for column in columns]
+        gain, threshold, column = max(splits, key=itemgetter(0))
+        if gain > 0:
+            return Tree(mean, tuple(branch(Condition(column, above, threshold)) for above in (False, True)))
+    return Tree(mean)
 
 
 def _best_split(values: np.ndarray, deviations: np.ndarray, min_leaf: int) -> tuple[float, float]:

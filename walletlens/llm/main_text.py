@@ -19,10 +19,9 @@ from walletlens.llm.batches import apply_in_slices, whole_text
 from walletlens.llm.html_blocks import ARTICLE, FURNITURE, Block, text_blocks
 from walletlens.llm.learning import Tree, fit_tree
 
+MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article")
 FEATURES = (
-    "in_furniture",
-    "in_article",
-    "beside_article",
+    *MARKUP_FEATURES,
     "is_heading",
     "link_density",
     "words",
@@ -39,11 +38,15 @@ def starter_labels() -> pa.Table:
         return pyarrow.csv.read_csv(table)
 
 
-def fit_block_tree(labelled: pa.Table, depth: int = 8) -> Tree:
-    """Learn from a small table with the blocks of each ``page`` in order: the fields of ``Block``, and ``is_main``."""
+def fit_block_tree(labelled: pa.Table, depth: int = 10) -> Tree:
+    """Learn from a small table with the blocks of each ``page`` in order: the fields of ``Block``, and ``is_main``.
+
+    The tree asks about the markup first, so that what holds for bare pages is not applied to marked ones.
+    """
     by_page = groupby(labelled.to_pylist(), itemgetter("page"))
     pages = [[Block(*(row[field] for field in Block._fields)) for row in rows] for _, rows in by_page]
-    return fit_tree(block_features(pages), labelled["is_main"].to_numpy().astype(np.float64), depth)
+    tiers = [range(len(MARKUP_FEATURES)), range(len(MARKUP_FEATURES), len(FEATURES))]
+    return fit_tree(block_features(pages), labelled["is_main"].to_numpy().astype(np.float64), tiers, depth)
 
 
 def main_text(html: Column | str, tree: Tree) -> Column:

@@ -119,7 +119,7 @@ def _candidate_rules(features: np.ndarray, targets: np.ndarray, trees: int, dept
     for _ in range(trees):
         rows = random.random(len(targets)) < 0.5
         columns = random.permutation(len(STATISTICS))[: len(STATISTICS) // 2]
-        tree = fit_tree(features[rows], residuals[rows], depth, 1 + len(targets) // 1000, columns)
+        tree = fit_tree(features[rows], residuals[rows], [columns], depth, min_leaf=1 + len(targets) // 1000)
         residuals -= _BOOSTING_RATE * tree.predict(features)
         for path in tree.paths():
             rules[tuple(sorted(path))] = np.logical_and.reduce([condition.holds(features) for condition in path])
