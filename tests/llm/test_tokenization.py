@@ -95,10 +95,9 @@ def test_the_prefix_scan_equals_a_sequential_run_of_a_machine_that_never_forgets
     assert ScanTransducer(sums_modulo_five, sums_modulo_five).run(symbols).tolist() == (symbols.cumsum() % 5).tolist()
 
 
-def test_slices_hold_every_value_whole_and_in_order(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
+def test_slices_hold_every_value_whole_and_in_order():
     texts = ["", "abc", "a very long one", "", "", "de", "f", ""]
-    parts = [part.to_pylist() for part in batches.slices(pa.array(texts))]
+    parts = [part.to_pylist() for part in batches.slices(pa.array(texts), 4)]
     assert len(parts) > 2 and sum(parts, []) == texts
 
 

@@ -29,10 +29,10 @@ def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, re
     return F.arrow_udf(apply, return_type)(values)
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a string or binary array, each of about ``SLICE_BYTES``. No value is cut."""
+def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a string or binary array, each of about ``size`` bytes. No value is cut."""
     _, offsets = flat_bytes(values)
-    cuts = np.searchsorted(offsets, np.arange(SLICE_BYTES, offsets[-1], SLICE_BYTES))
+    cuts = np.searchsorted(offsets, np.arange(size, offsets[-1], size))
     for start, end in pairwise(np.unique([0, *cuts, len(values)])):
         yield values[start:end]
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, slices, whole_text
+from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, cut_bytes, flat_bytes, slices, whole_text
 from walletlens.llm.learning import labelled_sample, logistic, prior_margin
 from walletlens.llm.words import odd_constants, plain_words, tally
 
@@ -111,14 +111,19 @@ def fit_toxicity(
     """
     sample = labelled_sample(documents, labels, max_examples)
     hashed = sample.withColumn("words", apply_in_slices(_word_hashes, whole_text("text"), "binary"))
-    examples = hashed.drop("text").toArrow().sort_by("doc_id")
-    words, targets = examples["words"].combine_chunks(), examples["label"].to_numpy()
+    examples = hashed.drop("text").toArrow().sort_by("doc_id").combine_chunks()
+    return _fit(examples["words"], examples["label"].to_numpy(), settings)
+
+
+def _fit(words: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     if len(set(targets)) < 2:
         return ToxicityModel(prior_margin(targets), np.zeros(0, np.int64), np.zeros(0))
 
-    leanings = _leanings(words, targets)
+    # Four bytes of a hashed text turn into four features, so its slices are smaller than those of plain texts.
+    parts = [part for chunk in words.chunks for part in slices(chunk, SLICE_BYTES // 8)]
+    leanings = _leanings(parts, targets)
     slots = np.flatnonzero(leanings)
-    vectors = list(_training_vectors(words, leanings))
+    vectors = list(_training_vectors(parts, leanings))
     learner = FtrlProximal(len(slots), prior_margin(targets), settings)
     random = np.random.default_rng(0)
     for _ in range(settings.epochs):
@@ -155,11 +160,11 @@ def _features(words: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.nda
     return owners, slots, np.minimum(1, uses * WORDS_PER_USE / counts[owners])
 
 
-def _leanings(words: pa.Array, targets: np.ndarray) -> np.ndarray:
+def _leanings(parts: list[pa.Array], targets: np.ndarray) -> np.ndarray:
     """The factor by which training scales each slot; 0 for those left out, as are all that only one toxic text has."""
     uses, toxic_texts, first = np.zeros((2, _SLOTS), np.float32), np.zeros(_SLOTS, np.int32), 0
     class_weights = len(targets) / np.bincount(targets)
-    for part in slices(words):
+    for part in parts:
         owners, slots, values = _features(part)
         labels = targets[first + owners]
         np.add.at(uses.ravel(), labels * _SLOTS + slots, (values * class_weights[labels]).astype(np.float32))
@@ -171,11 +176,11 @@ def _leanings(words: pa.Array, targets: np.ndarray) -> np.ndarray:
     return leanings
 
 
-def _training_vectors(words: pa.Array, leanings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _training_vectors(parts: list[pa.Array], leanings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's coordinates and scaled values; the slots that training uses are numbered without gaps."""
     wanted = leanings > 0
     coordinates = np.cumsum(wanted, dtype=np.int32) - 1
-    for part in slices(words):
+    for part in parts:
         owners, slots, values = _features(part, wanted)
         cuts = np.searchsorted(owners, np.arange(1, len(part)))
         yield from zip(np.split(coordinates[slots], cuts), np.split(values.astype(np.float32) * leanings[slots], cuts))
