@@ -1,19 +1,28 @@
-"""Headered CSV files in which text survives unchanged: an empty cell is null and ``""`` is the empty string."""
+"""Headered CSV files in which text survives unchanged: an empty cell is null and ``""`` is the empty string.
+
+Columns are found by name, so their order and further columns do not matter. A missing column, a value of the wrong type
+and a file whose header differs from the others' are errors. NaN means missing and is read as null.
+"""
 
 import csv
+import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from walletlens.functions.frames import empty_frame
+from walletlens.functions.frames import derive, project
+from walletlens.operators.ordering import number_rows
+from walletlens.sources.csv_records import split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
 
-READ_OPTIONS = {
-    "header": "true",
+log = logging.getLogger(__name__)
+
+_PARSE_OPTIONS = {
     "escape": '"',
-    "multiLine": "true",
     # Spark reads an empty cell as this noncharacter and then as null; by default "" would become null as well.
     "nullValue": "\uffff",
-    "enforceSchema": "false",
     "mode": "FAILFAST",
 }
 WRITE_OPTIONS = {
@@ -24,21 +33,63 @@ WRITE_OPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """The first line of the files at a path, and the columns that are wanted from them."""
+
+    path: str
+    first_line: str
+    wanted: Schema
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None) -> "_Layout":
+        """While there is no file, the columns are taken to be in their declared order."""
+        found = spark.read.text(path, lineSep="\n").first()
+        first_line = found.value.removeprefix("\ufeff") if found else ",".join(schema)
+        header = next(csv.reader([first_line]))
+        require_columns(path, header, schema)
+        declared = {**(optional or {}), **schema}
+        return cls(path, first_line, {name: kind for name, kind in declared.items() if name in header})
+
+    @property
+    def columns(self) -> Schema:
+        return {name: self.wanted.get(name, "string") for name in next(csv.reader([self.first_line]))}
+
+    def file_by_file(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """All columns, with each file parsed from its start by one task."""
+        # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
+        line_end = "\r\n" if self.first_line.endswith("\r") else "\n"
+        reader = reader.schema(ddl(self.columns)).options(**_PARSE_OPTIONS)
+        return reader.csv(self.path, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
+
+    def select(self, rows: DataFrame, *keep: str) -> DataFrame:
+        values = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in self.wanted.items())
+        return project(rows, *keep, *values)
+
+
 def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None) -> DataFrame:
     """Read the schema's columns, and those ``optional`` ones that are there, from a file or a folder of files.
 
-    Columns are found by name, so their order and further columns do not matter. A missing column, a value of the
-    wrong type and a file whose header differs from the others' are errors. NaN means missing and is read as null.
+    A large file is read by many tasks, even if its fields hold line breaks.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        return empty_frame(spark, schema)
-    header = next(csv.reader([first_line.value.removeprefix("\ufeff")]))
-    require_columns(path, header, schema)
-
-    wanted = {name: kind for name, kind in {**(optional or {}), **schema}.items() if name in header}
-    reader = spark.read.schema(ddl({name: wanted.get(name, "string") for name in header})).options(**READ_OPTIONS)
-    # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-    line_end = "\r\n" if first_line.value.endswith("\r") else "\n"
-    columns = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in wanted.items())
-    return reader.csv(path, lineSep=line_end).selectExpr(*columns)
+    layout = _Layout.of(spark, path, schema, optional)
+    records = split_records(spark, path, layout.first_line, len(layout.columns))
+    if records is None:
+        log.warning("%s has irregular lines, so each of its files is read by a single task", path)
+        return layout.select(layout.file_by_file(spark.read))
+    parsed = F.from_csv("record", ddl(layout.columns), _PARSE_OPTIONS)
+    # Behind a generator, a record is parsed once however many later filters refer to its fields.
+    return layout.select(records.select(F.inline_outer(F.array(parsed))))
+
+
+def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str, schema: Schema) -> DataFrame:
+    """The same rows as ``read_csv`` gives, from the files that land in a folder."""
+    layout = _Layout.of(spark, path, schema)
+    return layout.select(layout.file_by_file(reader))
+
+
+def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The rows of an export after ``row_no``, their place from 1 over its files in name order."""
+    layout = _Layout(path, ",".join(schema), schema)
+    located = derive(layout.file_by_file(spark.read), _file="_metadata.file_name", _row="monotonically_increasing_id()")
+    return layout.select(number_rows(located, ["_file", "_row"], "row_no"), "row_no")

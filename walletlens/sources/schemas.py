@@ -55,6 +55,8 @@ KEYED_FIGURES = {"currency": "string", **dict.fromkeys(CURRENT_FIGURES, "double"
 
 _BOOKING = {"entity_id": "string", "entity_name": "string", "sector": "string", "date": "date"}
 _FREE_TEXT = {"beneficiary_name": "string", "reference": "string", "memo": "string"}
+_PAGE = {"doc_path": "string", "page_no": "int", "text": "string"}
+_QUESTION = {"question_id": "bigint", "text": "string"}
 
 SCHEMAS: Mapping[str, Schema] = {
     "transactional_ledger": {
@@ -121,9 +123,12 @@ SCHEMAS: Mapping[str, Schema] = {
         "fiscal_year": "int",
         "fiscal_year_end": "string",
     },
-    "report_pages": {"doc_path": "string", "page_no": "int", "text": "string"},
+    "report_pages": _PAGE,
+    "filing_pages": _PAGE,
     "analyst_notes": {"note_id": "bigint", "kind": "string", "text": "string"},
-    "banker_questions": {"question_id": "bigint", "text": "string"},
+    "banker_questions": _QUESTION,
+    "open_questions": _QUESTION,
+    "everyday_words": {"word": "string"},
     "prospects": {
         "prospect_id": "bigint",
         "entity_name": "string",
