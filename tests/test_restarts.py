@@ -2,16 +2,21 @@
 
 import logging
 from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
 from tests.builders import RATES, deliver, instrument, payment, record, table, transfer, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from walletlens.domain import TRANSACTIONAL
+from walletlens.operators.cleaning import LINEAGE
 from walletlens.plans import benchmark, incremental, layers, models, refresh
 from walletlens.plans.financials import MODELLING_PANEL, financial_panel, load_panel
+from walletlens.plans.portfolio import prospect_narratives
+from walletlens.plans.questions import answer_questions
 from walletlens.plans.sql import load_statement
-from walletlens.sources.inputs import MissingInputError
+from walletlens.session import together
+from walletlens.sources.inputs import Inputs, MissingInputError
 from walletlens.sources.store import Store
 
 
@@ -73,8 +78,48 @@ def test_a_stopped_delivery_can_be_applied_again_and_gold_equals_a_rebuild(spark
     ]
     rebuilt = str(tmp_path / "rebuilt")
     assert values(upserted.drop("change_kind")) == values(layers.silver_to_gold(spark, source, rebuilt, silver=output))
-    with pytest.raises(ValueError, match="rebuilt whole"):
-        incremental.apply_ledger_delivery(spark, source, rebuilt, 3)
+
+
+def test_a_delivery_after_a_full_build_equals_a_rebuild_even_if_it_first_came_in_part(spark, small_tables, tmp_path):
+    def ledgers_where(name, condition):
+        for ledger, rows in Inputs(spark, small_tables).ledgers().items():
+            rows.where(condition).write.parquet(str(tmp_path / name / f"{ledger.table}.parquet"))
+        return [str(tmp_path / name), small_tables]
+
+    output = str(tmp_path / "out")
+    refresh.raw_to_portfolio(spark, ledgers_where("built", "date < '2026-05-01'"), output)
+    incremental.apply_ledger_delivery(spark, ledgers_where("partial", "date >= '2026-06-01'"), output, 1)
+    complete = ledgers_where("complete", "date >= '2026-03-01' OR date IS NULL")
+    upserted = incremental.apply_ledger_delivery(spark, complete, output, 1)
+
+    assert_matches_sql(upserted.drop("change_kind"), small_tables, load_statement("silver_to_gold"))
+    rebuilt = layers.build_silver(Inputs(spark, small_tables))
+    for ledger, merged in layers.load_silver(Store(spark, output)).items():
+        assert values(merged.drop(*LINEAGE)) == values(rebuilt[ledger])
+
+
+def test_a_merge_does_not_open_the_files_of_other_months(spark, tmp_path):
+    store, old = Store(spark, str(tmp_path)), payment(date=date(2024, 1, 9))
+    incremental.merge_silver(store, TRANSACTIONAL, table(spark, "transactional_ledger", [old, payment()]), 1)
+    # Spoiled on purpose, so that reading the file would fail.
+    (old_file,) = tmp_path.rglob("booking_month=2024-01/*.parquet")
+    old_file.write_bytes(bytes(old_file.stat().st_size))
+
+    recent = table(spark, "transactional_ledger", [payment(), payment(memo="")])
+    incremental.merge_silver(store, TRANSACTIONAL, recent, 2)
+    assert store.read("silver/transactional", "delivery-2").count() == 1
+
+
+def test_tuned_models_survive_every_job_that_uses_them(spark, small_tables, tmp_path):
+    output = str(tmp_path)
+    refresh.raw_to_portfolio(spark, small_tables, output)
+    model_files = sorted((tmp_path / "models").rglob("*"))
+    jobs = (models.score_prospects, models.prediction_range_check, prospect_narratives, answer_questions)
+    together(spark, *(lambda job=job: job(spark, small_tables, output).collect() for job in jobs))
+
+    tuned = f"SELECT * EXCLUDE (alpha, l1_ratio) FROM ({load_statement('tuned_predictions')})"
+    assert_matches_sql(models.score_portfolio(spark, output), small_tables, tuned)
+    assert sorted((tmp_path / "models").rglob("*")) == model_files
 
 
 def test_an_older_record_never_replaces_a_newer_one(spark, tmp_path):
@@ -115,7 +160,7 @@ def test_the_full_build_resumes_after_its_finished_stages(spark, small_tables, t
     resumed = refresh.raw_to_portfolio(spark, small_tables, str(output))
 
     assert_matches_sql(resumed, small_tables, load_statement("tuned_predictions"))
-    assert [len(list(output.glob(f"{stage}/*/*"))) for stage in ("silver", "gold", "financials")] == [3, 3, 2]
+    assert [len(list(output.glob(f"{stage}/*/*"))) for stage in ("silver", "gold", "financials")] == [3, 4, 2]
     assert_matches_sql(models.train_from_stored(spark, str(output)), small_tables, load_statement("train_share_models"))
 
 

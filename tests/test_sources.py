@@ -1,7 +1,9 @@
 """Reading deliveries in every format, and the store of outputs."""
 
+import csv
 import json
 import logging
+import random
 from datetime import date
 from pathlib import Path
 
@@ -11,9 +13,11 @@ from tests.builders import deliver, frame, payment, table, text_of, values
 from walletlens.plans.reports import list_report_files
 from walletlens.sources import store as store_module
 from walletlens.sources.csv_files import read_csv
+from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, MissingInputError
 from walletlens.sources.schemas import MissingColumnsError
 from walletlens.sources.store import Store
+from walletlens.streaming.runner import append_batch
 
 AWKWARD_TEXTS = [None, "", " padded ", "NULL", 'a "quote", a comma', "C:\\path\\", "a\nb", "a\r\nb", "a\rb", "付款", "#1"]
 
@@ -30,6 +34,40 @@ def test_csv_columns_are_found_by_name_in_a_windows_file(spark, tmp_path):
     assert values(rows) == [("a\r\nb", None), ("plain", 2.0)]
 
 
+def csv_file(folder, notes, line_end="\n"):
+    """Writes the notes, numbered, into one file, and returns its path."""
+    with open(folder / "notes.csv", "w", encoding="utf-8", newline="") as file:
+        writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_STRINGS)
+        writer.writerows([("first", "id", "last"), *((note, n, note) for n, note in enumerate(notes))])
+    return str(folder / "notes.csv")
+
+
+NOTE_COLUMNS = {"id": "int", "first": "string", "last": "string"}
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, caplog, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"})
+    notes = random.Random(1).choices([*AWKWARD_TEXTS, '"\n\n"\n', "long\n" * 500], [*[9] * 12, 1], k=300)
+    rows = read_csv(spark, csv_file(tmp_path, notes, line_end), NOTE_COLUMNS)
+    assert values(rows) == [(n, note, note) for n, note in enumerate(notes)]
+    assert len(set(values(rows, "spark_partition_id()"))) > 5 and "irregular" not in caplog.text
+
+
+def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(spark, tmp_path, caplog):
+    notes = ["pasted:\na,7,b\nend", "plain"]
+    assert values(read_csv(spark, csv_file(tmp_path, notes), NOTE_COLUMNS), "first") == notes
+    assert "irregular" in caplog.text
+
+
+@pytest.mark.parametrize("other_file", ["last,id,first\na,1,b\n", "first,id,last\na,one,b\n", "first,id,last\na,1\n"])
+def test_another_header_or_a_malformed_record_is_an_error(spark, tmp_path, other_file):
+    (tmp_path / "1.csv").write_text("first,id,last\na longer one,1,b\n\n")
+    (tmp_path / "2.csv").write_text(other_file)
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        read_csv(spark, str(tmp_path), NOTE_COLUMNS).collect()
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "fiscal_fallback.csv").write_text("entity_name,year\nAcme,2025\n")
     spark.range(1).selectExpr("id AS question_id").write.parquet(str(tmp_path / "banker_questions.parquet"))
@@ -115,9 +153,13 @@ def test_a_replaced_table_shows_only_its_last_finished_write(spark, store):
     assert values(store.replace("numbers", spark.range(3)), "id") == [0, 1, 2]
 
 
-def test_a_labelled_append_happens_once(spark, store):
-    assert [store.append("numbers", spark.range(2), label) for label in ("a", "b", "a")] == [True, True, False]
-    assert (store.read("numbers").count(), store.read("numbers", "b").count()) == (4, 2)
+def test_a_batch_is_appended_once_and_without_probing_earlier_ones(spark, store, monkeypatch):
+    for batch_id in (1, 2, 1):
+        append_batch(store, "numbers", spark.range(2), batch_id)
+    assert (store.read("numbers").count(), store.read("numbers", "batch-2").count()) == (4, 2)
+
+    monkeypatch.setattr(Location, "has", lambda _, path: pytest.fail(f"probed {path}"))
+    append_batch(store, "numbers", spark.range(2), 3)
     with pytest.raises(ValueError, match="label"):
         store.append("numbers", spark.range(2), "../elsewhere")
 

@@ -1,5 +1,6 @@
 """The streaming jobs across batches, restarts and a batch that is replayed after a crash."""
 
+import csv
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -7,8 +8,13 @@ from datetime import date
 import pytest
 
 from tests.builders import deliver, frame, instrument, payment, record, table, transfer, values
+from walletlens.operators.cleaning import to_silver
+from walletlens.plans import layers
+from walletlens.plans.incremental import apply_ledger_delivery
 from walletlens.plans.models import publish_fitted_models
 from walletlens.sources import csv_files
+from walletlens.sources.inputs import Inputs
+from walletlens.sources.schemas import SCHEMAS
 from walletlens.sources.store import Store
 from walletlens.streaming import ledgers, questions
 from walletlens.streaming.runner import Pace
@@ -64,6 +70,32 @@ def test_csv_files_can_be_streamed_but_not_into_a_table_from_elsewhere(spark, tm
         ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "rebuilt"))
 
 
+def test_a_windows_csv_file_gives_the_same_rows_in_a_stream_as_in_a_batch(spark, tmp_path):
+    (tmp_path / "transactional_ledger.csv").mkdir()
+    with open(tmp_path / "transactional_ledger.csv" / "1.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, sorted(SCHEMAS["transactional_ledger"]))
+        writer.writeheader()
+        writer.writerows([payment(reference="a\r\nb"), payment(reference="a\nb"), payment(amount_zar="NaN")])
+
+    streamed = ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values(streamed) == values(to_silver(Inputs(spark, tmp_path)["transactional_ledger"]))
+    assert values(streamed, "reference", "amount_zar") == [(None, None), ("a\nb", 10.0), ("a\r\nb", 10.0)]
+
+
+def test_a_gold_stream_leaves_gold_from_a_full_build_alone(spark, tmp_path):
+    ledger_rows = {"cross_border_ledger": [transfer()], "transactional_ledger": [], "trade_ledger": []}
+    source, output = deliver(tmp_path / "in", **ledger_rows, **CALENDAR), str(tmp_path / "out")
+    arrivals = [deliver(tmp_path / "new", cross_border_ledger=[transfer(value_zar=1.0)]), source]
+    ledgers.stream_gold_features(spark, arrivals, output)
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        apply_ledger_delivery(spark, source, output, 1)
+
+    layers.silver_to_gold(spark, source, output)
+    with pytest.raises(ValueError, match="not written by this stream"):
+        ledgers.stream_gold_features(spark, arrivals, output)
+    assert values(layers.load_gold(Store(spark, output)), "cross_border_inflows") == [10.0]
+
+
 def test_a_stream_without_any_file_leaves_an_empty_table(spark, tmp_path):
     (tmp_path / "transactional_ledger.parquet").mkdir()
     assert ledgers.stream_silver_ingest(spark, str(tmp_path), str(tmp_path / "out")).isEmpty()

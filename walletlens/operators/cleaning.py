@@ -13,6 +13,7 @@ from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import quote, struct
 
 IS_HOME_CURRENCY = f"(upper(currency) <=> {quote(HOME_CURRENCY)})"
+LINEAGE = ("dropped_digest", "first_delivery")
 
 
 def normalize_currency(rows: DataFrame) -> DataFrame:
@@ -30,6 +31,19 @@ def to_silver(raw: DataFrame) -> DataFrame:
     return silver_columns(raw.distinct())
 
 
+def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
+    """``to_silver`` with the ``LINEAGE`` columns, by which a later delivery's repeats can be recognised.
+
+    ``dropped_digest`` stands for what silver does not keep of a raw row. It is null, and takes no space, for the usual
+    row without a memo whose currency is in upper case already.
+    """
+    dropped = {"memo": "memo"}
+    if "currency" in raw.columns:
+        dropped["currency"] = "nullif(currency, upper(currency))"
+    digest = f"IF(coalesce({', '.join(dropped.values())}) IS NULL, NULL, {_digest(dropped)})"
+    return silver_columns(derive(raw.distinct(), dropped_digest=digest, first_delivery=f"{delivery}"))
+
+
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """Fix the currency case first, so copies that differ only in it collapse too. The memo stays and counts."""
     return normalize_currency(raw).distinct()
@@ -43,7 +57,11 @@ def filter_window(rows: DataFrame, period: Period) -> DataFrame:
 def with_fingerprint(raw: DataFrame) -> DataFrame:
     """Append ``fingerprint``, a SHA-256 digest by which a repeat is recognised after the raw row itself is gone."""
     values = {name: f"{name} + 0D" if kind == "double" else name for name, kind in sorted(raw.dtypes)}
-    return derive(raw, fingerprint=f"unhex(sha2(to_json({struct(**values)}, map('ignoreNullFields', 'true')), 256))")
+    return derive(raw, fingerprint=_digest(values))
+
+
+def _digest(values: dict[str, str]) -> str:
+    return f"unhex(sha2(to_json({struct(**values)}, map('ignoreNullFields', 'true')), 256))"
 
 
 def stack_ledgers(ledgers: Ledgers) -> DataFrame:

@@ -12,6 +12,7 @@ from walletlens.functions.numbers import money_sum
 from walletlens.operators.fiscal import assign_fiscal_year
 
 GOLD_KEY = ("pillar", *COMPANY_YEAR)
+CONTRIBUTION_KEY = (*GOLD_KEY, "country")
 
 _OPEN = "status IN ('active', 'issued')"
 
@@ -46,9 +47,13 @@ MOVEMENT_SUMS = {
 
 
 def movements(silver: Ledgers, windows: DataFrame) -> DataFrame:
-    """What each silver row adds to its fiscal years, in the same few columns for all ledgers."""
+    """What the silver rows add to their fiscal years, in the same few columns for all ledgers.
 
-    def contribution(ledger: Ledger, rows: DataFrame) -> DataFrame:
+    They are summed per day before they meet the windows, which shrinks the largest client to a few rows a day. Only a
+    stream, which can aggregate just once, keeps its single rows.
+    """
+
+    def movement(ledger: Ledger, rows: DataFrame) -> DataFrame:
         incoming, outgoing = _FLOWS[ledger]
         return project(
             rows,
@@ -57,11 +62,19 @@ def movements(silver: Ledgers, windows: DataFrame) -> DataFrame:
             pillar=f"{ledger.pillar}",
             money_in=f"if({incoming}, {ledger.amount_column}, NULL)",
             money_out=f"if({outgoing}, {ledger.amount_column}, NULL)",
+            payments_in="if(money_in IS NULL, 0, 1)",
             country=f"if({incoming}, counterparty_country, NULL)" if ledger is CROSS_BORDER else "string(NULL)",
         )
 
-    assigned = assign_fiscal_year(stack(contribution(ledger, rows) for ledger, rows in silver.items()), windows)
-    return derive(assigned, payments_in="if(money_in IS NULL, 0, 1)")
+    rows = stack(movement(ledger, rows) for ledger, rows in silver.items())
+    if not rows.isStreaming:
+        rows = aggregate(rows, ["entity_name", "date", "pillar", "country"], **MOVEMENT_SUMS)
+    return assign_fiscal_year(rows, windows)
+
+
+def contributions(silver: Ledgers, windows: DataFrame, delivery: int) -> DataFrame:
+    """A delivery's movements summed per gold row and country. Unlike gold rows, these can be added up exactly."""
+    return derive(aggregate(movements(silver, windows), CONTRIBUTION_KEY, **MOVEMENT_SUMS), delivery=f"{delivery}")
 
 
 def total_movements(moved: DataFrame, **extra: str) -> DataFrame:

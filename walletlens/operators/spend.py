@@ -11,6 +11,7 @@ from walletlens.operators.fiscal import assign_fiscal_year, clip_windows
 
 SPEND_MEASURES = {"internal_spend_zar": money_sum("amount_zar"), "transaction_count": "count(*)"}
 
+_SPEND_SUMS = {"internal_spend_zar": money_sum("internal_spend_zar"), "transaction_count": "sum(transaction_count)"}
 _WINDOW_COLUMNS = ("window_start", "window_end", "window_days", "partial_window")
 _PILLAR_AMOUNTS = {f"pillar{n}_zar": f"coalesce(max(if(pillar = {n}, internal_spend_zar, NULL)), 0D)" for n in PILLARS}
 
@@ -57,8 +58,7 @@ def rolling_pillar_spend(ledgers: Ledgers, span: Period = LEDGER_SPAN) -> DataFr
     return aggregate(
         snapshots.where(f"{span.contains('as_of')} AND {span.contains('add_months(as_of + 1, -12)')}"),
         ["as_of", *CLIENT_KEY, "pillar"],
-        internal_spend_zar=money_sum("internal_spend_zar"),
-        transaction_count="sum(transaction_count)",
+        **_SPEND_SUMS,
     )
 
 
@@ -67,7 +67,8 @@ def fiscal_spend_long(ledgers: Ledgers, windows: DataFrame, span: Period = LEDGE
     clipped = clip_windows(windows, span)
     activity = stack_ledgers({ledger: clean_ledger(filter_window(raw, span)) for ledger, raw in ledgers.items()})
     cell = [*COMPANY_YEAR, "pillar"]
-    totals = aggregate(assign_fiscal_year(activity, clipped), cell, **SPEND_MEASURES)
+    days = aggregate(activity, ["entity_name", "date", "pillar"], **SPEND_MEASURES)
+    totals = aggregate(assign_fiscal_year(days, clipped), cell, **_SPEND_SUMS)
     cells = derive(clipped, pillar=f"explode({array(map(str, PILLARS))})")
     filled = cells.join(totals, cell, "left").fillna(0, list(SPEND_MEASURES))
     return project(filled, *cell, *SPEND_MEASURES, *_WINDOW_COLUMNS)

@@ -1,75 +1,81 @@
 """Merging new deliveries into stored tables instead of rebuilding them.
 
-A merge writes only what it changes. Applying a delivery again, also after a stop midway, leaves the tables as one
-clean run would.
+A merge writes only what it changes. Applying a delivery again, after a stop midway or with more rows than before,
+leaves the tables as one clean run would.
 """
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, Ledger, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, project
+from walletlens.functions.frames import aggregate, derive, prefilter, project
 from walletlens.functions.sql import case
 from walletlens.operators import financials, gold
-from walletlens.operators.cleaning import silver_columns, with_fingerprint
+from walletlens.operators.cleaning import LINEAGE, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
-from walletlens.sources.store import Store
+from walletlens.sources.store import Store, in_subfolders
 
-GOLD_CONTRIBUTIONS = "gold/contributions"
+# The subfolder of a delivered silver row. Mistyped years share one with undated rows, which bounds their number.
+_MONTHLY = Period(date(2000, 1, 1), date(2099, 12, 31))
+_BOOKING_MONTH = f"IF({_MONTHLY.contains('date')}, left(string(date), 7), 'other')"
 
 
 def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
 
 
-def _require_built_by_deliveries(store: Store, table: str) -> None:
-    if store.has(table) and "first_delivery" not in store.read(table).columns:
-        raise ValueError(f"{table} in {store.folder} was rebuilt whole and has no history to merge a delivery into")
-
-
 def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) -> DataFrame:
-    """Add the raw rows that no earlier delivery brought to a ledger's silver table, and return that table.
+    """Add the raw rows that are not yet in a ledger's silver table, and return that table.
 
-    Each row keeps the number of its ``first_delivery`` and the ``fingerprint`` of its raw form. A repeat has the date
-    of its original, so only stored rows within the delivery's dates are compared. The rows received and added are
-    logged.
+    Each row keeps the number of its ``first_delivery``. The rows received and added are logged.
     """
     table = layers.silver_table(ledger)
-    _require_built_by_deliveries(store, table)
-    received = aggregate(
-        raw, row_count="count(*)", first_day="min(date)", last_day="max(date)", undated="count_if(date IS NULL)"
-    ).first()
-    fresh = silver_columns(with_fingerprint(raw.distinct()))
+    fresh = to_mergeable_silver(raw, delivery)
     if store.has(table):
-        same_days = Period(received.first_day, received.last_day).contains("date") if received.first_day else "false"
-        taken = store.read(table).where(f"{same_days} OR (date IS NULL AND {received.undated} > 0)")
-        fresh = project(fresh.join(taken, "fingerprint", "left_anti"), *fresh.columns)
-    counts = {"delivery": f"{delivery}", "rows_received": f"{received.row_count}", "rows_added": "count(*)"}
-    store.append(table, derive(fresh, first_delivery=f"{delivery}"), _label(delivery), counts)
+        taken = possible_originals(store, ledger, raw)
+        equal = [fresh[column].eqNullSafe(taken[column]) for column in fresh.columns if column != "first_delivery"]
+        fresh = fresh.join(taken, equal, "left_anti")
+    by_month = derive(fresh, booking_month=_BOOKING_MONTH).hint("rebalance", "booking_month")
+    counts = {"delivery": f"{delivery}", "rows_received": f"{raw.count()}", "rows_added": "count(*)"}
+    store.append(table, by_month, _label(delivery), counts, by="booking_month")
     return store.read(table)
 
 
+def possible_originals(store: Store, ledger: Ledger, raw: DataFrame) -> DataFrame:
+    """The stored silver rows of which the raw rows might be repeats.
+
+    A repeat has the date and the id of its original. So other months are not read, and other ids are not shuffled.
+    """
+    stored = store.read(layers.silver_table(ledger))
+    if not set(LINEAGE) <= set(stored.columns):
+        raise ValueError(f"the silver in {store.folder} belongs to a stream; land the delivery's files there instead")
+    months = aggregate(raw, [f"{_BOOKING_MONTH} AS name"], first_day="min(date)", last_day="max(date)").collect()
+    days = [Period(month.first_day, month.last_day).contains("date") for month in months if month.first_day]
+    in_months = stored.where(in_subfolders("booking_month", (month.name for month in months)))
+    return prefilter(in_months.where(" OR ".join([*days, "date IS NULL"])), raw, ledger.id_column)
+
+
 def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, delivery: int) -> None:
-    """Bring the gold tables up to date with new silver rows, rewriting only the client-years that these touch.
+    """Bring the gold tables up to date with all silver rows of a delivery, rewriting only the client-years they touch.
 
     Each delivery's sums are kept per country, from which distinct countries are counted exactly without reading old
-    silver again. Gold rows tell the ``first_delivery`` and ``last_delivery`` that counted in them.
+    silver again.
     """
-    for ledger in silver:
-        _require_built_by_deliveries(store, layers.gold_table(ledger))
-    sums = aggregate(gold.movements(silver, windows), [*gold.GOLD_KEY, "country"], **gold.MOVEMENT_SUMS)
-    store.append(GOLD_CONTRIBUTIONS, derive(sums, delivery=f"{delivery}"), _label(delivery))
+    if not store.has(layers.GOLD_CONTRIBUTIONS) and any(store.has(layers.gold_table(ledger)) for ledger in silver):
+        raise ValueError(f"the gold in {store.folder} belongs to a stream; land the delivery's files there instead")
+    touched = materialize(gold.contributions(silver, windows, delivery))
+    keys = (*gold.CONTRIBUTION_KEY, "delivery")
+    store.upsert(layers.GOLD_CONTRIBUTIONS, touched, keys)
 
-    touched = store.read(GOLD_CONTRIBUTIONS, _label(delivery))
-    history = store.read(GOLD_CONTRIBUTIONS).join(touched, list(gold.GOLD_KEY), "left_semi")
-    deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
-    totals = materialize(gold.total_movements(history, **deliveries))
-    changes = {layers.gold_table(ledger): gold.ledger_gold(totals, ledger, *deliveries) for ledger in silver}
-    together(store.spark, *(partial(store.upsert, table, rows, COMPANY_YEAR) for table, rows in changes.items()))
+    history = store.read_latest(layers.GOLD_CONTRIBUTIONS, keys).join(touched, list(gold.GOLD_KEY), "left_semi")
+    changes = layers.gold_tables(history)
+    upserts = (partial(store.upsert, layers.gold_table(ledger), changes[ledger], COMPANY_YEAR) for ledger in silver)
+    together(store.spark, *upserts)
 
 
 def gold_changes(store: Store, delivery: int) -> DataFrame:
@@ -109,8 +115,11 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, delivery: int) -> DataFrame:
     """Merge a numbered delivery of the three ledgers into silver, and upsert the rows that were new into gold.
 
-    The fiscal calendar must be the one of the earlier deliveries; after a changed year end, rebuild gold instead.
+    Deliveries count from 1, and may follow a full build. The fiscal calendar must be the one of the earlier deliveries;
+    after a changed year end, rebuild gold instead.
     """
+    if delivery <= layers.FULL_BUILD:
+        raise ValueError("deliveries are numbered from 1")
     inputs, store = Inputs(spark, source), Store(spark, output)
     raw = inputs.ledgers()
     together(spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import LEDGERS, TRAILING_YEAR, Period
 from walletlens.functions.frames import flag_presence, project
-from walletlens.operators import fiscal, gold, scoring, spend, wallet
+from walletlens.operators import fiscal, scoring, spend, wallet
 from walletlens.operators.training import training_set
 from walletlens.plans import financials, layers
 from walletlens.plans.benchmark import ANOMALIES, RANKING, RANKING_EXPORT, WALLET_MODEL, publish_anomalies
@@ -45,9 +45,9 @@ def raw_to_portfolio(spark: SparkSession, source: Source, output: str | None = N
 
     def build_layers() -> None:
         if not finished(*map(layers.silver_table, LEDGERS)):
-            layers.publish_silver(store, layers.build_silver(inputs), run)
+            layers.publish_silver(store, inputs.ledgers(), run)
         if not finished(*map(layers.gold_table, LEDGERS)):
-            layers.publish_gold(store, gold.build_gold(layers.load_silver(store), layers.windows(inputs)), run)
+            layers.publish_gold(store, layers.load_silver(store), layers.windows(inputs), run)
 
     together(spark, build_panel, build_layers)
     if not finished(MODELS):
@@ -67,12 +67,12 @@ def refresh_predictions(spark: SparkSession, source: Source, models: str, output
     inputs, store, trained = Inputs(spark, source), Store(spark, output), Store(spark, models)
     inputs.require(*_LEDGER_INPUTS)
     windows, share_models = layers.windows(inputs), trained.read(MODELS)
-    silver = layers.publish_silver(store, layers.build_silver(inputs))
+    silver = layers.publish_silver(store, inputs.ledgers())
 
     uncalendared = fiscal.clients_without_calendar(silver, windows)
     features, _ = together(
         spark,
-        lambda: layers.publish_gold(store, gold.build_gold(silver, windows)),
+        lambda: layers.publish_gold(store, silver, windows),
         lambda: store.replace(WITHOUT_CALENDAR, uncalendared, counts={"clients": "count(*)"}),
     )
     predictions = scoring.score_portfolio(features, share_models)

@@ -1,5 +1,7 @@
 """File metadata through Hadoop, so that a path may be local, on HDFS or in an object store alike."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -16,15 +18,11 @@ class Location:
         """Whether this folder holds that file or folder."""
         return self._files.exists(self._path.suffix(f"/{relative_path}"))
 
-    def children(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
-        if not self._files.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
-
-    def size(self) -> int:
-        """The bytes in all files at or below this location."""
-        return self._files.getContentSummary(self._path).getLength()
+    def matching(self, pattern: str) -> Iterator[str]:
+        """The names directly inside this folder that match a glob pattern, from the last in name order backwards."""
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}")) or ()
+        for place in reversed(range(len(entries))):
+            yield entries[place].getPath().getName()
 
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports the paths of files."""

@@ -7,7 +7,7 @@ place. A table is expected to have one writer at a time.
 
 import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from os import PathLike, fspath
 
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from walletlens.functions.frames import derive, empty_frame, first_per_group, named
+from walletlens.functions.sql import one_of
 from walletlens.session import scratch_folder
 from walletlens.sources import csv_files
 from walletlens.sources.files import Location
@@ -50,27 +51,25 @@ class Store:
 
     def versions(self, table: str) -> list[Version]:
         """What the table now consists of: its last full write and the rows added since, oldest first."""
-        location = self._location(table)
         current = []
-        for name in reversed(_version_names(location)):
-            if location.has(f"{name[0]}/_SUCCESS"):
-                current.append(Version(f"{self.folder}/{table}/{name[0]}", name["label"]))
-                if name["kind"] == "full":
-                    break
+        for name in self._finished(table, "*"):
+            current.append(Version(f"{self.folder}/{table}/{name[0]}", name["label"]))
+            if name["kind"] == "full":
+                break
         return current[::-1]
 
     def superseded(self, table: str) -> list[str]:
         """The folders from before the table's last full write, which a retention policy may expire."""
-        current = self.versions(table)
-        paths = (f"{self.folder}/{table}/{name[0]}" for name in _version_names(self._location(table)))
-        return [path for path in paths if current and path < current[0].path]
+        start = self._start(table)
+        return sorted(f"{self.folder}/{table}/{name[0]}" for name in self._names(table, "*") if name["number"] < start)
 
     def has(self, table: str, label: str | None = None) -> bool:
-        """Whether the table exists and, if a label is given, holds the write with that label."""
-        return any(label in (None, version.label) for version in self.versions(table))
+        """Whether the table exists and, if a label is given, holds a write with that label. No other one is probed."""
+        latest = next(self._finished(table, f"*-{{full,added}}-{_checked(label)}" if label else "*"), None)
+        return latest is not None and latest["number"] >= self._start(table)
 
     def read(self, table: str, label: str | None = None) -> DataFrame:
-        """All rows of the table, or only those of the write with this label."""
+        """All rows of the table, or only those of the writes with this label."""
         return self._scan(table, [version.path for version in self.versions(table) if label in (None, version.label)])
 
     def read_or_empty(self, table: str, schema: Schema) -> DataFrame:
@@ -90,48 +89,51 @@ class Store:
         """Make ``rows`` the whole table and return them as stored."""
         return self._scan(table, [self._write(table, rows, "full", label, counts)])
 
-    def append(self, table: str, rows: DataFrame, label: str, counts: Counts = None) -> bool:
-        """Add ``rows`` unless a write with this label is already part of the table; tell whether they were added."""
-        if self.has(table, label):
-            log.info("%s already holds %s", table, label)
-            return False
-        self._write(table, rows, "added", label, counts)
-        return True
+    def append(self, table: str, rows: DataFrame, label: str, counts: Counts = None, by: str | None = None) -> None:
+        """Add ``rows``. A column ``by`` is not stored, but names subfolders that ``in_subfolders`` can pick."""
+        self._write(table, rows, "added", label, counts, partitionBy=by)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Insert or replace rows by key, writing only these rows. Read the table with ``read_latest``."""
-        self._write(table, rows, "added")
+        self._write(table, rows, "added", label)
         if len(self.versions(table)) > COMPACT_AFTER:
-            self.replace(table, self.read_latest(table, keys))
+            self.replace(table, self.read_latest(table, keys), label)
 
     def export_csv(self, name: str, rows: DataFrame, counts: Counts = None) -> str:
         """Replace a headered CSV export and return its folder. Files in name order hold the rows in their order."""
         return self._write(name, rows, "full", counts=counts, format="csv", **csv_files.WRITE_OPTIONS)
 
-    def export_texts(self, name: str, texts: DataFrame, by: str | None = None) -> str:
+    def export_texts(self, name: str, texts: DataFrame, by: str | None = None, per_file: int = 0) -> str:
         """Replace an export of one text column as UTF-8 files, in a subfolder per ``by`` value; return its folder."""
-        return self._write(name, texts, "full", format="text", partitionBy=by)
+        return self._write(name, texts, "full", format="text", partitionBy=by, maxRecordsPerFile=per_file)
 
     def write_report(self, name: str, title: str, sections: Mapping[str, DataFrame]) -> str:
         """Replace a Markdown report that shows each frame under its heading, and return its folder."""
         return self.export_texts(name, render_report(title, sections))
 
-    def _location(self, table: str) -> Location:
-        return Location(self.spark, f"{self.folder}/{table}")
+    def _names(self, table: str, pattern: str) -> Iterator[re.Match[str]]:
+        """The table's numbered folders that match a glob pattern, finished or not, newest first."""
+        names = Location(self.spark, f"{self.folder}/{table}").matching(pattern)
+        return filter(None, map(_VERSION_NAME.fullmatch, names))
+
+    def _finished(self, table: str, pattern: str) -> Iterator[re.Match[str]]:
+        location = Location(self.spark, f"{self.folder}/{table}")
+        return (name for name in self._names(table, pattern) if location.has(f"{name[0]}/_SUCCESS"))
+
+    def _start(self, table: str) -> str:
+        """The number of the last full write, before which nothing counts."""
+        return next((name["number"] for name in self._finished(table, "????????-full*")), "")
 
     def _write(
         self, table: str, rows: DataFrame, kind: str, label: str | None = None, counts: Counts = None, **options: str
     ) -> str:
-        number = 1 + max((int(name["number"]) for name in _version_names(self._location(table))), default=0)
-        name = f"{number:08}-{kind}-{label}" if label else f"{number:08}-{kind}"
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
-        path = f"{self.folder}/{table}/{name}"
+        number = 1 + next((int(name["number"]) for name in self._names(table, "*")), 0)
+        path = f"{self.folder}/{table}/{number:08}-{kind}" + (f"-{_checked(label)}" if label else "")
 
         observation = Observation()
         writer = (rows.observe(observation, *named(**counts)) if counts else rows).write.format("parquet")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, **options)
-        self._schemas[table] = rows.schema
+        self._schemas[table] = StructType([field for field in rows.schema if field.name != options.get("partitionBy")])
         log.info("wrote %s", path)
         if counts:
             log.info("%s: %s", table, ", ".join(f"{count}={value}" for count, value in observation.get.items()))
@@ -143,9 +145,15 @@ class Store:
         reader = self.spark.read
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
-        return reader.parquet(*paths)
+        return reader.parquet(*paths, recursiveFileLookup=True)
+
+
+def in_subfolders(by: str, names: Iterable[str]) -> str:
+    """A condition on a stored table by which Spark does not even open the files in its other ``by`` subfolders."""
+    return one_of(f"regexp_extract(_metadata.file_path, '/{by}=([^/]*)/[^/]*$')", ["", *names])
 
 
-def _version_names(table: Location) -> list[re.Match[str]]:
-    """The numbered folders of a table, finished or not, oldest first."""
-    return [name for name in map(_VERSION_NAME.fullmatch, table.children()) if name]
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[\w-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, '_' and '-', not {label!r}")
+    return label

@@ -19,7 +19,7 @@ from walletlens.domain import (
     Ledgers,
     Period,
 )
-from walletlens.functions.frames import aggregate, derive, project, stack
+from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
 from walletlens.operators import gold, scoring, spend
 from walletlens.operators.cleaning import normalize_currency, silver_columns, stack_ledgers, with_fingerprint
 from walletlens.operators.profiling import check_rows
@@ -112,11 +112,12 @@ def stream_live_scores(
     """Rescore a client's transactional wallet whenever it has new payments, with the models stored in ``models``."""
     store, share_models, keys = Store(spark, output), Store(spark, models).read(MODELS), ["entity_name", "target"]
 
-    def rescore(changed: DataFrame, _: int) -> None:
-        scored = store.read_or_empty(LIVE_SCORES, {"entity_name": "string", "fiscal_year": "int"})
-        latest = aggregate(scored, ["entity_name"], scored_year="max(fiscal_year)")
+    def rescore(batch: DataFrame, _: int) -> None:
         # The batch must run in full to advance the state, which a join with no matching model would not ensure.
-        compared = materialize(changed).join(latest, "entity_name", "left")
+        changed = materialize(batch)
+        scored = store.read_or_empty(LIVE_SCORES, {"entity_name": "string", "fiscal_year": "int"})
+        latest = aggregate(prefilter(scored, changed, "entity_name"), ["entity_name"], scored_year="max(fiscal_year)")
+        compared = changed.join(latest, "entity_name", "left")
         current = compared.where("scored_year IS NULL OR fiscal_year >= scored_year")
         predictions = scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: current}), share_models)
         store.upsert(LIVE_SCORES, predictions, keys)

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_BATCH_LABEL = "batch-"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,25 +54,42 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not Location(store.spark, f"{checkpoint}/commits").children():
+    if not any(Location(store.spark, f"{checkpoint}/commits").matching("*")):
         write(empty_frame(store.spark, dict(rows.dtypes)), -1)
 
 
 def append_batch(store: Store, table: str, batch: DataFrame, batch_id: int) -> None:
     """Append a batch unless it was stored before a stop; then only run it, so that the stream's state catches up."""
-    if not store.append(table, batch, f"batch-{batch_id}"):
+    if store.has(table, f"{_BATCH_LABEL}{batch_id}"):
         batch.write.format("noop").mode("append").save()
+    else:
+        store.append(table, batch, f"{_BATCH_LABEL}{batch_id}")
 
 
 def append_stream(rows: DataFrame, store: Store, table: str, pace: Pace) -> DataFrame:
     """Append a stream's rows, each exactly once, to a table of its own; returns the table."""
-    if store.has(table) and not Location(store.spark, store.folder).has(f"checkpoints/{table}"):
-        raise ValueError(f"{table} in {store.folder} was not written by this stream, which would double its rows")
+    _require_own_table(store, table)
     run_stream(rows, store, table, "append", pace, partial(append_batch, store, table))
     return store.read(table)
 
 
 def upsert_stream(totals: DataFrame, store: Store, table: str, keys: Sequence[str], pace: Pace) -> DataFrame:
-    """Upsert the changed rows of a streaming aggregate, which a replay simply writes again; returns the table."""
-    run_stream(totals, store, table, "update", pace, lambda changed, _: store.upsert(table, changed, keys))
+    """Upsert the changed rows of a streaming aggregate into a table of its own; a replay simply writes them again."""
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        _require_own_table(store, table)
+        store.upsert(table, changed, keys, f"{_BATCH_LABEL}{batch_id}")
+
+    _require_own_table(store, table)
+    run_stream(totals, store, table, "update", pace, upsert)
     return store.read_latest(table, keys)
+
+
+def _require_own_table(store: Store, table: str) -> None:
+    """A stream's state knows only the rows that it has read itself, so it would double or overwrite any others."""
+    has_run = Location(store.spark, store.folder).has(f"checkpoints/{table}")
+    if not all(has_run and (version.label or "").startswith(_BATCH_LABEL) for version in store.versions(table)):
+        raise ValueError(
+            f"{table} in {store.folder} was not written by this stream; "
+            "stream into another folder, or add the files with apply_ledger_delivery"
+        )
