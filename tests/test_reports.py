@@ -1,8 +1,9 @@
 """Choosing reports, narrowing them to excerpts, and reading figures from those. All page texts are made up."""
 
-from tests.builders import deliver, frame, table, text_of, values
+from tests.builders import deliver, frame, record, table, text_of, values
 from walletlens.operators import report_files, report_pages
-from walletlens.operators.figure_reading import read_figures
+from walletlens.operators.figure_reading import READ_FIGURES, read_figures
+from walletlens.operators.statements import line_items
 from walletlens.plans import reports
 from walletlens.sources.store import Store
 
@@ -97,58 +98,100 @@ def test_excerpts_are_stored_and_found_by_name(spark, tmp_path):
     assert values(Store(spark, output).read(reports.UNMAPPED_FOLDERS), "folder") == ["other"]
 
 
+STATEMENT = "Consolidated income statement\nfor the year ended\n30 June 2025\nAmounts in R million\n"
+
+
+def readings(spark, **documents):
+    """What is read from each document, given as the texts of its pages; nulls are left out."""
+    pages = [(name, no, text) for name, texts in documents.items() for no, text in enumerate(texts, start=1)]
+    read = read_figures(frame(spark, "doc_path string", zip(documents)), table(spark, "filing_pages", pages * 2))
+    return {name: {k: v for k, v in zip(read.columns[1:], row) if v is not None} for name, *row in read.collect()}
+
+
+def test_statement_lines_with_awkward_cells_and_headings(spark):
+    page = (
+        "CONSOLIDATED\r\n(All amounts in\xa0USD’000)\r\nEarly 1 2\r\nNotes\t2024  2025\r\n"
+        "Cost  of sales 5.1 (1,500) -2\xa0000\r\n"
+        "Other – n/a\r\nTop 10 sites 1 2\r\nShort 1\r\n2023 2023\r\n2022\r\nRevenue 7 500"
+    )
+    pages = [("d", 1, page), ("d", 1, page), ("d", 2, page.replace("CONSOLIDATED", "Company")), ("d", 3, None)]
+    items = line_items(table(spark, "filing_pages", pages))
+    assert values(items, "line_no", "fiscal_year", "caption", "currency", "value_m") == [
+        (5, 2024, "cost of sales", "USD", -1.5),
+        (5, 2025, "cost of sales", "USD", -2.0),
+        (6, 2024, "other", "USD", 0.0),
+        (6, 2025, "other", "USD", None),
+        (11, 2022, "revenue", "USD", 0.5),
+    ]
+
+
+def test_only_a_statement_line_gives_a_figure_and_only_in_the_reports_own_year(spark):
+    read = readings(
+        spark,
+        prose=[f"{STATEMENT}Revenue grew strongly this year.\nEmployee benefits\nTotal  77"],
+        contents=["Contents\nConsolidated statements  6\nRevenue  42", f"{STATEMENT}2025\nRevenue  9,000"],
+        note_number=[f"{STATEMENT}Note  2025\nRevenue  5  12,345"],
+        older_first=[f"{STATEMENT}2024  2025\nDeferred revenue  1  2\nRevenue  11,000  12,345"],
+        single_spaced=[f"{STATEMENT}2025 2024\nRevenue 12,345 11,000"],
+        undisclosed=[f"{STATEMENT}2025 2024\nRevenue n/a 11,000"],
+        restated=[f"Five-year review\n{STATEMENT}2025\nRevenue 12,000", f"{STATEMENT}2025\nRevenue 12,345"],
+        blank=[None],
+    )
+    assert [read[name].get("revenue") for name in ("prose", "undisclosed", "blank", "contents")] == [None] * 3 + [9000]
+    assert {read[name]["revenue"] for name in ("note_number", "older_first", "single_spaced", "restated")} == {12345}
+
+
 def test_figures_are_read_in_millions_with_their_pages(spark):
+    heading = STATEMENT.replace("R million", "R'000") + "2025 2024\n"
     pages = [
-        (
-            "rand",
-            3,
-            "Revenue grew by 12 percent.\nDeferred revenue   9 999   8 888\n41.5% of revenue was earned abroad.",
-        ),
-        (
-            "rand",
-            7,
-            "For the year ended 30 June 2025\nR'000\n"
-            "Revenue   4   1 250 000   990 000\nCost of sales   (800 500)   (1)",
-        ),
-        (
-            "rand",
-            8,
-            "Net foreign exchange losses   1 200   300\nInventories\nRaw materials   100   90\nTotal   2 500   2 000",
-        ),
-        ("dollar", 1, "US$m\nTrade and other receivables\n17\n3,228\n2,900\nTrade payables\n0\n5"),
-        ("unitless", 1, "Revenue   500   400"),
-        ("empty", 1, None),
+        f"{heading}Turnover 1,250,000 990,000\nCost of sales (800,500) (1)\nNet foreign exchange losses 1,200 300",
+        f"{heading}Non-current\nInventories 500 1\nCurrent\nInventories 2,000 1\nTrade payables - 5",
+        f"{heading}Foreign revenue 500,000 1\nTurnover 1,250,000 990,000",
     ]
-    documents = frame(spark, "doc_path string", [("rand",), ("dollar",), ("unitless",), ("empty",), ("absent",)])
-    read = read_figures(documents, table(spark, "report_pages", pages)).collect()
-    stated = {
-        row.doc_path: {k: v for k, v in row.asDict().items() if v is not None and k != "doc_path"} for row in read
-    }
-    assert stated == {
-        "rand": {
-            "currency": "ZAR",
-            "fiscal_year_end": "30 June 2025",
-            "revenue": 1250.0,
-            "cost_of_sales": 800.5,
-            "inventory": 2.5,
-            "fx_gains_losses": -1.2,
-            "foreign_revenue_pct": 41.5,
-            "page_ref": "revenue: 7; cost_of_sales: 7; inventory: 8; fx_gains_losses: 8; foreign_revenue_pct: 3",
-            "inferred": "inventory",
-        },
-        "dollar": {
-            "currency": "USD",
-            "trade_receivables": 3228.0,
-            "trade_payables": 0.0,
-            "page_ref": "trade_receivables: 1; trade_payables: 1",
-        },
-        "unitless": {},
-        "empty": {},
-        "absent": {},
+    assert readings(spark, report=pages)["report"] == {
+        "fiscal_year": 2025,
+        "currency": "ZAR",
+        "fiscal_year_end": "30 June 2025",
+        "revenue": 1250.0,
+        "cost_of_sales": 800.5,
+        "trade_payables": 0.0,
+        "inventory": 2.5,
+        "fx_gains_losses": -1.2,
+        "foreign_revenue_pct": 40.0,
+        "page_ref": "revenue: 1; cost_of_sales: 1; trade_payables: 2; inventory: 2; fx_gains_losses: 1; "
+        "foreign_revenue_pct: 3",
     }
 
 
-def test_every_chosen_report_is_read_and_every_figure_cites_a_page(spark, small_tables):
-    read = reports.read_figures_from_excerpts(spark, small_tables).collect()
-    assert sorted(row.doc_path for row in read) == values(reports.report_selection(spark, small_tables), "doc_path")
-    assert all((row.inventory is None) != ("inventory: " in (row.page_ref or "")) for row in read)
+def test_pages_without_statements_give_no_figures(spark, small_tables):
+    read = reports.read_figures_from_excerpts(spark, small_tables, library="report_pages")
+    assert set(values(read, f"coalesce({', '.join(READ_FIGURES)})")) == {None}
+
+
+def test_read_figures_are_reconciled_with_the_latest_record(spark, tmp_path):
+    recorded = {
+        "agrees": {"revenue": 101.0, "currency": "zar"},
+        "differs": {"revenue": 102.0},
+        "other_currency": {"revenue": 100.0, "currency": None},
+        "other_year": {"revenue": 100.0},
+        "read_only": {},
+        "recorded_only": {"revenue": 100.0},
+        "undisclosed": {},
+    }
+    printed = {"other_year": "2024\nRevenue 100", "recorded_only": "", "undisclosed": ""}
+    names = sorted([*recorded, "no_record"])
+    records = [record(n, canonical=name, fiscal_year=2025, **recorded[name]) for n, name in enumerate(recorded)]
+    source = deliver(
+        tmp_path / "in",
+        filing_pages=[(f"reports-2025/{n}/afs.pdf", 1, STATEMENT + printed.get(n, "2025\nRevenue 100")) for n in names],
+        company_registry=[{"canonical": name, "folder_aliases": [name]} for name in names],
+        figure_records=[record(-1, canonical="agrees", fiscal_year=2025, revenue=5.0), *records],
+    )
+    compared = reports.reconcile_read_figures(spark, source, str(tmp_path / "out"))
+
+    assert compared.count() == len(names) * len(READ_FIGURES)
+    assert values(compared.where("figure = 'revenue'"), "canonical", "status") == list(zip(names, names))
+    review = Store(spark, str(tmp_path / "out")).read(reports.FIGURE_REVIEW)
+    listed = values(review.where("canonical IN ('agrees', 'differs')"), "status", "page_ref")
+    assert listed == [("differs", "revenue: 1")]
+    assert "| revenue | differs | 1 |" in text_of(tmp_path / "out" / "reports")

@@ -1,120 +1,116 @@
-"""A rule-based first reading of report excerpts into figures, with the pages on which an analyst can check them.
+"""Reading reports into the figures of the wallet model, and comparing those with what analysts entered.
 
-A figure is taken from a statement line, which is its caption followed by amounts, the current year's first. Failing
-that, it is the total that follows a mention of the caption on the same page, and is listed as ``inferred``. What the
-pages do not state stays null.
+A figure comes only from a line of a consolidated statement, in the column of the report's own year. Nothing is guessed:
+what no such line states stays null.
 """
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, derive, project
-from walletlens.functions.sql import case, number, quote, struct
-from walletlens.functions.text import first_group, join_present, matches, regex
-from walletlens.operators.fiscal import WRITTEN_DAY, parse_written_day
+from walletlens.functions.frames import aggregate, derive, first_per_group, project, salted_join, unfold
+from walletlens.functions.numbers import percent
+from walletlens.functions.sql import case, quote, struct
+from walletlens.functions.text import join_present, matches
+from walletlens.operators.statements import line_items
+from walletlens.operators.verification import is_close
+from walletlens.sources.schemas import YEARLY_FIGURES
 
-# The captions under which statements show each figure, in lower case.
+# The captions under which statements show each amount, in lower case.
 CAPTIONS = {
     "revenue": r"(?:total |group )?(?:revenue(?: from contracts with customers)?|turnover)",
-    "cost_of_sales": r"cost of (?:sales|goods sold)",
+    "cost_of_sales": r"cost of (?:sales|revenue|goods sold)",
     "operating_expenses": r"(?:total )?operating (?:expenses|costs)",
     "trade_receivables": r"trade (?:and other )?receivables",
     "trade_payables": r"trade (?:and other )?payables",
     "inventory": r"inventor(?:y|ies)",
     "fx_gains_losses": r"(?:net )?foreign exchange (?:\(?(?:gains?|loss(?:es)?)\)?(?:/| and )?)+",
+    "foreign_revenue": r"(?:foreign|international|offshore) (?:revenue|turnover)",
 }
+READ_FIGURES = (*YEARLY_FIGURES, "foreign_revenue_pct")
 
-# Statements print costs in brackets too, but only these figures can really be negative.
-SIGNED_FIGURES = ("fx_gains_losses",)
-
-# How a page states what its amounts are in, such as "R'000", "US$m" or "in millions of euros".
-MONEY_MARK = (
-    r"(?<![a-z])((?:r|zar|us\$|\$|usd|€|eur|£|gbp)\h?(?:['’]?000|m|bn|thousand|million|billion)"
-    r"|in (?:thousand|million|billion)s(?: of (?:rand|us dollar|euro|pound)s?)?)\b"
-)
-
-# What in such a mark tells the currency, and the unit with the millions in one of it.
-CURRENCIES = {"ZAR": "^r|zar|rand", "USD": r"\$|usd|dollar", "EUR": "€|eur", "GBP": "£|gbp|pound"}
-UNITS = {0.001: "000|thousand", 1.0: "m$|million", 1000.0: "bn$|billion"}
-
-YEAR_END = rf"year ended\s+({WRITTEN_DAY})"
-FOREIGN_SHARE = (
-    r"([0-9]{1,3}(?:\.[0-9]+)?)\s*% of (?:group |total )?(?:revenue|turnover)"
-    r"\s+(?:\w+\s+){0,2}(?:abroad|offshore|outside)"
-)
-
-_ANY_CAPTION = rf"(?<![a-z])(?:{'|'.join(CAPTIONS.values())})"
-_BEFORE_CAPTION_LINE = rf"\n(?=.*?{_ANY_CAPTION})"
-_CAPTION_IN_FIRST_LINE = rf"\A.*?({_ANY_CAPTION})"
-_AMOUNT = r"[(-]?(?:[0-9]{1,3}(?:[,\h][0-9]{3})+|[0-9]+)(?:\.[0-9]+)?\)?"
-_NEXT_CELL = r"(?:\h*\n\h*|\h{2,}|\t)"
-_NOTE_NUMBER = rf"(?:[0-9]{{1,2}}(?:\.[0-9]{{1,2}})?{_NEXT_CELL}(?={_AMOUNT}{_NEXT_CELL}{_AMOUNT}))?"
-_FIRST_AMOUNT = rf":?\s+{_NOTE_NUMBER}({_AMOUNT})(?={_NEXT_CELL}|\h*\z)"
-_STATEMENT_LINE = rf"\A\h*{_ANY_CAPTION}{_FIRST_AMOUNT}"
-_TOTAL_LINE = rf"\n\h*(?:total|closing balance){_FIRST_AMOUNT}"
+# Costs are printed with either sign. A balance that stands on a page as non-current and as current is added up.
+COSTS = ("cost_of_sales", "operating_expenses")
+BALANCES = ("trade_receivables", "trade_payables", "inventory")
 
 
 def read_figures(documents: DataFrame, pages: DataFrame) -> DataFrame:
-    """Append to each document what its pages state: currency, year end, and figures in millions of that currency.
+    """Append to each document the year, currency, year end and figures, in millions, that its statements give.
 
-    A statement line beats an inferred total, and an earlier page a later one. An amount on a page without a unit is in
-    the unit that the document uses most.
+    The year is the latest that they show, and the currency that of the first of them. Reviews and translations do not
+    count. Of several pages that give a figure, the first is cited in ``page_ref``.
     """
-    reading = struct(inferred="inferred", page="page_no", place="place", amount="amount", unit="unit")
-    stated = aggregate(
-        _read_passages(_describe_pages(pages)),
-        ["doc_path"],
-        currency="mode(currency, true) FILTER (WHERE place = 0)",
-        usual_unit="mode(unit, true) FILTER (WHERE place = 0)",
-        year_end="max(year_end)",
-        foreign_share="min(struct(page_no AS page, foreign_pct)) FILTER (WHERE foreign_pct <= 100)",
-        **{f"best_{figure}": f"min({reading}) FILTER (WHERE figure = {quote(figure)})" for figure in CAPTIONS},
+    first_stated = {
+        f"stated_{figure}": f"min({struct(page='page_no', value=figure)}) FILTER (WHERE {figure} IS NOT NULL)"
+        for figure in READ_FIGURES
+    }
+    readings = aggregate(
+        _figures_by_page(line_items(pages).where("NOT is_restatement")),
+        ["doc_path", "fiscal_year", "currency"],
+        first_page="min(page_no)",
+        year_end="max(period_end)",
+        **first_stated,
     )
-
-    millions, citations, inferred = {}, [], []
-    for figure in CAPTIONS:
-        best = f"best_{figure}"
-        amount = f"{best}.amount" if figure in SIGNED_FIGURES else f"abs({best}.amount)"
-        millions[figure] = f"round({amount} * coalesce({best}.unit, usual_unit), 6)"
-        citations.append(f"if({figure} IS NULL, NULL, '{figure}: ' || {best}.page)")
-        inferred.append(f"if({figure} IS NOT NULL AND {best}.inferred, '{figure}', NULL)")
     return project(
-        documents.join(stated, "doc_path", "left"),
+        documents.join(first_per_group(readings, ["doc_path"], "fiscal_year DESC, first_page"), "doc_path", "left"),
         *documents.columns,
+        "fiscal_year",
         "currency",
         fiscal_year_end="date_format(year_end, 'd MMMM yyyy')",
-        **millions,
-        foreign_revenue_pct="foreign_share.foreign_pct",
-        page_ref=join_present("; ", *citations, "'foreign_revenue_pct: ' || foreign_share.page"),
-        inferred=join_present(", ", *inferred),
+        **{figure: f"stated_{figure}.value" for figure in READ_FIGURES},
+        page_ref=join_present("; ", *(f"'{figure}: ' || stated_{figure}.page" for figure in READ_FIGURES)),
     )
 
 
-def _describe_pages(pages: DataFrame) -> DataFrame:
-    """Each page in lower case, with what it says of currency, unit, year end and foreign revenue."""
-    return derive(
-        project(pages, "doc_path", "page_no", lowered="lower(text)"),
-        mark=first_group("lowered", MONEY_MARK),
-        currency=case({matches("mark", sign): quote(code) for code, sign in CURRENCIES.items()}),
-        unit=case({matches("mark", sign): number(size) for size, sign in UNITS.items()}),
-        written_year_end=first_group("lowered", YEAR_END),
-        year_end=parse_written_day("written_year_end"),
-        foreign_pct=f"try_cast({first_group('lowered', FOREIGN_SHARE)} AS double)",
+def _figures_by_page(items: DataFrame) -> DataFrame:
+    """One row per page and year with its figures. The foreign share is of the revenue on the same page."""
+    named = derive(
+        items,
+        amount_name=case({matches("caption", rf"\A{caption}:?\z"): quote(name) for name, caption in CAPTIONS.items()}),
+        amount="if(caption LIKE '%loss%' AND caption NOT LIKE '%gain%', 0D - abs(value_m), value_m)",
     )
 
-
-def _read_passages(pages: DataFrame) -> DataFrame:
-    """Cut the pages before each line that mentions a caption, and read each passage's ``figure`` and ``amount``."""
-    passages = derive(
-        pages.selectExpr("*", f"posexplode(split(lowered, {regex(_BEFORE_CAPTION_LINE)})) AS (place, passage)"),
-        caption=first_group("passage", _CAPTION_IN_FIRST_LINE),
-        on_line=first_group("passage", _STATEMENT_LINE),
-        inferred="on_line = ''",
-        printed=f"if(inferred, {first_group('passage', _TOTAL_LINE)}, on_line)",
+    def amount(name: str) -> str:
+        combined = "sum(amount)" if name in BALANCES else "min_by(amount, line_no)"
+        found = f"{combined} FILTER (WHERE amount_name = {quote(name)})"
+        return f"round({f'abs({found})' if name in COSTS else found}, 6)"
+
+    page = ["doc_path", "page_no", "fiscal_year", "currency", "period_end"]
+    amounts = aggregate(named.where("amount_name IS NOT NULL"), page, **{name: amount(name) for name in CAPTIONS})
+    return derive(amounts, foreign_revenue_pct=percent("foreign_revenue", "revenue"))
+
+
+def reconcile(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per yearly reading and figure, with the latest record's value and how the two compare."""
+    latest = project(
+        first_per_group(records, ["canonical", "fiscal_year"], "record_no DESC"),
+        "canonical",
+        "record_no",
+        target_year="fiscal_year",
+        recorded_currency="upper(currency)",
+        **{f"recorded_{figure}": figure for figure in READ_FIGURES},
     )
-    figure = case({matches("caption", rf"\A{caption}"): quote(name) for name, caption in CAPTIONS.items()})
-    is_negative = "printed RLIKE '^[(-]' OR (caption LIKE '%loss%' AND caption NOT LIKE '%gain%')"
-    return derive(
-        passages,
-        figure=f"if(printed = '', NULL, {figure})",
-        amount=f"try_cast(regexp_replace(printed, '[^0-9.]', '') AS double) * if({is_negative}, -1, 1)",
+    yearly = readings.where("target_year IS NOT NULL")
+    paired = salted_join(yearly, latest, ["canonical", "target_year"], spread_by="doc_path", how="left")
+    figures = (
+        {"figure": quote(name), "read_value": name, "recorded_value": f"recorded_{name}"} for name in READ_FIGURES
+    )
+    statuses = {
+        "record_no IS NULL": "'no_record'",
+        "read_value IS NULL AND recorded_value IS NULL": "'undisclosed'",
+        "recorded_value IS NULL": "'read_only'",
+        "read_value IS NULL": "'recorded_only'",
+        "fiscal_year != target_year": "'other_year'",
+        "NOT recorded_currency <=> currency": "'other_currency'",
+        is_close("read_value", "recorded_value"): "'agrees'",
+    }
+    return project(
+        unfold(paired, ["*"], figures),
+        "doc_path",
+        "figure",
+        "canonical",
+        "target_year",
+        "record_no",
+        "read_value",
+        "recorded_value",
+        f"{case(statuses, otherwise=quote('differs'))} AS status",
+        "page_ref",
     )

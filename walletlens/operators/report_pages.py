@@ -3,9 +3,8 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, project, salted_join
+from walletlens.functions.frames import aggregate, derive, prefilter, project, salted_join
 from walletlens.functions.sql import case, quote
 from walletlens.functions.text import join_present, matches, sentence, strip
 from walletlens.session import materialize
@@ -58,7 +57,6 @@ TOPICS: Topics = {
 FULL_DUMP_BELOW = 15
 
 _PAGE_KEY = ("doc_path", "page_no")
-_PATH_BUCKETS = 1 << 22
 
 
 def _with_topic_bits(pages: DataFrame, topics: Topics, markers: Sequence[str]) -> DataFrame:
@@ -98,30 +96,28 @@ def narrow_pages(
     )
     present = materialize(merged.where("is_present"))
     counts = aggregate(present, ["doc_path"], relevant_pages="count_if(is_relevant)")
-    roles = {f"relevant_pages < {full_dump_below}": "'full_dump'", "bits > 0": "'matched'", "is_relevant": "'context'"}
-    return project(
-        salted_join(present, counts, ["doc_path"], spread_by="marked_page"),
-        "doc_path",
-        "int(marked_page) AS page_no",
-        f"{case(roles)} AS page_role",
-        f"{_topic_names(topics)} AS topics",
-        "relevant_pages",
-    ).where("page_role IS NOT NULL")
+    counted = salted_join(derive(present, page_no="int(marked_page)"), counts, ["doc_path"], spread_by="page_no")
+    return _kept_pages(counted, full_dump_below, topics)
 
 
 def excerpt_pages(pages: DataFrame, documents: DataFrame, full_dump_below: int) -> DataFrame:
-    """The narrowed pages, with their ``text``, of the given documents.
+    """The rows of ``narrow_pages`` for the given documents, with their ``text`` and partitioned by document.
 
-    Most pages of other documents are passed over where they are read, by a broadcast of the wanted paths' hash buckets,
-    whose number is fixed. The few that share a bucket by chance drop out later, once they carry no text.
+    An excerpt needs its document's pages in one place, and that is their only shuffle: repeats, neighbours and counts
+    are all settled there. Most pages of other documents are passed over where they are read.
     """
-    bucket = f"pmod(xxhash64(doc_path), {_PATH_BUCKETS})"
-    wanted_buckets = F.broadcast(project(documents, bucket=bucket).distinct())
-    likely = derive(pages, bucket=bucket).join(wanted_buckets, "bucket", "left_semi").drop("bucket")
-    narrowed = narrow_pages(likely, full_dump_below)
-    kept = salted_join(narrowed, documents.selectExpr("doc_path"), ["doc_path"], spread_by="page_no")
-    # Texts compress so well that, without the hint, Spark might broadcast them for the small size of their files.
-    return likely.join(kept.hint("merge"), list(_PAGE_KEY)).distinct()
+    chosen = prefilter(pages, documents, "doc_path").repartition("doc_path").join(documents, "doc_path", "semi")
+    adjoining = "PARTITION BY doc_path ORDER BY bigint(page_no) RANGE BETWEEN 1 PRECEDING AND 1 FOLLOWING"
+    tagged = _with_topic_bits(chosen.distinct(), TOPICS, FINANCIAL_MARKERS)
+    marked = derive(tagged, is_relevant=f"max(bits) OVER ({adjoining}) > 0")
+    counted = derive(marked, relevant_pages="count_if(is_relevant) OVER (PARTITION BY doc_path)")
+    return _kept_pages(counted, full_dump_below, TOPICS, "text")
+
+
+def _kept_pages(counted: DataFrame, full_dump_below: int, topics: Topics, *keep: str) -> DataFrame:
+    roles = {f"relevant_pages < {full_dump_below}": "'full_dump'", "bits > 0": "'matched'", "is_relevant": "'context'"}
+    labels = (f"{case(roles)} AS page_role", f"{_topic_names(topics)} AS topics")
+    return project(counted, *_PAGE_KEY, *labels, "relevant_pages", *keep).where("page_role IS NOT NULL")
 
 
 def assemble_excerpts(documents: DataFrame, kept: DataFrame) -> DataFrame:

@@ -34,11 +34,15 @@ def fact_pool(benchmarks: DataFrame, panel: DataFrame, year: int = CURRENT_YEAR)
     return stack(facts).where("fact_value IS NOT NULL")
 
 
+def is_close(claim: str, fact: str) -> str:
+    """Whether the claim is within tolerance of the fact. Only zero passes for a fact of zero."""
+    error = f"abs({claim} - {fact})"
+    close = f"{error} / abs({fact}) <= {number(RELATIVE_TOLERANCE)} OR {error} <= {number(ABSOLUTE_TOLERANCE)}"
+    return f"if({fact} = 0, abs({claim}) < 1e-6, {close})"
+
+
 def _matches_any(facts: str) -> str:
-    """Whether ``stated_value`` is close to any value of the array. Only zero passes for a fact of zero."""
-    error = "abs(stated_value - fact)"
-    close = f"{error} / abs(fact) <= {number(RELATIVE_TOLERANCE)} OR {error} <= {number(ABSOLUTE_TOLERANCE)}"
-    return f"coalesce(exists({facts}, fact -> if(fact = 0, abs(stated_value) < 1e-6, {close})), false)"
+    return f"coalesce(exists({facts}, fact -> {is_close('stated_value', 'fact')}), false)"
 
 
 def _band(value: str) -> str:
@@ -85,9 +89,13 @@ def verify_briefings(sections: DataFrame, benchmarks: DataFrame, facts: DataFram
     Briefings compare a client with its peers, so a percentage may also be any other client's blended share.
     """
     tiers = project(benchmarks, heading="entity_name", actual_tier="top_down_reliability")
-    briefings = sections.where("kind = 'briefing'").join(tiers, "heading")
-    audit = stack([_verify_figures(briefings, facts), _verify_tiers(briefings)])
-    stated = ("stated_value", "stated_tier", "actual_tier")
+    briefings = sections.where("kind = 'briefing'")
+    claims = stack([_verify_figures(briefings, facts), _tier_claims(briefings)])
+    audit = derive(
+        salted_join(claims, tiers, ["heading"], spread_by="note_id"),
+        match_scope="coalesce(figure_scope, if(stated_tier = actual_tier, 'client', 'none'))",
+    )
+    stated = ("stated_value", "stated_tier", "if(claim_type = 'tier', actual_tier, NULL) AS actual_tier")
     return project(audit, *CLAIM_KEY, *stated, "match_scope != 'none' AS verified", "match_scope")
 
 
@@ -97,19 +105,13 @@ def _verify_figures(briefings: DataFrame, facts: DataFrame) -> DataFrame:
     claims = flag_portfolio_matches(extract_claims(briefings), facts.where("fact = 'blended_share_pct'"), "of_a_peer")
     scope = case({_matches_any("own_facts"): "'client'", "of_a_peer": "'portfolio'"}, otherwise="'none'")
     beside_own = salted_join(claims, own, ["heading", "claim_type"], spread_by="note_id, claim_no", how="left")
-    return project(beside_own, *CLAIM_KEY, "stated_value", match_scope=scope)
+    return project(beside_own, *CLAIM_KEY, "stated_value", figure_scope=scope)
 
 
-def _verify_tiers(briefings: DataFrame) -> DataFrame:
-    return project(
-        briefings,
-        *SECTION_KEY,
-        "actual_tier",
-        claim_type="'tier'",
-        claim_no="1",
-        stated_tier=f"lower({first_group('body', TIER_CLAIM)})",
-        match_scope="if(stated_tier = actual_tier, 'client', 'none')",
-    ).where("stated_tier != ''")
+def _tier_claims(briefings: DataFrame) -> DataFrame:
+    stated = f"lower({first_group('body', TIER_CLAIM)})"
+    claims = project(briefings, *SECTION_KEY, claim_type="'tier'", claim_no="1", stated_tier=stated)
+    return claims.where("stated_tier != ''")
 
 
 def verification_summary(audit: DataFrame, kind: str) -> DataFrame:

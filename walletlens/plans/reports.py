@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import derive, project, stack
-from walletlens.operators import figure_reading, report_files, report_pages
-from walletlens.session import spool, together
+from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
+from walletlens.operators import figure_reading, report_files, report_pages, statements
+from walletlens.session import materialize, spool, together
 from walletlens.sources import pdf_files
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -13,6 +13,10 @@ from walletlens.sources.store import Store
 CURRENT_EXCERPTS = "excerpts/current"
 YEARLY_EXCERPTS = "excerpts/yearly"
 UNMAPPED_FOLDERS = "excerpts/unmapped_folders"
+FIGURE_REVIEW = "financials/figure_review"
+
+# The input whose pages print financial statements.
+FILINGS = "filing_pages"
 
 
 def _selection(inputs: Inputs) -> DataFrame:
@@ -23,10 +27,6 @@ def _yearly_folders(inputs: Inputs) -> DataFrame:
     return report_files.canonicalize_folders(_selection(inputs), inputs["company_registry"])
 
 
-def _page_texts(inputs: Inputs) -> DataFrame:
-    return inputs.spread("report_pages", "doc_path", "page_no")
-
-
 def _publish_excerpts(store: Store, table: str, excerpts: DataFrame, text_files: bool) -> DataFrame:
     """Store the excerpts and, without their texts, their audit; also one text file for each if asked."""
     stored = store.replace(table, excerpts)
@@ -43,7 +43,7 @@ def publish_yearly_excerpts(inputs: Inputs, store: Store, text_files: bool = Fal
     excerpts, _ = together(
         store.spark,
         lambda: _publish_excerpts(
-            store, YEARLY_EXCERPTS, report_pages.yearly_excerpts(folders, _page_texts(inputs)), text_files
+            store, YEARLY_EXCERPTS, report_pages.yearly_excerpts(folders, inputs["report_pages"]), text_files
         ),
         lambda: store.replace(UNMAPPED_FOLDERS, unmapped, counts={"folders": "count(*)"}),
     )
@@ -67,12 +67,12 @@ def report_selection(spark: SparkSession, source: Source) -> DataFrame:
 
 def page_topics(spark: SparkSession, source: Source) -> DataFrame:
     """List the pages that show a financial marker and a topic phrase, with their topics."""
-    return report_pages.tag_pages(_page_texts(Inputs(spark, source)))
+    return report_pages.tag_pages(Inputs(spark, source)["report_pages"])
 
 
 def narrowed_pages(spark: SparkSession, source: Source) -> DataFrame:
     """Narrow every document to its matching pages and their neighbours, or keep it whole if too few remain."""
-    return report_pages.narrow_pages(_page_texts(Inputs(spark, source)))
+    return report_pages.narrow_pages(Inputs(spark, source)["report_pages"])
 
 
 def current_report_extraction(
@@ -83,7 +83,7 @@ def current_report_extraction(
     The texts are kept in a table, where ``find_excerpt`` looks them up by name; ``text_files`` also writes a file each.
     """
     inputs = Inputs(spark, source)
-    excerpts = report_pages.current_excerpts(spool(_selection(inputs)), _page_texts(inputs))
+    excerpts = report_pages.current_excerpts(spool(_selection(inputs)), inputs["report_pages"])
     return _publish_excerpts(Store(spark, output), CURRENT_EXCERPTS, excerpts, text_files)
 
 
@@ -101,15 +101,38 @@ def find_excerpt(spark: SparkSession, output: str, excerpt_file: str) -> DataFra
     return stored.where(F.col("excerpt_file") == excerpt_file)
 
 
-def read_figures_from_excerpts(spark: SparkSession, source: Source) -> DataFrame:
-    """Read figures, currency and year end, with page references, from the narrowed pages of every chosen report."""
+def statement_lines(spark: SparkSession, source: Source, library: str = FILINGS) -> DataFrame:
+    """Turn every consolidated statement of the library into line items: caption, year, currency and millions."""
+    return statements.line_items(Inputs(spark, source)[library]).drop(*statements.PAGE_CONTEXT)
+
+
+def read_figures_from_excerpts(spark: SparkSession, source: Source, library: str = FILINGS) -> DataFrame:
+    """Read figures, currency and year end, with page references, from every report that is chosen for an excerpt.
+
+    All of such a report's statements are read, also those on pages that narrowing would leave out.
+    """
     inputs = Inputs(spark, source)
-    selection = spool(_selection(inputs))
+    pages, registry = inputs[library], inputs["company_registry"]
+    selection = spool(report_files.select_reports(pages, registry))
     current = derive(selection.where("target_year IS NULL"), canonical="folder")
-    folders = stack([current, report_files.canonicalize_folders(selection, inputs["company_registry"])])
+    folders = stack([current, report_files.canonicalize_folders(selection, registry)]).where("canonical IS NOT NULL")
     documents = project(folders, "doc_path", "target_year", "folder", "canonical", source_file="chosen_file")
-    pages = report_pages.excerpt_pages(_page_texts(inputs), selection, report_pages.FULL_DUMP_BELOW)
-    return figure_reading.read_figures(documents, pages)
+    return figure_reading.read_figures(documents, prefilter(pages, selection, "doc_path"))
+
+
+def reconcile_read_figures(
+    spark: SparkSession, source: Source, output: str | None = None, library: str = FILINGS
+) -> DataFrame:
+    """Compare the figures read from the yearly reports with the entered records, and list what needs a review."""
+    store, records = Store(spark, output), Inputs(spark, source).optional("figure_records")
+    compared = materialize(figure_reading.reconcile(read_figures_from_excerpts(spark, source, library), records))
+    counts = {"Figures by status": aggregate(compared, ["figure", "status"], figures="count(*)")}
+    together(
+        spark,
+        lambda: store.replace(FIGURE_REVIEW, compared.where("status NOT IN ('agrees', 'undisclosed')")),
+        lambda: store.write_report("reports/figure_reconciliation", "Read figures against the records", counts),
+    )
+    return compared.drop("page_ref")
 
 
 def extraction_backlog(spark: SparkSession, source: Source) -> DataFrame:
