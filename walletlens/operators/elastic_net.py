@@ -75,8 +75,11 @@ def grid_scores(training: DataFrame, grid: Sequence[Setting] = SEARCH_GRID) -> D
 
 
 def _predict_held_out(training: DataFrame, overall: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-    with_folds = training.join(moments_without_each_company(training, overall), ["target", "entity_name"])
-    solved = solve(at_settings(with_folds, settings))
+    # A company has one row for each of its years. They travel with its fold, which is thus solved only once.
+    year = f"struct(fiscal_year, label, {', '.join(FEATURES)})"
+    companies = aggregate(training, ["target", "entity_name"], years=f"collect_list({year})")
+    folds = companies.join(moments_without_each_company(training, overall), ["target", "entity_name"])
+    solved = solve(at_settings(folds, settings)).selectExpr("*", "inline(years)")
     effects = " + ".join(f"coalesce(w_{x} * ({x} - mean_{x}) / scale_{x}, 0D)" for x in FEATURES)
     return project(solved, "target", *COMPANY_YEAR, "alpha", "l1_ratio", "label", prediction=f"mean_label + {effects}")
 

@@ -73,16 +73,19 @@ def latest_briefings(sections: DataFrame) -> DataFrame:
 def client_summary(predictions: DataFrame, model: DataFrame, sections: DataFrame) -> DataFrame:
     """For each scored client: its narrative, its benchmark and, given a benchmark, its latest briefing note."""
     narratives = describe_predictions(predictions.selectExpr("entity_name").distinct(), predictions)
+    described = project(narratives, "entity_name", "lead_target", "lead_gap_zar_m", "narrative")
+    return with_benchmarks(described, model, sections)
+
+
+def with_benchmarks(clients: DataFrame, model: DataFrame, sections: DataFrame) -> DataFrame:
+    """Append to ``clients`` each one's top-down shares and gaps and, given a benchmark, its latest briefing note."""
     benchmarks = client_benchmarks(model).join(latest_briefings(sections), "entity_name", "left")
 
     gaps = {f"share_pct_pillar{n}": f"gap_zar_m_pillar{n}" for n in PILLARS} | {"blended_share_pct": "total_gap_zar_m"}
     shown = (column for share, gap in gaps.items() for column in (share, f"if({share} IS NULL, NULL, {gap}) AS {gap}"))
     return project(
-        narratives.join(benchmarks, "entity_name", "left"),
-        "entity_name",
-        "lead_target",
-        "lead_gap_zar_m",
-        "narrative",
+        clients.join(benchmarks, "entity_name", "left"),
+        *clients.columns,
         "top_down_reliability IS NOT NULL AS has_benchmark",
         "top_down_reliability",
         *shown,

@@ -24,7 +24,13 @@ def score_portfolio(gold: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def score_prospects(prospects: DataFrame, models: DataFrame, cross_border_gold: DataFrame) -> DataFrame:
-    """One prediction per prospect and target that its supplied figures can feed.
+    """One prediction per prospect and target that its supplied figures can feed."""
+    activity = prospect_activity(prospects, cross_border_gold)
+    return score_activity(activity, models, ["prospect_id", "target", "entity_name"])
+
+
+def prospect_activity(prospects: DataFrame, cross_border_gold: DataFrame) -> DataFrame:
+    """The prospects' figures under the names of the gold measures.
 
     A prospect that gives cross-border inflows but no payment or country count is taken to be a median client there.
     """
@@ -33,7 +39,7 @@ def score_prospects(prospects: DataFrame, models: DataFrame, cross_border_gold:
         lambda: exact_quantile(cross_border_gold, "txn_count", 0.5, COMPANY_YEAR),
         lambda: exact_quantile(cross_border_gold, "n_countries", 0.5, COMPANY_YEAR),
     )
-    activity = project(
+    return project(
         prospects,
         "prospect_id",
         "entity_name",
@@ -45,13 +51,13 @@ def score_prospects(prospects: DataFrame, models: DataFrame, cross_border_gold:
         txn_count=f"coalesce(txn_count, {number(payments)})",
         n_countries=f"coalesce(n_countries, {number(countries)})",
     )
-    return score_activity(activity, models, ["prospect_id", "target", "entity_name"])
 
 
 def score_activity(activity: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score every target for which a row of gold measures has all features and a model exists.
 
     The wallet is the bank's own flow divided by the predicted share, so it exists only for a share above zero.
+    ``keep`` may name columns of the activity and of the models, ``target``, and the features ``x1`` to ``x3``.
     """
 
     def case_for(target: Target) -> dict[str, str]:
@@ -64,7 +70,7 @@ def score_activity(activity: DataFrame, models: DataFrame, keep: Sequence[str])
         }
 
     targets = [target for target in TARGETS if set(target.features) <= set(activity.columns)]
-    cases = unfold(activity, [column for column in keep if column != "target"], map(case_for, targets))
+    cases = unfold(activity, [column for column in keep if column in activity.columns], map(case_for, targets))
     effects = (
         f"if({i} < size(features), coefficients[{i}] * (({x} - feature_means[{i}]) / feature_scales[{i}]), 0D)"
         for i, x in enumerate(FEATURES)

@@ -1,4 +1,4 @@
-"""Jobs that train the share models and score clients with them."""
+"""Jobs that train the share models, and jobs that score with the stored ones and never fit or replace any."""
 
 from collections.abc import Sequence
 
@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.domain import CROSS_BORDER
-from walletlens.functions.frames import project
-from walletlens.operators import elastic_net, scoring
+from walletlens.functions.frames import aggregate, derive, project, stack
+from walletlens.operators import elastic_net, extrapolation, scoring
 from walletlens.operators.gold import ledger_gold
 from walletlens.operators.training import training_set
 from walletlens.plans.financials import load_panel, reported_panel
-from walletlens.plans.layers import build_gold, load_gold, publish_gold
+from walletlens.plans.layers import build_gold, build_silver, load_gold, publish_gold, windows
 from walletlens.session import materialize
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
 MODELS = "models/share_models"
 TRAINING_ROWS = "models/training_rows"
+RANGE_CHECK = "predictions/range_check"
 
 _TERMS = ("feature_mean", "feature_scale", "coefficient", "intercept")
 
@@ -45,11 +46,6 @@ def publish_tuned_models(store: Store, training: DataFrame, label: str | None =
     return store.replace(MODELS, elastic_net.tune_models(store.replace(TRAINING_ROWS, training, label)), label)
 
 
-def publish_gold_and_models(inputs: Inputs, store: Store) -> None:
-    """Store all that scoring needs: the gold tables, and models fitted to them at the default setting."""
-    publish_fitted_models(store, training_set(publish_gold(store, build_gold(inputs)), reported_panel(inputs)))
-
-
 def stored_predictions(store: Store, clients: Sequence[str] | None = None) -> DataFrame:
     """Predictions from the stored gold tables and models, for all clients or only the named ones."""
     gold = load_gold(store)
@@ -115,28 +111,36 @@ def train_from_stored(spark: SparkSession, output: str) -> DataFrame:
     return _tuning_report(publish_tuned_models(store, training_set(load_gold(store), load_panel(store))))
 
 
-def score_portfolio(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store gold and models fitted at the default setting, and predict every client's share, wallet and gap."""
-    store = Store(spark, output)
-    publish_gold_and_models(Inputs(spark, source), store)
-    return stored_predictions(store)
+def prepare_scoring(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Store all that scoring needs without tuning: gold, and default models that replace any others."""
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    gold = publish_gold(store, build_silver(inputs), windows(inputs))
+    return publish_fitted_models(store, training_set(gold, reported_panel(inputs)))
 
 
-def score_from_stored(spark: SparkSession, output: str, clients: Sequence[str] | None = None) -> DataFrame:
-    """Predict for all clients, or the named ones, from the gold tables and models that are stored in ``output``."""
+def score_portfolio(spark: SparkSession, output: str, clients: Sequence[str] | None = None) -> DataFrame:
+    """Predict share, wallet and gap of all clients, or the named ones, from the gold and models in ``output``."""
     return stored_predictions(Store(spark, output), clients)
 
 
-def score_prospects(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store models fitted at the default setting, and score the what-if figures of the prospects with them."""
-    inputs, store = Inputs(spark, source), Store(spark, output)
-    gold = materialize(build_gold(inputs))
-    models = publish_fitted_models(store, training_set(gold, reported_panel(inputs)))
-    return scoring.score_prospects(inputs["prospects"], models, ledger_gold(gold, CROSS_BORDER))
-
-
-def score_prospects_from_stored(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Score the prospects of ``source`` with the models and gold tables that are stored in ``output``."""
+def score_prospects(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Score the what-if figures of the prospects with the models and gold tables that are stored in ``output``."""
     store = Store(spark, output)
     typical_activity = ledger_gold(load_gold(store), CROSS_BORDER)
     return scoring.score_prospects(Inputs(spark, source)["prospects"], store.read(MODELS), typical_activity)
+
+
+def prediction_range_check(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Flag the client and prospect predictions whose inputs lie outside the stored models' training data."""
+    store = Store(spark, output)
+    gold, ranges = load_gold(store), extrapolation.training_ranges(store.read(TRAINING_ROWS))
+    prospects = scoring.prospect_activity(Inputs(spark, source).optional("prospects"), ledger_gold(gold, CROSS_BORDER))
+    activity = [
+        derive(scoring.latest_features(gold), source="'client'", subject="entity_name"),
+        derive(prospects, source="'prospect'", subject="string(prospect_id)"),
+    ]
+    checked = store.replace(RANGE_CHECK, extrapolation.check_ranges(stack(activity), store.read(MODELS), ranges))
+    counts = aggregate(checked, ["target", "source"], predictions="count(*)", extrapolated="count_if(extrapolated)")
+    report = {"Training ranges": ranges, "Predictions outside them": counts}
+    store.write_report("reports/prediction_ranges", "Predictions beyond the training data", report)
+    return checked

@@ -54,8 +54,8 @@ def prediction_narratives(spark: SparkSession, source: Source) -> DataFrame:
     return narratives.describe_predictions(ledger_names(inputs.ledgers()), build_predictions(inputs))
 
 
-def prospect_narratives(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write the same kind of account for every prospect, from the predictions for its what-if figures."""
+def prospect_narratives(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Write the same kind of account for every prospect, scoring it with the models that are stored in ``output``."""
     prospects = project(Inputs(spark, source)["prospects"], "prospect_id", "entity_name")
     return narratives.describe_predictions(prospects, score_prospects(spark, source, output), key="prospect_id")
 
@@ -86,17 +86,29 @@ def portfolio_dashboard(spark: SparkSession, source: Source, output: str | None
     The clients' anomalies and briefing notes are added if ``output`` holds the former and ``source`` the latter.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
-    predictions = store.replace("dashboard/predictions", build_predictions(inputs))
+    predictions, model = together(
+        spark,
+        lambda: store.replace("dashboard/predictions", build_predictions(inputs)),
+        lambda: materialize(build_model(inputs)),
+    )
     clients = store.replace("dashboard/live_portfolio", portfolio.live_portfolio(predictions))
 
     digests = client_anomaly_digest(clients.selectExpr("entity_name"), store.read_or_empty(ANOMALIES, FINDING_SCHEMA))
-    briefings = narratives.latest_briefings(split_sections(inputs.optional("analyst_notes")))
-    headline = portfolio.headline_figures(clients, predictions, active_clients(inputs.ledgers()))
+    notes = project(
+        narratives.with_benchmarks(digests, model, split_sections(inputs.optional("analyst_notes"))),
+        "entity_name",
+        "anomaly_count",
+        "has_benchmark",
+        "blended_share_pct",
+        "top_down_reliability",
+        "briefing_note",
+    )
+    headline = portfolio.headline_figures(clients, predictions, model)
     stored_headline, *_ = together(
         spark,
         lambda: store.replace("dashboard/headline", headline),
         lambda: store.replace("dashboard/whitespace", portfolio.whitespace_matrix(clients)),
         lambda: store.replace("dashboard/largest_gaps", portfolio.largest_gaps(clients, count)),
-        lambda: store.replace("dashboard/client_notes", digests.join(briefings, "entity_name", "left")),
+        lambda: store.replace("dashboard/client_notes", notes),
     )
     return stored_headline

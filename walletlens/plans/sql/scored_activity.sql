@@ -27,5 +27,5 @@ WITH activity AS (
 )
 SELECT prospect_id, entity_name, target, fiscal_year, pillar, internal_zar, share * 100 AS predicted_share_pct,
        if(share > 0, internal_zar / share / 1e6, NULL) AS predicted_total_wallet_zar_m,
-       predicted_total_wallet_zar_m - internal_zar / 1e6 AS predicted_gap_zar_m, alpha, l1_ratio
+       predicted_total_wallet_zar_m - internal_zar / 1e6 AS predicted_gap_zar_m, alpha, l1_ratio, x, scales
 FROM predicted
