@@ -4,9 +4,14 @@ from datetime import date
 
 import pytest
 
-from tests.builders import frame
-from walletlens.operators import fiscal, report_pages
-from walletlens.operators.ordering import number_rows
+from tests.builders import frame, table, values
+from walletlens.domain import TRANSACTIONAL
+from walletlens.functions import frames
+from walletlens.operators import answers, fiscal, gold, report_pages
+from walletlens.operators.anomalies import FINDING_SCHEMA
+from walletlens.operators.linking import NameIndex, possible_spans
+from walletlens.operators.ordering import number_rows, number_within
+from walletlens.operators.wallet import BENCHMARK_SCHEMA
 
 ROWS = 20_000
 
@@ -48,3 +53,61 @@ def test_one_documents_pages_are_narrowed_in_many_tasks(spark):
 def test_one_common_value_is_ranked_in_many_tasks(spark):
     equal = spark.range(ROWS).selectExpr("id", "7 AS gap")
     assert largest_share_of_a_task(number_rows(equal, ["gap", "id"], "place")) < 0.1
+    assert largest_share_of_a_task(number_within(equal, ["gap"], ["id"], "place").where("place = id + 1")) < 0.1
+
+
+def test_one_clients_single_day_meets_its_window_as_one_row(spark):
+    bookings = spark.range(ROWS).selectExpr(
+        "'Acme' AS entity_name", "DATE'2025-01-01' AS date", "'collections' AS leg_type", "0.1D AS amount_zar"
+    )
+    windows = frames.derive(bookings.limit(1), fiscal_year="2025", window_start="date", window_end="date")
+    assert values(gold.movements({TRANSACTIONAL: bookings}, windows), "money_in", "payments_in") == [(ROWS / 10, ROWS)]
+
+
+@pytest.mark.parametrize("how, unmatched", [("inner", 0), ("left", 2 * ROWS // 5)])
+def test_hot_and_null_keys_meet_their_totals_in_many_tasks(spark, monkeypatch, how, unmatched):
+    monkeypatch.setattr(frames, "HOT_KEYS", 1)
+    rows = spark.range(ROWS, numPartitions=20).selectExpr("array(NULL, -id, 0, 0, id % 100 + 1)[id % 5] AS key")
+    totals = frames.aggregate(rows.where("key >= 0"), ["key"], size="count(*)")
+    joined = frames.join_totals(rows, totals, ["key"], "size", how)
+
+    assert values(joined.groupBy("size").count()) == [(None, unmatched), (200, 4000), (8000, 8000)][not unmatched :]
+    assert how == "inner" or largest_share_of_a_task(joined) < 0.1
+
+
+def test_a_crowded_prefilter_loses_no_wanted_row(spark, monkeypatch):
+    monkeypatch.setattr(frames, "PREFILTER_SLOTS", 64)
+    passed = values(frames.prefilter(spark.range(1000), spark.range(10), "id"), "id")
+    assert passed[:10] == list(range(10)) and len(passed) < 300
+
+
+@pytest.mark.parametrize("text", ["'Brief me on Acme'", "'Good morning'", "string(NULL)"])
+def test_one_very_common_question_is_linked_in_many_tasks(spark, text):
+    asked = spark.range(ROWS, numPartitions=20).selectExpr("id AS question_id", f"{text} AS text")
+    assert largest_share_of_a_task(NameIndex(frame(spark, "entity_name string", [("Acme",)])).link(asked)) < 0.1
+
+
+def test_very_common_intents_are_answered_in_many_tasks(spark):
+    labelled = spark.range(ROWS, numPartitions=20).selectExpr(
+        "id AS question_id", "if(id % 2 = 0, 'top', 'unmatched') AS intent", "5 AS top_n", "string(NULL) AS entity_name"
+    )
+    predictions = frame(
+        spark,
+        "entity_name string, target string, pillar int, internal_zar double, predicted_share_pct double,"
+        " predicted_total_wallet_zar_m double, predicted_gap_zar_m double",
+        [("Acme", "trade_payables", 2, 1e6, 50.0, 2.0, 1.0)],
+    )
+    model, findings = (frames.empty_frame(spark, schema) for schema in (BENCHMARK_SCHEMA, FINDING_SCHEMA))
+    answered = answers.answer_questions(labelled, predictions.select("entity_name"), predictions, model, findings)
+    assert largest_share_of_a_task(answered.where("answer != ''")) < 0.2
+
+
+def test_one_very_long_name_costs_other_texts_nothing(spark):
+    long_name = "Acme-" + "x" * 5000
+    positions = frame(spark, "anchor string, room int", [("good mor", 12), ("acme-xxx", 12), ("acme-xxx", 20)])
+    names = frame(spark, "anchor string, span int", [("acme-xxx", len(long_name))])
+    assert values(possible_spans(positions, names), "span") == [len(long_name) % 64]
+
+    index = NameIndex(frame(spark, "entity_name string", [(long_name,), ("Bolt",)]))
+    asked = table(spark, "banker_questions", enumerate([f"Bolt or {long_name}?", f"Bolt or {long_name[:-1]}?"]))
+    assert values(index.link(asked), "question_id", "entity_name") == [(0, long_name), (1, "Bolt")]

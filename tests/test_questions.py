@@ -4,12 +4,13 @@ import random
 import re
 from collections import defaultdict
 
-from tests.builders import deliver, frame, payment, table, values
+from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.operators.answers import GUIDE
 from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import GENERIC_WORDS, NameIndex
 from walletlens.operators.open_questions import NO_EVIDENCE
-from walletlens.plans import models, questions
+from walletlens.operators.subjects import question_subjects
+from walletlens.plans import benchmark, models, questions
 from walletlens.sources.store import Store
 
 
@@ -56,10 +57,29 @@ def test_without_gold_clients_the_names_come_from_recent_spend(spark, tmp_path):
     assert values(questions.link_question_clients(spark, source)) == [(1, "Acme")]
 
 
-def test_a_mistyped_name_is_recognised_only_if_it_fits_one_client(spark):
-    names = names_of(spark, "Brightwater Ltd", "Stonefield", "Stoneyield Group")
-    texts = ["Brightwate?", "brihgtwater", "Brightwaters", "Stonemield", "Brightwater", "Bright"]
-    assert values(names.mistyped_mentions(asked(spark, *texts))) == [(n, "Brightwater Ltd") for n in range(3)]
+def test_subjects_are_found_by_phrase_by_word_and_by_a_typo_that_fits_one_client(spark):
+    clients = ["Sanlam", "Stonefield", "Stoneyield Group", "42"]
+    clients += ["North Logistics", "South Logistics", "SOUTH-LOGISTICS"]
+    known = frame(spark, "scope string, subject string", [*(("client", n) for n in clients), ("sector", "real_estate")])
+    cases = {
+        "Sanlm or sanlams or Zanlam?": ["Sanlam"],
+        "Snalam": [],
+        "Stonemield": [],
+        "Stonefield": ["Stonefield"],
+        "logistcs, logistics": [],
+        "Is it worth it for the group, or groups?": [],
+        "south\xa0logistics and REAL ESTATE": ["SOUTH-LOGISTICS", "South Logistics", "real_estate"],
+        "surreal estate 42": [],
+    }
+    everyday = table(spark, "everyday_words", [("group",), ("worth",)])
+    found = question_subjects(asked(spark, *cases, None, "Any issues?", "Our portfolio"), known, everyday).collect()
+
+    assert {text: sorted(row.subject for row in found if row.text == text and row.subject) for text in cases} == cases
+    assert [(row.scope, row.theme) for row in sorted(row for row in found if row.text not in cases)] == [
+        ("none", "overview"),
+        ("portfolio", "anomalies"),
+        ("portfolio", "overview"),
+    ]
 
 
 def test_the_first_fitting_rule_gives_the_intent(spark):
@@ -85,7 +105,8 @@ def test_the_first_fitting_rule_gives_the_intent(spark):
 def test_answers_need_only_gold_and_models(spark, small_tables, tmp_path):
     output = str(tmp_path / "out")
     gaps = defaultdict(float)
-    for row in models.score_portfolio(spark, small_tables, output).dropna().collect():
+    models.prepare_scoring(spark, small_tables, output)
+    for row in models.score_portfolio(spark, output).dropna().collect():
         gaps[row.entity_name] += row.predicted_gap_zar_m
     by_gap = sorted(gaps, key=lambda name: (-gaps[name], name))
     texts = [
@@ -100,7 +121,7 @@ def test_answers_need_only_gold_and_models(spark, small_tables, tmp_path):
     source = deliver(tmp_path / "in", banker_questions=enumerate(texts))
 
     guide, two, everyone, none, trust, summary, greeting = sorted(
-        questions.answer_from_stored(spark, source, output).collect()
+        questions.answer_questions(spark, source, output).collect()
     )
     assert guide.answer == GUIDE
     assert (two.finding, everyone.finding, none.finding) == ("; ".join(by_gap[:2]), "; ".join(by_gap), None)
@@ -108,29 +129,56 @@ def test_answers_need_only_gold_and_models(spark, small_tables, tmp_path):
     assert (trust.finding, trust.answer) == (None, f"No top-down benchmark is available for {by_gap[0]}.")
     assert summary.answer.startswith(f"The predicted gap of {by_gap[0]} is R")
     assert greeting.escalate and values(Store(spark, output).read(questions.ESCALATED), "text") == ["Hello"]
-    assert set(values(models.score_from_stored(spark, output, by_gap[:1]), "entity_name")) == {by_gap[0]}
+    assert set(values(models.score_portfolio(spark, output, by_gap[:1]), "entity_name")) == {by_gap[0]}
+
+    lines = values(questions.ranked_answer_figures(spark, source, output).where("question_id = 1"), "line")
+    assert [line.split(": a predicted gap of R")[0] for line in lines] == [f"1. {by_gap[0]}", f"2. {by_gap[1]}"]
 
 
-def test_open_questions_get_the_passages_they_point_to(spark, small_tables, tmp_path):
-    client = spark.read.parquet(f"{small_tables}/transactional_ledger.parquet").groupBy("entity_name", "sector").count()
-    name, sector, _ = client.orderBy("count", ascending=False).first()
-    mistyped = max(name.split(), key=len)[:-1]
+def test_open_questions_are_answered_on_their_theme_with_as_many_clients_as_asked(spark, tmp_path):
+    # Each of twelve clients collects a tenth of its recorded revenue here, so the models predict that share for all.
+    names = ["Sanlam", "Stonefield", "Stoneyield", *(f"Client {letter * 3}" for letter in "abcdefghi")]
+    sizes = {name: 10.0 * number for number, name in enumerate(names, start=1)}
     texts = [
-        f"Should we be worried about {mistyped}?",
-        f"How is {sector.replace('_', ' ')} doing? Tell me immediately.",
-        "How confident are we overall?",
+        "Which ten clients deserve priority in 2027?",
+        "The top 500 opportunities in MINING",
+        "Anything weird about Sanlm?",
+        "What should I pitch to Stonefield?",
+        "Anything weird about Stonemield?",
         "Hi",
         None,
     ]
-    source = [deliver(tmp_path, banker_questions=enumerate(texts)), small_tables]
-
-    answers = sorted(questions.answer_open_questions(spark, source).collect())
-    assert [row.evidence for row in answers] == [
-        f"client: {name}",
-        f"sector: {sector}",
-        "portfolio: confidence; portfolio: totals",
-        None,
-        None,
-    ]
-    assert "learned models" in answers[0].answer and "top-down" in answers[0].answer
-    assert [(row.answered, row.answer) for row in answers[3:]] == [(False, NO_EVIDENCE)] * 2
+    source = deliver(
+        tmp_path / "in",
+        transactional_ledger=[
+            payment(entity_name=name, amount_zar=size * 1e6, sector="mining" if size < 40 else "retail")
+            for name, size in sizes.items()
+        ],
+        figure_records=[record(int(s), canonical=name, revenue=10 * s, cost_of_sales=1) for name, s in sizes.items()],
+        current_extracts=[
+            {"folder": name, "figures": {"currency": "USD" if name == "Sanlam" else "ZAR", "revenue": 10 * size}}
+            for name, size in sizes.items()
+        ],
+        open_questions=enumerate(texts),
+        banker_questions=[(0, "What is missing for Sanlm?"), (1, "Brief me on Sanlam")],
+        everyday_words=[("client",), ("clients",)],
+        fx_rates=RATES,
+        **dict.fromkeys(("trade_ledger", "cross_border_ledger", "company_registry"), ()),
+    )
+    output = str(tmp_path / "out")
+    models.prepare_scoring(spark, source, output)
+    benchmark.wallet_anomalies(spark, source, output)
+    answered = sorted(questions.answer_open_questions(spark, source, output).collect())
+    escalated, ten, mining, weird, pitch, ambiguous, *others = answered
+
+    assert re.findall(r"[0-9]+\. ([\w ]+) \(R", ten.answer) == names[:1:-1] and "(10 of 12)" in ten.answer
+    assert mining.evidence == "sector: mining"
+    assert "(3 of 3): 1. Stoneyield (R270.0m at a share of 10.0%)" in mining.answer
+    assert weird.answer.startswith("Sanlam: Anomalies on record: 3.") and "rank 1 in the portfolio" in weird.answer
+    assert "reliability is low" in weird.answer and "estimates disagree" in weird.answer
+    assert "Lead with transactional banking" in pitch.answer and "broadly agree" in pitch.answer
+    assert "No published figure sizes trade and working capital, cross-border payments." in escalated.answer
+    assert ambiguous.evidence == "portfolio: the portfolio"
+    assert [(row.answered, row.answer) for row in others] == [(False, NO_EVIDENCE)] * 2
+    evidence = Store(spark, output).read(questions.OPEN_EVIDENCE).where("theme = 'priorities' AND scope = 'portfolio'")
+    assert values(evidence, "place", "entity_name") == list(enumerate(names[::-1], start=1))

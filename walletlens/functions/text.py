@@ -90,6 +90,12 @@ def format_rand(millions: str) -> str:
     return case(in_billions, otherwise=format_fixed(millions, 1, "R", "m"))
 
 
+def format_large_rand(millions: str) -> str:
+    """Like ``format_rand``, but from a million millions like ``R1.23 trillion``."""
+    in_trillions = {f"abs({millions}) >= 1e6": format_fixed(f"{millions} / 1e6", 2, "R", " trillion")}
+    return case(in_trillions, otherwise=format_rand(millions))
+
+
 def precise_rand(millions: str) -> str:
     """Millions of rand like ``R12.3m``, ``R1.23bn`` or ``R1.23 trillion``: always close enough to pass an audit."""
     larger_units = {

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import PILLAR_TITLES
-from walletlens.functions.frames import aggregate, derive, project, stack, unfold
+from walletlens.functions.frames import aggregate, derive, project, salted_join, stack, unfold
 from walletlens.functions.sql import case, lookup, quote
-from walletlens.functions.text import format_rand, sentence
+from walletlens.functions.text import format_large_rand, format_rand, format_share, sentence
 from walletlens.operators import portfolio
 from walletlens.operators.anomalies import client_anomaly_digest
 from walletlens.operators.ordering import number_rows
@@ -19,6 +19,8 @@ GUIDE = (
 )
 ESCALATED = "No client or known kind of question was recognised, so no figures are available; an analyst will reply."
 
+_LISTED = ("entity_name", "total_gap_zar_m", "predicted_share_pct")
+
 
 @dataclass(frozen=True)
 class Reply:
@@ -72,8 +74,13 @@ def answer_questions(
     Each distinct answer is made once and then joined to the questions that ask for it. The questions and the
     predictions are read more than once, so pass stored ones.
     """
-    answers = stack([_top_answers(labelled, predictions), _client_answers(clients, predictions, model, anomalies)])
+    keys = ["intent", "subject"]
     asking = derive(labelled, subject="if(intent = 'top', string(top_n), entity_name)")
+    answers = stack([_top_answers(labelled, predictions), _client_answers(clients, predictions, model, anomalies)])
+    # Most questions share a few keys: those without a subject go round the join, and the others are salted.
+    with_subject = asking.where("subject IS NOT NULL")
+    wanted = answers.join(with_subject.select(*keys).distinct(), keys, "semi")
+    answered = salted_join(with_subject, wanted, keys, spread_by="question_id", how="left")
     without_findings = {
         "intent = 'help'": quote(GUIDE),
         "intent = 'unmatched'": quote(ESCALATED),
@@ -81,7 +88,7 @@ def answer_questions(
     }
     fallback = case(without_findings, otherwise=sentence("No figures are available for {entity_name}."))
     return project(
-        asking.join(answers, ["intent", "subject"], "left"),
+        stack([answered, asking.where("subject IS NULL")]),
         "question_id",
         "intent",
         "entity_name",
@@ -92,15 +99,32 @@ def answer_questions(
     )
 
 
+def ranked_answer_figures(labelled: DataFrame, predictions: DataFrame) -> DataFrame:
+    """A row for each client that a ranking question lists, with its predicted gap and share, also as a ``line``."""
+    share = f"coalesce('a predicted share of ' || {format_share('predicted_share_pct')}, 'no predicted share')"
+    line = sentence(
+        "{position}. {entity_name}: a predicted gap of {gap}, with {share}.",
+        gap=format_large_rand("total_gap_zar_m"),
+        share=share,
+    )
+    listed = _listed_clients(project(labelled, "question_id", "top_n"), predictions)
+    return project(listed, "question_id", "position", *_LISTED, line=line)
+
+
+def _listed_clients(requests: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each request once for each of the ``top_n`` clients with the largest predicted gaps, by ``position``."""
+    gaps = project(portfolio.predicted_opportunities(predictions), *_LISTED)
+    ranked = number_rows(gaps, [F.desc("total_gap_zar_m"), "entity_name"], "position")
+    positions = f"explode(sequence(1L, least(top_n, {max(ranked.count(), 1)}L)))"
+    return salted_join(derive(requests.where("top_n > 0"), position=positions), ranked, ["position"], spread_by="*")
+
+
 def _top_answers(labelled: DataFrame, predictions: DataFrame) -> DataFrame:
     """One answer for each list length that is asked for. A group holds exactly the names that its answer lists."""
-    gaps = project(portfolio.predicted_opportunities(predictions), "entity_name", "total_gap_zar_m")
-    ranked = number_rows(gaps, [F.desc("total_gap_zar_m"), "entity_name"], "place")
-    lengths = labelled.where("top_n > 0").selectExpr("top_n").distinct()
-    places = derive(lengths, place=f"explode(sequence(1L, least(top_n, {max(ranked.count(), 1)}L)))")
-    in_order = "sort_array(collect_list(struct(place, entity_name, total_gap_zar_m)))"
+    listed = _listed_clients(labelled.select("top_n").distinct(), predictions)
+    in_order = "sort_array(collect_list(struct(position, entity_name, total_gap_zar_m)))"
     return project(
-        aggregate(places.join(ranked, "place"), ["top_n"], listed=in_order),
+        aggregate(listed, ["top_n"], listed=in_order),
         intent="'top'",
         subject="string(top_n)",
         finding="array_join(listed.entity_name, '; ')",

@@ -1,11 +1,23 @@
 """Finding which client a question is about, with equi-joins only, however many clients there are."""
 
 from pyspark.sql import DataFrame
-
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack, unfold
+from pyspark.sql import functions as F
+
+from walletlens.functions.frames import (
+    PREFILTER_SLOTS,
+    aggregate,
+    derive,
+    first_per_group,
+    join_totals,
+    prefilter,
+    project,
+    salted_join,
+    stack,
+    unfold,
+)
 from walletlens.functions.sql import array, quote
 from walletlens.functions.text import regex
-from walletlens.session import spool
+from walletlens.session import materialize, spool
 
 # Words that many company names share, and that therefore identify none.
 GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "banking", "pharmacare", "ltd", "limited")
@@ -13,40 +25,41 @@ GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "b
 # How many of a name's first characters must be seen in a text before the whole name is compared there.
 ANCHOR_LENGTH = 8
 
-# Shorter words are too easily one letter away from an everyday word.
-MIN_MISTYPED_LENGTH = 7
+# Stands for a text, in its column ``lowered``, on the many rows that are made from it.
+TEXT_KEY = "unhex(sha2(lowered, 256)) AS text_key"
+
 
+def possible_spans(positions: DataFrame, names: DataFrame) -> DataFrame:
+    """Each position once for every ``span``, up to its ``room``, that a name with the same ``anchor`` may have.
 
-def _tokens(questions: DataFrame) -> DataFrame:
-    """Each question's distinct runs of the letters a to z, as ``term``."""
-    runs = "regexp_extract_all(lower(text), '[a-z]+', 0)"
-    return project(questions, "question_id", term=f"explode(array_distinct({runs}))")
+    Nothing is shuffled: the broadcast holds 64 bits, the spans modulo 64, for each of a fixed number of hash slots. So
+    no real span is missed, and the few that come out by chance fail the exact comparison that follows.
+    """
+    slot = f"pmod(hash(anchor), {PREFILTER_SLOTS})"
+    masks = aggregate(names, [f"{slot} AS _slot"], _mask="bit_or(shiftleft(1L, span % 64))")
+    spans = "explode(filter(sequence(0, room), n -> bit_get(_mask, n % 64) = 1))"
+    return project(derive(positions, _slot=slot).join(F.broadcast(masks), "_slot"), *positions.columns, span=spans)
 
 
 class NameIndex:
     """The ``entity_name`` values of a table, indexed once for linking any number of questions.
 
-    The index has one row for each lower-case ``term``: a whole name, a distinctive word, or the beginning of a name.
-    A term that several names share stands for the longest of them, so no lookup multiplies rows.
+    The index has one row for each lower-case ``term``, a whole name or a distinctive word. A term that several names
+    share stands for the longest of them, so no lookup multiplies rows.
     """
 
     def __init__(self, clients: DataFrame) -> None:
         kinds = {
-            "name": "array(name)",
-            "word": f"array_except(split(name, {regex(r'\s+')}), {array(map(quote, GENERIC_WORDS))})",
-            "anchor": f"array(left(name, {ANCHOR_LENGTH}))",
+            "true": "array(name)",
+            "false": f"array_except(split(name, {regex(r'\s+')}), {array(map(quote, GENERIC_WORDS))})",
         }
         names = project(clients, "entity_name", name="lower(entity_name)")
-        terms = unfold(names, names.columns, ({"kind": quote(kind), "terms": terms} for kind, terms in kinds.items()))
-        index = aggregate(
-            derive(terms, term="explode(terms)"),
-            ["kind", "term"],
-            entity_name="min_by(entity_name, struct(-length(entity_name), entity_name))",
-            name_lengths="collect_set(length(name))",
-        )
-        self._index = spool(index)
+        terms = unfold(names, names.columns, ({"is_whole": kind, "terms": terms} for kind, terms in kinds.items()))
+        longest_name = "min_by(entity_name, struct(-length(entity_name), entity_name))"
+        entries = derive(terms, term="explode(terms)")
+        self._index = spool(aggregate(entries, ["is_whole", "term"], entity_name=longest_name))
         self._longest, self._anchor_lengths = aggregate(
-            self._terms("name"),
+            self._index.where("is_whole"),
             longest="coalesce(max(length(term)), 0)",
             anchor_lengths=f"collect_set(least(length(term), {ANCHOR_LENGTH}))",
         ).first()
@@ -56,50 +69,33 @@ class NameIndex:
         return not self._anchor_lengths
 
     def link(self, questions: DataFrame) -> DataFrame:
-        """Append ``entity_name``: the longest of the names that a question mentions, or null."""
-        best = first_per_group(self.mentions(questions), ["question_id"], "length(entity_name) DESC, entity_name")
-        return questions.join(best, "question_id", "left")
-
-    def mentions(self, questions: DataFrame) -> DataFrame:
-        """``question_id`` and ``entity_name`` wherever a name occurs in a text, whole or by a distinctive word."""
-        by_word = project(_tokens(questions).join(self._terms("word"), "term"), "question_id", "entity_name")
-        return stack([by_word, self.whole_mentions(questions)])
-
-    def whole_mentions(self, questions: DataFrame) -> DataFrame:
-        """Like ``mentions``, for whole names only, even inside words.
+        """Append ``entity_name``: the longest name that occurs in the text, whole or by a distinctive word; or null.
 
-        Each position of a text looks up the lengths of the names that begin like it, and then its parts of that length.
+        Each distinct text is linked once, and only its terms that look like indexed ones are shuffled.
         """
-        from_each_position = regex(rf"(?s)(?=(.{{0,{self._longest}}}))(?:.|\z)")
-        stretches = project(
-            questions, "question_id", stretch=f"explode(regexp_extract_all(lower(text), {from_each_position}))"
+        keyed = project(derive(questions, lowered="lower(text)"), "*", TEXT_KEY)
+        texts = aggregate(keyed, ["text_key", "lowered"], askers="count(*)")
+        terms = prefilter(stack([self._words(texts), self._stretches(texts)]), self._index, "term")
+        mentions = salted_join(terms, self._index, ["is_whole", "term"], spread_by="text_key")
+
+        found = stack([project(mentions, "text_key", "askers", "entity_name"), texts.drop("lowered")])
+        best = materialize(first_per_group(found, ["text_key"], "length(entity_name) DESC NULLS LAST, entity_name"))
+        linked = join_totals(keyed, best, ["text_key"], "askers", how="left")
+        return project(linked, *questions.columns, "entity_name")
+
+    def _words(self, texts: DataFrame) -> DataFrame:
+        runs = "array_distinct(regexp_extract_all(lowered, '[a-z]+', 0))"
+        return project(texts, "text_key", "askers", is_whole="false", term=f"explode({runs})")
+
+    def _stretches(self, texts: DataFrame) -> DataFrame:
+        """The parts of each text, even inside words, that begin like a name and are as long as it."""
+        from_each_position = f"regexp_extract_all(lowered, {regex(rf'(?s)(?=(.{{0,{ANCHOR_LENGTH}}}))(?:.|\z)')})"
+        measured = derive(texts, characters="length(lowered)")
+        positions = derive(
+            measured.selectExpr("*", f"posexplode({from_each_position}) AS (skipped, ahead)"),
+            room=f"least(characters - skipped, {self._longest})",
+            anchor=f"explode({array(f'left(ahead, {length})' for length in self._anchor_lengths or [ANCHOR_LENGTH])})",
         )
-        beginnings = array(f"left(stretch, {length})" for length in self._anchor_lengths or [ANCHOR_LENGTH])
-        promising = derive(stretches, term=f"explode({beginnings})").join(self._terms("anchor"), "term")
-        parts = project(promising, "question_id", term="explode(transform(name_lengths, n -> left(stretch, n)))")
-        return project(parts.join(self._terms("name"), "term"), "question_id", "entity_name")
-
-    def mistyped_mentions(self, questions: DataFrame) -> DataFrame:
-        """Like ``mentions``, for a long distinctive word with a letter added, lost, changed or moved.
-
-        Two such spellings are equal once each loses at most one letter. A spelling that fits two names is not used.
-        """
-        plausible = f"length(term) >= {MIN_MISTYPED_LENGTH} AND length(term) <= {self._longest + 1}"
-        shortened = "explode(transform(sequence(0, length(term)), n -> left(term, n) || substring(term, n + 2)))"
-        words = self._terms("word")
-        spellings = aggregate(
-            derive(words.where(plausible), spelling=shortened),
-            ["spelling"],
-            first_name="min(entity_name)",
-            last_name="max(entity_name)",
-        )
-        unknown = _tokens(questions).where(plausible).join(words, "term", "left_anti")
-        fits = aggregate(
-            derive(unknown, spelling=shortened).join(spellings, "spelling"),
-            ["question_id", "term"],
-            entity_name="if(min(first_name) = max(last_name), min(first_name), NULL)",
-        )
-        return project(fits, "question_id", "entity_name").dropna()
-
-    def _terms(self, kind: str) -> DataFrame:
-        return self._index.where(f"kind = {quote(kind)}")
+        names = project(self._index.where("is_whole"), anchor=f"left(term, {ANCHOR_LENGTH})", span="length(term)")
+        spans = possible_spans(positions, names)
+        return project(spans, "text_key", "askers", is_whole="true", term="substring(lowered, skipped + 1, span)")

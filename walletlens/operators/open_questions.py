@@ -1,168 +1,72 @@
-"""Answering escalated questions by retrieval.
+"""Answering open-ended questions by retrieval.
 
-The result tables are put into short passages: one per client, one per sector and a few on the whole portfolio. A
-question gets the passages that it points to, each labelled with the estimate it comes from. A question that points to
-none is told so, rather than given a guess.
+A question gets the passage on its theme for each of its subjects and, for a sector or the portfolio, as many ranked
+clients as it asks for. A question that points to nothing in the data is told so, rather than given a guess.
 """
 
 from pyspark.sql import DataFrame
 
-from walletlens.domain import PILLAR_TITLES
-from walletlens.functions.frames import aggregate, derive, project, stack, unfold
-from walletlens.functions.numbers import percent
-from walletlens.functions.sql import quote
-from walletlens.functions.text import format_share, join_present, matches, precise_rand, regex, sentence
-from walletlens.operators import portfolio, wallet
-from walletlens.operators.linking import NameIndex
-
-LISTED_CLIENTS = 3
-
-# The wording, in lower case, by which a question points to a passage on the whole portfolio.
-THEMES = {
-    "priorities": r"\bpriorit|\bpick\b|focus|better call|best (client|opportunit)|go after|where (should|do) we start",
-    "least_headroom": r"stop calling|deprioriti|\bdrop\b|saturated|no more opportunit|smallest gap",
-    "weakest_shares": r"\bthin\b|weak|lowest share|worr(y|ied)|losing|competitor|at risk",
-    "confidence": r"confiden|reliab|trust|foreign.currency|caveat",
-    "data_gaps": r"data gap|missing|unavailable|not estimated|coverage",
-    "surprises": r"surpris|unusual|unexpected|anomal|outlier|stands? out",
-    "totals": r"portfolio|overall|in total|whole book|one number|\bexec",
-}
+from walletlens.functions.frames import aggregate, derive, project, salted_join
+from walletlens.functions.sql import array, quote
+from walletlens.functions.text import first_group, join_present, sentence
+from walletlens.operators.intents import DEFAULT_TOP_COUNT
+from walletlens.operators.passages import TOPIC, WHOLE_PORTFOLIO
 
 NO_EVIDENCE = "The predictions, the wallet model and its anomalies hold nothing that answers this question."
 
-
-def answer_open_questions(
-    questions: DataFrame, names: NameIndex, predictions: DataFrame, model: DataFrame, anomalies: DataFrame
-) -> DataFrame:
-    """Append to each question whether it was ``answered``, the ``evidence`` that was used and the ``answer``.
-
-    All the tables are read several times, so pass stored ones.
-    """
-    opportunities = portfolio.predicted_opportunities(predictions)
-    themed = stack(
-        [*_listings(opportunities, model, anomalies), _totals_passage(opportunities), _coverage_passages(model)]
-    )
-    passages = stack(
-        [_client_passages(opportunities, model), _sector_passages(model), derive(themed, scope="'portfolio'")]
-    )
-    retrieved = _pointers(questions, names, model).join(passages.where("passage IS NOT NULL"), ["scope", "subject"])
-    # A question gathers only what its own text points to. If it names a client or sector, it is about these.
-    found = aggregate(retrieved, ["question_id"], found="sort_array(collect_set(struct(scope, subject, passage)))")
-    used = "filter(found, item -> item.scope != 'portfolio' OR array_distinct(found.scope) = array('portfolio'))"
-    return project(
-        derive(questions.join(found, "question_id", "left"), used=used),
-        *questions.columns,
-        answered="used IS NOT NULL",
-        evidence="array_join(transform(used, item -> concat(item.scope, ': ', item.subject)), '; ')",
-        answer=f"coalesce(array_join(used.passage, ' '), {quote(NO_EVIDENCE)})",
-    )
-
-
-def _pointers(questions: DataFrame, names: NameIndex, model: DataFrame) -> DataFrame:
-    """What each question points to: clients, also mistyped ones, sectors, and themes of the whole portfolio."""
-    clients = stack([names.mentions(questions), names.mistyped_mentions(questions)])
-    themes = (
-        {"scope": "'portfolio'", "subject": f"if({matches('lower(text)', wording)}, {quote(theme)}, NULL)"}
-        for theme, wording in THEMES.items()
-    )
-    sector_names = NameIndex(project(model, entity_name=_spaced_words("sector")).distinct())
-    sectors = sector_names.whole_mentions(project(questions, "question_id", text=_spaced_words("text")))
-    return stack(
-        [
-            project(clients, "question_id", scope="'client'", subject="entity_name"),
-            project(sectors, "question_id", scope="'sector'", subject="nullif(trim(entity_name), '')"),
-            unfold(questions, ["question_id"], themes),
-        ]
-    )
-
-
-def _spaced_words(text: str) -> str:
-    """The text with one space around every word, so that one such text is found in another only as whole words."""
-    return f"regexp_replace(concat(' ', {text}, ' '), {regex(r'[\W_]+')}, ' ')"
-
-
-def _client_passages(opportunities: DataFrame, model: DataFrame) -> DataFrame:
-    learned = sentence(
-        "The learned models predict a share of {share} and a gap of {gap}.",
-        share=format_share("predicted_share_pct"),
-        gap=precise_rand("total_gap_zar_m"),
-    )
-    top_down = sentence(
-        "The top-down benchmark, of {top_down_reliability} reliability, gives a share of {share} and a gap of {gap}.",
-        share=format_share("blended_share_pct"),
-        gap=precise_rand("total_gap_zar_m"),
-    )
-    estimates = project(opportunities, "entity_name", learned=learned).join(
-        project(wallet.client_benchmarks(model), "entity_name", top_down=top_down), "entity_name", "full"
-    )
-    passage = sentence(
-        "Taking this to be about {entity_name}: {learned} {top_down}",
-        learned="coalesce(learned, 'There is no prediction.')",
-        top_down="coalesce(top_down, 'There is no top-down estimate.')",
-    )
-    return project(estimates, scope="'client'", subject="entity_name", passage=passage)
-
-
-def _sector_passages(model: DataFrame) -> DataFrame:
-    sized = sentence(
-        "Top-down, the bank holds {share} of the {wallet} wallet of its {actionable_rows} rand-reporting {sector}"
-        " clients, out of {model_rows} in the sector. That leaves {gap}, most of all with {top_client}.",
-        share=format_share("share_pct"),
-        wallet=precise_rand("wallet_zar_m"),
-        gap=precise_rand("gap_zar_m"),
-    )
-    unsized = sentence("None of the {model_rows} {sector} clients has a top-down wallet that can be taken literally.")
-    return project(
-        wallet.sector_opportunities(model),
-        scope="'sector'",
-        subject=f"trim({_spaced_words('sector')})",
-        passage=f"coalesce({sized}, {unsized})",
-    )
+# How a question says how many clients it wants, in lower case.
+NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve")
+_NUMBER = rf"([0-9]+|{'|'.join(NUMBER_WORDS)})"
+COUNT_WORDINGS = (
+    rf"\b{_NUMBER}\s+(?:client|name|compan|account|opportunit|gap)",
+    rf"\b(?:top|first|best)\s*{_NUMBER}\b",
+)
 
 
-def _listing(theme: str, lead_in: str, rows: DataFrame, order: str, item: str) -> DataFrame:
-    """The passage that names the first few rows by ascending ``order``; null if there are none."""
-    first = project(rows, place=order, item=item).dropna().orderBy("place", "item").limit(LISTED_CLIENTS)
-    listed = join_present("; ", "sort_array(collect_list(struct(place, item))).item")
-    return aggregate(first, subject=quote(theme), passage=sentence(lead_in + " {listed}.", listed=listed))
+def answer_open_questions(subjects: DataFrame, passages: DataFrame, evidence: DataFrame) -> DataFrame:
+    """One row per question of ``question_subjects``: whether it was ``answered``, its ``evidence`` and the ``answer``.
 
-
-def _listings(opportunities: DataFrame, model: DataFrame, anomalies: DataFrame) -> list[DataFrame]:
-    literal = model.where("top_down_reliability = 'moderate'")
-    with_gap = sentence("{entity_name} ({gap})", gap=precise_rand("total_gap_zar_m"))
-    with_share = sentence("{entity_name} ({share})", share=format_share("blended_share_pct"))
-    with_peers = sentence(
-        "{entity_name} ({own} against {usual})", own=format_share("observed"), usual=format_share("baseline")
-    )
-    return [
-        _listing("priorities", "The learned models see most to win at", opportunities, "-total_gap_zar_m", with_gap),
-        _listing("priorities", "Top-down, the leading rand reporters are", literal, "-total_gap_zar_m", with_gap),
-        _listing("least_headroom", "Top-down, the least is left to win at", literal, "total_gap_zar_m", with_gap),
-        _listing("weakest_shares", "Top-down, the bank's share is lowest at", literal, "blended_share_pct", with_share),
-        _listing("surprises", "Top-down, shares differ most from peers' at", anomalies, "-abs(z_score)", with_peers),
-    ]
-
-
-def _totals_passage(opportunities: DataFrame) -> DataFrame:
-    totals = sentence(
-        "The learned models give the bank {share} of a {wallet} wallet across {clients} clients, leaving {gap}.",
-        share=format_share(percent("sum(internal_zar_m)", "sum(predicted_total_wallet_zar_m)")),
-        wallet=precise_rand("sum(predicted_total_wallet_zar_m)"),
-        clients="count(*)",
-        gap=precise_rand("sum(total_gap_zar_m)"),
-    )
-    return aggregate(opportunities, subject="'totals'", passage=totals)
-
-
-def _coverage_passages(model: DataFrame) -> DataFrame:
-    confidence = sentence(
-        "Of {row_count} top-down estimates, {moderate_rows} rest on rand accounts and can be taken literally,"
-        " {low_rows} are of global groups and show only a direction, and {insufficient_rows} lack a revenue."
+    ``passages`` and ``evidence`` are those of the module ``passages``. All three are read twice, so pass stored ones.
+    """
+    asking = derive(subjects.fillna(WHOLE_PORTFOLIO, ["subject"]), wanted=f"if(scope = 'client', 0D, {_wanted()})")
+    keys = [*TOPIC, "wanted"]
+    replies = _replies(asking.where("scope != 'none'").select(*keys).distinct(), passages, evidence)
+    replied = salted_join(asking, replies, keys, spread_by="question_id", how="left")
+
+    # A question gathers only the replies on what its own text names.
+    gathered = aggregate(
+        replied,
+        ["source", "question_id", "text", "theme"],
+        parts="sort_array(collect_list(struct(scope, subject, reply)) FILTER (WHERE reply IS NOT NULL))",
     )
-    unsized = (
-        sentence("{count} in {title}", count=f"row_count - pillar{n}_wallets", title=quote(title))
-        for n, title in PILLAR_TITLES.items()
+    return derive(
+        gathered,
+        answered="size(parts) > 0",
+        evidence=join_present("; ", "transform(parts, part -> part.scope || ': ' || part.subject)"),
+        answer=f"coalesce({join_present('\n', 'parts.reply')}, {quote(NO_EVIDENCE)})",
+    ).drop("parts")
+
+
+def _wanted() -> str:
+    """The number of clients that the text asks for, or else the usual length of a ranking."""
+    mentions = (f"nullif({first_group('lower(text)', wording)}, '')" for wording in COUNT_WORDINGS)
+    stated = f"coalesce({', '.join(mentions)})"
+    spelled = f"nullif(array_position({array(map(quote, NUMBER_WORDS))}, {stated}), 0)"
+    return f"coalesce(try_cast({stated} AS double), {spelled}, {DEFAULT_TOP_COUNT})"
+
+
+def _replies(requests: DataFrame, passages: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each distinct request with its ``reply``. A group holds exactly the clients that its reply lists."""
+    sizes = project(evidence.where("place = 1"), *TOPIC, "group_size")
+    listable = requests.where("wanted > 0").join(sizes, list(TOPIC))
+    places = project(listable, *TOPIC, "wanted", place="explode(sequence(1L, bigint(least(wanted, group_size))))")
+    item = sentence("{place}. {entity_name} ({remark})")
+    lists = aggregate(
+        places.join(evidence, [*TOPIC, "place"]),
+        [*TOPIC, "wanted", "group_size"],
+        shown="count(*)",
+        listed=f"array_join(sort_array(collect_list(struct(place, {item} AS item))).item, '; ')",
     )
-    data_gaps = sentence("Clients without a top-down wallet: {unsized}.", unsized=join_present(", ", *unsized))
-    passages = [{"subject": "'confidence'", "passage": confidence}, {"subject": "'data_gaps'", "passage": data_gaps}]
-    return unfold(wallet.wallet_coverage(model, "current"), [], passages)
+    found = requests.join(passages, list(TOPIC)).join(lists, [*TOPIC, "wanted"], "left")
+    listing = sentence("{list_title} ({shown} of {group_size}): {listed}.")
+    return project(found, *TOPIC, "wanted", reply=f"concat_ws(' ', passage, {listing})")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from walletlens.functions.frames import aggregate, derive, project
+from walletlens.functions.frames import aggregate, derive, join_totals, project
 from walletlens.functions.sql import array
 from walletlens.session import materialize
 
@@ -15,6 +15,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return _numbered(rows, order, name)[0]
 
 
+def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Append ``name``: 1, 2, 3, ... in ``order`` within each group of non-null ``keys``, and the ``group_size``."""
+    numbered = number_rows(rows, [*keys, *order], "_number")
+    groups = materialize(aggregate(numbered, keys, _first="min(_number)", group_size="count(*)"))
+    placed = join_totals(numbered, groups, keys, "group_size")
+    return project(placed, *rows.columns, f"_number - _first + 1 AS {name}", "group_size")
+
+
 def exact_quantile(rows: DataFrame, column: str, fraction: float, row_key: Sequence[str]) -> float | None:
     """The linearly interpolated quantile of the column's non-null values, or ``None`` if there are none.
 

@@ -1,24 +1,27 @@
-"""Jobs on the table of bankers' questions."""
+"""Jobs on the questions of bankers. Those that answer use the stored gold tables and models, and fit nothing."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from walletlens.domain import TRAILING_YEAR
 from walletlens.functions.frames import project, stack
-from walletlens.operators import answers, open_questions
-from walletlens.operators.anomalies import FINDING_SCHEMA, detect_anomalies
+from walletlens.operators import answers, open_questions, passages
+from walletlens.operators.anomalies import FINDING_SCHEMA
 from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import NameIndex
-from walletlens.operators.spend import active_clients
-from walletlens.operators.wallet import BENCHMARK_SCHEMA
-from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL, build_model, publish_anomalies
+from walletlens.operators.spend import active_clients, client_rows
+from walletlens.operators.subjects import question_subjects
+from walletlens.operators.wallet import BENCHMARK_SCHEMA, rank_by_gap
+from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL
 from walletlens.plans.layers import current_clients, load_gold
-from walletlens.plans.models import publish_gold_and_models, stored_predictions
-from walletlens.plans.portfolio import both_estimates
+from walletlens.plans.models import stored_predictions
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
 ANSWERS = "questions/answers"
 ESCALATED = "questions/escalated"
+OPEN_ANSWERS = "questions/open_answers"
+OPEN_EVIDENCE = "questions/open_evidence"
 
 
 def client_names(inputs: Inputs) -> NameIndex:
@@ -26,71 +29,101 @@ def client_names(inputs: Inputs) -> NameIndex:
     return _index(current_clients(inputs), otherwise=active_clients(inputs.ledgers()))
 
 
-def _asked(inputs: Inputs) -> DataFrame:
-    return inputs.spread("banker_questions", "question_id")
-
-
 def _index(clients: DataFrame, otherwise: DataFrame) -> NameIndex:
     names = NameIndex(clients)
     return NameIndex(otherwise) if names.is_empty() else names
 
 
-def _answer(asked: DataFrame, store: Store) -> DataFrame:
-    """Answer from the stored tables, and store the answers and the questions that need an analyst."""
-    model = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
-    findings = store.read_or_empty(ANOMALIES, FINDING_SCHEMA)
-    clients = load_gold(store).selectExpr("entity_name").distinct()
-    labelled, predictions = together(
-        store.spark,
-        lambda: materialize(label_intents(_index(clients, otherwise=model).link(asked))),
-        lambda: materialize(stored_predictions(store)),
-    )
-    unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
-    answered, _ = together(
-        store.spark,
-        lambda: store.replace(ANSWERS, answers.answer_questions(labelled, clients, predictions, model, findings)),
-        lambda: store.replace(ESCALATED, unmatched, counts={"questions": "count(*)"}),
-    )
-    return answered
+def _stored_clients(store: Store) -> DataFrame:
+    return load_gold(store).selectExpr("entity_name").distinct()
+
+
+def _labelled_and_predictions(inputs: Inputs, store: Store) -> list[DataFrame]:
+    """The bankers' questions, linked to the stored clients, and the predictions that answer them."""
+    benchmarked = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
+
+    def label() -> DataFrame:
+        return materialize(label_intents(_index(_stored_clients(store), benchmarked).link(inputs["banker_questions"])))
+
+    return together(store.spark, label, lambda: materialize(stored_predictions(store)))
+
+
+def _open_subjects(inputs: Inputs, clients: DataFrame, recent: DataFrame) -> DataFrame:
+    """The subjects of the open questions and of those that no rule matches; ``recent`` names clients and sectors."""
+    labelled = label_intents(_index(clients, recent).link(inputs.optional("banker_questions")))
+    asked = [
+        project(inputs.optional("open_questions"), "'open' AS source", "question_id", "text"),
+        project(labelled.where("intent = 'unmatched'"), "'banker' AS source", "question_id", "text"),
+    ]
+    known = [
+        project(clients, scope="'client'", subject="entity_name"),
+        project(recent, scope="'sector'", subject="sector"),
+    ]
+    return question_subjects(materialize(stack(asked)), stack(known), inputs["everyday_words"])
 
 
 def link_question_clients(spark: SparkSession, source: Source) -> DataFrame:
     """Find which client of the portfolio each question is about."""
     inputs = Inputs(spark, source)
-    return client_names(inputs).link(_asked(inputs)).drop("text")
+    return client_names(inputs).link(inputs["banker_questions"]).drop("text")
 
 
 def label_question_intents(spark: SparkSession, source: Source) -> DataFrame:
     """Label every question with its client and intent, and with how many results it asks for."""
     inputs = Inputs(spark, source)
-    return label_intents(client_names(inputs).link(_asked(inputs))).drop("text")
+    return label_intents(client_names(inputs).link(inputs["banker_questions"])).drop("text")
 
 
-def answer_questions(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store gold, models, the wallet model and its anomalies, and answer the questions from them."""
-    inputs, store = Inputs(spark, source), Store(spark, output)
+def open_question_subjects(spark: SparkSession, source: Source) -> DataFrame:
+    """Find the clients, even mistyped ones, the sectors and the theme that each open-ended question is about."""
+    inputs = Inputs(spark, source)
+    bookings = stack(client_rows(raw, TRAILING_YEAR) for raw in inputs.ledgers().values())
+    recent = bookings.select("entity_name", "sector").distinct()
+    return _open_subjects(inputs, materialize(current_clients(inputs)), recent).drop("text")
 
-    def publish_top_down() -> None:
-        store.replace(WALLET_MODEL, build_model(inputs))
-        publish_anomalies(store)
 
-    together(spark, lambda: publish_gold_and_models(inputs, store), publish_top_down)
-    return _answer(_asked(inputs), store)
+def answer_questions(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Answer the bankers' questions from the tables in ``output``, where only gold and models must exist.
 
+    The answers are stored there, as are the questions that need an analyst.
+    """
+    store = Store(spark, output)
+    labelled, predictions = _labelled_and_predictions(Inputs(spark, source), store)
+    model = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
+    findings = store.read_or_empty(ANOMALIES, FINDING_SCHEMA)
+    replies = answers.answer_questions(labelled, _stored_clients(store), predictions, model, findings)
+    unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
+    answered, _ = together(
+        spark,
+        lambda: store.replace(ANSWERS, replies),
+        lambda: store.replace(ESCALATED, unmatched, counts={"questions": "count(*)"}),
+    )
+    return answered
 
-def answer_from_stored(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Answer the questions of ``source`` from the tables in ``output``, where only gold and models must exist."""
-    return _answer(_asked(Inputs(spark, source)), Store(spark, output))
 
+def ranked_answer_figures(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Give every client that a ranking question lists its gap and share, as predicted by the models in ``output``."""
+    return answers.ranked_answer_figures(*_labelled_and_predictions(Inputs(spark, source), Store(spark, output)))
 
-def answer_open_questions(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer the questions that no rule matched with passages from the predictions, the benchmark and its anomalies."""
-    inputs = Inputs(spark, source)
 
-    def escalated() -> DataFrame:
-        labelled = label_intents(client_names(inputs).link(_asked(inputs)))
-        return materialize(project(labelled.where("intent = 'unmatched'"), "question_id", "text"))
+def answer_open_questions(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Answer the open and the escalated questions from the gold, models, wallet model and anomalies in ``output``.
 
-    asked, (predictions, model) = together(spark, escalated, lambda: both_estimates(inputs))
-    names = NameIndex(stack(rows.selectExpr("entity_name") for rows in (predictions, model)))
-    return open_questions.answer_open_questions(asked, names, predictions, model, detect_anomalies(model))
+    The answers are stored there, with the whole rankings of which each lists as many clients as was asked for.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    model, findings = store.read(WALLET_MODEL), store.read(ANOMALIES)
+
+    def put_into_words() -> list[DataFrame]:
+        facts = materialize(passages.client_facts(stored_predictions(store), rank_by_gap(model), findings))
+        return together(
+            spark,
+            lambda: materialize(stack([passages.client_passages(facts), passages.group_passages(facts)])),
+            lambda: store.replace(OPEN_EVIDENCE, passages.ranked_evidence(facts)),
+        )
+
+    subjects, (texts, evidence) = together(
+        spark, lambda: materialize(_open_subjects(inputs, _stored_clients(store), model)), put_into_words
+    )
+    counts = {"questions": "count(*)", "answered": "count_if(answered)"}
+    return store.replace(OPEN_ANSWERS, open_questions.answer_open_questions(subjects, texts, evidence), counts=counts)

@@ -1,6 +1,7 @@
 """Finding and reading the delivered inputs of a job."""
 
 from collections.abc import Sequence
+from functools import partial
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +9,13 @@ from pyspark.sql import functions as F
 
 from walletlens.domain import LEDGERS, Ledgers
 from walletlens.functions.frames import aggregate, derive, empty_frame
-from walletlens.session import spool
+from walletlens.session import spool, together
 from walletlens.sources import csv_files, json_feeds, markdown
 from walletlens.sources.files import Location
 from walletlens.sources.schemas import SCHEMAS, ddl, require_columns
 
 type Source = str | PathLike | Sequence[str | PathLike]
 
-# Compressed text of less than this size for each core is read by too few tasks to keep the cluster busy.
-SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
-
 # Inputs that may also come as a folder of documents, named like the input but without a suffix.
 _DOCUMENT_READERS = {"analyst_notes": markdown.read_notes}
 
@@ -54,35 +52,29 @@ class Inputs:
 
     def ledgers(self) -> Ledgers:
         """The three raw ledgers."""
-        return {ledger: self[ledger.table] for ledger in LEDGERS}
+        reads = (partial(self.__getitem__, ledger.table) for ledger in LEDGERS)
+        return dict(zip(LEDGERS, together(self.spark, *reads)))
 
     def columnar(self, name: str) -> DataFrame:
         """An input for a job that passes over it several times: text formats are parsed only once."""
         _, file_format = self._locate(name)
         return self[name] if file_format == "parquet" else spool(self[name])
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
-        """An input that is costly to work through, shuffled by ``keys`` if its files are too few for all cores."""
-        path, _ = self._locate(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if Location(self.spark, path).size() >= cores * SPREAD_BELOW_BYTES_PER_CORE:
-            return self[name]
-        return self[name].repartition(cores, *keys)
-
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The Parquet or CSV files that land in an input's folder. CSV columns must be in their declared order."""
+        """The Parquet or CSV files that land in an input's folder."""
         path, file_format = self._locate(name)
-        if file_format not in ("parquet", "csv"):
-            raise ValueError(f"{path} cannot be streamed; deliver it as Parquet or CSV")
-        options = csv_files.READ_OPTIONS if file_format == "csv" else {}
-        reader = self.spark.readStream.schema(ddl(SCHEMAS[name])).format(file_format)
-        return reader.options(maxFilesPerTrigger=files_per_batch, **options).load(path)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        if file_format == "csv":
+            return csv_files.stream_csv(self.spark, reader, path, SCHEMAS[name])
+        if file_format == "parquet":
+            return reader.schema(ddl(SCHEMAS[name])).parquet(path)
+        raise ValueError(f"{path} cannot be streamed; deliver it as Parquet or CSV")
 
     def require(self, *names: str) -> None:
         """Fail before any work is done if inputs, or columns of them, are missing."""
         if missing := [name for name in names if not self._find(name)]:
             raise self._missing(*missing)
-        self._frames.update({name: self[name] for name in names})
+        together(self.spark, *(partial(self.__getitem__, name) for name in names))
 
     def fingerprint(self, *names: str) -> str:
         """A label that changes whenever a file of these inputs is added, removed or rewritten."""
