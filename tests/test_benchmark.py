@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,15 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import RATES, deliver, frame, record, table, text_of, values
 from tests.comparison import connect
-from walletlens.domain import CLIENT_KEY
-from walletlens.operators import anomalies, briefings, financials, verification, wallet
-from walletlens.operators.notes import split_sections
+from walletlens.operators import anomalies, briefings, financials, wallet
 from walletlens.operators.ordering import exact_quantile, number_rows
 from walletlens.plans import benchmark, notes
 from walletlens.plans import financials as financial_jobs
 from walletlens.plans.sql import load_statement
 from walletlens.session import materialize
-from walletlens.sources.inputs import Inputs
 from walletlens.sources.store import Store
 
 
@@ -127,13 +125,19 @@ def test_anomaly_rules_and_their_explanations(spark):
     ]
     assert found.where("detail IS NULL").isEmpty()
 
-    explained = {row.rule: row for row in briefings.explain_anomalies(found).collect()}
+    explained = {row.rule: row for row in briefings.explain_anomalies(found, quoted_cases=4).collect()}
     assert (explained["wallet_unavailable"].finding_count, explained["wallet_unavailable"].client_count) == (15, 7)
-    assert explained["wallet_unavailable"].explanation.count("\n- ") == briefings.EXAMPLES_PER_RULE
+    assert explained["wallet_unavailable"].explanation.count("\n- ") == 4
     outliers = explained["statistical_outlier_low"]
     assert "peer4 (blended): The share of 0.0% is 1.79 deviations below" in outliers.explanation
     assert briefings.READINGS.keys() == anomalies.RULES.keys()
 
+    triaged = briefings.triage_anomalies(found, wallet.rank_by_gap(model)).collect()
+    assert len(triaged) == found.count() and all(row.explanation.startswith(row.entity_name) for row in triaged)
+    (outlier,) = (row for row in triaged if row.peer_count)
+    assert (outlier.category, outlier.peer_count, outlier.peer_std_pct) == ("limitation", 5, pytest.approx(20**0.5))
+    assert "the share is 0.0%; the 5 clients of its tier average 8.0%, with a deviation of 4.5" in outlier.explanation
+
 
 def test_equal_shares_are_no_outliers(spark):
     model = model_of(spark, **{f"peer{n}": ((0.7, 0, 0), {"revenue": 100}) for n in range(7)})
@@ -153,15 +157,16 @@ def test_the_estimated_upper_quartile_is_close(spark, tables):
     )
 
 
-def test_written_briefings_pass_the_audit(spark, tables):
-    inputs = Inputs(spark, tables)
-    benchmarks = materialize(wallet.client_benchmarks(benchmark.build_model(inputs)))
-    written = notes.write_briefing_notes(spark, tables)
-    # The audit knows one row per name, and headings lose their outer spaces.
-    auditable = written.join(benchmarks, list(CLIENT_KEY), "left_semi").where("entity_name = trim(entity_name)")
-    files = auditable.selectExpr("opportunity_rank AS note_id", "'briefing' AS kind", "note AS text")
+def test_the_exported_briefings_pass_the_audit(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(notes, "NOTES_PER_FILE", 50)
+    written = notes.write_briefing_notes(spark, tables, str(tmp_path))
+    (export,) = Store(spark, str(tmp_path)).versions(notes.BRIEFING_NOTES)
+    audit = notes.verify_briefing_notes(spark, tables, notes=export.path).collect()
 
-    facts = verification.fact_pool(benchmarks, financial_jobs.reported_panel(inputs))
-    audit = verification.verify_briefings(split_sections(files), benchmarks, facts).collect()
-    assert {row.match_scope for row in audit} == {"client"}
-    assert sum(row.claim_type == "tier" for row in audit) == files.count() > 100
+    names = {name for (name,) in connect(tables).sql(load_statement("wallet_model"))["entity_name"].fetchall()}
+    headings = {name.strip() for name in names}
+    assert {row.match_scope for row in audit} == {"client"} and written.count() == len(headings)
+    # A heading loses its outer spaces, so the audit reports a name that has some as an unknown client.
+    assert sorted(row.heading for row in audit if row.claim_type == "tier") == sorted(headings & names)
+    ranks = [int(rank) for rank in re.findall(r"^## ([0-9]+)\.", text_of(export.path), re.MULTILINE)]
+    assert ranks == values(written, "opportunity_rank")

@@ -80,9 +80,7 @@ def test_the_dashboard_takes_up_stored_anomalies(spark, source, store, caplog):
     assert values(headline) == [(1, 25.0, 6.0, 1, 0, 2)]
     assert values(store.read("dashboard/largest_gaps"), "opportunity_rank", "entity_name") == [(1, "Acme")]
     assert values(store.read("dashboard/whitespace"), "cell_state") == ["not_estimated", "not_estimated", "open"]
-    assert values(store.read("dashboard/client_notes")) == [
-        ("Acme", 2, "wallet_unavailable:2; wallet_unavailable:3", None)
-    ]
+    assert values(store.read("dashboard/client_notes")) == [("Acme", 2, True, 25.0, "moderate", None)]
 
 
 def test_prospects_are_scored_from_stored_tables_and_described(spark, source, store, tmp_path):
@@ -91,13 +89,48 @@ def test_prospects_are_scored_from_stored_tables_and_described(spark, source, st
         {"prospect_id": 2, "entity_name": "Acme"},
     ]
     prospects = deliver(tmp_path / "what_if", prospects=supplied)
-    models.score_portfolio(spark, source, store.folder)
+    models.prepare_scoring(spark, source, store.folder)
 
-    scored = models.score_prospects_from_stored(spark, prospects, store.folder)
+    scored = models.score_prospects(spark, prospects, store.folder)
     assert values(scored, "target", "predicted_gap_zar_m") == [
         ("transactional_cost", None),
         ("transactional_revenue", 3.0),
     ]
-    described = values(portfolio.prospect_narratives(spark, [prospects, source]), "prospect_id", "outcome", "narrative")
+    narratives = portfolio.prospect_narratives(spark, prospects, store.folder)
+    described = values(narratives, "prospect_id", "outcome", "narrative")
     assert [row[:2] for row in described] == [(1, "described"), (2, "no_data")]
     assert described[0][2].startswith("For this client, the largest predicted gap is in transactional revenue")
+
+
+def test_predictions_beyond_the_training_range_are_flagged(spark, source, store, tmp_path):
+    # The models saw collections of 0 and 2m, so their scale is 1m; supplier payments were always 0, so theirs is 1.
+    figures = [(2e6, 0.0), (2e6 + 0.5, 0.0), (5e6, -2.0)]
+    supplied = [{"prospect_id": n, "collections": x1, "supplier_payments": x2} for n, (x1, x2) in enumerate(figures)]
+    ledger = [payment(amount_zar=2e6), payment(date=date(2024, 1, 1), leg_type="tax")]
+    changed = [deliver(tmp_path / "in", prospects=supplied, transactional_ledger=ledger), source]
+    models.prepare_scoring(spark, changed, store.folder)
+
+    checked = models.prediction_range_check(spark, changed, store.folder).where("target = 'transactional_revenue'")
+    assert values(checked, "subject", "extrapolated", "outside_features", "largest_excess") == [
+        ("0", False, None, 0.0),
+        ("1", False, None, 0.0),
+        ("2", True, "x1 high, x2 low", 3.0),
+        ("Acme", False, None, 0.0),
+    ]
+    assert "| transactional_revenue | prospect | 3 | 1 |" in text_of(tmp_path / "reports")
+
+
+def test_benchmark_exports_keep_awkward_text_and_are_replaced_by_a_rerun(spark, source, store, tmp_path):
+    awkward = payment(entity_id="", entity_name=' "Zoë",\nLtd ')
+    changed = [deliver(tmp_path / "in", transactional_ledger=[payment(amount_zar=2e6), awkward]), source]
+    benchmark.export_benchmark_tables(spark, source, store.folder)
+    exported = benchmark.export_benchmark_tables(spark, changed, store.folder)
+
+    model = exported.where("export_name = 'wallet_model'")
+    assert values(model, "row_no", "entity_id", "entity_name", "total_gap_zar_m") == [
+        (1, "E1", "Acme", 6.0),
+        (2, "", awkward["entity_name"], None),
+    ]
+    findings = values(exported.where("export_name = 'wallet_anomalies'"), "row_no", "pillar || entity_id")
+    assert [finding for _, finding in findings] == ["1", "2E1", "2", "3E1", "3", "blended"]
+    assert "Bolt" not in text_of(store.versions("exports/wallet_model")[0].path)

@@ -5,25 +5,29 @@ from pyspark.sql import functions as F
 
 from walletlens.domain import CLIENT_KEY, PILLARS
 from walletlens.functions.frames import aggregate, aggregate_with_total, derive, project, unfold
+from walletlens.functions.numbers import percent
 from walletlens.functions.sql import array, case, number, quote
 from walletlens.functions.text import format_fixed, format_rand, format_share, sentence
 from walletlens.operators.ordering import exact_quantile
 from walletlens.operators.profiling import QUANTILE_ACCURACY
-from walletlens.operators.wallet import pillar_columns
+from walletlens.operators.wallet import TIERS, pillar_columns
 
 SCALE_QUANTILE = 0.75
 OUTLIER_DEVIATIONS = 1.5
 
+_PEERS = ("peer_count", "peer_deviation")
+_PEER_MEAN = "the mean of {baseline_share} among its tier's {peer_count} clients; a deviation is {deviation} points."
+
 # The rules in the order in which a client's findings are listed, each with the wording of a finding.
 RULES = {
-    "proxy_breakdown": "The bank handled {observed_rand}, more than the estimated wallet of {baseline_rand}.",
+    "proxy_breakdown": "The bank handled {observed_rand}, {excess} the estimated wallet of {baseline_rand}.",
     "wallet_unavailable": "The bank handled {observed_rand}, but no published figure sizes this pillar's wallet.",
     "reliability_insufficient": "Without a published revenue in rand there is no blended wallet, share or gap.",
     "scale_mismatch_low_reliability": (
         "The gap of {observed_rand} is among the largest ({baseline_rand} and up), but rests on global group figures."
     ),
-    "statistical_outlier_high": "The share of {observed_share} is {z} deviations above its tier's {baseline_share}.",
-    "statistical_outlier_low": "The share of {observed_share} is {z} deviations below its tier's {baseline_share}.",
+    "statistical_outlier_high": "The share of {observed_share} is {z} deviations above " + _PEER_MEAN,
+    "statistical_outlier_low": "The share of {observed_share} is {z} deviations below " + _PEER_MEAN,
 }
 RULE_ORDER = f"array_position({array(map(quote, RULES))}, rule)"
 
@@ -62,12 +66,13 @@ def _blended_rules(large_gap: str, deviations: float) -> list[dict[str, str]]:
     ]
 
 
-def _with_peer_scores(model: DataFrame) -> DataFrame:
-    """Append the mean share of the row's tier, and how many sample deviations its own share lies from it."""
+def with_peer_scores(model: DataFrame) -> DataFrame:
+    """Append the rows, mean share and sample deviation of the row's tier, and how many deviations it lies off."""
     varies = "min(blended_share_pct) < max(blended_share_pct)"
     peers = aggregate(
         model,
         ["top_down_reliability"],
+        peer_count="count(*)",
         peer_mean="avg(blended_share_pct)",
         peer_deviation=f"if({varies}, stddev_samp(blended_share_pct), NULL)",
     )
@@ -82,16 +87,27 @@ def detect_anomalies(
     """One row per client, pillar and rule that fires. The model is read several times, so pass a stored one."""
     large_gap = number(exact_quantile(model, "total_gap_zar_m", scale_quantile, CLIENT_KEY))
     rules = [rule for pillar in PILLARS for rule in _pillar_rules(pillar)] + _blended_rules(large_gap, deviations)
-    findings = unfold(_with_peer_scores(model), CLIENT_KEY, rules).where("rule IS NOT NULL")
+    findings = unfold(with_peer_scores(model), [*CLIENT_KEY, *_PEERS], rules).where("rule IS NOT NULL")
     figures = {
         "observed_rand": format_rand("observed"),
         "baseline_rand": format_rand("baseline"),
         "observed_share": format_share("observed"),
         "baseline_share": format_share("baseline"),
         "z": format_fixed("abs(z_score)", 2),
+        "deviation": format_fixed("peer_deviation", 1),
+        "excess": f"coalesce({format_share(percent('observed', 'baseline'))} || ' of', 'more than')",
     }
     wordings = {f"rule = {quote(rule)}": sentence(wording, **figures) for rule, wording in RULES.items()}
-    return derive(findings, detail=case(wordings))
+    return derive(findings, detail=case(wordings)).drop(*_PEERS)
+
+
+def in_review_order(anomalies: DataFrame, ranked_model: DataFrame) -> DataFrame:
+    """The findings by rule, with the outliers of each tier together, then by pillar and the client's rank."""
+    ranks = project(ranked_model, *CLIENT_KEY, "opportunity_rank", "top_down_reliability")
+    tier_order = f"array_position({array(map(quote, TIERS))}, top_down_reliability)"
+    group = F.expr(f"if(z_score IS NULL, {RULE_ORDER}, {len(RULES)} + {tier_order})")
+    ordered = anomalies.join(ranks, list(CLIENT_KEY)).orderBy(group, "pillar", "opportunity_rank")
+    return ordered.select(anomalies.columns)
 
 
 def approximate_scale_mismatch(model: DataFrame, scale_quantile: float = SCALE_QUANTILE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Prose for bankers about the top-down benchmark: a briefing note per client, and an explanation per anomaly rule.
+"""Prose for bankers about the top-down benchmark: a briefing note per client, and explanations of its anomalies.
 
 The texts are templates filled from the tables. A sentence whose figure is missing is left out or replaced, so every
 number they quote passes the audit in ``verification``.
@@ -11,16 +11,16 @@ from pyspark.sql import DataFrame
 from walletlens.domain import CLIENT_KEY, PILLAR_TITLES, PILLARS
 from walletlens.functions.frames import aggregate, derive, first_per_group, project
 from walletlens.functions.sql import case, lookup, quote
-from walletlens.functions.text import format_share, precise_rand, sentence
-from walletlens.operators.anomalies import RULE_ORDER
+from walletlens.functions.text import format_fixed, format_share, join_present, precise_rand, sentence
+from walletlens.operators.anomalies import RULE_ORDER, with_peer_scores
+from walletlens.operators.notes import client_heading
 from walletlens.operators.wallet import pillar_columns
 
-EXAMPLES_PER_RULE = 3
-
 _TIER_CAVEATS = {
     "low": "The client reports in a foreign currency as a global group, so read these amounts as a direction only.",
     "insufficient": "No revenue in rand is on record, so there is no blended estimate.",
 }
+_SEVERAL_IDENTITIES = "The ledgers hold {model_rows} ids, spellings or sectors of this name; one is shown here."
 
 
 @dataclass(frozen=True)
@@ -59,7 +59,7 @@ READINGS = {
         "Defend the relationship, and find out what won it so that it can be repeated with peers.",
     ),
     "statistical_outlier_low": Reading(
-        "finding",
+        "limitation",
         "The client does most of its banking elsewhere, or much of its business lies beyond the bank's reach.",
         "Find out who holds the business, and open with the pillar that has the largest gap.",
     ),
@@ -85,7 +85,15 @@ def _pillar_position(pillar: int) -> str:
 
 
 def briefing_notes(ranked_model: DataFrame) -> DataFrame:
-    """A Markdown section for every row of the ranked wallet model: its position, a next step and any caveat."""
+    """A Markdown section for every client of the ranked wallet model: its position, a next step and any caveat.
+
+    Rows whose names read as the same heading get one section, so that no two notes contradict each other. It is written
+    from the row that the audit checks it against: the best-ranked one whose name is spelled as the heading is.
+    """
+    headed = derive(ranked_model, heading=client_heading("entity_name"))
+    counts = aggregate(headed, ["heading"], model_rows="count(*)")
+    clients = first_per_group(headed, ["heading"], "entity_name != heading, opportunity_rank").join(counts, "heading")
+
     gaps = {n: pillar_columns(n)["gap_zar_m"] for n in PILLARS}
     lead = case({f"{gap} > 0 AND {gap} = greatest({', '.join(gaps.values())})": f"{n}" for n, gap in gaps.items()})
 
@@ -101,34 +109,77 @@ def briefing_notes(ranked_model: DataFrame) -> DataFrame:
         *map(_pillar_position, PILLARS),
         lookup("top_down_reliability", _TIER_CAVEATS),
         f"if(data_vintage_flag = 'stale', {sentence('The published figures date from {fiscal_year}.')}, NULL)",
+        f"if(model_rows > 1, {sentence(_SEVERAL_IDENTITIES)}, NULL)",
         f"coalesce({lead_with}, 'Next step: ask for current accounts, as no pillar shows a known gap.')",
     )
     note = sentence(
         "## {opportunity_rank}. {entity_name}\n*Sector: {sector} | Reliability: {top_down_reliability}*\n\n{body}\n",
         body=f"concat_ws(' ', {', '.join(body)})",
     )
-    return project(ranked_model, "opportunity_rank", *CLIENT_KEY, "top_down_reliability", lead_pillar=lead, note=note)
+    return project(clients, "opportunity_rank", *CLIENT_KEY, "top_down_reliability", lead_pillar=lead, note=note)
+
+
+def _reading(aspect: str) -> str:
+    return lookup("rule", {rule: getattr(meaning, aspect) for rule, meaning in READINGS.items()})
+
+
+def triage_anomalies(anomalies: DataFrame, ranked_model: DataFrame) -> DataFrame:
+    """Every finding with its ``category``, the figures behind it and an ``explanation`` that states just those."""
+    shares = {f"pillar = '{n}'": pillar_columns(n)["share_pct"] for n in PILLARS}
+    findings = project(
+        anomalies.join(with_peer_scores(ranked_model), list(CLIENT_KEY)),
+        *CLIENT_KEY,
+        "pillar",
+        "rule",
+        f"{_reading('classification')} AS category",
+        "opportunity_rank",
+        "top_down_reliability",
+        "observed",
+        "baseline",
+        share_pct=case(shares, otherwise="blended_share_pct"),
+        peer_count="if(z_score IS NULL, NULL, peer_count)",
+        peer_std_pct="if(z_score IS NULL, NULL, peer_deviation)",
+    )
 
+    amounts = {"observed": precise_rand("observed"), "baseline": precise_rand("baseline")}
+    against_peers = sentence(
+        "the {peer_count} clients of its tier average {mean}, with a deviation of {deviation} points",
+        mean=format_share("baseline"),
+        deviation=format_fixed("peer_std_pct", 1),
+    )
+    comparisons = {
+        "peer_count IS NOT NULL": against_peers,
+        "pillar = 'blended'": sentence("the gap of {observed} is in the top quarter, from {baseline} up", **amounts),
+        "baseline IS NULL": sentence("the bank handled {observed}, but the wallet is unknown", **amounts),
+        "true": sentence("the bank handled {observed} against an estimated wallet of {baseline}", **amounts),
+    }
+    share = sentence("the share is {share}", share=format_share("share_pct"))
+    explanation = sentence(
+        "{entity_name} (rank {opportunity_rank}), {where}: {figures}. {cause}{action}",
+        where=f"coalesce({lookup('pillar', PILLAR_TITLES)}, 'overall')",
+        figures=f"coalesce({join_present('; ', share, case(comparisons))}, 'there is no estimate')",
+        cause=_reading("likely_cause"),
+        action=f"if(category = 'finding', ' ' || {_reading('action')}, '')",
+    )
+    return derive(findings, explanation=explanation)
 
-def explain_anomalies(anomalies: DataFrame) -> DataFrame:
-    """One row per rule that fired: how often, what it means, what to do, and its most striking cases."""
+
+def explain_anomalies(anomalies: DataFrame, quoted_cases: int) -> DataFrame:
+    """One row per rule that fired: how often, what it means, what to do, and so many of its most striking cases."""
     counts = aggregate(anomalies, ["rule"], finding_count="count(*)", client_count="count(DISTINCT entity_name)")
 
     weighed = derive(anomalies, mildness="-abs(coalesce(z_score, observed, 0D))")
-    striking = first_per_group(weighed, ["rule"], "mildness, entity_name, entity_id, sector, pillar", EXAMPLES_PER_RULE)
+    striking = first_per_group(weighed, ["rule"], "mildness, entity_name, entity_id, sector, pillar", quoted_cases)
     example = sentence("{entity_name} ({where}): {detail}", where="if(pillar = 'blended', pillar, 'pillar ' || pillar)")
     examples = aggregate(
         striking, ["rule"], cases=f"sort_array(collect_list(struct(mildness, entity_name, {example} AS example)))"
     )
 
-    def reading(aspect: str) -> str:
-        return lookup("rule", {rule: getattr(meaning, aspect) for rule, meaning in READINGS.items()})
-
     return project(
         counts.join(examples, "rule"),
         f"int({RULE_ORDER}) AS rule_no",
         *counts.columns,
-        **{aspect: reading(aspect) for aspect in ("classification", "likely_cause", "action")},
+        **{aspect: _reading(aspect) for aspect in ("classification", "likely_cause", "action")},
         example_clients="array_join(array_distinct(cases.entity_name), '; ')",
         explanation=sentence(
             "## {title} — {kind}\n\nFindings: {finding_count}. Clients affected: {client_count}. {likely_cause}\n\n"

@@ -18,6 +18,11 @@ AMOUNT_CLAIM = r"(?i)R\s?(-?[0-9]+(?:[.,][0-9]+)?)\s*(trillion|bn|billion|millio
 MILLIONS_PER_UNIT = {"trillion": 1_000_000, "bn": 1_000, "billion": 1_000}
 
 
+def client_heading(title: str) -> str:
+    """The client's name in the unnumbered title of a briefing: what stands before any remark after an em dash."""
+    return strip(f"substring_index({title}, '—', 1)")
+
+
 def split_sections(notes: DataFrame) -> DataFrame:
     """One row per note and heading, with the text below it. Of equal headings in a note, the last counts.
 
@@ -30,7 +35,7 @@ def split_sections(notes: DataFrame) -> DataFrame:
     # The piece at position 0 is whatever comes before the first heading.
     sections = project(notes, "note_id", "kind", f"posexplode({pieces}) AS (section_no, piece)").where("section_no > 0")
     title = strip("heading_line")
-    client = strip(f"substring_index(regexp_replace({title}, {regex(r'\A[0-9]+\.')}, ''), '—', 1)")
+    client = client_heading(f"regexp_replace({title}, {regex(r'\A[0-9]+\.')}, '')")
     parsed = project(
         derive(sections, heading_line="substring_index(piece, '\n', 1)"),
         "note_id",

@@ -4,14 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import CURRENT_YEAR, TRAILING_YEAR, Period
-from walletlens.functions.frames import stack
+from walletlens.domain import CLIENT_KEY, CURRENT_YEAR, PILLARS, TRAILING_YEAR, Period
+from walletlens.functions.frames import derive, project, stack
 from walletlens.functions.sql import quote
 from walletlens.operators import anomalies, portfolio, spend, wallet
 from walletlens.plans.financials import current_figures, reported_panel
 from walletlens.plans.layers import current_clients
 from walletlens.plans.spend import build_fiscal_spend
-from walletlens.session import materialize
+from walletlens.session import materialize, together
+from walletlens.sources.csv_files import read_export
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
@@ -21,6 +22,24 @@ RANKING = "benchmark/ranking"
 RANKING_EXPORT = "exports/opportunity_ranking"
 ANOMALIES = "benchmark/anomalies"
 
+# What identifies a row of any of the three exports, and their main figures.
+_EXPORT_OVERVIEW = (
+    "export_name",
+    "row_no",
+    *CLIENT_KEY,
+    "fiscal_year",
+    "currency",
+    "top_down_reliability",
+    "partial_window",
+    *(f"{figure}_pillar{pillar}" for pillar in PILLARS for figure in ("share_pct", "gap_zar_m")),
+    "blended_share_pct",
+    "total_gap_zar_m",
+    "pillar",
+    "rule",
+    "observed",
+    "baseline",
+)
+
 
 def build_model(inputs: Inputs, period: Period = TRAILING_YEAR, year: int = CURRENT_YEAR) -> DataFrame:
     """The wallet model straight from the raw ledgers and the published figures, not stored."""
@@ -113,6 +132,30 @@ def wallet_anomalies(spark: SparkSession, source: Source, output: str | None = N
     return publish_anomalies(store)
 
 
+def export_benchmark_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Export both wallet models and the anomalies as ordered CSV files; returns their rows as read back.
+
+    The anomalies are found in the exported model, so the files always agree with each other.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output)
+
+    def export(name: str, rows: DataFrame) -> DataFrame:
+        folder = store.export_csv(f"exports/{name}", rows)
+        return derive(read_export(spark, folder, dict(rows.dtypes)), export_name=quote(name))
+
+    def export_current() -> DataFrame:
+        model = export("wallet_model", wallet.rank_by_gap(build_model(inputs)).drop("opportunity_rank"))
+        ranked = derive(model, opportunity_rank="row_no")
+        findings = anomalies.in_review_order(anomalies.detect_anomalies(model), ranked)
+        return stack([model, export("wallet_anomalies", findings)])
+
+    def export_years() -> DataFrame:
+        model = materialize(build_multiyear_model(inputs).drop(*wallet.PANEL_FIGURES))
+        return export("wallet_model_multiyear", model.orderBy("entity_name", "fiscal_year"))
+
+    return project(stack(together(spark, export_current, export_years)), *_EXPORT_OVERVIEW)
+
+
 def anomaly_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Count the anomalies and the affected clients, per rule and overall."""
     return anomalies.anomaly_summary(build_anomalies(Inputs(spark, source)))

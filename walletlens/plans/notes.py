@@ -2,24 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.functions.frames import stack
+from walletlens.functions.frames import derive, stack
 from walletlens.operators import briefings, verification
+from walletlens.operators.anomalies import detect_anomalies
 from walletlens.operators.notes import extract_claims, split_sections
 from walletlens.operators.wallet import client_benchmarks, rank_by_gap
-from walletlens.plans.benchmark import build_anomalies, build_model
+from walletlens.plans.benchmark import build_model
 from walletlens.plans.financials import reported_panel
-from walletlens.session import materialize_all
+from walletlens.session import materialize, materialize_all
 from walletlens.sources.inputs import Inputs, Source
+from walletlens.sources.markdown import read_notes
 from walletlens.sources.store import Store
 
+BRIEFING_NOTES = "reports/briefing_notes"
+TRIAGE = "benchmark/anomaly_triage"
 BRIEFING_AUDIT = "audits/briefing_notes"
 ANSWER_AUDIT = "audits/worked_answers"
 
+# A file of notes is read whole, by a banker as by the audit, so the export starts a new one after so many.
+NOTES_PER_FILE = 200
 
-def _audit_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+
+def _audit_inputs(inputs: Inputs, notes: str | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The notes' sections, the clients' benchmarks and the facts, each of which an audit reads more than once."""
     sections, benchmarks, panel = materialize_all(
-        split_sections(inputs["analyst_notes"]),
+        split_sections(read_notes(inputs.spark, notes) if notes else inputs["analyst_notes"]),
         client_benchmarks(build_model(inputs)),
         reported_panel(inputs).selectExpr("entity_name", "fiscal_year", "foreign_revenue_pct"),
     )
@@ -27,15 +34,34 @@ def _audit_inputs(inputs: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def write_briefing_notes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Write a briefing note for every client from its wallet model row, and export them as Markdown in rank order."""
-    notes = briefings.briefing_notes(rank_by_gap(build_model(Inputs(spark, source))))
-    Store(spark, output).export_texts("reports/briefing_notes", notes.selectExpr("note"))
+    """Write a briefing note for every client from its wallet model row, and export them as Markdown in rank order.
+
+    ``verify_briefing_notes`` audits the exported files when it is given their folder as ``notes``.
+    """
+    notes = materialize(briefings.briefing_notes(rank_by_gap(build_model(Inputs(spark, source)))))
+    files = derive(notes, kind="'briefing'").orderBy("opportunity_rank").select("kind", "note")
+    Store(spark, output).export_texts(BRIEFING_NOTES, files, by="kind", per_file=NOTES_PER_FILE)
     return notes
 
 
-def explain_anomalies_in_prose(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain the anomalies by rule, with their likely cause, the most striking cases and what a banker should do."""
-    return briefings.explain_anomalies(build_anomalies(Inputs(spark, source)))
+def _publish_triage(inputs: Inputs, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The findings, and the stored table that explains each of them."""
+    model = rank_by_gap(materialize(build_model(inputs)))
+    findings = detect_anomalies(model)
+    return findings, store.replace(TRIAGE, briefings.triage_anomalies(findings, model), counts={"findings": "count(*)"})
+
+
+def anomaly_triage(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Store every anomaly with the figures behind it, as a business finding, a limitation or a research gap."""
+    return _publish_triage(Inputs(spark, source), Store(spark, output))[1]
+
+
+def explain_anomalies_in_prose(
+    spark: SparkSession, source: Source, output: str | None = None, quoted_cases: int = 3
+) -> DataFrame:
+    """Store an explanation of every single anomaly, and sum them up by rule with the likely cause and what to do."""
+    findings, _ = _publish_triage(Inputs(spark, source), Store(spark, output))
+    return briefings.explain_anomalies(findings, quoted_cases)
 
 
 def note_sections(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,10 +80,15 @@ def client_fact_pool(spark: SparkSession, source: Source) -> DataFrame:
     return verification.fact_pool(client_benchmarks(build_model(inputs)), reported_panel(inputs))
 
 
-def verify_briefing_notes(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Audit every figure and tier in the briefing notes against that client's benchmark; store and report the audit."""
+def verify_briefing_notes(
+    spark: SparkSession, source: Source, output: str | None = None, notes: str | None = None
+) -> DataFrame:
+    """Audit every figure and tier in the briefing notes against that client's benchmark; store and report the audit.
+
+    The notes are those of the source, or the files in the folder ``notes``.
+    """
     store = Store(spark, output)
-    sections, benchmarks, facts = _audit_inputs(Inputs(spark, source))
+    sections, benchmarks, facts = _audit_inputs(Inputs(spark, source), notes)
     audit = store.replace(BRIEFING_AUDIT, verification.verify_briefings(sections, benchmarks, facts))
     failed = audit.where("NOT verified").drop("verified", "match_scope")
     report = {

@@ -10,17 +10,17 @@ from walletlens.functions.text import regex
 
 
 def read_notes(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file ``<folder>/<kind>/<name>.md``.
+    """One row per UTF-8 file ``<folder>/<kind>/<name>.md``, or ``kind=<kind>/<name>.txt`` as exports have it.
 
     A name that is a number is the ``note_id``; any other file gets a stable id made from its kind and name.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.md")
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{md,txt}")
     kind_and_name = "substring_index(_metadata.file_path, '/', -2)"
     number = f"try_cast(regexp_extract(_metadata.file_name, {regex(r'^(-?[0-9]+)\.md$')}) AS bigint)"
     return project(
         files,
         note_id=f"coalesce({number}, xxhash64({kind_and_name}))",
-        kind=f"substring_index({kind_and_name}, '/', 1)",
+        kind=f"replace(substring_index({kind_and_name}, '/', 1), 'kind=')",
         text="value",
     )
 
