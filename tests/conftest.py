@@ -2,12 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from walletlens.session import build_session
+from walletlens.plans.benchmark import wallet_anomalies
+from walletlens.plans.models import prepare_scoring
+from walletlens.session import build_session, together
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -49,3 +52,11 @@ def tables() -> str:
 def small_tables() -> str:
     """The folder of input tables for a portfolio of about 16 clients."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def prepared(spark: SparkSession, tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """An output folder with the gold tables, default models, wallet model and anomalies of ``tables``."""
+    output = str(tmp_path_factory.mktemp("prepared"))
+    together(spark, *(partial(job, spark, tables, output) for job in (prepare_scoring, wallet_anomalies)))
+    return output

@@ -101,7 +101,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers, whether or not it is installed on their machines."""
+    """Make this package importable in the session's Python workers, whether or not it is installed there."""
     archive = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{__package__}.zip"
     package = Path(__file__).parent
     if archive.exists() or not package.is_dir():
