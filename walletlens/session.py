@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 from pyspark import SparkFiles, inheritable_thread_target
@@ -33,6 +34,8 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+_SHIPPING = Lock()
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, on ``local_cores`` cores or else where spark-submit says."""
@@ -104,10 +107,11 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers, whether or not it is installed there."""
     archive = Path(SparkFiles.getRootDirectory()) / "outgoing" / f"{__package__}.zip"
     package = Path(__file__).parent
-    if archive.exists() or not package.is_dir():
-        return
-    archive.parent.mkdir(exist_ok=True)
-    with ZipFile(archive, "w", strict_timestamps=False) as bundle:
-        for module in package.rglob("*.py"):
-            bundle.write(module, module.relative_to(package.parent))
-    spark.sparkContext.addPyFile(archive.as_uri())
+    with _SHIPPING:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with ZipFile(archive, "w", strict_timestamps=False) as bundle:
+            for module in package.rglob("*.py"):
+                bundle.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(archive.as_uri())
