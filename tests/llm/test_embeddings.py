@@ -44,7 +44,8 @@ def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     dice = np.random.default_rng(2)
     first = unit(dice.standard_normal((1500, 64)))
     points = np.vstack([first, turned(dice, first[:1000], 0.900001), turned(dice, first[1000:], 0.899999)])
-    linked = values(near_duplicate_vectors(frame(spark, COLUMNS, enumerate(points.tolist()))).where("NOT kept"), "vec_id")
+    found = near_duplicate_vectors(frame(spark, COLUMNS, enumerate(points.tolist())))
+    linked = values(found.where("NOT kept"), "vec_id")
     assert len(linked) >= 990 and max(linked) < 2500
 
 

@@ -5,7 +5,6 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pytest
 
 import corpus_pipeline
 from tests.builders import frame, values
@@ -33,11 +32,13 @@ CLASHING = "score held_out predicted ids length offset piece node digest kept co
 
 def write_corpus(spark, folder, numbered_texts):
     """All five tables, each with further columns that are named like results."""
+    labels = [(n, 1, None if n == 2 else int(n == 4)) for n, _ in numbered_texts]
+    vectors = [(n, [len(text), 1] if text else None) for n, text in numbered_texts]
     tables = {
         "documents": ("doc_id long, text string, lang string, source string, n_chars long", numbered_texts),
-        "labels": ("doc_id long, quality int, toxic int", [(n, 1, None if n == 2 else int(n == 4)) for n, _ in numbered_texts]),
+        "labels": ("doc_id long, quality int, toxic int", labels),
         "pages": ("page_id long, html string, url string", numbered_texts),
-        "embeddings": ("vec_id long, embedding array<float>", [(n, [len(t), 1] if t else None) for n, t in numbered_texts]),
+        "embeddings": ("vec_id long, embedding array<float>", vectors),
         "conversations": ("conv_id long, text string, turn long, role string", numbered_texts),
     }
     for name, (columns, rows) in tables.items():
@@ -46,6 +47,10 @@ def write_corpus(spark, folder, numbered_texts):
     return str(folder)
 
 
+def token_ids(library, text, *added):
+    return np.array([*library.encode(text, add_special_tokens=False).ids, *added], ID)
+
+
 def run_all(spark, source):
     """Runs the jobs a few at a time, since one small job leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
@@ -65,7 +70,7 @@ def test_no_identified_row_of_odd_tables_is_lost(spark, tmp_path):
 
 def test_digests_and_counts_equal_those_from_the_library(spark, small_tables, library):
     texts = values(queries.Corpus(spark, small_tables)["documents"], "doc_id", "text")
-    encoded = [(n, text.encode(), np.array(library.encode(text, add_special_tokens=False).ids, ID)) for n, text in texts]
+    encoded = [(n, text.encode(), token_ids(library, text)) for n, text in texts]
     assert values(queries.token_round_trip(spark, small_tables)) == [
         (n, len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(text).hexdigest()) for n, text, ids in encoded
     ]
@@ -90,7 +95,7 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables
     kept = {ids[place]: texts[place] for place, *_, is_kept in by_comparing_every_pair(texts, 5) if is_kept}
     assert values(distinct, "doc_id") == list(kept)
 
-    tokens = {n: np.array([*library.encode(text, add_special_tokens=False).ids, 2], ID) for n, text in kept.items()}
+    tokens = {n: token_ids(library, text, 2) for n, text in kept.items()}
     pieces = packed.collect()
     assert sum(piece.length for piece in pieces) == sum(map(len, tokens.values()))
     assert all(p.ids_crc32 == zlib.crc32(tokens[p.doc_id][p.start : p.start + p.length]) for p in pieces)

@@ -22,7 +22,8 @@ def shingles(text, width):
 def by_comparing_every_pair(texts, width):
     sets = [shingles(text, width) for text in texts]
     pairs = combinations(enumerate(sets), 2)
-    roots = smallest_reachable(len(sets), [(i, j) for (i, a), (j, b) in pairs if a and 5 * len(a & b) >= 4 * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= 80 * len(a | b)]
+    roots = smallest_reachable(len(sets), links)
     return [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in enumerate(roots)]
 
 

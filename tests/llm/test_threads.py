@@ -48,7 +48,8 @@ def test_trimmed_and_rewrapped_quotations_find_their_originals(spark):
         "> A mail that was lost.\n> > I did.\n\nWhy?",
         "> Nobody wrote this.\n\nOdd.",
     )
-    assert [(row.reply_to, row.position) for row in rows] == [(None, 0), (None, 0), (0, 1), (1, 1), (0, 0), (2, 2), (None, 0)]
+    assert [row.reply_to for row in rows] == [None, None, 0, 1, 0, 2, None]
+    assert [row.position for row in rows] == [0, 0, 1, 1, 0, 2, 0]
     assert rows[0].dialogue_id == rows[2].dialogue_id == rows[5].dialogue_id and len({r.dialogue_id for r in rows}) == 4
     assert rows[5].chat_text == "<|im_start|>user\nWhy?<|im_end|>\n"
 
@@ -65,11 +66,13 @@ def test_a_random_thread_with_a_long_chain_and_a_hub_is_rebuilt(spark):
     for turn, (parent, body) in enumerate(zip(parents, bodies)):
         texts.append(body if parent is None else f"{body}\n\nSomebody wrote:\n{quoting(texts[parent])}")
         positions.append(positions[parent] + 1 if turn and parents.index(parent) == turn else 0)
-    assert [(row.reply_to, row.position, row.text) for row in linked(spark, *texts)] == list(zip(parents, positions, bodies))
+    rows = linked(spark, *texts)
+    assert [(row.reply_to, row.position, row.text) for row in rows] == list(zip(parents, positions, bodies))
 
 
 def test_nulls_repeats_and_other_conversations(spark):
-    messages = [(None, 0, None, "Hi."), (None, None, "user", "> Hi.\nHo."), (1, 5, "user", "> Hi.\nHm."), (1, 5, None, None)]
+    messages = [(None, 0, None, "Hi."), (None, None, "user", "> Hi.\nHo.")]
+    messages += [(1, 5, "user", "> Hi.\nHm."), (1, 5, None, None)]
     rows = frame(spark, COLUMNS, messages * 2).selectExpr("*", "1 AS position", "2 AS message", "3 AS body")
     assert values(link_quotations(rows), "conv_id", "turn", "reply_to", "position", "text") == [
         (None, None, 0, 1, "Ho."),

@@ -1,4 +1,4 @@
 """Preparing a text corpus for training language models: extraction, filtering, de-duplication and tokenization.
 
-``queries`` applies each operator to a folder of Parquet tables. The rest of the library does not depend on this package.
+``queries`` applies each operator to a folder of Parquet tables. The rest of the library does not depend on it.
 """

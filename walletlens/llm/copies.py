@@ -12,7 +12,7 @@ from walletlens.session import materialize
 class Copies:
     """``members`` has a row per ``id`` with the ``digest`` of its content, which is null if it can match nothing.
 
-    ``classes`` has a row per digest with its number of ``copies`` and its smallest id, the ``node`` that stands for all.
+    ``classes`` has a row per digest with its number of ``copies`` and its smallest id, the ``node`` of them all.
     """
 
     members: DataFrame

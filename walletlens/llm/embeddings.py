@@ -40,7 +40,7 @@ class SignTables:
 
     @classmethod
     def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> "SignTables":
-        """The fewest tables in which a pair at the threshold fails to meet with a probability of at most ``miss_rate``."""
+        """The fewest tables that part a pair at the threshold with a probability of at most ``miss_rate``."""
         hyperplanes = max(MIN_HYPERPLANES, (vectors // BUCKET_VECTORS).bit_length())
         parted = 1 - (1 - math.acos(threshold) / math.pi) ** hyperplanes
         return cls(math.ceil(math.log(miss_rate, parted)), hyperplanes)
@@ -77,7 +77,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_r
 
     ship_package(embeddings.sparkSession)
     tables = SignTables.sized_for(copies.classes.count(), threshold, miss_rate)
-    nodes = spool(copies.representatives(contents).withColumn("keys", F.arrow_udf(tables.keys, "array<long>")("vector")))
+    keys = F.arrow_udf(tables.keys, "array<long>")("vector")
+    nodes = spool(copies.representatives(contents).withColumn("keys", keys))
 
     entries = project(nodes, "node", "posexplode(keys) AS (table_no, key)")
     crowded = aggregate(entries, ["table_no", "key"], size="count(*)").where(f"size > {TILE_VECTORS}")

@@ -20,7 +20,7 @@ _SAMPLE = np.dtype("<u2")
 
 
 def fingerprint(text: Column | str, samples: int = 128) -> Column:
-    """A binary fingerprint of the whole text, two bytes a sample. It is all zeros for a text that is null or has no words.
+    """A binary fingerprint of the whole text, two bytes a sample; all zeros if it is null or has no words.
 
     It works row by row without a shuffle, so repeated rows and other columns play no part.
     """

@@ -33,7 +33,7 @@ FEATURES = (
 
 
 def starter_labels() -> pa.Table:
-    """A small hand-made table of labelled blocks, from invented pages in typical layouts with and without markup hints."""
+    """A small hand-made table of labelled blocks, from invented pages with and without markup hints."""
     with files(__package__).joinpath("labelled_blocks.csv").open("rb") as table:
         return pyarrow.csv.read_csv(table)
 
@@ -59,7 +59,7 @@ def main_text(html: Column | str, tree: Tree) -> Column:
 
 
 def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """A row of ``FEATURES`` for each block of the pages. Beyond the ends of a page there are no words and only links."""
+    """A row of ``FEATURES`` for each block of the pages. A missing neighbour counts as links without words."""
     page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
     facts = [
         (block.region == FURNITURE, block.region == ARTICLE, block.is_heading, block.link_words, block.words)

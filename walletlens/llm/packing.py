@@ -1,8 +1,8 @@
 """Packing documents into training sequences by best-two-fit (Friesen and Langston, 1991).
 
 Pieces of equal length are interchangeable, so the packing is planned once, for the whole corpus, on the histogram of
-lengths. Histogram and plan are bounded by the capacity of a sequence, not by the corpus. Each piece then finds its place
-from its rank by length, which is computed in range partitions, so a very common length is still spread over many tasks.
+lengths. Histogram and plan are bounded by the capacity of a sequence, not by the corpus. Each piece then finds its
+place from its rank by length. Ranks come from range partitions, so a very common length is spread over many tasks.
 """
 
 from collections import Counter
@@ -49,7 +49,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Give each piece a ``sequence_id`` and its ``offset`` there, replacing columns of these names and keeping the rest.
+    """Give each piece a ``sequence_id`` and its ``offset`` there; columns of these names are replaced.
 
     Pieces of equal ``length`` are placed in the order of ``doc_id`` and ``piece``; repeated rows each get a place. A
     length that is null or not between 1 and ``capacity`` is an error.
@@ -84,8 +84,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 def best_two_fit(histogram: np.ndarray) -> Iterator[Pattern]:
     """Pack ``histogram[length]`` pieces of each length into sequences as long as its last index.
 
-    A sequence is filled greedily with the longest pieces that fit. Its shortest piece then makes way for the two unpacked
-    ones that best fill the gap so opened, for as long as that is tighter. It is repeated while the pieces last.
+    A sequence is filled greedily with the longest pieces that fit. Its shortest piece then makes way for the two
+    unpacked ones that best fill the gap so opened, for as long as that is tighter. It is repeated while pieces last.
     """
     unpacked, capacity = histogram.copy(), len(histogram) - 1
     while unpacked.any():

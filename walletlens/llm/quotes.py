@@ -15,7 +15,7 @@ _PUNCTUATION = re.compile(r"[^\w\s]+")
 
 
 class Passage(NamedTuple):
-    """The hash and length of a normalised passage. Level 0 is the writer's own, 1 is quoted, 2 quoted within a quote."""
+    """The hash and length of a normalised passage. Level 0 is the writer's own, 1 quoted, 2 quoted twice."""
 
     passage: int
     level: int
@@ -48,8 +48,8 @@ def parse_message(text: str) -> Message:
 def lines_by_level(text: str) -> dict[int, list[str]]:
     """The lines of each level without their marks; an empty line stands wherever another level came between.
 
-    A level is opened by ``>`` at the start of a line, outside fenced code, or by an "Original Message" rule, which quotes
-    all that follows. The line that introduces a quotation ("… wrote:") and the headers after such a rule are dropped.
+    A level is opened by ``>`` at the start of a line, outside fenced code, or by an "Original Message" rule, which
+    quotes all that follows. A quotation's introduction ("… wrote:") and the headers after such a rule are dropped.
     """
     levels: dict[int, list[str]] = defaultdict(list, {0: []})
     previous = forwarded = 0

@@ -23,9 +23,11 @@ _TILES_PER_BATCH = 256
 
 def deal_sides(rows: DataFrame, group: str, host_parts: str, guest_parts: str) -> DataFrame:
     """Copy rows into ``tile``s so that each guest of a group meets each host (``is_host``) in exactly one."""
-    own_parts = f"IF(is_host, {host_parts}, {guest_parts})"
-    other_parts = f"IF(is_host, {guest_parts}, {host_parts})"
-    copies = derive(rows, _part=f"pmod(xxhash64(node), {own_parts})", _other=f"explode(sequence(0L, {other_parts} - 1))")
+    copies = derive(
+        rows,
+        _part=f"pmod(xxhash64(node), IF(is_host, {host_parts}, {guest_parts}))",
+        _other=f"explode(sequence(0L, IF(is_host, {guest_parts}, {host_parts}) - 1))",
+    )
     return derive(copies, tile=f"xxhash64({group}, IF(is_host, _part, _other), IF(is_host, _other, _part))")
 
 

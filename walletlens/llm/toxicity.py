@@ -1,4 +1,4 @@
-"""Toxicity by FTRL-proximal logistic regression (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013).
+"""Toxicity by FTRL-proximal logistic regression (McMahan et al., "Ad Click Prediction", 2013).
 
 The features are hashed words, word pairs, and skip-grams: pairs with one or two words between them. A feature's value
 is its rate in the whole text, so that a long text does not become toxic by sheer length. Each weight has a learning

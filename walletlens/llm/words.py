@@ -10,7 +10,7 @@ from xxhash import xxh3_64_intdigest
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``i`` consists of the ``spellings`` at ``codes[offsets[i]:offsets[i + 1]]``; each spelling is listed once."""
+    """Text ``i`` consists of the distinct ``spellings`` at ``codes[offsets[i]:offsets[i + 1]]``."""
 
     spellings: pa.Array
     codes: np.ndarray
