@@ -40,6 +40,9 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
         taken = possible_originals(store, ledger, raw)
         equal = [fresh[column].eqNullSafe(taken[column]) for column in fresh.columns if column != "first_delivery"]
         fresh = fresh.join(taken, equal, "left_anti")
+    else:
+        # Records the columns, which a write by month does not do for a delivery without rows.
+        store.replace(table, fresh.limit(0))
     by_month = derive(fresh, booking_month=_BOOKING_MONTH).hint("rebalance", "booking_month")
     counts = {"delivery": f"{delivery}", "rows_received": f"{raw.count()}", "rows_added": "count(*)"}
     store.append(table, by_month, _label(delivery), counts, by="booking_month")
