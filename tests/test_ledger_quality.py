@@ -19,6 +19,10 @@ def payments(spark, *rows):
     return table(spark, "transactional_ledger", rows)
 
 
+def checks_of(raw, ledger):
+    return profiling.ledger_checks(raw, ledger, profiling.row_counts(raw, ledger), raw)
+
+
 def test_the_two_cleaning_orders_differ_only_on_currency_case(spark):
     raw = payments(spark, payment(), payment(), payment(currency="zar"), payment(memo=""), payment(amount_zar=11.0))
     clean = cleaning.clean_ledger(raw)
@@ -46,7 +50,7 @@ def test_id_reuse_is_counted_three_ways(spark):
 def test_currency_verdicts(spark):
     def verdict(*codes):
         raw = payments(spark, *(payment(currency=code) for code in codes))
-        return profiling.ledger_checks(raw, TRANSACTIONAL).first().currency_verdict
+        return checks_of(raw, TRANSACTIONAL).first().currency_verdict
 
     verdicts = verdict(), verdict("zar"), verdict("ZAR", "zar"), verdict("ZAR", None)
     assert verdicts == ("consistent", "consistent", "casing_defect", "foreign_present")
@@ -55,7 +59,7 @@ def test_currency_verdicts(spark):
 def test_maturities_and_tenors_at_their_bounds(spark):
     tenors = (0, 1, 2, 3650, 2**31 - 1, None)
     raw = table(spark, "trade_ledger", [instrument(date=date(2026, 6, 29), tenor_days=days) for days in tenors])
-    checks = profiling.ledger_checks(raw, TRADE)
+    checks = checks_of(raw, TRADE)
     assert values(checks, "nonpositive_tenors", "extreme_tenors", "maturing_after_span") == [(1, 1, 3)]
 
 

@@ -75,7 +75,8 @@ def identity_clusters(ledgers: Ledgers) -> DataFrame:
     links = project(anchored, "smaller", node="entity_id").where("smaller < node")
     roots = connected_components(links).withColumnRenamed("node", "entity_id")
 
-    members = derive(pairs.join(roots, "entity_id", "left"), cluster_id="coalesce(root, entity_id)")
+    rooted = salted_join(pairs, roots, ["entity_id"], spread_by="entity_name", how="left")
+    members = derive(rooted, cluster_id="coalesce(root, entity_id)")
     sizes = aggregate(
         members, ["cluster_id"], cluster_ids="count(DISTINCT entity_id)", cluster_names="count(DISTINCT entity_name)"
     )

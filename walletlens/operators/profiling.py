@@ -8,6 +8,7 @@ from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import case, one_of, quote
 from walletlens.functions.text import is_blank, join_present
 from walletlens.operators.cleaning import IS_HOME_CURRENCY, stack_ledgers
+from walletlens.sources.schemas import SCHEMAS
 
 MAX_TENOR_DAYS = 3650
 
@@ -33,18 +34,27 @@ def check_rows(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> Da
     return derive(raw, reasons=join_present(",", *failures))
 
 
-def ledger_checks(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:
-    """One row with the outcome of every check that needs only the ledger itself."""
-    extent = {
-        "row_count": "count(*)",
-        "min_date": "min(date)",
-        "max_date": "max(date)",
-        "rows_outside_span": f"count_if(NOT {span.contains('date')})",
-    }
-    specific = _specific_measures(ledger, span)
-    row_checks = aggregate(raw, **extent, nonpositive_amounts=f"count_if({ledger.amount_column} <= 0)", **specific)
+def row_counts(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:
+    """One row, from a single pass, with all that ``ledger_checks`` and ``column_profile`` count row by row."""
+    return aggregate(
+        raw,
+        row_count="count(*)",
+        min_date="min(date)",
+        max_date="max(date)",
+        rows_outside_span=f"count_if(NOT {span.contains('date')})",
+        nonpositive_amounts=f"count_if({ledger.amount_column} <= 0)",
+        **_specific_measures(ledger, span),
+        **{f"nulls_{name}": f"count_if({name} IS NULL)" for name in raw.columns},
+        **{f"blanks_{name}": f"count_if({is_blank(name)})" for name, kind in raw.dtypes if kind == "string"},
+    )
+
+
+def ledger_checks(raw: DataFrame, ledger: Ledger, counts: DataFrame, clients: DataFrame) -> DataFrame:
+    """One row with every check that needs only the ledger, its ``row_counts`` and its pairs of client id and name."""
+    extent = ("row_count", "min_date", "max_date", "rows_outside_span")
     id_reuse = ("reused_ids", "reused_id_rows") if ledger is TRANSACTIONAL else ("surplus_ids",)
-    checks = side_by_side(row_checks, repeat_counts(raw, ledger), ids_match_names(raw))
+    specific = _specific_measures(ledger, LEDGER_SPAN)
+    checks = side_by_side(counts, repeat_counts(raw, ledger), ids_match_names(clients))
     return project(checks, *extent, "duplicate_rows", "ids_match_names", "nonpositive_amounts", *id_reuse, *specific)
 
 
@@ -136,14 +146,8 @@ def ids_match_names(raw: DataFrame) -> DataFrame:
     return aggregate(pairs, ids_match_names=one_to_one)
 
 
-def column_profile(raw: DataFrame, ledger: Ledger) -> DataFrame:
-    """One row per column with its type and its null and blank values, from a single pass."""
-    counts = aggregate(
-        raw,
-        row_count="count(*)",
-        **{f"nulls_{name}": f"count_if({name} IS NULL)" for name in raw.columns},
-        **{f"blanks_{name}": f"count_if({is_blank(name)})" for name, kind in raw.dtypes if kind == "string"},
-    )
+def column_profile(counts: DataFrame, ledger: Ledger) -> DataFrame:
+    """From a ledger's ``row_counts``, one row per column with its type and its null and blank values."""
     columns = (
         {
             "ledger": quote(ledger.name),
@@ -154,7 +158,7 @@ def column_profile(raw: DataFrame, ledger: Ledger) -> DataFrame:
             "null_pct": round_even(percent(f"nulls_{name}", "row_count"), 2),
             "blank_count": f"blanks_{name}" if kind == "string" else "0L",
         }
-        for name, kind in raw.dtypes
+        for name, kind in SCHEMAS[ledger.table].items()
     )
     return unfold(counts, [], columns)
 

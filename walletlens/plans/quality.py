@@ -19,19 +19,22 @@ from walletlens.sources.store import Store
 def _profile(ledger: Ledger, inputs: Inputs, store: Store) -> DataFrame:
     """Write a ledger's profile report and return its one-row summary."""
     raw = inputs.columnar(ledger.table)
-    described = derive(profiling.column_profile(raw, ledger), meaning=lookup("column_name", LEDGER_COLUMN_NOTES))
-    checks, coverage, columns, categories = materialize_all(
-        profiling.ledger_checks(raw, ledger),
-        identity.name_coverage({ledger: raw}, confirmed_names(inputs)),
-        described.drop("ledger", "row_count"),
+    counts, clients, categories = materialize_all(
+        profiling.row_counts(raw, ledger),
+        raw.select("entity_id", "entity_name").distinct(),
         profiling.category_distribution(raw, ledger).drop("ledger"),
     )
+    checks, coverage = materialize_all(
+        profiling.ledger_checks(raw, ledger, counts, clients),
+        identity.name_coverage({ledger: clients}, confirmed_names(inputs)),
+    )
+    columns = derive(profiling.column_profile(counts, ledger), meaning=lookup("column_name", LEDGER_COLUMN_NOTES))
     summary = profiling.ledger_profile(checks, coverage)
     measures = ({"measure": quote(name), "result": f"string({name})"} for name in summary.columns)
     unmatched = project(coverage.where("status != 'matched'"), "status", "entity_name", "near_match")
     sections = {
         "Summary": unfold(summary, [], measures),
-        "Columns": columns,
+        "Columns": columns.drop("ledger", "row_count"),
         "Category values": categories,
         "Client names compared with the financials": aggregate(coverage, ["status"], names="count(*)"),
         "Missing and extra names": unmatched,
@@ -70,7 +73,8 @@ def cross_ledger_consistency(spark: SparkSession, source: Source, output: str |
 
 def column_null_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Type, nulls and blanks of every column of the three ledgers."""
-    return stack(profiling.column_profile(raw, ledger) for ledger, raw in Inputs(spark, source).ledgers().items())
+    ledgers = Inputs(spark, source).ledgers()
+    return stack(profiling.column_profile(profiling.row_counts(raw, ledger), ledger) for ledger, raw in ledgers.items())
 
 
 def category_distribution(spark: SparkSession, source: Source) -> DataFrame:
