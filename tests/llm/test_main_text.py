@@ -22,6 +22,7 @@ LAYOUTS = [
     f'<div class="cookie-bar">{OTHER}</div><div class="post has-sidebar">{STORY}</div><div id=sidebar>{OTHER}</div>',
     f'<article>{STORY}</article><section class="comments"><article><p>{OTHER}</article></section><form>{OTHER}</form>',
     f"<div>{OTHER}</div><article>{STORY}<div hidden>{OTHER}</div>{MENU}</article><div>{OTHER}</div>",
+    f"<form>{MENU}<p>{OTHER}<div class=content>{STORY}<form><p>{OTHER}</form></div></form>",
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Copyright 2020 Acme</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=#top>Back to top</a></table>",
 ]

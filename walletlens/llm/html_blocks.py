@@ -10,10 +10,10 @@ from typing import NamedTuple
 ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "form", "label", "menu", "nav", "select"}
+_FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "label", "menu", "nav", "select"}
 _BLOCK_ELEMENTS = _HEADINGS.union(
     _FURNITURE_ELEMENTS,
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure header".split(),
+    "address article blockquote caption center dd details div dl dt fieldset figcaption figure form header".split(),
     "legend li main ol p pre section summary table td th tr ul".split(),
 )
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
@@ -27,7 +27,7 @@ _FURNITURE_NAMES = re.compile(
 )
 _HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
 # A name such as "has-sidebar" or "tag-social" describes the page, not the element.
-_DESCRIPTIVE_NAMES = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+_DESCRIPTIVE_NAMES = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MARKUP = re.compile(
@@ -74,7 +74,7 @@ class _Flattener:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        self._open = [("", UNMARKED)]
+        self._open = [("", UNMARKED, False)]
         self._open_counts: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link = False
@@ -92,7 +92,7 @@ class _Flattener:
                 self.close("p")
             if self._open[-1][0] == name and name in _CLOSED_BY_SIBLING:
                 self.close(name)
-            self._open.append((name, _region(name, attributes, self._open[-1][1])))
+            self._open.append((name, *_regions(name, attributes, self._open[-1][1:])))
             self._open_counts[name] += 1
         elif name == "a":
             self._in_link = "href" in attributes.lower()
@@ -113,23 +113,28 @@ class _Flattener:
 
     def end_block(self) -> None:
         if self._parts and (words := "".join(self._parts).split()):
-            name, region = self._open[-1]
+            name, region, _ = self._open[-1]
             link_words = min(self._link_words, len(words))
             self.blocks.append(Block(" ".join(words), len(words), link_words, name in _HEADINGS, region))
         self._parts, self._link_words = [], 0
 
 
 @lru_cache(maxsize=1024)
-def _region(name: str, attributes: str, enclosing: str) -> str:
-    """Furniture stays furniture, for comments are often marked up as articles; only ``main`` starts afresh."""
+def _regions(name: str, attributes: str, enclosing: tuple[str, bool]) -> tuple[str, bool]:
+    """An element's region, and whether that is final for all inside it but ``main``.
+
+    Furniture is final, for comments are often marked up as articles. A form is not, for some sites wrap a page in one.
+    """
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
+    names = _DESCRIPTIVE_NAMES.sub("", " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]))
+    region, is_final = enclosing
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return FURNITURE
+        return FURNITURE, True
     if "main" in (name, values.get("role")):
-        return ARTICLE
-    names = _DESCRIPTIVE_NAMES.sub("", " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]))
-    if enclosing == FURNITURE or name in _FURNITURE_ELEMENTS or _FURNITURE_NAMES.search(names):
-        return FURNITURE
-    if _HEADER_NAMES.search(names):
-        return ARTICLE if enclosing == ARTICLE else FURNITURE
-    return ARTICLE if _ARTICLE_NAMES.search(names) else enclosing
+        return ARTICLE, False
+    is_page_header = region != ARTICLE and _HEADER_NAMES.search(names)
+    if is_final or is_page_header or name in _FURNITURE_ELEMENTS or _FURNITURE_NAMES.search(names):
+        return FURNITURE, True
+    if name == "form":
+        return FURNITURE, False
+    return (ARTICLE, False) if _ARTICLE_NAMES.search(names) else enclosing
