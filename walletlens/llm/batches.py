@@ -22,8 +22,9 @@ def whole_text(text: Column | str) -> Column:
 def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, return_type: str) -> Column:
     """A column computed by ``function``, which maps an array of non-null strings or binaries to one result each."""
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(batch)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(function, slices(batch))
 
     ship_package(SparkSession.active())
     return F.arrow_udf(apply, return_type)(values)

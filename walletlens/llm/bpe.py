@@ -4,7 +4,7 @@ Token ids are held in a binary column as little-endian unsigned 32-bit integers,
 memory. Both directions work row by row without a shuffle, so repeated rows and other columns play no part.
 """
 
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -39,6 +39,17 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.make_valid_utf8(utf8.cast("string"))
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of the text's ``ids`` and the UTF-8 bytes ``decoded`` from them, from a single Python worker."""
+    codec = SparkSession.active().sparkContext.broadcast(Codec(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([ids, codec.value.decode(ids)], ["ids", "decoded"])
+
+    return apply_in_slices(there_and_back, whole_text(text), "struct<ids: binary, decoded: binary>")
+
+
 def id_count(ids: Column | str) -> Column:
     """The number of ids in a binary column."""
     return (F.octet_length(ids) / ID.itemsize).cast("long")
@@ -70,7 +81,7 @@ class Codec:
 
     @cached_property
     def _encoder(self) -> "BacktrackingEncoder":
-        return BacktrackingEncoder(self._vocabulary)
+        return _shared_encoder(self._vocabulary)
 
     @cached_property
     def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -129,3 +140,7 @@ class BacktrackingEncoder(dict[bytes, bytes]):
                 position += sizes[token]
                 token = longest_at.get(position)
         return tokens
+
+
+# A worker that serves several jobs keeps one encoder, and so one memory of segments, for them all.
+_shared_encoder = lru_cache(maxsize=1)(BacktrackingEncoder)

@@ -1,7 +1,8 @@
 """The corpus jobs: each applies one operator, with its production settings, to a whole table of a source folder.
 
 The folder holds ``documents.parquet`` (doc_id, text), ``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet``
-(page_id, url, html), ``embeddings.parquet`` (vec_id, embedding) or ``conversations.parquet`` (conv_id, turn, role, text).
+(page_id, url, html), ``embeddings.parquet`` (vec_id, embedding) or ``conversations.parquet`` (conv_id, turn, role,
+text).
 """
 
 from dataclasses import dataclass
@@ -111,13 +112,12 @@ def chat_dialogues(spark: SparkSession, source: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests by which both can be compared with another tokenizer."""
-    vocabulary = load_vocabulary(tokenizer)
-    encoded = Corpus(spark, source)["documents"].select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    return encoded.select(
+    coded = bpe.round_trip("text", load_vocabulary(tokenizer))
+    return Corpus(spark, source)["documents"].select(
         "doc_id",
-        bpe.id_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        bpe.id_count(coded["ids"]).alias("n_tokens"),
+        F.sha2(coded["ids"], 256).alias("ids_sha256"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )
 
 

@@ -7,7 +7,7 @@ every such place, so the stretches between them are run independently and their
 """
 
 from array import array
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import batched
 
 import numpy as np
@@ -48,7 +48,7 @@ class TokenCounter:
 
     @cached_property
     def _transducer(self) -> "CountingTransducer":
-        return CountingTransducer(self._vocabulary)
+        return _shared_transducer(self._vocabulary)
 
 
 class CountingTransducer:
@@ -112,3 +112,7 @@ class CountingTransducer:
 
         transition = self._transitions[row | byte] = emitted << 32 | self._row_of(array("i", openings).tobytes())
         return transition
+
+
+# A worker that serves several jobs keeps one table of transitions for them all.
+_shared_transducer = lru_cache(maxsize=1)(CountingTransducer)

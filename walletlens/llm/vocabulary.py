@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -22,7 +22,7 @@ class Vocabulary:
 
     tokens: tuple[bytes, ...]
     merges: tuple[tuple[int, int, int], ...]
-    specials: Mapping[bytes, int]
+    specials: Mapping[bytes, int] = field(hash=False)
 
 
 class PairTable(dict[tuple[int, int], bool]):
