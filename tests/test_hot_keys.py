@@ -76,7 +76,7 @@ def test_hot_and_null_keys_meet_their_totals_in_many_tasks(spark, monkeypatch, h
 
 
 def test_a_crowded_prefilter_loses_no_wanted_row(spark, monkeypatch):
-    monkeypatch.setattr(frames, "PREFILTER_SLOTS", 64)
+    monkeypatch.setattr(frames, "PREFILTER_SLOTS", 1)
     passed = values(frames.prefilter(spark.range(1000), spark.range(10), "id"), "id")
     assert passed[:10] == list(range(10)) and len(passed) < 300
 

@@ -14,8 +14,8 @@ SALTS = 8
 HOT_KEYS = 10_000
 _HARMLESS_ROWS = 100
 
-# The most hash slots that ``prefilter`` broadcasts.
-PREFILTER_SLOTS = 1 << 22
+# The most hash slots, of 64 bits each, that ``prefilter`` broadcasts.
+PREFILTER_SLOTS = 1 << 18
 
 
 def named(**formulas: str) -> list[Column]:
@@ -101,9 +101,9 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: s
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not wanted, and none whose key is; an exact join follows."""
-    slot = f"pmod(hash({key}), {PREFILTER_SLOTS})"
-    slots = F.broadcast(project(wanted, _slot=slot).distinct())
-    return derive(rows, _slot=slot).join(slots, "_slot", "semi").drop("_slot")
+    slot, bit = f"pmod(hash({key}), {PREFILTER_SLOTS})", f"shiftrightunsigned(hash({key}), 26)"
+    bitmap = F.broadcast(aggregate(wanted, [f"{slot} AS _slot"], _bits=f"bit_or(shiftleft(1L, {bit}))"))
+    return rows.join(bitmap, F.expr(f"_slot = {slot} AND bit_get(_bits, {bit}) = 1"), "semi")
 
 
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
