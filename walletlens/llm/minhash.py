@@ -21,7 +21,7 @@ from walletlens.functions.frames import aggregate, derive, first_per_group, join
 from walletlens.llm.batches import apply_in_slices, whole_text
 from walletlens.llm.copies import Copies
 from walletlens.llm.shingles import SIGNATURE_TYPE, Resemblance, shingle_sets, signatures
-from walletlens.llm.tiles import deal_sides, map_tiles, matrix
+from walletlens.llm.tiles import connect, deal_sides, map_tiles, matrix
 from walletlens.operators.components import connected_components
 from walletlens.session import materialize, spool
 
@@ -29,10 +29,12 @@ from walletlens.session import materialize, spool
 LEADERS_TRIED_FIRST = 2
 
 # What each side of a tile holds, on average at most. A text counts with its length and a fixed cost.
-TILE_SKETCHES = 1024
-TILE_TEXT_BYTES = 1 << 20
+TILE_SKETCHES = 256
+TILE_TEXT_BYTES = 1 << 19
 _TEXT_OVERHEAD = 256
 
+_PROBE = ["node", "component", "block"]
+
 
 def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id reachable through links) and ``kept``.
@@ -71,17 +73,18 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _candidate_texts(texts: DataFrame, shared: DataFrame) -> DataFrame:
-    wanted = shared.select("node").distinct()
+    """The ``text`` of each node that shares a bucket, its ``weight`` in a tile, and its smallest leader as ``home``."""
+    wanted = materialize(aggregate(shared, ["node"], home="min(leader)"))
     likely = prefilter(texts.withColumnRenamed("id", "node"), wanted, "node")
-    found = first_per_group(likely, ["node"], "xxhash64(text)").join(wanted, "node", "semi")
+    found = first_per_group(likely, ["node"], "xxhash64(text)").join(wanted, "node")
     return derive(found, weight=f"octet_length(text) + {_TEXT_OVERHEAD}L")
 
 
 def _links_to_leaders(shared: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
     meetings = aggregate(shared.where("node <> leader"), ["node", "leader"], buckets="count(*)")
     likeliest = first_per_group(meetings, ["node"], "buckets DESC, leader", LEADERS_TRIED_FIRST)
-    hosts = project(candidates, "node", block="node")
-    return _confirm(project(likeliest, "node", block="leader"), hosts, candidates, resemblance)
+    hosts = project(candidates, "node", component="node", block="node")
+    return _confirm(project(likeliest, "node", component="node", block="leader"), hosts, candidates, resemblance)
 
 
 def _links_across_components(
@@ -104,31 +107,36 @@ def _links_across_components(
     sides = derive(marked, is_host="explode(IF(in_majority, array(true), array(true, false)))")
     tiles = deal_sides(sides, "bucket", f"ceil(size / {TILE_SKETCHES})", f"ceil(outsiders / {TILE_SKETCHES})")
     columns = ("node", "is_host", "in_majority", "component", "block", "sketch")
-    probes = map_tiles(tiles, columns, partial(_screen, tolerance=resemblance.sketch_tolerance), ["node", "block"])
-    return _confirm(probes.distinct(), blocks.select("node", "block"), candidates, resemblance)
+    probes = map_tiles(tiles, columns, partial(_screen, tolerance=resemblance.sketch_tolerance), _PROBE)
+    return _confirm(probes.distinct(), blocks.select(_PROBE), candidates, resemblance)
 
 
 def _blocks(candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each candidate's ``component`` so far, and its ``block``: a part of that component whose texts fit a tile."""
-    rooted = candidates.drop("text").join(roots, "node", "left")
-    placed = materialize(project(rooted, "node", "weight", component="coalesce(root, node)"))
-    totals = aggregate(placed, ["component"], size="count(*)", parts=f"ceil(sum(weight) / {TILE_TEXT_BYTES})")
-    sized = join_totals(placed, totals, ["component"], "size")
-    return project(sized, "node", "component", block="xxhash64(component, pmod(xxhash64(node), parts))")
+    """Each candidate's ``component`` so far, and its ``block``: as many nodes of one home as fit a tile.
+
+    Similar texts thus share a block whether or not they are linked yet, and one probe stands for all pairs with them.
+    """
+    totals = aggregate(candidates, ["home"], size="count(*)", parts=f"ceil(sum(weight) / {TILE_TEXT_BYTES})")
+    return project(
+        join_totals(candidates.select("node", "home"), totals, ["home"], "size").join(roots, "node", "left"),
+        "node",
+        component="coalesce(root, node)",
+        block="xxhash64(home, pmod(xxhash64(node), parts))",
+    )
 
 
 def _confirm(probes: DataFrame, hosts: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """A link for each probe (``node``, ``block``) whose node is a near duplicate of any of that block's hosts."""
+    """The links between components that come of comparing the node of each probe with all hosts of its block."""
     probes = materialize(probes.join(candidates.select("node", "weight"), "node"))
     loads = aggregate(probes, ["block"], size="count(*)", parts=f"ceil(sum(weight) / {TILE_TEXT_BYTES})")
-    sides = stack([derive(hosts, is_host="true"), project(probes, "node", "block", is_host="false")])
-    with_texts = join_totals(sides, loads, ["block"], "size").join(candidates, "node")
-    tiles = deal_sides(with_texts, "block", "1", "parts")
-    return map_tiles(tiles, ("node", "is_host", "text"), partial(_link, resemblance=resemblance), ["node", "smaller"])
+    sides = stack([derive(hosts, is_host="true"), project(probes, *_PROBE, is_host="false")])
+    tiles = deal_sides(join_totals(sides, loads, ["block"], "size").join(candidates, "node"), "block", "1", "parts")
+    compare = partial(_link, resemblance=resemblance)
+    return map_tiles(tiles, ("component", "is_host", "text"), compare, ["node", "smaller"])
 
 
-def _screen(tile: pa.RecordBatch, tolerance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each guest with the blocks of other components in which some sketch is close enough to its own."""
+def _screen(tile: pa.RecordBatch, tolerance: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A probe for each guest and block in which the sketch of a host of another component is close to its own."""
     nodes, is_host, in_majority, components, blocks = (
         tile[name].to_numpy(zero_copy_only=False) for name in ("node", "is_host", "in_majority", "component", "block")
     )
@@ -137,27 +145,30 @@ def _screen(tile: pa.RecordBatch, tolerance: int) -> tuple[np.ndarray, np.ndarra
     close = np.bitwise_count(sketches[guests, None] ^ sketches[hosts]).sum(axis=2) <= tolerance
     # Two outsiders are each other's guests, and one direction is enough.
     close &= in_majority[hosts] | (components[hosts] < components[guests, None])
+    distinct_blocks, block_of_host = np.unique(blocks[hosts], return_inverse=True)
+    probed = np.zeros((len(guests), len(distinct_blocks)), bool)
     guest_places, host_places = np.nonzero(close)
-    probes = set(zip(nodes[guests[guest_places]].tolist(), blocks[hosts[host_places]].tolist()))
-    return tuple(np.array(sorted(probes), np.int64).reshape(-1, 2).T)
+    probed[guest_places, block_of_host[host_places]] = True
+    guest_places, block_places = np.nonzero(probed)
+    return nodes[guests[guest_places]], components[guests[guest_places]], distinct_blocks[block_places]
 
 
 def _link(tile: pa.RecordBatch, resemblance: Resemblance) -> tuple[np.ndarray, np.ndarray]:
-    """Each guest with the smallest host that it resembles. The hosts are connected already, so one link will do."""
-    nodes, is_host = tile["node"].to_numpy(), tile["is_host"].to_numpy(zero_copy_only=False)
+    """Compare each guest with each host; gives the components that this connects to a smaller one, and that one."""
+    is_host = tile["is_host"].to_numpy(zero_copy_only=False)
+    components, places = np.unique(tile["component"].to_numpy(), return_inverse=True)
     shingles, offsets = shingle_sets(tile["text"], resemblance.words)
     sizes, codes = np.diff(offsets), np.unique(shingles, return_inverse=True)[1]
-    host_codes, host_sizes = codes[np.repeat(is_host, sizes)], sizes[is_host]
-    host_starts, hosts = np.cumsum(host_sizes) - host_sizes, nodes[is_host]
+    host_codes, host_sizes, host_places = codes[np.repeat(is_host, sizes)], sizes[is_host], places[is_host]
+    host_starts = np.cumsum(host_sizes) - host_sizes
 
-    links, in_guest = [], np.zeros(len(codes), bool)
+    roots, in_guest = np.arange(len(components)), np.zeros(len(codes), bool)
     for guest in np.flatnonzero(~is_host):
         own = codes[offsets[guest] : offsets[guest + 1]]
         in_guest[own] = True
         common = np.add.reduceat(in_guest[host_codes], host_starts, dtype=np.int64)
         in_guest[own] = False
-        alike = hosts[100 * common >= resemblance.percent * (len(own) + host_sizes - common)]
-        if len(alike):
-            links.append((nodes[guest], alike.min()))
-    pairs = np.array(links, np.int64).reshape(-1, 2)
-    return pairs.max(axis=1), pairs.min(axis=1)
+        alike = host_places[100 * common >= resemblance.percent * (len(own) + host_sizes - common)]
+        roots = connect(roots, np.full_like(alike, places[guest]), alike)
+    joined = components[roots] < components
+    return components[joined], components[roots[joined]]

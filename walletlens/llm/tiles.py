@@ -22,10 +22,13 @@ _TILES_PER_BATCH = 256
 
 
 def deal_sides(rows: DataFrame, group: str, host_parts: str, guest_parts: str) -> DataFrame:
-    """Copy rows into ``tile``s so that each guest of a group meets each host (``is_host``) in exactly one."""
+    """Copy rows into ``tile``s so that each guest of a group meets each host (``is_host``) in exactly one.
+
+    The hosts of one ``block`` stay together.
+    """
     copies = derive(
         rows,
-        _part=f"pmod(xxhash64(node), IF(is_host, {host_parts}, {guest_parts}))",
+        _part=f"pmod(xxhash64(IF(is_host, block, node)), IF(is_host, {host_parts}, {guest_parts}))",
         _other=f"explode(sequence(0L, IF(is_host, {guest_parts}, {host_parts}) - 1))",
     )
     return derive(copies, tile=f"xxhash64({group}, IF(is_host, _part, _other), IF(is_host, _other, _part))")
@@ -59,6 +62,16 @@ def matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
+def connect(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """``roots`` gives each place the smallest that it is connected to; return the same with these links added."""
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in filter(len, batches):
         tiles = batch["tile"].to_numpy()
