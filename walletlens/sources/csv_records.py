@@ -26,7 +26,7 @@ def split_records(spark: SparkSession, path: str, header: str, fields: int) -> D
         is_header=f"record = {quote(header)}",
         is_whole=f"record NOT IN ('', '\r') AND {is_record}",
     )
-    splits, fragments = _survey(lines)
+    splits, fragments = _splits_and_fragments(lines)
     rejoined = derive(_rejoin(fragments, splits), sound=f"unbroken AND {is_record}")
     findings = materialize(stack([project(rejoined, "record", "sound"), project(splits, "sound")]))
     if not findings.where("NOT sound").isEmpty():
@@ -35,7 +35,7 @@ def split_records(spark: SparkSession, path: str, header: str, fields: int) -> D
     return project(records, "trim(TRAILING '\r' FROM record) AS record")
 
 
-def _survey(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _splits_and_fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """From one pass, a summary row for each split of a file, and the fragments with their places in their splits."""
     located = derive(
         lines,
