@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,8 +13,9 @@ from hypothesis import given, settings, strategies
 
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from walletlens.llm import batches, bpe, token_counts
+from walletlens.llm import batches, bpe, segment_encoders, token_counts
 from walletlens.llm import vocabulary as vocabularies
+from walletlens.llm.segment_encoders import BacktrackingEncoder, MergingEncoder
 from walletlens.llm.segmenter import ScanTransducer
 from walletlens.llm.vocabulary import Vocabulary, load_vocabulary
 
@@ -29,9 +31,9 @@ def ids_by(library, texts):
     return [library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@pytest.fixture(scope="module")
-def codec(vocabulary):
-    return bpe.Codec(vocabulary)
+@pytest.fixture(scope="module", params=[BacktrackingEncoder, MergingEncoder])
+def codec(vocabulary, request):
+    return bpe.Codec(vocabulary, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +50,15 @@ def test_any_batch_is_encoded_counted_and_decoded_as_by_the_library(codec, count
     assert [text.decode() for text in codec.decode(encoded).to_pylist()] == texts
 
 
+def test_a_text_of_one_endless_word_takes_linear_time(codec, counter, library):
+    texts = ["".join(random.Random(0).choices("aaeht", k=500_000))]
+    started = time.process_time()
+    encoded, counted = codec.encode(pa.array(texts)), counter.count(pa.array(texts))
+    assert time.process_time() - started < 20
+    assert [unpacked(encoded[0].as_py())] == ids_by(library, texts)
+    assert counted[0].as_py() * 4 == len(encoded[0].as_py())
+
+
 def test_a_special_token_does_not_span_two_texts(codec, library):
     texts = ["skipped", "a<|endof", "text|>b"]
     assert list(map(unpacked, codec.encode(pa.array(texts)[1:]).to_pylist())) == ids_by(library, texts[1:])
@@ -71,15 +82,17 @@ def test_random_merges_with_ties_and_unreachable_tokens(seed):
             merges.append((left, right, len(tokens)))
             tokens.append(joined)
     small = Vocabulary(tuple(tokens), tuple(merges), {})
-    encoder, transducer = bpe.BacktrackingEncoder(small), token_counts.CountingTransducer(small)
+    backtracking, merging = BacktrackingEncoder(small), MergingEncoder(small)
+    transducer = token_counts.CountingTransducer(small)
 
     for text in (bytes(dice.choices(b"aab", k=dice.randrange(40))) for _ in range(300)):
         expected = merged_step_by_step(text, merges)
-        assert (unpacked(encoder[text]), transducer.run(text)) == (expected, len(expected))
+        assert unpacked(backtracking[text]) == unpacked(merging[text]) == expected
+        assert transducer.run(text) == len(expected)
 
 
 def test_results_do_not_change_when_the_bounded_tables_start_afresh(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(segment_encoders, "REMEMBERED_BYTES", 500)
     monkeypatch.setattr(vocabularies, "REMEMBERED_PAIRS", 5)
     monkeypatch.setattr(token_counts, "COMPILED_TRANSITIONS", 7)
     text = prose(random.Random(1), 50)

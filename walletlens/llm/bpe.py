@@ -6,22 +6,18 @@ memory. Both directions work row by row without a shuffle, so repeated rows and
 
 from functools import cached_property, lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, offsets_of, spans, whole_text
+from walletlens.llm.segment_encoders import BacktrackingEncoder, SegmentEncoder
 from walletlens.llm.segmenter import segment
-from walletlens.llm.vocabulary import PairTable, Vocabulary
+from walletlens.llm.vocabulary import Vocabulary
 
 ID = np.dtype("<u4")
 
-# A worker remembers the ids of the segments that it has seen, and starts afresh once they take this much memory.
-REMEMBERED_BYTES = 96 << 20
-_ENTRY_BYTES = 120
-
 
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The ids of the whole text, exactly as the merges give them. A null or empty text has no ids.
@@ -58,8 +54,9 @@ def id_count(ids: Column | str) -> Column:
 class Codec:
     """Encodes and decodes Arrow arrays. It is sent to the workers bare, and each builds its tables on first use."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, method: type[SegmentEncoder] = BacktrackingEncoder) -> None:
         self._vocabulary = vocabulary
+        self._method = method
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A segment that occurs many times is encoded once."""
@@ -80,8 +77,8 @@ class Codec:
         return cut_bytes(text, offsets_of(sizes)[offsets // ID.itemsize])
 
     @cached_property
-    def _encoder(self) -> "BacktrackingEncoder":
-        return _shared_encoder(self._vocabulary)
+    def _encoder(self) -> SegmentEncoder:
+        return _shared_encoder(self._method, self._vocabulary)
 
     @cached_property
     def _offset_table(self) -> tuple[np.ndarray, np.ndarray]:
@@ -89,58 +86,7 @@ class Codec:
         return flat_bytes(pa.array([*self._vocabulary.tokens, b""]))
 
 
-class BacktrackingEncoder(dict[bytes, bytes]):
-    """``encoder[segment]``: its packed ids, found without performing any merge.
-
-    Exactly one way to cut a text into tokens has only compatible neighbours, and that is its BPE encoding. The search
-    tries the longest token at each position first, then its prefixes, and steps back at a dead end. A dead end is never
-    entered twice, so the time is linear in the length of the segment.
-    """
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._specials = vocabulary.specials
-        self._compatible = PairTable(vocabulary)
-        self._sizes = [len(token) for token in vocabulary.tokens]
-        self._packed = [token.to_bytes(ID.itemsize, "little") for token in range(len(vocabulary.tokens))]
-        self._held_bytes = 0
-
-        tokens = self._compatible.reachable
-        self._matcher = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        self._longest_prefix: list[int | None] = [None] * len(vocabulary.tokens)
-        for text, token in tokens.items():
-            self._matcher.add_word(text.decode("latin-1"), token)
-            prefixes = (text[:size] for size in range(len(text) - 1, 0, -1))
-            self._longest_prefix[token] = next((tokens[prefix] for prefix in prefixes if prefix in tokens), None)
-        self._matcher.make_automaton()
-
-    def __missing__(self, text: bytes) -> bytes:
-        if self._held_bytes > REMEMBERED_BYTES:
-            self.clear()
-            self._held_bytes = 0
-        tokens = [self._specials[text]] if text in self._specials else self._search(text)
-        packed = self[text] = b"".join(map(self._packed.__getitem__, tokens))
-        self._held_bytes += _ENTRY_BYTES + len(text) + len(packed)
-        return packed
-
-    def _search(self, text: bytes) -> list[int]:
-        sizes, compatible, longest_prefix = self._sizes, self._compatible, self._longest_prefix
-        longest_at = {last - sizes[token] + 1: token for last, token in self._matcher.iter(text.decode("latin-1"))}
-
-        tokens, dead_ends = [], set()
-        position, token = 0, longest_at.get(0)
-        while position < len(text):
-            if token is None:
-                dead_ends.add(position)
-                position -= sizes[tokens[-1]]
-                token = longest_prefix[tokens.pop()]
-            elif position + sizes[token] in dead_ends or (tokens and not compatible[tokens[-1], token]):
-                token = longest_prefix[token]
-            else:
-                tokens.append(token)
-                position += sizes[token]
-                token = longest_at.get(position)
-        return tokens
-
-
-# A worker that serves several jobs keeps one encoder, and so one memory of segments, for them all.
-_shared_encoder = lru_cache(maxsize=1)(BacktrackingEncoder)
+@lru_cache(maxsize=1)
+def _shared_encoder(method: type[SegmentEncoder], vocabulary: Vocabulary) -> SegmentEncoder:
+    """A worker that serves several jobs keeps one encoder, and so one memory of segments, for them all."""
+    return method(vocabulary)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from walletlens.functions.frames import aggregate
 from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, offsets_of, spans, whole_text
 from walletlens.llm.bpe import ID, Codec, id_count
+from walletlens.llm.segment_encoders import MergingEncoder
 from walletlens.llm.vocabulary import Vocabulary
 from walletlens.operators.ordering import number_rows
 from walletlens.session import ship_package, spool
@@ -38,7 +39,7 @@ def tokenized_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int
     ``capacity`` is cut; its first piece takes the remainder and all others are full. Every input row is a document of
     its own, even if its id is null or repeated. No other column is read.
     """
-    codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary))
+    codec = documents.sparkSession.sparkContext.broadcast(Codec(vocabulary, MergingEncoder))
     pieces = apply_in_slices(
         lambda texts: _cut(codec.value.encode(texts), capacity, end_id),
         whole_text("text"),

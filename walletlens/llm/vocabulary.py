@@ -43,7 +43,7 @@ class PairTable(dict[tuple[int, int], bool]):
 
     @cached_property
     def reachable(self) -> dict[bytes, int]:
-        """The ids, by their bytes, of the tokens that merging can produce at all."""
+        """The ids, by their bytes, of the tokens that merging can produce at all, in the order of their merges."""
         return {self._vocabulary.tokens[token]: token for token in self._made_at}
 
     def __missing__(self, pair: tuple[int, int]) -> bool:
