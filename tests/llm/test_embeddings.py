@@ -32,7 +32,8 @@ def test_links_and_groups_equal_those_from_comparing_every_pair(spark, monkeypat
     for _ in range(30):
         chain.append(turned(dice, chain[-1], 0.92))
     cloud = turned(dice, np.repeat(scattered[:1], 600, axis=0), 0.93)
-    points = dice.permutation(np.vstack([scattered, cloud, *chain, np.repeat(cloud[:2], 120, axis=0)]))
+    tight = turned(dice, np.repeat([scattered[0], cloud[0], scattered[1]], 200, axis=0), 0.988)
+    points = dice.permutation(np.vstack([scattered, cloud, tight, *chain, np.repeat(cloud[:2], 120, axis=0)]))
 
     linked = (points @ points.T >= 0.9) & ~np.eye(len(points), dtype=bool)
     roots = smallest_reachable(len(points), np.argwhere(linked).tolist())
@@ -40,6 +41,12 @@ def test_links_and_groups_equal_those_from_comparing_every_pair(spark, monkeypat
     assert values(found) == [(n, linked[n].sum(), root, root == n) for n, root in enumerate(roots)]
 
 
+def test_a_huge_group_of_almost_equal_vectors_is_counted_rather_than_compared(spark):
+    # Comparing its five billion pairs in each table would take hours.
+    rows = spark.range(100_000).selectExpr("id AS vec_id", "array(1, sin(id) / 99, cos(3 * id) / 99) AS embedding")
+    assert values(near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
+
+
 def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     dice = np.random.default_rng(2)
     first = unit(dice.standard_normal((1500, 64)))

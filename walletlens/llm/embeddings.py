@@ -3,6 +3,9 @@
 A table files each vector under the signs of its projections on a few random hyperplanes. Vectors that share a bucket
 are compared by their exact cosine, in bounded tiles. A pair counts only in the first table in which it meets, so tiles
 can report a number of links per vector and a spanning forest instead of the pairs themselves.
+
+A huge group of almost equal vectors would still take a number of comparisons that grows with its square. But vectors
+within half the threshold angle of one pivot are all linked to each other, so such a *clique* is only counted.
 """
 
 import math
@@ -14,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, first_per_group, join_totals, project
+from walletlens.functions.frames import aggregate, derive, first_per_group, join_totals, project, salted_join, stack
 from walletlens.llm.copies import Copies
-from walletlens.llm.tiles import deal_pairs, map_tiles, matrix
+from walletlens.llm.tiles import connect, deal_pairs, map_tiles, matrix
 from walletlens.operators.components import connected_components
 from walletlens.session import materialize, ship_package, spool
 
@@ -28,6 +31,7 @@ MIN_HYPERPLANES = 6
 TILE_VECTORS = 2048
 _ROWS_AT_ONCE = 256
 
+_BUCKET = ["table_no", "key"]
 _USABLE = "forall(vector, x -> abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
 
 
@@ -80,26 +84,68 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_r
     keys = F.arrow_udf(tables.keys, "array<long>")("vector")
     nodes = spool(copies.representatives(contents).withColumn("keys", keys))
 
-    entries = project(nodes, "node", "posexplode(keys) AS (table_no, key)")
-    crowded = aggregate(entries, ["table_no", "key"], size="count(*)").where(f"size > {TILE_VECTORS}")
-    sized = join_totals(entries, materialize(crowded), ["table_no", "key"], "size", how="left").join(nodes, "node")
-    tiles = deal_pairs(sized, "table_no, key", f"ceil(coalesce(size, 1) / {TILE_VECTORS})")
-    columns = ("node", "side", "table_no", "keys", "copies", "vector")
-    found = materialize(map_tiles(tiles, columns, partial(_compare, threshold=threshold), ["node", "links", "smaller"]))
-
+    cliques = materialize(_cliques(nodes, threshold))
+    found = materialize(stack([_links_within_cliques(cliques), _links_in_buckets(nodes, cliques, threshold)]))
     roots = connected_components(found.where("smaller < node").select("node", "smaller"))
     members = copies.expand(aggregate(found, ["node"], links="sum(links)").join(roots, "node", "left"))
     n_links = "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"
     return project(members, "id AS vec_id", n_links, "component_id", "kept")
 
 
+def _entries(nodes: DataFrame, *keep: str) -> DataFrame:
+    return project(nodes, "node", *keep, "posexplode(keys) AS (table_no, key)")
+
+
+def _cliques(nodes: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``copies`` and, as ``clique``, a pivot that it lies close to. Each overfull bucket draws one pivot."""
+    buckets = aggregate(_entries(nodes), _BUCKET, size="count(*)", pivot="min_by(node, xxhash64(node))")
+    overfull = materialize(buckets.where(f"size > {TILE_VECTORS}"))
+    tried = join_totals(_entries(nodes), overfull, _BUCKET, "size").select("node", "pivot").distinct()
+    pivots = project(nodes, pivot="node", centre="vector").join(overfull, "pivot", "semi")
+    paired = salted_join(tried.join(nodes, "node"), pivots, ["pivot"], spread_by="node")
+
+    # The margin keeps rounding errors from letting in a vector that is just too far off.
+    half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
+    close = paired.where(F.arrow_udf(_cosines, "double")("vector", "centre") >= half_angle)
+    return first_per_group(project(close, "node", "copies", clique="pivot"), ["node"], "xxhash64(clique)")
+
+
+def _links_within_cliques(cliques: DataFrame) -> DataFrame:
+    totals = aggregate(cliques, ["clique"], size="count(*)", vectors="sum(copies)", smaller="min(node)")
+    return project(join_totals(cliques, totals, ["clique"], "size"), "node", "smaller", links="vectors - copies")
+
+
+def _links_in_buckets(nodes: DataFrame, cliques: DataFrame, threshold: float) -> DataFrame:
+    """Compare all members of each bucket, except those of its largest clique with each other."""
+    marked = nodes.join(cliques.drop("copies"), "node", "left")
+    buckets = aggregate(
+        aggregate(_entries(marked, "clique"), [*_BUCKET, "clique"], share="count(*)"),
+        _BUCKET,
+        size="sum(share)",
+        insiders="max(IF(clique IS NULL, 0, share))",
+        largest="max_by(clique, struct(clique IS NOT NULL, share, clique))",
+    )
+    overfull = materialize(buckets.where(f"size > {TILE_VECTORS}"))
+    tiles = deal_pairs(
+        join_totals(_entries(nodes), overfull, _BUCKET, "size", how="left").join(marked, "node"),
+        group="table_no, key",
+        parts=f"greatest(ceil((size - insiders) / {TILE_VECTORS}), 1)",
+        is_settled="clique = largest",
+        settled_parts=f"ceil(insiders / {TILE_VECTORS})",
+    )
+    # A node outside all cliques is given one of its own; a pivot is never outside them.
+    columns = ("node", "side", "table_no", "keys", "copies", "vector", "coalesce(clique, node) AS clique")
+    return map_tiles(tiles, columns, partial(_compare, threshold=threshold), ["node", "links", "smaller"])
+
+
 def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The linked nodes of a tile, how many vectors each is linked to, and the smallest node that it is connected to."""
     tile = tile.sort_by("node")
     nodes, sides, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
     points = _scaled(matrix(tile["vector"]))
     norms = np.linalg.norm(points, axis=1)
-    earlier_keys = matrix(tile["keys"]).T[: tile["table_no"][0].as_py()]
+    # A pair that agrees in any of these was counted before: in its clique, or in an earlier table.
+    meetings = [tile["clique"].to_numpy(), *matrix(tile["keys"]).T[: tile["table_no"][0].as_py()]]
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
@@ -108,23 +154,23 @@ def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.nda
         cosines = points[rows] @ points[others].T / np.outer(norms[rows], norms[others])
         row_places, other_places = np.nonzero(cosines >= threshold if sides[0] else np.triu(cosines >= threshold, 1))
         first, second = rows[row_places], others[other_places]
-        for keys in earlier_keys:
+        for keys in meetings:
             unmet = keys[first] != keys[second]
             first, second = first[unmet], second[unmet]
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
-        roots = _connect(roots, first, second)
+        roots = connect(roots, first, second)
     return nodes[links > 0], links[links > 0], nodes[roots[links > 0]]
 
 
-def _connect(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """``roots`` gives each place the smallest that it is connected to; return the same with these links added."""
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
+def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+    """The cosine of each vector with the equally long one beside it."""
+    lengths, cosines = first.value_lengths().to_numpy(), np.empty(len(first))
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        left, right = (_scaled(matrix(vectors.take(rows))) for vectors in (first, second))
+        cosines[rows] = np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
+    return pa.array(cosines)
 
 
 def _scaled(points: np.ndarray) -> np.ndarray:

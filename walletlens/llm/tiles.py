@@ -34,12 +34,16 @@ def deal_sides(rows: DataFrame, group: str, host_parts: str, guest_parts: str) -
     return derive(copies, tile=f"xxhash64({group}, IF(is_host, _part, _other), IF(is_host, _other, _part))")
 
 
-def deal_pairs(rows: DataFrame, group: str, parts: str) -> DataFrame:
-    """Copy rows into ``tile``s so that any two of a group meet in exactly one.
+def deal_pairs(rows: DataFrame, group: str, parts: str, is_settled: str, settled_parts: str) -> DataFrame:
+    """Copy rows into ``tile``s so that any two of a group meet in exactly one, unless both are settled.
 
-    In a tile of two parts ``side`` is -1 or 1; in one that compares a part with itself it is 0.
+    Settled rows have parts of their own. In a tile of two parts ``side`` is -1 or 1; in that of one part it is 0.
     """
-    copies = derive(rows, _part=f"pmod(xxhash64(node), {parts})", _other=f"explode(sequence(0L, {parts} - 1))")
+    copies = derive(
+        rows,
+        _part=f"IF({is_settled}, {parts} + pmod(xxhash64(node), {settled_parts}), pmod(xxhash64(node), {parts}))",
+        _other=f"explode(sequence(0L, {parts} + IF({is_settled}, 0, coalesce({settled_parts}, 0)) - 1))",
+    )
     tile = f"xxhash64({group}, least(_part, _other), greatest(_part, _other))"
     return derive(copies, tile=tile, side="int(sign(_part - _other))")
 
