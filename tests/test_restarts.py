@@ -78,6 +78,11 @@ def test_a_stopped_delivery_can_be_applied_again_and_gold_equals_a_rebuild(spark
     ]
     rebuilt = str(tmp_path / "rebuilt")
     assert values(upserted.drop("change_kind")) == values(layers.silver_to_gold(spark, source, rebuilt, silver=output))
+    with pytest.raises(ValueError, match="not built from silver"):
+        incremental.apply_ledger_delivery(spark, source, rebuilt, 3)
+
+    layers.silver_to_gold(spark, source, output, silver=output)
+    assert values(incremental.apply_ledger_delivery(spark, source, output, 2)) == values(upserted)
 
 
 def test_a_delivery_after_a_full_build_equals_a_rebuild_even_if_it_first_came_in_part(spark, small_tables, tmp_path):
@@ -95,7 +100,7 @@ def test_a_delivery_after_a_full_build_equals_a_rebuild_even_if_it_first_came_in
     assert_matches_sql(upserted.drop("change_kind"), small_tables, load_statement("silver_to_gold"))
     rebuilt = layers.build_silver(Inputs(spark, small_tables))
     for ledger, merged in layers.load_silver(Store(spark, output)).items():
-        assert values(merged.drop(*LINEAGE)) == values(rebuilt[ledger])
+        assert values(merged.drop(*LINEAGE)) == values(rebuilt[ledger].drop(*LINEAGE))
 
 
 def test_a_merge_does_not_open_the_files_of_other_months(spark, tmp_path):

@@ -87,7 +87,7 @@ def test_a_gold_stream_leaves_gold_from_a_full_build_alone(spark, tmp_path):
     source, output = deliver(tmp_path / "in", **ledger_rows, **CALENDAR), str(tmp_path / "out")
     arrivals = [deliver(tmp_path / "new", cross_border_ledger=[transfer(value_zar=1.0)]), source]
     ledgers.stream_gold_features(spark, arrivals, output)
-    with pytest.raises(ValueError, match="belongs to a stream"):
+    with pytest.raises(ValueError, match="not built from silver"):
         apply_ledger_delivery(spark, source, output, 1)
 
     layers.silver_to_gold(spark, source, output)

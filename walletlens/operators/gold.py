@@ -12,7 +12,7 @@ from walletlens.functions.numbers import money_sum
 from walletlens.operators.fiscal import assign_fiscal_year
 
 GOLD_KEY = ("pillar", *COMPANY_YEAR)
-CONTRIBUTION_KEY = (*GOLD_KEY, "country")
+CONTRIBUTION_KEY = (*GOLD_KEY, "country", "first_delivery")
 
 _OPEN = "status IN ('active', 'issued')"
 
@@ -46,8 +46,8 @@ MOVEMENT_SUMS = {
 }
 
 
-def movements(silver: Ledgers, windows: DataFrame) -> DataFrame:
-    """What the silver rows add to their fiscal years, in the same few columns for all ledgers.
+def movements(silver: Ledgers, windows: DataFrame, *keep: str) -> DataFrame:
+    """What the silver rows add to their fiscal years, in the same few columns for all ledgers and those to ``keep``.
 
     They are summed per day before they meet the windows, which shrinks the largest client to a few rows a day. Only a
     stream, which can aggregate just once, keeps its single rows.
@@ -59,6 +59,7 @@ def movements(silver: Ledgers, windows: DataFrame) -> DataFrame:
             rows,
             "entity_name",
             "date",
+            *keep,
             pillar=f"{ledger.pillar}",
             money_in=f"if({incoming}, {ledger.amount_column}, NULL)",
             money_out=f"if({outgoing}, {ledger.amount_column}, NULL)",
@@ -68,13 +69,13 @@ def movements(silver: Ledgers, windows: DataFrame) -> DataFrame:
 
     rows = stack(movement(ledger, rows) for ledger, rows in silver.items())
     if not rows.isStreaming:
-        rows = aggregate(rows, ["entity_name", "date", "pillar", "country"], **MOVEMENT_SUMS)
+        rows = aggregate(rows, ["entity_name", "date", "pillar", "country", *keep], **MOVEMENT_SUMS)
     return assign_fiscal_year(rows, windows)
 
 
-def contributions(silver: Ledgers, windows: DataFrame, delivery: int) -> DataFrame:
-    """A delivery's movements summed per gold row and country. Unlike gold rows, these can be added up exactly."""
-    return derive(aggregate(movements(silver, windows), CONTRIBUTION_KEY, **MOVEMENT_SUMS), delivery=f"{delivery}")
+def contributions(silver: Ledgers, windows: DataFrame) -> DataFrame:
+    """The movements summed per gold row, country and delivery. Unlike gold rows, these can be added up exactly."""
+    return aggregate(movements(silver, windows, "first_delivery"), CONTRIBUTION_KEY, **MOVEMENT_SUMS)
 
 
 def total_movements(moved: DataFrame, **extra: str) -> DataFrame:

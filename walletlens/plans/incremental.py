@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import COMPANY_YEAR, Ledger, Ledgers, Period
+from walletlens.domain import COMPANY_YEAR, LEDGERS, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, prefilter, project
 from walletlens.functions.sql import case
 from walletlens.operators import financials, gold
@@ -63,24 +63,28 @@ def possible_originals(store: Store, ledger: Ledger, raw: DataFrame) -> DataFram
     return prefilter(in_months.where(" OR ".join([*days, "date IS NULL"])), raw, ledger.id_column)
 
 
-def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, delivery: int) -> None:
+def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame) -> None:
     """Bring the gold tables up to date with all silver rows of a delivery, rewriting only the client-years they touch.
 
     Each delivery's sums are kept per country, from which distinct countries are counted exactly without reading old
     silver again.
     """
-    if not store.has(layers.GOLD_CONTRIBUTIONS) and any(store.has(layers.gold_table(ledger)) for ledger in silver):
-        raise ValueError(f"the gold in {store.folder} belongs to a stream; land the delivery's files there instead")
-    touched = materialize(gold.contributions(silver, windows, delivery))
-    keys = (*gold.CONTRIBUTION_KEY, "delivery")
-    store.upsert(layers.GOLD_CONTRIBUTIONS, touched, keys)
-
-    history = store.read_latest(layers.GOLD_CONTRIBUTIONS, keys).join(touched, list(gold.GOLD_KEY), "left_semi")
-    changes = layers.gold_tables(history)
+    touched = materialize(gold.contributions(silver, windows))
+    store.upsert(layers.GOLD_CONTRIBUTIONS, touched, gold.CONTRIBUTION_KEY)
+
+    history = store.read_latest(layers.GOLD_CONTRIBUTIONS, gold.CONTRIBUTION_KEY)
+    changes = layers.gold_tables(history.join(touched, list(gold.GOLD_KEY), "left_semi"))
     upserts = (partial(store.upsert, layers.gold_table(ledger), changes[ledger], COMPANY_YEAR) for ledger in silver)
     together(store.spark, *upserts)
 
 
+def _require_gold_from_silver(store: Store) -> None:
+    """Without the silver and the sums behind it, repeats would be added to gold, or its totals overwritten."""
+    has_history = store.has(layers.GOLD_CONTRIBUTIONS) and all(map(store.has, map(layers.silver_table, LEDGERS)))
+    if not has_history and any(map(store.has, map(layers.gold_table, LEDGERS))):
+        raise ValueError(f"the gold in {store.folder} was not built from silver there; run a full build first")
+
+
 def gold_changes(store: Store, delivery: int) -> DataFrame:
     """The upserted gold tables side by side, with what ``delivery``, the latest one, did to each client-year."""
     changes = {f"min(first_delivery) = {delivery}": "'inserted'", f"max(last_delivery) = {delivery}": "'updated'"}
@@ -124,10 +128,11 @@ def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, deli
     if delivery <= layers.FULL_BUILD:
         raise ValueError("deliveries are numbered from 1")
     inputs, store = Inputs(spark, source), Store(spark, output)
+    _require_gold_from_silver(store)
     raw = inputs.ledgers()
     together(spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
     added = {ledger: store.read(layers.silver_table(ledger), _label(delivery)) for ledger in raw}
-    upsert_gold(store, added, layers.windows(inputs), delivery)
+    upsert_gold(store, added, layers.windows(inputs))
     return gold_changes(store, delivery)
 
 

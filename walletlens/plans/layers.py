@@ -64,7 +64,7 @@ def windows(inputs: Inputs) -> DataFrame:
 
 def build_silver(inputs: Inputs) -> Ledgers:
     """The three silver ledgers, not stored."""
-    return {ledger: cleaning.to_silver(raw) for ledger, raw in inputs.ledgers().items()}
+    return {ledger: cleaning.to_mergeable_silver(raw, FULL_BUILD) for ledger, raw in inputs.ledgers().items()}
 
 
 def build_gold(inputs: Inputs) -> DataFrame:
@@ -77,17 +77,17 @@ def current_clients(inputs: Inputs) -> DataFrame:
     return fiscal.clients_in_windows(inputs.ledgers(), windows(inputs))
 
 
-def publish_silver(store: Store, raw: Ledgers, label: str | None = None) -> Ledgers:
-    """Replace the stored silver tables with those of the raw ledgers, and return them."""
-    tables = {silver_table(ledger): cleaning.to_mergeable_silver(rows, FULL_BUILD) for ledger, rows in raw.items()}
+def publish_silver(store: Store, silver: Ledgers, label: str | None = None) -> Ledgers:
+    """Replace the stored silver tables and return them."""
     # Sorted by date, the files let a merge skip the pages of all days that its delivery does not touch.
-    writes = (partial(store.replace, table, rows.sortWithinPartitions("date"), label) for table, rows in tables.items())
-    return dict(zip(raw, together(store.spark, *writes)))
+    tables = {silver_table(ledger): rows.sortWithinPartitions("date") for ledger, rows in silver.items()}
+    writes = (partial(store.replace, table, rows, label) for table, rows in tables.items())
+    return dict(zip(silver, together(store.spark, *writes)))
 
 
 def publish_gold(store: Store, silver: Ledgers, fiscal_years: DataFrame, label: str | None = None) -> DataFrame:
     """Replace the three stored gold tables, and the sums that later deliveries add to; returns the gold rows."""
-    sums = store.replace(GOLD_CONTRIBUTIONS, gold.contributions(silver, fiscal_years, FULL_BUILD), label)
+    sums = store.replace(GOLD_CONTRIBUTIONS, gold.contributions(silver, fiscal_years), label)
     tables = gold_tables(sums)
     together(store.spark, *(partial(store.replace, gold_table(ledger), rows, label) for ledger, rows in tables.items()))
     return gold.stack_gold(tables)
@@ -95,7 +95,7 @@ def publish_gold(store: Store, silver: Ledgers, fiscal_years: DataFrame, label:
 
 def gold_tables(contributions: DataFrame) -> Ledgers:
     """Each ledger's gold rows, which tell the ``first_delivery`` and ``last_delivery`` that counted in them."""
-    deliveries = {"first_delivery": "min(delivery)", "last_delivery": "max(delivery)"}
+    deliveries = {"first_delivery": "min(first_delivery)", "last_delivery": "max(first_delivery)"}
     totals = materialize(gold.total_movements(contributions, **deliveries))
     return {ledger: gold.ledger_gold(totals, ledger, *deliveries) for ledger in LEDGERS}
 
@@ -112,7 +112,7 @@ def load_gold(store: Store) -> DataFrame:
 
 def bronze_to_silver(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Drop repeated rows from the three raw ledgers and store the silver tables; returns them stacked."""
-    stored = publish_silver(Store(spark, output), Inputs(spark, source).ledgers())
+    stored = publish_silver(Store(spark, output), build_silver(Inputs(spark, source)))
     return project(cleaning.stack_ledgers(stored), *_STACKED_SILVER)
 
 
@@ -125,7 +125,7 @@ def silver_to_gold(
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
     fiscal_years = windows(inputs)
-    ledgers = load_silver(Store(spark, silver)) if silver else publish_silver(store, inputs.ledgers())
+    ledgers = load_silver(Store(spark, silver)) if silver else publish_silver(store, build_silver(inputs))
     return gold.gold_by_client_year(publish_gold(store, ledgers, fiscal_years))
 
 
