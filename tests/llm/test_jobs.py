@@ -10,9 +10,11 @@ import corpus_pipeline
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS
 from tests.llm.test_minhash import by_comparing_every_pair
+from walletlens.cli import main
 from walletlens.llm import queries
 from walletlens.llm.bpe import ID
 from walletlens.session import spool
+from walletlens.sources.store import Store
 
 JOBS = [
     queries.quality_scores,
@@ -68,6 +70,11 @@ def test_no_identified_row_of_odd_tables_is_lost(spark, tmp_path):
         assert not any("clash" in tuple(row) for row in result), job.__name__
 
 
+def test_a_job_runs_from_the_command_line(spark, small_tables, tmp_path):
+    main(["page_texts", "--source", small_tables, "--save", str(tmp_path), "--show=0"], modules=[queries])
+    assert Store(spark, tmp_path).read("page_texts").count() == queries.Corpus(spark, small_tables)["pages"].count()
+
+
 def test_digests_and_counts_equal_those_from_the_library(spark, small_tables, library):
     texts = values(queries.Corpus(spark, small_tables)["documents"], "doc_id", "text")
     encoded = [(n, text.encode(), token_ids(library, text)) for n, text in texts]
