@@ -13,6 +13,18 @@ from walletlens.session import ship_package
 # Working arrays are some tens of times the size of their input, so a task takes this much at once (or one longer text).
 SLICE_BYTES = 2 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this package to the Python workers and, unless the session has chosen a batch size, keep batches small.
+
+    Spark's own limit is 64 MB, of which the executor and its worker would each hold several copies for every task.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as all operators see it: null is empty, and a broken UTF-8 sequence is U+FFFD."""
@@ -25,8 +37,10 @@ def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, re
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch))
+        # The worker lives on, and Arrow would keep what this task has freed.
+        pa.default_memory_pool().release_unused()
 
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, return_type)(values)
 
 

@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.functions.frames import aggregate, derive, first_per_group, join_totals, project, salted_join, stack
+from walletlens.llm.batches import prepare_workers
 from walletlens.llm.copies import Copies
 from walletlens.llm.tiles import connect, deal_pairs, map_tiles, matrix
 from walletlens.operators.components import connected_components
-from walletlens.session import materialize, ship_package, spool
+from walletlens.session import materialize, spool
 
 # Tables get so many hyperplanes that an average bucket is at most this large: comparing a vector with that many others
 # costs about as much as shuffling it once more.
@@ -79,7 +80,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_r
     contents = derive(vectors, digest=f"IF({_USABLE}, concat_ws(' ', xxhash64(vector), xxhash64(1, vector)), NULL)")
     copies = Copies.among(first_per_group(contents.drop("vector"), ["id"], "digest NULLS LAST"))
 
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     tables = SignTables.sized_for(copies.classes.count(), threshold, miss_rate)
     keys = F.arrow_udf(tables.keys, "array<long>")("vector")
     nodes = spool(copies.representatives(contents).withColumn("keys", keys))

@@ -16,12 +16,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.functions.frames import aggregate
-from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, offsets_of, spans, whole_text
+from walletlens.llm.batches import (
+    apply_in_slices,
+    cut_bytes,
+    flat_bytes,
+    offsets_of,
+    prepare_workers,
+    spans,
+    whole_text,
+)
 from walletlens.llm.bpe import ID, Codec, id_count
 from walletlens.llm.segment_encoders import MergingEncoder
 from walletlens.llm.vocabulary import Vocabulary
 from walletlens.operators.ordering import number_rows
-from walletlens.session import ship_package, spool
+from walletlens.session import spool
 
 
 @dataclass(frozen=True)
@@ -64,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if histogram[0]:
         raise ValueError(f"{histogram[0]} pieces are not between 1 and {capacity} tokens long")
 
-    ship_package(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     runs = pieces.sparkSession.sparkContext.broadcast(_runs(best_two_fit(histogram)))
 
     def place(ranks: pa.Array) -> pa.Array:

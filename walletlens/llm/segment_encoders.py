@@ -8,7 +8,7 @@ import tiktoken
 from walletlens.llm.vocabulary import PairTable, Vocabulary
 
 # An encoder remembers the ids of the segments that it has seen, and starts afresh once they take this much memory.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 120
 
 

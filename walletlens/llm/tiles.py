@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from walletlens.functions.frames import derive, project
-from walletlens.session import ship_package
+from walletlens.llm.batches import prepare_workers
 
 # Takes the rows of one tile and returns an array of longs for each result column.
 type TileFunction = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
@@ -56,7 +56,7 @@ def map_tiles(rows: DataFrame, columns: Iterable[str], function: TileFunction, r
         for found in batched(map(function, tiles), _TILES_PER_BATCH):
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names=results)
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     in_order = project(rows, "tile", *columns).repartition("tile").sortWithinPartitions("tile")
     return in_order.mapInArrow(apply, ", ".join(f"{name} long" for name in results))
 
