@@ -18,6 +18,9 @@ from walletlens.llm.words import odd_constants, plain_words, scramble, tally
 # A sample is kept as a short hash, so different samples agree by chance once in 65,536 times.
 _SAMPLE = np.dtype("<u2")
 
+# A draw takes so many uniform variates: two for each of its gamma variates, and one more.
+_VARIATES = 5
+
 
 def fingerprint(text: Column | str, samples: int = 128) -> Column:
     """A binary fingerprint of the whole text, two bytes a sample; all zeros if it is null or has no words.
@@ -43,24 +46,31 @@ def _fingerprints(texts: pa.Array, samples: int) -> pa.Array:
     filled, starts = np.unique(owners, return_index=True)
     # Many texts use the same word equally often, and one draw serves them all.
     weighted_terms, draw_of_entry = np.unique(terms << 32 | uses, return_inverse=True)
-    seeds = words.spelling_hashes()[weighted_terms >> 32]
+    hashes = words.spelling_hashes()[weighted_terms >> 32]
+    seeds = scramble(hashes + odd_constants(_VARIATES, seed=5)[:, None]).astype(np.int32) | 1
     log_weights = np.log1p(np.log(weighted_terms & 0xFFFFFFFF)).astype(np.float32)
 
     picks = np.zeros((len(texts), samples), _SAMPLE)
-    for sample, salt in enumerate(odd_constants(samples, seed=5)):
-        picks[filled, sample] = np.minimum.reduceat(_draws(scramble(seeds + salt), log_weights)[draw_of_entry], starts)
+    for sample, factors in enumerate(odd_constants(samples * _VARIATES, seed=6).astype(np.int32).reshape(samples, -1)):
+        lots = _draw_lots(seeds * factors[:, None], log_weights)
+        picks[filled, sample] = np.minimum.reduceat(lots.take(draw_of_entry), starts)
     return cut_bytes(picks, offsets_of(np.full(len(texts), samples * _SAMPLE.itemsize)))
 
 
-def _draws(noise: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
+def _draw_lots(noise: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     """A lot for each weighted term, of which the smallest wins. Its low 16 bits tell the term and the step drawn."""
-    uniforms = (noise.view(np.uint16).reshape(-1, 4).T.astype(np.float32, order="C") + 0.5) / 2**16
-    # Minus the logarithm of a product of two uniform variates is Gamma(2, 1).
-    step_width, scale = -np.log(uniforms[0] * uniforms[1]), -np.log(uniforms[2] * uniforms[3])
-    more_noise = (noise * np.uint64(0x9E3779B97F4A7C15) >> 32).astype(np.uint32)
-    shift = (more_noise >> 16).astype(np.float32) / 2**16
-
+    step_width, scale = _gamma(noise[0], noise[1]), _gamma(noise[2], noise[3])
+    shift = np.abs(noise[4].astype(np.float32)) * 2.0**-31
     steps = np.floor(log_weights / step_width + shift)
-    lots = scale * np.exp(step_width * (shift - steps - 1))
+
     # Positive floats are ordered as their bits are.
-    return lots.view(np.uint32).astype(np.uint64) << 32 | more_noise + steps.astype(np.uint32)
+    lots = (scale * np.exp(step_width * (shift - steps - 1))).view(np.uint32).astype(np.uint64)
+    lots <<= 32
+    lots |= ((noise[0] >> 8) + steps.astype(np.int32)).view(np.uint32)
+    return lots
+
+
+def _gamma(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Gamma(2, 1) variates from random 32-bit integers: minus the logarithm of a product of two uniform ones."""
+    product = first.astype(np.float32) * second.astype(np.float32)
+    return -np.log(np.abs(product, out=product) * 2.0**-62)
