@@ -69,7 +69,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """``bucket``, ``node`` and the bucket's smallest node, its ``leader``, for the buckets that hold several nodes."""
     members = project(nodes, "node", bucket="explode(bands)")
     buckets = materialize(aggregate(members, ["bucket"], leader="min(node)", size="count(*)").where("size > 1"))
-    return join_totals(prefilter(members, buckets, "bucket"), buckets, ["bucket"], "size").drop("size")
+    return join_totals(spool(prefilter(members, buckets, "bucket")), buckets, ["bucket"], "size").drop("size")
 
 
 def _candidate_texts(texts: DataFrame, shared: DataFrame) -> DataFrame:
