@@ -7,7 +7,7 @@ rate of its own, and the L1 term leaves all but some hundreds at exactly zero; o
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -107,12 +107,22 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents whose ``label`` is 1 (toxic) or 0.
 
-    Without both kinds of label there are no weights, and all texts score alike.
+    The learner is sequential, so that bounded sample goes to one task, which returns just the non-zero weights.
+    Without both kinds of label there are none, and all texts score alike.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            examples = pa.Table.from_batches(received).sort_by("doc_id")
+            model = _fit(examples["words"], examples["label"].to_numpy(), settings)
+            yield pa.RecordBatch.from_pylist([asdict(model)])
+
     sample = labelled_sample(documents, labels, max_examples)
-    hashed = sample.withColumn("words", apply_in_slices(_word_hashes, whole_text("text"), "binary"))
-    examples = hashed.drop("text").toArrow().sort_by("doc_id").combine_chunks()
-    return _fit(examples["words"], examples["label"].to_numpy(), settings)
+    hashed = sample.withColumn("words", apply_in_slices(_word_hashes, whole_text("text"), "binary")).drop("text")
+    fitted = hashed.repartition(1).mapInArrow(fit, "intercept double, slots array<long>, weights array<double>")
+    intercept, slots, weights = next(iter(fitted.collect()), (0.0, [], []))
+    log.info("toxicity: %d weights kept", len(weights))
+    return ToxicityModel(intercept, np.array(slots, np.int64), np.array(weights))
 
 
 def _fit(words: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
@@ -131,7 +141,6 @@ def _fit(words: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) ->
             learner.learn(*vectors[example], targets[example])
 
     weights = learner.weights() * leanings[slots]
-    log.info("toxicity: %d of %d weights kept from %d examples", np.count_nonzero(weights), len(slots), len(targets))
     return ToxicityModel(learner.intercept, slots[weights != 0], weights[weights != 0])
 
 
