@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame, values
@@ -12,6 +13,7 @@ from walletlens.llm.learning import Condition, fit_tree, labelled_sample, logist
 from walletlens.llm.quality import RuleEnsemble, fit_lasso_logistic, fit_quality
 from walletlens.llm.text_statistics import STATISTICS, text_statistics
 from walletlens.llm.toxicity import FtrlProximal, FtrlSettings, fit_toxicity
+from walletlens.llm.words import plain_words
 
 
 def labels_of(spark, labels):
@@ -123,6 +125,23 @@ def test_toxicity_is_learned_from_words_and_from_skip_grams(spark):
     assert once < 0.7 <= tirade_at_the_end
 
 
+def test_stems_are_counted_in_code_points_and_stay_with_their_texts():
+    stems = plain_words(pa.array(["Ärgerlich, ärger 1x", "", "so", "Zorn und Zornes"])).stems(4)
+    assert stems.spellings.take(stems.codes).to_pylist() == ["ärge", "ärge", "zorn", "zorn"]
+    assert stems.counts.tolist() == [2, 0, 0, 2]
+
+
+def test_an_insult_is_recognised_in_forms_that_no_labelled_text_has(spark):
+    dice = random.Random(3)
+
+    def text(number):
+        return " ".join([*words(dice, 60), *(f"{'Grobble' if number % 2 else 'kindl'}{number}{end}" for end in "aes")])
+
+    texts = [text(number) for number in range(200)]
+    model = fit_toxicity(documents(spark, texts), labels_of(spark, [number % 2 for number in range(100)]))
+    assert [score >= 0.7 for score in scores(spark, model, texts[100:])] == [False, True] * 50
+
+
 @pytest.mark.parametrize("fit", [fit_quality, fit_toxicity])
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([1] * 4, 0.9), ([0] * 4, 0.1)])
 def test_without_both_labels_all_texts_score_the_prior(spark, fit, labels, expected):

@@ -1,8 +1,10 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., "Ad Click Prediction", 2013).
 
-The features are hashed words, word pairs, and skip-grams: pairs with one or two words between them. A feature's value
-is its rate in the whole text, so that a long text does not become toxic by sheer length. Each weight has a learning
-rate of its own, and the L1 term leaves all but some hundreds at exactly zero; only those are broadcast.
+The features are hashed words, word pairs, and skip-grams: pairs with one or two words between them. A word also counts
+under its stems, so that what is learned from some forms of an insult carries over to the others, in any language that
+inflects by endings. A feature's value is its rate in the whole text, so that a long text does not become toxic by sheer
+length. Each weight has a learning rate of its own, and the L1 term leaves all but some hundreds at exactly zero; only
+those are broadcast.
 """
 
 import logging
@@ -14,19 +16,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, cut_bytes, flat_bytes, slices, whole_text
+from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, prepare_workers, slices, whole_text
 from walletlens.llm.learning import labelled_sample, logistic, prior_margin
-from walletlens.llm.words import odd_constants, plain_words, tally
+from walletlens.llm.words import Words, odd_constants, plain_words, tally
 
 log = logging.getLogger(__name__)
 
-# Words and pairs are hashed into 2**HASH_BITS slots each, so that the far more numerous pairs cannot blur the words.
+# Each kind of feature has 2**HASH_BITS slots of its own, so that the far more numerous pairs cannot blur the words.
 HASH_BITS = 21
-_SLOTS = 2 << HASH_BITS
+_WORD, _STEM, _PAIR = range(3)
+_SLOTS = 3 << HASH_BITS
+STEM_LETTERS = (4, 5, 6, 7, 8)
 PAIR_DISTANCES = (1, 2, 3)
 
-# A word has its full value of 1 from one use in this many words on. Pairs, six to a word, count for less.
-WORDS_PER_USE = 300
+# A feature has its full value of 1 from so many uses in a passage of this length on, so that a passing mention weighs
+# less than insistence. A shorter text counts as one passage. Pairs, six to a word, count for less.
+FULL_USES = 3
+PASSAGE_WORDS = 600
 _PAIR_VALUE = 0.3
 
 # Training scales a feature by the log of how much commoner it is in toxic texts, and leaves out those that hardly lean
@@ -41,7 +47,7 @@ class FtrlSettings:
 
     alpha: float = 4.0
     beta: float = 1.0
-    l1: float = 1.5
+    l1: float = 0.5
     l2: float = 0.01
     epochs: int = 8
     toxic_weight: float = 4.0
@@ -64,7 +70,7 @@ class ToxicityModel:
         return apply_in_slices(lambda texts: model.value._score(texts), whole_text(text), "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        owners, slots, values = _features(_word_hashes(texts), self._has_weight)
+        owners, slots, values = _features(texts, self._has_weight)
         terms = values * self.weights[np.searchsorted(self.slots, slots)]
         return pa.array(logistic(self.intercept + np.bincount(owners, terms, len(texts))))
 
@@ -114,23 +120,23 @@ def fit_toxicity(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if received := list(batches):
             examples = pa.Table.from_batches(received).sort_by("doc_id")
-            model = _fit(examples["words"], examples["label"].to_numpy(), settings)
+            model = _fit(examples["text"], examples["label"].to_numpy(), settings)
             yield pa.RecordBatch.from_pylist([asdict(model)])
 
-    sample = labelled_sample(documents, labels, max_examples)
-    hashed = sample.withColumn("words", apply_in_slices(_word_hashes, whole_text("text"), "binary")).drop("text")
-    fitted = hashed.repartition(1).mapInArrow(fit, "intercept double, slots array<long>, weights array<double>")
+    prepare_workers(documents.sparkSession)
+    sample = labelled_sample(documents, labels, max_examples).withColumn("text", whole_text("text"))
+    fitted = sample.repartition(1).mapInArrow(fit, "intercept double, slots array<long>, weights array<double>")
     intercept, slots, weights = next(iter(fitted.collect()), (0.0, [], []))
     log.info("toxicity: %d weights kept", len(weights))
     return ToxicityModel(intercept, np.array(slots, np.int64), np.array(weights))
 
 
-def _fit(words: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
+def _fit(texts: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
     if len(set(targets)) < 2:
         return ToxicityModel(prior_margin(targets), np.zeros(0, np.int64), np.zeros(0))
 
-    # Four bytes of a hashed text turn into four features, so its slices are smaller than those of plain texts.
-    parts = [part for chunk in words.chunks for part in slices(chunk, SLICE_BYTES // 8)]
+    # Unlike scoring, training holds all features of a slice at once, so its slices are smaller.
+    parts = [part for chunk in texts.chunks for part in slices(chunk, SLICE_BYTES // 8)]
     leanings = _leanings(parts, targets)
     slots = np.flatnonzero(leanings)
     vectors = list(_training_vectors(parts, leanings))
@@ -144,29 +150,28 @@ def _fit(words: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) ->
     return ToxicityModel(learner.intercept, slots[weights != 0], weights[weights != 0])
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    """Each text as the 32-bit hashes of its words, end to end."""
-    words = plain_words(texts)
-    return cut_bytes(words.hashes().astype(np.uint32), 4 * words.offsets)
-
-
-def _features(words: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, slot and value of every feature of the hashed texts, or of those whose slot is ``wanted``."""
-    data, offsets = flat_bytes(words)
-    hashes, counts = data.view(np.uint32), np.diff(offsets) // 4
-    text_of_word = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    owners, slots = [text_of_word], [hashes >> 32 - HASH_BITS]
+def _hashed_terms(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The words, their stems of each length and their pairs at each distance: the kind, texts and 32-bit hashes."""
+    owners, hashes = words.owners, words.hashes().astype(np.uint32)
+    yield _WORD, owners, hashes
+    for stems in map(words.stems, STEM_LETTERS):
+        yield _STEM, stems.owners, stems.hashes().astype(np.uint32)
     mixer, *factors = odd_constants(1 + len(PAIR_DISTANCES), seed=1).astype(np.uint32)
     for distance, factor in zip(PAIR_DISTANCES, factors):
-        in_one_text = text_of_word[distance:] == text_of_word[:-distance]
-        pairs = (hashes[:-distance] * factor + hashes[distance:])[in_one_text] * mixer
-        owners.append(text_of_word[distance:][in_one_text])
-        slots.append(pairs >> 32 - HASH_BITS | 1 << HASH_BITS)
+        in_one_text = owners[distance:] == owners[:-distance]
+        pairs = (hashes[:-distance] * factor + hashes[distance:]) * mixer
+        yield _PAIR, owners[distance:][in_one_text], pairs[in_one_text]
+
 
-    owners, slots = np.concatenate(owners), np.concatenate(slots)
-    kept = slice(None) if wanted is None else wanted.take(slots)
-    owners, slots, uses = tally(owners[kept], slots[kept])
-    return owners, slots, np.minimum(1, uses * WORDS_PER_USE / counts[owners])
+def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, slot and value of every feature of the texts, or of those whose slot is ``wanted``."""
+    words, found = plain_words(texts), []
+    for kind, owners, hashes in _hashed_terms(words):
+        slots = hashes >> 32 - HASH_BITS | kind << HASH_BITS
+        kept = slice(None) if wanted is None else wanted.take(slots)
+        found.append((owners[kept], slots[kept]))
+    owners, slots, uses = tally(*map(np.concatenate, zip(*found)))
+    return owners, slots, np.minimum(1, uses / FULL_USES / np.maximum(1, words.counts[owners] / PASSAGE_WORDS))
 
 
 def _leanings(parts: list[pa.Array], targets: np.ndarray) -> np.ndarray:
@@ -181,7 +186,7 @@ def _leanings(parts: list[pa.Array], targets: np.ndarray) -> np.ndarray:
         first += len(part)
     leanings = np.log((uses[1] + _PRIOR_USES) / (uses[0] + _PRIOR_USES))
     leanings[(leanings < _MIN_LEANING) | (toxic_texts < 2)] = 0
-    leanings[1 << HASH_BITS :] *= _PAIR_VALUE
+    leanings[_PAIR << HASH_BITS :] *= _PAIR_VALUE
     return leanings
 
 

@@ -35,6 +35,13 @@ class Words:
         """The hash of each word."""
         return self.spelling_hashes()[self.codes]
 
+    def stems(self, letters: int) -> "Words":
+        """The first ``letters`` code points of every word that has so many, which its inflected forms share."""
+        long_enough = (pc.utf8_length(self.spellings).to_numpy() >= letters)[self.codes]
+        encoded = pc.utf8_slice_codeunits(self.spellings, 0, letters).dictionary_encode()
+        codes = encoded.indices.to_numpy()[self.codes[long_enough]]
+        return Words(encoded.dictionary, codes, np.searchsorted(np.flatnonzero(long_enough), self.offsets))
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """The stretches between ASCII white space, as they are written."""
