@@ -3,12 +3,15 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.builders import frame, values
 from tests.llm.samples import smallest_reachable
 from walletlens.llm import embeddings
-from walletlens.llm.embeddings import SignTables, near_duplicate_vectors
+from walletlens.llm.embeddings import near_duplicate_vectors
+from walletlens.llm.sign_tables import BUCKET_VECTORS, SignTables
+from walletlens.llm.tiles import matrix
 
 COLUMNS = "vec_id long, embedding array<double>"
 
@@ -60,7 +63,16 @@ def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
 def test_the_promised_recall_holds_at_every_size(vectors):
     sized = SignTables.sized_for(vectors, 0.9, 1e-3)
     assert (1 - (1 - math.acos(0.9) / math.pi) ** sized.hyperplanes) ** sized.tables <= 1e-3
-    assert vectors / 2**sized.hyperplanes <= embeddings.BUCKET_VECTORS
+    assert vectors / 2**sized.hyperplanes <= BUCKET_VECTORS
+
+    dice = np.random.default_rng(3)
+    first = unit(dice.standard_normal((20_000, 256)))
+    pairs = (first, turned(dice, first, 0.9))
+    differences = np.bitwise_xor(*(matrix(sized.signatures(pa.array(list(side)))) for side in pairs))
+    meet = np.any([~(differences & mask).any(axis=1) for mask in sized.masks], axis=0)
+    close = np.bitwise_count(differences.view(np.uint64)).sum(axis=1) <= sized.tolerance
+    # 20 misses are expected at most; 35 is over three standard deviations more.
+    assert (~(meet & close)).sum() <= 35
 
 
 def test_odd_vectors(spark):

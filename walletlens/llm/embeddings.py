@@ -1,67 +1,45 @@
-"""Groups of near-duplicate vectors, by random-hyperplane hashing (Charikar, "Similarity Estimation Techniques", 2002).
+"""Groups of near-duplicate vectors: candidates from random-hyperplane tables, confirmed by their exact cosine.
 
-A table files each vector under the signs of its projections on a few random hyperplanes. Vectors that share a bucket
-are compared by their exact cosine, in bounded tiles. A pair counts only in the first table in which it meets, so tiles
-can report a number of links per vector and a spanning forest instead of the pairs themselves.
+The tables are searched on signatures alone, in bounded tiles. Only a vector that has a candidate in a tile is then
+fetched and sent there, so one without near duplicates is never shuffled. A pair counts only in the first table in which
+it meets, so tiles can report a number of links per vector and a spanning forest instead of the pairs themselves.
 
 A huge group of almost equal vectors would still take a number of comparisons that grows with its square. But vectors
 within half the threshold angle of one pivot are all linked to each other, so such a *clique* is only counted.
 """
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, first_per_group, join_totals, project, salted_join, stack
+from walletlens.functions.frames import (
+    aggregate,
+    derive,
+    first_per_group,
+    join_totals,
+    prefilter,
+    project,
+    salted_join,
+    stack,
+)
 from walletlens.llm.batches import prepare_workers
 from walletlens.llm.copies import Copies
+from walletlens.llm.sign_tables import SignTables, scaled
 from walletlens.llm.tiles import connect, deal_pairs, map_tiles, matrix
 from walletlens.operators.components import connected_components
 from walletlens.session import materialize, spool
 
-# Tables get so many hyperplanes that an average bucket is at most this large: comparing a vector with that many others
-# costs about as much as shuffling it once more.
-BUCKET_VECTORS = 1024
-MIN_HYPERPLANES = 6
-
 TILE_VECTORS = 2048
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE = 128
 
-_BUCKET = ["table_no", "key"]
 _USABLE = "forall(vector, x -> abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
-
-
-@dataclass(frozen=True)
-class SignTables:
-    """How many tables there are, and how many hyperplanes each has."""
-
-    tables: int
-    hyperplanes: int
-
-    @classmethod
-    def sized_for(cls, vectors: int, threshold: float, miss_rate: float) -> "SignTables":
-        """The fewest tables that part a pair at the threshold with a probability of at most ``miss_rate``."""
-        hyperplanes = max(MIN_HYPERPLANES, (vectors // BUCKET_VECTORS).bit_length())
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** hyperplanes
-        return cls(math.ceil(math.log(miss_rate, parted)), hyperplanes)
-
-    def keys(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's key in every table: its signs, after its length so that only equally long vectors meet."""
-        lengths = vectors.value_lengths().to_numpy()
-        keys = np.empty((len(vectors), self.tables), np.int64)
-        for length in np.unique(lengths).tolist():
-            rows = np.flatnonzero(lengths == length)
-            points = _scaled(matrix(vectors.take(rows)))
-            random = np.random.RandomState(length)
-            for table in range(self.tables):
-                signs = points @ random.standard_normal((length, self.hyperplanes)) > 0
-                keys[rows, table] = length << self.hyperplanes | signs @ (1 << np.arange(self.hyperplanes))
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, self.tables), keys.ravel())
+_SEAT = ("node", "side", "table_no")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-3) -> DataFrame:
@@ -77,33 +55,53 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_r
     if not (0 < threshold < 1 and 0 < miss_rate < 1):
         raise ValueError("threshold and miss_rate must lie between 0 and 1")
     vectors = project(embeddings.where("vec_id IS NOT NULL"), "bigint(vec_id) AS id", "embedding AS vector")
-    contents = derive(vectors, digest=f"IF({_USABLE}, concat_ws(' ', xxhash64(vector), xxhash64(1, vector)), NULL)")
-    copies = Copies.among(first_per_group(contents.drop("vector"), ["id"], "digest NULLS LAST"))
+    contents = derive(vectors, digest=f"IF({_USABLE}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)")
 
     prepare_workers(embeddings.sparkSession)
-    tables = SignTables.sized_for(copies.classes.count(), threshold, miss_rate)
-    keys = F.arrow_udf(tables.keys, "array<long>")("vector")
-    nodes = spool(copies.representatives(contents).withColumn("keys", keys))
+    tables = SignTables.sized_for(embeddings.count(), threshold, miss_rate)
+    signature = F.arrow_udf(tables.signatures, "array<long>")(F.expr("IF(digest IS NULL, array(1F), vector)"))
+    signed = spool(contents.select("id", "digest", F.size("vector").alias("dimensions"), signature.alias("signature")))
+    copies = Copies.among(first_per_group(signed.select("id", "digest"), ["id"], "digest NULLS LAST"))
+    nodes = spool(copies.representatives(signed))
+
+    crowded = spool(_crowded_entries(nodes, tables))
+    cliques = spool(_cliques(crowded, contents, threshold))
+    marked = nodes.join(cliques.drop("copies"), "node", "left")
+    seats = spool(_seats_with_candidates(marked.join(_splits(crowded, cliques), "node", "left"), tables))
+    seated = seats.join(_fetch(contents, seats), "node").join(marked, "node")
+    verify = partial(_verify, tables=tables, threshold=threshold)
+    links = map_tiles(seated, (*_SEAT, "clique", "signature", "copies", "vector"), verify, ["node", "links", "smaller"])
 
-    cliques = materialize(_cliques(nodes, threshold))
-    found = materialize(stack([_links_within_cliques(cliques), _links_in_buckets(nodes, cliques, threshold)]))
+    found = materialize(stack([_links_within_cliques(cliques), links]))
     roots = connected_components(found.where("smaller < node").select("node", "smaller"))
     members = copies.expand(aggregate(found, ["node"], links="sum(links)").join(roots, "node", "left"))
     n_links = "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links"
     return project(members, "id AS vec_id", n_links, "component_id", "kept")
 
 
-def _entries(nodes: DataFrame, *keep: str) -> DataFrame:
-    return project(nodes, "node", *keep, "posexplode(keys) AS (table_no, key)")
+def _fetch(contents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``vector`` of every wanted ``node``, and of a few others; an exact join follows."""
+    likely = prefilter(contents.withColumnRenamed("id", "node"), wanted, "node")
+    return first_per_group(likely, ["node"], "digest NULLS LAST").drop("digest")
+
 
+def _crowded_entries(nodes: DataFrame, tables: SignTables) -> DataFrame:
+    """The entries of the buckets that outgrow a tile. Each bucket draws a ``pivot``; entries far from it get null."""
+    entries = tables.entries(nodes)
+    buckets = aggregate(entries, ["bucket"], size="count(*)", pivot="min_by(node, xxhash64(node))")
+    centres = project(nodes, pivot="node", centre="signature")
+    overfull = materialize(buckets.where(f"size > {TILE_VECTORS}").join(centres, "pivot"))
+    inside = join_totals(prefilter(entries, overfull, "bucket"), overfull, ["bucket"], "size")
+    pivot = f"IF({tables.within_tolerance('signature', 'centre')}, pivot, NULL) AS pivot"
+    return project(inside, "node", "copies", "table_no", "bucket", pivot)
 
-def _cliques(nodes: DataFrame, threshold: float) -> DataFrame:
-    """``node``, ``copies`` and, as ``clique``, a pivot that it lies close to. Each overfull bucket draws one pivot."""
-    buckets = aggregate(_entries(nodes), _BUCKET, size="count(*)", pivot="min_by(node, xxhash64(node))")
-    overfull = materialize(buckets.where(f"size > {TILE_VECTORS}"))
-    tried = join_totals(_entries(nodes), overfull, _BUCKET, "size").select("node", "pivot").distinct()
-    pivots = project(nodes, pivot="node", centre="vector").join(overfull, "pivot", "semi")
-    paired = salted_join(tried.join(nodes, "node"), pivots, ["pivot"], spread_by="node")
+
+def _cliques(crowded: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``copies`` and, as ``clique``, a pivot that it lies close to."""
+    tried = crowded.where("pivot IS NOT NULL").select("node", "copies", "pivot")
+    vectors = _fetch(contents, tried)
+    pivots = project(vectors.join(tried.where("node = pivot"), "node", "semi"), pivot="node", centre="vector")
+    paired = salted_join(tried.distinct().join(vectors, "node"), pivots, ["pivot"], spread_by="node")
 
     # The margin keeps rounding errors from letting in a vector that is just too far off.
     half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
@@ -116,65 +114,89 @@ def _links_within_cliques(cliques: DataFrame) -> DataFrame:
     return project(join_totals(cliques, totals, ["clique"], "size"), "node", "smaller", links="vectors - copies")
 
 
-def _links_in_buckets(nodes: DataFrame, cliques: DataFrame, threshold: float) -> DataFrame:
-    """Compare all members of each bucket, except those of its largest clique with each other."""
-    marked = nodes.join(cliques.drop("copies"), "node", "left")
+def _splits(crowded: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Per ``node`` and by table: the ``size`` of its overfull bucket, the ``largest`` clique and its ``insiders``."""
+    entries = crowded.select("node", "table_no", "bucket")
     buckets = aggregate(
-        aggregate(_entries(marked, "clique"), [*_BUCKET, "clique"], share="count(*)"),
-        _BUCKET,
+        aggregate(entries.join(cliques, "node", "left"), ["bucket", "clique"], share="count(*)"),
+        ["bucket"],
         size="sum(share)",
         insiders="max(IF(clique IS NULL, 0, share))",
         largest="max_by(clique, struct(clique IS NOT NULL, share, clique))",
     )
-    overfull = materialize(buckets.where(f"size > {TILE_VECTORS}"))
+    by_table = "map_from_entries(collect_list(struct(table_no, struct(size, insiders, largest))))"
+    return aggregate(join_totals(entries, materialize(buckets), ["bucket"], "size"), ["node"], splits=by_table)
+
+
+def _seats_with_candidates(nodes: DataFrame, tables: SignTables) -> DataFrame:
+    """Screen all members of each bucket, except those of its largest clique against each other."""
     tiles = deal_pairs(
-        join_totals(_entries(nodes), overfull, _BUCKET, "size", how="left").join(marked, "node"),
-        group="table_no, key",
-        parts=f"greatest(ceil((size - insiders) / {TILE_VECTORS}), 1)",
-        is_settled="clique = largest",
-        settled_parts=f"ceil(insiders / {TILE_VECTORS})",
+        derive(tables.entries(nodes), crowd="try_element_at(splits, table_no)"),
+        group="bucket",
+        parts=f"greatest(ceil((crowd.size - crowd.insiders) / {TILE_VECTORS}), 1)",
+        is_settled="clique = crowd.largest",
+        settled_parts=f"ceil(crowd.insiders / {TILE_VECTORS})",
     )
-    # A node outside all cliques is given one of its own; a pivot is never outside them.
-    columns = ("node", "side", "table_no", "keys", "copies", "vector", "coalesce(clique, node) AS clique")
-    return map_tiles(tiles, columns, partial(_compare, threshold=threshold), ["node", "links", "smaller"])
+    return map_tiles(tiles, (*_SEAT, "clique", "signature"), partial(_screen, tables=tables), ["tile", *_SEAT])
+
+
+def _screen(tile: pa.RecordBatch, tables: SignTables) -> tuple[np.ndarray, ...]:
+    """The seats of those nodes of a tile that have a candidate there."""
+    words = np.ascontiguousarray(matrix(tile["signature"]).view(np.uint64).T)
+
+    def are_close(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        differences = np.zeros((len(rows), len(others)), np.uint16)
+        for word in words:
+            differences += np.bitwise_count(word[rows, None] ^ word[others])
+        return differences <= tables.tolerance
 
+    has_candidate = np.zeros(len(tile), bool)
+    for first, second in _new_pairs(tile, tables, are_close):
+        has_candidate[first] = has_candidate[second] = True
+    return tuple(tile[name].to_numpy()[has_candidate].astype(np.int64) for name in ("tile", *_SEAT))
 
-def _compare(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _verify(tile: pa.RecordBatch, tables: SignTables, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The linked nodes of a tile, how many vectors each is linked to, and the smallest node that it is connected to."""
     tile = tile.sort_by("node")
-    nodes, sides, copies = (tile[name].to_numpy() for name in ("node", "side", "copies"))
-    points = _scaled(matrix(tile["vector"]))
+    nodes, copies, points = tile["node"].to_numpy(), tile["copies"].to_numpy(), scaled(matrix(tile["vector"]))
     norms = np.linalg.norm(points, axis=1)
-    # A pair that agrees in any of these was counted before: in its clique, or in an earlier table.
-    meetings = [tile["clique"].to_numpy(), *matrix(tile["keys"]).T[: tile["table_no"][0].as_py()]]
+
+    def are_close(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
+        return points[rows] @ points[others].T / np.outer(norms[rows], norms[others]) >= threshold
 
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    for start in range(0, len(lefts), _ROWS_AT_ONCE):
-        rows, others = lefts[start : start + _ROWS_AT_ONCE], rights if sides[0] else rights[start:]
-        cosines = points[rows] @ points[others].T / np.outer(norms[rows], norms[others])
-        row_places, other_places = np.nonzero(cosines >= threshold if sides[0] else np.triu(cosines >= threshold, 1))
-        first, second = rows[row_places], others[other_places]
-        for keys in meetings:
-            unmet = keys[first] != keys[second]
-            first, second = first[unmet], second[unmet]
+    for first, second in _new_pairs(tile, tables, are_close):
         np.add.at(links, first, copies[second])
         np.add.at(links, second, copies[first])
         roots = connect(roots, first, second)
     return nodes[links > 0], links[links > 0], nodes[roots[links > 0]]
 
 
+def _new_pairs(
+    tile: pa.RecordBatch, tables: SignTables, are_close: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The places of the close pairs of a tile, a block at a time, unless they share a clique or an earlier bucket."""
+    sides, signatures = tile["side"].to_numpy(), matrix(tile["signature"])
+    # A node outside all cliques is given one of its own; a pivot is never outside them.
+    cliques = pc.coalesce(tile["clique"], tile["node"]).to_numpy()
+    lefts, rights = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    for start in range(0, len(lefts), _ROWS_AT_ONCE):
+        rows, others = lefts[start : start + _ROWS_AT_ONCE], rights if sides[0] else rights[start:]
+        row_places, other_places = np.divmod(np.flatnonzero(are_close(rows, others)), len(others))
+        first, second = rows[row_places], others[other_places]
+        new = np.flatnonzero((cliques[first] != cliques[second]) & ((first < second) | bool(sides[0])))
+        for mask in tables.masks[: tile["table_no"][0].as_py()]:
+            if new.size:
+                new = new[((signatures[first[new]] ^ signatures[second[new]]) & mask).any(axis=1)]
+        yield first[new], second[new]
+
+
 def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
     """The cosine of each vector with the equally long one beside it."""
     lengths, cosines = first.value_lengths().to_numpy(), np.empty(len(first))
     for length in np.unique(lengths):
         rows = np.flatnonzero(lengths == length)
-        left, right = (_scaled(matrix(vectors.take(rows))) for vectors in (first, second))
+        left, right = (scaled(matrix(vectors.take(rows))) for vectors in (first, second))
         cosines[rows] = np.vecdot(left, right) / np.sqrt(np.vecdot(left, left) * np.vecdot(right, right))
     return pa.array(cosines)
-
-
-def _scaled(points: np.ndarray) -> np.ndarray:
-    """The rows as doubles near 1 in size. Scaling by a power of two is exact, and no product can overflow after it."""
-    points = points.astype(np.float64)
-    return np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
