@@ -16,11 +16,12 @@ from walletlens.llm.bpe import ID
 from walletlens.session import spool
 from walletlens.sources.store import Store
 
-JOBS = [
+ROW_BY_ROW = [
     queries.quality_scores,
     queries.toxicity_scores,
     queries.near_duplicate_documents,
     queries.near_duplicate_embeddings,
+    queries.repeated_passages,
     queries.document_fingerprints,
     queries.page_texts,
     queries.chat_dialogues,
@@ -29,18 +30,19 @@ JOBS = [
     queries.packed_documents,
     corpus_pipeline.run,
 ]
+JOBS = [*ROW_BY_ROW, queries.word_variants, queries.training_triples]
 CLASHING = "score held_out predicted ids length offset piece node digest kept component_id fingerprint n_tokens".split()
 
 
 def write_corpus(spark, folder, numbered_texts):
     """All five tables, each with further columns that are named like results."""
     labels = [(n, 1, None if n == 2 else int(n == 4)) for n, _ in numbered_texts]
-    vectors = [(n, [len(text), 1] if text else None) for n, text in numbered_texts]
+    vectors = [(n, [len(text), 1] if text else None, len(text or "") % 2) for n, text in numbered_texts]
     tables = {
         "documents": ("doc_id long, text string, lang string, source string, n_chars long", numbered_texts),
         "labels": ("doc_id long, quality int, toxic int", labels),
         "pages": ("page_id long, html string, url string", numbered_texts),
-        "embeddings": ("vec_id long, embedding array<float>", vectors),
+        "embeddings": ("vec_id long, embedding array<float>, label int", vectors),
         "conversations": ("conv_id long, text string, turn long, role string", numbered_texts),
     }
     for name, (columns, rows) in tables.items():
@@ -66,7 +68,7 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_no_identified_row_of_odd_tables_is_lost(spark, tmp_path):
     rows = [*enumerate(ODD_TEXTS), (None, "no id")] * 2
     for job, result in run_all(spark, write_corpus(spark, tmp_path, rows)).items():
-        assert {row[0] for row in result} >= set(range(len(ODD_TEXTS))), job.__name__
+        assert job not in ROW_BY_ROW or {row[0] for row in result} >= set(range(len(ODD_TEXTS))), job.__name__
         assert not any("clash" in tuple(row) for row in result), job.__name__
 
 

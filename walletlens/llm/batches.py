@@ -16,12 +16,11 @@ SLICE_BYTES = 2 << 20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prepare_workers(spark: SparkSession) -> None:
-    """Send this package to the Python workers and, unless the session has chosen a batch size, keep batches small.
+def use_small_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, unless it has chosen a size. The jobs call this; the operators never do.
 
     Spark's own limit is 64 MB, of which the executor and its worker would each hold several copies for every task.
     """
-    ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
@@ -40,7 +39,7 @@ def apply_in_slices(function: Callable[[pa.Array], pa.Array], values: Column, re
         # The worker lives on, and Arrow would keep what this task has freed.
         pa.default_memory_pool().release_unused()
 
-    prepare_workers(SparkSession.active())
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, return_type)(values)
 
 

@@ -1,8 +1,8 @@
 """The corpus jobs: each applies one operator, with its production settings, to a whole table of a source folder.
 
 The folder holds ``documents.parquet`` (doc_id, text), ``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet``
-(page_id, url, html), ``embeddings.parquet`` (vec_id, embedding) or ``conversations.parquet`` (conv_id, turn, role,
-text).
+(page_id, url, html), ``embeddings.parquet`` (vec_id, embedding, label) or ``conversations.parquet`` (conv_id, turn,
+role, text).
 """
 
 from dataclasses import dataclass
@@ -11,13 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.llm import bpe, packing
-from walletlens.llm.batches import whole_text
+from walletlens.llm.batches import use_small_batches, whole_text
 from walletlens.llm.embeddings import near_duplicate_vectors
 from walletlens.llm.fingerprints import fingerprint
 from walletlens.llm.main_text import fit_block_tree, main_text, starter_labels
 from walletlens.llm.minhash import near_duplicates
+from walletlens.llm.negatives import hard_negatives
 from walletlens.llm.quality import RuleEnsemble, fit_quality
 from walletlens.llm.shingles import Resemblance
+from walletlens.llm.spelling import letter_runs, spelling_variants
+from walletlens.llm.substrings import remove_repeated_spans
 from walletlens.llm.threads import link_quotations
 from walletlens.llm.token_counts import count_tokens
 from walletlens.llm.toxicity import ToxicityModel, fit_toxicity
@@ -30,6 +33,28 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
 TOKEN_LIMIT = 512
 
+# What ``repeated_passages`` returns with its default window, in DuckDB's SQL.
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+        AS passage
+    FROM placed
+), judged AS (
+    SELECT *, place + 19 <= n_words AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM split LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -54,11 +79,14 @@ TOXICITY_FOLD = Fold("toxic", modulus=3, remainder=1)
 
 @dataclass(frozen=True)
 class Corpus:
-    """The tables of a source folder, and the models learned from them."""
+    """The tables of a source folder, and the models learned from them. Opening one tunes the session for texts."""
 
     spark: SparkSession
     source: str
 
+    def __post_init__(self) -> None:
+        use_small_batches(self.spark)
+
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.source}/{table}.parquet")
 
@@ -93,6 +121,22 @@ def near_duplicate_embeddings(spark: SparkSession, source: str, threshold: float
     return near_duplicate_vectors(Corpus(spark, source)["embeddings"], threshold)
 
 
+def repeated_passages(spark: SparkSession, source: str, window: int = 20) -> DataFrame:
+    """Remove the passages of ``window`` words or more that occur earlier too, and give a digest of what is left."""
+    cleaned = remove_repeated_spans(Corpus(spark, source)["documents"], window)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def word_variants(spark: SparkSession, source: str, min_length: int = 6) -> DataFrame:
+    """Count the words of the documents, and link each rare spelling to a much commoner one that is one edit away."""
+    return spelling_variants(letter_runs(Corpus(spark, source)["documents"], min_length), min_length)
+
+
+def training_triples(spark: SparkSession, source: str, anchor_every: int = 50) -> DataFrame:
+    """Find positives and hard negatives among all vectors, for each one whose id is a multiple of ``anchor_every``."""
+    return hard_negatives(Corpus(spark, source)["embeddings"], F.col("vec_id") % anchor_every == 0)
+
+
 def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
     """Give every document a fingerprint from which its likeness to any other can be estimated."""
     return Corpus(spark, source)["documents"].select("doc_id", fingerprint("text").alias("fingerprint"))

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from walletlens.functions.frames import derive, project
-from walletlens.llm.batches import prepare_workers
+from walletlens.session import ship_package
 
 # Takes the rows of one tile and returns an array of longs for each result column.
 type TileFunction = Callable[[pa.RecordBatch], tuple[np.ndarray, ...]]
@@ -52,13 +52,21 @@ def map_tiles(rows: DataFrame, columns: Iterable[str], function: TileFunction, r
     """Apply ``function`` to these columns of each tile. Tiles are streamed, so that tiny ones cost next to nothing."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (pa.concat_batches([run for _, run in runs]) for _, runs in groupby(_runs(batches), itemgetter(0)))
-        for found in batched(map(function, tiles), _TILES_PER_BATCH):
+        for found in batched(map(function, whole_tiles(batches)), _TILES_PER_BATCH):
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names=results)
 
-    prepare_workers(rows.sparkSession)
-    in_order = project(rows, "tile", *columns).repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(apply, ", ".join(f"{name} long" for name in results))
+    return sort_into_tiles(rows, columns).mapInArrow(apply, ", ".join(f"{name} long" for name in results))
+
+
+def sort_into_tiles(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """These columns and ``tile``, with the rows of each tile next to each other in one task."""
+    ship_package(rows.sparkSession)
+    return project(rows, "tile", *columns).repartition("tile").sortWithinPartitions("tile")
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's batches from ``sort_into_tiles`` as one batch for each tile."""
+    return (pa.concat_batches([run for _, run in runs]) for _, runs in groupby(_runs(batches), itemgetter(0)))
 
 
 def matrix(lists: pa.ListArray) -> np.ndarray:

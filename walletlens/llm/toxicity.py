@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, prepare_workers, slices, whole_text
+from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, slices, whole_text
 from walletlens.llm.learning import labelled_sample, logistic, prior_margin
 from walletlens.llm.words import Words, odd_constants, plain_words, tally
+from walletlens.session import ship_package
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +124,7 @@ def fit_toxicity(
             model = _fit(examples["text"], examples["label"].to_numpy(), settings)
             yield pa.RecordBatch.from_pylist([asdict(model)])
 
-    prepare_workers(documents.sparkSession)
+    ship_package(documents.sparkSession)
     sample = labelled_sample(documents, labels, max_examples).withColumn("text", whole_text("text"))
     fitted = sample.repartition(1).mapInArrow(fit, "intercept double, slots array<long>, weights array<double>")
     intercept, slots, weights = next(iter(fitted.collect()), (0.0, [], []))
