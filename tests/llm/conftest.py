@@ -4,10 +4,15 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import settings
 from tokenizers import Tokenizer
 
 from walletlens.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary, load_vocabulary
 
+# The first example of a run also pays for Arrow's lazy imports, so its time says nothing.
+settings.register_profile("untimed", deadline=None)
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def vocabulary() -> Vocabulary:
