@@ -46,25 +46,24 @@ NOTE_COLUMNS = {"id": "int", "first": "string", "last": "string"}
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, caplog, line_end):
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure, line_end):
     configure({"spark.sql.files.maxPartitionBytes": "997", "spark.sql.files.openCostInBytes": "0"})
     notes = random.Random(1).choices([*AWKWARD_TEXTS, '"\n\n"\n', "long\n" * 500], [*[9] * 12, 1], k=300)
     rows = read_csv(spark, csv_file(tmp_path, notes, line_end), NOTE_COLUMNS)
     assert values(rows) == [(n, note, note) for n, note in enumerate(notes)]
-    assert len(set(values(rows, "spark_partition_id()"))) > 5 and "irregular" not in caplog.text
+    assert len(set(values(rows, "spark_partition_id()"))) > 5
 
 
-def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(spark, tmp_path, caplog):
+def test_a_quoted_line_that_looks_like_a_record_stays_in_its_field(spark, tmp_path):
     notes = ["pasted:\na,7,b\nend", "plain"]
     assert values(read_csv(spark, csv_file(tmp_path, notes), NOTE_COLUMNS), "first") == notes
-    assert "irregular" in caplog.text
 
 
 @pytest.mark.parametrize("other_file", ["last,id,first\na,1,b\n", "first,id,last\na,one,b\n", "first,id,last\na,1\n"])
 def test_another_header_or_a_malformed_record_is_an_error(spark, tmp_path, other_file):
     (tmp_path / "1.csv").write_text("first,id,last\na longer one,1,b\n\n")
     (tmp_path / "2.csv").write_text(other_file)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match="2.csv does not start with the header|MALFORMED"):
         read_csv(spark, str(tmp_path), NOTE_COLUMNS).collect()
 
 

@@ -27,6 +27,7 @@ from walletlens.plans import (
 from walletlens.session import build_session
 from walletlens.sources.inputs import Source
 from walletlens.sources.schemas import MissingColumnsError
+from walletlens.sources.splits import MalformedFileError
 from walletlens.sources.store import Store
 from walletlens.streaming import ledgers as ledger_streams
 from walletlens.streaming import questions as question_streams
@@ -117,7 +118,7 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
     spark = build_session(cores)
     try:
         result = job(spark, **options)
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MalformedFileError, MissingColumnsError) as error:
         parser.exit(1, f"walletlens: {error}\n")
     if save:
         result = Store(spark, save).replace(job.__name__, result)

@@ -99,11 +99,14 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: s
     return marked.where(settled).unionByName(others)
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most rows whose ``key`` is not wanted, and none whose key is; an exact join follows."""
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not wanted, and none whose key is; an exact join follows.
+
+    With ``how="anti"`` the result is the other rows, which are certainly not wanted.
+    """
     slot, bit = f"pmod(hash({key}), {PREFILTER_SLOTS})", f"shiftrightunsigned(hash({key}), 26)"
     bitmap = F.broadcast(aggregate(wanted, [f"{slot} AS _slot"], _bits=f"bit_or(shiftleft(1L, {bit}))"))
-    return rows.join(bitmap, F.expr(f"_slot = {slot} AND bit_get(_bits, {bit}) = 1"), "semi")
+    return rows.join(bitmap, F.expr(f"_slot = {slot} AND bit_get(_bits, {bit}) = 1"), how)
 
 
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:

@@ -11,7 +11,9 @@ from threading import Lock
 from zipfile import ZipFile
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from walletlens.functions.frames import named
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -84,6 +86,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and take the named aggregates over them on the way instead of in a further job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *named(**measures)))
+    return stored, observation.get
+
+
 def spool(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which each later step reads only a few columns."""
     path = scratch_folder(rows.sparkSession)

@@ -5,20 +5,17 @@ and a file whose header differs from the others' are errors. NaN means missing a
 """
 
 import csv
-import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from walletlens.functions.frames import derive, project
+from walletlens.functions.frames import project
 from walletlens.operators.ordering import number_rows
-from walletlens.sources.csv_records import split_records
+from walletlens.sources.csv_records import numbered_records, split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
 
-log = logging.getLogger(__name__)
-
 _PARSE_OPTIONS = {
     "escape": '"',
     # Spark reads an empty cell as this noncharacter and then as null; by default "" would become null as well.
@@ -32,64 +29,73 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+POSITION = ("source_file", "source_line")
+
 
 @dataclass(frozen=True)
 class _Layout:
     """The first line of the files at a path, and the columns that are wanted from them."""
 
-    path: str
     first_line: str
     wanted: Schema
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None) -> "_Layout":
+    def of(cls, spark: SparkSession, path: str, schema: Schema) -> "_Layout":
         """While there is no file, the columns are taken to be in their declared order."""
         found = spark.read.text(path, lineSep="\n").first()
         first_line = found.value.removeprefix("\ufeff") if found else ",".join(schema)
-        header = next(csv.reader([first_line]))
-        require_columns(path, header, schema)
-        declared = {**(optional or {}), **schema}
-        return cls(path, first_line, {name: kind for name, kind in declared.items() if name in header})
+        require_columns(path, next(csv.reader([first_line])), schema)
+        return cls(first_line, schema)
 
     @property
     def columns(self) -> Schema:
         return {name: self.wanted.get(name, "string") for name in next(csv.reader([self.first_line]))}
 
-    def file_by_file(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """All columns, with each file parsed from its start by one task."""
-        # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
-        line_end = "\r\n" if self.first_line.endswith("\r") else "\n"
-        reader = reader.schema(ddl(self.columns)).options(**_PARSE_OPTIONS)
-        return reader.csv(self.path, header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
+    def parse(self, records: DataFrame, *keep: str) -> DataFrame:
+        """The wanted fields of each ``record``, after the columns to ``keep``."""
+        parsed = F.from_csv("record", ddl(self.columns), _PARSE_OPTIONS)
+        kept = (F.col(name).alias(f"_{name}") for name in keep)
+        # Behind a generator, a record is parsed once however many later filters refer to its fields.
+        fields = records.select(*kept, F.inline_outer(F.array(parsed)))
+        return self.select(fields, *(f"_{name} AS {name}" for name in keep))
 
     def select(self, rows: DataFrame, *keep: str) -> DataFrame:
         values = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in self.wanted.items())
         return project(rows, *keep, *values)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, optional: Schema | None = None) -> DataFrame:
-    """Read the schema's columns, and those ``optional`` ones that are there, from a file or a folder of files.
+def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Read the schema's columns from a file or a folder of files.
 
-    A large file is read by many tasks, even if its fields hold line breaks.
+    A large file is read by many tasks, even if its fields hold line breaks, stray quotes or pasted records.
     """
-    layout = _Layout.of(spark, path, schema, optional)
-    records = split_records(spark, path, layout.first_line, len(layout.columns))
-    if records is None:
-        log.warning("%s has irregular lines, so each of its files is read by a single task", path)
-        return layout.select(layout.file_by_file(spark.read))
-    parsed = F.from_csv("record", ddl(layout.columns), _PARSE_OPTIONS)
-    # Behind a generator, a record is parsed once however many later filters refer to its fields.
-    return layout.select(records.select(F.inline_outer(F.array(parsed))))
+    layout = _Layout.of(spark, path, schema)
+    return layout.parse(split_records(spark, path, layout.first_line, len(layout.columns)))
+
+
+def read_csv_with_positions(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The same rows after their ``source_file`` and the ``source_line`` on which each starts; the header is line 1."""
+    layout = _Layout.of(spark, path, schema)
+    records = numbered_records(spark, path, layout.first_line, len(layout.columns))
+    return layout.parse(project(records, "record", source_file="file", source_line="line"), *POSITION)
+
+
+def read_csv_in_order(spark: SparkSession, path: str, schema: Schema, number: str) -> DataFrame:
+    """The rows after ``number``: the files' own column, or else each row's place from 1 in the files by name."""
+    if number in _Layout.of(spark, path, schema).columns:
+        return read_csv(spark, path, {number: "bigint", **schema})
+    return number_rows(read_csv_with_positions(spark, path, schema), POSITION, number).drop(*POSITION)
 
 
 def stream_csv(spark: SparkSession, reader: DataStreamReader, path: str, schema: Schema) -> DataFrame:
-    """The same rows as ``read_csv`` gives, from the files that land in a folder."""
+    """The same rows as ``read_csv`` gives, from the files that land in a folder. Each file is parsed by one task."""
     layout = _Layout.of(spark, path, schema)
-    return layout.select(layout.file_by_file(reader))
+    # Naming the line end keeps the parser from rewriting line breaks inside quoted fields.
+    line_end = "\r\n" if layout.first_line.endswith("\r") else "\n"
+    reader = reader.schema(ddl(layout.columns)).options(**_PARSE_OPTIONS)
+    return layout.select(reader.csv(path, header=True, enforceSchema=False, multiLine=True, lineSep=line_end))
 
 
 def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The rows of an export after ``row_no``, their place from 1 over its files in name order."""
-    layout = _Layout(path, ",".join(schema), schema)
-    located = derive(layout.file_by_file(spark.read), _file="_metadata.file_name", _row="monotonically_increasing_id()")
-    return layout.select(number_rows(located, ["_file", "_row"], "row_no"), "row_no")
+    return read_csv_in_order(spark, path, schema, "row_no")

@@ -1,84 +1,192 @@
-"""The records of CSV files whose quoted fields may hold line breaks, without reading each file from its start.
+"""The records of CSV files whose quoted fields may hold line breaks, without reading any file from its start.
 
-The files are read as plain lines, which Spark splits freely. Nearly every line is a whole record and is never shuffled.
-The others are fragments. Only the first and the last line of a broken record have an odd number of quotes, so counting
-such lines through the file tells which record a fragment belongs to.
+The files are read as lines, which Spark splits freely. Nearly every line is *plain*: by its counts of quotes and commas
+it is a whole record, and it is never shuffled. A first scan sets the other lines aside and follows the one bit of state
+that matters, whether a quoted field is open, through each split and then across the splits.
+
+A quote opens a field only at the field's start, so the one in ``5" pipe`` is just a character. So is an opening quote
+that is never closed at the end of a field. Neither has any effect beyond its own line.
+
+A plain line can still be part of a longer record, such as a row pasted into a memo. That shows as a hole in the record,
+and only the splits around it are then followed line by line.
+
+Whatever is broadcast here has at most one row for each split of a scan, of which Spark's driver keeps a list anyway.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, project, stack
+from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
 from walletlens.functions.sql import quote
-from walletlens.session import materialize
+from walletlens.session import materialize, materialize_measured
+from walletlens.sources.splits import (
+    IN_FILE,
+    IN_SPLIT,
+    SPLIT,
+    MalformedFileError,
+    before,
+    occurrences,
+    read_pieces,
+    so_far,
+    sum_before,
+)
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+log = logging.getLogger(__name__)
 
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_WHOLE_FIELDS = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+'
+_LEFT_OPEN = rf'{_WHOLE_FIELDS}"{_QUOTED_TEXT}\z'
 
-def split_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame | None:
-    """The text of every ``record`` under the ``header`` line that each file starts with.
+# A line that begins a record may open a field. One that begins inside a field may stay there, or close it and perhaps
+# open another; if it does neither, the field was no field, and the line begins a record after all.
+_OPENS = quote(rf"\A{_LEFT_OPEN}")
+_STAYS = quote(rf"\A{_QUOTED_TEXT}\z")
+_CLOSES = quote(rf'\A{_QUOTED_TEXT}"(?:,|\r?\z)')
+_REOPENS = quote(rf'\A{_QUOTED_TEXT}",{_LEFT_OPEN}')
+_STRAY_OPENING = quote(rf'\A({_WHOLE_FIELDS})"(?={_QUOTED_TEXT}\z)([^,\r]*+)')
+_OPENING_AS_TEXT = quote('$1"""$2"')
 
-    ``None`` if the records cannot be told apart for certain: a file has another header, a line has stray quotes or the
-    wrong number of fields, or a line inside a quoted field looks like a whole record.
-    """
-    is_record = f"record RLIKE {quote(rf'\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}\r?\z')}"
-    lines = derive(
-        spark.read.text(path, lineSep="\n").withColumnRenamed("value", "record"),
-        is_header=f"record = {quote(header)}",
-        is_whole=f"record NOT IN ('', '\r') AND {is_record}",
-    )
-    splits, fragments = _splits_and_fragments(lines)
-    rejoined = derive(_rejoin(fragments, splits), sound=f"unbroken AND {is_record}")
-    findings = materialize(stack([project(rejoined, "record", "sound"), project(splits, "sound")]))
-    if not findings.where("NOT sound").isEmpty():
-        return None
-    records = stack([lines.where("is_whole AND NOT is_header"), findings.where("record IS NOT NULL")])
-    return project(records, "trim(TRAILING '\r' FROM record) AS record")
-
-
-def _splits_and_fragments(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """From one pass, a summary row for each split of a file, and the fragments with their places in their splits."""
-    located = derive(
-        lines,
-        file="xxhash64(_metadata.file_path)",
-        split="_metadata.file_block_start",
-        line="monotonically_increasing_id()",
+_WAYS_IN = ("outside", "inside")
+
+
+def split_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+    """The text of every ``record`` of so many fields under the ``header`` line that each file must start with."""
+    lines = _lines(spark, path, header, fields)
+    must_follow = f"NOT is_plain OR (contains(text, '\"') AND text RLIKE {_OPENS})"
+    records, findings = _follow(path, derive(lines, is_followed=must_follow))
+
+    doubtful = []
+    while findings["with_holes"]:
+        holed = aggregate(records.where("has_hole"), ["file AS holed_file", "first_split"], reach="max(last_split_end)")
+        doubtful.append(holed)
+        overlaps = F.expr("file = holed_file AND split < reach AND split_end > first_split")
+        spots = F.broadcast(stack(doubtful))
+        inside, outside = (lines.join(spots, overlaps, how) for how in ("semi", "anti"))
+        marked = stack([derive(inside, is_followed="true"), derive(outside, is_followed=must_follow)])
+        records, findings = _follow(path, marked)
+
+    plain = lines.where("is_plain").select("text")
+    if findings["plain_lines"]:
+        # Another scan may cut the files elsewhere, so the followed lines are told by their text, not by their place.
+        followed = project(records, "inline(lines)").where("is_plain").select("text")
+        suspects = prefilter(plain, followed, "text")
+        plain = stack([prefilter(plain, followed, "text", how="anti"), suspects.exceptAll(followed)])
+    return _as_records(stack([plain, _texts(records).select("text")]))
+
+
+def numbered_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+    """The same records, each with its ``file`` and the ``line`` there on which it starts. Every line is followed."""
+    records, _ = _follow(path, derive(_lines(spark, path, header, fields), is_followed="true"))
+    return _as_records(_texts(records))
+
+
+def _lines(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+    names = header.replace('"', "").removesuffix("\r")
+    quotes, commas = occurrences("text", quote('"')), occurrences("text", quote(","))
+    is_header = f"replace(text, '\"') IN ({quote(names)}, {quote(names + '\r')})"
+    counts_fit = f"IF(contains(text, '\"'), {quotes} % 2 = 0 AND {commas} >= {fields - 1}, {commas} = {fields - 1})"
+    is_plain = f"{counts_fit} AND text NOT IN ('', '\r') AND NOT {is_header}"
+    return derive(read_pieces(spark, path, "\n"), is_header=is_header, is_plain=is_plain)
+
+
+def _follow(path: str, lines: DataFrame) -> tuple[DataFrame, dict]:
+    """Group the lines for which ``is_followed`` holds into records, and tell what was found among those."""
+    records, findings = materialize_measured(
+        _group_into_records(_across_splits(materialize(_within_splits(lines)))),
+        other_header="min(IF(lacks_header, file, NULL))",
+        with_holes="count_if(has_hole)",
+        plain_lines="sum(plain_lines)",
+        never_closed="count_if(never_closed)",
     )
-    # All whole lines of a split fall into one group, and each fragment into one of its own.
-    groups = aggregate(
-        located,
-        ["file", "split", "IF(is_whole, NULL, line) AS fragment", "IF(is_whole, NULL, record) AS text"],
-        lines="count(*)",
-        first_line="min(line)",
-        last_header="max(IF(is_header, line, NULL))",
+    if findings["other_header"]:
+        raise MalformedFileError(f"{findings['other_header']} does not start with the header of the files in {path}")
+    if findings["never_closed"] and not findings["with_holes"]:
+        log.warning("%s: %d opening quotes are never closed, and are read as text", path, findings["never_closed"])
+    return records, findings
+
+
+def _within_splits(lines: DataFrame) -> DataFrame:
+    """The followed lines with what holds at each for either way of entering its split, outside a field or inside."""
+    # All other lines of a split fall into one last row without a place or a text.
+    keys = [*SPLIT, "split_end", "IF(is_followed, place, NULL) AS kept", "IF(is_followed, text, NULL) AS text"]
+    groups = aggregate(lines, [*keys, "is_header", "is_plain"], size="count(*)", first_place="min(place)")
+    effects = derive(
+        groups.withColumnRenamed("kept", "place"),
+        stays=f"text IS NULL OR text RLIKE {_STAYS}",
+        closes=f"NOT stays AND text RLIKE {_CLOSES}",
+        open_if_outside=f"NOT stays AND text RLIKE {_OPENS}",
+        open_if_inside=f"stays OR IF(closes, text RLIKE {_REOPENS}, open_if_outside)",
     )
-    groups = materialize(derive(groups, odd="coalesce(length(text) - length(replace(text, '\"')), 0) % 2"))
-    splits = aggregate(
-        groups,
-        ["file", "split"],
-        split_lines="sum(lines)",
-        split_odd="sum(odd)",
-        split_start="min(first_line)",
-        sound="max(last_header) <=> IF(split = 0, min(first_line), NULL)",
+    starts = {f"starts_{way}": f"sum(int(NOT (in_field_{way} AND (stays OR closes))))" for way in _WAYS_IN}
+    return derive(
+        _with_states(effects, IN_SPLIT, in_field_outside="false", in_field_inside="true"),
+        **{name: so_far(count, IN_SPLIT) for name, count in starts.items()},
+        lines_so_far=so_far("sum(size)", IN_SPLIT),
+        is_last=f"lead(true) OVER ({IN_SPLIT}) IS NULL",
+        line_in_split="first_place - min(first_place) OVER (PARTITION BY file, split) + 1",
     )
-    return splits, groups.where("fragment IS NOT NULL")
 
 
-def _rejoin(fragments: DataFrame, splits: DataFrame) -> DataFrame:
-    """Each ``record`` that the fragments make up, and whether its lines follow each other ``unbroken``."""
-    in_file, in_split = "OVER (PARTITION BY file ORDER BY split)", "OVER (PARTITION BY file, split ORDER BY fragment)"
-    offsets = derive(
-        splits,
-        lines_before=f"sum(split_lines) {in_file} - split_lines",
-        odd_before=f"sum(split_odd) {in_file} - split_odd",
+def _with_states(rows: DataFrame, window: str, **entries: str) -> DataFrame:
+    """For each named state on entering the window, append whether a field is open before each row.
+
+    By what it leaves ``open_if_outside`` and ``open_if_inside``, a row keeps the state, flips it or sets it. So the
+    state is what the last setting row left, or else that on entry, flipped by the flipping rows since.
+    """
+    flips = sum_before("int(open_if_outside AND NOT open_if_inside)", window)
+    last_set = before("last(IF(open_if_outside = open_if_inside, open_if_outside != flipped, NULL), true)", window)
+    traced = derive(derive(rows, flipped=f"{flips} % 2 = 1"), last_set=last_set)
+    return derive(traced, **{name: f"coalesce(last_set, {entry}) != flipped" for name, entry in entries.items()})
+
+
+def _left_open(in_field: str) -> str:
+    return f"IF({in_field}, open_if_inside, open_if_outside)"
+
+
+def _across_splits(followed: DataFrame) -> DataFrame:
+    """Settle how each split is entered, and with that each followed line's number and ``record_no`` in its file."""
+    ends = {f"open_if_{way}": _left_open(f"in_field_{way}") for way in _WAYS_IN}
+    splits = project(followed.where("is_last"), *SPLIT, "lines_so_far", "starts_outside", "starts_inside", **ends)
+    starts = "IF(entered_inside, starts_inside, starts_outside)"
+    entries = project(
+        _with_states(splits, IN_FILE, entered_inside="false"),
+        *SPLIT,
+        "entered_inside",
+        records_before=sum_before(starts, IN_FILE),
+        lines_before=sum_before("lines_so_far", IN_FILE),
     )
-    placed = derive(
-        fragments.join(offsets, ["file", "split"]),
-        place="lines_before + fragment - split_start",
-        odd_so_far=f"odd_before + sum(odd) {in_split} - odd",
+    return derive(
+        followed.join(F.broadcast(entries), SPLIT),
+        line="lines_before + line_in_split",
+        record_no=f"IF(text IS NULL, NULL, records_before + {starts})",
+        in_field="IF(entered_inside, in_field_inside, in_field_outside)",
     )
+
+
+def _group_into_records(placed: DataFrame) -> DataFrame:
+    """One row for each record with its ``lines``; the rows without a text only tell whether a header is missing."""
     return aggregate(
-        placed.where("odd_so_far % 2 = 1 OR text NOT IN ('', '\r')"),
-        ["file", "odd_so_far DIV 2 AS record_no"],
-        record="array_join(sort_array(collect_list(struct(place, text))).text, '\n')",
-        unbroken="max(place) - min(place) + 1 = count(*)",
+        placed,
+        ["file", "record_no"],
+        lines="sort_array(collect_list(struct(line, text, is_plain)) FILTER (WHERE text IS NOT NULL AND line > 1))",
+        never_closed=f"record_no IS NOT NULL AND max_by({_left_open('in_field')}, line)",
+        has_hole="bool_or(in_field AND closes) AND max(line) - min(line) >= count(*)",
+        lacks_header="bool_or(line = 1 AND NOT is_header)",
+        plain_lines="count_if(is_plain AND text IS NOT NULL)",
+        first_split="min(split)",
+        last_split_end="max(split_end)",
     )
+
+
+def _texts(records: DataFrame) -> DataFrame:
+    """``file``, ``line`` and ``text`` of each record. After a quote that is never closed, each line stands alone."""
+    alone = f"struct(own.line, regexp_replace(own.text, {_STRAY_OPENING}, {_OPENING_AS_TEXT}) AS text)"
+    joined = "struct(lines[0].line AS line, array_join(lines.text, '\n') AS text)"
+    parts = f"inline(IF(never_closed, transform(lines, own -> {alone}), array({joined})))"
+    return project(records.where("size(lines) > 0"), "file", parts).where("text NOT IN ('', '\r')")
+
+
+def _as_records(texts: DataFrame) -> DataFrame:
+    return derive(texts, record="trim(TRAILING '\r' FROM text)").drop("text")

@@ -5,10 +5,9 @@ from functools import partial
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from walletlens.domain import LEDGERS, Ledgers
-from walletlens.functions.frames import aggregate, derive, empty_frame
+from walletlens.functions.frames import aggregate, empty_frame
 from walletlens.session import spool, together
 from walletlens.sources import csv_files, json_feeds, markdown
 from walletlens.sources.files import Location
@@ -20,7 +19,7 @@ type Source = str | PathLike | Sequence[str | PathLike]
 _DOCUMENT_READERS = {"analyst_notes": markdown.read_notes}
 
 # Hand-kept records and calendar lines need not be numbered: their order in the file then tells which came later.
-_FILE_ORDER = "monotonically_increasing_id()"
+_NUMBERED_BY = {"fiscal_fallback": "line_no", "figure_records": "record_no"}
 
 
 class MissingInputError(FileNotFoundError):
@@ -60,6 +59,13 @@ class Inputs:
         _, file_format = self._locate(name)
         return self[name] if file_format == "parquet" else spool(self[name])
 
+    def with_positions(self, name: str) -> DataFrame:
+        """A CSV input after the ``source_file`` and ``source_line`` of each row."""
+        path, file_format = self._locate(name)
+        if file_format != "csv":
+            raise MissingInputError(f"{path} has no lines to point to; deliver {name} as CSV")
+        return csv_files.read_csv_with_positions(self.spark, path, SCHEMAS[name])
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet or CSV files that land in an input's folder."""
         path, file_format = self._locate(name)
@@ -120,21 +126,19 @@ class Inputs:
         return self.spark.read.schema(ddl(schema)).parquet(path)
 
     def _read_csv(self, name: str, path: str) -> DataFrame:
-        schema = dict(SCHEMAS[name])
-        if name != "fiscal_fallback":
-            return csv_files.read_csv(self.spark, path, schema)
-        numbering = {"line_no": schema.pop("line_no")}
-        lines = csv_files.read_csv(self.spark, path, schema, optional=numbering)
-        return lines if "line_no" in lines.columns else derive(lines, line_no=_FILE_ORDER)
+        if name not in _NUMBERED_BY:
+            return csv_files.read_csv(self.spark, path, SCHEMAS[name])
+        typed = {column: kind for column, kind in SCHEMAS[name].items() if column != _NUMBERED_BY[name]}
+        return csv_files.read_csv_in_order(self.spark, path, typed, _NUMBERED_BY[name])
 
     def _read_json(self, name: str, path: str) -> DataFrame:
         if name == "fx_rates":
             return json_feeds.read_fx_rates(self.spark, path)
         if name == "current_figures":
             return json_feeds.read_keyed_figures(self.spark, path)
+        if name in _NUMBERED_BY:
+            return json_feeds.read_json_in_order(self.spark, path, SCHEMAS[name], _NUMBERED_BY[name])
         records = json_feeds.read_json_records(self.spark, path, SCHEMAS[name])
-        if name == "figure_records":
-            return records.withColumn("record_no", F.expr(f"coalesce(record_no, {_FILE_ORDER})"))
         if name == "current_extracts" and self._find("current_figures"):
             return records.drop("figures").join(self["current_figures"], "folder", "left")
         return records

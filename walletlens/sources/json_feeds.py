@@ -1,9 +1,12 @@
-"""The multi-line JSON feeds of published figures and exchange rates. Each path is a file or a folder of files."""
+"""The JSON feeds of published figures and exchange rates. Each path is a file or a folder of files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import first_per_group, project
 from walletlens.functions.sql import quote
+from walletlens.operators.ordering import number_rows
+from walletlens.session import materialize_measured
+from walletlens.sources.json_entries import array_elements, object_members
 from walletlens.sources.schemas import KEYED_FIGURES, Schema, ddl
 
 METADATA_KEY = "_meta"
@@ -11,24 +14,38 @@ METADATA_KEY = "_meta"
 
 def read_json_records(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """One row per object of the files' arrays. A field that an object leaves out is null."""
-    return spark.read.schema(ddl(schema)).json(path, multiLine=True, mode="FAILFAST")
+    return _placed_records(spark, path, schema).select(*schema)
+
+
+def read_json_in_order(spark: SparkSession, path: str, schema: Schema, number: str) -> DataFrame:
+    """The same rows; one without the field ``number`` gets its place from 1 over the files in name order."""
+    placed = _placed_records(spark, path, schema)
+    records, findings = materialize_measured(placed, unnumbered=f"count_if({number} IS NULL)")
+    if not findings["unnumbered"]:
+        return records.select(*schema)
+    fields = (f"coalesce({name}, _number) AS {name}" if name == number else name for name in schema)
+    return project(number_rows(records, ["_entry", "_element"], "_number"), *fields)
 
 
 def read_keyed_figures(spark: SparkSession, path: str) -> DataFrame:
     """``folder`` and its ``figures`` struct for every key of objects keyed by company, the metadata key aside."""
-    entries = spark.read.text(path, wholetext=True).selectExpr(
-        f"explode({_parse('value', 'map<string, string>')}) AS (folder, entry)"
-    )
-    companies = entries.where(f"folder != {quote(METADATA_KEY)}")
+    members = f"explode({_parse('json', 'map<string, string>')}) AS (folder, entry)"
+    companies = project(object_members(spark, path), members).where(f"folder != {quote(METADATA_KEY)}")
     return project(companies, "folder", figures=_parse("entry", ddl(KEYED_FIGURES)))
 
 
 def read_fx_rates(spark: SparkSession, path: str) -> DataFrame:
     """One row per currency of the nested ``rates_to_zar`` map. Of several files, the latest quote counts."""
-    quotes = read_json_records(spark, path, {"date": "date", "rates_to_zar": "map<string, double>"})
+    reader = spark.read.schema("date date, rates_to_zar map<string, double>")
+    quotes = reader.json(path, multiLine=True, mode="FAILFAST")
     rates = quotes.selectExpr("explode(rates_to_zar) AS (currency, rate_to_zar)", "date AS rate_date")
     return first_per_group(rates, ["currency"], "rate_date DESC, rate_to_zar")
 
 
+def _placed_records(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    elements = f"posexplode({_parse('json', f'array<struct<{ddl(schema)}>>')}) AS (_element, record)"
+    return project(array_elements(spark, path), "position AS _entry", elements).select("_entry", "_element", "record.*")
+
+
 def _parse(text: str, schema: str) -> str:
     return f"from_json({text}, {quote(schema)}, map('mode', 'FAILFAST'))"
