@@ -62,6 +62,7 @@ def awkward_corpus():
         *([*words(dice, 10), dice.choice("ab"), *notice, dice.choice("ab"), *words(dice, 10)] for _ in range(60)),
         *(original, changed, edited(dice, changed, 5), original, original[:19], original[7:27], notice * 3),
         *(dice.choices("ab", k=900) for _ in range(4)),
+        *([*period * times] for times in (7, 10, 200) for period in ("xy", "yx", "pqr", "rpq")),
         [word.upper() for word in original],
     ]
     return [*ODD_TEXTS, *(dice.choice([" ", "\n", " \t"]).join(text) for text in texts), "\xa0".join(original)]

@@ -13,9 +13,9 @@ The automata of the shards in most demand are broadcast, up to a fixed size, so
 lies. Every other shard travels to its texts in tiles of bounded size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, repeat
+from itertools import batched, chain, groupby, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -164,8 +164,8 @@ def _automaton(texts: Iterable[bytes]) -> SuffixAutomaton:
 
 def _cut_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The words of each stretch of consecutive windows that have the same shard and the same role in it."""
-    owners = passages["uses"].value_parent_indices().to_numpy()
-    firsts, sizes, shards, roles = (part.to_numpy(zero_copy_only=False) for part in passages["uses"].flatten().flatten())
+    owners, uses = passages["uses"].value_parent_indices().to_numpy(), passages["uses"].flatten()
+    firsts, sizes, shards, roles = (field.to_numpy(zero_copy_only=False) for field in uses.flatten())
     opens = np.ones(len(owners), bool)
     opens[1:] = firsts[1:] != (firsts + sizes)[:-1]
     for key in (owners, shards, roles):
@@ -182,28 +182,42 @@ def _cut_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _verdicts(stretches: pa.RecordBatch, automata: Iterable[SuffixAutomaton], window: int) -> pa.RecordBatch:
-    """Cut each stretch into the maximal spans whose windows its automaton all accepts, or all rejects."""
+    """The maximal spans of each stretch that accepted windows cover, and those that rejected ones cover.
+
+    Accepted windows between two overlapping rejected ones go on with them. That is harmless, and keeps periodic text,
+    in which the two kinds may alternate, in one piece.
+    """
     verdicts = []
     columns = (stretches[name].to_pylist() for name in [*_PASSAGE, "text"])
     for automaton, doc_id, variant, start, text in zip(automata, *columns):
-        words, first = text.split(), 0
+        words, first, accepted, rejected = text.split(), 0, [], []
         for is_repeat, windows in groupby(automaton.matching_statistics(words)[window - 1 :], key=window.__le__):
-            end = first + len(list(windows)) + window - 1
-            undecided = None if is_repeat else b" ".join(words[first:end])
-            verdicts.append((doc_id, variant, start + first, start + end, undecided))
-            first = end - window + 1
+            following = first + len(list(windows))
+            (accepted if is_repeat else rejected).append((first, following - 1 + window))
+            first = following
+        for spans in (accepted, rejected):
+            for first, end in _merged(spans):
+                undecided = b" ".join(words[first:end]) if spans is rejected else None
+                verdicts.append((doc_id, variant, start + first, start + end, undecided))
     return pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
 
 
 def _without_spans(documents: pa.RecordBatch) -> pa.RecordBatch:
     results = []
     for doc_id, spans, text in zip(*(column.to_pylist() for column in documents.columns)):
-        words, kept, removed, reached = text.split(), [], [], 0
-        for start, end in sorted(spans or ()):
-            kept += words[reached:start]
-            opening = removed.pop()[0] if removed and start <= reached else start
-            reached = max(reached, end)
-            removed.append((opening, reached))
-        kept += words[reached:]
+        words, removed = text.split(), _merged(spans or ())
+        edges = [0, *chain.from_iterable(removed), len(words)]
+        kept = list(chain.from_iterable(words[start:end] for start, end in batched(edges, 2)))
         results.append((doc_id, len(words), len(words) - len(kept), removed, b" ".join(kept)))
     return pa.RecordBatch.from_struct_array(pa.array(results, _RESULT))
+
+
+def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """The spans in order, with those that touch or overlap made one."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
