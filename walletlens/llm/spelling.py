@@ -59,9 +59,9 @@ def spelling_variants(uses: DataFrame, min_length: int = 6, min_count: int = 5,
     """
     if dominance <= 1:
         raise ValueError("a form must be commoner than its variant, so dominance must exceed 1")
-    spelled = project(uses, word="make_valid_utf8(word)")
-    counted = aggregate(spelled.where(f"length(word) >= {min_length}"), ["word"], n="count(*)")
-    vocabulary = spool(counted.where(f"n >= {min_count}"))
+    counted = aggregate(uses, ["make_valid_utf8(word) AS word"], n="count(*)")
+    # As one condition on the count, the length is measured once for each word rather than for each use.
+    vocabulary = spool(counted.where(f"IF(n >= {min_count}, length(word), NULL) >= {min_length}"))
 
     sides = [
         {"word": "word", "rival": struct(rarity="-other_n", word="other")},
