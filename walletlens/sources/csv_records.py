@@ -49,6 +49,7 @@ _STRAY_OPENING = quote(rf'\A({_WHOLE_FIELDS})"(?={_QUOTED_TEXT}\z)([^,\r]*+)')
 _OPENING_AS_TEXT = quote('$1"""$2"')
 
 _WAYS_IN = ("outside", "inside")
+_IS_ONE_PLAIN_LINE = "(size(lines) = 1 AND plain_lines = 1 AND NOT never_closed)"
 
 
 def split_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
@@ -67,13 +68,13 @@ def split_records(spark: SparkSession, path: str, header: str, fields: int) -> D
         marked = stack([derive(inside, is_followed="true"), derive(outside, is_followed=must_follow)])
         records, findings = _follow(path, marked)
 
-    plain = lines.where("is_plain").select("text")
-    if findings["plain_lines"]:
-        # Another scan may cut the files elsewhere, so the followed lines are told by their text, not by their place.
-        followed = project(records, "inline(lines)").where("is_plain").select("text")
-        suspects = prefilter(plain, followed, "text")
-        plain = stack([prefilter(plain, followed, "text", how="anti"), suspects.exceptAll(followed)])
-    return _as_records(stack([plain, _texts(records).select("text")]))
+    plain, others = lines.where("is_plain").select("text"), records.where(f"NOT {_IS_ONE_PLAIN_LINE}")
+    if findings["absorbed_lines"]:
+        # Another scan may cut the files elsewhere, so the absorbed lines are told by their text, not by their place.
+        absorbed = project(others, "inline(lines)").where("is_plain").select("text")
+        suspects = prefilter(plain, absorbed, "text")
+        plain = stack([prefilter(plain, absorbed, "text", how="anti"), suspects.exceptAll(absorbed)])
+    return _as_records(stack([plain, _texts(others).select("text")]))
 
 
 def numbered_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
@@ -97,7 +98,7 @@ def _follow(path: str, lines: DataFrame) -> tuple[DataFrame, dict]:
         _group_into_records(_across_splits(materialize(_within_splits(lines)))),
         other_header="min(IF(lacks_header, file, NULL))",
         with_holes="count_if(has_hole)",
-        plain_lines="sum(plain_lines)",
+        absorbed_lines=f"sum(IF({_IS_ONE_PLAIN_LINE}, 0, plain_lines))",
         never_closed="count_if(never_closed)",
     )
     if findings["other_header"]:
