@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.builders import RATES, deliver, frame, record, table, text_of, values
 from tests.comparison import connect
 from walletlens.operators import anomalies, briefings, financials, wallet
-from walletlens.operators.ordering import exact_quantile, number_rows
+from walletlens.operators.ordering import number_rows
+from walletlens.operators.quantiles import exact_quantiles
 from walletlens.plans import benchmark, notes
 from walletlens.plans import financials as financial_jobs
 from walletlens.plans.sql import load_statement
@@ -102,8 +103,20 @@ def test_ranks_and_quantiles_across_partitions(spark, many_partitions):
     assert numbered.rdd.getNumPartitions() > 1
     assert values(numbered, "place", "id") == list(enumerate([*by_amount, 500], start=1))
     for fraction in (0, 0.5, 0.9, 1):
-        assert exact_quantile(rows, "amount", fraction, ["id"]) == pytest.approx(np.quantile(amounts, fraction))
-    assert exact_quantile(rows.where("amount IS NULL"), "amount", 0.5, ["id"]) is None
+        assert exact_quantiles(rows, ["amount"], fraction) == pytest.approx([np.quantile(amounts, fraction)])
+    assert exact_quantiles(rows.where("amount IS NULL"), ["amount"], 0.5) == [None]
+
+
+@pytest.mark.parametrize("fraction", [0.25, 0.5])
+def test_quantiles_by_counting_are_exact_for_any_spread_of_values(spark, fraction):
+    dice = np.random.default_rng(4)
+    columns = {
+        "vast": dice.choice([-1, 0, 1], 4001) * 10.0 ** dice.uniform(-300, 300, 4001),
+        "adjoining": np.append(1 + dice.permutation(3998) * 2.0**-52, [1.00000001, 1.0001, 1.01]),
+        "tied": dice.choice([1.0, 2.0, 500.0, 501.0], 4001),
+    }
+    rows = frame(spark, "vast double, adjoining double, tied double", [*zip(*columns.values()), [np.nan] * 3])
+    assert exact_quantiles(rows, list(columns), fraction) == [np.quantile(own, fraction) for own in columns.values()]
 
 
 def test_the_ranking_export_is_in_rank_order(spark, small_tables, tmp_path, many_partitions):

@@ -8,7 +8,7 @@ from walletlens.functions.frames import aggregate, aggregate_with_total, derive,
 from walletlens.functions.numbers import percent
 from walletlens.functions.sql import array, case, number, quote
 from walletlens.functions.text import format_fixed, format_rand, format_share, sentence
-from walletlens.operators.ordering import exact_quantile
+from walletlens.operators.quantiles import exact_quantiles
 from walletlens.operators.profiling import QUANTILE_ACCURACY
 from walletlens.operators.wallet import TIERS, pillar_columns
 
@@ -33,6 +33,7 @@ RULE_ORDER = f"array_position({array(map(quote, RULES))}, rule)"
 
 # The columns that identify a finding under its client's name.
 FINDING_SCHEMA = {"entity_name": "string", "rule": "string", "pillar": "string"}
+DETAILED_FINDING_SCHEMA = {**FINDING_SCHEMA, **dict.fromkeys((*CLIENT_KEY, "detail"), "string"), "z_score": "double"}
 
 
 def _finding(
@@ -85,7 +86,7 @@ def detect_anomalies(
     model: DataFrame, scale_quantile: float = SCALE_QUANTILE, deviations: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
     """One row per client, pillar and rule that fires. The model is read several times, so pass a stored one."""
-    large_gap = number(exact_quantile(model, "total_gap_zar_m", scale_quantile, CLIENT_KEY))
+    large_gap = number(*exact_quantiles(model, ["total_gap_zar_m"], scale_quantile))
     rules = [rule for pillar in PILLARS for rule in _pillar_rules(pillar)] + _blended_rules(large_gap, deviations)
     findings = unfold(with_peer_scores(model), [*CLIENT_KEY, *_PEERS], rules).where("rule IS NOT NULL")
     figures = {

@@ -1,6 +1,5 @@
-"""Ranks and exact quantiles over a whole table, without sending it through one task."""
+"""Ranks over a whole table, without sending it through one task."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,21 +22,6 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return project(placed, *rows.columns, f"_number - _first + 1 AS {name}", "group_size")
 
 
-def exact_quantile(rows: DataFrame, column: str, fraction: float, row_key: Sequence[str]) -> float | None:
-    """The linearly interpolated quantile of the column's non-null values, or ``None`` if there are none.
-
-    ``row_key`` tells rows apart, so that a very common value is still sorted by many tasks.
-    """
-    order = [column, *row_key]
-    numbered, count = _numbered(project(rows, *order).dropna(subset=[column]), order, "_number")
-    if count == 0:
-        return None
-    position = fraction * (count - 1)
-    around = numbered.where(f"_number - 1 IN ({math.floor(position)}, {math.ceil(position)})")
-    values = [float(row[0]) for row in around.selectExpr(column).collect()]
-    return min(values) + (max(values) - min(values)) * (position - math.floor(position))
-
-
 def _numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """The numbered rows and their count.
 

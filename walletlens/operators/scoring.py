@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.domain import COMPANY_YEAR, TARGETS, Target
+from walletlens.domain import TARGETS, Target
 from walletlens.functions.frames import derive, first_per_group, project, unfold
 from walletlens.functions.sql import number, quote
-from walletlens.operators.ordering import exact_quantile
+from walletlens.operators.quantiles import exact_quantiles
 from walletlens.operators.training import FEATURES, feature_formulas
-from walletlens.session import together
 
 
 def latest_features(gold: DataFrame) -> DataFrame:
@@ -34,11 +33,7 @@ def prospect_activity(prospects: DataFrame, cross_border_gold: DataFrame) -> Dat
 
     A prospect that gives cross-border inflows but no payment or country count is taken to be a median client there.
     """
-    payments, countries = together(
-        prospects.sparkSession,
-        lambda: exact_quantile(cross_border_gold, "txn_count", 0.5, COMPANY_YEAR),
-        lambda: exact_quantile(cross_border_gold, "n_countries", 0.5, COMPANY_YEAR),
-    )
+    payments, countries = exact_quantiles(cross_border_gold, ["txn_count", "n_countries"], 0.5)
     return project(
         prospects,
         "prospect_id",
