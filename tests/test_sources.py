@@ -4,6 +4,7 @@ import csv
 import json
 import logging
 import random
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from walletlens.sources.csv_files import read_csv
 from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, MissingInputError
 from walletlens.sources.schemas import MissingColumnsError
-from walletlens.sources.store import Store
+from walletlens.sources.store import Store, in_subfolders
 from walletlens.streaming.runner import append_batch
 
 AWKWARD_TEXTS = [None, "", " padded ", "NULL", 'a "quote", a comma', "C:\\path\\", "a\nb", "a\r\nb", "a\rb", "付款", "#1"]
@@ -163,6 +164,49 @@ def test_a_batch_is_appended_once_and_without_probing_earlier_ones(spark, store,
         store.append("numbers", spark.range(2), "../elsewhere")
 
 
+def test_appends_are_compacted_and_a_replayed_batch_is_still_skipped(spark, store, monkeypatch, tmp_path_factory):
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 3)
+    for batch_id in range(14):
+        append_batch(store, "numbers", spark.range(batch_id, batch_id + (batch_id != 4), numPartitions=1), batch_id)
+    assert [version.tier for version in store.versions("numbers")] == [2, 1, 0, 0]
+
+    # What a retention policy would leave.
+    kept, expired = tmp_path_factory.mktemp("kept"), [Path(path).name for path in store.superseded("numbers")]
+    shutil.copytree(store.folder, kept, ignore=shutil.ignore_patterns(*expired), dirs_exist_ok=True)
+    for reader in (store, Store(spark, kept)):
+        for batch_id in (0, 4, 10, 13):
+            append_batch(reader, "numbers", spark.range(1), batch_id)
+        assert values(reader.read("numbers")) == [(n,) for n in range(14) if n != 4]
+        assert values(reader.read("numbers", "batch-7")) == [(7,)]
+    assert len(list((kept / "numbers").iterdir())) == 4
+
+    store.replace("numbers", spark.range(1))
+    assert not store.has("numbers", "batch-7")
+
+
+def test_a_stopped_compaction_loses_nothing_and_subfolders_survive_the_next(spark, store, monkeypatch):
+    def append(number):
+        rows = spark.range(2).selectExpr(f"{number} AS number", "id AS month")
+        store.append("numbers", rows, f"delivery-{number}", by="month")
+
+    def write_no_merge(own, table, rows, kind, *arguments, **options):
+        failing = rows.where("raise_error('stopped') IS NULL") if kind == "merged" else rows
+        return write(own, table, failing, kind, *arguments, **options)
+
+    monkeypatch.setattr(store_module, "MERGE_WIDTH", 2)
+    write = Store._write
+    append(1)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Store, "_write", write_no_merge)
+        append(2)
+    assert values(store.read("numbers"), "number") == [1, 1, 2, 2]
+    for number in (3, 4, 1):
+        append(number)
+    assert [version.tier for version in store.versions("numbers")] == [1, 0]
+    assert values(store.read("numbers").where(in_subfolders("month", ["1"]))) == [(1,), (1,), (2,), (3,), (4,)]
+    assert values(store.read("numbers", "delivery-1"), "number") == [1] * 4
+
+
 def test_upserts_keep_the_last_row_per_key_through_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "COMPACT_AFTER", 2)
     for rows in ([(None, 1), ("a", 1)], [("a", 2), ("b", 2)], [(None, 3)], [("b", 4)]):

@@ -1,6 +1,7 @@
 """File metadata through Hadoop, so that a path may be local, on HDFS or in an object store alike."""
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,16 @@ class Location:
         for place in reversed(range(len(entries))):
             yield entries[place].getPath().getName()
 
+    def write_text(self, text: str) -> None:
+        """Create this small file, which must not exist yet."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of this small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toString()

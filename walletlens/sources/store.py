@@ -3,19 +3,24 @@
 Every write goes to a new numbered folder inside its table, and counts only once Spark has put the ``_SUCCESS`` marker
 there. A job that stops midway therefore leaves the earlier table readable, and nothing is ever deleted or changed in
 place. A table is expected to have one writer at a time.
+
+Appended folders are compacted in tiers: whenever the newest ``MERGE_WIDTH`` are of one tier, a folder of the next tier
+takes their place. Both the folders that a read opens and the times that a row is rewritten thus grow only with the
+logarithm of the number of appends. A merged folder keeps the labels of its writes, and each row the label of its own.
 """
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import islice, takewhile
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from walletlens.functions.frames import derive, empty_frame, first_per_group, named
-from walletlens.functions.sql import one_of
+from walletlens.functions.frames import derive, empty_frame, first_per_group, named, prefilter, project
+from walletlens.functions.sql import one_of, quote
 from walletlens.session import scratch_folder
 from walletlens.sources import csv_files
 from walletlens.sources.files import Location
@@ -27,18 +32,34 @@ log = logging.getLogger(__name__)
 # An upserted table is rewritten whole after this many writes, so that reading it stays cheap.
 COMPACT_AFTER = 20
 
+MERGE_WIDTH = 8
+
 # Named aggregates that are taken while rows are written, without a further pass, and logged.
 type Counts = Mapping[str, str] | None
 
-_VERSION_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>full|added)(?:-(?P<label>[\w-]+))?")
+_VERSION_NAME = re.compile(
+    r"(?P<number>[0-9]{8})-"
+    r"(?:(?P<kind>full|added)(?:-(?P<label>[\w-]+))?|merged-from-(?P<first>[0-9]{8})-tier-(?P<tier>[0-9]+))"
+)
+_LABEL_OF_FILE = quote(r"/[0-9]{8}-added-([\w-]+)/(?:[^/]*=[^/]*/)?[^/]*$")
+
+# Inside a write's folder, and hidden from the readers of its rows.
+_MERGED_LABELS = "_labels"
+_SOURCE_ROWS = "_source/rows"
 
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write to a table, and the label that its job gave it."""
+    """One finished write to a table and the label that its job gave it, or a merged folder of a ``tier`` above 0.
+
+    It stands for all writes from the number ``first`` up to its own.
+    """
 
     path: str
     label: str | None
+    is_full: bool
+    first: str
+    tier: int
 
 
 class Store:
@@ -51,47 +72,86 @@ class Store:
 
     def versions(self, table: str) -> list[Version]:
         """What the table now consists of: its last full write and the rows added since, oldest first."""
-        current = []
-        for name in self._finished(table, "*"):
-            current.append(Version(f"{self.folder}/{table}/{name[0]}", name["label"]))
-            if name["kind"] == "full":
-                break
+        current, location = [], Location(self.spark, f"{self.folder}/{table}")
+        for name in self._names(table, "*"):
+            is_merged_away = current and name["number"] >= current[-1].first
+            if not is_merged_away and location.has(f"{name[0]}/_SUCCESS"):
+                path, first = f"{self.folder}/{table}/{name[0]}", name["first"] or name["number"]
+                current.append(Version(path, name["label"], name["kind"] == "full", first, int(name["tier"] or 0)))
+                if current[-1].is_full:
+                    break
         return current[::-1]
 
     def superseded(self, table: str) -> list[str]:
-        """The folders from before the table's last full write, which a retention policy may expire."""
-        start = self._start(table)
-        return sorted(f"{self.folder}/{table}/{name[0]}" for name in self._names(table, "*") if name["number"] < start)
+        """The folders that later writes have replaced or merged, which a retention policy may expire."""
+        current = [version.path for version in self.versions(table)]
+        folders = (f"{self.folder}/{table}/{name[0]}" for name in self._names(table, "*"))
+        return sorted(folder for folder in folders if current and folder < current[-1] and folder not in current)
+
+    def labels(self, table: str) -> set[str | None]:
+        """The labels of all writes that the table now holds, merged or not."""
+        return {label for version in self.versions(table) for label in self._labels(version)}
 
     def has(self, table: str, label: str | None = None) -> bool:
-        """Whether the table exists and, if a label is given, holds a write with that label. No other one is probed."""
+        """Whether the table exists and, if a label is given, holds a write with that label."""
         latest = next(self._finished(table, f"*-{{full,added}}-{_checked(label)}" if label else "*"), None)
-        return latest is not None and latest["number"] >= self._start(table)
+        if latest is not None and latest["number"] >= self.last_full_write(table):
+            return True
+        return label is not None and any(self._names(table, "*-merged-*")) and label in self.labels(table)
+
+    def last_full_write(self, table: str) -> str:
+        """The number of the write before which nothing counts; empty if the table was never written whole."""
+        return next((name["number"] for name in self._finished(table, "????????-full*")), "")
 
     def read(self, table: str, label: str | None = None) -> DataFrame:
         """All rows of the table, or only those of the writes with this label."""
-        return self._scan(table, [version.path for version in self.versions(table) if label in (None, version.label)])
+        holding = [version for version in self.versions(table) if label is None or label in self._labels(version)]
+        if label is None or not any(version.tier for version in holding):
+            return self._scan(table, [version.path for version in holding])
+        return self._with_labels(table, holding).where(f"_label IS NULL OR _label = {quote(label)}").drop("_label")
+
+    def read_with_source(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """A table from ``replace_derived`` and the very rows that it was derived from."""
+        paths = [version.path for version in self.versions(table)]
+        return self._scan(table, paths), self.spark.read.parquet(f"{paths[0]}/{_SOURCE_ROWS}")
 
     def read_or_empty(self, table: str, schema: Schema) -> DataFrame:
         """The schema's columns of a table that counts as empty while it does not exist."""
         return self.read(table).selectExpr(*schema) if self.has(table) else empty_frame(self.spark, schema)
 
-    def read_latest(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """The rows of an upserted table: for each key, the one written last."""
+    def read_latest(self, table: str, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """The rows of an upserted table: for each key, the one written last.
+
+        With ``among``, a frame of some key columns, only the rows with those values are returned or shuffled.
+        """
         paths = [version.path for version in self.versions(table)]
         rows = self._scan(table, paths)
-        if len(paths) == 1:
-            return rows
-        numbered = derive(rows, _version="left(substring_index(_metadata.file_path, '/', -2), 8)")
-        return first_per_group(numbered, keys, "_version DESC").drop("_version")
+        if len(paths) > 1:
+            rows = derive(rows, _version="left(substring_index(_metadata.file_path, '/', -2), 8)")
+        if among is not None:
+            rows = prefilter(rows, among, ", ".join(among.columns)).join(among, among.columns, "semi")
+        return first_per_group(rows, keys, "_version DESC").drop("_version") if len(paths) > 1 else rows
 
     def replace(self, table: str, rows: DataFrame, label: str | None = None, counts: Counts = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         return self._scan(table, [self._write(table, rows, "full", label, counts)])
 
+    def replace_derived(
+        self, table: str, source: DataFrame, derivation: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> DataFrame:
+        """Store ``source`` and make what is derived from it the whole table. One marker commits both, or neither."""
+        path = self._next_path(table, "full", label)
+        source.write.parquet(f"{path}/{_SOURCE_ROWS}")
+        stored = self.spark.read.schema(source.schema).parquet(f"{path}/{_SOURCE_ROWS}")
+        return self._scan(table, [self._write(table, derivation(stored), "full", begun=path)])
+
     def append(self, table: str, rows: DataFrame, label: str, counts: Counts = None, by: str | None = None) -> None:
         """Add ``rows``. A column ``by`` is not stored, but names subfolders that ``in_subfolders`` can pick."""
         self._write(table, rows, "added", label, counts, partitionBy=by)
+        # Most appends can tell from the names alone, without probing any folder, that nothing is due.
+        is_due = [name["kind"] for name in islice(self._names(table, "*"), MERGE_WIDTH)].count("added") == MERGE_WIDTH
+        while is_due and len(newest := self._newest_tier(table)) >= MERGE_WIDTH:
+            self._merge(table, newest, by)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Insert or replace rows by key, writing only these rows. Read the table with ``read_latest``."""
@@ -120,20 +180,52 @@ class Store:
         location = Location(self.spark, f"{self.folder}/{table}")
         return (name for name in self._names(table, pattern) if location.has(f"{name[0]}/_SUCCESS"))
 
-    def _start(self, table: str) -> str:
-        """The number of the last full write, before which nothing counts."""
-        return next((name["number"] for name in self._finished(table, "????????-full*")), "")
+    def _labels(self, version: Version) -> list[str | None]:
+        if version.tier:
+            return Location(self.spark, f"{version.path}/{_MERGED_LABELS}").read_text().split()
+        return [version.label]
 
-    def _write(
-        self, table: str, rows: DataFrame, kind: str, label: str | None = None, counts: Counts = None, **options: str
-    ) -> str:
+    def _newest_tier(self, table: str) -> list[Version]:
+        """The appended folders at the table's end that are of one tier, newest first."""
+        versions = self.versions(table)[::-1]
+        return list(takewhile(lambda version: not version.is_full and version.tier == versions[0].tier, versions))
+
+    def _with_labels(self, table: str, versions: Sequence[Version]) -> DataFrame:
+        """The rows of these versions with their ``_label``, which only merged folders store."""
+        schema = StructType([*self.read(table).schema, StructField("_label", StringType())])
+        return self.spark.read.schema(schema).parquet(*(version.path for version in versions), recursiveFileLookup=True)
+
+    def _merge(self, table: str, versions: Sequence[Version], by: str | None) -> None:
+        path = self._next_path(table, f"merged-from-{versions[-1].first}-tier-{versions[-1].tier + 1}")
+        labels = {label for version in versions for label in self._labels(version) if label}
+        Location(self.spark, f"{path}/{_MERGED_LABELS}").write_text("\n".join(sorted(labels)))
+
+        subfolders = {by: _subfolder(by)} if by else {}
+        own_label = f"coalesce(_label, regexp_extract(_metadata.file_path, {_LABEL_OF_FILE}))"
+        rows = project(self._with_labels(table, versions), "* EXCEPT (_label)", _label=own_label, **subfolders)
+        self._write(table, rows.hint("rebalance", *subfolders), "merged", begun=path, partitionBy=by)
+
+    def _next_path(self, table: str, kind: str, label: str | None = None) -> str:
         number = 1 + next((int(name["number"]) for name in self._names(table, "*")), 0)
-        path = f"{self.folder}/{table}/{number:08}-{kind}" + (f"-{_checked(label)}" if label else "")
+        return f"{self.folder}/{table}/{number:08}-{kind}" + (f"-{_checked(label)}" if label else "")
 
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        kind: str,
+        label: str | None = None,
+        counts: Counts = None,
+        begun: str | None = None,
+        **options: str,
+    ) -> str:
+        """Write and commit a new folder, or one that was ``begun`` with hidden files."""
+        path, mode = (begun, "append") if begun else (self._next_path(table, kind, label), "errorifexists")
         observation = Observation()
         writer = (rows.observe(observation, *named(**counts)) if counts else rows).write.format("parquet")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, **options)
-        self._schemas[table] = StructType([field for field in rows.schema if field.name != options.get("partitionBy")])
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path, mode=mode, **options)
+        hidden = ("_label", options.get("partitionBy"))
+        self._schemas[table] = StructType([field for field in rows.schema if field.name not in hidden])
         log.info("wrote %s", path)
         if counts:
             log.info("%s: %s", table, ", ".join(f"{count}={value}" for count, value in observation.get.items()))
@@ -145,12 +237,16 @@ class Store:
         reader = self.spark.read
         if table in self._schemas:
             reader = reader.schema(self._schemas[table])
-        return reader.parquet(*paths, recursiveFileLookup=True)
+        return reader.parquet(*paths, recursiveFileLookup=True).drop("_label")
 
 
 def in_subfolders(by: str, names: Iterable[str]) -> str:
     """A condition on a stored table by which Spark does not even open the files in its other ``by`` subfolders."""
-    return one_of(f"regexp_extract(_metadata.file_path, '/{by}=([^/]*)/[^/]*$')", ["", *names])
+    return one_of(_subfolder(by), ["", *names])
+
+
+def _subfolder(by: str) -> str:
+    return f"regexp_extract(_metadata.file_path, '/{by}=([^/]*)/[^/]*$')"
 
 
 def _checked(label: str) -> str:
