@@ -9,9 +9,11 @@ import pytest
 
 from tests.builders import deliver, frame, instrument, payment, record, table, transfer, values
 from walletlens.operators.cleaning import to_silver
+from walletlens.operators.fiscal import assign_fiscal_year
 from walletlens.plans import layers
 from walletlens.plans.incremental import apply_ledger_delivery
 from walletlens.plans.models import publish_fitted_models
+from walletlens.session import materialize
 from walletlens.sources import csv_files
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
@@ -134,6 +136,20 @@ def test_gold_counts_countries_exactly_and_takes_late_rows(replay):
     assert values(gold) == [("Acme", 2025, 10.0, 0.0, 1, 1), ("Acme", 2026, 21.0, 0.0, 3, 2)]
 
 
+def test_one_clients_streamed_day_meets_its_window_as_one_row(spark, tmp_path, monkeypatch):
+    met = []
+
+    def counting(rows, windows):
+        met.append(rows := materialize(rows))
+        return assign_fiscal_year(rows, windows)
+
+    monkeypatch.setattr("walletlens.operators.gold.assign_fiscal_year", counting)
+    day = [transfer(transaction_id=f"X{n}") for n in range(5000)]
+    source = deliver(tmp_path / "in", cross_border_ledger=day, **CALENDAR)
+    assert values(ledgers.stream_gold_features(spark, source, str(tmp_path / "out")), "txn_count") == [5000]
+    assert [rows.count() for rows in met] == [1]
+
+
 def test_quality_counts_repeats_across_batches(replay):
     rows = [payment(), payment(date=None)]
     first = {"transactional_ledger": rows, "trade_ledger": [], "cross_border_ledger": []}

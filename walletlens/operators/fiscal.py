@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGER_SPAN, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, salted_join, stack
+from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack
 from walletlens.functions.numbers import money_sum
 from walletlens.functions.text import matches
 from walletlens.operators.cleaning import stack_ledgers
@@ -56,17 +56,15 @@ def clip_windows(windows: DataFrame, span: Period = LEDGER_SPAN) -> DataFrame:
 
 
 def assign_fiscal_year(rows: DataFrame, windows: DataFrame) -> DataFrame:
-    """Append ``fiscal_year``: a row, batch or streaming, comes out once for each window of its name that holds it.
+    """Append ``fiscal_year``: a row comes out once for each window of its name that holds it.
 
     The join is on name and a slice of time. The slice acts as a salt that spreads a very large client over many tasks,
-    and a row meets only the windows that touch its slice. Batch callers pass daily totals; the single rows of a stream
-    are salted further, as a batch of them may all be of one day.
+    and a row meets only the windows that touch its slice. Callers pass daily totals, as one day cannot be spread.
     """
     days = _slice_days(rows.sparkSession)
     touched = f"explode(sequence(unix_date(window_start) div {days}, unix_date(window_end) div {days}))"
     slices = project(windows.where("window_start <= window_end"), *COMPANY_YEAR, *_BOUNDS, slice_no=touched)
-    sliced, keys = derive(rows, slice_no=f"unix_date(date) div {days}"), ["entity_name", "slice_no"]
-    candidates = salted_join(sliced, slices, keys, spread_by="*") if rows.isStreaming else sliced.join(slices, keys)
+    candidates = derive(rows, slice_no=f"unix_date(date) div {days}").join(slices, ["entity_name", "slice_no"])
     return candidates.where("date >= window_start AND date <= window_end").drop("slice_no", *_BOUNDS)
 
 

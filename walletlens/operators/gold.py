@@ -4,6 +4,8 @@ Operators pass gold around as one frame with a row per ``pillar``, ``entity_name
 measures of the other pillars are null. ``ledger_gold`` cuts out the table of one ledger.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from walletlens.domain import COMPANY_YEAR, CROSS_BORDER, TRADE, TRANSACTIONAL, Ledger, Ledgers
@@ -46,12 +48,8 @@ MOVEMENT_SUMS = {
 }
 
 
-def movements(silver: Ledgers, windows: DataFrame, *keep: str) -> DataFrame:
-    """What the silver rows add to their fiscal years, in the same few columns for all ledgers and those to ``keep``.
-
-    They are summed per day before they meet the windows, which shrinks the largest client to a few rows a day. Only a
-    stream, which can aggregate just once, keeps its single rows.
-    """
+def row_movements(silver: Ledgers, *keep: str) -> DataFrame:
+    """What each silver row moves, in the same few columns for all ledgers and those to ``keep``."""
 
     def movement(ledger: Ledger, rows: DataFrame) -> DataFrame:
         incoming, outgoing = _FLOWS[ledger]
@@ -67,10 +65,18 @@ def movements(silver: Ledgers, windows: DataFrame, *keep: str) -> DataFrame:
             country=f"if({incoming}, counterparty_country, NULL)" if ledger is CROSS_BORDER else "string(NULL)",
         )
 
-    rows = stack(movement(ledger, rows) for ledger, rows in silver.items())
-    if not rows.isStreaming:
-        rows = aggregate(rows, ["entity_name", "date", "pillar", "country", *keep], **MOVEMENT_SUMS)
-    return assign_fiscal_year(rows, windows)
+    return stack(movement(ledger, rows) for ledger, rows in silver.items())
+
+
+def by_fiscal_year(moved: DataFrame, windows: DataFrame, *keep: str) -> DataFrame:
+    """Sum the movements per day, which shrinks the largest client to a few rows a day, and only then find the years."""
+    days = aggregate(moved, ["entity_name", "date", "pillar", "country", *keep], **MOVEMENT_SUMS)
+    return assign_fiscal_year(days, windows)
+
+
+def movements(silver: Ledgers, windows: DataFrame, *keep: str) -> DataFrame:
+    """What the silver rows add to their fiscal years, per day and the columns to ``keep``."""
+    return by_fiscal_year(row_movements(silver, *keep), windows, *keep)
 
 
 def contributions(silver: Ledgers, windows: DataFrame) -> DataFrame:
@@ -80,9 +86,7 @@ def contributions(silver: Ledgers, windows: DataFrame) -> DataFrame:
 
 def total_movements(moved: DataFrame, **extra: str) -> DataFrame:
     """Add movements up into gold rows, with the ``extra`` aggregates beside the measures."""
-    # A stream cannot count distinct values, so its state keeps each client-year's set of countries.
-    countries = "bigint(size(collect_set(country)))" if moved.isStreaming else "count(DISTINCT country)"
-    totals = aggregate(moved, GOLD_KEY, **MOVEMENT_SUMS, countries=countries, **extra)
+    totals = aggregate(moved, GOLD_KEY, **MOVEMENT_SUMS, countries="count(DISTINCT country)", **extra)
     measures = {
         name: f"if(pillar = {ledger.pillar}, {total}, NULL)"
         for ledger, columns in MEASURES.items()
@@ -96,6 +100,21 @@ def build_gold(silver: Ledgers, windows: DataFrame) -> DataFrame:
     return total_movements(movements(silver, windows))
 
 
+def running_gold(moved: DataFrame, ledger: Ledger) -> DataFrame:
+    """One ledger's gold rows from its movements, in a form that ``add_up`` can go on with: with ``seen_countries``."""
+    totals = aggregate(moved, COMPANY_YEAR, **MOVEMENT_SUMS, seen_countries="collect_set(country)")
+    counted = derive(totals, countries="bigint(size(seen_countries))")
+    return project(counted, *COMPANY_YEAR, **MEASURES[ledger], seen_countries="seen_countries")
+
+
+def add_up(parts: Iterable[DataFrame], ledger: Ledger) -> DataFrame:
+    """The running gold of all the rows behind these parts. A country that several have seen counts once."""
+    seen = "array_distinct(flatten(collect_list(seen_countries)))"
+    counts = {"payments_in": "sum(txn_count)", "countries": f"bigint(size({seen}))"}
+    measures = {name: counts.get(total, money_sum(name)) for name, total in MEASURES[ledger].items()}
+    return aggregate(stack(parts), COMPANY_YEAR, **measures, seen_countries=seen)
+
+
 def ledger_gold(gold: DataFrame, ledger: Ledger, *extra: str) -> DataFrame:
     """The gold table of one ledger, and the ``extra`` columns."""
     return project(gold.where(f"pillar = {ledger.pillar}"), *COMPANY_YEAR, *MEASURES[ledger], *extra)

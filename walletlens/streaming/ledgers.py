@@ -19,19 +19,27 @@ from walletlens.domain import (
     Ledgers,
     Period,
 )
-from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
+from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.operators import gold, scoring, spend
 from walletlens.operators.cleaning import normalize_currency, silver_columns, stack_ledgers, with_fingerprint
 from walletlens.operators.profiling import check_rows
 from walletlens.plans import layers
 from walletlens.plans.models import MODELS
-from walletlens.session import materialize, spool
+from walletlens.session import spool
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
-from walletlens.streaming.runner import DEFAULT_PACE, Pace, append_stream, run_stream, upsert_stream
+from walletlens.streaming.runner import (
+    DEFAULT_PACE,
+    Pace,
+    RunningTotals,
+    accumulate_stream,
+    append_stream,
+    upsert_stream,
+)
 
 LIVE_SPEND = "spend/live"
 LIVE_QUALITY = "quality/monthly"
+LIVE_FEATURES = "predictions/live_features"
 LIVE_SCORES = "predictions/live"
 
 
@@ -48,10 +56,20 @@ def _silver_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
     return silver_columns(with_fingerprint(raw).dropDuplicates(["fingerprint"]).drop("fingerprint"))
 
 
-def _gold_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
-    """A ledger's gold table as a streaming aggregate, over the fiscal windows as they are at the start."""
-    features = gold.build_gold({ledger: _silver_stream(inputs, ledger, pace)}, spool(layers.windows(inputs)))
-    return gold.ledger_gold(features, ledger)
+def _movement_stream(inputs: Inputs, ledger: Ledger, pace: Pace) -> DataFrame:
+    """What each distinct row of a ledger moves. Only these few columns go through the shuffle that finds repeats."""
+    silver = silver_columns(with_fingerprint(inputs.stream(ledger.table, pace.files_per_batch)))
+    return gold.row_movements({ledger: silver}, "fingerprint").dropDuplicates(["fingerprint"]).drop("fingerprint")
+
+
+def _gold_totals(inputs: Inputs, ledger: Ledger) -> RunningTotals:
+    """A batch is summed per day before it meets the fiscal windows, which stay as they are at the start."""
+    windows = spool(layers.windows(inputs))
+    return RunningTotals(
+        keys=COMPANY_YEAR,
+        of_batch=lambda moved: gold.running_gold(gold.by_fiscal_year(moved, windows), ledger),
+        add_up=lambda parts: gold.add_up(parts, ledger),
+    )
 
 
 def stream_silver_ingest(
@@ -84,8 +102,9 @@ def stream_gold_features(
     spark: SparkSession, source: Source, output: str, ledger: Ledger = CROSS_BORDER, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Keep a ledger's gold table current, assigning each arriving row to its client's fiscal years."""
-    features = _gold_stream(Inputs(spark, source), ledger, pace)
-    return upsert_stream(features, Store(spark, output), layers.gold_table(ledger), COMPANY_YEAR, pace)
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    moved, totals = _movement_stream(inputs, ledger, pace), _gold_totals(inputs, ledger)
+    return accumulate_stream(moved, store, layers.gold_table(ledger), totals, pace).drop("seen_countries")
 
 
 def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace: Pace = DEFAULT_PACE) -> DataFrame:
@@ -110,17 +129,13 @@ def stream_live_scores(
     spark: SparkSession, source: Source, models: str, output: str, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """Rescore a client's transactional wallet whenever it has new payments, with the models stored in ``models``."""
-    store, share_models, keys = Store(spark, output), Store(spark, models).read(MODELS), ["entity_name", "target"]
-
-    def rescore(batch: DataFrame, _: int) -> None:
-        # The batch must run in full to advance the state, which a join with no matching model would not ensure.
-        changed = materialize(batch)
-        scored = store.read_or_empty(LIVE_SCORES, {"entity_name": "string", "fiscal_year": "int"})
-        latest = aggregate(prefilter(scored, changed, "entity_name"), ["entity_name"], scored_year="max(fiscal_year)")
-        compared = changed.join(latest, "entity_name", "left")
-        current = compared.where("scored_year IS NULL OR fiscal_year >= scored_year")
-        predictions = scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: current}), share_models)
-        store.upsert(LIVE_SCORES, predictions, keys)
-
-    run_stream(_gold_stream(Inputs(spark, source), TRANSACTIONAL, pace), store, LIVE_SCORES, "update", pace, rescore)
+    inputs, store, share_models = Inputs(spark, source), Store(spark, output), Store(spark, models).read(MODELS)
+    keys = ["entity_name", "target"]
+
+    def rescore(touched: DataFrame) -> None:
+        years = store.read_latest(LIVE_FEATURES, COMPANY_YEAR, among=touched.select("entity_name"))
+        store.upsert(LIVE_SCORES, scoring.score_portfolio(gold.stack_gold({TRANSACTIONAL: years}), share_models), keys)
+
+    moved, totals = _movement_stream(inputs, TRANSACTIONAL, pace), _gold_totals(inputs, TRANSACTIONAL)
+    accumulate_stream(moved, store, LIVE_FEATURES, totals, pace, then=rescore)
     return store.read_latest(LIVE_SCORES, keys)

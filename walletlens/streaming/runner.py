@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from walletlens.functions.frames import empty_frame
-from walletlens.session import default_settings
+from walletlens.session import default_settings, materialize
 from walletlens.sources.files import Location
 from walletlens.sources.store import Store
 
@@ -38,6 +38,15 @@ class Pace:
 DEFAULT_PACE = Pace()
 
 
+@dataclass(frozen=True)
+class RunningTotals:
+    """How a batch becomes one row for each value of ``keys``, and how frames of such rows are added up."""
+
+    keys: Sequence[str]
+    of_batch: Callable[[DataFrame], DataFrame]
+    add_up: Callable[[list[DataFrame]], DataFrame]
+
+
 def run_stream(
     rows: DataFrame, store: Store, name: str, mode: str, pace: Pace, write: Callable[[DataFrame, int], None]
 ) -> None:
@@ -85,10 +94,39 @@ def upsert_stream(totals: DataFrame, store: Store, table: str, keys: Sequence[st
     return store.read_latest(table, keys)
 
 
+def accumulate_stream(
+    rows: DataFrame,
+    store: Store,
+    table: str,
+    totals: RunningTotals,
+    pace: Pace,
+    then: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Add each batch, exactly once, to the running totals in a table of its own; returns the table.
+
+    Unlike a streaming aggregate, a batch may be summed in several steps and joined adaptively. Only the totals that it
+    touches are shuffled and rewritten. ``then`` gets their keys after every batch, also after a replayed one.
+    """
+
+    def accumulate(batch: DataFrame, batch_id: int) -> None:
+        _require_own_table(store, table)
+        arrived, label = materialize(totals.of_batch(batch)), f"{_BATCH_LABEL}{batch_id}"
+        touched = arrived.select(*totals.keys)
+        if not store.has(table, label):
+            earlier = [store.read_latest(table, totals.keys, among=touched)] if store.has(table) else []
+            store.upsert(table, totals.add_up([arrived, *earlier]), totals.keys, label)
+        if then:
+            then(touched)
+
+    _require_own_table(store, table)
+    run_stream(rows, store, table, "append", pace, accumulate)
+    return store.read_latest(table, totals.keys)
+
+
 def _require_own_table(store: Store, table: str) -> None:
     """A stream's state knows only the rows that it has read itself, so it would double or overwrite any others."""
     has_run = Location(store.spark, store.folder).has(f"checkpoints/{table}")
-    if not all(has_run and (version.label or "").startswith(_BATCH_LABEL) for version in store.versions(table)):
+    if not all(has_run and (label or "").startswith(_BATCH_LABEL) for label in store.labels(table)):
         raise ValueError(
             f"{table} in {store.folder} was not written by this stream; "
             "stream into another folder, or add the files with apply_ledger_delivery"
