@@ -12,11 +12,11 @@ from walletlens.sources.schemas import SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def connect(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view on each input table of the folder."""
+def connect(folder: str, **elsewhere: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB connection with a view on each input table: the folder's, or the files ``elsewhere``."""
     connection = duckdb.connect()
     for table in SCHEMAS:
-        connection.read_parquet(str(Path(folder) / f"{table}.parquet")).create_view(table)
+        connection.read_parquet(elsewhere.get(table, str(Path(folder) / f"{table}.parquet"))).create_view(table)
     return connection
 
 
@@ -27,9 +27,9 @@ def assert_same_rows(actual: Sequence[Sequence], expected: Sequence[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{tuple(got)} != {tuple(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame, folder: str, statement: str, **elsewhere: str) -> None:
     """The result has the columns, types and rows that the statement gives over the folder's tables."""
-    with connect(folder) as connection:
+    with connect(folder, **elsewhere) as connection:
         expected = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))

@@ -8,8 +8,8 @@ from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.operators.answers import GUIDE
 from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import GENERIC_WORDS, NameIndex
-from walletlens.operators.open_questions import NO_EVIDENCE
-from walletlens.operators.subjects import question_subjects
+from walletlens.operators.open_questions import DECLINED, NO_COUNT, asked_count
+from walletlens.operators.subjects import question_subjects, read_questions
 from walletlens.plans import benchmark, models, questions
 from walletlens.sources.store import Store
 
@@ -31,7 +31,7 @@ def best_name(text, names):
 def test_linking_matches_trying_every_name(spark):
     dice = random.Random(2)
     words = ["The", "Group", "ab", "Abab", "bab-a", "Éb", "İb", "🙂", "Abcdefgh", "abcdefghi", "a.b", "Ltd"]
-    names = sorted({" ".join(dice.choices(words, k=dice.randint(1, 3))) for _ in range(14)})
+    names = sorted({" ".join(dice.choices(words, k=dice.randint(1, 3))) for _ in range(14)} | {" x", "b  ", "ba"})
     texts = ["".join(dice.choices([*words, *names, " ", " ", "\n", "x"], k=dice.randint(0, 4))) for _ in range(600)]
 
     linked = names_of(spark, *names).link(asked(spark, *texts, None))
@@ -40,6 +40,12 @@ def test_linking_matches_trying_every_name(spark):
     )
 
 
+def test_a_text_is_cut_only_where_a_name_may_begin(spark):
+    text = "nothing much is happening at any of them " * 50 + "but see subnorth mills and preacmes"
+    texts = frame(spark, "text_key int, askers int, lowered string", [(1, 1, text)])
+    assert values(names_of(spark, "North Mills", "Acme").stretches(texts), "term") == ["acme", "north mills"]
+
+
 def test_an_empty_name_occurs_in_every_text_and_no_names_in_none(spark):
     assert values(names_of(spark, "").link(asked(spark, "", "x", None)), "entity_name") == [None, "", ""]
     assert values(names_of(spark).link(asked(spark, "x")), "entity_name") == [None]
@@ -82,6 +88,47 @@ def test_subjects_are_found_by_phrase_by_word_and_by_a_typo_that_fits_one_client
     ]
 
 
+def test_words_that_no_subject_accounts_for_are_doubts(spark):
+    clients = ["Stonefield", "Stoneyield", "North Logistics", "South Logistics"]
+    known = frame(spark, "scope string, subject string", [*(("client", n) for n in clients), ("sector", "mining")])
+    cases = {
+        "Stonemield": [("stonemield", name, "ambiguous_client", True) for name in clients[:2]],
+        "Stonefield or Stonemield": [],
+        "logistics in mining": [("logistics", name, "ambiguous_client", False) for name in clients[2:]],
+        "North or logistics": [],
+        "Twenty issues in Insurance": [("insurance", None, "unknown_sector", True)],
+        "Zork or Stonefeld, or zork?": [("zork", None, "unknown_word", False)],
+        "forty-two issues": [],
+        "or": [(None, None, "no_subject", True)],
+        None: [(None, None, "no_subject", True)],
+    }
+    everyday = table(spark, "everyday_words", zip(["or", "in", "issues", "insurance", "mining"]))
+    reading = read_questions(asked(spark, *cases), known, everyday)
+    assert values(reading.doubts(reading.candidates), "question_id", "word", "candidate", "reason", "declined") == [
+        (number, *doubt) for number, doubts in enumerate(cases.values()) for doubt in doubts
+    ]
+
+
+def test_a_list_length_is_read_in_digits_or_in_words(spark):
+    cases = {
+        "Twenty clients, please": 20,
+        "twenty-five clients": 25,
+        "the 20 largest opportunities": 20,
+        "1,000 clients": 1000,
+        "top 12\xa0500": 12_500,
+        "TOP2 priorities": 2,
+        "a hundred and seventeen of our mining clients": 117,
+        "the top hundred and six": 106,
+        "two thousand three hundred and sixty-one names": 2361,
+        "one million two hundred thousand accounts": 1_200_000,
+        "3 thousand companies": 3000,
+        "Recommend 0 clients for a visit in 2027": 0,
+        "For 2027 which clients? Our 2026 priorities": None,
+        "a few clients, top tenants": None,
+    }
+    assert dict(values(asked(spark, *cases), "text", asked_count("text"))) == cases
+
+
 def test_the_first_fitting_rule_gives_the_intent(spark):
     cases = [
         (" Help\xa0", None, "help", None),
@@ -145,9 +192,13 @@ def test_open_questions_are_answered_on_their_theme_with_as_many_clients_as_aske
         "Anything weird about Sanlm?",
         "What should I pitch to Stonefield?",
         "Anything weird about Stonemield?",
+        "The top 2 opportunities in Insurance",
+        "Stoneyield or mining, Zork?",
+        "Which clients deserve priority?",
         "Hi",
         None,
     ]
+    everyday = "client clients which deserve priority in the top opportunities anything weird about what should i"
     source = deliver(
         tmp_path / "in",
         transactional_ledger=[
@@ -161,24 +212,30 @@ def test_open_questions_are_answered_on_their_theme_with_as_many_clients_as_aske
         ],
         open_questions=enumerate(texts),
         banker_questions=[(0, "What is missing for Sanlm?"), (1, "Brief me on Sanlam")],
-        everyday_words=[("client",), ("clients",)],
+        everyday_words=zip(f"{everyday} pitch to or is missing for hi".split()),
         fx_rates=RATES,
         **dict.fromkeys(("trade_ledger", "cross_border_ledger", "company_registry"), ()),
     )
     output = str(tmp_path / "out")
     models.prepare_scoring(spark, source, output)
+    unbenchmarked = sorted(questions.answer_open_questions(spark, source, output).collect())
+    assert "It has no benchmark" in unbenchmarked[3].answer and "(10 of 12)" in unbenchmarked[1].answer
     benchmark.wallet_anomalies(spark, source, output)
     answered = sorted(questions.answer_open_questions(spark, source, output).collect())
-    escalated, ten, mining, weird, pitch, ambiguous, *others = answered
+    escalated, ten, mining, weird, pitch, ambiguous, unknown, compared, uncounted, *others = answered
 
     assert re.findall(r"[0-9]+\. ([\w ]+) \(R", ten.answer) == names[:1:-1] and "(10 of 12)" in ten.answer
-    assert mining.evidence == "sector: mining"
+    assert mining.answer.startswith("Clients in mining: 3.")
     assert "(3 of 3): 1. Stoneyield (R270.0m at a share of 10.0%)" in mining.answer
-    assert weird.answer.startswith("Sanlam: Anomalies on record: 3.") and "rank 1 in the portfolio" in weird.answer
+    assert weird.answer.startswith("Sanlam: Anomalies in the top-down model: 3.") and "rank 1 in the" in weird.answer
     assert "reliability is low" in weird.answer and "estimates disagree" in weird.answer
     assert "Lead with transactional banking" in pitch.answer and "broadly agree" in pitch.answer
     assert "No published figure sizes trade and working capital, cross-border payments." in escalated.answer
-    assert ambiguous.evidence == "portfolio: the portfolio"
-    assert [(row.answered, row.answer) for row in others] == [(False, NO_EVIDENCE)] * 2
+    assert ambiguous.answer == f"{DECLINED}\n'stonemield' fits several clients: Stonefield; Stoneyield."
+    assert unknown.answer == f"{DECLINED}\n'insurance' is not the name of a sector in the portfolio."
+    assert "By the ML model, the larger opportunity is Stoneyield." in compared.answer and "'zork'" in compared.answer
+    assert NO_COUNT in uncounted.answer and NO_COUNT not in ten.answer
+    assert [row for row in answered if not row.answered] == [ambiguous, unknown, *others]
+    assert [row.answer.startswith(f"{DECLINED}\nIt names no client") for row in others] == [True] * 2
     evidence = Store(spark, output).read(questions.OPEN_EVIDENCE).where("theme = 'priorities' AND scope = 'portfolio'")
     assert values(evidence, "place", "entity_name") == list(enumerate(names[::-1], start=1))

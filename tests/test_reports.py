@@ -101,10 +101,10 @@ def test_excerpts_are_stored_and_found_by_name(spark, tmp_path):
 STATEMENT = "Consolidated income statement\nfor the year ended\n30 June 2025\nAmounts in R million\n"
 
 
-def readings(spark, **documents):
+def readings(spark, skip_restatements=False, **documents):
     """What is read from each document, given as the texts of its pages; nulls are left out."""
     pages = [(name, no, text) for name, texts in documents.items() for no, text in enumerate(texts, start=1)]
-    read = read_figures(frame(spark, "doc_path string", zip(documents)), table(spark, "filing_pages", pages * 2))
+    read = read_figures(frame(spark, "doc_path string", zip(documents)), table(spark, "filing_pages", pages * 2), skip_restatements)
     return {name: {k: v for k, v in zip(read.columns[1:], row) if v is not None} for name, *row in read.collect()}
 
 
@@ -128,6 +128,7 @@ def test_statement_lines_with_awkward_cells_and_headings(spark):
 def test_only_a_statement_line_gives_a_figure_and_only_in_the_reports_own_year(spark):
     read = readings(
         spark,
+        skip_restatements=True,
         prose=[f"{STATEMENT}Revenue grew strongly this year.\nEmployee benefits\nTotal  77"],
         contents=["Contents\nConsolidated statements  6\nRevenue  42", f"{STATEMENT}2025\nRevenue  9,000"],
         note_number=[f"{STATEMENT}Note  2025\nRevenue  5  12,345"],
@@ -144,7 +145,7 @@ def test_only_a_statement_line_gives_a_figure_and_only_in_the_reports_own_year(s
 def test_figures_are_read_in_millions_with_their_pages(spark):
     heading = STATEMENT.replace("R million", "R'000") + "2025 2024\n"
     pages = [
-        f"{heading}Turnover 1,250,000 990,000\nCost of sales (800,500) (1)\nNet foreign exchange losses 1,200 300",
+        f"{heading}Turnover 1,250,000 990,000\nCost of sales (800,500) (1)\nNet foreign exchange losses (1,200) 300",
         f"{heading}Non-current\nInventories 500 1\nCurrent\nInventories 2,000 1\nTrade payables - 5",
         f"{heading}Foreign revenue 500,000 1\nTurnover 1,250,000 990,000",
     ]
@@ -159,7 +160,7 @@ def test_figures_are_read_in_millions_with_their_pages(spark):
         "fx_gains_losses": -1.2,
         "foreign_revenue_pct": 40.0,
         "page_ref": "revenue: 1; cost_of_sales: 1; trade_payables: 2; inventory: 2; fx_gains_losses: 1; "
-        "foreign_revenue_pct: 3",
+        "foreign_revenue: 3",
     }
 
 

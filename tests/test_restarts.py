@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from tests.builders import RATES, deliver, instrument, payment, record, table, transfer, values
+from tests.builders import RATES, deliver, frame, instrument, payment, record, table, transfer, values
 from tests.comparison import assert_matches_sql, assert_same_rows
 from walletlens.domain import TRANSACTIONAL
 from walletlens.operators.cleaning import LINEAGE
@@ -103,6 +103,50 @@ def test_a_delivery_after_a_full_build_equals_a_rebuild_even_if_it_first_came_in
         assert values(merged.drop(*LINEAGE)) == values(rebuilt[ledger].drop(*LINEAGE))
 
 
+def test_gold_that_is_not_from_the_stored_silver_is_refused_and_missing_gold_is_built(spark, tmp_path):
+    empty = dict.fromkeys(("company_registry", "trade_ledger", "cross_border_ledger"), ())
+    others = deliver(tmp_path, figure_records=[record()], fx_rates=RATES, **empty)
+    first, second, both = (
+        [deliver(tmp_path / name, transactional_ledger=[payment(amount_zar=amount) for amount in amounts]), others]
+        for name, amounts in {"first": [1.0], "second": [2.0], "both": [1.0, 2.0]}.items()
+    )
+
+    def deliver_after(name, *jobs):
+        for job, source in jobs:
+            job(spark, source, str(tmp_path / name))
+        return values(incremental.apply_ledger_delivery(spark, second, str(tmp_path / name), 1), "collections")
+
+    def is_refused_after(job):
+        with pytest.raises(ValueError, match="not built from silver"):
+            deliver_after(job.__name__, (layers.silver_to_gold, first), (job, both))
+
+    *_, collections = together(
+        spark,
+        lambda: is_refused_after(models.prepare_scoring),
+        lambda: is_refused_after(layers.bronze_to_silver),
+        lambda: deliver_after("no_gold", (layers.bronze_to_silver, first)),
+    )
+    assert collections == [3.0]
+
+
+def test_a_stopped_training_never_pairs_the_old_models_with_new_training_rows(spark, tmp_path):
+    def train(*features):
+        rows = [("transactional_revenue", x, 0.0, None, 0.5) for x in features]
+        columns = "target string, x1 double, x2 double, x3 double, label double"
+        models.publish_fitted_models(Store(spark, tmp_path), frame(spark, columns, rows))
+
+    def stored():
+        fitted, training = Store(spark, tmp_path).read_with_source(models.MODELS)
+        return values(fitted, "feature_means[0]"), values(training, "x1")
+
+    train(1.0, 3.0)
+    with stopped_before(models.MODELS):
+        train(9.0)
+    assert stored() == ([2.0], [1.0, 3.0])
+    train(9.0)
+    assert stored() == ([9.0], [9.0]) and len(Store(spark, tmp_path).superseded(models.MODELS)) == 2
+
+
 def test_a_merge_does_not_open_the_files_of_other_months(spark, tmp_path):
     store, old = Store(spark, str(tmp_path)), payment(date=date(2024, 1, 9))
     incremental.merge_silver(store, TRANSACTIONAL, table(spark, "transactional_ledger", [old, payment()]), 1)
@@ -177,7 +221,7 @@ def test_the_full_build_names_what_is_missing(spark, tmp_path):
 def test_new_clients_are_scored_without_retraining(spark, small_tables, tmp_path):
     trained, output = tmp_path / "trained", str(tmp_path / "out")
     terms = models.share_model_fit(spark, small_tables, str(trained), through_year=2024)
-    training = Store(spark, str(trained)).read(models.TRAINING_ROWS)
+    _, training = Store(spark, str(trained)).read_with_source(models.MODELS)
     known = training.where("pillar = 1").first().entity_name
     arrived = deliver(
         tmp_path / "in",

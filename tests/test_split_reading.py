@@ -10,13 +10,14 @@ import random
 
 import pytest
 
-from tests.builders import deliver, values
-from walletlens.plans import layers
+from tests.builders import deliver, payment, values
+from walletlens.plans import layers, quality
 from walletlens.sources import csv_records
 from walletlens.sources.csv_files import read_csv, read_csv_with_positions
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.json_entries import array_elements, object_members
 from walletlens.sources.json_feeds import read_json_records
+from walletlens.sources.schemas import SCHEMAS
 from walletlens.sources.splits import MalformedFileError
 
 COLUMNS = {"id": "int", "first": "string", "last": "string"}
@@ -161,3 +162,15 @@ def test_a_file_with_another_header_is_named(spark, tmp_path):
     written(tmp_path, "3.csv", "last,id,first\na,3,b\n")
     with pytest.raises(MalformedFileError, match="3.csv does not start with the header"):
         read_csv(spark, str(tmp_path), COLUMNS)
+
+
+def test_a_failing_row_is_located_by_the_line_on_which_it_starts(spark, tmp_path):
+    ledgers = {"transactional_ledger": [payment(memo="three\nshort\nlines"), payment(amount_zar=-1.0, memo="a\nb")]}
+    for name in ("transactional_ledger", "trade_ledger", "cross_border_ledger"):
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            writer = csv.DictWriter(file, SCHEMAS[name])
+            writer.writeheader()
+            writer.writerows(ledgers.get(name, []))
+    [located] = quality.locate_failing_rows(spark, tmp_path).collect()
+    assert located.source_file.endswith("/transactional_ledger.csv")
+    assert (located.source_line, located.reasons) == (5, "amount")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from walletlens.domain import LEDGERS, Ledger
 from walletlens.plans import (
     benchmark,
+    filings,
     financials,
     incremental,
     layers,
@@ -22,6 +23,7 @@ from walletlens.plans import (
     questions,
     refresh,
     reports,
+    serving,
     spend,
 )
 from walletlens.session import build_session
@@ -35,7 +37,9 @@ from walletlens.streaming.runner import Pace
 
 _JOB_MODULES = (
     refresh,
+    serving,
     incremental,
+    filings,
     quality,
     layers,
     spend,
@@ -74,6 +78,7 @@ def _ledger(name: str) -> Ledger:
 # How the option for a parameter of each type is parsed; any other parameter takes one string.
 _OPTIONS = {
     Source: {"nargs": "+", "metavar": "FOLDER"},
+    Sequence[str]: {"nargs": "*"},
     Sequence[str] | None: {"nargs": "+"},
     int: {"type": int},
     int | None: {"type": int},

@@ -76,11 +76,10 @@ def answer_questions(
     """
     keys = ["intent", "subject"]
     asking = derive(labelled, subject="if(intent = 'top', string(top_n), entity_name)")
-    answers = stack([_top_answers(labelled, predictions), _client_answers(clients, predictions, model, anomalies)])
+    asked_about = clients.join(labelled.select("entity_name").distinct(), "entity_name", "semi")
+    answers = stack([_top_answers(labelled, predictions), _client_answers(asked_about, predictions, model, anomalies)])
     # Most questions share a few keys: those without a subject go round the join, and the others are salted.
-    with_subject = asking.where("subject IS NOT NULL")
-    wanted = answers.join(with_subject.select(*keys).distinct(), keys, "semi")
-    answered = salted_join(with_subject, wanted, keys, spread_by="question_id", how="left")
+    answered = salted_join(asking.where("subject IS NOT NULL"), answers, keys, spread_by="question_id", how="left")
     without_findings = {
         "intent = 'help'": quote(GUIDE),
         "intent = 'unmatched'": quote(ESCALATED),

@@ -4,26 +4,40 @@ A figure comes only from a line of a consolidated statement, in the column of th
 what no such line states stays null.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, salted_join, unfold
+from walletlens.functions.frames import (
+    aggregate,
+    derive,
+    first_per_group,
+    prefilter,
+    project,
+    salted_join,
+    stack,
+    unfold,
+)
 from walletlens.functions.numbers import percent
 from walletlens.functions.sql import case, quote, struct
 from walletlens.functions.text import join_present, matches
+from walletlens.operators.ordering import number_rows
+from walletlens.operators.report_pages import FULL_DUMP_BELOW, narrow_pages
 from walletlens.operators.statements import line_items
 from walletlens.operators.verification import is_close
+from walletlens.session import materialize, together
 from walletlens.sources.schemas import YEARLY_FIGURES
 
 # The captions under which statements show each amount, in lower case.
 CAPTIONS = {
-    "revenue": r"(?:total |group )?(?:revenue(?: from contracts with customers)?|turnover)",
-    "cost_of_sales": r"cost of (?:sales|revenue|goods sold)",
-    "operating_expenses": r"(?:total )?operating (?:expenses|costs)",
-    "trade_receivables": r"trade (?:and other )?receivables",
-    "trade_payables": r"trade (?:and other )?payables",
-    "inventory": r"inventor(?:y|ies)",
-    "fx_gains_losses": r"(?:net )?foreign exchange (?:\(?(?:gains?|loss(?:es)?)\)?(?:/| and )?)+",
-    "foreign_revenue": r"(?:foreign|international|offshore) (?:revenue|turnover)",
+    "revenue": r"revenue|turnover",
+    "cost_of_sales": r"cost of (sales|revenue)",
+    "operating_expenses": r"operating (expenses|costs)",
+    "trade_receivables": r"trade.*receivables",
+    "trade_payables": r"trade.*payables",
+    "inventory": r"inventory|inventories",
+    "fx_gains_losses": r"(net )?foreign exchange.*",
+    "foreign_revenue": r"(foreign|international) revenue",
 }
 READ_FIGURES = (*YEARLY_FIGURES, "foreign_revenue_pct")
 
@@ -31,51 +45,102 @@ READ_FIGURES = (*YEARLY_FIGURES, "foreign_revenue_pct")
 COSTS = ("cost_of_sales", "operating_expenses")
 BALANCES = ("trade_receivables", "trade_payables", "inventory")
 
+# Why a reading is not entered; the first that applies counts.
+REJECTIONS = {
+    "no_statement": "fiscal_year IS NULL",
+    "other_year": "fiscal_year != target_year",
+    "no_year_end": "fiscal_year_end IS NULL",
+    "second_report": (
+        "doc_path != min(IF(fiscal_year = target_year AND fiscal_year_end IS NOT NULL, doc_path, NULL))"
+        " OVER (PARTITION BY entity_name, target_year)"
+    ),
+}
+
 
-def read_figures(documents: DataFrame, pages: DataFrame) -> DataFrame:
-    """Append to each document the year, currency, year end and figures, in millions, that its statements give.
+def read_excerpts(documents: DataFrame, pages: DataFrame, skip_restatements: bool = False) -> DataFrame:
+    """``read_figures`` on the pages that each document's excerpt holds. A current report has no ``target_year``.
 
-    The year is the latest that they show, and the currency that of the first of them. Reviews and translations do not
-    count. Of several pages that give a figure, the first is cited in ``page_ref``.
+    Pages are narrowed and taken apart where they are read, so no text is shuffled. ``documents`` is read several times.
     """
-    first_stated = {
-        f"stated_{figure}": f"min({struct(page='page_no', value=figure)}) FILTER (WHERE {figure} IS NOT NULL)"
-        for figure in READ_FIGURES
-    }
+
+    def excerpted(condition: str, full_dump_below: int) -> DataFrame:
+        chosen = documents.where(condition)
+        return narrow_pages(prefilter(pages, chosen, "doc_path"), full_dump_below).join(chosen, "doc_path", "semi")
+
+    kinds = {"target_year IS NULL": 0, "target_year IS NOT NULL": FULL_DUMP_BELOW}
+    items, *kept = together(
+        pages.sparkSession,
+        lambda: materialize(_figures_by_page(prefilter(pages, documents, "doc_path"), skip_restatements)),
+        *(partial(excerpted, *kind) for kind in kinds.items()),
+    )
+    return _first_stated(documents, items.join(stack(kept), ["doc_path", "page_no"], "semi"))
+
+
+def read_figures(documents: DataFrame, pages: DataFrame, skip_restatements: bool = False) -> DataFrame:
+    """Append to each document the year, currency, figures in millions and year end that its statements give.
+
+    The year is the latest that they show; currency and year end are those of the first page that shows it. A figure is
+    that of its first line, even if undisclosed, and ``page_ref`` cites the page. With ``skip_restatements``, rounded
+    reviews and translations do not count.
+    """
+    return _first_stated(documents, _figures_by_page(pages, skip_restatements))
+
+
+def _figures_by_page(pages: DataFrame, skip_restatements: bool) -> DataFrame:
+    """One row per page and year, with a struct of ``page`` and ``value`` for each figure that has a line there."""
+    items = line_items(pages).where("NOT is_restatement" if skip_restatements else "true")
+    names = {matches("caption", rf"\A(?:{caption})\z"): quote(name) for name, caption in CAPTIONS.items()}
+
+    def stated(name: str) -> str:
+        own_lines = f"FILTER (WHERE amount_name = {quote(name)})"
+        value = f"min_by(value_m, line_no) {own_lines}"
+        if name in BALANCES:
+            value = f"IF(bool_or(value_m IS NULL) {own_lines}, NULL, sum(value_m) {own_lines})"
+        found = struct(page="page_no", value=f"abs({value})" if name in COSTS else value)
+        return f"IF(count(*) {own_lines} > 0, {found}, NULL)"
+
+    page = ["doc_path", "page_no", "fiscal_year", "currency", "period_end"]
+    return aggregate(derive(items, amount_name=case(names)), page, **{name: stated(name) for name in CAPTIONS})
+
+
+def _first_stated(documents: DataFrame, by_page: DataFrame) -> DataFrame:
     readings = aggregate(
-        _figures_by_page(line_items(pages).where("NOT is_restatement")),
+        by_page,
         ["doc_path", "fiscal_year", "currency"],
         first_page="min(page_no)",
-        year_end="max(period_end)",
-        **first_stated,
+        year_end="min_by(period_end, page_no)",
+        **{f"stated_{name}": f"min({name})" for name in CAPTIONS},
     )
+    figures = {figure: f"stated_{figure}.value" for figure in YEARLY_FIGURES}
+    exchange_result = figures.pop("fx_gains_losses")
     return project(
         documents.join(first_per_group(readings, ["doc_path"], "fiscal_year DESC, first_page"), "doc_path", "left"),
         *documents.columns,
         "fiscal_year",
         "currency",
+        **figures,
+        foreign_revenue_pct=percent("stated_foreign_revenue.value", "stated_revenue.value"),
+        fx_gains_losses=exchange_result,
         fiscal_year_end="date_format(year_end, 'd MMMM yyyy')",
-        **{figure: f"stated_{figure}.value" for figure in READ_FIGURES},
-        page_ref=join_present("; ", *(f"'{figure}: ' || stated_{figure}.page" for figure in READ_FIGURES)),
+        page_ref=join_present("; ", *(f"'{name}: ' || stated_{name}.page" for name in CAPTIONS)),
     )
 
 
-def _figures_by_page(items: DataFrame) -> DataFrame:
-    """One row per page and year with its figures. The foreign share is of the revenue on the same page."""
-    named = derive(
-        items,
-        amount_name=case({matches("caption", rf"\A{caption}:?\z"): quote(name) for name, caption in CAPTIONS.items()}),
-        amount="if(caption LIKE '%loss%' AND caption NOT LIKE '%gain%', 0D - abs(value_m), value_m)",
-    )
+def judge_readings(readings: DataFrame) -> DataFrame:
+    """Append to the named yearly readings the reason for their ``rejection``; null for at most one per company-year."""
+    return derive(readings, rejection=case({condition: quote(reason) for reason, condition in REJECTIONS.items()}))
 
-    def amount(name: str) -> str:
-        combined = "sum(amount)" if name in BALANCES else "min_by(amount, line_no)"
-        found = f"{combined} FILTER (WHERE amount_name = {quote(name)})"
-        return f"round({f'abs({found})' if name in COSTS else found}, 6)"
 
-    page = ["doc_path", "page_no", "fiscal_year", "currency", "period_end"]
-    amounts = aggregate(named.where("amount_name IS NOT NULL"), page, **{name: amount(name) for name in CAPTIONS})
-    return derive(amounts, foreign_revenue_pct=percent("foreign_revenue", "revenue"))
+def enter_readings(accepted: DataFrame, records: DataFrame) -> DataFrame:
+    """The records and, numbered after them all so that it wins its company-year, one for each accepted reading."""
+    last_no = aggregate(records, last_no="coalesce(max(record_no), 0)").first().last_no
+    numbered = derive(
+        number_rows(accepted, ["doc_path"], "place"),
+        record_no=f"{last_no}L + place",
+        source_file="chosen_file",
+        notes="'read from ' || doc_path",
+    )
+    return stack([records, numbered.select(*records.columns)])
 
 
 def reconcile(readings: DataFrame, records: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Finding which client a question is about, with equi-joins only, however many clients there are."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +20,14 @@ from walletlens.functions.frames import (
 )
 from walletlens.functions.sql import array, quote
 from walletlens.functions.text import regex
-from walletlens.session import materialize, spool
+from walletlens.session import materialize, spool, together
 
 # Words that many company names share, and that therefore identify none.
 GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "banking", "pharmacare", "ltd", "limited")
 
-# How many of a name's first characters must be seen in a text before the whole name is compared there.
+# A name is compared only where a text shows its anchor: this many of its first characters, or those up to a space.
 ANCHOR_LENGTH = 8
+_NAME_ANCHOR = f"left(regexp_extract(term, '[^ ]* ?', 0), {ANCHOR_LENGTH})"
 
 # Stands for a text, in its column ``lowered``, on the many rows that are made from it.
 TEXT_KEY = "unhex(sha2(lowered, 256)) AS text_key"
@@ -35,20 +39,38 @@ def possible_spans(positions: DataFrame, names: DataFrame) -> DataFrame:
     Nothing is shuffled: the broadcast holds 64 bits, the spans modulo 64, for each of a fixed number of hash slots. So
     no real span is missed, and the few that come out by chance fail the exact comparison that follows.
     """
-    slot = f"pmod(hash(anchor), {PREFILTER_SLOTS})"
-    masks = aggregate(names, [f"{slot} AS _slot"], _mask="bit_or(shiftleft(1L, span % 64))")
-    spans = "explode(filter(sequence(0, room), n -> bit_get(_mask, n % 64) = 1))"
-    return project(derive(positions, _slot=slot).join(F.broadcast(masks), "_slot"), *positions.columns, span=spans)
+    masks = F.broadcast(_span_masks(names))
+    spans = _each_set_bit("spans", "room")
+    return project(derive(positions, _slot=_slot("anchor")).join(masks, "_slot"), *positions.columns, span=spans)
 
 
-class NameIndex:
-    """The ``entity_name`` values of a table, indexed once for linking any number of questions.
+def _slot(key: str) -> str:
+    return f"pmod(hash({key}), {PREFILTER_SLOTS})"
+
+
+def _span_masks(names: DataFrame) -> DataFrame:
+    return aggregate(names, [f"{_slot('anchor')} AS _slot"], spans="bit_or(shiftleft(1L, span % 64))")
+
+
+def _each_set_bit(mask: str, largest: str) -> str:
+    return f"explode(filter(sequence(0, {largest}), n -> bit_get({mask}, n % 64) = 1))"
 
-    The index has one row for each lower-case ``term``, a whole name or a distinctive word. A term that several names
-    share stands for the longest of them, so no lookup multiplies rows.
+
+@dataclass(frozen=True)
+class _Terms:
+    """One row for each lower-case ``term``, a whole name or a distinctive word, and the extent of the whole names.
+
+    A term that several names share stands for the longest of them, so no lookup multiplies rows.
     """
 
-    def __init__(self, clients: DataFrame) -> None:
+    rows: DataFrame
+    most_characters: int
+    most_tokens: int
+    anchor_lengths: list[int]
+
+    @classmethod
+    def of(cls, clients: DataFrame) -> "_Terms":
+        """Index the ``entity_name`` values of a table."""
         kinds = {
             "true": "array(name)",
             "false": f"array_except(split(name, {regex(r'\s+')}), {array(map(quote, GENERIC_WORDS))})",
@@ -56,17 +78,31 @@ class NameIndex:
         names = project(clients, "entity_name", name="lower(entity_name)")
         terms = unfold(names, names.columns, ({"is_whole": kind, "terms": terms} for kind, terms in kinds.items()))
         longest_name = "min_by(entity_name, struct(-length(entity_name), entity_name))"
-        entries = derive(terms, term="explode(terms)")
-        self._index = spool(aggregate(entries, ["is_whole", "term"], entity_name=longest_name))
-        self._longest, self._anchor_lengths = aggregate(
-            self._index.where("is_whole"),
-            longest="coalesce(max(length(term)), 0)",
-            anchor_lengths=f"collect_set(least(length(term), {ANCHOR_LENGTH}))",
-        ).first()
-
-    def is_empty(self) -> bool:
-        """Whether there are no names at all."""
-        return not self._anchor_lengths
+        rows = spool(aggregate(derive(terms, term="explode(terms)"), ["is_whole", "term"], entity_name=longest_name))
+        extent = aggregate(
+            rows.where("is_whole"),
+            most_characters="coalesce(max(length(term)), 0)",
+            most_tokens="coalesce(max(size(split(term, ' '))), 0)",
+            anchor_lengths=f"collect_set(length({_NAME_ANCHOR}))",
+        )
+        return cls(rows, *extent.first())
+
+
+class NameIndex:
+    """The names of ``clients`` or, if there are none, of ``otherwise``, for linking any number of questions.
+
+    A name may occur anywhere in a text, even inside words. Texts are nevertheless sampled only once per *token*, the
+    stretch between two spaces. A name's anchor ends at its first space, so the places in a token at which some name may
+    begin depend on that token alone, and are worked out once for each distinct one.
+    """
+
+    def __init__(self, clients: DataFrame, otherwise: DataFrame | None = None) -> None:
+        self._clients, self._otherwise = clients, otherwise
+
+    @cached_property
+    def _terms(self) -> _Terms:
+        terms = _Terms.of(self._clients)
+        return terms if terms.anchor_lengths or self._otherwise is None else _Terms.of(self._otherwise)
 
     def link(self, questions: DataFrame) -> DataFrame:
         """Append ``entity_name``: the longest name that occurs in the text, whole or by a distinctive word; or null.
@@ -74,28 +110,39 @@ class NameIndex:
         Each distinct text is linked once, and only its terms that look like indexed ones are shuffled.
         """
         keyed = project(derive(questions, lowered="lower(text)"), "*", TEXT_KEY)
-        texts = aggregate(keyed, ["text_key", "lowered"], askers="count(*)")
-        terms = prefilter(stack([self._words(texts), self._stretches(texts)]), self._index, "term")
-        mentions = salted_join(terms, self._index, ["is_whole", "term"], spread_by="text_key")
+        distinct = aggregate(keyed, ["text_key", "lowered"], askers="count(*)")
+        texts, index = together(questions.sparkSession, lambda: materialize(distinct), lambda: self._terms.rows)
+        terms = prefilter(stack([self._words(texts), self.stretches(texts)]), index, "term")
+        mentions = salted_join(terms, index, ["is_whole", "term"], spread_by="text_key")
 
         found = stack([project(mentions, "text_key", "askers", "entity_name"), texts.drop("lowered")])
         best = materialize(first_per_group(found, ["text_key"], "length(entity_name) DESC NULLS LAST, entity_name"))
         linked = join_totals(keyed, best, ["text_key"], "askers", how="left")
         return project(linked, *questions.columns, "entity_name")
 
+    def stretches(self, texts: DataFrame) -> DataFrame:
+        """As ``term``, the parts of each ``lowered`` text that begin like a name and are as long as it."""
+        split = derive(texts, tokens="split(lowered, ' ')")
+        tokens = derive(project(split, "*", "posexplode(tokens) AS (earlier, token)"), _slot=_slot("token"))
+        starts = derive(
+            tokens.join(F.broadcast(self._token_masks(tokens.select("token").distinct())), "_slot"),
+            onward=f"array_join(slice(tokens, earlier + 1, {self._terms.most_tokens}), ' ')",
+            skipped=_each_set_bit("starts", "length(token)"),
+        )
+        room = f"least(length(onward) - skipped, {self._terms.most_characters})"
+        spans = derive(starts, span=_each_set_bit("spans", room))
+        return project(spans, "text_key", "askers", is_whole="true", term="substring(onward, skipped + 1, span)")
+
+    def _token_masks(self, vocabulary: DataFrame) -> DataFrame:
+        """Per hash slot of a token, and modulo 64: the ``starts`` of the anchors in it and their names' ``spans``."""
+        from_each_place = f"regexp_extract_all(token || ' ', {regex(f'(?s)(?=(.{{1,{ANCHOR_LENGTH}}})).')})"
+        places = project(vocabulary, "token", f"posexplode({from_each_place}) AS (skipped, ahead)")
+        slots = array(_slot(f"left(ahead, {length})") for length in self._terms.anchor_lengths or [ANCHOR_LENGTH])
+        names = project(self._terms.rows.where("is_whole"), anchor=_NAME_ANCHOR, span="length(term)")
+        anchored = derive(places, _slot=f"explode({slots})").join(F.broadcast(_span_masks(names)), "_slot")
+        masks = {"starts": "bit_or(shiftleft(1L, skipped % 64))", "spans": "bit_or(spans)"}
+        return aggregate(anchored.drop("_slot"), [f"{_slot('token')} AS _slot"], **masks)
+
     def _words(self, texts: DataFrame) -> DataFrame:
         runs = "array_distinct(regexp_extract_all(lowered, '[a-z]+', 0))"
         return project(texts, "text_key", "askers", is_whole="false", term=f"explode({runs})")
-
-    def _stretches(self, texts: DataFrame) -> DataFrame:
-        """The parts of each text, even inside words, that begin like a name and are as long as it."""
-        from_each_position = f"regexp_extract_all(lowered, {regex(rf'(?s)(?=(.{{0,{ANCHOR_LENGTH}}}))(?:.|\z)')})"
-        measured = derive(texts, characters="length(lowered)")
-        positions = derive(
-            measured.selectExpr("*", f"posexplode({from_each_position}) AS (skipped, ahead)"),
-            room=f"least(characters - skipped, {self._longest})",
-            anchor=f"explode({array(f'left(ahead, {length})' for length in self._anchor_lengths or [ANCHOR_LENGTH])})",
-        )
-        names = project(self._index.where("is_whole"), anchor=f"left(term, {ANCHOR_LENGTH})", span="length(term)")
-        spans = possible_spans(positions, names)
-        return project(spans, "text_key", "askers", is_whole="true", term="substring(lowered, skipped + 1, span)")

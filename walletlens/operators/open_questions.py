@@ -1,58 +1,88 @@
 """Answering open-ended questions by retrieval.
 
-A question gets the passage on its theme for each of its subjects and, for a sector or the portfolio, as many ranked
-clients as it asks for. A question that points to nothing in the data is told so, rather than given a guess.
+A question gets the passage on its theme for each of its subjects, a comparison if it has several and, for a sector or
+the portfolio, as many ranked clients as it asks for. One whose subject is unclear is told why, and is given no figure.
 """
 
 from pyspark.sql import DataFrame
 
-from walletlens.functions.frames import aggregate, derive, project, salted_join
-from walletlens.functions.sql import array, quote
-from walletlens.functions.text import first_group, join_present, sentence
+from walletlens.functions.counts import WHOLE_NUMBER, parse_number
+from walletlens.functions.frames import aggregate, derive, project, salted_join, stack
+from walletlens.functions.sql import case, quote
+from walletlens.functions.text import first_group, sentence
+from walletlens.operators.comparisons import BLENDED, QUESTION
 from walletlens.operators.intents import DEFAULT_TOP_COUNT
 from walletlens.operators.passages import TOPIC, WHOLE_PORTFOLIO
+from walletlens.operators.subjects import Reading
+from walletlens.session import materialize
 
-NO_EVIDENCE = "The predictions, the wallet model and its anomalies hold nothing that answers this question."
+DECLINED = "This question cannot be answered as asked."
+NO_COUNT = f"No number of clients could be read from the question, so at most {DEFAULT_TOP_COUNT} are listed."
 
-# How a question says how many clients it wants, in lower case.
-NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve")
-_NUMBER = rf"([0-9]+|{'|'.join(NUMBER_WORDS)})"
+_NO_FACTS = (
+    "{subject}: the ML model gives no prediction and the top-down model has no benchmark,"
+    " so the data supports no conclusion."
+)
+_DOUBTS = {
+    "ambiguous_client": "'{word}' fits several clients: {candidates}.",
+    "unknown_sector": "'{word}' is not the name of a sector in the portfolio.",
+    "unknown_word": "'{word}' is not the name of a known client or sector.",
+    "no_subject": "It names no client, no sector and no theme of the portfolio.",
+}
+
+# How a question says how many clients it wants, in lower case. A few describing words may follow the number, but none
+# that starts another clause, as in "for 2027 which clients".
+_DESCRIBING = r"(?:\s+(?!(?:which|what|whose|the|our|these|for|in|and|or|are|do|did|were|have)\b)\w+){1,3}?"
+_LISTED = r"\s+(?:client|name|compan|account|opportunit|gap|priorit)"
 COUNT_WORDINGS = (
-    rf"\b{_NUMBER}\s+(?:client|name|compan|account|opportunit|gap)",
-    rf"\b(?:top|first|best)\s*{_NUMBER}\b",
+    rf"\b(?:top|first|best|largest|biggest)[\s-]*({WHOLE_NUMBER})",
+    rf"\b({WHOLE_NUMBER})\s+(?:client|name|compan|account)",
+    rf"\b(?!20[1-9][0-9]\b)({WHOLE_NUMBER})(?:\s+of\s+(?:our|the))?(?:{_DESCRIBING})??{_LISTED}",
 )
 
 
-def answer_open_questions(subjects: DataFrame, passages: DataFrame, evidence: DataFrame) -> DataFrame:
-    """One row per question of ``question_subjects``: whether it was ``answered``, its ``evidence`` and the ``answer``.
+def answer_open_questions(
+    reading: Reading, passages: DataFrame, evidence: DataFrame, comparisons: DataFrame
+) -> DataFrame:
+    """One row per question of the reading with its ``theme``, whether it was ``answered``, and the ``answer``.
 
-    ``passages`` and ``evidence`` are those of the module ``passages``. All three are read twice, so pass stored ones.
+    ``passages`` and ``evidence`` are those of the module ``passages``; both are read twice, so pass stored ones.
     """
-    asking = derive(subjects.fillna(WHOLE_PORTFOLIO, ["subject"]), wanted=f"if(scope = 'client', 0D, {_wanted()})")
-    keys = [*TOPIC, "wanted"]
-    replies = _replies(asking.where("scope != 'none'").select(*keys).distinct(), passages, evidence)
-    replied = salted_join(asking, replies, keys, spread_by="question_id", how="left")
-
-    # A question gathers only the replies on what its own text names.
-    gathered = aggregate(
-        replied,
-        ["source", "question_id", "text", "theme"],
-        parts="sort_array(collect_list(struct(scope, subject, reply)) FILTER (WHERE reply IS NOT NULL))",
+    keys = (*QUESTION, "theme", "declined")
+    verdicts = comparisons.where(f"pillar = {quote(BLENDED)}").select(*QUESTION, "verdict").distinct()
+    parts = [
+        project(reading.questions, *keys, part_no="0", words=f"IF(declined, {quote(DECLINED)}, NULL)"),
+        derive(_subject_replies(reading.questions.where("NOT declined"), passages, evidence), part_no="1"),
+        project(verdicts, *QUESTION, part_no="2", words="verdict"),
+        derive(_doubts_in_words(reading), part_no="3"),
+    ]
+    # A question gathers only the parts on what its own text names.
+    return aggregate(
+        stack(parts),
+        QUESTION,
+        theme="max(theme)",
+        answered="NOT bool_or(declined)",
+        answer="array_join(sort_array(collect_list(struct(part_no, words))).words, '\n')",
     )
-    return derive(
-        gathered,
-        answered="size(parts) > 0",
-        evidence=join_present("; ", "transform(parts, part -> part.scope || ': ' || part.subject)"),
-        answer=f"coalesce({join_present('\n', 'parts.reply')}, {quote(NO_EVIDENCE)})",
-    ).drop("parts")
 
 
-def _wanted() -> str:
-    """The number of clients that the text asks for, or else the usual length of a ranking."""
-    mentions = (f"nullif({first_group('lower(text)', wording)}, '')" for wording in COUNT_WORDINGS)
-    stated = f"coalesce({', '.join(mentions)})"
-    spelled = f"nullif(array_position({array(map(quote, NUMBER_WORDS))}, {stated}), 0)"
-    return f"coalesce(try_cast({stated} AS double), {spelled}, {DEFAULT_TOP_COUNT})"
+def asked_count(text: str) -> str:
+    """The number of clients that ``text`` asks for, as a double; null if none can be read."""
+    mentions = (f"nullif({first_group(f'lower({text})', wording)}, '')" for wording in COUNT_WORDINGS)
+    return parse_number(f"coalesce({', '.join(mentions)})")
+
+
+def _subject_replies(questions: DataFrame, passages: DataFrame, evidence: DataFrame) -> DataFrame:
+    subjects = project(derive(questions, asked=asked_count("text")), *QUESTION, "theme", "asked", "inline(about)")
+    asking = derive(
+        materialize(subjects).fillna(WHOLE_PORTFOLIO, ["subject"]),
+        wanted=f"IF(scope = 'client', 0D, coalesce(asked, {DEFAULT_TOP_COUNT}))",
+    )
+    keys = [*TOPIC, "wanted"]
+    replies = _replies(asking.select(*keys).distinct(), passages, evidence)
+    note = f"IF(asked IS NULL AND is_cut, {quote(NO_COUNT)}, NULL)"
+    words = f"concat_ws(' ', coalesce(reply, {sentence(_NO_FACTS)}), {note})"
+    return project(salted_join(asking, replies, keys, spread_by="question_id", how="left"), *QUESTION, words=words)
 
 
 def _replies(requests: DataFrame, passages: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -69,4 +99,13 @@ def _replies(requests: DataFrame, passages: DataFrame, evidence: DataFrame) -> D
     )
     found = requests.join(passages, list(TOPIC)).join(lists, [*TOPIC, "wanted"], "left")
     listing = sentence("{list_title} ({shown} of {group_size}): {listed}.")
-    return project(found, *TOPIC, "wanted", reply=f"concat_ws(' ', passage, {listing})")
+    nobody = "IF(wanted > 0, 'No client qualifies for a list, so the data supports no conclusion on any.', NULL)"
+    reply = f"concat_ws(' ', passage, coalesce({listing}, {nobody}))"
+    return project(found, *TOPIC, "wanted", reply=reply, is_cut="shown < group_size")
+
+
+def _doubts_in_words(reading: Reading) -> DataFrame:
+    """A sentence for each doubt. The candidates of a word are put together once, however often it is used."""
+    lists = aggregate(reading.candidates, ["word"], candidates="array_join(sort_array(collect_list(candidate)), '; ')")
+    wordings = {f"reason = {quote(reason)}": sentence(wording) for reason, wording in _DOUBTS.items()}
+    return project(reading.doubts(lists), *QUESTION, words=case(wordings))

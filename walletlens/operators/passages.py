@@ -28,16 +28,25 @@ _CAVEATS = {
 }
 
 # For each theme: how a list is introduced, what ranks a client in it (null keeps it out), and what is said of it.
+_LARGEST_GAPS = "The largest gaps by the ML model"
 _LISTS = {
-    "priorities": ("The largest predicted gaps", "predicted_gap", "{predicted_gap} at a share of {predicted_share}"),
-    "overview": ("The largest predicted gaps", "predicted_gap", "{predicted_gap}"),
+    "priorities": (_LARGEST_GAPS, "predicted_gap", "{predicted_gap} at a share of {predicted_share}"),
+    "overview": (_LARGEST_GAPS, "predicted_gap", "{predicted_gap}"),
     "reliability": (
-        "The largest flows whose benchmark cannot be taken literally",
+        "The largest flows in the top-down model whose benchmark cannot be taken literally",
         "if(top_down_reliability != 'moderate', total_internal_zar_m, NULL)",
         "{top_down_reliability}, {flow}",
     ),
-    "anomalies": ("The most striking cases, outliers first", "100 * largest_deviation + findings", "{finding_names}"),
-    "data_gaps": ("The largest flows without a known wallet", "nvl2(unsized, unsized_flow, NULL)", "{unsized_flow}"),
+    "anomalies": (
+        "The most striking cases in the top-down model, outliers first",
+        "100 * largest_deviation + findings",
+        "{finding_names}",
+    ),
+    "data_gaps": (
+        "The largest flows in the top-down model without a known wallet",
+        "nvl2(unsized, unsized_flow, NULL)",
+        "{unsized_flow}",
+    ),
 }
 
 
@@ -93,8 +102,8 @@ def client_passages(facts: DataFrame) -> DataFrame:
     replies = {
         "overview": "NULL",
         "reliability": "NULL",
-        "priorities": _worded("Lead with {lead}, whose predicted gap is {lead_gap}.", "No pillar has a predicted gap."),
-        "anomalies": _worded("Anomalies on record: {findings}. {finding_details}", "No anomalies are on record."),
+        "priorities": _worded("Lead with {lead}: the ML model puts its gap at {lead_gap}.", "No pillar stands out."),
+        "anomalies": _worded("Anomalies in the top-down model: {findings}. {finding_details}", "No anomalies."),
         "data_gaps": case(
             {"top_down_reliability IS NULL": quote("Without recent flow, no pillar has a top-down wallet.")},
             otherwise=_worded("No published figure sizes {unsized}.", "Published figures size all three pillars."),
@@ -102,21 +111,22 @@ def client_passages(facts: DataFrame) -> DataFrame:
     }
     lower, higher = (f"{end}(predicted_share, blended_share_pct)" for end in ("least", "greatest"))
     verdicts = {
+        "coalesce(predicted_gap, total_gap_zar_m) IS NULL": quote("The data supports no conclusion on its wallet."),
         "predicted_share + blended_share_pct IS NULL": "NULL",
         f"{higher} > {DISAGREEMENT_FACTOR} * {lower}": quote("The two estimates disagree, so quote neither as a fact."),
     }
     standing = join_present(
         " ",
         _worded(
-            "The learned models predict a share of {predicted_share} and a gap of {predicted_gap}.",
-            "The learned models give no prediction.",
+            "The ML model predicts a share of {predicted_share} and a gap of {predicted_gap}.",
+            "The ML model gives no prediction.",
         ),
         _worded(
-            "The top-down benchmark gives a share of {top_down_share} and a gap of {top_down_gap},"
+            "The top-down model gives a share of {top_down_share} and a gap of {top_down_gap},"
             " which is rank {opportunity_rank} in the portfolio.",
-            "There is no top-down estimate.",
+            "The top-down model gives no estimate.",
         ),
-        lookup("top_down_reliability", _CAVEATS),
+        f"coalesce({lookup('top_down_reliability', _CAVEATS)}, 'It has no benchmark for this client.')",
         case(verdicts, otherwise=quote("The two estimates broadly agree.")),
     )
     themes = (
@@ -150,21 +160,21 @@ def group_passages(facts: DataFrame) -> DataFrame:
     estimates = join_present(
         " ",
         _worded(
-            "The learned models give the bank {predicted_share} of a {predicted_wallet} wallet,"
+            "The ML model gives the bank {predicted_share} of a {predicted_wallet} wallet,"
             " leaving {predicted_gap}.",
-            "The learned models give no prediction.",
+            "The ML model gives no prediction.",
         ),
-        _worded("Top-down, {literal_gap} is left at the {moderate} clients whose benchmark can be taken literally."),
+        _worded("The top-down model leaves {literal_gap} at the {moderate} clients where it can be taken literally."),
     )
     replies = {
         "overview": estimates,
         "priorities": estimates,
         "reliability": _worded(
-            "Of the top-down benchmarks, {moderate} rest on rand accounts and can be taken literally,"
+            "Of the top-down model's benchmarks, {moderate} rest on rand accounts and can be taken literally,"
             " {low} are of global groups and show only a direction, and {insufficient} lack a revenue."
         ),
-        "anomalies": _worded("The top-down benchmarks of {flagged} show anomalies, {findings} in all."),
-        "data_gaps": _worded("For {incomplete}, some pillar has no top-down wallet; its flow totals {unsized_flow}."),
+        "anomalies": _worded("The top-down model shows anomalies for {flagged}, {findings} in all."),
+        "data_gaps": _worded("For {incomplete}, the top-down model cannot size flows of {unsized_flow} in all."),
     }
     opening = sentence("Clients in {subject}: {clients}.")
     themes = (

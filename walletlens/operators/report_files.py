@@ -82,7 +82,7 @@ def canonicalize_folders(selection: DataFrame, registry: DataFrame) -> DataFrame
     return yearly.join(meanings, "alias", "left").drop("alias")
 
 
-def extraction_backlog(folders: DataFrame, records: DataFrame) -> DataFrame:
+def extraction_backlog(folders: DataFrame, records: DataFrame, *keep: str) -> DataFrame:
     """For each of the canonicalized yearly folders, whether the figures on record were read from its chosen file."""
     recorded = project(
         first_per_group(records, ["canonical", "fiscal_year"], "record_no DESC"),
@@ -103,5 +103,6 @@ def extraction_backlog(folders: DataFrame, records: DataFrame) -> DataFrame:
         "chosen_file",
         "canonical",
         "recorded_file",
+        *keep,
         status=case(statuses, otherwise="'other_source'"),
     )

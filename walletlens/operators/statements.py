@@ -13,7 +13,7 @@ from walletlens.operators.fiscal import WRITTEN_DAY, parse_written_day
 # How statements are laid out, in lower case with single spaces and without digit grouping.
 UNIT = r"amounts in (r|[a-z]{3})( million| thousand|['’]000)"
 YEAR_HEADING = r"\A(?:notes? )?(20[0-9]{2}(?: 20[0-9]{2})*+)\z"
-PERIOD_END = rf"(?:year|weeks|months) ended\s({WRITTEN_DAY})"
+PERIOD_END = rf"ended ({WRITTEN_DAY})"
 _NUMBER = r"[0-9]+(?:\.[0-9]+)?"
 _CELL = rf"\A(?:-?{_NUMBER}|\({_NUMBER}\)|[-–]|n/a)\z"
 _CAPTION_AND_NOTE = rf"\A([^0-9]+?)(?: {_NUMBER})?\z"
@@ -71,7 +71,7 @@ def _statement_pages(pages: DataFrame) -> DataFrame:
         lines="split(tidy, '\n')",
         currency=f"if({code} = 'r', 'ZAR', upper({code}))",
         in_millions=f"regexp_extract(tidy, {regex(UNIT)}, 2) = ' million'",
-        period_end=parse_written_day(first_group("tidy", PERIOD_END)),
+        period_end=parse_written_day(first_group("regexp_replace(tidy, '\n+', ' ')", PERIOD_END)),
         is_restatement=matches("tidy", RESTATEMENT),
     )
 

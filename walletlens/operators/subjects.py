@@ -1,12 +1,16 @@
-"""What an open-ended question is about: its clients, even mistyped ones, its sectors and its theme.
+"""What an open-ended question is about: its clients, even mistyped ones, its sectors, its theme, and what is unclear.
 
 Each distinct text is looked at once, and each distinct word is resolved once, by equi-joins that never multiply rows.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
+from walletlens.functions.counts import NUMBER_WORDS
 from walletlens.functions.frames import aggregate, derive, join_totals, prefilter, project, salted_join, stack
-from walletlens.functions.sql import case, quote, struct
+from walletlens.functions.sql import array, case, quote, struct
 from walletlens.functions.text import matches, regex
 from walletlens.operators.linking import TEXT_KEY, possible_spans
 from walletlens.session import materialize, materialize_all
@@ -20,10 +24,36 @@ THEMES = {
 }
 GENERAL_THEME = "overview"
 
+# Words that name an industry even though they are everyday words.
+INDUSTRY_WORDS = ("consumer", "industrials", "pharma", "insurance", "mining", "estate", "tech", "telecoms")
+
 # Of the clients that a word fits, only the first and last are kept: it names one exactly if these are the same.
 _FITTING_CLIENTS = {"first_client": "min(first_client)", "last_client": "max(last_client)"}
 
 
+@dataclass(frozen=True)
+class Reading:
+    """What some questions are about, and what stays unclear in them.
+
+    ``questions`` has a row for each with its ``theme``, the list of what it is ``about``, the list of its ``doubts``,
+    and whether it is ``declined``. ``candidates`` has a row for each ambiguous ``word`` and ``candidate`` client.
+    """
+
+    questions: DataFrame
+    candidates: DataFrame
+
+    def subjects(self) -> DataFrame:
+        """Each question once for each ``scope`` and ``subject``."""
+        return project(self.questions, "*", "inline(about)").drop("about", "doubts")
+
+    def doubts(self, per_word: DataFrame) -> DataFrame:
+        """Each question once for each ``word`` and ``reason``; an ambiguous word meets its rows of ``per_word``."""
+        rows = project(self.questions, "*", "inline(doubts)").drop("about", "doubts", "text")
+        is_ambiguous = "reason = 'ambiguous_client'"
+        met = salted_join(rows.where(is_ambiguous), per_word, ["word"], spread_by="question_id")
+        return stack([rows.where(f"NOT {is_ambiguous}"), met])
+
+
 def question_subjects(questions: DataFrame, subjects: DataFrame, everyday_words: DataFrame) -> DataFrame:
     """Append ``scope``, ``subject`` and ``theme``, with a row for each of the ``subjects`` that a question names.
 
@@ -31,26 +61,109 @@ def question_subjects(questions: DataFrame, subjects: DataFrame, everyday_words:
     any client with that word, that is one letter off a word that only it has; everyday words count on neither side. A
     question that names nothing has one row, with the scope ``portfolio`` if it has a theme or says so, else ``none``.
     """
-    keyed = project(derive(questions, lowered="lower(coalesce(text, ''))"), "*", TEXT_KEY)
-    texts, known = materialize_all(
-        derive(aggregate(keyed, ["text_key", "lowered"], askers="count(*)"), words=_words("lowered")),
-        derive(subjects.distinct(), words=_words("lower(subject)")).where("size(words) > 0"),
-    )
-    named = stack([_by_phrase(texts, known), _by_word(texts, known.where("scope = 'client'"), everyday_words)])
-    # A text gathers only what its own words name.
-    lists = aggregate(named, ["text_key"], named="collect_set(struct(scope, subject))")
-
-    themes = {matches("lowered", wording): quote(theme) for theme, wording in THEMES.items()}
-    scope = f"if(theme = {quote(GENERAL_THEME)} AND NOT contains(lowered, 'portfolio'), 'none', 'portfolio')"
-    described = project(
-        texts.join(lists, "text_key", "left"),
-        "text_key",
-        "askers",
-        theme=case(themes, otherwise=quote(GENERAL_THEME)),
-        about=f"coalesce(named, array({struct(scope=scope, subject='string(NULL)')}))",
+    texts = _Texts(questions, subjects, everyday_words)
+    return project(texts.per_question(texts.described), *questions.columns, "inline(about)", "theme")
+
+
+def read_questions(
+    questions: DataFrame, subjects: DataFrame, everyday_words: DataFrame, industry_words: Sequence[str] = INDUSTRY_WORDS
+) -> Reading:
+    """Find the subjects as ``question_subjects`` does, and the words of each question that these do not account for.
+
+    Such a word is in no subject's name and fits none of its clients. Number words and everyday words never count,
+    unless they are ``industry_words``. Its reason is ``unknown_sector`` for those, ``ambiguous_client`` if it fits
+    several clients, and else ``unknown_word``. A question about nothing, without such words, has the one doubt
+    ``no_subject``. A question with doubts is declined unless it names a client or a sector.
+    """
+    texts = _Texts(questions, subjects, everyday_words)
+    described, candidates = materialize_all(texts.described, texts.candidates())
+
+    industry = f"CAST({array(quote(word.lower()) for word in industry_words)} AS array<string>)"
+    numbers = f"array_except({array(map(quote, NUMBER_WORDS))}, {industry})"
+    in_subjects = _words("lower(concat_ws(' ', about.subject))")
+    spare = project(described, "text_key", word=f"explode(array_except(words, concat({in_subjects}, {numbers})))")
+    is_industry = f"array_contains({industry}, word)"
+    # A word that fits just one client has made that client a subject.
+    reasons = {
+        "first_client = last_client": "NULL",
+        is_industry: "'unknown_sector'",
+        "first_client IS NULL": "'unknown_word'",
+    }
+    telling = spare.select("word").distinct().join(everyday_words.where(f"NOT {is_industry}"), "word", "anti")
+    judged = project(telling.join(texts.fits, "word", "left"), "word", reason=case(reasons, "'ambiguous_client'"))
+    unclear = materialize(judged.where("reason IS NOT NULL"))
+    uses = materialize(salted_join(prefilter(spare, unclear, "word"), unclear, ["word"], spread_by="text_key"))
+
+    clients = project(described, "text_key", candidate="explode(filter(about, it -> it.scope = 'client').subject)")
+    beside_clients = prefilter(uses, candidates, "word").join(clients, "text_key")
+    settled = salted_join(beside_clients, candidates, ["word", "candidate"], spread_by="text_key")
+    unresolved = uses.join(settled, ["text_key", "word"], "anti")
+    lists = aggregate(unresolved, ["text_key"], unresolved="collect_list(struct(word, reason))")
+    no_subject = struct(word="string(NULL)", reason="'no_subject'")
+    doubted = derive(
+        described.join(lists, "text_key", "left"),
+        doubts=f"coalesce(unresolved, IF(about[0].scope = 'none', array({no_subject}), array()))",
+        declined="size(doubts) > 0 AND about[0].subject IS NULL",
     )
-    joined = join_totals(keyed, materialize(described), ["text_key"], "askers")
-    return project(joined, *questions.columns, "inline(about)", "theme")
+    asked = project(texts.per_question(doubted), *questions.columns, "theme", "about", "doubts", "declined")
+    return Reading(materialize(asked), candidates)
+
+
+class _Texts:
+    """The distinct texts of some questions, and the clients that each of their words ``fits``."""
+
+    def __init__(self, questions: DataFrame, subjects: DataFrame, everyday_words: DataFrame) -> None:
+        self._keyed = project(derive(questions, lowered="lower(coalesce(text, ''))"), "*", TEXT_KEY)
+        self._texts, self._known = materialize_all(
+            derive(aggregate(self._keyed, ["text_key", "lowered"], askers="count(*)"), words=_words("lowered")),
+            derive(subjects.distinct(), words=_words("lower(subject)")).where("size(words) > 0"),
+        )
+        clients = self._known.where("scope = 'client'")
+        self._owned = project(clients, first_client="subject", last_client="subject", word="explode(words)")
+        self._used = project(self._texts, "text_key", word="explode(array_distinct(words))")
+        self._owners, self._vocabulary = materialize_all(
+            aggregate(self._owned, ["word"], **_FITTING_CLIENTS).join(everyday_words, "word", "anti"),
+            self._used.select("word").distinct().join(everyday_words, "word", "anti"),
+        )
+        longest = aggregate(self._owners, longest="coalesce(max(length(word)), 0)").first().longest
+        self._unknown = self._vocabulary.where(f"length(word) <= {longest + 1}").join(self._owners, "word", "anti")
+        near_owners = aggregate(_with_wildcards(self._owners), ["pattern"], **_FITTING_CLIENTS)
+        mistyped = aggregate(_with_wildcards(self._unknown).join(near_owners, "pattern"), ["word"], **_FITTING_CLIENTS)
+        self.fits = materialize(stack([self._owners, mistyped]))
+
+    @property
+    def described(self) -> DataFrame:
+        """Each text with its ``words``, its ``theme`` and the list of what it is ``about``."""
+        meanings = project(self.fits.where("first_client = last_client"), "word", "first_client AS subject")
+        by_word = salted_join(prefilter(self._used, meanings, "word"), meanings, ["word"], spread_by="text_key")
+        named = stack([_by_phrase(self._texts, self._known), derive(by_word, scope="'client'")])
+        # A text gathers only what its own words name.
+        lists = aggregate(named, ["text_key"], named="collect_set(struct(scope, subject))")
+
+        themes = {matches("lowered", wording): quote(theme) for theme, wording in THEMES.items()}
+        scope = f"if(theme = {quote(GENERAL_THEME)} AND NOT contains(lowered, 'portfolio'), 'none', 'portfolio')"
+        return project(
+            self._texts.join(lists, "text_key", "left"),
+            "text_key",
+            "askers",
+            "words",
+            theme=case(themes, otherwise=quote(GENERAL_THEME)),
+            about=f"coalesce(named, array({struct(scope=scope, subject='string(NULL)')}))",
+        )
+
+    def candidates(self) -> DataFrame:
+        """Each ``word`` of the texts that fits several clients, once for each such ``candidate``."""
+        ambiguous = self.fits.where("first_client != last_client")
+        spelled_right = self._vocabulary.join(self._owners.where("first_client != last_client"), "word", "semi")
+        near_words = project(_with_wildcards(self._owners), "pattern", meant="word")
+        mistyped = _with_wildcards(self._unknown.join(ambiguous, "word", "semi")).join(near_words, "pattern")
+        readings = stack([derive(spelled_right, meant="word"), mistyped.select("word", "meant")]).distinct()
+        owned = project(self._owned, meant="word", candidate="first_client")
+        return salted_join(owned, readings, ["meant"], spread_by="candidate").select("word", "candidate").distinct()
+
+    def per_question(self, per_text: DataFrame) -> DataFrame:
+        """Each question with the row of its text."""
+        return join_totals(self._keyed, materialize(per_text.drop("words")), ["text_key"], "askers")
 
 
 def _words(text: str) -> str:
@@ -66,23 +179,6 @@ def _by_phrase(texts: DataFrame, known: DataFrame) -> DataFrame:
     return salted_join(prefilter(found, phrases, "phrase"), phrases, ["phrase"], spread_by="text_key")
 
 
-def _by_word(texts: DataFrame, clients: DataFrame, everyday_words: DataFrame) -> DataFrame:
-    owned = project(clients, first_client="subject", last_client="subject", word="explode(words)")
-    used = project(texts, "text_key", word="explode(array_distinct(words))")
-    owners, vocabulary = materialize_all(
-        aggregate(owned, ["word"], **_FITTING_CLIENTS).join(everyday_words, "word", "anti"),
-        used.select("word").distinct().join(everyday_words, "word", "anti"),
-    )
-    longest = aggregate(owners, longest="coalesce(max(length(word)), 0)").first().longest
-    unknown = vocabulary.where(f"length(word) <= {longest + 1}").join(owners, "word", "anti")
-    near_owners = aggregate(_with_wildcards(owners), ["pattern"], **_FITTING_CLIENTS)
-    mistyped = aggregate(_with_wildcards(unknown).join(near_owners, "pattern"), ["word"], **_FITTING_CLIENTS)
-
-    unique = stack([owners, mistyped]).where("first_client = last_client")
-    meanings = materialize(project(unique, "word", scope="'client'", subject="first_client"))
-    return salted_join(prefilter(used, meanings, "word"), meanings, ["word"], spread_by="text_key")
-
-
 def _with_wildcards(words: DataFrame) -> DataFrame:
     """Each word once for every ``pattern`` in which a wildcard replaces one of its letters or is put between two.
 

@@ -44,6 +44,14 @@ def pillar_columns(pillar: int) -> dict[str, str]:
     }
 
 
+# All columns of the wallet model that the dashboard and the open answers show.
+MODEL_SCHEMA = {
+    **BENCHMARK_SCHEMA,
+    **dict.fromkeys(BLENDED_COLUMNS, "double"),
+    **{column: "double" for pillar in PILLARS for column in pillar_columns(pillar).values()},
+}
+
+
 def _size_pillars(rows: DataFrame, share_decimals: int) -> DataFrame:
     """Append flow, wallet, share and gap of each pillar, and the tier, to rows with spend and ``*_zar_m`` figures.
 

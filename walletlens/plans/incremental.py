@@ -7,7 +7,7 @@ leaves the tables as one clean run would.
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGERS, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, prefilter, project
@@ -24,6 +24,8 @@ from walletlens.sources.store import Store, in_subfolders
 _MONTHLY = Period(date(2000, 1, 1), date(2099, 12, 31))
 _BOOKING_MONTH = f"IF({_MONTHLY.contains('date')}, left(string(date), 7), 'other')"
 
+_GOLD_TABLES = (layers.GOLD_CONTRIBUTIONS, *map(layers.gold_table, LEDGERS))
+
 
 def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
@@ -34,55 +36,63 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
 
     Each row keeps the number of its ``first_delivery``. The rows received and added are logged.
     """
-    table = layers.silver_table(ledger)
+    table, months = layers.silver_table(ledger), booking_months(raw)
     fresh = to_mergeable_silver(raw, delivery)
     if store.has(table):
-        taken = possible_originals(store, ledger, raw)
+        taken = possible_originals(store, ledger, raw, months)
         equal = [fresh[column].eqNullSafe(taken[column]) for column in fresh.columns if column != "first_delivery"]
         fresh = fresh.join(taken, equal, "left_anti")
     else:
         # Records the columns, which a write by month does not do for a delivery without rows.
         store.replace(table, fresh.limit(0))
     by_month = derive(fresh, booking_month=_BOOKING_MONTH).hint("rebalance", "booking_month")
-    counts = {"delivery": f"{delivery}", "rows_received": f"{raw.count()}", "rows_added": "count(*)"}
+    received = sum(month.size for month in months)
+    counts = {"delivery": f"{delivery}", "rows_received": f"{received}", "rows_added": "count(*)"}
     store.append(table, by_month, _label(delivery), counts, by="booking_month")
     return store.read(table)
 
 
-def possible_originals(store: Store, ledger: Ledger, raw: DataFrame) -> DataFrame:
-    """The stored silver rows of which the raw rows might be repeats.
+def booking_months(raw: DataFrame) -> list[Row]:
+    """The ``name``, ``size``, ``first_day`` and ``last_day`` of each subfolder into which the raw rows fall."""
+    extent = {"size": "count(*)", "first_day": "min(date)", "last_day": "max(date)"}
+    return aggregate(raw, [f"{_BOOKING_MONTH} AS name"], **extent).collect()
+
+
+def possible_originals(store: Store, ledger: Ledger, raw: DataFrame, months: list[Row]) -> DataFrame:
+    """The stored silver rows of which the raw rows, which fall into these months, might be repeats.
 
     A repeat has the date and the id of its original. So other months are not read, and other ids are not shuffled.
     """
     stored = store.read(layers.silver_table(ledger))
     if not set(LINEAGE) <= set(stored.columns):
         raise ValueError(f"the silver in {store.folder} belongs to a stream; land the delivery's files there instead")
-    months = aggregate(raw, [f"{_BOOKING_MONTH} AS name"], first_day="min(date)", last_day="max(date)").collect()
     days = [Period(month.first_day, month.last_day).contains("date") for month in months if month.first_day]
     in_months = stored.where(in_subfolders("booking_month", (month.name for month in months)))
     return prefilter(in_months.where(" OR ".join([*days, "date IS NULL"])), raw, ledger.id_column)
 
 
-def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame) -> None:
+def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str | None = None) -> None:
     """Bring the gold tables up to date with all silver rows of a delivery, rewriting only the client-years they touch.
 
     Each delivery's sums are kept per country, from which distinct countries are counted exactly without reading old
     silver again.
     """
     touched = materialize(gold.contributions(silver, windows))
-    store.upsert(layers.GOLD_CONTRIBUTIONS, touched, gold.CONTRIBUTION_KEY)
+    store.upsert(layers.GOLD_CONTRIBUTIONS, touched, gold.CONTRIBUTION_KEY, label)
 
     history = store.read_latest(layers.GOLD_CONTRIBUTIONS, gold.CONTRIBUTION_KEY)
     changes = layers.gold_tables(history.join(touched, list(gold.GOLD_KEY), "left_semi"))
-    upserts = (partial(store.upsert, layers.gold_table(ledger), changes[ledger], COMPANY_YEAR) for ledger in silver)
-    together(store.spark, *upserts)
+    upsert = partial(store.upsert, keys=COMPANY_YEAR, label=label)
+    together(store.spark, *(partial(upsert, layers.gold_table(ledger), changes[ledger]) for ledger in silver))
 
 
 def _require_gold_from_silver(store: Store) -> None:
-    """Without the silver and the sums behind it, repeats would be added to gold, or its totals overwritten."""
-    has_history = store.has(layers.GOLD_CONTRIBUTIONS) and all(map(store.has, map(layers.silver_table, LEDGERS)))
-    if not has_history and any(map(store.has, map(layers.gold_table, LEDGERS))):
-        raise ValueError(f"the gold in {store.folder} was not built from silver there; run a full build first")
+    """What is new to any other silver may be in the gold already, and what is not new to it may be missing there."""
+    build = layers.silver_build(store)
+    if not all((label or "").startswith(build) for table in _GOLD_TABLES for label in store.labels(table)):
+        raise ValueError(
+            f"the gold in {store.folder} was not built from silver as it is now stored there; run silver_to_gold first"
+        )
 
 
 def gold_changes(store: Store, delivery: int) -> DataFrame:
@@ -123,16 +133,22 @@ def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, deli
     """Merge a numbered delivery of the three ledgers into silver, and upsert the rows that were new into gold.
 
     Deliveries count from 1, and may follow a full build. The fiscal calendar must be the one of the earlier deliveries;
-    after a changed year end, rebuild gold instead.
+    after a changed year end, rebuild gold instead. Without any gold, it is built from all stored silver. Gold that
+    comes from elsewhere, or from before the last full build of silver, is refused.
     """
     if delivery <= layers.FULL_BUILD:
         raise ValueError("deliveries are numbered from 1")
     inputs, store = Inputs(spark, source), Store(spark, output)
     _require_gold_from_silver(store)
-    raw = inputs.ledgers()
-    together(spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
-    added = {ledger: store.read(layers.silver_table(ledger), _label(delivery)) for ledger in raw}
-    upsert_gold(store, added, layers.windows(inputs))
+    inputs.require(*(ledger.table for ledger in LEDGERS))
+
+    def merge(ledger: Ledger) -> None:
+        merge_silver(store, ledger, inputs.columnar(ledger.table), delivery)
+
+    together(spark, *(partial(merge, ledger) for ledger in LEDGERS))
+    uncounted = _label(delivery) if all(map(store.has, _GOLD_TABLES)) else None
+    added = {ledger: store.read(layers.silver_table(ledger), uncounted) for ledger in LEDGERS}
+    upsert_gold(store, added, layers.windows(inputs), layers.silver_build(store))
     return gold_changes(store, delivery)
 
 

@@ -9,6 +9,7 @@ from walletlens.functions.frames import project
 from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans.financials import named_records
 from walletlens.session import materialize, together
+from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
@@ -85,6 +86,11 @@ def publish_silver(store: Store, silver: Ledgers, label: str | None = None) -> L
     return dict(zip(silver, together(store.spark, *writes)))
 
 
+def silver_build(store: Store) -> str:
+    """The label of gold that comes from the stored silver. Any full build of that changes it, and no delivery does."""
+    return f"silver-{'-'.join(store.last_full_write(silver_table(ledger)) or 'none' for ledger in LEDGERS)}"
+
+
 def publish_gold(store: Store, silver: Ledgers, fiscal_years: DataFrame, label: str | None = None) -> DataFrame:
     """Replace the three stored gold tables, and the sums that later deliveries add to; returns the gold rows."""
     sums = store.replace(GOLD_CONTRIBUTIONS, gold.contributions(silver, fiscal_years), label)
@@ -125,8 +131,11 @@ def silver_to_gold(
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
     fiscal_years = windows(inputs)
-    ledgers = load_silver(Store(spark, silver)) if silver else publish_silver(store, build_silver(inputs))
-    return gold.gold_by_client_year(publish_gold(store, ledgers, fiscal_years))
+    cleaned = Store(spark, silver or store.folder)
+    ledgers = load_silver(cleaned) if silver else publish_silver(store, build_silver(inputs))
+    is_own_silver = Location(spark, cleaned.folder).qualified() == Location(spark, store.folder).qualified()
+    origin = silver_build(store) if is_own_silver else None
+    return gold.gold_by_client_year(publish_gold(store, ledgers, fiscal_years, origin))
 
 
 def clean_transactions(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,23 +1,23 @@
 """Jobs that train the share models, and jobs that score with the stored ones and never fit or replace any."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.domain import CROSS_BORDER
+from walletlens.domain import CROSS_BORDER, LEDGERS
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.operators import elastic_net, extrapolation, scoring
 from walletlens.operators.gold import ledger_gold
 from walletlens.operators.training import training_set
 from walletlens.plans.financials import load_panel, reported_panel
-from walletlens.plans.layers import build_gold, build_silver, load_gold, publish_gold, windows
+from walletlens.plans.layers import build_gold, build_silver, gold_table, load_gold, publish_gold, windows
 from walletlens.session import materialize
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
 MODELS = "models/share_models"
-TRAINING_ROWS = "models/training_rows"
 RANGE_CHECK = "predictions/range_check"
 
 _TERMS = ("feature_mean", "feature_scale", "coefficient", "intercept")
@@ -28,8 +28,10 @@ def build_training_set(inputs: Inputs) -> DataFrame:
     return training_set(build_gold(inputs), reported_panel(inputs))
 
 
-def build_predictions(inputs: Inputs) -> DataFrame:
-    """Every client's predictions from models fitted at the default setting, with nothing stored."""
+def build_predictions(inputs: Inputs, stored: str | None = None) -> DataFrame:
+    """Every client's predictions: from the gold and models in the folder ``stored``, or else from a default fit."""
+    if stored:
+        return stored_predictions(Store(inputs.spark, stored))
     gold = materialize(build_gold(inputs))
     return scoring.score_portfolio(gold, elastic_net.fit_models(training_set(gold, reported_panel(inputs))))
 
@@ -37,20 +39,32 @@ def build_predictions(inputs: Inputs) -> DataFrame:
 def publish_fitted_models(
     store: Store, training: DataFrame, setting: elastic_net.Setting = elastic_net.DEFAULT_SETTING
 ) -> DataFrame:
-    """Store the training rows and the models fitted to them at one setting; returns the models."""
-    return store.replace(MODELS, elastic_net.fit_models(store.replace(TRAINING_ROWS, training), setting))
+    """Store, in one commit, the training rows and the models fitted to them at one setting; returns the models."""
+    return store.replace_derived(MODELS, training, partial(elastic_net.fit_models, setting=setting))
 
 
 def publish_tuned_models(store: Store, training: DataFrame, label: str | None = None) -> DataFrame:
-    """Store the training rows and the models tuned on them; returns the models."""
-    return store.replace(MODELS, elastic_net.tune_models(store.replace(TRAINING_ROWS, training, label)), label)
+    """Store, in one commit, the training rows and the models tuned on them; returns the models."""
+    return store.replace_derived(MODELS, training, elastic_net.tune_models, label)
+
+
+def missing_scoring_tables(store: Store) -> list[str]:
+    """Those of the models and the three gold tables that the store lacks."""
+    return [table for table in (MODELS, *map(gold_table, LEDGERS)) if not store.has(table)]
+
+
+def load_scoring_tables(store: Store) -> tuple[DataFrame, DataFrame]:
+    """The stored gold and models. Missing ones are an error that names them all."""
+    if missing := missing_scoring_tables(store):
+        raise FileNotFoundError(f"there is no table {', '.join(missing)} in {store.folder}; run raw_to_portfolio first")
+    return load_gold(store), store.read(MODELS)
 
 
 def stored_predictions(store: Store, clients: Sequence[str] | None = None) -> DataFrame:
     """Predictions from the stored gold tables and models, for all clients or only the named ones."""
-    gold = load_gold(store)
+    gold, models = load_scoring_tables(store)
     wanted = gold if clients is None else gold.where(F.col("entity_name").isin(list(clients)))
-    return scoring.score_portfolio(wanted, store.read(MODELS))
+    return scoring.score_portfolio(wanted, models)
 
 
 def _tuning_report(models: DataFrame) -> DataFrame:
@@ -133,13 +147,14 @@ def score_prospects(spark: SparkSession, source: Source, output: str) -> DataFra
 def prediction_range_check(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Flag the client and prospect predictions whose inputs lie outside the stored models' training data."""
     store = Store(spark, output)
-    gold, ranges = load_gold(store), extrapolation.training_ranges(store.read(TRAINING_ROWS))
+    models, training = store.read_with_source(MODELS)
+    gold, ranges = load_gold(store), extrapolation.training_ranges(training)
     prospects = scoring.prospect_activity(Inputs(spark, source).optional("prospects"), ledger_gold(gold, CROSS_BORDER))
     activity = [
         derive(scoring.latest_features(gold), source="'client'", subject="entity_name"),
         derive(prospects, source="'prospect'", subject="string(prospect_id)"),
     ]
-    checked = store.replace(RANGE_CHECK, extrapolation.check_ranges(stack(activity), store.read(MODELS), ranges))
+    checked = store.replace(RANGE_CHECK, extrapolation.check_ranges(stack(activity), models, ranges))
     counts = aggregate(checked, ["target", "source"], predictions="count(*)", extrapolated="count_if(extrapolated)")
     report = {"Training ranges": ranges, "Predictions outside them": counts}
     store.write_report("reports/prediction_ranges", "Predictions beyond the training data", report)

@@ -1,4 +1,7 @@
-"""Jobs that turn the predictions into the tables that bankers read."""
+"""Jobs that turn the predictions into the tables that bankers read.
+
+With ``stored``, the output folder of a training job, they use its gold and models. Without, they fit default ones.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,49 +12,54 @@ from walletlens.operators.identity import ledger_names
 from walletlens.operators.notes import split_sections
 from walletlens.operators.spend import active_clients
 from walletlens.plans.benchmark import ANOMALIES, build_model
-from walletlens.plans.models import build_predictions, score_prospects
+from walletlens.plans.models import build_predictions, missing_scoring_tables, score_prospects
 from walletlens.session import materialize, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
+DASHBOARD_PREDICTIONS = "dashboard/predictions"
+LIVE_PORTFOLIO = "dashboard/live_portfolio"
+
 
-def predicted_opportunities(spark: SparkSession, source: Source) -> DataFrame:
+def predicted_opportunities(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Total each client's predicted wallet and gap over its computable targets."""
-    return portfolio.predicted_opportunities(build_predictions(Inputs(spark, source)))
+    return portfolio.predicted_opportunities(build_predictions(Inputs(spark, source), stored))
 
 
-def top_predicted_opportunities(spark: SparkSession, source: Source, count: int = 5) -> DataFrame:
+def top_predicted_opportunities(
+    spark: SparkSession, source: Source, count: int = 5, stored: str | None = None
+) -> DataFrame:
     """The clients with the largest predicted gap."""
-    best = portfolio.largest_gaps(predicted_opportunities(spark, source), count)
+    best = portfolio.largest_gaps(predicted_opportunities(spark, source, stored), count)
     return project(best, "opportunity_rank", "entity_name", "total_gap_zar_m", "predicted_share_pct")
 
 
-def live_portfolio(spark: SparkSession, source: Source) -> DataFrame:
+def live_portfolio(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """One row per current client with its predicted share and gap, blended and per pillar."""
-    return portfolio.live_portfolio(build_predictions(Inputs(spark, source)))
+    return portfolio.live_portfolio(build_predictions(Inputs(spark, source), stored))
 
 
-def whitespace_matrix(spark: SparkSession, source: Source) -> DataFrame:
+def whitespace_matrix(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """The client-by-pillar matrix of unclaimed share behind the opportunity heat map."""
-    return portfolio.whitespace_matrix(live_portfolio(spark, source))
+    return portfolio.whitespace_matrix(live_portfolio(spark, source, stored))
 
 
-def recommend_pillar(spark: SparkSession, source: Source) -> DataFrame:
+def recommend_pillar(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Recommend for each client the pillar with the largest predicted gap."""
-    return portfolio.recommend_pillar(build_predictions(Inputs(spark, source)))
+    return portfolio.recommend_pillar(build_predictions(Inputs(spark, source), stored))
 
 
-def explain_gap(spark: SparkSession, source: Source) -> DataFrame:
+def explain_gap(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Name the target that drives each client's predicted gap, and say whether there is a benchmark to compare with."""
     inputs = Inputs(spark, source)
-    breakdown = portfolio.gap_breakdown(build_predictions(inputs))
+    breakdown = portfolio.gap_breakdown(build_predictions(inputs, stored))
     return flag_presence(breakdown, active_clients(inputs.ledgers()), ["entity_name"], "has_benchmark")
 
 
-def prediction_narratives(spark: SparkSession, source: Source) -> DataFrame:
+def prediction_narratives(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Write a short account of the predictions for every client in the ledgers."""
     inputs = Inputs(spark, source)
-    return narratives.describe_predictions(ledger_names(inputs.ledgers()), build_predictions(inputs))
+    return narratives.describe_predictions(ledger_names(inputs.ledgers()), build_predictions(inputs, stored))
 
 
 def prospect_narratives(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -60,39 +68,45 @@ def prospect_narratives(spark: SparkSession, source: Source, output: str) -> Dat
     return narratives.describe_predictions(prospects, score_prospects(spark, source, output), key="prospect_id")
 
 
-def both_estimates(inputs: Inputs) -> list[DataFrame]:
+def both_estimates(inputs: Inputs, stored: str | None) -> list[DataFrame]:
     """The predictions and the top-down wallet model, computed side by side."""
     return together(
-        inputs.spark, lambda: materialize(build_predictions(inputs)), lambda: materialize(build_model(inputs))
+        inputs.spark, lambda: materialize(build_predictions(inputs, stored)), lambda: materialize(build_model(inputs))
     )
 
 
-def client_summary(spark: SparkSession, source: Source) -> DataFrame:
+def client_summary(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Put each current client's predicted gap, top-down benchmark and latest briefing note side by side."""
     inputs = Inputs(spark, source)
-    predictions, model = both_estimates(inputs)
+    predictions, model = both_estimates(inputs, stored)
     return narratives.client_summary(predictions, model, split_sections(inputs.optional("analyst_notes")))
 
 
-def estimate_cross_check(spark: SparkSession, source: Source) -> DataFrame:
+def estimate_cross_check(spark: SparkSession, source: Source, stored: str | None = None) -> DataFrame:
     """Compare the learned and the top-down estimate for every client and pillar."""
-    predictions, model = both_estimates(Inputs(spark, source))
+    predictions, model = both_estimates(Inputs(spark, source), stored)
     return portfolio.estimate_cross_check(portfolio.live_portfolio(predictions), model)
 
 
 def portfolio_dashboard(spark: SparkSession, source: Source, output: str | None = None, count: int = 10) -> DataFrame:
     """Store the tables behind the executive dashboard, all from one set of predictions; returns its headline figures.
 
-    The clients' anomalies and briefing notes are added if ``output`` holds the former and ``source`` the latter.
+    Gold and models that ``output`` already holds are used instead of a default fit, so that its tables agree. The
+    clients' anomalies and briefing notes are added if ``output`` holds the former and ``source`` the latter.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
+    stored = None if missing_scoring_tables(store) else store.folder
     predictions, model = together(
         spark,
-        lambda: store.replace("dashboard/predictions", build_predictions(inputs)),
+        lambda: store.replace(DASHBOARD_PREDICTIONS, build_predictions(inputs, stored)),
         lambda: materialize(build_model(inputs)),
     )
-    clients = store.replace("dashboard/live_portfolio", portfolio.live_portfolio(predictions))
+    return publish_dashboard(inputs, store, predictions, model, count)
+
 
+def publish_dashboard(inputs: Inputs, store: Store, predictions: DataFrame, model: DataFrame, count: int) -> DataFrame:
+    """Replace the dashboard's tables with those of these stored predictions and wallet model; returns its headline."""
+    clients = store.replace(LIVE_PORTFOLIO, portfolio.live_portfolio(predictions))
     digests = client_anomaly_digest(clients.selectExpr("entity_name"), store.read_or_empty(ANOMALIES, FINDING_SCHEMA))
     notes = project(
         narratives.with_benchmarks(digests, model, split_sections(inputs.optional("analyst_notes"))),

@@ -4,13 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import CROSS_BORDER, TRADE, TRANSACTIONAL, Ledger
+from walletlens.domain import CROSS_BORDER, LEDGERS, TRADE, TRANSACTIONAL, Ledger
 from walletlens.functions.frames import aggregate, derive, project, stack, unfold
 from walletlens.functions.sql import lookup, quote
 from walletlens.operators import identity, profiling
 from walletlens.operators.cleaning import stack_ledgers
 from walletlens.plans.financials import confirmed_names
 from walletlens.session import materialize, materialize_all, together
+from walletlens.sources.csv_files import POSITION
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.schemas import LEDGER_COLUMN_NOTES
 from walletlens.sources.store import Store
@@ -100,6 +101,14 @@ def entity_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
     return identity.identity_clusters(Inputs(spark, source).ledgers())
 
 
+def locate_failing_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """Point to the file and line of every failing row of the CSV ledgers, so that their sender can correct it."""
+    inputs = Inputs(spark, source)
+    located = together(spark, *(partial(inputs.with_positions, ledger.table) for ledger in LEDGERS))
+    checked = stack_ledgers({ledger: profiling.check_rows(rows, ledger) for ledger, rows in zip(LEDGERS, located)})
+    return checked.where("reasons IS NOT NULL").select("ledger", *POSITION, "record_id", "entity_id", "reasons")
+
+
 def ledger_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store each ledger's rows as accepted or, whole and with their reasons, as quarantined; lists the latter."""
     store = Store(spark, output)

@@ -1,16 +1,20 @@
 """Jobs on the questions of bankers. Those that answer use the stored gold tables and models, and fit nothing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from walletlens.domain import TRAILING_YEAR
+from walletlens.domain import LEDGERS, TRAILING_YEAR
 from walletlens.functions.frames import project, stack
 from walletlens.operators import answers, open_questions, passages
-from walletlens.operators.anomalies import FINDING_SCHEMA
+from walletlens.operators.anomalies import DETAILED_FINDING_SCHEMA, FINDING_SCHEMA
+from walletlens.operators.comparisons import QUESTION, compare_subjects
 from walletlens.operators.intents import label_intents
 from walletlens.operators.linking import NameIndex
+from walletlens.operators.portfolio import live_portfolio
 from walletlens.operators.spend import active_clients, client_rows
-from walletlens.operators.subjects import question_subjects
-from walletlens.operators.wallet import BENCHMARK_SCHEMA, rank_by_gap
+from walletlens.operators.subjects import INDUSTRY_WORDS, question_subjects, read_questions
+from walletlens.operators.wallet import BENCHMARK_SCHEMA, MODEL_SCHEMA, rank_by_gap
 from walletlens.plans.benchmark import ANOMALIES, WALLET_MODEL
 from walletlens.plans.layers import current_clients, load_gold
 from walletlens.plans.models import stored_predictions
@@ -26,31 +30,47 @@ OPEN_EVIDENCE = "questions/open_evidence"
 
 def client_names(inputs: Inputs) -> NameIndex:
     """The names that questions may mention: the current clients or, without any, those with recent spend."""
-    return _index(current_clients(inputs), otherwise=active_clients(inputs.ledgers()))
-
-
-def _index(clients: DataFrame, otherwise: DataFrame) -> NameIndex:
-    names = NameIndex(clients)
-    return NameIndex(otherwise) if names.is_empty() else names
+    return NameIndex(current_clients(inputs), otherwise=active_clients(inputs.ledgers()))
 
 
 def _stored_clients(store: Store) -> DataFrame:
     return load_gold(store).selectExpr("entity_name").distinct()
 
 
+def label_stored_questions(inputs: Inputs, store: Store) -> DataFrame:
+    """The bankers' questions, linked to the stored clients and labelled."""
+    names = NameIndex(_stored_clients(store), otherwise=store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA))
+    return materialize(label_intents(names.link(inputs["banker_questions"])))
+
+
 def _labelled_and_predictions(inputs: Inputs, store: Store) -> list[DataFrame]:
-    """The bankers' questions, linked to the stored clients, and the predictions that answer them."""
-    benchmarked = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
+    predictions = stored_predictions(store)
+    return together(store.spark, lambda: label_stored_questions(inputs, store), lambda: materialize(predictions))
 
-    def label() -> DataFrame:
-        return materialize(label_intents(_index(_stored_clients(store), benchmarked).link(inputs["banker_questions"])))
 
-    return together(store.spark, label, lambda: materialize(stored_predictions(store)))
+def publish_answers(store: Store, labelled: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Replace the stored answers, and the questions that need an analyst; returns the former."""
+    model = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
+    findings = store.read_or_empty(ANOMALIES, FINDING_SCHEMA)
+    replies = answers.answer_questions(labelled, _stored_clients(store), predictions, model, findings)
+    unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
+    answered, _ = together(
+        store.spark,
+        lambda: store.replace(ANSWERS, replies),
+        lambda: store.replace(ESCALATED, unmatched, counts={"questions": "count(*)"}),
+    )
+    return answered
+
+
+def _recent_clients(inputs: Inputs) -> DataFrame:
+    """The names and sectors with spend in the trailing year."""
+    bookings = stack(client_rows(raw, TRAILING_YEAR) for raw in inputs.ledgers().values())
+    return bookings.select("entity_name", "sector").distinct()
 
 
-def _open_subjects(inputs: Inputs, clients: DataFrame, recent: DataFrame) -> DataFrame:
-    """The subjects of the open questions and of those that no rule matches; ``recent`` names clients and sectors."""
-    labelled = label_intents(_index(clients, recent).link(inputs.optional("banker_questions")))
+def _open_questions(inputs: Inputs, clients: DataFrame, recent: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The open questions with those that no rule matches, the subjects that they may name, and the everyday words."""
+    labelled = label_intents(NameIndex(clients, recent).link(inputs.optional("banker_questions")))
     asked = [
         project(inputs.optional("open_questions"), "'open' AS source", "question_id", "text"),
         project(labelled.where("intent = 'unmatched'"), "'banker' AS source", "question_id", "text"),
@@ -59,7 +79,7 @@ def _open_subjects(inputs: Inputs, clients: DataFrame, recent: DataFrame) -> Dat
         project(clients, scope="'client'", subject="entity_name"),
         project(recent, scope="'sector'", subject="sector"),
     ]
-    return question_subjects(materialize(stack(asked)), stack(known), inputs["everyday_words"])
+    return materialize(stack(asked)), stack(known), inputs["everyday_words"]
 
 
 def link_question_clients(spark: SparkSession, source: Source) -> DataFrame:
@@ -77,9 +97,25 @@ def label_question_intents(spark: SparkSession, source: Source) -> DataFrame:
 def open_question_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """Find the clients, even mistyped ones, the sectors and the theme that each open-ended question is about."""
     inputs = Inputs(spark, source)
-    bookings = stack(client_rows(raw, TRAILING_YEAR) for raw in inputs.ledgers().values())
-    recent = bookings.select("entity_name", "sector").distinct()
-    return _open_subjects(inputs, materialize(current_clients(inputs)), recent).drop("text")
+    asked = _open_questions(inputs, materialize(current_clients(inputs)), _recent_clients(inputs))
+    return question_subjects(*asked).drop("text")
+
+
+def unanswerable_questions(
+    spark: SparkSession, source: Source, industry_words: Sequence[str] = INDUSTRY_WORDS
+) -> DataFrame:
+    """Say which open-ended questions cannot be answered as asked, and why, with the clients that a word could mean."""
+    inputs = Inputs(spark, source)
+    asked = _open_questions(inputs, materialize(current_clients(inputs)), _recent_clients(inputs))
+    reading = read_questions(*asked, industry_words)
+    return reading.doubts(reading.candidates).select(*QUESTION, "word", "candidate", "reason", "declined")
+
+
+def compare_question_subjects(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Compare the clients and sectors that one question names, by the models and the wallet model in ``output``."""
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    model, clients = store.read_or_empty(WALLET_MODEL, MODEL_SCHEMA), live_portfolio(stored_predictions(store))
+    return compare_subjects(question_subjects(*_open_questions(inputs, _stored_clients(store), model)), clients, model)
 
 
 def answer_questions(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -88,17 +124,7 @@ def answer_questions(spark: SparkSession, source: Source, output: str) -> DataFr
     The answers are stored there, as are the questions that need an analyst.
     """
     store = Store(spark, output)
-    labelled, predictions = _labelled_and_predictions(Inputs(spark, source), store)
-    model = store.read_or_empty(WALLET_MODEL, BENCHMARK_SCHEMA)
-    findings = store.read_or_empty(ANOMALIES, FINDING_SCHEMA)
-    replies = answers.answer_questions(labelled, _stored_clients(store), predictions, model, findings)
-    unmatched = project(labelled.where("intent = 'unmatched'"), "question_id", "text")
-    answered, _ = together(
-        spark,
-        lambda: store.replace(ANSWERS, replies),
-        lambda: store.replace(ESCALATED, unmatched, counts={"questions": "count(*)"}),
-    )
-    return answered
+    return publish_answers(store, *_labelled_and_predictions(Inputs(spark, source), store))
 
 
 def ranked_answer_figures(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -109,21 +135,26 @@ def ranked_answer_figures(spark: SparkSession, source: Source, output: str) -> D
 def answer_open_questions(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Answer the open and the escalated questions from the gold, models, wallet model and anomalies in ``output``.
 
-    The answers are stored there, with the whole rankings of which each lists as many clients as was asked for.
+    Only gold and models must exist; without a wallet model, the sectors come from the ledgers if ``source`` has them.
+    The answers are stored in ``output``, with the whole rankings of which each lists as many clients as was asked for.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
-    model, findings = store.read(WALLET_MODEL), store.read(ANOMALIES)
+    predictions, model = materialize(stored_predictions(store)), store.read_or_empty(WALLET_MODEL, MODEL_SCHEMA)
+    findings = store.read_or_empty(ANOMALIES, DETAILED_FINDING_SCHEMA)
+    has_ledgers = all(ledger.table in inputs for ledger in LEDGERS)
+    recent = _recent_clients(inputs) if has_ledgers and not store.has(WALLET_MODEL) else model
 
     def put_into_words() -> list[DataFrame]:
-        facts = materialize(passages.client_facts(stored_predictions(store), rank_by_gap(model), findings))
+        facts = materialize(passages.client_facts(predictions, rank_by_gap(model), findings))
         return together(
             spark,
             lambda: materialize(stack([passages.client_passages(facts), passages.group_passages(facts)])),
             lambda: store.replace(OPEN_EVIDENCE, passages.ranked_evidence(facts)),
         )
 
-    subjects, (texts, evidence) = together(
-        spark, lambda: materialize(_open_subjects(inputs, _stored_clients(store), model)), put_into_words
+    reading, (texts, evidence) = together(
+        spark, lambda: read_questions(*_open_questions(inputs, _stored_clients(store), recent)), put_into_words
     )
-    counts = {"questions": "count(*)", "answered": "count_if(answered)"}
-    return store.replace(OPEN_ANSWERS, open_questions.answer_open_questions(subjects, texts, evidence), counts=counts)
+    comparisons = compare_subjects(reading.subjects(), live_portfolio(predictions), model)
+    replies = open_questions.answer_open_questions(reading, texts, evidence, comparisons)
+    return store.replace(OPEN_ANSWERS, replies, counts={"questions": "count(*)", "answered": "count_if(answered)"})

@@ -10,7 +10,7 @@ from walletlens.operators import fiscal, scoring, spend, wallet
 from walletlens.operators.training import training_set
 from walletlens.plans import financials, layers
 from walletlens.plans.benchmark import ANOMALIES, RANKING, RANKING_EXPORT, WALLET_MODEL, publish_anomalies
-from walletlens.plans.models import MODELS, TRAINING_ROWS, publish_tuned_models, stored_predictions
+from walletlens.plans.models import MODELS, publish_tuned_models, stored_predictions
 from walletlens.plans.reports import publish_yearly_excerpts
 from walletlens.plans.spend import SPEND
 from walletlens.session import together
@@ -36,8 +36,8 @@ def raw_to_portfolio(spark: SparkSession, source: Source, output: str | None = N
     inputs.require(*_LEDGER_INPUTS, *_FIGURE_INPUTS)
     run = inputs.fingerprint(*_LEDGER_INPUTS, *_FIGURE_INPUTS, *_OPTIONAL_INPUTS, "fiscal_fallback")
 
-    def finished(*tables: str) -> bool:
-        return all(store.has(table, run) for table in tables)
+    def finished(*tables: str, label: str = run) -> bool:
+        return all(store.has(table, label) for table in tables)
 
     def build_panel() -> None:
         if not finished(financials.PANEL, financials.MODELLING_PANEL):
@@ -46,8 +46,9 @@ def raw_to_portfolio(spark: SparkSession, source: Source, output: str | None = N
     def build_layers() -> None:
         if not finished(*map(layers.silver_table, LEDGERS)):
             layers.publish_silver(store, layers.build_silver(inputs), run)
-        if not finished(*map(layers.gold_table, LEDGERS)):
-            layers.publish_gold(store, layers.load_silver(store), layers.windows(inputs), run)
+        origin = f"{layers.silver_build(store)}-{run}"
+        if not finished(*map(layers.gold_table, LEDGERS), label=origin):
+            layers.publish_gold(store, layers.load_silver(store), layers.windows(inputs), origin)
 
     together(spark, build_panel, build_layers)
     if not finished(MODELS):
@@ -64,19 +65,19 @@ def refresh_predictions(spark: SparkSession, source: Source, models: str, output
 
     Nothing is retrained. Clients that cannot be scored for lack of a fiscal calendar are listed in a table.
     """
-    inputs, store, trained = Inputs(spark, source), Store(spark, output), Store(spark, models)
+    inputs, store = Inputs(spark, source), Store(spark, output)
     inputs.require(*_LEDGER_INPUTS)
-    windows, share_models = layers.windows(inputs), trained.read(MODELS)
+    windows, (share_models, training) = layers.windows(inputs), Store(spark, models).read_with_source(MODELS)
     silver = layers.publish_silver(store, layers.build_silver(inputs))
 
     uncalendared = fiscal.clients_without_calendar(silver, windows)
     features, _ = together(
         spark,
-        lambda: layers.publish_gold(store, silver, windows),
+        lambda: layers.publish_gold(store, silver, windows, layers.silver_build(store)),
         lambda: store.replace(WITHOUT_CALENDAR, uncalendared, counts={"clients": "count(*)"}),
     )
     predictions = scoring.score_portfolio(features, share_models)
-    flagged = flag_presence(predictions, trained.read(TRAINING_ROWS), ["entity_name", "target"], "seen_in_training")
+    flagged = flag_presence(predictions, training, ["entity_name", "target"], "seen_in_training")
     return store.replace(PREDICTIONS, flagged)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
+from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.operators import figure_reading, report_files, report_pages, statements
 from walletlens.session import materialize, spool, together
 from walletlens.sources import pdf_files
@@ -106,18 +106,20 @@ def statement_lines(spark: SparkSession, source: Source, library: str = FILINGS)
     return statements.line_items(Inputs(spark, source)[library]).drop(*statements.PAGE_CONTEXT)
 
 
-def read_figures_from_excerpts(spark: SparkSession, source: Source, library: str = FILINGS) -> DataFrame:
-    """Read figures, currency and year end, with page references, from every report that is chosen for an excerpt.
+def read_figures_from_excerpts(
+    spark: SparkSession, source: Source, library: str = FILINGS, skip_restatements: bool = False
+) -> DataFrame:
+    """Read figures, currency and year end, with page references, from the excerpt of every chosen report.
 
-    All of such a report's statements are read, also those on pages that narrowing would leave out.
+    With ``skip_restatements``, rounded reviews and translations into other currencies are passed over.
     """
     inputs = Inputs(spark, source)
     pages, registry = inputs[library], inputs["company_registry"]
     selection = spool(report_files.select_reports(pages, registry))
-    current = derive(selection.where("target_year IS NULL"), canonical="folder")
+    current = derive(selection.where("target_year IS NULL"), canonical="lower(folder)")
     folders = stack([current, report_files.canonicalize_folders(selection, registry)]).where("canonical IS NOT NULL")
-    documents = project(folders, "doc_path", "target_year", "folder", "canonical", source_file="chosen_file")
-    return figure_reading.read_figures(documents, prefilter(pages, selection, "doc_path"))
+    documents = spool(folders.select("doc_path", "target_year", "canonical"))
+    return figure_reading.read_excerpts(documents, pages, skip_restatements)
 
 
 def reconcile_read_figures(

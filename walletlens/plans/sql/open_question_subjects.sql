@@ -1,38 +1,13 @@
--- uses: label_question_intents, silver_to_gold, pillar_spend_wide
-WITH asked AS (
-    SELECT source, question_id, lower(coalesce(text, '')) AS lowered, regexp_extract_all(lowered, '\pL+') AS words,
-           CASE WHEN regexp_matches(lowered, 'data gap|missing|blind spot') THEN 'data_gaps'
-                WHEN regexp_matches(lowered, 'reliab|trust|confiden|literal|benchmark') THEN 'reliability'
-                WHEN regexp_matches(lowered, 'anomal|issue|flag|weird|wrong|surpris') THEN 'anomalies'
-                WHEN regexp_matches(lowered, 'priorit|opportunit|lead with|pitch|recommend|which pillar')
-                THEN 'priorities' ELSE 'overview' END AS theme
-    FROM (SELECT 'open' AS source, question_id, text FROM open_questions
-          UNION ALL
-          SELECT 'banker', question_id, text FROM banker_questions JOIN label_question_intents USING (question_id)
-          WHERE intent = 'unmatched')
-), known AS (
-    SELECT *, regexp_extract_all(lower(subject), '\pL+') AS name_words
-    FROM (SELECT 'client' AS scope, entity_name AS subject FROM silver_to_gold
-          UNION SELECT 'sector', sector FROM pillar_spend_wide)
-), fits AS (
-    SELECT source, question_id, word, subject, word = owned AS exact
-    FROM (SELECT source, question_id, unnest(words) AS word FROM asked)
-    JOIN (SELECT subject, unnest(name_words) AS owned FROM known WHERE scope = 'client')
-      ON abs(len(word) - len(owned)) <= 1 AND levenshtein(word, owned) <= 4
-    WHERE word NOT IN (FROM everyday_words) AND owned NOT IN (FROM everyday_words)
-      AND list_bool_or([left(word, n) = left(owned, n)
-                        AND (word[n + 2:] IN (owned[n + 1:], owned[n + 2:]) OR word[n + 1:] = owned[n + 2:])
-                        FOR n IN range(len(word) + 1)])
-    QUALIFY exact = bool_or(exact) OVER (PARTITION BY word)
-), named AS (
-    SELECT source, question_id, scope, subject FROM asked JOIN known
+-- uses: asked_questions, known_subjects, fitting_clients
+WITH named AS (
+    SELECT source, question_id, scope, subject FROM asked_questions JOIN known_subjects
       ON len(name_words) > 0
      AND contains(' ' || array_to_string(words, ' ') || ' ', ' ' || array_to_string(name_words, ' ') || ' ')
     UNION
-    SELECT source, question_id, 'client', min(subject) FROM fits
+    SELECT source, question_id, 'client', min(subject) FROM fitting_clients
     GROUP BY source, question_id, word HAVING count(DISTINCT subject) = 1
 )
 SELECT source, question_id,
        coalesce(scope, if(theme = 'overview' AND lowered NOT LIKE '%portfolio%', 'none', 'portfolio')) AS scope,
        subject, theme
-FROM asked LEFT JOIN named USING (source, question_id)
+FROM asked_questions LEFT JOIN named USING (source, question_id)

@@ -45,6 +45,9 @@ class Inputs:
             self._frames[name] = self._read(name, *self._locate(name))
         return self._frames[name]
 
+    def __contains__(self, name: str) -> bool:
+        return self._find(name) is not None
+
     def optional(self, name: str) -> DataFrame:
         """An input that counts as empty if it was not delivered."""
         return self[name] if self._find(name) else empty_frame(self.spark, SCHEMAS[name])
