@@ -15,7 +15,7 @@ lies. Every other shard travels to its texts in tiles of bounded size.
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import batched, chain, groupby, repeat
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from walletlens.functions.frames import aggregate, derive, join_totals, prefilte
 from walletlens.llm.batches import apply_in_slices, whole_text
 from walletlens.llm.seeds import SEEDS_TYPE, window_seeds
 from walletlens.llm.suffix_automaton import SuffixAutomaton
-from walletlens.llm.tiles import sort_into_tiles, whole_tiles
+from walletlens.llm.tiles import sort_into_tiles
 from walletlens.session import materialize, spool
 
 # The words of a seed in the first pass. Shorter seeds are fewer, but more of them recur by chance.
@@ -134,32 +134,43 @@ def _busy_shards(stretches: DataFrame) -> DataFrame:
 
 def _stream_past_broadcast(stretches: DataFrame, window: int) -> DataFrame:
     shards = aggregate(stretches.where("is_reference"), ["shard"], texts="collect_list(text)").collect()
-    automata = stretches.sparkSession.sparkContext.broadcast({shard: _automaton(texts) for shard, texts in shards})
+    built = {shard: SuffixAutomaton(bytes(text).split() for text in texts) for shard, texts in shards}
+    automata = stretches.sparkSession.sparkContext.broadcast(built)
 
     def stream(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return _verdicts(batch, map(automata.value.get, batch["shard"].to_pylist()), window)
+        judged = (_verdicts(automata.value[shard], *stretch, window) for shard, *stretch in _rows(batch))
+        return pa.RecordBatch.from_struct_array(pa.array(list(chain.from_iterable(judged)), _VERDICT))
 
-    streamed = stretches.where("NOT is_reference").select(*_PASSAGE, "shard", "text")
+    streamed = stretches.where("NOT is_reference").select("shard", *_PASSAGE, "text")
     return streamed.mapInArrow(partial(map, stream), _VERDICT_TYPE)
 
 
 def _stream_in_tiles(stretches: DataFrame, window: int) -> DataFrame:
-    """Each tile holds a whole shard and a part of the text that is streamed past it."""
+    """Each tile holds a whole shard and then a part of the text that is streamed past it. A task keeps one automaton."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in whole_tiles(batches):
-            is_reference = tile["is_reference"].to_numpy(zero_copy_only=False)
-            automaton = _automaton(tile["text"].filter(is_reference).to_pylist())
-            yield _verdicts(tile.filter(~is_reference), repeat(automaton), window)
+        open_tile = automaton = None
+        for batch in batches:
+            verdicts = []
+            for tile, is_reference, *place, text in _rows(batch):
+                if tile != open_tile:
+                    open_tile, automaton = tile, SuffixAutomaton()
+                if is_reference:
+                    automaton.add(text.split())
+                else:
+                    verdicts += _verdicts(automaton, *place, text, window)
+            yield pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
 
     own_part = f"array(pmod(xxhash64({', '.join(_PASSAGE)}), parts))"
     dealt = derive(stretches.fillna(1, "parts"), part=f"explode(IF(is_reference, sequence(0L, parts - 1), {own_part}))")
-    tiles = sort_into_tiles(derive(dealt, tile="xxhash64(shard, part)"), [*_PASSAGE, "is_reference", "text"])
+    tiled = derive(dealt, tile="xxhash64(shard, part)")
+    tiles = sort_into_tiles(tiled, ["is_reference", *_PASSAGE, "text"], F.desc("is_reference"))
     return tiles.mapInArrow(stream, _VERDICT_TYPE)
 
 
-def _automaton(texts: Iterable[bytes]) -> SuffixAutomaton:
-    return SuffixAutomaton(bytes(text).split() for text in texts)
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of a batch without nulls, as tuples."""
+    return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
 
 
 def _cut_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -181,25 +192,21 @@ def _cut_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=[*_PASSAGE, "shard", "is_reference", "text"])
 
 
-def _verdicts(stretches: pa.RecordBatch, automata: Iterable[SuffixAutomaton], window: int) -> pa.RecordBatch:
-    """The maximal spans of each stretch that accepted windows cover, and those that rejected ones cover.
+def _verdicts(shard: SuffixAutomaton, doc_id: int, variant: int, start: int, text: bytes, window: int) -> Iterator[tuple]:
+    """The maximal spans of a stretch that accepted windows cover, and, with their text, those that rejected ones cover.
 
     Accepted windows between two overlapping rejected ones go on with them. That is harmless, and keeps periodic text,
     in which the two kinds may alternate, in one piece.
     """
-    verdicts = []
-    columns = (stretches[name].to_pylist() for name in [*_PASSAGE, "text"])
-    for automaton, doc_id, variant, start, text in zip(automata, *columns):
-        words, first, accepted, rejected = text.split(), 0, [], []
-        for is_repeat, windows in groupby(automaton.matching_statistics(words)[window - 1 :], key=window.__le__):
-            following = first + len(list(windows))
-            (accepted if is_repeat else rejected).append((first, following - 1 + window))
-            first = following
-        for spans in (accepted, rejected):
-            for first, end in _merged(spans):
-                undecided = b" ".join(words[first:end]) if spans is rejected else None
-                verdicts.append((doc_id, variant, start + first, start + end, undecided))
-    return pa.RecordBatch.from_struct_array(pa.array(verdicts, _VERDICT))
+    words, first, accepted, rejected = text.split(), 0, [], []
+    for is_repeat, windows in groupby(shard.matching_statistics(words)[window - 1 :], key=window.__le__):
+        following = first + len(list(windows))
+        (accepted if is_repeat else rejected).append((first, following - 1 + window))
+        first = following
+    for first, end in _merged(accepted):
+        yield doc_id, variant, start + first, start + end, None
+    for first, end in _merged(rejected):
+        yield doc_id, variant, start + first, start + end, b" ".join(words[first:end])
 
 
 def _without_spans(documents: pa.RecordBatch) -> pa.RecordBatch:

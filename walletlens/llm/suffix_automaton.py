@@ -7,15 +7,18 @@ from collections.abc import Hashable, Iterable
 class SuffixAutomaton:
     """Accepts every run of consecutive words of the passages. No run reaches from one passage into the next."""
 
-    def __init__(self, passages: Iterable[Iterable[Hashable]]) -> None:
+    def __init__(self, passages: Iterable[Iterable[Hashable]] = ()) -> None:
         # Per state: its transitions, the state of its longest shorter suffix, and the length of its longest run.
         self._moves: list[dict[Hashable, int]] = [{}]
         self._links, self._lengths = [-1], [0]
-        last = 0
+        self._last = 0
         for passage in passages:
-            for word in passage:
-                last = self._extend(last, word)
-            last = self._extend(last, None)
+            self.add(passage)
+
+    def add(self, passage: Iterable[Hashable]) -> None:
+        """Accept the runs of one more passage."""
+        for word in (*passage, None):
+            self._last = self._extend(self._last, word)
 
     def matching_statistics(self, words: Iterable[Hashable]) -> list[int]:
         """For each word, the length of the longest run that ends with it and occurs in a passage."""

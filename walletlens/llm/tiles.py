@@ -10,7 +10,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from walletlens.functions.frames import derive, project
 from walletlens.session import ship_package
@@ -58,10 +58,10 @@ def map_tiles(rows: DataFrame, columns: Iterable[str], function: TileFunction, r
     return sort_into_tiles(rows, columns).mapInArrow(apply, ", ".join(f"{name} long" for name in results))
 
 
-def sort_into_tiles(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """These columns and ``tile``, with the rows of each tile next to each other in one task."""
+def sort_into_tiles(rows: DataFrame, columns: Iterable[str], *order: Column) -> DataFrame:
+    """``tile`` and these columns, with the rows of each tile next to each other in one task, in the given order."""
     ship_package(rows.sparkSession)
-    return project(rows, "tile", *columns).repartition("tile").sortWithinPartitions("tile")
+    return project(rows, "tile", *columns).repartition("tile").sortWithinPartitions("tile", *order)
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
