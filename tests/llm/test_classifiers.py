@@ -1,19 +1,23 @@
 """Quality rules and toxicity weights. The junk and the insults here are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS, documents, prose, words
 from walletlens.llm import queries
 from walletlens.llm.learning import Condition, fit_tree, labelled_sample, logistic
+from walletlens.llm.passage_features import HASH_BITS, PAIR, SLOTS, STEM, WORD
 from walletlens.llm.quality import RuleEnsemble, fit_lasso_logistic, fit_quality
 from walletlens.llm.text_statistics import STATISTICS, text_statistics
-from walletlens.llm.toxicity import FtrlProximal, FtrlSettings, fit_toxicity
-from walletlens.llm.words import plain_words
+from walletlens.llm.toxicity import FtrlProximal, FtrlSettings, ToxicityModel, fit_toxicity
+from walletlens.llm.words import odd_constants, plain_words
 
 
 def labels_of(spark, labels):
@@ -100,6 +104,14 @@ def test_quality_rules_tell_unseen_junk_from_prose(spark):
     assert 0 < len(model.weights) < 30
     assert sum((score >= 0.7) == number % 2 for number, score in enumerate(scores(spark, model, texts[400:]))) >= 196
 
+    def rule_by_rule(measured):
+        met = [rule for rule in model.weights if all((measured[c.column] > c.threshold) == c.above for c in rule)]
+        return logistic(model.intercept + sum(model.weights[rule] for rule in met))
+
+    unseen = [*texts[400:], *ODD_TEXTS]
+    measured = values(documents(spark, unseen).select("doc_id", text_statistics("text").alias("of")), "doc_id", "of.*")
+    assert scores(spark, model, unseen) == pytest.approx([rule_by_rule(row[1:]) for row in measured])
+
 
 def test_ftrl_leaves_weak_coordinates_at_zero_and_slows_down_on_common_ones():
     learner = FtrlProximal(3, 0.0, FtrlSettings(alpha=1.0, beta=1.0, l1=0.2, l2=0.0, toxic_weight=1.0))
@@ -121,8 +133,47 @@ def test_toxicity_is_learned_from_words_and_from_skip_grams(spark):
     assert len(model.weights) < 300
 
     calm = " ".join(words(dice, 20_000))
-    once, tirade_at_the_end = scores(spark, model, [f"{calm} blarg", calm + " blarg" * 100])
-    assert once < 0.7 <= tirade_at_the_end
+    alone, attack_inside = scores(spark, model, [calm, f"{calm} blarg {calm}"])
+    assert alone < 0.7 <= attack_inside
+
+
+def worst_passage_term_by_term(text, model):
+    def hashed(term):
+        return xxh3_64_intdigest(term.encode())
+
+    mixer, *factors = odd_constants(4, seed=1).tolist()
+    own, weights = re.findall(r"[^\W_]+", (text or "").lower()), dict(zip(model.slots.tolist(), model.weights))
+    margins = []
+    for start in range(0, max(len(own), 1), 100):
+        terms = []
+        for place, word in enumerate(own[start : start + 200], start):
+            terms += [(WORD, hashed(word)), *((STEM, hashed(word[:n])) for n in range(4, min(len(word), 8) + 1))]
+            for earlier, factor in zip(reversed(own[max(place - 3, 0) : place]), factors):
+                terms.append((PAIR, (hashed(earlier) * factor + hashed(word)) * mixer))
+        uses = Counter(kind << HASH_BITS | code % 2**32 >> 32 - HASH_BITS for kind, code in terms)
+        margins.append(sum(weights.get(slot, 0) * min(n / 5, 1) for slot, n in uses.items()))
+    return logistic(model.intercept + max(margins))
+
+
+def test_a_text_scores_what_its_worst_passage_adds_up_to(spark):
+    dice, slots = random.Random(5), np.arange(0, SLOTS, 41)
+    model = ToxicityModel(-1.0, slots, np.random.default_rng(5).normal(size=len(slots)))
+    texts = [*ODD_TEXTS, *(" ".join(words(dice, count)) for count in (3, 99, 100, 101, 200, 201, 1234))]
+    assert scores(spark, model, texts) == pytest.approx([worst_passage_term_by_term(text, model) for text in texts])
+
+
+def test_clean_text_around_a_toxic_one_neither_hides_it_nor_raises_an_alarm(spark, tables):
+    corpus = queries.Corpus(spark, tables)
+    model, labelled = corpus.toxicity_model(), corpus["documents"].join(corpus["labels"], "doc_id")
+    held_out = labelled.where(queries.TOXICITY_FOLD.held_out()).withColumn("flagged", model.score("text") >= 0.7)
+    judged = values(held_out.where("toxic IS NOT NULL"), "toxic", "flagged", "text")
+    outcomes = Counter((toxic, flagged) for toxic, flagged, _ in judged)
+    assert outcomes[1, True] >= 3 * outcomes[1, False] and outcomes[0, True] <= 0.02 * outcomes[0, False]
+
+    padding = " ".join(" ".join(text for toxic, flagged, text in judged if not toxic and not flagged).split()[:10_000])
+    padded = [f"{text} {padding}" for toxic, flagged, text in judged if toxic and flagged]
+    alone, *with_attack = scores(spark, model, [padding, *padded])
+    assert alone < 0.7 and sum(score >= 0.7 for score in with_attack) >= 0.9 * len(padded)
 
 
 def test_stems_are_counted_in_code_points_and_stay_with_their_texts():
@@ -150,7 +201,7 @@ def test_without_both_labels_all_texts_score_the_prior(spark, fit, labels, expec
 
 
 @pytest.mark.parametrize(
-    "job, label, accuracy", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.9)]
+    "job, label, accuracy", [(queries.quality_scores, "quality", 0.97), (queries.toxicity_scores, "toxic", 0.95)]
 )
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, tables, tmp_path, job, label, accuracy):
     corpus, scored = queries.Corpus(spark, tables), job(spark, tables)

@@ -1,45 +1,38 @@
 """Toxicity by FTRL-proximal logistic regression (McMahan et al., "Ad Click Prediction", 2013).
 
-The features are hashed words, word pairs, and skip-grams: pairs with one or two words between them. A word also counts
-under its stems, so that what is learned from some forms of an insult carries over to the others, in any language that
-inflects by endings. A feature's value is its rate in the whole text, so that a long text does not become toxic by sheer
-length. Each weight has a learning rate of its own, and the L1 term leaves all but some hundreds at exactly zero; only
-those are broadcast.
+The features are hashed words, stems, word pairs and skip-grams. Every passage of a text is scored, and the text is as
+toxic as its worst one: clean text around an attack does not dilute it, and scattered harmless words do not add up. Each
+weight has a learning rate of its own, and the L1 term leaves most at exactly zero; only the others are broadcast.
 """
 
 import logging
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, slices, whole_text
+from walletlens.functions.frames import aggregate
+from walletlens.llm.batches import SLICE_BYTES, apply_in_slices, offsets_of, slices, spans, whole_text
 from walletlens.llm.learning import labelled_sample, logistic, prior_margin
-from walletlens.llm.words import Words, odd_constants, plain_words, tally
-from walletlens.session import ship_package
+from walletlens.llm.passage_features import FULL_USES, HASH_BITS, PAIR, SLOTS, PassageFeatures, slot_mask, text_features
+from walletlens.session import ship_package, spool
 
 log = logging.getLogger(__name__)
 
-# Each kind of feature has 2**HASH_BITS slots of its own, so that the far more numerous pairs cannot blur the words.
-HASH_BITS = 21
-_WORD, _STEM, _PAIR = range(3)
-_SLOTS = 3 << HASH_BITS
-STEM_LETTERS = (4, 5, 6, 7, 8)
-PAIR_DISTANCES = (1, 2, 3)
-
-# A feature has its full value of 1 from so many uses in a passage of this length on, so that a passing mention weighs
-# less than insistence. A shorter text counts as one passage. Pairs, six to a word, count for less.
-FULL_USES = 3
-PASSAGE_WORDS = 600
+# Training scales a feature by the log of how much commoner it is in toxic texts (Wang and Manning, "Baselines and
+# Bigrams", 2012), with so many uses added to both sides to damp rare ones. Pairs, six to a word, count for less.
+_PRIOR_USES = 20
 _PAIR_VALUE = 0.3
 
-# Training scales a feature by the log of how much commoner it is in toxic texts, and leaves out those that hardly lean
-# that way (Wang and Manning, "Baselines and Bigrams", 2012). So many uses are added to both sides to damp rare ones.
-_PRIOR_USES = 20
+# A feature is left out unless it leans this far, and its toxic texts exceed chance by so many standard deviations.
 _MIN_LEANING = 0.1
+_MIN_EVIDENCE = 2
+
+_VECTOR_TYPE = "array<struct<coordinate: int, value: float>>"
 
 
 @dataclass(frozen=True)
@@ -63,23 +56,22 @@ class ToxicityModel:
     weights: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability that the whole text is toxic. A text that is null or has no words scores the intercept.
+        """The probability that the worst passage of the whole text is toxic; without words, that of the intercept.
 
-        It works row by row without a shuffle, so repeated rows and other columns play no part.
+        A null text is empty. It works row by row without a shuffle, so repeated rows and other columns play no part,
+        and an empty table stays empty.
         """
         model = SparkSession.active().sparkContext.broadcast(self)
         return apply_in_slices(lambda texts: model.value._score(texts), whole_text(text), "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
-        owners, slots, values = _features(texts, self._has_weight)
-        terms = values * self.weights[np.searchsorted(self.slots, slots)]
-        return pa.array(logistic(self.intercept + np.bincount(owners, terms, len(texts))))
+        features = PassageFeatures.of(texts, self._has_weight)
+        _, margins = features.strongest(self.weights[np.searchsorted(self.slots, features.slots)])
+        return pa.array(logistic(self.intercept + margins))
 
     @cached_property
     def _has_weight(self) -> np.ndarray:
-        table = np.zeros(_SLOTS, bool)
-        table[self.slots] = True
-        return table
+        return slot_mask(self.slots)
 
 
 class FtrlProximal:
@@ -114,88 +106,84 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` documents whose ``label`` is 1 (toxic) or 0.
 
-    The learner is sequential, so that bounded sample goes to one task, which returns just the non-zero weights.
-    Without both kinds of label there are none, and all texts score alike.
+    The texts are featurised and counted across the cluster. The learner is sequential, so one task gets a sparse vector
+    for each example: that of its most suspicious passage, whose size is bounded however long the text is. Without both
+    kinds of label there are no weights, and all texts score alike.
     """
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            examples = pa.Table.from_batches(received).sort_by("doc_id")
-            model = _fit(examples["text"], examples["label"].to_numpy(), settings)
-            yield pa.RecordBatch.from_pylist([asdict(model)])
-
-    ship_package(documents.sparkSession)
-    sample = labelled_sample(documents, labels, max_examples).withColumn("text", whole_text("text"))
-    fitted = sample.repartition(1).mapInArrow(fit, "intercept double, slots array<long>, weights array<double>")
-    intercept, slots, weights = next(iter(fitted.collect()), (0.0, [], []))
-    log.info("toxicity: %d weights kept", len(weights))
-    return ToxicityModel(intercept, np.array(slots, np.int64), np.array(weights))
-
-
-def _fit(texts: pa.ChunkedArray, targets: np.ndarray, settings: FtrlSettings) -> ToxicityModel:
+    examples = spool(labelled_sample(documents, labels, max_examples).withColumn("text", whole_text("text")))
+    targets = examples.select("label").toArrow()["label"].to_numpy()
     if len(set(targets)) < 2:
         return ToxicityModel(prior_margin(targets), np.zeros(0, np.int64), np.zeros(0))
 
-    # Unlike scoring, training holds all features of a slice at once, so its slices are smaller.
-    parts = [part for chunk in texts.chunks for part in slices(chunk, SLICE_BYTES // 8)]
-    leanings = _leanings(parts, targets)
-    slots = np.flatnonzero(leanings)
-    vectors = list(_training_vectors(parts, leanings))
-    learner = FtrlProximal(len(slots), prior_margin(targets), settings)
+    slots, leanings = _leaning_features(examples, toxic_share=targets.mean())
+    learn = partial(_learn, coordinates=len(slots), settings=settings)
+    vectors = _training_vectors(examples, slots, leanings).repartition(1)
+    ((intercept, learned),) = vectors.mapInArrow(learn, "intercept double, weights array<double>").collect()
+    weights = np.array(learned) * leanings
+    log.info("toxicity: %d of %d weights kept", np.count_nonzero(weights), len(weights))
+    return ToxicityModel(intercept, slots[weights != 0], weights[weights != 0])
+
+
+def _leaning_features(examples: DataFrame, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """The slots that training uses, in order, and the factor by which it scales each."""
+    toxic = _slot_counts(examples.where("label = 1"), slice(None)).where("texts > 1").toArrow().sort_by("slot")
+    slots, toxic_texts, toxic_uses = (column.to_numpy() for column in toxic.columns)
+    clean = _slot_counts(examples.where("label = 0"), slots).toArrow()
+    clean_texts, clean_uses = counts = np.zeros((2, len(slots)))
+    counts[:, np.searchsorted(slots, clean["slot"].to_numpy())] = clean["texts"].to_numpy(), clean["uses"].to_numpy()
+
+    by_chance = toxic_share * (toxic_texts + clean_texts)
+    evidence = (toxic_texts - by_chance) / np.sqrt(by_chance * (1 - toxic_share))
+    leanings = np.log((toxic_uses / toxic_share + _PRIOR_USES) / (clean_uses / (1 - toxic_share) + _PRIOR_USES))
+    used = (leanings >= _MIN_LEANING) & (evidence >= _MIN_EVIDENCE)
+    leanings[slots >> HASH_BITS == PAIR] *= _PAIR_VALUE
+    return slots[used], leanings[used]
+
+
+def _slot_counts(examples: DataFrame, slots: np.ndarray | slice) -> DataFrame:
+    """For each of these slots that occurs, its ``texts`` and the sum of its values; never more than ``SLOTS`` rows."""
+    ship_package(examples.sparkSession)
+    shared_slots = examples.sparkSession.sparkContext.broadcast(slots)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted, (texts, uses) = slot_mask(shared_slots.value), np.zeros((2, SLOTS), np.int32)
+        # Unlike scoring, counting holds most features of a slice at once, so its slices are smaller.
+        for part in (part for batch in batches for part in slices(batch["text"], SLICE_BYTES // 8)):
+            found, found_uses = text_features(part, wanted)
+            np.add.at(texts, found, np.int32(1))
+            np.add.at(uses, found, found_uses.astype(np.int32))
+        seen = np.flatnonzero(texts).astype(np.int32)
+        yield from pa.table({"slot": seen, "texts": texts[seen], "uses": uses[seen]}).to_batches(1 << 16)
+
+    partial_counts = examples.select("text").mapInArrow(count, "slot int, texts int, uses int")
+    return aggregate(partial_counts, ["slot"], texts="int(sum(texts))", uses=f"float(sum(uses) / {FULL_USES})")
+
+
+def _training_vectors(examples: DataFrame, slots: np.ndarray, leanings: np.ndarray) -> DataFrame:
+    """``doc_id``, ``label`` and the ``vector`` of the passage that leans most, with the slots numbered without gaps."""
+    shared = examples.sparkSession.sparkContext.broadcast((slots, leanings))
+    vector = apply_in_slices(lambda texts: _leaning_passages(texts, *shared.value), F.col("text"), _VECTOR_TYPE)
+    return examples.select("doc_id", "label", vector.alias("vector"))
+
+
+def _leaning_passages(texts: pa.Array, slots: np.ndarray, leanings: np.ndarray) -> pa.Array:
+    features = PassageFeatures.of(texts, slot_mask(slots))
+    coordinates = np.searchsorted(slots, features.slots).astype(np.int32)
+    chosen, _ = features.strongest(leanings[coordinates] ** 2)
+    starts, ends = np.searchsorted(features.passages, [chosen, chosen + 1])
+    values = (features.values * leanings[coordinates]).astype(np.float32)
+    entries = pa.StructArray.from_arrays([coordinates, values], ["coordinate", "value"])
+    return pa.ListArray.from_arrays(offsets_of(ends - starts), entries.take(spans(starts, ends - starts)))
+
+
+def _learn(batches: Iterator[pa.RecordBatch], coordinates: int, settings: FtrlSettings) -> Iterator[pa.RecordBatch]:
+    examples = pa.concat_batches(list(batches)).sort_by("doc_id")
+    targets, cuts = examples["label"].to_numpy(), np.cumsum(examples["vector"].value_lengths().to_numpy())[:-1]
+    vectors = list(zip(*(np.split(field.to_numpy(), cuts) for field in examples["vector"].flatten().flatten())))
+    learner = FtrlProximal(coordinates, prior_margin(targets), settings)
     random = np.random.default_rng(0)
     for _ in range(settings.epochs):
         for example in random.permutation(len(targets)):
             learner.learn(*vectors[example], targets[example])
-
-    weights = learner.weights() * leanings[slots]
-    return ToxicityModel(learner.intercept, slots[weights != 0], weights[weights != 0])
-
-
-def _hashed_terms(words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The words, their stems of each length and their pairs at each distance: the kind, texts and 32-bit hashes."""
-    owners, hashes = words.owners, words.hashes().astype(np.uint32)
-    yield _WORD, owners, hashes
-    for stems in map(words.stems, STEM_LETTERS):
-        yield _STEM, stems.owners, stems.hashes().astype(np.uint32)
-    mixer, *factors = odd_constants(1 + len(PAIR_DISTANCES), seed=1).astype(np.uint32)
-    for distance, factor in zip(PAIR_DISTANCES, factors):
-        in_one_text = owners[distance:] == owners[:-distance]
-        pairs = (hashes[:-distance] * factor + hashes[distance:]) * mixer
-        yield _PAIR, owners[distance:][in_one_text], pairs[in_one_text]
-
-
-def _features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, slot and value of every feature of the texts, or of those whose slot is ``wanted``."""
-    words, found = plain_words(texts), []
-    for kind, owners, hashes in _hashed_terms(words):
-        slots = hashes >> 32 - HASH_BITS | kind << HASH_BITS
-        kept = slice(None) if wanted is None else wanted.take(slots)
-        found.append((owners[kept], slots[kept]))
-    owners, slots, uses = tally(*map(np.concatenate, zip(*found)))
-    return owners, slots, np.minimum(1, uses / FULL_USES / np.maximum(1, words.counts[owners] / PASSAGE_WORDS))
-
-
-def _leanings(parts: list[pa.Array], targets: np.ndarray) -> np.ndarray:
-    """The factor by which training scales each slot; 0 for those left out, as are all that only one toxic text has."""
-    uses, toxic_texts, first = np.zeros((2, _SLOTS), np.float32), np.zeros(_SLOTS, np.int32), 0
-    class_weights = len(targets) / np.bincount(targets)
-    for part in parts:
-        owners, slots, values = _features(part)
-        labels = targets[first + owners]
-        np.add.at(uses.ravel(), labels * _SLOTS + slots, (values * class_weights[labels]).astype(np.float32))
-        np.add.at(toxic_texts, slots[labels == 1], np.int32(1))
-        first += len(part)
-    leanings = np.log((uses[1] + _PRIOR_USES) / (uses[0] + _PRIOR_USES))
-    leanings[(leanings < _MIN_LEANING) | (toxic_texts < 2)] = 0
-    leanings[_PAIR << HASH_BITS :] *= _PAIR_VALUE
-    return leanings
-
-
-def _training_vectors(parts: list[pa.Array], leanings: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each text's coordinates and scaled values; the slots that training uses are numbered without gaps."""
-    wanted = leanings > 0
-    coordinates = np.cumsum(wanted, dtype=np.int32) - 1
-    for part in parts:
-        owners, slots, values = _features(part, wanted)
-        cuts = np.searchsorted(owners, np.arange(1, len(part)))
-        yield from zip(np.split(coordinates[slots], cuts), np.split(values.astype(np.float32) * leanings[slots], cuts))
+    weights = pa.array([learner.weights()], pa.list_(pa.float64()))
+    yield pa.record_batch({"intercept": [learner.intercept], "weights": weights})
