@@ -3,8 +3,9 @@
 import os
 import random
 import time
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings, strategies
 
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from walletlens.llm import batches, bpe, segment_encoders, token_counts
+from walletlens.llm import batches, bpe, segment_encoders, state_maps, token_counts
 from walletlens.llm import vocabulary as vocabularies
 from walletlens.llm.segment_encoders import BacktrackingEncoder, MergingEncoder
 from walletlens.llm.segmenter import ScanTransducer
@@ -88,17 +89,18 @@ def test_random_merges_with_ties_and_unreachable_tokens(seed):
     for text in (bytes(dice.choices(b"aab", k=dice.randrange(40))) for _ in range(300)):
         expected = merged_step_by_step(text, merges)
         assert unpacked(backtracking[text]) == unpacked(merging[text]) == expected
-        assert transducer.run(text) == len(expected)
+        assert state_maps.emitted_counts(transducer, [text], dice.randint(1, 9)).tolist() == [len(expected)]
 
 
 def test_results_do_not_change_when_the_bounded_tables_start_afresh(vocabulary, library, monkeypatch):
     monkeypatch.setattr(segment_encoders, "REMEMBERED_BYTES", 500)
     monkeypatch.setattr(vocabularies, "REMEMBERED_PAIRS", 5)
     monkeypatch.setattr(token_counts, "COMPILED_TRANSITIONS", 7)
+    monkeypatch.setattr(state_maps, "CHUNKS_AT_ONCE", 5)
     text = prose(random.Random(1), 50)
     (expected,) = ids_by(library, [text])
     assert unpacked(bpe.Codec(vocabulary).encode(pa.array([text]))[0].as_py()) == expected
-    assert token_counts.TokenCounter(vocabulary).count(pa.array([text])).to_pylist() == [len(expected)]
+    assert token_counts.TokenCounter(vocabulary, 2).count(pa.array([text])).to_pylist() == [len(expected)]
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 64, 1001])
@@ -108,6 +110,24 @@ def test_the_prefix_scan_equals_a_sequential_run_of_a_machine_that_never_forgets
     assert ScanTransducer(sums_modulo_five, sums_modulo_five).run(symbols).tolist() == (symbols.cumsum() % 5).tolist()
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 3, 7, 64, 10**6])
+def test_counts_are_the_same_at_every_chunk_size_even_inside_long_words(vocabulary, library, chunk_bytes):
+    dice = random.Random(9)
+    long_words = ["".join(dice.choices("aaeht", k=20_000)), "b" + "a" * 999, "=" * 333, "0" * 501, "日本語" * 200]
+    texts = [*long_words, prose(dice, 30), "", "a<|endoftext|>b"]
+    counted = token_counts.TokenCounter(vocabulary, chunk_bytes).count(pa.array(texts))
+    assert counted.to_pylist() == list(map(len, ids_by(library, texts)))
+
+
+@pytest.mark.parametrize("chunks_at_once", [1, 6, 1000])
+def test_composed_maps_equal_a_sequential_run_of_a_counter_that_never_forgets(monkeypatch, chunks_at_once):
+    monkeypatch.setattr(state_maps, "CHUNKS_AT_ONCE", chunks_at_once)
+    sums_modulo_five = SimpleNamespace(step=lambda states, symbols: ((states + symbols) % 5,) * 2, make_room=int)
+    inputs = [random.Random(length).randbytes(length) for length in (0, 1, 4, 5, 300, 0, 77)]
+    expected = [sum(total % 5 for total in accumulate(data)) for data in inputs]
+    assert state_maps.emitted_counts(sums_modulo_five, inputs, chunk_bytes=4).tolist() == expected
+
+
 def test_slices_hold_every_value_whole_and_in_order():
     texts = ["", "abc", "a very long one", "", "", "de", "f", ""]
     parts = [part.to_pylist() for part in batches.slices(pa.array(texts), 4)]

@@ -1,9 +1,9 @@
 """Exact token counts from a tokenizer compiled to finite-state transducers; no token ids are ever produced.
 
-Two deterministic transducers run in cascade. The first, in ``segmenter``, finds the places at which the tokenizer
-starts afresh: its chunks' state maps are composed by a parallel prefix scan. The second, here, stands for the merges:
-each of its transitions reads a byte and carries the number of tokens that this adds. It is back in its start state at
-every such place, so the stretches between them are run independently and their counts add up in a prefix sum.
+Two deterministic transducers run in cascade, each on chunks whose state maps are composed by a parallel prefix scan.
+The first, in ``segmenter``, finds the places at which the tokenizer starts afresh. The second, here, stands for the
+merges: each of its transitions reads a byte and carries the number of tokens that this adds, so its maps lead to a
+state and a count. It is back in its start state at every such place, so a segment that recurs is composed only once.
 """
 
 from array import array
@@ -16,18 +16,23 @@ from pyspark.sql import Column, SparkSession
 
 from walletlens.llm.batches import apply_in_slices, offsets_of, whole_text
 from walletlens.llm.segmenter import segment
+from walletlens.llm.state_maps import emitted_counts
 from walletlens.llm.vocabulary import PairTable, Vocabulary
 
 # A worker compiles transitions as its texts reach them, and starts afresh once it holds this many.
 COMPILED_TRANSITIONS = 1_000_000
 
+# The most bytes in a chunk. No count depends on it.
+CHUNK_BYTES = 12
+
 _NO_TOKEN = -1
 
 
 def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The number of tokens in the whole text; 0 for a null or empty one. A special token's string counts as one.
 
-    It works row by row without a shuffle, so repeated rows and other columns play no part.
+    It works row by row without a shuffle, so repeated rows and other columns play no part, and an empty table stays
+    empty.
     """
     counter = SparkSession.active().sparkContext.broadcast(TokenCounter(vocabulary))
     return apply_in_slices(lambda texts: counter.value.count(texts), whole_text(text), "long")
@@ -36,14 +41,16 @@ def count_tokens(text: Column | str, vocabulary: Vocabulary) -> Column:
 class TokenCounter:
     """Counts the tokens of Arrow arrays. It is sent to the workers bare, and each compiles on first use."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
+    def __init__(self, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> None:
         self._vocabulary = vocabulary
+        self._chunk_bytes = chunk_bytes
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
-        specials, run = self._vocabulary.specials, self._transducer.run
+        specials = self._vocabulary.specials
         segments = segment(texts, specials)
-        counts = np.array([1 if text in specials else run(text) for text in segments.distinct], np.int64)
+        counts = emitted_counts(self._transducer, segments.distinct, self._chunk_bytes)
+        counts[[text in specials for text in segments.distinct]] = 1
         return pa.array(np.diff(offsets_of(counts[segments.codes])[segments.offsets]))
 
     @cached_property
@@ -72,14 +79,19 @@ class CountingTransducer:
             self._token_at[node] = token
         self._reset()
 
-    def run(self, text: bytes) -> int:
-        """The number of tokens that the merges make of one segment."""
-        row = count = 0
-        for byte in text:
-            transition = self._transitions.get(row | byte) or self._compile(row, byte)
-            row = transition & 0xFFFFFFFF
-            count += transition >> 32
-        return count
+    def step(self, rows: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each state and the byte beside it, the next state and the number of tokens that this adds."""
+        keys, places = np.unique(rows | symbols, return_inverse=True)
+        known = self._transitions.get
+        transitions = np.array([known(key) or self._compile(key) for key in keys.tolist()], np.int64)[places]
+        return transitions & 0xFFFFFFFF, transitions >> 32
+
+    def make_room(self, row: int) -> int:
+        """Forget the transitions if there are too many; gives the row that this state has afterwards."""
+        state = self._states[row >> 8]
+        if len(self._transitions) >= COMPILED_TRANSITIONS:
+            self._reset()
+        return self._row_of(state)
 
     def _reset(self) -> None:
         # A state's row is its number times 256. The key of a transition is row | byte, its value emitted << 32 | row.
@@ -94,13 +106,8 @@ class CountingTransducer:
             self._states.append(state)
         return self._rows[state]
 
-    def _compile(self, row: int, byte: int) -> int:
-        state = self._states[row >> 8]
-        if len(self._transitions) >= COMPILED_TRANSITIONS:
-            self._reset()
-            row = self._row_of(state)
-
-        openings = []
+    def _compile(self, key: int) -> int:
+        state, byte, openings = self._states[key >> 8], key & 0xFF, []
         for node, before, count in batched(array("i", state), 3):
             if child := self._children.get(node << 8 | byte):
                 openings += child, before, count
@@ -110,7 +117,7 @@ class CountingTransducer:
         openings[2::3] = [count - emitted for count in openings[2::3]]
         openings += 0, last_token, 0
 
-        transition = self._transitions[row | byte] = emitted << 32 | self._row_of(array("i", openings).tobytes())
+        transition = self._transitions[key] = emitted << 32 | self._row_of(array("i", openings).tobytes())
         return transition
 
 
