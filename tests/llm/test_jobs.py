@@ -16,6 +16,11 @@ from walletlens.llm.bpe import ID
 from walletlens.session import spool
 from walletlens.sources.store import Store
 
+
+def pipeline_pieces(spark, source):
+    return corpus_pipeline.run(spark, source).selectExpr("explode(doc_ids)", "*")
+
+
 ROW_BY_ROW = [
     queries.quality_scores,
     queries.toxicity_scores,
@@ -28,7 +33,7 @@ ROW_BY_ROW = [
     queries.token_round_trip,
     queries.document_token_counts,
     queries.packed_documents,
-    corpus_pipeline.run,
+    pipeline_pieces,
 ]
 JOBS = [*ROW_BY_ROW, queries.word_variants, queries.training_triples]
 CLASHING = "score held_out predicted ids length offset piece node digest kept component_id fingerprint n_tokens".split()
@@ -87,6 +92,11 @@ def test_digests_and_counts_equal_those_from_the_library(spark, small_tables, li
         (n, len(text), len(ids), len(ids) > 512) for n, text, ids in encoded
     ]
 
+    tokens = {n: token_ids(library, text, 2) for n, text in texts}
+    pieces = queries.packed_documents(spark, small_tables).collect()
+    assert sum(piece.length for piece in pieces) == sum(map(len, tokens.values()))
+    assert all(p.ids_crc32 == zlib.crc32(tokens[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+
 
 def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables, library):
     results = [queries.Corpus(spark, tables)["documents"]]
@@ -104,7 +114,13 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark, tables
     kept = {ids[place]: texts[place] for place, *_, is_kept in by_comparing_every_pair(texts, 5) if is_kept}
     assert values(distinct, "doc_id") == list(kept)
 
-    tokens = {n: token_ids(library, text, 2) for n, text in kept.items()}
-    pieces = packed.collect()
-    assert sum(piece.length for piece in pieces) == sum(map(len, tokens.values()))
-    assert all(p.ids_crc32 == zlib.crc32(tokens[p.doc_id][p.start : p.start + p.length]) for p in pieces)
+    sequences, pieces, restored = packed.collect(), [], dict.fromkeys(kept, b"")
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+    for _, doc_ids, starts, lengths, ids in sequences:
+        assert sum(lengths) == len(ids) // ID.itemsize <= 1024
+        pieces += zip(doc_ids, starts, map(bytes, np.split(np.frombuffer(ids, ID), np.cumsum(lengths))))
+    for doc_id, start, ids in sorted(pieces):
+        assert start * ID.itemsize == len(restored[doc_id])
+        restored[doc_id] += ids
+    assert restored == {n: token_ids(library, text, 2).tobytes() for n, text in kept.items()}
+    assert len(sequences) <= 1.02 * sum(map(len, restored.values())) / ID.itemsize / 1024

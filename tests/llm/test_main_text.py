@@ -4,15 +4,19 @@ import html
 import random
 import re
 import time
+from functools import cache
+from itertools import groupby, product
 
-import pyarrow.compute as pc
+import numpy as np
 import pytest
 
 from tests.builders import frame, values
 from tests.llm.samples import prose
 from walletlens.llm import queries
-from walletlens.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, text_blocks
-from walletlens.llm.main_text import fit_block_tree, main_text, starter_labels
+from walletlens.llm.block_labels import labels_from_pages, starter_labels
+from walletlens.llm.html_blocks import Block, text_blocks
+from walletlens.llm.main_text import FEATURES, TEXT_FEATURES, block_features, fit_block_tree, main_text
+from walletlens.llm.markup_hints import BESIDE, DOUBTFUL, INSIDE, PLAIN, hint_of
 
 FIRST, SECOND, OTHER = (prose(random.Random(seed), 6) for seed in range(3))
 MENU = "<ul><li><a href=/>Home</a><li><a href='/a'>About us</a></ul>"
@@ -25,26 +29,76 @@ LAYOUTS = [
     f"<form>{MENU}<p>{OTHER}<div class=content>{STORY}<form><p>{OTHER}</form></div></form>",
     f"<div>{MENU}</div><div>{STORY}</div><div>{MENU}</div><div>Copyright 2020 Acme</div>",
     f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=#top>Back to top</a></table>",
+    f'{MENU}<article class="post comments-open">{STORY}</article>',
+    f'<div class="content-sidebar-wrap"><article>{STORY}</article><div class=sidebar>{OTHER}</div></div>',
+    f'<div class="sidebar-right"><div>{STORY}</div><div id="comments">{f"<p>{OTHER}" * 9}</div></div>',
+    f'<article><h1>A title</h1><section id="social-policy"><p>{FIRST}<p>Yes.</section><p>{SECOND}</article>',
+    f'<article>{STORY}<div id="share-this">Tell a friend</div></article>',
+    f'<article>{STORY}</article><form><div class="form-content">{f"<p>{OTHER}" * 9}</div></form>',
+    f'<div class=post>{STORY}</div><form><div class="form-content">{OTHER}</div></form>',
+    f'<main>{STORY}<ol class="commentlist"><li>{OTHER}<li>{OTHER}<li>{OTHER}</ol></main>',
+    f"<header><h1>A site</h1>{OTHER}</header>{MENU}<div>{STORY}</div><div class='gdpr-notice'>{OTHER}</div>",
 ]
 
 
-def extracted(spark, pages, labels=None):
-    tree = fit_block_tree(starter_labels() if labels is None else labels)
+@cache
+def starter_tree():
+    return fit_block_tree(starter_labels())
+
+
+def extracted(spark, pages, tree=None):
     rows = frame(spark, "page_id int, html string", enumerate(pages))
-    return [text for _, text in values(rows.select("page_id", main_text("html", tree).alias("text")))]
+    return [text for _, text in values(rows.select("page_id", main_text("html", tree or starter_tree()).alias("text")))]
+
+
+def marked_article(page):
+    inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+
 
+def without_hints(page):
+    return re.sub("<(/?)(?:article|div|footer|nav)[^>]*>", r"<\1div>", page)
 
-def test_blocks_with_their_counts_and_regions():
-    page = "<nav><a href=/>Go home</a> now</nav>loose<article><H2>T<b>it</b>le</H2><p>a<br>b <a name=x>c</a><p>d"
+
+def walks_block_by_block(page):
+    """Each block with the features that the tree asks about on the way to its leaf, and that leaf's verdict."""
+    blocks, doubted = text_blocks(page), []
+    for is_doubted, run in groupby(blocks, lambda block: block.furniture == DOUBTFUL):
+        prose_words = [block.words - block.link_words for block in run]
+        doubted += [is_doubted * sum(prose_words)] * len(prose_words)
+    shallow = [(1, 0), *((block.link_words / block.words, block.words) for block in blocks), (1, 0)]
+    for n, block in enumerate(blocks):
+        hints = block.is_heading, block.furniture, block.article, doubted[n]
+        features, node, asked = [*shallow[n + 1], *shallow[n], *shallow[n + 2], *hints], starter_tree(), set()
+        while node.branches:
+            condition, node = next(b for b in node.branches if (features[b[0].column] > b[0].threshold) == b[0].above)
+            asked.add(FEATURES[condition.column])
+        yield block, asked, node.value >= 0.5
+
+
+def test_blocks_with_their_counts_and_hints():
+    page = "<nav><a href=/>Go home</a> now</nav>loose<article><H2>T<b>it</b>le</H2><p>a<br>b <a name=x>c</a><p>今日は晴れ"
     assert text_blocks(page) == [
-        Block("Go home now", 3, 2, False, FURNITURE),
-        Block("loose", 1, 0, False, UNMARKED),
-        Block("Title", 1, 0, True, ARTICLE),
-        Block("a b c", 3, 0, False, ARTICLE),
-        Block("d", 1, 0, False, ARTICLE),
+        Block("Go home now", 3, 2, False, PLAIN, BESIDE),
+        Block("loose", 1, 0, False, 0, BESIDE),
+        Block("Title", 1, 0, True, 0, INSIDE),
+        Block("a b c", 3, 0, False, 0, INSIDE),
+        Block("今日は晴れ", 3, 0, False, 0, INSIDE),
     ]
 
 
+@pytest.mark.parametrize(
+    "attributes, level",
+    [
+        *((f"class={name}", PLAIN) for name in "commentlist mainMenu post-comments ad-leaderboard ads".split()),
+        *((name, DOUBTFUL) for name in "id=market-share class=social-policy class=content-sidebar-wrap".split()),
+        *((f"class={name}", 0) for name in "has-sidebar comments-open shadow address lead commentary".split()),
+    ],
+)
+def test_names_are_evidence_of_different_strengths(attributes, level):
+    assert hint_of("div", attributes, False).furniture == level
+
+
 @pytest.mark.parametrize(
     "page, texts",
     [
@@ -58,7 +112,7 @@ def test_odd_markup(page, texts):
     assert [block.text for block in text_blocks(page)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<", "<a ", "<!--", "<script ", "<a b='", "</p>", "&", "<p class=a "])
+@pytest.mark.parametrize("piece", ["<div>", "<", "<a ", "<!--", "<script ", "<a b='", "</p>", "&", "<p class=a ", "<nav>a"])
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     text_blocks(piece * 100_000)
@@ -74,16 +128,43 @@ def test_pages_without_a_story_are_empty_and_long_ones_stay_whole(spark):
     assert extracted(spark, pages) == ["", "", "", "", " ".join([FIRST] * 8000)]
 
 
+def test_an_unmarked_paragraph_without_spaces_is_kept(spark):
+    paragraph = "这是一个很长的段落，里面没有任何空格。" * 30
+    assert extracted(spark, [f"{MENU}<div>{paragraph}</div>{MENU}", paragraph]) == [paragraph] * 2
+
+
 def test_the_labels_decide_what_is_main_text(spark):
-    labels = starter_labels()
-    headings_only = labels.drop_columns("is_main").append_column("is_main", pc.cast(labels["is_heading"], "int64"))
-    assert extracted(spark, LAYOUTS[:1], headings_only) == ["A title"]
+    titles_only = fit_block_tree(labels_from_pages((page, "A title") for page in LAYOUTS[1:]))
+    assert extracted(spark, LAYOUTS[:1], titles_only) == ["A title"]
 
 
-def test_pages_that_mark_their_article_give_exactly_its_text(spark, tables):
-    def article(page):
-        inside = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
+def test_no_length_turns_a_marked_article_into_furniture_or_the_reverse():
+    lengths, densities = (1, 2, 4, 7, 11, 16, 22, 30, 60, 200, 5000), (0, 1)
+    shallow = np.array(list(product([0], lengths, densities, (0, *lengths), densities, (0, *lengths), (0, 1))))
+    for hints, is_main in [((0, INSIDE, 0), True), ((PLAIN, BESIDE, 0), False)]:
+        features = np.hstack([shallow, np.tile(hints, (len(shallow), 1))])
+        assert set(starter_tree().predict(features) >= 0.5) == {is_main}
 
+
+def test_pages_that_mark_their_article_give_exactly_its_text(spark, tables):
     pages = values(queries.Corpus(spark, tables)["pages"], "page_id", "url", "html")
-    assert values(queries.page_texts(spark, tables)) == [(n, url, article(p), len(article(p))) for n, url, p in pages]
+    expected = [(n, url, marked_article(page), len(marked_article(page))) for n, url, page in pages]
+    assert values(queries.page_texts(spark, tables)) == expected
+
+
+def test_the_text_is_that_of_walking_the_tree_block_by_block(spark, tables):
+    given = values(queries.Corpus(spark, tables)["pages"], "html")
+    pages = [*LAYOUTS, *given, *map(without_hints, given)]
+    walks = [list(walks_block_by_block(page)) for page in pages]
+    assert extracted(spark, pages) == [" ".join(block.text for block, _, kept in walk if kept) for walk in walks]
+    prose_walks = [asked for walk in walks for block, asked, _ in walk if not block.link_words]
+    assert all(asked.intersection(TEXT_FEATURES[1:]) for asked in prose_walks)
+
+
+def test_words_and_neighbours_alone_find_the_story_in_a_layout_that_the_tree_never_saw(spark, tables):
+    pages = values(queries.Corpus(spark, tables)["pages"], "html")
+    labels = labels_from_pages((without_hints(page), marked_article(page)) for page in pages)["is_main"].to_numpy()
+    features = block_features([text_blocks(without_hints(page)) for page in pages])
+    assert not features[:, FEATURES.index("furniture") :].any()
+    kept = starter_tree().predict(features) >= 0.5
+    assert kept[labels].mean() > 0.97 and kept[~labels].mean() < 0.03

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -21,6 +22,35 @@ def test_two_pieces_replace_the_shortest_where_greedy_filling_would_need_a_third
     assert plan([5, 4, 3, 3, 3, 2], 10) == [Pattern((5, 3, 2), 1), Pattern((4, 3, 3), 1)]
 
 
+def piece_by_piece(lengths, capacity):
+    unpacked, sequences = sorted(lengths, reverse=True), []
+    while unpacked:
+        sequence = []
+        for length in list(unpacked):
+            if sum(sequence) + length <= capacity:
+                sequence.append(length)
+                unpacked.remove(length)
+        while len(sequence) > 1:
+            room = capacity - sum(sequence[:-1])
+            pairs = [pair for pair in combinations(unpacked, 2) if sequence[-1] < sum(pair) <= room]
+            if not pairs:
+                break
+            tightest = max(pairs, key=lambda pair: (sum(pair), pair[1]))
+            unpacked = sorted((Counter([*unpacked, sequence[-1]]) - Counter(tightest)).elements(), reverse=True)
+            sequence = sorted([*sequence[:-1], *tightest], reverse=True)
+        sequences.append(tuple(sequence))
+        while Counter(sequence) <= Counter(unpacked):
+            unpacked = sorted((Counter(unpacked) - Counter(sequence)).elements(), reverse=True)
+            sequences.append(tuple(sequence))
+    return sequences
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_plan_equals_packing_piece_by_piece(seed):
+    lengths = random.Random(seed).choices(range(3, 30 + seed), k=120)
+    assert [p.lengths for p in plan(lengths, 50) for _ in range(p.repeats)] == piece_by_piece(lengths, 50)
+
+
 def test_the_plan_does_not_grow_with_the_corpus():
     histogram = np.bincount([5, 4, 3, 3, 3, 2], minlength=11) * 10**12
     patterns = list(best_two_fit(histogram))

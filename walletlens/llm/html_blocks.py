@@ -2,34 +2,24 @@
 
 import re
 from collections import Counter
-from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# What the enclosing elements say about a block: that it is in the article, in the furniture around it, or nothing.
-ARTICLE, FURNITURE, UNMARKED = "article", "furniture", "unmarked"
+import numpy as np
+
+from walletlens.llm.markup_hints import FURNITURE_ELEMENTS, Element, Hint, hint_of, weigh_hints
 
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_FURNITURE_ELEMENTS = {"aside", "button", "dialog", "footer", "label", "menu", "nav", "select"}
 _BLOCK_ELEMENTS = _HEADINGS.union(
-    _FURNITURE_ELEMENTS,
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure form header".split(),
+    FURNITURE_ELEMENTS,
+    "address article blockquote caption center dd details div dl dt fieldset figcaption figure header".split(),
     "legend li main ol p pre section summary table td th tr ul".split(),
 )
 _CLOSED_BY_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
 
-# Words that site builders use in class, id and role attributes.
-_ARTICLE_NAMES = re.compile(r"(?<![a-z])(?:article|articlebody|content|entry|main|post|story)(?![a-z])")
-_FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ad|advert|advertisement|advertising|banner|breadcrumb|comment|complementary|consent|contentinfo"
-    r"|cookie|copyright|foot|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo"
-    r"|related|reply|replies|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|topbar|widget)s?(?![a-z])"
-)
-_HEADER_NAMES = re.compile(r"(?<![a-z])header(?![a-z])")
-# A name such as "has-sidebar" or "tag-social" describes the page, not the element.
-_DESCRIPTIVE_NAMES = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces; two of their characters count as a word.
+_UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2}")
 
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (?P<unseen>script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])
@@ -43,13 +33,14 @@ _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with references decoded and white space collapsed."""
+    """Text between two block-level tags, with references decoded and white space collapsed, and its markup hints."""
 
     text: str
     words: int
     link_words: int
     is_heading: bool
-    region: str
+    furniture: float
+    article: int
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -65,76 +56,84 @@ def text_blocks(html: str) -> list[Block]:
         elif markup["name"]:
             page.open(markup["name"].lower(), markup["attributes"])
     page.write(html[position:])
-    page.end_block()
-    return page.blocks
+    return page.finish()
+
+
+class _OpenElement(NamedTuple):
+    name: str
+    hint: Hint
+    blocks_before: int
+    headlines_before: int
 
 
 class _Flattener:
-    """Gathers text into blocks while keeping track of the open block-level elements and their regions."""
+    """Gathers text into blocks, and notes which of them each element with a hint encloses."""
 
     def __init__(self) -> None:
-        self.blocks: list[Block] = []
-        self._open = [("", UNMARKED, False)]
-        self._open_counts: Counter[str] = Counter()
+        self._blocks: list[tuple[str, int, int, bool]] = []
+        self._elements: list[Element] = []
+        self._open = [_OpenElement("", Hint(0, False, False, False), 0, 0)]
+        self._open_counts = Counter({"": 1})
+        self._open_articles = self._headlines = self._link_words = 0
         self._parts: list[str] = []
         self._in_link = False
-        self._link_words = 0
 
     def write(self, escaped: str) -> None:
         self._parts.append(text := unescape(escaped))
         if self._in_link:
-            self._link_words += len(text.split())
+            self._link_words += len(text.split()) + _unspaced_words(text)
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCK_ELEMENTS:
-            self.end_block()
-            if self._open[-1][0] == "p" and name not in ("button", "label", "select"):
+            self._end_block()
+            if self._open[-1].name == "p" and name not in ("button", "label", "select"):
                 self.close("p")
-            if self._open[-1][0] == name and name in _CLOSED_BY_SIBLING:
+            if self._open[-1].name == name and name in _CLOSED_BY_SIBLING:
                 self.close(name)
-            self._open.append((name, *_regions(name, attributes, self._open[-1][1:])))
+            hint = hint_of(name, attributes, self._open_articles > 0)
+            self._open.append(_OpenElement(name, hint, len(self._blocks), self._headlines))
             self._open_counts[name] += 1
+            self._open_articles += hint.article
+            self._headlines += name in ("h1", "main")
         elif name == "a":
             self._in_link = "href" in attributes.lower()
         elif name == "br":
             self._parts.append(" ")
         elif name == "hr":
-            self.end_block()
+            self._end_block()
 
     def close(self, name: str) -> None:
         if name in _BLOCK_ELEMENTS:
-            self.end_block()
+            self._end_block()
             self._in_link = False
             remaining = self._open_counts[name] - 1
             while self._open_counts[name] > max(remaining, 0):
-                self._open_counts[self._open.pop()[0]] -= 1
+                self._close_innermost()
         elif name == "a":
             self._in_link = False
 
-    def end_block(self) -> None:
-        if self._parts and (words := "".join(self._parts).split()):
-            name, region, _ = self._open[-1]
-            link_words = min(self._link_words, len(words))
-            self.blocks.append(Block(" ".join(words), len(words), link_words, name in _HEADINGS, region))
+    def finish(self) -> list[Block]:
+        self._end_block()
+        while self._open:
+            self._close_innermost()
+        prose = np.array([words - link_words for _, words, link_words, _ in self._blocks], np.int64)
+        hints = zip(*(column.tolist() for column in weigh_hints(self._elements, prose)))
+        return [Block(*block, *hint) for block, hint in zip(self._blocks, hints)]
+
+    def _close_innermost(self) -> None:
+        name, hint, first, headlines_before = self._open.pop()
+        self._open_counts[name] -= 1
+        self._open_articles -= hint.article
+        if any(hint):
+            self._elements.append(Element(hint, first, len(self._blocks), self._headlines > headlines_before))
+
+    def _end_block(self) -> None:
+        if self._parts and (spaced := "".join(self._parts).split()):
+            text = " ".join(spaced)
+            words = len(spaced) + _unspaced_words(text)
+            self._blocks.append((text, words, min(self._link_words, words), self._open[-1].name in _HEADINGS))
         self._parts, self._link_words = [], 0
 
 
-@lru_cache(maxsize=1024)
-def _regions(name: str, attributes: str, enclosing: tuple[str, bool]) -> tuple[str, bool]:
-    """An element's region, and whether that is final for all inside it but ``main``.
-
-    Furniture is final, for comments are often marked up as articles. A form is not, for some sites wrap a page in one.
-    """
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _DESCRIPTIVE_NAMES.sub("", " ".join([name, *(values.get(key, "") for key in ("class", "id", "role"))]))
-    region, is_final = enclosing
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        return FURNITURE, True
-    if "main" in (name, values.get("role")):
-        return ARTICLE, False
-    is_page_header = region != ARTICLE and _HEADER_NAMES.search(names)
-    if is_final or is_page_header or name in _FURNITURE_ELEMENTS or _FURNITURE_NAMES.search(names):
-        return FURNITURE, True
-    if name == "form":
-        return FURNITURE, False
-    return (ARTICLE, False) if _ARTICLE_NAMES.search(names) else enclosing
+def _unspaced_words(text: str) -> int:
+    return 0 if text.isascii() else len(_UNSPACED.findall(text))

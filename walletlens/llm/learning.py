@@ -69,11 +69,12 @@ class Tree:
 
 
 def fit_tree(
-    features: np.ndarray, targets: np.ndarray, tiers: Sequence[Sequence[int]], depth: int, min_leaf: int = 1
+    features: np.ndarray, targets: np.ndarray, columns: Sequence[Sequence[int]], depth: int, min_leaf: int = 1
 ) -> Tree:
     """A least-squares tree; for 0/1 targets that is the Gini criterion.
 
-    A node is split on the best of the columns in the first of the ``tiers`` in which any column helps.
+    ``columns`` lists those that each level may split on, and its last entry holds for all deeper levels. A node that
+    none of its own level's columns helps tries those of the next.
     """
     mean = float(targets.mean()) if len(targets) else 0.0
     if depth == 0 or len(targets) < 2 * min_leaf:
@@ -81,10 +82,10 @@ def fit_tree(
 
     def branch(condition: Condition) -> tuple[Condition, Tree]:
         rows = condition.holds(features)
-        return condition, fit_tree(features[rows], targets[rows], tiers, depth - 1, min_leaf)
+        return condition, fit_tree(features[rows], targets[rows], columns[1:] or columns, depth - 1, min_leaf)
 
-    for columns in tiers:
-        splits = [(*_best_split(features[:, column], targets - mean, min_leaf), int(column)) for column in columns]
+    for allowed in columns:
+        splits = [(*_best_split(features[:, column], targets - mean, min_leaf), int(column)) for column in allowed]
         gain, threshold, column = max(splits, key=itemgetter(0))
         if gain > 0:
             return Tree(mean, tuple(branch(Condition(column, above, threshold)) for above in (False, True)))

@@ -1,83 +1,64 @@
 """The main text of web pages (Kohlschütter et al., "Boilerplate Detection using Shallow Text Features", 2010).
 
-A decision tree judges each text block by the word count and link density of itself and of its two neighbours, and by
-what the markup around it suggests, where it suggests anything.
+A decision tree judges each text block. Its upper levels see only the word count and link density of the block and of
+its two neighbours. Below them it may also ask what the markup suggests, so a hint is weighed anew for each kind of
+block, and a page without any hints is judged by the same tree.
 """
 
 from collections.abc import Sequence
 from functools import partial
-from importlib.resources import files
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.csv
 from pyspark.sql import Column
 
 from walletlens.llm.batches import apply_in_slices, whole_text
-from walletlens.llm.html_blocks import ARTICLE, FURNITURE, Block, text_blocks
+from walletlens.llm.html_blocks import Block, text_blocks
 from walletlens.llm.learning import Tree, fit_tree
+from walletlens.llm.markup_hints import DOUBTFUL
 
-MARKUP_FEATURES = ("in_furniture", "in_article", "beside_article")
-FEATURES = (
-    *MARKUP_FEATURES,
-    "is_heading",
-    "link_density",
-    "words",
-    "previous_link_density",
-    "previous_words",
-    "next_link_density",
-    "next_words",
-)
+TEXT_FEATURES = ("link_density", "words", "previous_link_density", "previous_words", "next_link_density", "next_words")
+FEATURES = (*TEXT_FEATURES, "is_heading", "furniture", "article", "doubted_words")
 
 
-def starter_labels() -> pa.Table:
-    """A small hand-made table of labelled blocks, from invented pages with and without markup hints."""
-    with files(__package__).joinpath("labelled_blocks.csv").open("rb") as table:
-        return pyarrow.csv.read_csv(table)
-
-
-def fit_block_tree(labelled: pa.Table, depth: int = 10) -> Tree:
-    """Learn from a small table with the blocks of each ``page`` in order: the fields of ``Block``, and ``is_main``.
-
-    The tree asks about the markup first, so that what holds for bare pages is not applied to marked ones.
-    """
+def fit_block_tree(labelled: pa.Table, text_levels: int = 3, depth: int = 12) -> Tree:
+    """Learn from a small table with the blocks of each ``page`` in order: the fields of ``Block``, and ``is_main``."""
     by_page = groupby(labelled.to_pylist(), itemgetter("page"))
     pages = [[Block(*(row[field] for field in Block._fields)) for row in rows] for _, rows in by_page]
-    tiers = [range(len(MARKUP_FEATURES)), range(len(MARKUP_FEATURES), len(FEATURES))]
-    return fit_tree(block_features(pages), labelled["is_main"].to_numpy().astype(np.float64), tiers, depth)
+    columns = [range(len(TEXT_FEATURES))] * text_levels + [range(len(FEATURES))]
+    return fit_tree(block_features(pages), labelled["is_main"].to_numpy().astype(np.float64), columns, depth)
 
 
 def main_text(html: Column | str, tree: Tree) -> Column:
-    """The blocks of the whole page that the tree takes for main text, joined by one space.
+    """The blocks of the whole page that the tree takes for main text, joined by one space. A tied leaf keeps its block.
 
     It is empty for a page that is null, empty or all boilerplate. It works row by row without a shuffle, so repeated
-    rows and other columns play no part.
+    rows and other columns play no part, and an empty table stays empty.
     """
     return apply_in_slices(partial(_extract, tree=tree), whole_text(html), "string")
 
 
 def block_features(pages: Sequence[Sequence[Block]]) -> np.ndarray:
-    """A row of ``FEATURES`` for each block of the pages. A missing neighbour counts as links without words."""
+    """A row of ``FEATURES`` for each block of the pages.
+
+    A missing neighbour counts as links without words. ``doubted_words`` is the prose in a block's run of blocks with a
+    doubtful hint: a section of the story has much, and a row of buttons little.
+    """
     page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    facts = [
-        (block.region == FURNITURE, block.region == ARTICLE, block.is_heading, block.link_words, block.words)
-        for page in pages
-        for block in page
-    ]
-    in_furniture, in_article, is_heading, link_words, words = np.array(facts, np.float64).reshape(-1, 5).T
-
-    # Markup is trusted to delimit the article only if it encloses a fair part of the page's prose.
-    prose = (words - link_words) * (1 - in_furniture)
-    marks_article = 4 * np.bincount(page_of_block, prose * in_article) > np.bincount(page_of_block, prose)
-    beside_article = marks_article[page_of_block] & (in_article == 0)
+    facts = np.array([block[1:] for page in pages for block in page], np.float64)
+    words, link_words, is_heading, furniture, article = facts.reshape(-1, 5).T
 
     own = np.column_stack([link_words / words, words])
     previous, following = np.tile([1.0, 0.0], (2, len(own), 1))
     joined = np.flatnonzero(page_of_block[1:] == page_of_block[:-1])
     previous[joined + 1], following[joined] = own[joined], own[joined + 1]
-    return np.column_stack([in_furniture, in_article, beside_article, is_heading, own, previous, following])
+
+    is_doubted = furniture == DOUBTFUL
+    runs = np.cumsum(~is_doubted) + page_of_block
+    doubted_words = np.bincount(runs, is_doubted * (words - link_words))[runs] * is_doubted
+    return np.column_stack([own, previous, following, is_heading, furniture, article, doubted_words])
 
 
 def _extract(htmls: pa.Array, tree: Tree) -> pa.Array:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate
+from walletlens.functions.frames import aggregate, project, stack
 from walletlens.llm.batches import (
     apply_in_slices,
     cut_bytes,
@@ -60,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there; columns of these names are replaced.
 
     Pieces of equal ``length`` are placed in the order of ``doc_id`` and ``piece``; repeated rows each get a place. A
-    length that is null or not between 1 and ``capacity`` is an error.
+    length that is null or not between 1 and ``capacity`` is an error. An empty table stays empty.
     """
     carried = F.struct("*").alias("carried")
     stored = spool(pieces.drop("sequence_id", "offset")).select("length", "doc_id", "piece", carried)
@@ -83,10 +83,32 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id`` with its ``ids`` and, for attention masks, the ``lengths`` of its pieces in order."""
-    parts = aggregate(packed, ["sequence_id"], parts="sort_array(collect_list(struct(offset, length, ids)))")
-    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
+    """A row per ``sequence_id`` with its ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of its pieces in order."""
+    in_order = "sort_array(collect_list(struct(offset, doc_id, start, length, ids)))"
+    return project(
+        aggregate(packed, ["sequence_id"], parts=in_order),
+        "sequence_id",
+        doc_ids="parts.doc_id",
+        starts="parts.start",
+        lengths="parts.length",
+        ids="aggregate(parts.ids, X'', (so_far, more) -> concat(so_far, more))",
+    )
+
+
+def training_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack`` the pieces and assemble their sequences, whose ids are unique but not consecutive.
+
+    A full piece is a sequence as it is, so the tokens of long documents are mostly never shuffled.
+    """
+    stored = spool(pieces)
+    shared = assemble_sequences(pack(stored.where(f"NOT length <=> {capacity}"), capacity))
+    alone = project(
+        stored.where(f"length = {capacity}"),
+        "ids",
+        sequence_id="2 * monotonically_increasing_id() + 1",
+        **{f"{column}s": f"array({column})" for column in ("doc_id", "start", "length")},
+    )
+    return stack([shared.withColumn("sequence_id", 2 * F.col("sequence_id")), alone])
 
 
 def best_two_fit(histogram: np.ndarray) -> Iterator[Pattern]:

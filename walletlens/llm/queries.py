@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from walletlens.llm import bpe, packing
 from walletlens.llm.batches import use_small_batches, whole_text
+from walletlens.llm.block_labels import starter_labels
 from walletlens.llm.embeddings import near_duplicate_vectors
 from walletlens.llm.fingerprints import fingerprint
-from walletlens.llm.main_text import fit_block_tree, main_text, starter_labels
+from walletlens.llm.main_text import fit_block_tree, main_text
 from walletlens.llm.minhash import near_duplicates
 from walletlens.llm.negatives import hard_negatives
 from walletlens.llm.quality import RuleEnsemble, fit_quality
@@ -176,14 +177,14 @@ def document_token_counts(spark: SparkSession, source: str, tokenizer: str | Non
 
 
 def packed_documents(spark: SparkSession, source: str, tokenizer: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences, and list where each piece goes."""
-    return packing_manifest(Corpus(spark, source)["documents"], tokenizer)
+    """Pack all documents into training sequences, and list where each piece goes, with a checksum of its ids."""
+    pieces = document_pieces(Corpus(spark, source)["documents"], tokenizer)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """The place of every piece of the documents, with a checksum of its ids instead of the ids."""
-    pieces = packing.tokenized_pieces(documents, load_vocabulary(tokenizer), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def document_pieces(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """The token ids of the documents, in pieces that fit a training sequence."""
+    return packing.tokenized_pieces(documents, load_vocabulary(tokenizer), SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
 def _decisions(documents: DataFrame, score: Column, fold: Fold) -> DataFrame:
