@@ -1,13 +1,15 @@
 """From raw documents to packed training sequences: drop toxic texts, junk and near duplicates, then pack the rest.
 
 A stage takes the session, the documents that the stage before it kept, and the source folder, from whose labelled
-documents the classifiers learn. A null text counts as empty, and the first three stages keep all columns.
+documents the classifiers learn. A null text counts as empty, an empty table stays empty, and the first three stages keep
+all columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.llm.minhash import drop_near_duplicates
-from walletlens.llm.queries import DECISION_THRESHOLD, Corpus, packing_manifest
+from walletlens.llm.packing import training_sequences
+from walletlens.llm.queries import DECISION_THRESHOLD, SEQUENCE_TOKENS, Corpus, document_pieces
 from walletlens.session import spool
 
 
@@ -30,8 +32,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequence and offset of every piece of every row."""
-    return packing_manifest(docs)
+    """The training sequences: their token ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of their pieces.
+
+    Every row is packed, also one that is repeated or has no id. Pieces of equal length are placed in the order of ids.
+    """
+    return training_sequences(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
