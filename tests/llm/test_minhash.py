@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS, documents, edited, smallest_reachable, words
 from walletlens.llm import minhash
+from walletlens.llm.rare_shingles import rare_shingle_buckets
 from walletlens.llm.shingles import Resemblance, min_max_values, shingle_sets, signatures
 
 
@@ -51,6 +53,40 @@ def test_groups_equal_those_from_comparing_every_pair(spark, monkeypatch, width,
     assert values(found) == by_comparing_every_pair(texts, width)
 
 
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_every_near_duplicate_pair_shares_a_rare_shingle_bucket_that_one_of_them_can_lead(spark, percent):
+    dice = random.Random(percent)
+    sets = [set(dice.sample("abcdefghijklmn", dice.randint(1, 12))) for _ in range(300)]
+    texts = frame(spark, "node long, text string", enumerate(map(" ".join, sets)))
+    seats, led = defaultdict(set), defaultdict(set)
+    for bucket, node, can_lead, _ in rare_shingle_buckets(texts, Resemblance(1, percent)).collect():
+        seats[node].add(bucket)
+        led[node].update([bucket] * can_lead)
+
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(sets), 2) if 100 * len(a & b) >= percent * len(a | b)]
+    assert links and all(led[i] & seats[j] or led[j] & seats[i] for i, j in links)
+
+
+def test_texts_that_share_a_passage_cost_in_proportion_to_their_number(spark, monkeypatch):
+    tile_rows, map_tiles = [], minhash.map_tiles
+
+    def counting(rows, *arguments):
+        tile_rows.append(rows.count())
+        return map_tiles(rows, *arguments)
+
+    monkeypatch.setattr(minhash, "map_tiles", counting)
+    dice = random.Random(8)
+    passage, own_words = words(dice, 60), [20, 12, 3] * 4000
+    texts = [" ".join(passage + words(dice, count)) for count in own_words]
+    found = values(minhash.near_duplicates(documents(spark, texts)), "doc_id", "component_id")
+
+    # One more shared word takes a text of the middle kind over the threshold.
+    first_words = {text.split()[60] for text in texts[2::3]}
+    linked = [n % 3 == 2 or (n % 3 == 1 and text.split()[60] in first_words) for n, text in enumerate(texts)]
+    assert found == [(n, linked.index(True) if is_linked else n) for n, is_linked in enumerate(linked)]
+    assert sum(tile_rows) < 30 * len(texts)
+
+
 def overlapping_pairs(count, shared, apart):
     """Pairs of texts with so many words in common, and so many more in each."""
     spans = (range(shared + apart), range(apart, shared + 2 * apart))

@@ -6,7 +6,9 @@ never looked at, because a pair inside a component cannot change it:
 1. Texts with equal sets are reduced to one node.
 2. Each node is compared with the few bucket leaders that it meets most often. That joins nearly all of a group of
    near copies, however large, at a cost linear in its size.
-3. Where a bucket still holds several components, every pair across them is tested, on sketches first and then on full
+3. A bucket that stays crowded with unlinked nodes, as when many texts share a passage, is replaced by finer ones that
+   lose no pair (``rare_shingles``), and their leaders are tried too.
+4. Where a bucket still holds several components, every pair across them is tested, on sketches first and then on full
    sets. Both tests run in bounded tiles and keep only the links that matter.
 """
 
@@ -14,25 +16,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.functions.frames import aggregate, derive, first_per_group, join_totals, prefilter, project, stack
 from walletlens.llm.batches import apply_in_slices, whole_text
 from walletlens.llm.copies import Copies
+from walletlens.llm.rare_shingles import rare_shingle_buckets
 from walletlens.llm.shingles import SIGNATURE_TYPE, Resemblance, shingle_sets, signatures
 from walletlens.llm.tiles import connect, deal_sides, map_tiles, matrix
 from walletlens.operators.components import connected_components
 from walletlens.session import materialize, spool
 
-# How many leaders step 2 tries for each node. Step 3 covers all others, so results do not depend on it.
+# How many leaders step 2 tries for each node. Step 4 covers all others, so results do not depend on it.
 LEADERS_TRIED_FIRST = 2
 
 # What each side of a tile holds, on average at most. A text counts with its length and a fixed cost.
 TILE_SKETCHES = 256
+TILE_TEXTS = 128
 TILE_TEXT_BYTES = 1 << 19
 _TEXT_OVERHEAD = 256
 
+# A leader is a single text and cheap to copy, so its followers are dealt into smaller tiles.
+TILE_FOLLOWERS = 32
+
 _PROBE = ["node", "component", "block"]
 
 
@@ -40,7 +47,8 @@ def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance
     """Per ``doc_id``: ``n_shingles``, ``component_id`` (the smallest id reachable through links) and ``kept``.
 
     A text that is null or has no words is linked with nothing. Rows that share an id are one document, whose text is
-    chosen by its hash; rows without an id are left out. Only ``doc_id`` and ``text`` are read.
+    chosen by its hash; rows without an id are left out, and an empty table gives an empty result. Only ``doc_id`` and
+    ``text`` are read.
     """
     identified = documents.where("doc_id IS NOT NULL")
     texts = identified.select(F.col("doc_id").cast("long").alias("id"), whole_text("text").alias("text"))
@@ -51,18 +59,32 @@ def near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance
 
     shared = spool(_shared_buckets(nodes))
     candidates = spool(_candidate_texts(texts, shared))
-    first_roots = connected_components(_links_to_leaders(shared, candidates, resemblance))
-    further_links = _links_across_components(shared, nodes, candidates, first_roots, resemblance)
-    roots = connected_components(stack([project(first_roots, "node", smaller="root"), further_links]))
+    roots = connected_components(_links_to_leaders(shared, candidates, resemblance))
+    mixed = _mixed_buckets(derive(shared, can_lead="true"), roots)
+    if not (crowded := mixed.where(f"outsiders > {TILE_SKETCHES}")).isEmpty():
+        crowd = spool(prefilter(candidates, crowded, "node"))
+        finer = spool(rare_shingle_buckets(crowd, resemblance))
+        roots = _with_links(roots, _links_to_leaders(finer, crowd, resemblance))
+        mixed = _mixed_buckets(stack([finer, mixed.where(f"outsiders <= {TILE_SKETCHES}")]), roots)
+    roots = _with_links(roots, _links_across_components(mixed, nodes, candidates, roots, resemblance))
     return project(copies.expand(roots), "id AS doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row, with all its columns, for each document that ``near_duplicates`` keeps."""
-    kept = near_duplicates(documents, resemblance).where("kept").select("doc_id")
-    rows = documents.select("doc_id", F.xxhash64(whole_text("text")).alias("version"), F.struct("*").alias("whole"))
-    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("doc_id").orderBy("version")))
-    return numbered.where("place = 1").join(kept, "doc_id", "semi").select("whole.*")
+    """One row, with all its columns, for each document that ``near_duplicates`` keeps.
+
+    Most rows that stay are never shuffled: only those are whose id may have to go or is repeated.
+    """
+    version, whole = F.xxhash64(whole_text("text")).alias("version"), F.struct("*").alias("whole")
+    rows = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), version, whole)
+    going = materialize(near_duplicates(documents, resemblance).where("NOT kept").select("doc_id"))
+    doubtful = materialize(stack([going, aggregate(rows, ["doc_id"], uses="count(*)").where("uses > 1")]))
+    staying = first_per_group(prefilter(rows, doubtful, "doc_id").join(going, "doc_id", "anti"), ["doc_id"], "version")
+    return stack([prefilter(rows, doubtful, "doc_id", "anti"), staying]).select("whole.*")
+
+
+def _with_links(roots: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(stack([project(roots, "node", smaller="root"), links]))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -84,31 +106,41 @@ def _links_to_leaders(shared: DataFrame, candidates: DataFrame, resemblance: Res
     meetings = aggregate(shared.where("node <> leader"), ["node", "leader"], buckets="count(*)")
     likeliest = first_per_group(meetings, ["node"], "buckets DESC, leader", LEADERS_TRIED_FIRST)
     hosts = project(candidates, "node", component="node", block="node")
-    return _confirm(project(likeliest, "node", component="node", block="leader"), hosts, candidates, resemblance)
+    probes = project(likeliest, "node", component="node", block="leader")
+    return _confirm(probes, hosts, candidates, resemblance, TILE_FOLLOWERS)
 
 
-def _links_across_components(
-    shared: DataFrame, nodes: DataFrame, candidates: DataFrame, roots: DataFrame, resemblance: Resemblance
-) -> DataFrame:
-    blocks = materialize(_blocks(candidates, roots).join(nodes.select("node", "sketch"), "node"))
-    members = spool(shared.drop("leader").join(blocks.select("node", "component"), "node"))
-    shares = aggregate(members, ["bucket", "component"], share="count(*)")
+def _mixed_buckets(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the buckets that still have pairs to compare, with the bucket's ``size`` and ``outsiders``.
+
+    No pair is needed among those ``in_majority``: the largest component or, if they are more, all that cannot lead.
+    """
+    rooted = seats.join(roots, "node", "left")
+    members = spool(project(rooted, "bucket", "node", "can_lead", component="coalesce(root, node)"))
     mixed = aggregate(
-        shares,
+        aggregate(members, ["bucket", "component"], share="count(*)", leading="count_if(can_lead)"),
         ["bucket"],
         size="sum(share)",
-        outsiders="sum(share) - max(share)",
-        majority="min_by(component, struct(-share, component))",
+        outsiders="least(sum(share) - max(share), sum(leading))",
+        majority="IF(sum(leading) < sum(share) - max(share), NULL, min_by(component, struct(-share, component)))",
     )
-    in_mixed = join_totals(members, materialize(mixed.where("outsiders > 0")), ["bucket"], "size")
+    inside = join_totals(members, materialize(mixed.where("outsiders > 0")), ["bucket"], "size")
+    return spool(derive(inside, in_majority="coalesce(component = majority, NOT can_lead)"))
+
 
-    # All members of a bucket are hosts, and those outside its largest component are guests too.
-    marked = derive(in_mixed.join(blocks.drop("component"), "node"), in_majority="component = majority")
+def _links_across_components(
+    mixed: DataFrame, nodes: DataFrame, candidates: DataFrame, roots: DataFrame, resemblance: Resemblance
+) -> DataFrame:
+    candidates = prefilter(candidates, mixed, "node")
+    blocks = materialize(_blocks(candidates, roots).join(nodes.select("node", "sketch"), "node"))
+
+    # All members of a bucket are hosts, and those outside its majority are guests too.
+    marked = mixed.join(blocks.drop("component"), "node")
     sides = derive(marked, is_host="explode(IF(in_majority, array(true), array(true, false)))")
     tiles = deal_sides(sides, "bucket", f"ceil(size / {TILE_SKETCHES})", f"ceil(outsiders / {TILE_SKETCHES})")
     columns = ("node", "is_host", "in_majority", "component", "block", "sketch")
     probes = map_tiles(tiles, columns, partial(_screen, tolerance=resemblance.sketch_tolerance), _PROBE)
-    return _confirm(probes.distinct(), blocks.select(_PROBE), candidates, resemblance)
+    return _confirm(probes.distinct(), blocks.select(_PROBE), candidates, resemblance, TILE_TEXTS)
 
 
 def _blocks(candidates: DataFrame, roots: DataFrame) -> DataFrame:
@@ -116,7 +148,7 @@ def _blocks(candidates: DataFrame, roots: DataFrame) -> DataFrame:
 
     Similar texts thus share a block whether or not they are linked yet, and one probe stands for all pairs with them.
     """
-    totals = aggregate(candidates, ["home"], size="count(*)", parts=f"ceil(sum(weight) / {TILE_TEXT_BYTES})")
+    totals = aggregate(candidates, ["home"], size="count(*)", parts=_parts(TILE_TEXTS))
     return project(
         join_totals(candidates.select("node", "home"), totals, ["home"], "size").join(roots, "node", "left"),
         "node",
@@ -125,10 +157,17 @@ def _blocks(candidates: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _confirm(probes: DataFrame, hosts: DataFrame, candidates: DataFrame, resemblance: Resemblance) -> DataFrame:
+def _parts(texts: int) -> str:
+    """The aggregate that tells into how many sides of tiles a group of texts is dealt."""
+    return f"ceil(greatest(sum(weight) / {TILE_TEXT_BYTES}, count(*) / {texts}))"
+
+
+def _confirm(
+    probes: DataFrame, hosts: DataFrame, candidates: DataFrame, resemblance: Resemblance, tile_probes: int
+) -> DataFrame:
     """The links between components that come of comparing the node of each probe with all hosts of its block."""
     probes = materialize(probes.join(candidates.select("node", "weight"), "node"))
-    loads = aggregate(probes, ["block"], size="count(*)", parts=f"ceil(sum(weight) / {TILE_TEXT_BYTES})")
+    loads = aggregate(probes, ["block"], size="count(*)", parts=_parts(tile_probes))
     sides = stack([derive(hosts, is_host="true"), project(probes, *_PROBE, is_host="false")])
     tiles = deal_sides(join_totals(sides, loads, ["block"], "size").join(candidates, "node"), "block", "1", "parts")
     compare = partial(_link, resemblance=resemblance)
@@ -144,7 +183,8 @@ def _screen(tile: pa.RecordBatch, tolerance: int) -> tuple[np.ndarray, np.ndarra
     sketches = matrix(tile["sketch"]).view(np.uint64)
     close = np.bitwise_count(sketches[guests, None] ^ sketches[hosts]).sum(axis=2) <= tolerance
     # Two outsiders are each other's guests, and one direction is enough.
-    close &= in_majority[hosts] | (components[hosts] < components[guests, None])
+    own = components[guests, None]
+    close &= np.where(in_majority[hosts], components[hosts] != own, components[hosts] < own)
     distinct_blocks, block_of_host = np.unique(blocks[hosts], return_inverse=True)
     probed = np.zeros((len(guests), len(distinct_blocks)), bool)
     guest_places, host_places = np.nonzero(close)
