@@ -50,6 +50,10 @@ def test_a_fingerprint_depends_on_its_own_words_only(spark):
     assert together[:3] == [bytes(256)] * 3 and len(set(together)) == len(texts) - 3
 
 
+def test_texts_of_symbols_alone_are_told_apart(spark):
+    assert estimates(spark, [("!!! ???", "😀😀"), ("!!! ???", "??? !!!"), ("!!!", "")], 128) == [0, 1, 0]
+
+
 def test_the_likeness_to_no_fingerprint_is_unknown(spark):
     rows = frame(spark, "a binary, b binary", [(b"aabb", None), (None, b"aabb"), (b"aabb", b"aabc")])
     assert values(rows.select(likeness(rows.a, rows.b).alias("alike")), "alike") == [None, None, 0.5]

@@ -70,6 +70,27 @@ def test_a_random_thread_with_a_long_chain_and_a_hub_is_rebuilt(spark):
     assert [(row.reply_to, row.position, row.text) for row in rows] == list(zip(parents, positions, bodies))
 
 
+def by_comparing_every_pair_of_messages(texts):
+    passages = [parse_message(text).passages for text in texts]
+    for turn, own in enumerate(passages):
+        ranks, taken = [], set()
+        for earlier, theirs in enumerate(passages[:turn]):
+            first_written = {passage for passage, level, _ in theirs if level == 0} - taken
+            taken |= first_written
+            if quoted := [(level, size) for passage, level, size in own if level and passage in first_written]:
+                shallowest = min(quoted)[0]
+                ranks.append((-shallowest, sum(size for level, size in quoted if level == shallowest), earlier))
+        yield max(ranks)[-1] if ranks else None
+
+
+def test_replies_among_recurring_sentences_equal_those_from_comparing_every_pair(spark):
+    dice = random.Random(6)
+    sentences = [prose(dice, 1) for _ in range(250)]
+    marks = [dice.choices(["", "", "> ", "> ", "> > ", ">>> "], k=dice.randint(0, 6)) for _ in range(200)]
+    texts = ["\n".join(mark + dice.choice(sentences) for mark in own) for own in marks]
+    assert [row.reply_to for row in linked(spark, *texts)] == list(by_comparing_every_pair_of_messages(texts))
+
+
 def test_nulls_repeats_and_other_conversations(spark):
     messages = [(None, 0, None, "Hi."), (None, None, "user", "> Hi.\nHo.")]
     messages += [(1, 5, "user", "> Hi.\nHm."), (1, 5, None, None)]

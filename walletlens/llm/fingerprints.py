@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from walletlens.llm.batches import apply_in_slices, cut_bytes, offsets_of, whole_text
-from walletlens.llm.words import odd_constants, plain_words, scramble, tally
+from walletlens.llm.words import Words, odd_constants, plain_words, scramble, spaced_words, tally
 
 # A sample is kept as a short hash, so different samples agree by chance once in 65,536 times.
 _SAMPLE = np.dtype("<u2")
@@ -23,9 +23,10 @@ _VARIATES = 5
 
 
 def fingerprint(text: Column | str, samples: int = 128) -> Column:
-    """A binary fingerprint of the whole text, two bytes a sample; all zeros if it is null or has no words.
+    """A binary fingerprint of the whole text, two bytes a sample; all zeros if it is null or blank.
 
-    It works row by row without a shuffle, so repeated rows and other columns play no part.
+    The words of a text without any letter or digit are its runs of symbols. It works row by row without a shuffle, so
+    repeated rows and other columns play no part, and an empty table stays empty.
     """
     return apply_in_slices(partial(_fingerprints, samples=samples), whole_text(text), "binary")
 
@@ -42,6 +43,13 @@ def likeness(first: Column, second: Column) -> Column:
 
 def _fingerprints(texts: pa.Array, samples: int) -> pa.Array:
     words = plain_words(texts)
+    picks = _sample(words, samples)
+    if len(wordless := np.flatnonzero(words.counts == 0)):
+        picks[wordless] = _sample(spaced_words(texts.take(wordless)), samples)
+    return cut_bytes(picks, offsets_of(np.full(len(texts), samples * _SAMPLE.itemsize)))
+
+
+def _sample(words: Words, samples: int) -> np.ndarray:
     owners, terms, uses = tally(words.owners, words.codes)
     filled, starts = np.unique(owners, return_index=True)
     # Many texts use the same word equally often, and one draw serves them all.
@@ -50,11 +58,11 @@ def _fingerprints(texts: pa.Array, samples: int) -> pa.Array:
     seeds = scramble(hashes + odd_constants(_VARIATES, seed=5)[:, None]).astype(np.int32) | 1
     log_weights = np.log1p(np.log(weighted_terms & 0xFFFFFFFF)).astype(np.float32)
 
-    picks = np.zeros((len(texts), samples), _SAMPLE)
+    picks = np.zeros((len(words.counts), samples), _SAMPLE)
     for sample, factors in enumerate(odd_constants(samples * _VARIATES, seed=6).astype(np.int32).reshape(samples, -1)):
         lots = _draw_lots(seeds * factors[:, None], log_weights)
         picks[filled, sample] = np.minimum.reduceat(lots.take(draw_of_entry), starts)
-    return cut_bytes(picks, offsets_of(np.full(len(texts), samples * _SAMPLE.itemsize)))
+    return picks
 
 
 def _draw_lots(noise: np.ndarray, log_weights: np.ndarray) -> np.ndarray:

@@ -34,7 +34,7 @@ def link_quotations(messages: DataFrame, template: str = CHATML) -> DataFrame:
 
     A null text is empty, a null role is shown as "unknown", a null turn comes last, and messages without a ``conv_id``
     form one conversation. Repeated rows count once; different messages with the same turn are ordered by their hash. No
-    other column is read.
+    other column is read, and an empty table gives an empty result.
     """
     texts = messages.select("conv_id", "turn", "role", whole_text("text").alias("text"))
     taken_apart = texts.withColumn("parsed", apply_in_slices(_parse, F.col("text"), _PARSED))
