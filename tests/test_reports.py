@@ -104,7 +104,8 @@ STATEMENT = "Consolidated income statement\nfor the year ended\n30 June 2025\nAm
 def readings(spark, skip_restatements=False, **documents):
     """What is read from each document, given as the texts of its pages; nulls are left out."""
     pages = [(name, no, text) for name, texts in documents.items() for no, text in enumerate(texts, start=1)]
-    read = read_figures(frame(spark, "doc_path string", zip(documents)), table(spark, "filing_pages", pages * 2), skip_restatements)
+    paths = frame(spark, "doc_path string", zip(documents))
+    read = read_figures(paths, table(spark, "filing_pages", pages * 2), skip_restatements)
     return {name: {k: v for k, v in zip(read.columns[1:], row) if v is not None} for name, *row in read.collect()}
 
 

@@ -119,7 +119,7 @@ def publish_dashboard(inputs: Inputs, store: Store, predictions: DataFrame, mode
     )
     headline = portfolio.headline_figures(clients, predictions, model)
     stored_headline, *_ = together(
-        spark,
+        store.spark,
         lambda: store.replace("dashboard/headline", headline),
         lambda: store.replace("dashboard/whitespace", portfolio.whitespace_matrix(clients)),
         lambda: store.replace("dashboard/largest_gaps", portfolio.largest_gaps(clients, count)),

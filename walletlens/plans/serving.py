@@ -13,6 +13,8 @@ from walletlens.session import together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
+SERVED = "dashboard/served"
+
 
 def serve_stored_portfolio(spark: SparkSession, source: Source, output: str, count: int = 10) -> DataFrame:
     """Publish the dashboard and answer the questions from the gold and models in ``output``, without any training.
@@ -35,11 +37,10 @@ def serve_stored_portfolio(spark: SparkSession, source: Source, output: str, cou
         lambda: publish_answers(store, labelled, predictions),
     )
     clients, gap = store.read(portfolio.LIVE_PORTFOLIO), {"amount_zar_m": "total_gap_zar_m"}
-    return stack(
-        [
-            project(headline, section="'headline'", subject="'portfolio'", share_pct="avg_share_pct", **gap),
-            project(clients, section="'client'", subject="entity_name", share_pct="blended_share_pct", **gap),
-            project(answers, "amount_zar_m", "finding", section="'answer'", subject="string(question_id)"),
-            project(models, "alpha", "l1_ratio", section="'model'", subject="target"),
-        ]
-    )
+    sections = [
+        project(headline, section="'headline'", subject="'portfolio'", share_pct="avg_share_pct", **gap),
+        project(clients, section="'client'", subject="entity_name", share_pct="blended_share_pct", **gap),
+        project(answers, "amount_zar_m", "finding", section="'answer'", subject="string(question_id)"),
+        project(models, "alpha", "l1_ratio", section="'model'", subject="target"),
+    ]
+    return store.replace(SERVED, stack(sections))
