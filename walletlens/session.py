@@ -29,7 +29,10 @@ RECOMMENDED_SETTINGS = {
 # On one machine tasks are short, so the fixed cost of memory pages, generated code and plan texts is what counts.
 LOCAL_SETTINGS = {
     "spark.buffer.pageSize": "4m",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:InitialRAMPercentage=10"
+        " -XX:MaxNewSize=1500m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
     "spark.driver.memory": "4g",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
