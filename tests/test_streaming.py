@@ -18,7 +18,7 @@ from walletlens.sources import csv_files
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
 from walletlens.sources.store import Store
-from walletlens.streaming import ledgers, questions
+from walletlens.streaming import deliveries, ledgers, questions
 from walletlens.streaming.runner import Pace
 
 
@@ -121,6 +121,37 @@ def test_a_stream_with_an_interval_takes_new_files_until_it_is_stopped(spark, tm
     assert values(job.result(), "amount_zar") == [1.0, 10.0]
 
 
+def test_streamed_deliveries_count_each_row_once_in_gold(replay):
+    first = {"transactional_ledger": [payment()] * 2, "trade_ledger": [], "cross_border_ledger": [transfer()]}
+    second = {"cross_border_ledger": [transfer(), transfer(counterparty_country="Peru"), transfer(date=LAST_YEAR)]}
+    gold = replay(deliveries.stream_ledger_deliveries, first | CALENDAR, second)
+    assert values(gold, "fiscal_year", "collections", "txn_count", "n_countries") == [
+        (2025, None, 1, 1),
+        (2026, 10, 2, 2),
+    ]
+
+
+def test_a_large_landed_csv_file_is_read_by_many_tasks_and_merged_into_a_full_build(spark, tmp_path, configure):
+    earlier = {"transactional_ledger": [payment()], "trade_ledger": [], "cross_border_ledger": []}
+    built = deliver(tmp_path / "built", **CALENDAR, **earlier)
+    layers.silver_to_gold(spark, built, output := str(tmp_path / "out"))
+
+    odd = [payment(memo='5" pipe'), payment(memo="two\nlines")]
+    (tmp_path / "transactional_ledger.csv").mkdir()
+    with (tmp_path / "transactional_ledger.csv" / "May [1] 100%.csv").open("w", newline="") as file:
+        writer = csv.DictWriter(file, SCHEMAS["transactional_ledger"])
+        writer.writeheader()
+        writer.writerows([*[payment()] * 500, *odd, *(payment(transaction_id=f"N{n}") for n in range(500))])
+    configure({"spark.sql.files.maxPartitionBytes": "8192"})
+    source = [str(tmp_path), built]
+    assert len(Inputs(spark, source).read_files("transactional_ledger", [file.name]).inputFiles()) > 5
+    assert values(deliveries.stream_ledger_deliveries(spark, source, output), "collections") == [10 * (1 + 2 + 500)]
+
+    layers.bronze_to_silver(spark, built, output)
+    with pytest.raises(ValueError, match="not built from silver"):
+        deliveries.stream_ledger_deliveries(spark, source, output)
+
+
 def test_spend_counts_copies_in_another_currency_case_once(replay):
     first = {"transactional_ledger": [payment()], "trade_ledger": [instrument()], "cross_border_ledger": []}
     second = {"transactional_ledger": [payment(currency="zar"), payment(memo="other"), payment(date=LAST_YEAR)]}

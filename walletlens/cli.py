@@ -31,6 +31,7 @@ from walletlens.sources.inputs import Source
 from walletlens.sources.schemas import MissingColumnsError
 from walletlens.sources.splits import MalformedFileError
 from walletlens.sources.store import Store
+from walletlens.streaming import deliveries as delivery_streams
 from walletlens.streaming import ledgers as ledger_streams
 from walletlens.streaming import questions as question_streams
 from walletlens.streaming.runner import Pace
@@ -50,6 +51,7 @@ _JOB_MODULES = (
     portfolio,
     notes,
     questions,
+    delivery_streams,
     ledger_streams,
     question_streams,
 )

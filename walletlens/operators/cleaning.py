@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import HOME_CURRENCY, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, side_by_side, stack
+from walletlens.functions.frames import aggregate, derive, project, side_by_side, stack
 from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import quote, struct
 
@@ -37,11 +37,23 @@ def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
     ``dropped_digest`` stands for what silver does not keep of a raw row. It is null, and takes no space, for the usual
     row without a memo whose currency is in upper case already.
     """
+    return _with_lineage(raw.distinct(), delivery)
+
+
+def not_yet_in_silver(raw: DataFrame, stored: DataFrame, delivery: int) -> DataFrame:
+    """The rows of ``to_mergeable_silver`` that are not among the ``stored`` ones, from a single shuffle."""
+    arrived = _with_lineage(raw, delivery)
+    contents = [column for column in arrived.columns if column != "first_delivery"]
+    seen = aggregate(stack([arrived, derive(stored, is_stored="true")]), contents, stored_copies="count(is_stored)")
+    return project(seen.where("stored_copies = 0"), *contents, first_delivery=f"{delivery}")
+
+
+def _with_lineage(raw: DataFrame, delivery: int) -> DataFrame:
     dropped = {"memo": "memo"}
     if "currency" in raw.columns:
         dropped["currency"] = "nullif(currency, upper(currency))"
     digest = f"IF(coalesce({', '.join(dropped.values())}) IS NULL, NULL, {_digest(dropped)})"
-    return silver_columns(derive(raw.distinct(), dropped_digest=digest, first_delivery=f"{delivery}"))
+    return silver_columns(derive(raw, dropped_digest=digest, first_delivery=f"{delivery}"))
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:

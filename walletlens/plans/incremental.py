@@ -13,7 +13,7 @@ from walletlens.domain import COMPANY_YEAR, LEDGERS, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, prefilter, project
 from walletlens.functions.sql import case
 from walletlens.operators import financials, gold
-from walletlens.operators.cleaning import LINEAGE, to_mergeable_silver
+from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
 from walletlens.session import materialize, together
@@ -37,12 +37,10 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
     Each row keeps the number of its ``first_delivery``. The rows received and added are logged.
     """
     table, months = layers.silver_table(ledger), booking_months(raw)
-    fresh = to_mergeable_silver(raw, delivery)
     if store.has(table):
-        taken = possible_originals(store, ledger, raw, months)
-        equal = [fresh[column].eqNullSafe(taken[column]) for column in fresh.columns if column != "first_delivery"]
-        fresh = fresh.join(taken, equal, "left_anti")
+        fresh = not_yet_in_silver(raw, possible_originals(store, ledger, raw, months), delivery)
     else:
+        fresh = to_mergeable_silver(raw, delivery)
         # Records the columns, which a write by month does not do for a delivery without rows.
         store.replace(table, fresh.limit(0))
     by_month = derive(fresh, booking_month=_BOOKING_MONTH).hint("rebalance", "booking_month")
@@ -86,7 +84,15 @@ def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str |
     together(store.spark, *(partial(upsert, layers.gold_table(ledger), changes[ledger]) for ledger in silver))
 
 
-def _require_gold_from_silver(store: Store) -> None:
+def merge_delivery(store: Store, raw: Ledgers, windows: DataFrame, delivery: int) -> None:
+    """Merge the three ledgers into silver, and count in gold the rows that were new or, without any gold yet, all."""
+    together(store.spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
+    uncounted = _label(delivery) if all(map(store.has, _GOLD_TABLES)) else None
+    added = {ledger: store.read(layers.silver_table(ledger), uncounted) for ledger in LEDGERS}
+    upsert_gold(store, added, windows, layers.silver_build(store))
+
+
+def require_gold_from_silver(store: Store) -> None:
     """What is new to any other silver may be in the gold already, and what is not new to it may be missing there."""
     build = layers.silver_build(store)
     if not all((label or "").startswith(build) for table in _GOLD_TABLES for label in store.labels(table)):
@@ -139,16 +145,10 @@ def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, deli
     if delivery <= layers.FULL_BUILD:
         raise ValueError("deliveries are numbered from 1")
     inputs, store = Inputs(spark, source), Store(spark, output)
-    _require_gold_from_silver(store)
+    require_gold_from_silver(store)
     inputs.require(*(ledger.table for ledger in LEDGERS))
-
-    def merge(ledger: Ledger) -> None:
-        merge_silver(store, ledger, inputs.columnar(ledger.table), delivery)
-
-    together(spark, *(partial(merge, ledger) for ledger in LEDGERS))
-    uncounted = _label(delivery) if all(map(store.has, _GOLD_TABLES)) else None
-    added = {ledger: store.read(layers.silver_table(ledger), uncounted) for ledger in LEDGERS}
-    upsert_gold(store, added, layers.windows(inputs), layers.silver_build(store))
+    reads = (partial(inputs.columnar, ledger.table) for ledger in LEDGERS)
+    merge_delivery(store, dict(zip(LEDGERS, together(spark, *reads))), layers.windows(inputs), delivery)
     return gold_changes(store, delivery)
 
 

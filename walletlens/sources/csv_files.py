@@ -15,6 +15,7 @@ from walletlens.functions.frames import project
 from walletlens.operators.ordering import number_rows
 from walletlens.sources.csv_records import numbered_records, split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
+from walletlens.sources.splits import Paths
 
 _PARSE_OPTIONS = {
     "escape": '"',
@@ -40,7 +41,7 @@ class _Layout:
     wanted: Schema
 
     @classmethod
-    def of(cls, spark: SparkSession, path: str, schema: Schema) -> "_Layout":
+    def of(cls, spark: SparkSession, path: Paths, schema: Schema) -> "_Layout":
         """While there is no file, the columns are taken to be in their declared order."""
         found = spark.read.text(path, lineSep="\n").first()
         first_line = found.value.removeprefix("\ufeff") if found else ",".join(schema)
@@ -64,8 +65,8 @@ class _Layout:
         return project(rows, *keep, *values)
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read the schema's columns from a file or a folder of files.
+def read_csv(spark: SparkSession, path: Paths, schema: Schema) -> DataFrame:
+    """Read the schema's columns from a file, a folder of files or a list of either.
 
     A large file is read by many tasks, even if its fields hold line breaks, stray quotes or pasted records.
     """

@@ -26,6 +26,7 @@ from walletlens.sources.splits import (
     IN_SPLIT,
     SPLIT,
     MalformedFileError,
+    Paths,
     before,
     occurrences,
     read_pieces,
@@ -52,7 +53,7 @@ _WAYS_IN = ("outside", "inside")
 _IS_ONE_PLAIN_LINE = "(size(lines) = 1 AND plain_lines = 1 AND NOT never_closed)"
 
 
-def split_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+def split_records(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
     """The text of every ``record`` of so many fields under the ``header`` line that each file must start with."""
     lines = _lines(spark, path, header, fields)
     must_follow = f"NOT is_plain OR (contains(text, '\"') AND text RLIKE {_OPENS})"
@@ -77,13 +78,13 @@ def split_records(spark: SparkSession, path: str, header: str, fields: int) -> D
     return _as_records(stack([plain, _texts(others).select("text")]))
 
 
-def numbered_records(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+def numbered_records(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
     """The same records, each with its ``file`` and the ``line`` there on which it starts. Every line is followed."""
     records, _ = _follow(path, derive(_lines(spark, path, header, fields), is_followed="true"))
     return _as_records(_texts(records))
 
 
-def _lines(spark: SparkSession, path: str, header: str, fields: int) -> DataFrame:
+def _lines(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
     names = header.replace('"', "").removesuffix("\r")
     quotes, commas = occurrences("text", quote('"')), occurrences("text", quote(","))
     is_header = f"replace(text, '\"') IN ({quote(names)}, {quote(names + '\r')})"
@@ -92,7 +93,7 @@ def _lines(spark: SparkSession, path: str, header: str, fields: int) -> DataFram
     return derive(read_pieces(spark, path, "\n"), is_header=is_header, is_plain=is_plain)
 
 
-def _follow(path: str, lines: DataFrame) -> tuple[DataFrame, dict]:
+def _follow(path: Paths, lines: DataFrame) -> tuple[DataFrame, dict]:
     """Group the lines for which ``is_followed`` holds into records, and tell what was found among those."""
     records, findings = materialize_measured(
         _group_into_records(_across_splits(materialize(_within_splits(lines)))),

@@ -1,5 +1,6 @@
 """Finding and reading the delivered inputs of a job."""
 
+import re
 from collections.abc import Sequence
 from functools import partial
 from os import PathLike, fspath
@@ -7,7 +8,8 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import LEDGERS, Ledgers
-from walletlens.functions.frames import aggregate, empty_frame
+from walletlens.functions.frames import aggregate, empty_frame, project
+from walletlens.functions.sql import quote
 from walletlens.session import spool, together
 from walletlens.sources import csv_files, json_feeds, markdown
 from walletlens.sources.files import Location
@@ -21,6 +23,9 @@ _DOCUMENT_READERS = {"analyst_notes": markdown.read_notes}
 # Hand-kept records and calendar lines need not be numbered: their order in the file then tells which came later.
 _NUMBERED_BY = {"fiscal_fallback": "line_no", "figure_records": "record_no"}
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
+
 
 class MissingInputError(FileNotFoundError):
     """A required input is in none of the source folders."""
@@ -71,13 +76,28 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet or CSV files that land in an input's folder."""
-        path, file_format = self._locate(name)
+        path, file_format = self._landing_folder(name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
         if file_format == "csv":
             return csv_files.stream_csv(self.spark, reader, path, SCHEMAS[name])
-        if file_format == "parquet":
-            return reader.schema(ddl(SCHEMAS[name])).parquet(path)
-        raise ValueError(f"{path} cannot be streamed; deliver it as Parquet or CSV")
+        return reader.schema(ddl(SCHEMAS[name])).parquet(path)
+
+    def landed_files(self, name: str, files_per_batch: int) -> DataFrame:
+        """A stream with the ``path`` of each file that lands in the folder of an ``input``. No file is opened."""
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        files = reader.load(self._landing_folder(name)[0], "binaryFile", _FILE_COLUMNS)
+        return project(files, "path", input=quote(name))
+
+    def read_files(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Like ``columnar``, but only from these of an input's landed files."""
+        folder, file_format = self._landing_folder(name)
+        literal = [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in sorted(paths)]
+        if not literal:
+            return empty_frame(self.spark, SCHEMAS[name])
+        if file_format == "csv":
+            return spool(csv_files.read_csv(self.spark, literal, SCHEMAS[name]))
+        require_columns(folder, self.spark.read.load(literal, "parquet", basePath=folder).columns, SCHEMAS[name])
+        return self.spark.read.load(literal, "parquet", ddl(SCHEMAS[name]), basePath=folder)
 
     def require(self, *names: str) -> None:
         """Fail before any work is done if inputs, or columns of them, are missing."""
@@ -107,6 +127,12 @@ class Inputs:
             raise self._missing(name)
         return found
 
+    def _landing_folder(self, name: str) -> tuple[str, str]:
+        path, file_format = self._locate(name)
+        if file_format not in ("parquet", "csv"):
+            raise ValueError(f"{path} cannot be streamed; deliver it as Parquet or CSV")
+        return path, file_format
+
     def _missing(self, *names: str) -> MissingInputError:
         return MissingInputError(f"required input not found in {', '.join(self._folders)}: {', '.join(names)}")
 

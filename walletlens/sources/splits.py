@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.functions.frames import project
 
+type Paths = str | list[str]
+
 SPLIT = ["file", "split"]
 
 # The windows over the pieces of a split, and over the summaries of a file's splits.
@@ -19,7 +21,7 @@ class MalformedFileError(ValueError):
     """A delivered file does not have the structure of its format."""
 
 
-def read_pieces(spark: SparkSession, path: str, separator: str) -> DataFrame:
+def read_pieces(spark: SparkSession, path: Paths, separator: str) -> DataFrame:
     """The ``text`` between separators, its ``file``, the bytes from ``split`` to ``split_end``, and its ``place``.
 
     Places are consecutive within a split. Like the splits themselves, they hold for one scan only.
