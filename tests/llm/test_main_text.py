@@ -112,7 +112,9 @@ def test_odd_markup(page, texts):
     assert [block.text for block in text_blocks(page)] == texts
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<", "<a ", "<!--", "<script ", "<a b='", "</p>", "&", "<p class=a ", "<nav>a"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<", "<a ", "<!--", "<script ", "<a b='", "</p>", "&", "<p class=a ", "<nav>a"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     text_blocks(piece * 100_000)

@@ -43,7 +43,8 @@ def mined(spark, rows, anchor_every, mining=Mining()):
 @given(arrays(np.int64, st.tuples(st.just(2), st.integers(0, 70)), elements=st.integers(-(2**28), 2**28)))
 def test_no_level_rules_out_a_score_that_is_exactly_on_the_limits(pair):
     score = np.array([pair[0] @ pair[1]])
-    found, _ = pairs_within_bounds(Summarised.of(pair[:1]), Summarised.of(pair[1:]), np.ones((1, 1), bool), score, score)
+    anchor, row = Summarised.of(pair[:1]), Summarised.of(pair[1:])
+    found, _ = pairs_within_bounds(anchor, row, np.ones((1, 1), bool), score, score)
     assert len(found) == 1
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import time
+import tracemalloc
 from itertools import accumulate, pairwise
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,7 +15,7 @@ from hypothesis import given, settings, strategies
 
 from tests.builders import frame, values
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from walletlens.llm import batches, bpe, segment_encoders, state_maps, token_counts
+from walletlens.llm import batches, bpe, segment_encoders, segmenter, state_maps, token_counts
 from walletlens.llm import vocabulary as vocabularies
 from walletlens.llm.segment_encoders import BacktrackingEncoder, MergingEncoder
 from walletlens.llm.segmenter import ScanTransducer
@@ -60,6 +61,27 @@ def test_a_text_of_one_endless_word_takes_linear_time(codec, counter, library):
     assert counted[0].as_py() * 4 == len(encoded[0].as_py())
 
 
+def test_cutting_long_texts_into_parts_changes_no_id(codec, counter, library, monkeypatch):
+    monkeypatch.setattr(segmenter, "PART_BYTES", 4)
+    monkeypatch.setattr(bpe, "PART_BYTES", 12)
+    dice = random.Random(2)
+    texts = ["".join(dice.choices([*FRAGMENTS, *"。\u3000\u2003"], k=dice.choice([0, 3, 900]))) for _ in range(60)]
+    expected, encoded = ids_by(library, texts), codec.encode(pa.array(texts))
+    assert len(segmenter.safe_cuts(pa.array(texts), ())) > 500
+    assert list(map(unpacked, encoded.to_pylist())) == expected
+    assert counter.count(pa.array(texts)).to_pylist() == list(map(len, expected))
+    assert [text.decode() for text in codec.decode(encoded).to_pylist()] == texts
+
+
+def test_the_working_arrays_do_not_grow_with_one_huge_text(counter):
+    huge = pa.array([" word" * 8_000_000])
+    counter.count(pa.array(["warm"]))
+    tracemalloc.start()
+    counted, (_, peak) = counter.count(huge), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted.to_pylist() == [8_000_000] and peak < 3 * huge.nbytes
+
+
 def test_a_special_token_does_not_span_two_texts(codec, library):
     texts = ["skipped", "a<|endof", "text|>b"]
     assert list(map(unpacked, codec.encode(pa.array(texts)[1:]).to_pylist())) == ids_by(library, texts[1:])

@@ -51,6 +51,18 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
+def map_in_parts(
+    function: Callable[[pa.Array], pa.Array], values: pa.Array, cuts: np.ndarray
+) -> tuple[pa.Array, np.ndarray]:
+    """Cut the values at these ascending places of their ``flat_bytes``, and apply ``function`` a slice at a time.
+
+    Gives the results of all parts, and the offsets at which those of each value start and end.
+    """
+    data, offsets = flat_bytes(values)
+    results = map(function, slices(cut_bytes(data, np.sort(np.append(offsets, cuts)))))
+    return pa.concat_arrays(list(results)), np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, without a copy, and the offsets at which the values start and end."""
     values = values.cast(pa.large_binary())

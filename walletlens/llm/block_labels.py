@@ -1,4 +1,4 @@
-"""Tables of labelled blocks for the main-text tree: ``page``, the fields of ``Block`` and ``is_main``, in page order."""
+"""Labelled blocks for the main-text tree: ``page``, the fields of ``Block`` and ``is_main``, in page order."""
 
 import csv
 import random

@@ -1,7 +1,8 @@
 """Byte-level BPE encoding by backtracking, and decoding through an offset table.
 
 Token ids are held in a binary column as little-endian unsigned 32-bit integers, the layout that trainers map into
-memory. Both directions work row by row without a shuffle, so repeated rows and other columns play no part.
+memory. Both directions work row by row without a shuffle, so repeated rows and other columns play no part, and an empty
+table stays empty. A very long text is worked through in parts, which changes no id.
 """
 
 from functools import cached_property, lru_cache
@@ -11,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, offsets_of, spans, whole_text
+from walletlens.llm.batches import apply_in_slices, cut_bytes, flat_bytes, map_in_parts, offsets_of, spans, whole_text
 from walletlens.llm.segment_encoders import BacktrackingEncoder, SegmentEncoder
-from walletlens.llm.segmenter import segment
+from walletlens.llm.segmenter import PART_BYTES, safe_cuts, segment
 from walletlens.llm.vocabulary import Vocabulary
 
 ID = np.dtype("<u4")
@@ -60,16 +61,22 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed ids of each text. A segment that occurs many times is encoded once."""
-        segments = segment(texts, self._vocabulary.specials)
-        distinct_ids = pa.array(list(map(self._encoder.__getitem__, segments.distinct)), pa.large_binary())
-        data, offsets = flat_bytes(distinct_ids.take(segments.codes))
-        return cut_bytes(data, offsets[segments.offsets])
+        return _rejoined(*map_in_parts(self._encode, texts, safe_cuts(texts, self._vocabulary.specials)))
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each value's ids stand for."""
-        data, offsets = flat_bytes(packed)
+        _, offsets = flat_bytes(packed)
         if (offsets % ID.itemsize).any():
             raise ValueError(f"token ids must take {ID.itemsize} bytes each")
+        return _rejoined(*map_in_parts(self._decode, packed, np.arange(PART_BYTES, offsets[-1], PART_BYTES)))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        segments = segment(texts, self._vocabulary.specials)
+        distinct_ids = pa.array(list(map(self._encoder.__getitem__, segments.distinct)), pa.large_binary())
+        return _rejoined(distinct_ids.take(segments.codes), segments.offsets)
+
+    def _decode(self, packed: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(packed)
         token_bytes, token_offsets = self._offset_table
         ids = np.minimum(data.view(ID), len(self._vocabulary.tokens))
         sizes = np.diff(token_offsets).take(ids)
@@ -86,6 +93,11 @@ class Codec:
         return flat_bytes(pa.array([*self._vocabulary.tokens, b""]))
 
 
+def _rejoined(parts: pa.Array, firsts: np.ndarray) -> pa.Array:
+    data, offsets = flat_bytes(parts)
+    return cut_bytes(data, offsets[firsts])
+
+
 @lru_cache(maxsize=1)
 def _shared_encoder(method: type[SegmentEncoder], vocabulary: Vocabulary) -> SegmentEncoder:
     """A worker that serves several jobs keeps one encoder, and so one memory of segments, for them all."""

@@ -43,7 +43,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 
 class Hint(NamedTuple):
-    """What one element's tag and attributes say. A ``landmark`` is an article by its tag or role, not by a mere name."""
+    """What one element's tag and attributes say. A ``landmark`` is an article by its tag or role, not by a name."""
 
     furniture: float
     may_wrap_page: bool
@@ -62,7 +62,7 @@ class Element(NamedTuple):
 
 @lru_cache(maxsize=1024)
 def hint_of(tag: str, attributes: str, in_article: bool) -> Hint:
-    """The hint of an element. Inside an article a header is that article's own, and a form cannot be around the page."""
+    """The hint of an element. Inside an article a header is its own, and a form cannot be around the page."""
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         return Hint(PLAIN, False, False, False)

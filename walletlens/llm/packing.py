@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """A row per ``sequence_id`` with its ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of its pieces in order."""
+    """A row per ``sequence_id`` with its ``ids``, and its pieces' ``doc_ids``, ``starts`` and ``lengths``."""
     in_order = "sort_array(collect_list(struct(offset, doc_id, start, length, ids)))"
     return project(
         aggregate(packed, ["sequence_id"], parts=in_order),

@@ -1,4 +1,4 @@
-"""Finer buckets for the texts of crowded ones, by their rarest shingles (Xiao et al., "Efficient Similarity Joins", 2008).
+"""Splitting crowded buckets by their texts' rarest shingles (Xiao et al., "Efficient Similarity Joins", 2008).
 
 Texts that share a long passage without being near duplicates fill the same band buckets, and comparing them all would
 take time that grows with their square. With the shingles of each set ordered from rare to common, two near duplicates

@@ -1,4 +1,4 @@
-"""The best integer inner products inside bands of scores, with segment summaries ruling out pairs before they are scored.
+"""The best integer inner products inside bands of scores, with segment summaries ruling out pairs beforehand.
 
 Over a segment of ``m`` components, x . y is ``m`` times the product of the means plus the inner product of the two
 remainders, which is at most ``m`` times the product of the standard deviations in size. Adding up the segments bounds a
@@ -82,7 +82,8 @@ def best_in_bands(
     while start < len(rows):
         lot = slice(start, start + int(np.clip(start, _FIRST_ROWS, _MOST_ROWS)))
         is_open = floors <= ceilings
-        lowest, highest = np.where(is_open, floors, np.inf).min(axis=1), np.where(is_open, ceilings, -np.inf).max(axis=1)
+        lowest = np.where(is_open, floors, np.inf).min(axis=1)
+        highest = np.where(is_open, ceilings, -np.inf).max(axis=1)
         left, right = pairs_within_bounds(anchors, rows[lot], allowed[:, lot], lowest, highest)
         fits = anchors.norms[left] * rows.norms[start + right] < 2.0**63 * (1 - _MARGIN)
         left, right = left[fits], start + right[fits]

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Regex, normalizers
 
-from walletlens.llm.batches import cut_bytes, flat_bytes
+from walletlens.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes
 
 # What the pattern tells apart. Kinds from LETTER on are letters; the named ones occur in contractions.
 Kind = IntEnum("Kind", "SPACE BLANK APOSTROPHE SYMBOL DIGIT LETTER S_T_M_D R_V L E", start=0)
@@ -43,6 +43,12 @@ _CUT_HERE, _CUT_BEHIND = 1, 2
 _FRESH = len(Kind)
 _UNSEEN = 255
 
+# A longer text is worked through in parts of about this size, which bounds the working arrays.
+PART_BYTES = SLICE_BYTES // 2
+
+# In UTF-8: a character that is certainly no white space, before a space or a line feed. A segment always ends there.
+_SEGMENT_END = re.compile(rb"(?:[!-~]|[\xc3-\xdf].|(?!\xe3\x80\x80)[\xe0\xe3-\xef]..)(?=[ \n])")
+
 
 @dataclass(frozen=True)
 class Segments:
@@ -75,6 +81,17 @@ def segment(texts: pa.Array, specials: Collection[bytes] = ()) -> Segments:
     return Segments(distinct, encoded.indices.to_numpy(), np.searchsorted(borders, text_offsets))
 
 
+def safe_cuts(texts: pa.Array, specials: Collection[bytes]) -> np.ndarray:
+    """Places in the ``flat_bytes`` of the texts, ``PART_BYTES`` or more apart, at which cutting changes no segment."""
+    (data, offsets), cuts = flat_bytes(texts), []
+    if not any(b" " in special or b"\n" in special for special in specials):
+        for text in np.flatnonzero(np.diff(offsets) > PART_BYTES):
+            place, end = offsets[text : text + 2]
+            while found := _SEGMENT_END.search(data, place + PART_BYTES, end):
+                cuts.append(place := found.end())
+    return np.array(cuts, np.int64)
+
+
 class ScanTransducer:
     """A deterministic transducer, given by tables indexed ``[state, symbol]``, that starts in state 0.
 

@@ -146,7 +146,7 @@ def _stream_past_broadcast(stretches: DataFrame, window: int) -> DataFrame:
 
 
 def _stream_in_tiles(stretches: DataFrame, window: int) -> DataFrame:
-    """Each tile holds a whole shard and then a part of the text that is streamed past it. A task keeps one automaton."""
+    """Each tile holds a whole shard and then a part of the text streamed past it. A task keeps one automaton."""
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_tile = automaton = None
@@ -192,7 +192,9 @@ def _cut_stretches(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(columns, names=[*_PASSAGE, "shard", "is_reference", "text"])
 
 
-def _verdicts(shard: SuffixAutomaton, doc_id: int, variant: int, start: int, text: bytes, window: int) -> Iterator[tuple]:
+def _verdicts(
+    shard: SuffixAutomaton, doc_id: int, variant: int, start: int, text: bytes, window: int
+) -> Iterator[tuple]:
     """The maximal spans of a stretch that accepted windows cover, and, with their text, those that rejected ones cover.
 
     Accepted windows between two overlapping rejected ones go on with them. That is harmless, and keeps periodic text,

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
-from walletlens.llm.batches import apply_in_slices, offsets_of, whole_text
-from walletlens.llm.segmenter import segment
+from walletlens.llm.batches import apply_in_slices, map_in_parts, offsets_of, whole_text
+from walletlens.llm.segmenter import safe_cuts, segment
 from walletlens.llm.state_maps import emitted_counts
 from walletlens.llm.vocabulary import PairTable, Vocabulary
 
@@ -47,6 +47,10 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The number of tokens in each text."""
+        counts, firsts = map_in_parts(self._count, texts, safe_cuts(texts, self._vocabulary.specials))
+        return pa.array(np.diff(offsets_of(counts.to_numpy())[firsts]))
+
+    def _count(self, texts: pa.Array) -> pa.Array:
         specials = self._vocabulary.specials
         segments = segment(texts, specials)
         counts = emitted_counts(self._transducer, segments.distinct, self._chunk_bytes)
