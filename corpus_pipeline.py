@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: drop toxic texts, junk and near duplicates, then pack the rest.
 
 A stage takes the session, the documents that the stage before it kept, and the source folder, from whose labelled
-documents the classifiers learn. A null text counts as empty, an empty table stays empty, and the first three stages keep
-all columns.
+documents the classifiers learn. A null text counts as empty, an empty table stays empty, and the first three stages
+keep all columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
