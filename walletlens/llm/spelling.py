@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.functions.frames import aggregate, derive, project, stack, unfold
+from walletlens.functions.frames import aggregate, derive, project, unfold
 from walletlens.functions.sql import array, quote, struct
 from walletlens.llm.batches import apply_in_slices, whole_text
 from walletlens.llm.frequency_trie import DIGIT_BITS, GROUPS, FrequencyTrie, Spellings, frequency_vectors, letter_groups
@@ -27,7 +27,7 @@ LATIN_LETTERS = "a-zÀ-ÿ"
 
 # How many words a tile's trie holds, and how many search it, on average at most.
 TILE_WORDS = 1 << 13
-TILE_SEARCHERS = 1 << 15
+TILE_SEARCHERS = 1 << 13
 
 # The deepest level at which the trie is cut. A word is sent to at most 1 + depth * (depth + 1) / 2 branches.
 DEEPEST_CUT = 12
