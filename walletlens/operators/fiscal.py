@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGER_SPAN, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, first_per_group, project, stack
+from walletlens.functions.frames import aggregate, derive, first_per_group, prefilter, project, salted_join, stack
 from walletlens.functions.numbers import money_sum
+from walletlens.functions.sql import case
 from walletlens.functions.text import matches
 from walletlens.operators.cleaning import stack_ledgers
 
@@ -28,12 +29,53 @@ def fiscal_calendar(records: DataFrame, fallback: DataFrame | None = None) -> Da
     The latest of the named figure ``records`` decides, usable or not. The latest ``fallback`` line serves only
     company-years that have no record at all.
     """
+    return _deciding_entries(records, fallback).drop("entry_no")
+
+
+def _deciding_entries(records: DataFrame, fallback: DataFrame | None) -> DataFrame:
+    """The calendar with the ``entry_no`` of the record or line behind each year end."""
     entries = [project(records, *COMPANY_YEAR, "fiscal_year_end", origin="'figures'", entry_no="record_no")]
     if fallback is not None:
         typed = fallback.dropna(subset=COMPANY_YEAR)
         entries.append(project(typed, *COMPANY_YEAR, "fiscal_year_end", origin="'fallback'", entry_no="line_no"))
     chosen = first_per_group(stack(entries), COMPANY_YEAR, "origin = 'fallback', entry_no DESC")
-    return project(chosen, *COMPANY_YEAR, "fiscal_year_end", "origin", window_end=parse_written_day("fiscal_year_end"))
+    return derive(chosen, window_end=parse_written_day("fiscal_year_end"))
+
+
+def calendar_line_outcomes(records: DataFrame, fallback: DataFrame) -> DataFrame:
+    """What became of each hand-typed line, so that its author sees whether a correction took effect.
+
+    The ``outcome`` is ``incomplete`` without a name or year, and ``overruled`` where a figure record decides. A line
+    that a later one replaces is ``repeated`` if both mean the same and else ``corrected``. The last line is ``used``,
+    or ``unusable`` if it names no day. ``loses_window`` marks a usable line that lost to an unusable entry, by
+    which the company-year has no window. ``days_moved`` leads from the line's day to the one in force.
+    """
+    decided = project(
+        _deciding_entries(records, fallback),
+        *COMPANY_YEAR,
+        "origin",
+        deciding_no="entry_no",
+        deciding_text="fiscal_year_end",
+        day_in_force="window_end",
+    )
+    lines = derive(fallback, typed_day=parse_written_day("fiscal_year_end"))
+    outcomes = {
+        "origin IS NULL": "'incomplete'",
+        "origin = 'figures'": "'overruled'",
+        "line_no = deciding_no": "IF(typed_day IS NULL, 'unusable', 'used')",
+        "typed_day = day_in_force OR fiscal_year_end <=> deciding_text": "'repeated'",
+    }
+    return project(
+        salted_join(lines, decided, COMPANY_YEAR, spread_by="line_no", how="left"),
+        "line_no",
+        *COMPANY_YEAR,
+        "fiscal_year_end",
+        "deciding_no",
+        "day_in_force",
+        outcome=case(outcomes, otherwise="'corrected'"),
+        days_moved="datediff(day_in_force, typed_day)",
+        loses_window="origin IS NOT NULL AND typed_day IS NOT NULL AND day_in_force IS NULL",
+    )
 
 
 def fiscal_windows(calendar: DataFrame) -> DataFrame:
@@ -61,9 +103,14 @@ def assign_fiscal_year(rows: DataFrame, windows: DataFrame) -> DataFrame:
     The join is on name and a slice of time. The slice acts as a salt that spreads a very large client over many tasks,
     and a row meets only the windows that touch its slice. Callers pass daily totals, as one day cannot be spread.
     """
+    return _within_periods(rows, windows.select(*COMPANY_YEAR, *_BOUNDS))
+
+
+def _within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each row with the further columns of every period of its name whose bounds hold its date."""
     days = _slice_days(rows.sparkSession)
     touched = f"explode(sequence(unix_date(window_start) div {days}, unix_date(window_end) div {days}))"
-    slices = project(windows.where("window_start <= window_end"), *COMPANY_YEAR, *_BOUNDS, slice_no=touched)
+    slices = derive(periods.where("window_start <= window_end"), slice_no=touched)
     candidates = derive(rows, slice_no=f"unix_date(date) div {days}").join(slices, ["entity_name", "slice_no"])
     return candidates.where("date >= window_start AND date <= window_end").drop("slice_no", *_BOUNDS)
 
@@ -114,3 +161,46 @@ def assignment_audit(silver: Ledgers, windows: DataFrame) -> DataFrame:
         assignments="sum(hits * day_rows)",
         unassigned_zar=money_sum("if(hits = 0, day_zar, NULL)"),
     )
+
+
+def calendar_breaks(windows: DataFrame) -> DataFrame:
+    """The stretches between a client's first and last window on which not exactly one window is open.
+
+    Each window counts up where it starts and down after its end. A running sum over those few days of a client gives
+    ``open_windows``: 0 in a gap, and 2 or more in an overlap. A stretch ends where that number changes.
+    """
+    edges = "stack(2, window_start, 1, date_add(window_end, 1), -1) AS (first_day, step)"
+    steps = aggregate(project(windows, "entity_name", edges), ["entity_name", "first_day"], step="sum(step)")
+    in_order = "OVER (PARTITION BY entity_name ORDER BY first_day)"
+    stretches = project(
+        steps.where("step != 0"),
+        "entity_name",
+        "first_day",
+        last_day=f"date_sub(lead(first_day) {in_order}, 1)",
+        open_windows=f"int(sum(step) {in_order})",
+    )
+    return stretches.where("last_day IS NOT NULL AND open_windows != 1")
+
+
+def near_breaks(rows: DataFrame, breaks: DataFrame) -> DataFrame:
+    """Without a shuffle: the rows of the months in which their client has a break, and a few others."""
+    months = "explode(sequence(trunc(first_day, 'MM'), last_day, INTERVAL 1 MONTH))"
+    return prefilter(rows, project(breaks, "entity_name", date=months), "entity_name, trunc(date, 'MM')")
+
+
+def activity_in_breaks(silver: Ledgers, breaks: DataFrame) -> DataFrame:
+    """Append to each break the rows and rand booked in it, and the rand that the fiscal years lack or repeat.
+
+    Rows are summed per day first, and a day meets only the breaks of its client that touch its slice of time.
+    """
+    booked = stack_ledgers(silver).where("entity_name IS NOT NULL AND date IS NOT NULL")
+    days = aggregate(booked, ["entity_name", "date"], day_rows="count(*)", day_zar=money_sum("amount_zar"))
+    periods = derive(breaks, window_start="first_day", window_end="last_day")
+    totals = aggregate(
+        stack([_within_periods(days, periods), breaks]),
+        breaks.columns,
+        silver_rows="coalesce(sum(day_rows), 0)",
+        booked_zar=money_sum("day_zar"),
+    )
+    kind = "IF(open_windows = 0, 'gap', 'overlap')"
+    return derive(totals, kind=kind, miscounted_zar="(open_windows - 1) * booked_zar + 0D")

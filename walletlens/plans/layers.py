@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGERS, TRANSACTIONAL, Ledger, Ledgers
-from walletlens.functions.frames import project
+from walletlens.functions.frames import prefilter, project
 from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans.financials import named_records
 from walletlens.session import materialize, together
@@ -156,6 +156,23 @@ def fiscal_windows(spark: SparkSession, source: Source, output: str | None = Non
     return fiscal.fiscal_windows(year_ends)
 
 
+def calendar_line_outcomes(spark: SparkSession, source: Source) -> DataFrame:
+    """Tell for every hand-typed year end whether it is in force, and if not, which entry replaced it and why."""
+    inputs = Inputs(spark, source)
+    return fiscal.calendar_line_outcomes(named_records(inputs), inputs.optional("fiscal_fallback"))
+
+
+def calendar_breaks(spark: SparkSession, source: Source) -> DataFrame:
+    """List the gaps and overlaps between each client's fiscal years, with the activity that they lose or double.
+
+    Of the ledgers, hardly more than the client-months with a break are shuffled to drop repeats.
+    """
+    inputs = Inputs(spark, source)
+    breaks = materialize(fiscal.calendar_breaks(windows(inputs)))
+    silver = {ledger: cleaning.to_silver(fiscal.near_breaks(raw, breaks)) for ledger, raw in inputs.ledgers().items()}
+    return fiscal.activity_in_breaks(silver, breaks)
+
+
 def clients_without_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """List the ledger clients that cannot be scored until a year end is added for them, with their activity."""
     inputs = Inputs(spark, source)
