@@ -15,6 +15,7 @@ from walletlens.plans import (
     filings,
     financials,
     incremental,
+    intake,
     layers,
     models,
     notes,
@@ -40,6 +41,7 @@ _JOB_MODULES = (
     refresh,
     serving,
     incremental,
+    intake,
     filings,
     quality,
     layers,

@@ -102,7 +102,8 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], size: s
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not wanted, and none whose key is; an exact join follows.
 
-    With ``how="anti"`` the result is the other rows, which are certainly not wanted.
+    With ``how="anti"`` the result is the other rows, which are certainly not wanted. With ``how="left"`` it is all
+    rows, once each, and those others have a null ``_slot``.
     """
     slot, bit = f"pmod(hash({key}), {PREFILTER_SLOTS})", f"shiftrightunsigned(hash({key}), 26)"
     bitmap = F.broadcast(aggregate(wanted, [f"{slot} AS _slot"], _bits=f"bit_or(shiftleft(1L, {bit}))"))

@@ -2,17 +2,20 @@
 
 Columns are found by name, so their order and further columns do not matter. A missing column, a value of the wrong type
 and a file whose header differs from the others' are errors. NaN means missing and is read as null.
+``salvage_csv`` sets the records that cannot be read aside instead of failing.
 """
 
 import csv
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from walletlens.functions.frames import project
+from walletlens.functions.frames import empty_frame, project
+from walletlens.functions.sql import quote
 from walletlens.operators.ordering import number_rows
+from walletlens.session import spool
 from walletlens.sources.csv_records import numbered_records, split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
 from walletlens.sources.splits import Paths
@@ -32,6 +35,9 @@ WRITE_OPTIONS = {
 
 POSITION = ("source_file", "source_line")
 
+# Among the ``faults`` of a record, stands for more or fewer fields than the header has.
+FIELD_COUNT = "field_count"
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -60,11 +66,32 @@ class _Layout:
         fields = records.select(*kept, F.inline_outer(F.array(parsed)))
         return self.select(fields, *(f"_{name} AS {name}" for name in keep))
 
+    def attempt(self, records: DataFrame) -> DataFrame:
+        """Like ``parse``, after ``source_file`` and, as ``unreadable``, the text of a record that it would fail on."""
+        parsed = F.inline_outer(F.array(_attempted(self.columns)))
+        fields = records.select(F.col("file").alias("_file"), parsed)
+        return self.select(fields, "_file AS source_file", "_unreadable AS unreadable")
+
+    def diagnose(self, numbered: DataFrame) -> DataFrame:
+        """The unreadable records with their position and ``faults``: the columns whose cells have the wrong type."""
+        readings = {"typed": _attempted(self.columns), "cells": _attempted(dict.fromkeys(self.columns, "string"))}
+        both = F.struct(*(reading.alias(name) for name, reading in readings.items()))
+        failed = numbered.select("*", F.inline_outer(F.array(both))).where("typed._unreadable IS NOT NULL")
+        lost = (f"IF(typed.{name} IS NULL AND cells.{name} != '', {quote(name)}, NULL)" for name in self.wanted)
+        faults = f"IF(cells._unreadable IS NULL, concat_ws(',', {', '.join(lost)}), {quote(FIELD_COUNT)}) AS faults"
+        return project(failed, "file AS source_file", "line AS source_line", faults, "record")
+
     def select(self, rows: DataFrame, *keep: str) -> DataFrame:
         values = (f"nanvl({name}, NULL) AS {name}" if kind == "double" else name for name, kind in self.wanted.items())
         return project(rows, *keep, *values)
 
 
+def _attempted(columns: Schema) -> Column:
+    """The fields of ``record`` as far as they can be read, and as ``_unreadable`` its text unless all of them can."""
+    options = {**_PARSE_OPTIONS, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unreadable"}
+    return F.from_csv("record", ddl({**columns, "_unreadable": "string"}), options)
+
+
 def read_csv(spark: SparkSession, path: Paths, schema: Schema) -> DataFrame:
     """Read the schema's columns from a file, a folder of files or a list of either.
 
@@ -74,6 +101,23 @@ def read_csv(spark: SparkSession, path: Paths, schema: Schema) -> DataFrame:
     return layout.parse(split_records(spark, path, layout.first_line, len(layout.columns)))
 
 
+def salvage_csv(spark: SparkSession, path: Paths, schema: Schema) -> tuple[DataFrame, DataFrame]:
+    """The rows that can be read, after their ``source_file``; and the records on which ``read_csv`` would fail.
+
+    Each of the latter comes whole, with its position and its ``faults``, and as often as it stands in the files. The
+    readable rows are parsed once and not shuffled. Lines are only counted, in a further scan, if any record failed.
+    """
+    layout = _Layout.of(spark, path, schema)
+    files = (spark, path, layout.first_line, len(layout.columns))
+    rows = spool(layout.attempt(split_records(*files)))
+    failed = project(rows.where("unreadable IS NOT NULL"), record="unreadable")
+    if failed.isEmpty():
+        located = empty_frame(spark, {"file": "string", "line": "bigint", "record": "string"})
+    else:
+        located = numbered_records(*files, among=failed)
+    return rows.where("unreadable IS NULL").drop("unreadable"), layout.diagnose(located)
+
+
 def read_csv_with_positions(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """The same rows after their ``source_file`` and the ``source_line`` on which each starts; the header is line 1."""
     layout = _Layout.of(spark, path, schema)

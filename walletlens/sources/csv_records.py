@@ -49,16 +49,44 @@ _REOPENS = quote(rf'\A{_QUOTED_TEXT}",{_LEFT_OPEN}')
 _STRAY_OPENING = quote(rf'\A({_WHOLE_FIELDS})"(?={_QUOTED_TEXT}\z)([^,\r]*+)')
 _OPENING_AS_TEXT = quote('$1"""$2"')
 
+_MUST_FOLLOW = f"NOT is_plain OR (contains(text, '\"') AND text RLIKE {_OPENS})"
+_WITHOUT_LINE_END = "trim(TRAILING '\r' FROM text)"
+
 _WAYS_IN = ("outside", "inside")
 _IS_ONE_PLAIN_LINE = "(size(lines) = 1 AND plain_lines = 1 AND NOT never_closed)"
 
 
 def split_records(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
-    """The text of every ``record`` of so many fields under the ``header`` line that each file must start with."""
+    """The ``file`` and text of every ``record`` of so many fields under the ``header`` that each file starts with."""
     lines = _lines(spark, path, header, fields)
-    must_follow = f"NOT is_plain OR (contains(text, '\"') AND text RLIKE {_OPENS})"
-    records, findings = _follow(path, derive(lines, is_followed=must_follow))
+    records, findings = _whole_records(path, lines, _MUST_FOLLOW)
+
+    plain, others = lines.where("is_plain").select("file", "text"), records.where(f"NOT {_IS_ONE_PLAIN_LINE}")
+    if findings["absorbed_lines"]:
+        # Another scan may cut the files elsewhere, so the absorbed lines are told by their text, not by their place.
+        absorbed = project(others, "file", "inline(lines)").where("is_plain").select("file", "text")
+        suspects = prefilter(plain, absorbed, "text")
+        plain = stack([prefilter(plain, absorbed, "text", how="anti"), suspects.exceptAll(absorbed)])
+    return _as_records(stack([plain, _texts(others).select("file", "text")]))
+
+
+def numbered_records(
+    spark: SparkSession, path: Paths, header: str, fields: int, among: DataFrame | None = None
+) -> DataFrame:
+    """The same records, each with the ``line`` of its file on which it starts. Every line returned is shuffled.
+
+    With ``among``, a frame of some ``record`` texts, all copies of these come back, but few of the other records.
+    """
+    lines, wanted = _lines(spark, path, header, fields), "true"
+    if among is not None:
+        lines = prefilter(lines, project(among, text="record"), _WITHOUT_LINE_END, how="left")
+        wanted = f"_slot IS NOT NULL OR {_MUST_FOLLOW}"
+    return _as_records(_texts(_whole_records(path, lines, wanted)[0]))
 
+
+def _whole_records(path: Paths, lines: DataFrame, must_follow: str) -> tuple[DataFrame, dict]:
+    """``_follow`` these lines, and then all lines of the splits around any record that is left with a hole."""
+    records, findings = _follow(path, derive(lines, is_followed=must_follow))
     doubtful = []
     while findings["with_holes"]:
         holed = aggregate(records.where("has_hole"), ["file AS holed_file", "first_split"], reach="max(last_split_end)")
@@ -68,20 +96,7 @@ def split_records(spark: SparkSession, path: Paths, header: str, fields: int) ->
         inside, outside = (lines.join(spots, overlaps, how) for how in ("semi", "anti"))
         marked = stack([derive(inside, is_followed="true"), derive(outside, is_followed=must_follow)])
         records, findings = _follow(path, marked)
-
-    plain, others = lines.where("is_plain").select("text"), records.where(f"NOT {_IS_ONE_PLAIN_LINE}")
-    if findings["absorbed_lines"]:
-        # Another scan may cut the files elsewhere, so the absorbed lines are told by their text, not by their place.
-        absorbed = project(others, "inline(lines)").where("is_plain").select("text")
-        suspects = prefilter(plain, absorbed, "text")
-        plain = stack([prefilter(plain, absorbed, "text", how="anti"), suspects.exceptAll(absorbed)])
-    return _as_records(stack([plain, _texts(others).select("text")]))
-
-
-def numbered_records(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
-    """The same records, each with its ``file`` and the ``line`` there on which it starts. Every line is followed."""
-    records, _ = _follow(path, derive(_lines(spark, path, header, fields), is_followed="true"))
-    return _as_records(_texts(records))
+    return records, findings
 
 
 def _lines(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
@@ -191,4 +206,4 @@ def _texts(records: DataFrame) -> DataFrame:
 
 
 def _as_records(texts: DataFrame) -> DataFrame:
-    return derive(texts, record="trim(TRAILING '\r' FROM text)").drop("text")
+    return derive(texts, record=_WITHOUT_LINE_END).drop("text")

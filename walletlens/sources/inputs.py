@@ -69,10 +69,11 @@ class Inputs:
 
     def with_positions(self, name: str) -> DataFrame:
         """A CSV input after the ``source_file`` and ``source_line`` of each row."""
-        path, file_format = self._locate(name)
-        if file_format != "csv":
-            raise MissingInputError(f"{path} has no lines to point to; deliver {name} as CSV")
-        return csv_files.read_csv_with_positions(self.spark, path, SCHEMAS[name])
+        return csv_files.read_csv_with_positions(self.spark, self._csv_path(name), SCHEMAS[name])
+
+    def salvage(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The readable rows of a CSV input, and its other records; see ``csv_files.salvage_csv``."""
+        return csv_files.salvage_csv(self.spark, self._csv_path(name), SCHEMAS[name])
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet or CSV files that land in an input's folder."""
@@ -127,6 +128,12 @@ class Inputs:
             raise self._missing(name)
         return found
 
+    def _csv_path(self, name: str) -> str:
+        path, file_format = self._locate(name)
+        if file_format != "csv":
+            raise MissingInputError(f"{path} has no lines to point to; deliver {name} as CSV")
+        return path
+
     def _landing_folder(self, name: str) -> tuple[str, str]:
         path, file_format = self._locate(name)
         if file_format not in ("parquet", "csv"):
