@@ -27,9 +27,10 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize("tile_vectors", [60, 2048])
-def test_links_and_groups_equal_those_from_comparing_every_pair(spark, monkeypatch, tile_vectors):
+@pytest.mark.parametrize(("tile_vectors", "cluster_vectors"), [(60, 25), (2048, 128)])
+def test_links_and_groups_equal_those_from_comparing_every_pair(spark, monkeypatch, tile_vectors, cluster_vectors):
     monkeypatch.setattr(embeddings, "TILE_VECTORS", tile_vectors)
+    monkeypatch.setattr(embeddings, "CLUSTER_VECTORS", cluster_vectors)
     dice = np.random.default_rng(1)
     scattered, chain = unit(dice.standard_normal((300, 16))), [unit(dice.standard_normal((1, 16)))]
     for _ in range(30):
@@ -50,6 +51,15 @@ def test_a_huge_group_of_almost_equal_vectors_is_counted_rather_than_compared(sp
     assert values(near_duplicate_vectors(rows).groupBy("n_links", "component_id").count()) == [(99_999, 0, 100_000)]
 
 
+@pytest.mark.parametrize(("insiders", "tiles"), [(0, 36), (990, 9), (1000, 0)])
+def test_a_dense_cluster_is_verified_in_small_tiles_and_a_clique_in_none(spark, insiders, tiles):
+    seat = ("id AS node", "0L AS side", "0L AS table_no", "7L AS tile", "0L AS pivot", "1000L AS members")
+    cliques = spark.range(insiders).selectExpr("id AS node", "1 AS copies", "0L AS clique")
+    dealt = embeddings._deal_clusters(spark.range(1000).selectExpr(*seat), cliques)
+    sizes = values(dealt.groupBy("tile").count(), "count")
+    assert len(sizes) == tiles and max(sizes, default=0) <= 2.5 * embeddings.CLUSTER_VECTORS
+
+
 def test_recall_at_the_threshold_and_no_link_just_below_it(spark):
     dice = np.random.default_rng(2)
     first = unit(dice.standard_normal((1500, 64)))

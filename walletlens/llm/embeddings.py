@@ -3,9 +3,11 @@
 The tables are searched on signatures alone, in bounded tiles. Only a vector that has a candidate in a tile is then
 fetched and sent there, so one without near duplicates is never shuffled. A pair counts only in the first table in which
 it meets, so tiles can report a number of links per vector and a spanning forest instead of the pairs themselves.
+Each *cluster*, the vectors of a tile that candidates connect, is verified apart, and a dense one by many tasks.
 
 A huge group of almost equal vectors would still take a number of comparisons that grows with its square. But vectors
 within half the threshold angle of one pivot are all linked to each other, so such a *clique* is only counted.
+Pivots come from overfull buckets before the search, and from dense clusters after it.
 """
 
 import math
@@ -34,11 +36,14 @@ from walletlens.llm.tiles import connect, deal_pairs, map_tiles, matrix
 from walletlens.operators.components import connected_components
 from walletlens.session import materialize, ship_package, spool
 
+# What each side of a tile holds, on average at most: of signatures to search, and of a dense cluster's vectors.
 TILE_VECTORS = 2048
+CLUSTER_VECTORS = 128
 _ROWS_AT_ONCE = 128
 
 _USABLE = "forall(vector, x -> abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)"
 _SEAT = ("node", "side", "table_no")
+_SCREENED = ["tile", *_SEAT, "pivot", "members"]
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_rate: float = 1e-3) -> DataFrame:
@@ -67,7 +72,10 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.9, miss_r
     cliques = spool(_cliques(crowded, contents, threshold))
     marked = nodes.join(cliques.drop("copies"), "node", "left")
     seats = spool(_seats_with_candidates(marked.join(_splits(crowded, cliques), "node", "left"), tables))
-    seated = seats.join(_fetch(contents, seats), "node").join(marked, "node")
+
+    dense = seats.where(f"members > {CLUSTER_VECTORS}").join(nodes, "node")
+    cliques = spool(stack([cliques, _cliques(dense, contents, threshold).join(cliques, "node", "anti")]))
+    seated = _deal_clusters(seats, cliques).join(_fetch(contents, seats), "node").join(nodes, "node")
     verify = partial(_verify, tables=tables, threshold=threshold)
     links = map_tiles(seated, (*_SEAT, "clique", "signature", "copies", "vector"), verify, ["node", "links", "smaller"])
 
@@ -113,16 +121,21 @@ def _links_within_cliques(cliques: DataFrame) -> DataFrame:
     return project(join_totals(cliques, totals, ["clique"], "size"), "node", "smaller", links="vectors - copies")
 
 
-def _splits(crowded: DataFrame, cliques: DataFrame) -> DataFrame:
-    """Per ``node`` and by table: the ``size`` of its overfull bucket, the ``largest`` clique and its ``insiders``."""
-    entries = crowded.select("node", "table_no", "bucket")
-    buckets = aggregate(
-        aggregate(entries.join(cliques, "node", "left"), ["bucket", "clique"], share="count(*)"),
-        ["bucket"],
+def _largest_cliques(members: DataFrame, group: str) -> DataFrame:
+    """Per group: its ``size``, its ``largest`` clique, and how many ``insiders`` of that it holds."""
+    return aggregate(
+        aggregate(members, [group, "clique"], share="count(*)"),
+        [group],
         size="sum(share)",
         insiders="max(IF(clique IS NULL, 0, share))",
         largest="max_by(clique, struct(clique IS NOT NULL, share, clique))",
     )
+
+
+def _splits(crowded: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Per ``node`` and by table: the ``size`` of its overfull bucket, the ``largest`` clique and its ``insiders``."""
+    entries = crowded.select("node", "table_no", "bucket")
+    buckets = _largest_cliques(entries.join(cliques, "node", "left"), "bucket")
     by_table = "map_from_entries(collect_list(struct(table_no, struct(size, insiders, largest))))"
     return aggregate(join_totals(entries, materialize(buckets), ["bucket"], "size"), ["node"], splits=by_table)
 
@@ -136,11 +149,33 @@ def _seats_with_candidates(nodes: DataFrame, tables: SignTables) -> DataFrame:
         is_settled="clique = crowd.largest",
         settled_parts=f"ceil(crowd.insiders / {TILE_VECTORS})",
     )
-    return map_tiles(tiles, (*_SEAT, "clique", "signature"), partial(_screen, tables=tables), ["tile", *_SEAT])
+    return map_tiles(tiles, (*_SEAT, "clique", "signature"), partial(_screen, tables=tables), _SCREENED)
+
+
+def _deal_clusters(seats: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The seats in the tiles that verify them. A dense cluster gets many, or none if it lies within one clique.
+
+    A cluster between two parts of a bucket stays whole, as that bucket is spread over many tiles already.
+    """
+    members = project(seats, *_SEAT, "members", cluster="xxhash64(tile, pivot)")
+    marked = members.join(cliques.drop("copies"), "node", "left")
+    is_dense = f"side = 0 AND members > {CLUSTER_VECTORS}"
+    mixed = materialize(_largest_cliques(marked.where(is_dense), "cluster").where("insiders < size"))
+    dealt = deal_pairs(
+        join_totals(marked.where(is_dense).drop("side"), mixed, ["cluster"], "size"),
+        group="cluster",
+        parts=f"ceil((size - insiders) / {CLUSTER_VECTORS})",
+        is_settled="clique = largest",
+        settled_parts=f"ceil(insiders / {CLUSTER_VECTORS})",
+    )
+    return stack([dealt, derive(marked.where(f"NOT ({is_dense})"), tile="cluster")]).select("tile", *_SEAT, "clique")
 
 
 def _screen(tile: pa.RecordBatch, tables: SignTables) -> tuple[np.ndarray, ...]:
-    """The seats of those nodes of a tile that have a candidate there."""
+    """The seats of the nodes that have a candidate in a tile, with the ``pivot`` and the size of their cluster.
+
+    The pivot is the member with the most candidates, then the smallest.
+    """
     words = np.ascontiguousarray(matrix(tile["signature"]).view(np.uint64).T)
 
     def are_close(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -149,10 +184,16 @@ def _screen(tile: pa.RecordBatch, tables: SignTables) -> tuple[np.ndarray, ...]:
             differences += np.bitwise_count(word[rows, None] ^ word[others])
         return differences <= tables.tolerance
 
-    has_candidate = np.zeros(len(tile), bool)
+    nodes, candidates, roots = tile["node"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
     for first, second in _new_pairs(tile, tables, are_close):
-        has_candidate[first] = has_candidate[second] = True
-    return tuple(tile[name].to_numpy()[has_candidate].astype(np.int64) for name in ("tile", *_SEAT))
+        candidates += np.bincount(np.concatenate([first, second]), minlength=len(tile))
+        roots = connect(roots, first, second)
+    seated = np.flatnonzero(candidates)
+    seated = seated[np.lexsort((nodes[seated], -candidates[seated]))]
+    clusters = np.unique_all(roots[seated])
+    pivots, sizes = nodes[seated[clusters.indices]], clusters.counts
+    seats = (tile[name].to_numpy()[seated].astype(np.int64) for name in ("tile", *_SEAT))
+    return *seats, pivots[clusters.inverse_indices], sizes[clusters.inverse_indices]
 
 
 def _verify(tile: pa.RecordBatch, tables: SignTables, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
