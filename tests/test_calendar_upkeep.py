@@ -48,7 +48,7 @@ def test_breaks_end_where_the_number_of_open_windows_changes_and_hold_both_their
     odd = [payment(date=None), payment(entity_name=None, date=day(10)), payment(date=day(11), amount_zar=None)]
     rows = table(spark, TRANSACTIONAL.table, [*odd, *(payment(date=day(number)) for number in (9, 10, 11, 12, 20, 26))])
 
-    assert values(fiscal.activity_in_breaks({TRANSACTIONAL: fiscal.near_breaks(rows, breaks)}, breaks)) == [
+    assert values(fiscal.activity_in_breaks({TRANSACTIONAL: fiscal.near_periods(rows, breaks)}, breaks)) == [
         ("Acme", day(10), day(11), 0, 3, 20.0, "gap", -20.0),
         ("Acme", day(15), day(19), 2, 0, 0.0, "overlap", 0.0),
         ("Acme", day(20), day(20), 3, 1, 10.0, "overlap", 20.0),

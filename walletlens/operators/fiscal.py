@@ -84,6 +84,17 @@ def fiscal_windows(calendar: DataFrame) -> DataFrame:
     return project(calendar.where("window_end IS NOT NULL"), *COMPANY_YEAR, start, "window_end", "origin")
 
 
+def window_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The company-years whose window was ``added``, ``moved`` or ``removed``, with its ``previous_end`` and bounds.
+
+    A window that only comes from another entry, such as a published year end that confirms a typed one, is no change.
+    """
+    earlier = project(before, *COMPANY_YEAR, previous_end="window_end")
+    both = earlier.join(after.select(*COMPANY_YEAR, *_BOUNDS), list(COMPANY_YEAR), "full").dropna(subset=COMPANY_YEAR)
+    kinds = {"previous_end IS NULL": "'added'", "window_end IS NULL": "'removed'"}
+    return derive(both.where("NOT previous_end <=> window_end"), window_change=case(kinds, otherwise="'moved'"))
+
+
 def clip_windows(windows: DataFrame, span: Period = LEDGER_SPAN) -> DataFrame:
     """Cut windows down to the span that the ledgers cover; one wholly outside it gets no or negative days."""
     start, end = f"greatest(window_start, DATE'{span.first_day}')", f"least(window_end, DATE'{span.last_day}')"
@@ -182,10 +193,10 @@ def calendar_breaks(windows: DataFrame) -> DataFrame:
     return stretches.where("last_day IS NOT NULL AND open_windows != 1")
 
 
-def near_breaks(rows: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Without a shuffle: the rows of the months in which their client has a break, and a few others."""
-    months = "explode(sequence(trunc(first_day, 'MM'), last_day, INTERVAL 1 MONTH))"
-    return prefilter(rows, project(breaks, "entity_name", date=months), "entity_name, trunc(date, 'MM')")
+def near_periods(rows: DataFrame, periods: DataFrame, first: str = "first_day", last: str = "last_day") -> DataFrame:
+    """Without a shuffle: the rows of the months that one of their client's periods touches, and a few others."""
+    months = f"explode(sequence(trunc({first}, 'MM'), {last}, INTERVAL 1 MONTH))"
+    return prefilter(rows, project(periods, "entity_name", date=months), "entity_name, trunc(date, 'MM')")
 
 
 def activity_in_breaks(silver: Ledgers, breaks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from walletlens.domain import COMPANY_YEAR, CROSS_BORDER, TRADE, TRANSACTIONAL, Ledger, Ledgers
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.functions.numbers import money_sum
-from walletlens.operators.fiscal import assign_fiscal_year
+from walletlens.operators.fiscal import assign_fiscal_year, near_periods
 
 GOLD_KEY = ("pillar", *COMPANY_YEAR)
 CONTRIBUTION_KEY = (*GOLD_KEY, "country", "first_delivery")
@@ -84,6 +84,17 @@ def contributions(silver: Ledgers, windows: DataFrame) -> DataFrame:
     return aggregate(movements(silver, windows, "first_delivery"), CONTRIBUTION_KEY, **MOVEMENT_SUMS)
 
 
+def realigned_contributions(stored: DataFrame, silver: Ledgers, changes: DataFrame) -> DataFrame:
+    """The ``stored`` contributions after the ``window_changes`` of their calendar.
+
+    A row counts in each window that holds it, whatever the others do. So only the changed company-years are counted
+    again, and hardly any silver row outside their new windows gets beyond the scan.
+    """
+    windows = changes.where("window_end IS NOT NULL")
+    affected = {ledger: near_periods(rows, windows, "window_start", "window_end") for ledger, rows in silver.items()}
+    return stack([contributions(affected, windows), stored.join(changes, list(COMPANY_YEAR), "left_anti")])
+
+
 def total_movements(moved: DataFrame, **extra: str) -> DataFrame:
     """Add movements up into gold rows, with the ``extra`` aggregates beside the measures."""
     totals = aggregate(moved, GOLD_KEY, **MOVEMENT_SUMS, countries="count(DISTINCT country)", **extra)

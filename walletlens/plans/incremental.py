@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from walletlens.domain import COMPANY_YEAR, LEDGERS, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, prefilter, project
 from walletlens.functions.sql import case
-from walletlens.operators import financials, gold
+from walletlens.operators import financials, fiscal, gold
 from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
-from walletlens.session import materialize, together
+from walletlens.session import materialize, spool, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store, in_subfolders
 
@@ -24,8 +24,6 @@ from walletlens.sources.store import Store, in_subfolders
 _MONTHLY = Period(date(2000, 1, 1), date(2099, 12, 31))
 _BOOKING_MONTH = f"IF({_MONTHLY.contains('date')}, left(string(date), 7), 'other')"
 
-_GOLD_TABLES = (layers.GOLD_CONTRIBUTIONS, *map(layers.gold_table, LEDGERS))
-
 
 def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
@@ -84,18 +82,43 @@ def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str |
     together(store.spark, *(partial(upsert, layers.gold_table(ledger), changes[ledger]) for ledger in silver))
 
 
+def realign_gold(store: Store, windows: DataFrame) -> DataFrame:
+    """Make the stored gold follow these windows, and return how they differ from the recorded ones.
+
+    Without a change nothing is written and no silver is read. Otherwise only the days of the new windows are. Gold that
+    is missing, or whose windows are not known, is built from all stored silver.
+    """
+    recorded = store.read(layers.GOLD_WINDOWS) if store.has(layers.GOLD_WINDOWS) else windows.limit(0)
+    changes = materialize(fiscal.window_changes(recorded, windows))
+    if not layers.knows_gold_windows(store):
+        layers.publish_gold(store, layers.load_silver(store), windows, layers.silver_build(store))
+    elif not changes.isEmpty():
+        first_day, last_day = aggregate(changes, first_day="min(window_start)", last_day="max(window_end)").first()
+        in_reach = Period(first_day, last_day).contains("date") if first_day else "false"
+        silver = {ledger: rows.where(in_reach) for ledger, rows in layers.load_silver(store).items()}
+        stored = store.read_latest(layers.GOLD_CONTRIBUTIONS, gold.CONTRIBUTION_KEY)
+        realigned = gold.realigned_contributions(stored, silver, changes)
+        layers.publish_contributions(store, realigned, layers.silver_build(store))
+        layers.record_gold_windows(store, windows)
+    return changes
+
+
 def merge_delivery(store: Store, raw: Ledgers, windows: DataFrame, delivery: int) -> None:
-    """Merge the three ledgers into silver, and count in gold the rows that were new or, without any gold yet, all."""
+    """Merge the three ledgers into silver, and leave gold as a rebuild from that with these windows would."""
     together(store.spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
-    uncounted = _label(delivery) if all(map(store.has, _GOLD_TABLES)) else None
-    added = {ledger: store.read(layers.silver_table(ledger), uncounted) for ledger in LEDGERS}
-    upsert_gold(store, added, windows, layers.silver_build(store))
+    is_rebuilt = not layers.knows_gold_windows(store)
+    realign_gold(store, windows)
+    if not is_rebuilt:
+        added = {ledger: store.read(layers.silver_table(ledger), _label(delivery)) for ledger in LEDGERS}
+        upsert_gold(store, added, windows, layers.silver_build(store))
+        # An upsert that compacts its table voids the record as any other rewrite does.
+        layers.record_gold_windows(store, windows)
 
 
 def require_gold_from_silver(store: Store) -> None:
     """What is new to any other silver may be in the gold already, and what is not new to it may be missing there."""
     build = layers.silver_build(store)
-    if not all((label or "").startswith(build) for table in _GOLD_TABLES for label in store.labels(table)):
+    if not all((label or "").startswith(build) for table in layers.GOLD_TABLES for label in store.labels(table)):
         raise ValueError(
             f"the gold in {store.folder} was not built from silver as it is now stored there; run silver_to_gold first"
         )
@@ -138,9 +161,9 @@ def panel_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, delivery: int) -> DataFrame:
     """Merge a numbered delivery of the three ledgers into silver, and upsert the rows that were new into gold.
 
-    Deliveries count from 1, and may follow a full build. The fiscal calendar must be the one of the earlier deliveries;
-    after a changed year end, rebuild gold instead. Without any gold, it is built from all stored silver. Gold that
-    comes from elsewhere, or from before the last full build of silver, is refused.
+    Deliveries count from 1, and may follow a full build. Year ends that have changed since take effect on the earlier
+    rows too. Without any gold, it is built from all stored silver. Gold that comes from elsewhere, or from before the
+    last full build of silver, is refused.
     """
     if delivery <= layers.FULL_BUILD:
         raise ValueError("deliveries are numbered from 1")
@@ -148,10 +171,24 @@ def apply_ledger_delivery(spark: SparkSession, source: Source, output: str, deli
     require_gold_from_silver(store)
     inputs.require(*(ledger.table for ledger in LEDGERS))
     reads = (partial(inputs.columnar, ledger.table) for ledger in LEDGERS)
-    merge_delivery(store, dict(zip(LEDGERS, together(spark, *reads))), layers.windows(inputs), delivery)
+    windows, *raw = together(spark, partial(spool, layers.windows(inputs)), *reads)
+    merge_delivery(store, dict(zip(LEDGERS, raw)), windows, delivery)
     return gold_changes(store, delivery)
 
 
+def apply_calendar_change(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Carry new, corrected and withdrawn year ends into the gold in ``output``, counting only those years again.
+
+    ``source`` holds the whole calendar as it now stands; no ledger is needed. The result has every client-year of the
+    gold and every changed one, with its ``window_change`` and, for those, the ``previous_end`` and the ``window_end``.
+    """
+    store = Store(spark, output)
+    require_gold_from_silver(store)
+    changes = realign_gold(store, spool(layers.windows(Inputs(spark, source)))).drop("window_start")
+    features = gold.gold_by_client_year(layers.load_gold(store))
+    return features.join(changes, list(COMPANY_YEAR), "full").fillna("none", ["window_change"])
+
+
 def apply_figure_delivery(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Upsert newly delivered figure records into the stored panel, and show what they changed."""
     inputs, store = Inputs(spark, source), Store(spark, output)

@@ -5,15 +5,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import COMPANY_YEAR, LEDGERS, TRANSACTIONAL, Ledger, Ledgers
-from walletlens.functions.frames import prefilter, project
+from walletlens.functions.frames import project
 from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans.financials import named_records
-from walletlens.session import materialize, together
+from walletlens.session import materialize, spool, together
 from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
 UNUSABLE_YEAR_ENDS = "calendar/unusable_year_ends"
+GOLD_WINDOWS = "calendar/gold_windows"
 GOLD_CONTRIBUTIONS = "gold/contributions"
 
 # A full build counts as the delivery with this number, so that later ones can be merged into its tables.
@@ -53,6 +54,9 @@ def gold_table(ledger: Ledger) -> str:
     return f"gold/{ledger.name}"
 
 
+GOLD_TABLES = (GOLD_CONTRIBUTIONS, *map(gold_table, LEDGERS))
+
+
 def calendar(inputs: Inputs) -> DataFrame:
     """Every company-year's year end, from the figure records or else the optional fallback calendar."""
     return fiscal.fiscal_calendar(named_records(inputs), inputs.optional("fiscal_fallback"))
@@ -92,13 +96,38 @@ def silver_build(store: Store) -> str:
 
 
 def publish_gold(store: Store, silver: Ledgers, fiscal_years: DataFrame, label: str | None = None) -> DataFrame:
-    """Replace the three stored gold tables, and the sums that later deliveries add to; returns the gold rows."""
-    sums = store.replace(GOLD_CONTRIBUTIONS, gold.contributions(silver, fiscal_years), label)
-    tables = gold_tables(sums)
+    """Replace the three stored gold tables, and the sums that later deliveries add to; returns the gold rows.
+
+    Gold with a ``label`` comes from the stored silver and can be updated, so its windows are recorded too.
+    """
+    features = publish_contributions(store, gold.contributions(silver, fiscal_years), label)
+    if label:
+        record_gold_windows(store, fiscal_years)
+    return features
+
+
+def publish_contributions(store: Store, contributions: DataFrame, label: str | None) -> DataFrame:
+    """Replace the stored contributions and the gold tables that they add up to; returns the gold rows."""
+    tables = gold_tables(store.replace(GOLD_CONTRIBUTIONS, contributions, label))
     together(store.spark, *(partial(store.replace, gold_table(ledger), rows, label) for ledger, rows in tables.items()))
     return gold.stack_gold(tables)
 
 
+def record_gold_windows(store: Store, fiscal_years: DataFrame) -> None:
+    """Once all gold tables are written, note the windows that they follow, unless that is already known."""
+    if not knows_gold_windows(store):
+        store.replace(GOLD_WINDOWS, fiscal_years, _gold_build(store))
+
+
+def knows_gold_windows(store: Store) -> bool:
+    """Whether the recorded windows are those of the stored gold. A rewrite that was stopped midway voids the record."""
+    return store.has(GOLD_WINDOWS, _gold_build(store))
+
+
+def _gold_build(store: Store) -> str:
+    return f"gold-{'-'.join(store.last_full_write(table) or 'none' for table in GOLD_TABLES)}"
+
+
 def gold_tables(contributions: DataFrame) -> Ledgers:
     """Each ledger's gold rows, which tell the ``first_delivery`` and ``last_delivery`` that counted in them."""
     deliveries = {"first_delivery": "min(first_delivery)", "last_delivery": "max(first_delivery)"}
@@ -130,9 +159,12 @@ def silver_to_gold(
     ``silver`` is the output folder of an earlier ``bronze_to_silver``; without it, silver is stored first.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
-    fiscal_years = windows(inputs)
     cleaned = Store(spark, silver or store.folder)
-    ledgers = load_silver(cleaned) if silver else publish_silver(store, build_silver(inputs))
+    fiscal_years, ledgers = together(
+        spark,
+        partial(spool, windows(inputs)),
+        lambda: load_silver(cleaned) if silver else publish_silver(store, build_silver(inputs)),
+    )
     is_own_silver = Location(spark, cleaned.folder).qualified() == Location(spark, store.folder).qualified()
     origin = silver_build(store) if is_own_silver else None
     return gold.gold_by_client_year(publish_gold(store, ledgers, fiscal_years, origin))
@@ -169,7 +201,7 @@ def calendar_breaks(spark: SparkSession, source: Source) -> DataFrame:
     """
     inputs = Inputs(spark, source)
     breaks = materialize(fiscal.calendar_breaks(windows(inputs)))
-    silver = {ledger: cleaning.to_silver(fiscal.near_breaks(raw, breaks)) for ledger, raw in inputs.ledgers().items()}
+    silver = {ledger: cleaning.to_silver(fiscal.near_periods(raw, breaks)) for ledger, raw in inputs.ledgers().items()}
     return fiscal.activity_in_breaks(silver, breaks)
 
 

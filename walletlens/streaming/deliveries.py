@@ -24,17 +24,18 @@ def stream_ledger_deliveries(spark: SparkSession, source: Source, output: str, p
     """Merge the ledger files that land, however large, into the silver and gold in ``output``; returns the gold.
 
     Each batch is a delivery, numbered from 1. It does no harm if a number is used again, by a batch that is replayed
-    after a stop or by ``apply_ledger_delivery``. The fiscal calendar stays as it is when the stream starts.
+    after a stop or by ``apply_ledger_delivery``. Each batch also takes in the year ends that have changed.
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
     require_gold_from_silver(store)
-    windows = spool(layers.windows(inputs))
+    inputs.require("company_registry")
 
     def merge(files: DataFrame, batch_id: int) -> None:
         require_gold_from_silver(store)
         paths = dict(aggregate(files, ["input"], paths="collect_list(path)").collect())
         reads = (partial(inputs.read_files, ledger.table, paths.get(ledger.table, ())) for ledger in LEDGERS)
-        merge_delivery(store, dict(zip(LEDGERS, together(spark, *reads))), windows, delivery=max(batch_id, 0) + 1)
+        windows, *raw = together(spark, lambda: spool(layers.windows(Inputs(spark, source))), *reads)
+        merge_delivery(store, dict(zip(LEDGERS, raw)), windows, delivery=max(batch_id, 0) + 1)
 
     landed = stack(inputs.landed_files(ledger.table, pace.files_per_batch) for ledger in LEDGERS)
     run_stream(landed, store, "deliveries", "append", pace, merge)
