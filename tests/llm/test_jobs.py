@@ -27,6 +27,7 @@ ROW_BY_ROW = [
     queries.near_duplicate_documents,
     queries.near_duplicate_embeddings,
     queries.repeated_passages,
+    queries.texts_without_repeats,
     queries.document_fingerprints,
     queries.page_texts,
     queries.chat_dialogues,

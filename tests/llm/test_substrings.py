@@ -96,6 +96,29 @@ def test_repeated_rows_are_one_document_and_texts_with_one_id_have_an_order(spar
     assert values(cleaned, "doc_id", "n_removed") == [(-5, 0), (1, 2), (1, 2), (2, 0), (2, 2), (2**62, 2)]
 
 
+def test_the_layout_around_a_removed_passage_survives(spark):
+    kept_of = {
+        " all rights\treserved\n": " all rights\treserved\n",
+        "Intro all rights reserved\n\nNext": "Intro\n\nNext",
+        "Café\r\n\r\nall rights\nreserved ünd": "Café\r\n\r\nünd",
+        "if x:\n    all rights reserved\n  done\n": "if x:\n  done\n",
+        "  all rights reserved\n\nTitle\xa0one\n\n\nall rights reserved\n": "  Title\xa0one\n",
+        "\nall rights reserved\n": "",
+        " \n": " \n",
+        None: "",
+    }
+    cleaned = remove_repeated_spans(documents(spark, list(kept_of)), window=3, keep_layout=True)
+    assert values(cleaned, "doc_id", "text") == list(enumerate(kept_of.values()))
+
+
+def test_keeping_the_layout_keeps_the_same_words_and_leaves_clean_texts_alone(spark):
+    texts = awkward_corpus()
+    cleaned = values(remove_repeated_spans(documents(spark, texts), window=20, keep_layout=True))
+    respaced = [(*counts, " ".join(re.findall(r"[^\x20\x09-\x0D]+", text))) for *counts, text in cleaned]
+    assert respaced == by_remembering_every_window(texts, 20)
+    assert all(text == (texts[doc_id] or "") for doc_id, _, n_removed, _, text in cleaned if not n_removed)
+
+
 def test_the_job_matches_its_definition(spark, tables):
     with duckdb.connect() as connection:
         connection.read_parquet(str(Path(tables) / "documents.parquet")).create_view("documents")

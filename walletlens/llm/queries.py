@@ -128,6 +128,11 @@ def repeated_passages(spark: SparkSession, source: str, window: int = 20) -> Dat
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def texts_without_repeats(spark: SparkSession, source: str, window: int = 50) -> DataFrame:
+    """Give the texts to train on: without passages of ``window`` words that occur earlier too, and else as written."""
+    return remove_repeated_spans(Corpus(spark, source)["documents"], window, keep_layout=True)
+
+
 def word_variants(spark: SparkSession, source: str, min_length: int = 6) -> DataFrame:
     """Count the words of the documents, and link each rare spelling to a much commoner one that is one edit away."""
     return spelling_variants(letter_runs(Corpus(spark, source)["documents"], min_length), min_length)

@@ -42,6 +42,8 @@ BROADCAST_BYTES = 1 << 19
 # How much text is streamed through any other shard's automaton in one tile, on average at most.
 TILE_BYTES = 1 << 18
 
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+
 _DOCUMENT = ["doc_id", "variant"]
 _PASSAGE = [*_DOCUMENT, "start"]
 _STRETCH_TYPE = "doc_id long, variant long, start long, shard long, is_reference boolean, text binary"
@@ -57,13 +59,17 @@ _RESULT = pa.struct(
 )
 
 
-def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_spans(documents: DataFrame, window: int = 50, keep_layout: bool = False) -> DataFrame:
     """Remove every word that lies in ``window`` consecutive words which also start earlier in the input.
 
     Earlier means a smaller ``doc_id``, or an earlier word of the same text. Words are parted by ASCII white space and
     compared as written. Each row gets ``n_words``, ``n_removed``, the maximal ``removed`` spans (in words from 0, the
     end excluded) and as ``text`` the kept words joined by one space.
 
+    With ``keep_layout`` the spans are cut out of the text as written, so that paragraphs and indentation survive. Of
+    the white space before and after a span, that with more line breaks stays, and on a tie the latter; at an end of the
+    text, the outer one. A text that loses all its words becomes empty, and one that loses none stays as it is.
+
     A null text has no words, and an empty table gives an empty result. Rows without an id are left out. Rows equal in
     id and text are one document, whose result they all get; different texts with one id are ordered by their hashes.
     Only ``doc_id`` and ``text`` are read.
@@ -83,7 +89,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
 
     spans = aggregate(stack(verdicts).where("text IS NULL"), _DOCUMENT, spans="collect_list(array(start, end))")
     marked = project(rows.join(spans.hint("shuffle_hash"), _DOCUMENT, "left"), "doc_id", "spans", text="binary(text)")
-    return marked.mapInArrow(partial(map, _without_spans), _RESULT_TYPE)
+    return marked.mapInArrow(partial(map, partial(_without_spans, keep_layout=keep_layout)), _RESULT_TYPE)
 
 
 def _match_with_first_uses(passages: DataFrame, window: int, seed_words: int) -> DataFrame:
@@ -211,16 +217,37 @@ def _verdicts(
         yield doc_id, variant, start + first, start + end, b" ".join(words[first:end])
 
 
-def _without_spans(documents: pa.RecordBatch) -> pa.RecordBatch:
+def _without_spans(documents: pa.RecordBatch, keep_layout: bool) -> pa.RecordBatch:
     results = []
     for doc_id, spans, text in zip(*(column.to_pylist() for column in documents.columns)):
         words, removed = text.split(), _merged(spans or ())
-        edges = [0, *chain.from_iterable(removed), len(words)]
-        kept = list(chain.from_iterable(words[start:end] for start, end in batched(edges, 2)))
-        results.append((doc_id, len(words), len(words) - len(kept), removed, b" ".join(kept)))
+        kept = _cut_out(text, removed) if keep_layout else b" ".join(chain.from_iterable(_between(words, removed)))
+        results.append((doc_id, len(words), sum(end - start for start, end in removed), removed, kept))
     return pa.RecordBatch.from_struct_array(pa.array(results, _RESULT))
 
 
+def _between[T: Sequence](whole: T, spans: Iterable[tuple[int, int]]) -> Iterator[T]:
+    """The slices before, between and after ordered spans."""
+    return (whole[start:end] for start, end in batched([0, *chain.from_iterable(spans), len(whole)], 2))
+
+
+def _cut_out(text: bytes, spans: Sequence[tuple[int, int]]) -> bytes:
+    """The text without these maximal spans of words, and without the white space on one side of each."""
+    if not spans:
+        return text
+    in_word = _IS_WORD_BYTE[np.frombuffer(text, np.uint8)]
+    # The bounds of the white space before each word, and of that after the last.
+    gaps = np.r_[0, np.flatnonzero(np.diff(in_word, prepend=False, append=False)), len(text)].reshape(-1, 2)
+    cuts = []
+    for first, end in spans:
+        before, after, is_last = gaps[first], gaps[end], end == len(gaps) - 1
+        if first == 0 and is_last:
+            return b""
+        keeps_before = first == 0 or not is_last and text.count(b"\n", *before) > text.count(b"\n", *after)
+        cuts.append((before[1], after[1]) if keeps_before else (before[0], after[0]))
+    return b"".join(_between(text, cuts))
+
+
 def _merged(spans: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
     """The spans in order, with those that touch or overlap made one."""
     merged = []
