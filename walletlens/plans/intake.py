@@ -1,4 +1,4 @@
-"""Jobs that take in CSV ledgers of which some records cannot be read.
+"""Jobs that take in CSV ledgers and JSON feeds of which some records cannot be read.
 
 The other jobs stop at the first such record. These set it aside whole, with its file, its line and what is wrong with
 it, so that one mistyped amount does not hold up a large delivery. Corrected records are sent as a further delivery.
@@ -47,6 +47,14 @@ def unreadable_records(spark: SparkSession, source: Source) -> DataFrame:
     return stack(project(records, f"{quote(ledger.name)} AS ledger", "*") for ledger, records in unreadable.items())
 
 
+def figure_feed_problems(spark: SparkSession, source: Source) -> DataFrame:
+    """List every typing error in the hand-kept JSON feeds, with its file, its entry and its field.
+
+    Besides what would stop a job, this finds what would silently lose or double a figure, such as a misspelt field.
+    """
+    return Inputs(spark, source).feed_problems()
+
+
 def intake_ledger_files(
     spark: SparkSession, source: Source, output: str | None = None, tolerance: float = DEFAULT_TOLERANCE
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from walletlens.domain import LEDGERS, Ledgers
-from walletlens.functions.frames import aggregate, empty_frame, project
+from walletlens.functions.frames import aggregate, empty_frame, project, stack
 from walletlens.functions.sql import quote
 from walletlens.session import spool, together
-from walletlens.sources import csv_files, json_feeds, markdown
+from walletlens.sources import csv_files, json_checks, json_feeds, markdown
 from walletlens.sources.files import Location
 from walletlens.sources.schemas import SCHEMAS, ddl, require_columns
 
@@ -75,6 +75,18 @@ class Inputs:
         """The readable rows of a CSV input, and its other records; see ``csv_files.salvage_csv``."""
         return csv_files.salvage_csv(self.spark, self._csv_path(name), SCHEMAS[name])
 
+    def feed_problems(self) -> DataFrame:
+        """The problems of each hand-kept ``feed`` that was delivered as JSON; see ``json_checks.feed_problems``."""
+        paths = {name: found[0] for name in json_checks.FEEDS if (found := self._find(name)) and found[1] == "json"}
+        if not paths:
+            raise self._missing(*(f"{name}.json" for name in json_checks.FEEDS))
+
+        def check(name: str) -> DataFrame:
+            problems = json_checks.feed_problems(self.spark, paths[name], json_checks.FEEDS[name])
+            return project(problems, f"{quote(name)} AS feed", "*")
+
+        return stack(together(self.spark, *(partial(check, name) for name in paths)))
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet or CSV files that land in an input's folder."""
         path, file_format = self._landing_folder(name)

@@ -44,10 +44,10 @@ def array_elements(spark: SparkSession, path: str) -> DataFrame:
 
 
 def object_members(spark: SparkSession, path: str) -> DataFrame:
-    """Each file's object as many small ones, as ``json``: it is cut after every member whose value is an object."""
+    """Each file's object as many small ones, as ``json`` with a ``position``: it is cut after every inner object."""
     entries = _entries(spark, path, (0, 1)).where(f"text NOT RLIKE {quote(r'\A\s*\}\z')}")
     bare = _without(f"IF(depth_after = 1, text, {_without('text', r'\}\z')})", r"\A\s*[{,]")
-    return project(entries, json=f"'{{' || {bare} || '}}'")
+    return project(entries, "position", json=f"'{{' || {bare} || '}}'")
 
 
 def _entries(spark: SparkSession, path: str, entry_depths: tuple[int, int]) -> DataFrame:
