@@ -48,6 +48,15 @@ def prospect_activity(prospects: DataFrame, cross_border_gold: DataFrame) -> Dat
     )
 
 
+def model_response() -> str:
+    """SQL for what a model row predicts for the features beside it, on the scale of its labels."""
+    effects = (
+        f"if({i} < size(features), coefficients[{i}] * (({x} - feature_means[{i}]) / feature_scales[{i}]), 0D)"
+        for i, x in enumerate(FEATURES)
+    )
+    return f"(intercept + ({' + '.join(effects)}))"
+
+
 def score_activity(activity: DataFrame, models: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Score every target for which a row of gold measures has all features and a model exists.
 
@@ -66,14 +75,10 @@ def score_activity(activity: DataFrame, models: DataFrame, keep: Sequence[str])
 
     targets = [target for target in TARGETS if set(target.features) <= set(activity.columns)]
     cases = unfold(activity, [column for column in keep if column in activity.columns], map(case_for, targets))
-    effects = (
-        f"if({i} < size(features), coefficients[{i}] * (({x} - feature_means[{i}]) / feature_scales[{i}]), 0D)"
-        for i, x in enumerate(FEATURES)
-    )
     # There is one model row per target, so the broadcast has at most five rows.
     scored = derive(
         cases.join(F.broadcast(models), "target"),
-        response=f"intercept + ({' + '.join(effects)})",
+        response=model_response(),
         share="if(log_space, exp(response), response)",
     )
     return project(

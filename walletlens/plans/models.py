@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from walletlens.domain import CROSS_BORDER, LEDGERS
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.operators import elastic_net, extrapolation, scoring
+from walletlens.operators.backtest import backtest
 from walletlens.operators.gold import ledger_gold
 from walletlens.operators.training import training_set
 from walletlens.plans.financials import load_panel, reported_panel
@@ -144,6 +145,18 @@ def score_prospects(spark: SparkSession, source: Source, output: str) -> DataFra
     return scoring.score_prospects(Inputs(spark, source)["prospects"], store.read(MODELS), typical_activity)
 
 
+def backtest_stored_models(spark: SparkSession, source: Source, output: str) -> DataFrame:
+    """Measure the models in ``output`` on the labels of today, to tell whether they should be retrained.
+
+    New companies, new years and restated figures are told from the rows stored with the models, and scored apart. The
+    gold in ``output`` is used if there is any, and no ledger is then read. Nothing is fitted or replaced.
+    """
+    inputs, store = Inputs(spark, source), Store(spark, output)
+    models, trained_on = store.read_with_source(MODELS)
+    gold = build_gold(inputs) if missing_scoring_tables(store) else load_gold(store)
+    return backtest(models, trained_on, training_set(gold, reported_panel(inputs)))
+
+
 def prediction_range_check(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Flag the client and prospect predictions whose inputs lie outside the stored models' training data."""
     store = Store(spark, output)
