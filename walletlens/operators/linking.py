@@ -20,7 +20,7 @@ from walletlens.functions.frames import (
 )
 from walletlens.functions.sql import array, quote
 from walletlens.functions.text import regex
-from walletlens.session import materialize, spool, together
+from walletlens.session import materialize, spool_measured, together
 
 # Words that many company names share, and that therefore identify none.
 GENERIC_WORDS = ("the", "group", "holdings", "plc", "capital", "corporation", "banking", "pharmacare", "ltd", "limited")
@@ -52,6 +52,10 @@ def _span_masks(names: DataFrame) -> DataFrame:
     return aggregate(names, [f"{_slot('anchor')} AS _slot"], spans="bit_or(shiftleft(1L, span % 64))")
 
 
+def _vocabulary(texts: DataFrame) -> DataFrame:
+    return project(texts, token="explode(split(lowered, ' '))").distinct()
+
+
 def _each_set_bit(mask: str, largest: str) -> str:
     return f"explode(filter(sequence(0, {largest}), n -> bit_get({mask}, n % 64) = 1))"
 
@@ -78,14 +82,14 @@ class _Terms:
         names = project(clients, "entity_name", name="lower(entity_name)")
         terms = unfold(names, names.columns, ({"is_whole": kind, "terms": terms} for kind, terms in kinds.items()))
         longest_name = "min_by(entity_name, struct(-length(entity_name), entity_name))"
-        rows = spool(aggregate(derive(terms, term="explode(terms)"), ["is_whole", "term"], entity_name=longest_name))
-        extent = aggregate(
-            rows.where("is_whole"),
+        rows, extent = spool_measured(
+            aggregate(derive(terms, term="explode(terms)"), ["is_whole", "term"], entity_name=longest_name),
             most_characters="coalesce(max(length(term)), 0)",
             most_tokens="coalesce(max(size(split(term, ' '))), 0)",
-            anchor_lengths=f"collect_set(length({_NAME_ANCHOR}))",
+            anchor_bits=f"coalesce(bit_or(shiftleft(int(is_whole), length({_NAME_ANCHOR}))), 0)",
         )
-        return cls(rows, *extent.first())
+        anchor_lengths = [length for length in range(ANCHOR_LENGTH + 1) if extent["anchor_bits"] >> length & 1]
+        return cls(rows, extent["most_characters"], extent["most_tokens"], anchor_lengths)
 
 
 class NameIndex:
@@ -110,9 +114,13 @@ class NameIndex:
         Each distinct text is linked once, and only its terms that look like indexed ones are shuffled.
         """
         keyed = project(derive(questions, lowered="lower(text)"), "*", TEXT_KEY)
-        distinct = aggregate(keyed, ["text_key", "lowered"], askers="count(*)")
-        texts, index = together(questions.sparkSession, lambda: materialize(distinct), lambda: self._terms.rows)
-        terms = prefilter(stack([self._words(texts), self.stretches(texts)]), index, "term")
+
+        def prepare_texts() -> tuple[DataFrame, DataFrame]:
+            distinct = materialize(aggregate(keyed, ["text_key", "lowered"], askers="count(*)"))
+            return distinct, materialize(_vocabulary(distinct))
+
+        (texts, vocabulary), index = together(questions.sparkSession, prepare_texts, lambda: self._terms.rows)
+        terms = prefilter(stack([self._words(texts), self.stretches(texts, vocabulary)]), index, "term")
         mentions = salted_join(terms, index, ["is_whole", "term"], spread_by="text_key")
 
         found = stack([project(mentions, "text_key", "askers", "entity_name"), texts.drop("lowered")])
@@ -120,12 +128,13 @@ class NameIndex:
         linked = join_totals(keyed, best, ["text_key"], "askers", how="left")
         return project(linked, *questions.columns, "entity_name")
 
-    def stretches(self, texts: DataFrame) -> DataFrame:
+    def stretches(self, texts: DataFrame, vocabulary: DataFrame | None = None) -> DataFrame:
         """As ``term``, the parts of each ``lowered`` text that begin like a name and are as long as it."""
+        masks = self._token_masks(_vocabulary(texts) if vocabulary is None else vocabulary)
         split = derive(texts, tokens="split(lowered, ' ')")
         tokens = derive(project(split, "*", "posexplode(tokens) AS (earlier, token)"), _slot=_slot("token"))
         starts = derive(
-            tokens.join(F.broadcast(self._token_masks(tokens.select("token").distinct())), "_slot"),
+            tokens.join(F.broadcast(masks), "_slot"),
             onward=f"array_join(slice(tokens, earlier + 1, {self._terms.most_tokens}), ' ')",
             skipped=_each_set_bit("starts", "length(token)"),
         )

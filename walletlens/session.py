@@ -91,9 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
     """``materialize`` the rows, and take the named aggregates over them on the way instead of in a further job."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *named(**measures)))
-    return stored, observation.get
+    return _measured(materialize, rows, measures)
 
 
 def spool(rows: DataFrame) -> DataFrame:
@@ -103,6 +101,17 @@ def spool(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def spool_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """Like ``materialize_measured``, but through ``spool``."""
+    return _measured(spool, rows, measures)
+
+
+def _measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, measures: dict) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    stored = store(rows.observe(observation, *named(**measures)))
+    return stored, observation.get
+
+
 def together[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that none leaves the cluster idle; return their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
