@@ -1,5 +1,7 @@
 """Checks and statistics of the raw ledgers, taken before any cleaning."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 
 from walletlens.domain import CROSS_BORDER, LEDGER_SPAN, TRADE, TRANSACTIONAL, Ledger, Ledgers, Period
@@ -20,6 +22,15 @@ QUANTILE_ACCURACY = 10_000
 
 def check_rows(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:
     """Append ``reasons``: the checks that the row fails, in alphabetical order, or null. A null fails its check."""
+    return derive(raw, reasons=_reasons(raw.columns, ledger, span))
+
+
+def fails_a_check(ledger: Ledger, span: Period = LEDGER_SPAN) -> str:
+    """SQL that tests whether ``check_rows`` finds any reason against a raw row of the ledger."""
+    return f"({_reasons(SCHEMAS[ledger.table], ledger, span)}) IS NOT NULL"
+
+
+def _reasons(columns: Collection[str], ledger: Ledger, span: Period) -> str:
     checks = {
         "entity_name": "entity_name IS NOT NULL",
         "sector": "sector IS NOT NULL",
@@ -28,10 +39,10 @@ def check_rows(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> Da
         "currency": IS_HOME_CURRENCY,
         **{column: one_of(column, allowed) for column, allowed in ledger.categories.items() if allowed},
     }
-    checks = {column: check for column, check in checks.items() if column in raw.columns}
+    checks = {column: check for column, check in checks.items() if column in columns}
     checks["amount"] = f"{ledger.amount_column} > 0"
     failures = (f"if({checks[name]}, NULL, {quote(name)})" for name in sorted(checks))
-    return derive(raw, reasons=join_present(",", *failures))
+    return join_present(",", *failures)
 
 
 def row_counts(raw: DataFrame, ledger: Ledger, span: Period = LEDGER_SPAN) -> DataFrame:

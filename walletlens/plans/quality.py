@@ -104,7 +104,8 @@ def entity_identity_clusters(spark: SparkSession, source: Source) -> DataFrame:
 def locate_failing_rows(spark: SparkSession, source: Source) -> DataFrame:
     """Point to the file and line of every failing row of the CSV ledgers, so that their sender can correct it."""
     inputs = Inputs(spark, source)
-    located = together(spark, *(partial(inputs.with_positions, ledger.table) for ledger in LEDGERS))
+    reads = (partial(inputs.with_positions, ledger.table, profiling.fails_a_check(ledger)) for ledger in LEDGERS)
+    located = together(spark, *reads)
     checked = stack_ledgers({ledger: profiling.check_rows(rows, ledger) for ledger, rows in zip(LEDGERS, located)})
     return checked.where("reasons IS NOT NULL").select("ledger", *POSITION, "record_id", "entity_id", "reasons")
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamReader
 from walletlens.functions.frames import empty_frame, project
 from walletlens.functions.sql import quote
 from walletlens.operators.ordering import number_rows
-from walletlens.session import spool
+from walletlens.session import materialize, spool
 from walletlens.sources.csv_records import numbered_records, split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
 from walletlens.sources.splits import Paths
@@ -118,11 +118,19 @@ def salvage_csv(spark: SparkSession, path: Paths, schema: Schema) -> tuple[DataF
     return rows.where("unreadable IS NULL").drop("unreadable"), layout.diagnose(located)
 
 
-def read_csv_with_positions(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The same rows after their ``source_file`` and the ``source_line`` on which each starts; the header is line 1."""
+def read_csv_with_positions(spark: SparkSession, path: str, schema: Schema, where: str | None = None) -> DataFrame:
+    """The same rows after their ``source_file`` and the ``source_line`` on which each starts; the header is line 1.
+
+    Numbering a record shuffles it. So the rows that meet the condition ``where`` are found first, without a shuffle.
+    """
     layout = _Layout.of(spark, path, schema)
-    records = numbered_records(spark, path, layout.first_line, len(layout.columns))
-    return layout.parse(project(records, "record", source_file="file", source_line="line"), *POSITION)
+    files = (spark, path, layout.first_line, len(layout.columns))
+    among = None
+    if where:
+        rows = layout.parse(project(split_records(*files), "record", source_text="record"), "source_text")
+        among = materialize(project(rows.where(where), record="source_text"))
+    records = project(numbered_records(*files, among=among), "record", source_file="file", source_line="line")
+    return layout.parse(records, *POSITION).where(where or "true")
 
 
 def read_csv_in_order(spark: SparkSession, path: str, schema: Schema, number: str) -> DataFrame:

@@ -67,9 +67,9 @@ class Inputs:
         _, file_format = self._locate(name)
         return self[name] if file_format == "parquet" else spool(self[name])
 
-    def with_positions(self, name: str) -> DataFrame:
-        """A CSV input after the ``source_file`` and ``source_line`` of each row."""
-        return csv_files.read_csv_with_positions(self.spark, self._csv_path(name), SCHEMAS[name])
+    def with_positions(self, name: str, where: str | None = None) -> DataFrame:
+        """The rows of a CSV input, or those that meet a condition, after their ``source_file`` and ``source_line``."""
+        return csv_files.read_csv_with_positions(self.spark, self._csv_path(name), SCHEMAS[name], where)
 
     def salvage(self, name: str) -> tuple[DataFrame, DataFrame]:
         """The readable rows of a CSV input, and its other records; see ``csv_files.salvage_csv``."""
