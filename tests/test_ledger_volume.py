@@ -4,10 +4,14 @@ import csv
 
 import pytest
 
-from tests.builders import payment, values
+from tests.builders import deliver, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
-from walletlens.plans import quality
+from walletlens.functions import frames
+from walletlens.operators import cleaning
+from walletlens.plans import layers, quality
+from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
+from walletlens.sources.store import Store
 
 ROWS = 3000
 WIDTH = 1000
@@ -73,3 +77,31 @@ def test_only_failing_rows_are_shuffled_to_find_their_lines(spark, tmp_path, shu
     expected = [(ROWS + 3, "amount"), (ROWS + 4, "currency"), (ROWS + 6, "amount")]
     assert values(located, "source_line", "reasons") == expected
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+@pytest.fixture
+def source(tmp_path):
+    ledgers = {"transactional_ledger": payments(), "trade_ledger": [], "cross_border_ledger": []}
+    return deliver(tmp_path / "source", **ledgers, figure_records=[record()], company_registry=[])
+
+
+def test_silver_is_built_without_grouping_the_rows_that_occur_once(spark, source, shuffles):
+    assert values(layers.silver_to_gold(spark, source), "collections") == [10.0 * ROWS]
+    assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_silver_is_sorted_in_small_splits_and_the_session_is_left_as_it_was(spark, source, monkeypatch):
+    session, setting, seen = spark.newSession(), "spark.sql.files.maxPartitionBytes", set()
+    monkeypatch.setattr(Store, "replace", lambda *_, **__: seen.add(session.conf.get(setting)))
+    layers.publish_silver(Store(session), layers.build_silver(Inputs(session, source)))
+    assert seen == {"16m"} and session.conf.get(setting, None) is None
+
+
+@pytest.mark.parametrize("slots", [1, frames.PREFILTER_SLOTS])
+def test_the_rows_without_repeats_are_exactly_the_distinct_ones(spark, monkeypatch, slots):
+    monkeypatch.setattr(frames, "PREFILTER_SLOTS", slots)
+    rows = [payment(transaction_id=f"T{n % 200}") for n in range(230)]
+    rows += [payment(amount_zar=amount, date=None) for amount in (0.0, -0.0, None, None, float("nan"), float("nan"))]
+    rows += [payment(memo=""), payment(currency="zar"), payment(transaction_id=None, amount_zar=-0.0), {}, {}]
+    raw = table(spark, "transactional_ledger", rows)
+    assert sorted(map(repr, cleaning.without_repeats(raw).collect())) == sorted(map(repr, raw.distinct().collect()))

@@ -110,6 +110,18 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, how: str = "semi") -
     return rows.join(bitmap, F.expr(f"_slot = {slot} AND bit_get(_bits, {bit}) = 1"), how)
 
 
+def split_off_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that certainly share their ``keys`` with no other row, nulls being equal; and the rows that may.
+
+    Only a hash of the keys is shuffled, so that an exact step on whole rows can be kept to the second part. The rows
+    are read up to three times, and must be the same each time.
+    """
+    hashed = derive(rows, _key_hash=f"xxhash64({', '.join(keys)})")
+    repeated = aggregate(hashed, ["_key_hash"], _copies="count(*)").where("_copies > 1")
+    single, suspects = (prefilter(hashed, repeated, "_key_hash", how).drop("_key_hash") for how in ("anti", "semi"))
+    return single, suspects
+
+
 def flag_presence(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Append the boolean column ``flag``: whether the row's ``keys`` occur in ``others``."""
     present = project(others, *keys, **{flag: "true"}).distinct()

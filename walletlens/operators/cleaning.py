@@ -7,14 +7,17 @@ cleaning orders: ``to_silver`` feeds the learned models and ``clean_ledger`` the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from walletlens.domain import HOME_CURRENCY, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, project, side_by_side, stack
+from walletlens.domain import HOME_CURRENCY, LEDGERS, Ledgers, Period
+from walletlens.functions.frames import aggregate, derive, project, side_by_side, split_off_repeats, stack
 from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import quote, struct
 
 IS_HOME_CURRENCY = f"(upper(currency) <=> {quote(HOME_CURRENCY)})"
 LINEAGE = ("dropped_digest", "first_delivery")
 
+# A repeat agrees with its original in these columns too, and few other rows do.
+_TELLING_COLUMNS = {"date", *(name for ledger in LEDGERS for name in (ledger.id_column, ledger.amount_column))}
+
 
 def normalize_currency(rows: DataFrame) -> DataFrame:
     """Upper-case the currency code, in a ledger that has one."""
@@ -26,9 +29,22 @@ def silver_columns(raw: DataFrame) -> DataFrame:
     return normalize_currency(raw.drop("memo"))
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a ledger. Hardly more than the repeats are shuffled, to be compared in every column."""
+    single, suspects = _possible_repeats(rows)
+    return stack([single, suspects.distinct()])
+
+
+def _possible_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    keys = [name for name in rows.columns if name in _TELLING_COLUMNS]
+    single, suspects = split_off_repeats(rows, keys or rows.columns)
+    # Grouping turns a negative zero into a plain one, so the rows that are not grouped follow suit.
+    return single.withColumns({name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}), suspects
+
+
 def to_silver(raw: DataFrame) -> DataFrame:
     """Drop exact repeats first, so rows that differed only in memo or currency case both stay."""
-    return silver_columns(raw.distinct())
+    return silver_columns(without_repeats(raw))
 
 
 def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
@@ -37,7 +53,7 @@ def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
     ``dropped_digest`` stands for what silver does not keep of a raw row. It is null, and takes no space, for the usual
     row without a memo whose currency is in upper case already.
     """
-    return _with_lineage(raw.distinct(), delivery)
+    return _with_lineage(without_repeats(raw), delivery)
 
 
 def not_yet_in_silver(raw: DataFrame, stored: DataFrame, delivery: int) -> DataFrame:

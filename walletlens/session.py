@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 from pathlib import Path
 from threading import Lock
@@ -64,6 +64,14 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a block whose tasks sort or group all that they scan: read files in small parts, unless the session chose.
+
+    Ledger rows take over ten times as much room in memory as in Parquet, so Spark's usual split would need gigabytes.
+    """
+    return default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -43,6 +43,7 @@ class Inputs:
         folders = map(fspath, [source] if isinstance(source, str | PathLike) else source)
         self._folders = {folder: Location(spark, folder) for folder in folders}
         self._frames: dict[str, DataFrame] = {}
+        self._columnar: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A required input."""
@@ -58,14 +59,16 @@ class Inputs:
         return self[name] if self._find(name) else empty_frame(self.spark, SCHEMAS[name])
 
     def ledgers(self) -> Ledgers:
-        """The three raw ledgers."""
-        reads = (partial(self.__getitem__, ledger.table) for ledger in LEDGERS)
+        """The three raw ledgers, ``columnar`` because cleaning passes over them several times."""
+        reads = (partial(self.columnar, ledger.table) for ledger in LEDGERS)
         return dict(zip(LEDGERS, together(self.spark, *reads)))
 
     def columnar(self, name: str) -> DataFrame:
         """An input for a job that passes over it several times: text formats are parsed only once."""
-        _, file_format = self._locate(name)
-        return self[name] if file_format == "parquet" else spool(self[name])
+        if name not in self._columnar:
+            _, file_format = self._locate(name)
+            self._columnar[name] = self[name] if file_format == "parquet" else spool(self[name])
+        return self._columnar[name]
 
     def with_positions(self, name: str, where: str | None = None) -> DataFrame:
         """The rows of a CSV input, or those that meet a condition, after their ``source_file`` and ``source_line``."""
