@@ -1,13 +1,14 @@
 """What keeps large ledgers cheap: their rows stay out of shuffles and hash tables, and are parsed only once."""
 
 import csv
+from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import deliver, payment, record, table, values
+from tests.builders import deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
-from walletlens.operators import cleaning
+from walletlens.operators import cleaning, gold
 from walletlens.plans import layers, quality
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
@@ -105,3 +106,15 @@ def test_the_rows_without_repeats_are_exactly_the_distinct_ones(spark, monkeypat
     rows += [payment(memo=""), payment(currency="zar"), payment(transaction_id=None, amount_zar=-0.0), {}, {}]
     raw = table(spark, "transactional_ledger", rows)
     assert sorted(map(repr, cleaning.without_repeats(raw).collect())) == sorted(map(repr, raw.distinct().collect()))
+
+
+def test_movements_are_summed_per_day_only_in_the_months_that_a_year_end_cuts(spark):
+    daily = table(spark, "transactional_ledger", [payment(date=date(2025, 1, 1) + timedelta(n)) for n in range(365)])
+    windows = frame(
+        spark,
+        "entity_name string, fiscal_year int, window_start date, window_end date",
+        [("Acme", 2025, date(2024, 3, 3), date(2025, 3, 2)), ("Acme", 2026, date(2025, 3, 1), date(2026, 2, 28))],
+    )
+    moved = gold.movements({TRANSACTIONAL: daily}, windows)
+    years = frames.aggregate(moved, ["fiscal_year"], payments="sum(payments_in)", totals="count(*)")
+    assert values(years) == [(2025, 61, 2 + 2), (2026, 306, 31 + 9)]

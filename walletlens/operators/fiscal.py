@@ -1,6 +1,7 @@
 """Each client's fiscal years, and the assignment of ledger rows to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from walletlens.domain import COMPANY_YEAR, LEDGER_SPAN, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, first_per_group, prefilter, project, salted_join, stack
@@ -108,6 +109,16 @@ def clip_windows(windows: DataFrame, span: Period = LEDGER_SPAN) -> DataFrame:
     )
 
 
+def coarsen_dates(rows: DataFrame, windows: DataFrame) -> DataFrame:
+    """Without a shuffle, date the rows on the first of their month wherever that leaves them in the same windows.
+
+    Totals per date are then far fewer. A month that a window of the client cuts keeps its days, as do a few others.
+    """
+    edges = project(windows, "entity_name", date="explode(array(window_start, date_add(window_end, 1)))")
+    marked = prefilter(rows, edges.where("day(date) > 1"), "entity_name, trunc(date, 'MM')", how="left")
+    return marked.withColumn("date", F.expr("IF(_slot IS NULL, trunc(date, 'MM'), date)")).select(*rows.columns)
+
+
 def assign_fiscal_year(rows: DataFrame, windows: DataFrame) -> DataFrame:
     """Append ``fiscal_year``: a row comes out once for each window of its name that holds it.
 

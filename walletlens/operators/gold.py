@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from walletlens.domain import COMPANY_YEAR, CROSS_BORDER, TRADE, TRANSACTIONAL, Ledger, Ledgers
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.functions.numbers import money_sum
-from walletlens.operators.fiscal import assign_fiscal_year, near_periods
+from walletlens.operators.fiscal import assign_fiscal_year, coarsen_dates, near_periods
 
 GOLD_KEY = ("pillar", *COMPANY_YEAR)
 CONTRIBUTION_KEY = (*GOLD_KEY, "country", "first_delivery")
@@ -69,13 +69,13 @@ def row_movements(silver: Ledgers, *keep: str) -> DataFrame:
 
 
 def by_fiscal_year(moved: DataFrame, windows: DataFrame, *keep: str) -> DataFrame:
-    """Sum the movements per day, which shrinks the largest client to a few rows a day, and only then find the years."""
-    days = aggregate(moved, ["entity_name", "date", "pillar", "country", *keep], **MOVEMENT_SUMS)
+    """Sum the movements per month or day, which leaves few rows of any client, and only then find the years."""
+    days = aggregate(coarsen_dates(moved, windows), ["entity_name", "date", "pillar", "country", *keep], **MOVEMENT_SUMS)
     return assign_fiscal_year(days, windows)
 
 
 def movements(silver: Ledgers, windows: DataFrame, *keep: str) -> DataFrame:
-    """What the silver rows add to their fiscal years, per day and the columns to ``keep``."""
+    """What the silver rows add to their fiscal years, per month or day and the columns to ``keep``."""
     return by_fiscal_year(row_movements(silver, *keep), windows, *keep)
 
 
