@@ -9,7 +9,7 @@ from tests.builders import deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
 from walletlens.operators import cleaning, gold
-from walletlens.plans import layers, quality
+from walletlens.plans import incremental, layers, quality
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
 from walletlens.sources.store import Store
@@ -118,3 +118,13 @@ def test_movements_are_summed_per_day_only_in_the_months_that_a_year_end_cuts(sp
     moved = gold.movements({TRANSACTIONAL: daily}, windows)
     years = frames.aggregate(moved, ["fiscal_year"], payments="sum(payments_in)", totals="count(*)")
     assert values(years) == [(2025, 61, 2 + 2), (2026, 306, 31 + 9)]
+
+
+def test_the_new_rows_of_a_large_delivery_are_merged_without_a_shuffle(spark, tmp_path, shuffles):
+    store = Store(spark)
+    for number, rows in ((1, payments()), (2, payments("U") + payments()[:5])):
+        inputs = Inputs(spark, deliver(tmp_path / str(number), transactional_ledger=rows))
+        silver = incremental.merge_silver(store, TRANSACTIONAL, inputs[TRANSACTIONAL.table], number)
+
+    assert values(silver.groupBy("first_delivery").count()) == [(1, ROWS), (2, ROWS)]
+    assert 0 < max(shuffles) < FEW_BYTES

@@ -57,11 +57,13 @@ def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
 
 
 def not_yet_in_silver(raw: DataFrame, stored: DataFrame, delivery: int) -> DataFrame:
-    """The rows of ``to_mergeable_silver`` that are not among the ``stored`` ones, from a single shuffle."""
+    """The rows of ``to_mergeable_silver`` that are not among the ``stored`` ones; few new ones are shuffled."""
     arrived = _with_lineage(raw, delivery)
     contents = [column for column in arrived.columns if column != "first_delivery"]
-    seen = aggregate(stack([arrived, derive(stored, is_stored="true")]), contents, stored_copies="count(is_stored)")
-    return project(seen.where("stored_copies = 0"), *contents, first_delivery=f"{delivery}")
+    single, suspects = _possible_repeats(stack([arrived, derive(stored, is_stored="true")]))
+    seen = aggregate(suspects, contents, stored_copies="count(is_stored)")
+    unseen = stack([single.where("is_stored IS NULL"), seen.where("stored_copies = 0")])
+    return project(unseen, *contents, first_delivery=f"{delivery}")
 
 
 def _with_lineage(raw: DataFrame, delivery: int) -> DataFrame:

@@ -16,7 +16,7 @@ from walletlens.operators import financials, fiscal, gold
 from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
-from walletlens.session import materialize, small_splits, spool, together
+from walletlens.session import COMPACT_FILES, materialize, small_splits, spool, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store, in_subfolders
 
@@ -24,6 +24,9 @@ from walletlens.sources.store import Store, in_subfolders
 _MONTHLY = Period(date(2000, 1, 1), date(2099, 12, 31))
 _BOOKING_MONTH = f"IF({_MONTHLY.contains('date')}, left(string(date), 7), 'other')"
 
+# A delivery is only shuffled into its months if its files would otherwise hold fewer rows than this on average.
+MIN_ROWS_PER_FILE = 2500
+
 
 def _label(delivery: int) -> str:
     return f"delivery-{delivery}"
@@ -34,6 +37,12 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
 
     Each row keeps the number of its ``first_delivery``. The rows received and added are logged.
     """
+    with small_splits(store.spark):
+        _append_new_rows(store, ledger, raw, delivery)
+    return store.read(layers.silver_table(ledger))
+
+
+def _append_new_rows(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) -> None:
     table, months = layers.silver_table(ledger), booking_months(raw)
     if store.has(table):
         fresh = not_yet_in_silver(raw, possible_originals(store, ledger, raw, months), delivery)
@@ -41,17 +50,27 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
         fresh = to_mergeable_silver(raw, delivery)
         # Records the columns, which a write by month does not do for a delivery without rows.
         store.replace(table, fresh.limit(0))
-    by_month = derive(fresh, booking_month=_BOOKING_MONTH).hint("rebalance", "booking_month")
+    by_month = derive(fresh, booking_month=_BOOKING_MONTH)
     received = sum(month.size for month in months)
+    if received <= MIN_ROWS_PER_FILE * sum(month.tasks for month in months):
+        by_month = by_month.hint("rebalance", "booking_month")
     counts = {"delivery": f"{delivery}", "rows_received": f"{received}", "rows_added": "count(*)"}
-    store.append(table, by_month, _label(delivery), counts, by="booking_month")
-    return store.read(table)
+    store.append(table, by_month, _label(delivery), counts, by="booking_month", **COMPACT_FILES)
 
 
 def booking_months(raw: DataFrame) -> list[Row]:
-    """The ``name``, ``size``, ``first_day`` and ``last_day`` of each subfolder into which the raw rows fall."""
-    extent = {"size": "count(*)", "first_day": "min(date)", "last_day": "max(date)"}
-    return aggregate(raw, [f"{_BOOKING_MONTH} AS name"], **extent).collect()
+    """The ``name``, ``size``, ``first_day`` and ``last_day`` of each subfolder into which the raw rows fall.
+
+    ``tasks`` tells how many tasks read any of its rows.
+    """
+    days = aggregate(project(raw, "date", task="spark_partition_id()"), ["date", "task"], size="count(*)")
+    extent = {
+        "size": "sum(size)",
+        "first_day": "min(date)",
+        "last_day": "max(date)",
+        "tasks": "size(collect_set(task))",
+    }
+    return aggregate(days, [f"{_BOOKING_MONTH} AS name"], **extent).collect()
 
 
 def possible_originals(store: Store, ledger: Ledger, raw: DataFrame, months: list[Row]) -> DataFrame:
@@ -106,7 +125,10 @@ def realign_gold(store: Store, windows: DataFrame) -> DataFrame:
 
 def merge_delivery(store: Store, raw: Ledgers, windows: DataFrame, delivery: int) -> None:
     """Merge the three ledgers into silver, and leave gold as a rebuild from that with these windows would."""
-    together(store.spark, *(partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items()))
+    merges = (partial(merge_silver, store, ledger, rows, delivery) for ledger, rows in raw.items())
+    # Set around all merges, so that the first to finish does not take the setting from the others.
+    with small_splits(store.spark):
+        together(store.spark, *merges)
     is_rebuilt = not layers.knows_gold_windows(store)
     realign_gold(store, windows)
     if not is_rebuilt:

@@ -39,6 +39,9 @@ LOCAL_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Write options for Parquet that holds whole ledgers, where the smaller files repay the slower codec.
+COMPACT_FILES = {"compression": "zstd"}
+
 _SHIPPING = Lock()
 
 
@@ -102,10 +105,10 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     return _measured(materialize, rows, measures)
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, **options: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: for wide rows of which each later step reads only a few columns."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from walletlens.domain import LEDGERS, Ledgers
 from walletlens.functions.frames import aggregate, empty_frame, project, stack
 from walletlens.functions.sql import quote
-from walletlens.session import spool, together
+from walletlens.session import COMPACT_FILES, spool, together
 from walletlens.sources import csv_files, json_checks, json_feeds, markdown
 from walletlens.sources.files import Location
 from walletlens.sources.schemas import SCHEMAS, ddl, require_columns
@@ -111,7 +111,7 @@ class Inputs:
         if not literal:
             return empty_frame(self.spark, SCHEMAS[name])
         if file_format == "csv":
-            return spool(csv_files.read_csv(self.spark, literal, SCHEMAS[name]))
+            return spool(csv_files.read_csv(self.spark, literal, SCHEMAS[name]), **COMPACT_FILES)
         require_columns(folder, self.spark.read.load(literal, "parquet", basePath=folder).columns, SCHEMAS[name])
         return self.spark.read.load(literal, "parquet", ddl(SCHEMAS[name]), basePath=folder)
 

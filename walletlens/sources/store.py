@@ -145,13 +145,15 @@ class Store:
         stored = self.spark.read.schema(source.schema).parquet(f"{path}/{_SOURCE_ROWS}")
         return self._scan(table, [self._write(table, derivation(stored), "full", begun=path)])
 
-    def append(self, table: str, rows: DataFrame, label: str, counts: Counts = None, by: str | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, label: str, counts: Counts = None, by: str | None = None, **options: str
+    ) -> None:
         """Add ``rows``. A column ``by`` is not stored, but names subfolders that ``in_subfolders`` can pick."""
-        self._write(table, rows, "added", label, counts, partitionBy=by)
+        self._write(table, rows, "added", label, counts, partitionBy=by, **options)
         # Most appends can tell from the names alone, without probing any folder, that nothing is due.
         is_due = [name["kind"] for name in islice(self._names(table, "*"), MERGE_WIDTH)].count("added") == MERGE_WIDTH
         while is_due and len(newest := self._newest_tier(table)) >= MERGE_WIDTH:
-            self._merge(table, newest, by)
+            self._merge(table, newest, by, **options)
 
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
         """Insert or replace rows by key, writing only these rows. Read the table with ``read_latest``."""
@@ -195,7 +197,7 @@ class Store:
         schema = StructType([*self.read(table).schema, StructField("_label", StringType())])
         return self.spark.read.schema(schema).parquet(*(version.path for version in versions), recursiveFileLookup=True)
 
-    def _merge(self, table: str, versions: Sequence[Version], by: str | None) -> None:
+    def _merge(self, table: str, versions: Sequence[Version], by: str | None, **options: str) -> None:
         path = self._next_path(table, f"merged-from-{versions[-1].first}-tier-{versions[-1].tier + 1}")
         labels = {label for version in versions for label in self._labels(version) if label}
         Location(self.spark, f"{path}/{_MERGED_LABELS}").write_text("\n".join(sorted(labels)))
@@ -203,7 +205,7 @@ class Store:
         subfolders = {by: _subfolder(by)} if by else {}
         own_label = f"coalesce(_label, regexp_extract(_metadata.file_path, {_LABEL_OF_FILE}))"
         rows = project(self._with_labels(table, versions), "* EXCEPT (_label)", _label=own_label, **subfolders)
-        self._write(table, rows.hint("rebalance", *subfolders), "merged", begun=path, partitionBy=by)
+        self._write(table, rows.hint("rebalance", *subfolders), "merged", begun=path, partitionBy=by, **options)
 
     def _next_path(self, table: str, kind: str, label: str | None = None) -> str:
         number = 1 + next((int(name["number"]) for name in self._names(table, "*")), 0)
