@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -128,3 +129,13 @@ def test_the_new_rows_of_a_large_delivery_are_merged_without_a_shuffle(spark, tm
 
     assert values(silver.groupBy("first_delivery").count()) == [(1, ROWS), (2, ROWS)]
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_a_year_end_is_moved_into_a_month_without_shuffling_silver(spark, source, tmp_path, shuffles):
+    output = str(tmp_path / "out")
+    layers.silver_to_gold(spark, deliver(Path(source), transactional_ledger=[payment(date=date(2025, 8, 2))]), output)
+    moved = deliver(tmp_path / "moved", figure_records=[record(fiscal_year_end="1 August 2026")])
+    changed = incremental.apply_calendar_change(spark, [moved, source], output)
+
+    assert values(changed, "collections", "window_change") == [(10.0, "moved")]
+    assert 0 < max(shuffles) < FEW_BYTES
