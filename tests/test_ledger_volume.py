@@ -3,8 +3,10 @@
 import csv
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyarrow import parquet
 
 from tests.builders import deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
@@ -139,3 +141,11 @@ def test_a_year_end_is_moved_into_a_month_without_shuffling_silver(spark, source
 
     assert values(changed, "collections", "window_change") == [(10.0, "moved")]
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_parsed_ledgers_and_silver_are_stored_compactly(spark, tmp_path):
+    inputs = Inputs(spark, csv_ledgers(tmp_path / "csv", [payment()]))
+    silver = layers.publish_silver(Store(spark), layers.build_silver(inputs))
+    for rows in (inputs.ledgers()[TRANSACTIONAL], silver[TRANSACTIONAL]):
+        footers = (parquet.read_metadata(urlparse(file).path) for file in rows.inputFiles())
+        assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}

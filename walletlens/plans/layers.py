@@ -8,7 +8,7 @@ from walletlens.domain import COMPANY_YEAR, LEDGERS, TRANSACTIONAL, Ledger, Ledg
 from walletlens.functions.frames import project
 from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans.financials import named_records
-from walletlens.session import materialize, small_splits, spool, together
+from walletlens.session import COMPACT_FILES, materialize, small_splits, spool, together
 from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -86,7 +86,7 @@ def publish_silver(store: Store, silver: Ledgers, label: str | None = None) -> L
     """Replace the stored silver tables and return them."""
     # Sorted by date, the files let a merge skip the pages of all days that its delivery does not touch.
     tables = {silver_table(ledger): rows.sortWithinPartitions("date") for ledger, rows in silver.items()}
-    writes = (partial(store.replace, table, rows, label) for table, rows in tables.items())
+    writes = (partial(store.replace, table, rows, label, **COMPACT_FILES) for table, rows in tables.items())
     with small_splits(store.spark):
         return dict(zip(silver, together(store.spark, *writes)))
 

@@ -67,7 +67,7 @@ class Inputs:
         """An input for a job that passes over it several times: text formats are parsed only once."""
         if name not in self._columnar:
             _, file_format = self._locate(name)
-            self._columnar[name] = self[name] if file_format == "parquet" else spool(self[name])
+            self._columnar[name] = self[name] if file_format == "parquet" else spool(self[name], **COMPACT_FILES)
         return self._columnar[name]
 
     def with_positions(self, name: str, where: str | None = None) -> DataFrame:

@@ -132,9 +132,11 @@ class Store:
             rows = prefilter(rows, among, ", ".join(among.columns)).join(among, among.columns, "semi")
         return first_per_group(rows, keys, "_version DESC").drop("_version") if len(paths) > 1 else rows
 
-    def replace(self, table: str, rows: DataFrame, label: str | None = None, counts: Counts = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, label: str | None = None, counts: Counts = None, **options: str
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._scan(table, [self._write(table, rows, "full", label, counts)])
+        return self._scan(table, [self._write(table, rows, "full", label, counts, **options)])
 
     def replace_derived(
         self, table: str, source: DataFrame, derivation: Callable[[DataFrame], DataFrame], label: str | None = None
