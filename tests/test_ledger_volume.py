@@ -149,3 +149,13 @@ def test_parsed_ledgers_and_silver_are_stored_compactly(spark, tmp_path):
     for rows in (inputs.ledgers()[TRANSACTIONAL], silver[TRANSACTIONAL]):
         footers = (parquet.read_metadata(urlparse(file).path) for file in rows.inputFiles())
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
+
+
+def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark):
+    days = [None, date(1925, 8, 1), *(date(2025, 8, day) for day in (1, 15, 31))]
+    store, stored = Store(spark), table(spark, "transactional_ledger", [payment(date=day) for day in days])
+    incremental.merge_silver(store, TRANSACTIONAL, stored, 1)
+
+    raw = stored.where("NOT date <=> DATE'2025-08-15'")
+    originals = incremental.possible_originals(store, TRANSACTIONAL, raw, incremental.booking_months(raw))
+    assert values(originals, "date") == [*days[:3], days[4]]

@@ -61,7 +61,7 @@ def _append_new_rows(store: Store, ledger: Ledger, raw: DataFrame, delivery: int
 def booking_months(raw: DataFrame) -> list[Row]:
     """The ``name``, ``size``, ``first_day`` and ``last_day`` of each subfolder into which the raw rows fall.
 
-    ``tasks`` tells how many tasks read any of its rows.
+    ``tasks`` tells how many tasks read any of its rows. ``days`` are those of a month on which any is booked.
     """
     days = aggregate(project(raw, "date", task="spark_partition_id()"), ["date", "task"], size="count(*)")
     extent = {
@@ -69,6 +69,7 @@ def booking_months(raw: DataFrame) -> list[Row]:
         "first_day": "min(date)",
         "last_day": "max(date)",
         "tasks": "size(collect_set(task))",
+        "days": f"collect_set(date) FILTER (WHERE {_MONTHLY.contains('date')})",
     }
     return aggregate(days, [f"{_BOOKING_MONTH} AS name"], **extent).collect()
 
@@ -76,14 +77,18 @@ def booking_months(raw: DataFrame) -> list[Row]:
 def possible_originals(store: Store, ledger: Ledger, raw: DataFrame, months: list[Row]) -> DataFrame:
     """The stored silver rows of which the raw rows, which fall into these months, might be repeats.
 
-    A repeat has the date and the id of its original. So other months are not read, and other ids are not shuffled.
+    A repeat has the date and the id of its original. So other months are not read, and other days and most other
+    ids are not shuffled.
     """
     stored = store.read(layers.silver_table(ledger))
     if not set(LINEAGE) <= set(stored.columns):
         raise ValueError(f"the silver in {store.folder} belongs to a stream; land the delivery's files there instead")
-    days = [Period(month.first_day, month.last_day).contains("date") for month in months if month.first_day]
-    in_months = stored.where(in_subfolders("booking_month", (month.name for month in months)))
-    return prefilter(in_months.where(" OR ".join([*days, "date IS NULL"])), raw, ledger.id_column)
+    days = ", ".join(f"DATE'{day}'" for month in months for day in month.days) or "NULL"
+    on_days = stored.where(f"date IN ({days}) OR NOT {_MONTHLY.contains('date')} OR date IS NULL")
+    # Parquet skips whole row groups by the list of days, but single pages only by spans.
+    spans = [Period(month.first_day, month.last_day).contains("date") for month in months if month.first_day]
+    in_months = on_days.where(in_subfolders("booking_month", (month.name for month in months)))
+    return prefilter(in_months.where(" OR ".join([*spans, "date IS NULL"])), raw, ledger.id_column)
 
 
 def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str | None = None) -> None:

@@ -205,7 +205,7 @@ class Store:
         Location(self.spark, f"{path}/{_MERGED_LABELS}").write_text("\n".join(sorted(labels)))
 
         subfolders = {by: _subfolder(by)} if by else {}
-        own_label = f"coalesce(_label, regexp_extract(_metadata.file_path, {_LABEL_OF_FILE}))"
+        own_label = f"coalesce(_label, regexp_extract({_path_end(4)}, {_LABEL_OF_FILE}))"
         rows = project(self._with_labels(table, versions), "* EXCEPT (_label)", _label=own_label, **subfolders)
         self._write(table, rows.hint("rebalance", *subfolders), "merged", begun=path, partitionBy=by, **options)
 
@@ -250,7 +250,12 @@ def in_subfolders(by: str, names: Iterable[str]) -> str:
 
 
 def _subfolder(by: str) -> str:
-    return f"regexp_extract(_metadata.file_path, '/{by}=([^/]*)/[^/]*$')"
+    return f"regexp_extract({_path_end(2)}, '^{by}=([^/]*)/')"
+
+
+def _path_end(names: int) -> str:
+    """The last names in the path of a row's file, so that a pattern need not search the whole path for every row."""
+    return f"substring_index(_metadata.file_path, '/', -{names})"
 
 
 def _checked(label: str) -> str:
