@@ -13,6 +13,7 @@ from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
 from walletlens.operators import cleaning, gold
 from walletlens.plans import incremental, layers, quality
+from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
 from walletlens.sources.store import Store
@@ -159,3 +160,15 @@ def test_a_delivery_meets_only_the_stored_rows_of_its_own_days(spark):
     raw = stored.where("NOT date <=> DATE'2025-08-15'")
     originals = incremental.possible_originals(store, TRANSACTIONAL, raw, incremental.booking_months(raw))
     assert values(originals, "date") == [*days[:3], days[4]]
+
+
+def test_unreadable_records_get_their_lines_from_the_scan_that_parses_the_file(spark, tmp_path, monkeypatch):
+    scans, read_pieces = [], csv_records.read_pieces
+    monkeypatch.setattr(csv_records, "read_pieces", lambda *where: scans.append(where) or read_pieces(*where))
+    # Made-up rows, of which one amount is mistyped on purpose.
+    rows = [payment(memo="two\nlines"), payment(), payment(amount_zar="R 10"), payment()]
+    readable, unreadable = Inputs(spark, csv_ledgers(tmp_path / "csv", rows)).salvage(TRANSACTIONAL.table)
+
+    assert values(readable, "memo") == [None, None, "two\nlines"]
+    assert values(unreadable, "source_line", "faults") == [(5, "amount_zar")]
+    assert len(scans) == 1

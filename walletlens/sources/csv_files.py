@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from walletlens.functions.frames import empty_frame, project
+from walletlens.functions.frames import project, stack
 from walletlens.functions.sql import quote
 from walletlens.operators.ordering import number_rows
 from walletlens.session import materialize, spool
-from walletlens.sources.csv_records import numbered_records, split_records
+from walletlens.sources.csv_records import numbered_records, sifted_records, split_records
 from walletlens.sources.schemas import Schema, ddl, require_columns
 from walletlens.sources.splits import Paths
 
@@ -105,17 +105,16 @@ def salvage_csv(spark: SparkSession, path: Paths, schema: Schema) -> tuple[DataF
     """The rows that can be read, after their ``source_file``; and the records on which ``read_csv`` would fail.
 
     Each of the latter comes whole, with its position and its ``faults``, and as often as it stands in the files. The
-    readable rows are parsed once and not shuffled. Lines are only counted, in a further scan, if any record failed.
+    readable rows are parsed once and not shuffled. The scan that parses them also counts the lines.
     """
     layout = _Layout.of(spark, path, schema)
     files = (spark, path, layout.first_line, len(layout.columns))
-    rows = spool(layout.attempt(split_records(*files)))
-    failed = project(rows.where("unreadable IS NOT NULL"), record="unreadable")
-    if failed.isEmpty():
-        located = empty_frame(spark, {"file": "string", "line": "bigint", "record": "string"})
-    else:
-        located = numbered_records(*files, among=failed)
-    return rows.where("unreadable IS NULL").drop("unreadable"), layout.diagnose(located)
+    plain, others = sifted_records(*files, _attempted(layout.columns), "reading._unreadable IS NOT NULL")
+    readable = [
+        layout.select(project(plain, "file AS _file", "reading.*"), "_file AS source_file"),
+        spool(layout.attempt(others).where("unreadable IS NULL").drop("unreadable")),
+    ]
+    return stack(readable), layout.diagnose(others)
 
 
 def read_csv_with_positions(spark: SparkSession, path: str, schema: Schema, where: str | None = None) -> DataFrame:

@@ -14,13 +14,14 @@ Whatever is broadcast here has at most one row for each split of a scan, of whic
 """
 
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from walletlens.functions.frames import aggregate, derive, prefilter, project, stack
 from walletlens.functions.sql import quote
-from walletlens.session import materialize, materialize_measured
+from walletlens.session import materialize, materialize_measured, spool
 from walletlens.sources.splits import (
     IN_FILE,
     IN_SPLIT,
@@ -50,7 +51,7 @@ _STRAY_OPENING = quote(rf'\A({_WHOLE_FIELDS})"(?={_QUOTED_TEXT}\z)([^,\r]*+)')
 _OPENING_AS_TEXT = quote('$1"""$2"')
 
 _MUST_FOLLOW = f"NOT is_plain OR (contains(text, '\"') AND text RLIKE {_OPENS})"
-_WITHOUT_LINE_END = "trim(TRAILING '\r' FROM text)"
+_WITHOUT_LINE_END = "IF(endswith(text, '\r'), trim(TRAILING '\r' FROM text), text)"
 
 _WAYS_IN = ("outside", "inside")
 _IS_ONE_PLAIN_LINE = "(size(lines) = 1 AND plain_lines = 1 AND NOT never_closed)"
@@ -59,7 +60,7 @@ _IS_ONE_PLAIN_LINE = "(size(lines) = 1 AND plain_lines = 1 AND NOT never_closed)
 def split_records(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
     """The ``file`` and text of every ``record`` of so many fields under the ``header`` that each file starts with."""
     lines = _lines(spark, path, header, fields)
-    records, findings = _whole_records(path, lines, _MUST_FOLLOW)
+    records, findings, _ = _whole_records(path, lines, _MUST_FOLLOW)
 
     plain, others = lines.where("is_plain").select("file", "text"), records.where(f"NOT {_IS_ONE_PLAIN_LINE}")
     if findings["absorbed_lines"]:
@@ -84,9 +85,34 @@ def numbered_records(
     return _as_records(_texts(_whole_records(path, lines, wanted)[0]))
 
 
-def _whole_records(path: Paths, lines: DataFrame, must_follow: str) -> tuple[DataFrame, dict]:
-    """``_follow`` these lines, and then all lines of the splits around any record that is left with a hole."""
-    records, findings = _follow(path, derive(lines, is_followed=must_follow))
+def sifted_records(
+    spark: SparkSession, path: Paths, header: str, fields: int, reading: Column, is_suspect: str
+) -> tuple[DataFrame, DataFrame]:
+    """The same records in two parts, from a single scan of the files unless a record has a hole.
+
+    ``reading`` is computed from the ``record`` text of every line, and must not fail on any. The first part has the
+    ``file`` and ``reading`` of the lines that are whole records and for which the SQL ``is_suspect`` is false. The
+    second has all other records, as from ``numbered_records``.
+    """
+
+    def store(marked: DataFrame) -> DataFrame:
+        return spool(marked.withColumn("text", F.expr("IF(is_followed, text, NULL)")))
+
+    lines = derive(_lines(spark, path, header, fields), record=_WITHOUT_LINE_END)
+    read = lines.withColumn("reading", F.explode_outer(F.array(reading))).drop("record")
+    records, _, stored = _whole_records(path, read, f"{is_suspect} OR {_MUST_FOLLOW}", store)
+    return stored.where("NOT is_followed").select("file", "reading"), _as_records(_texts(records))
+
+
+def _whole_records(
+    path: Paths, lines: DataFrame, must_follow: str, store: Callable[[DataFrame], DataFrame] = lambda marked: marked
+) -> tuple[DataFrame, dict, DataFrame]:
+    """``_follow`` these lines, and then all lines of the splits around any record that is left with a hole.
+
+    The lines of the last scan come back too, with ``is_followed``, after they went through ``store``.
+    """
+    marked = store(derive(lines, is_followed=must_follow))
+    records, findings = _follow(path, marked)
     doubtful = []
     while findings["with_holes"]:
         holed = aggregate(records.where("has_hole"), ["file AS holed_file", "first_split"], reach="max(last_split_end)")
@@ -94,9 +120,9 @@ def _whole_records(path: Paths, lines: DataFrame, must_follow: str) -> tuple[Dat
         overlaps = F.expr("file = holed_file AND split < reach AND split_end > first_split")
         spots = F.broadcast(stack(doubtful))
         inside, outside = (lines.join(spots, overlaps, how) for how in ("semi", "anti"))
-        marked = stack([derive(inside, is_followed="true"), derive(outside, is_followed=must_follow)])
+        marked = store(stack([derive(inside, is_followed="true"), derive(outside, is_followed=must_follow)]))
         records, findings = _follow(path, marked)
-    return records, findings
+    return records, findings, marked
 
 
 def _lines(spark: SparkSession, path: Paths, header: str, fields: int) -> DataFrame:
