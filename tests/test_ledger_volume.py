@@ -172,3 +172,9 @@ def test_unreadable_records_get_their_lines_from_the_scan_that_parses_the_file(s
     assert values(readable, "memo") == [None, None, "two\nlines"]
     assert values(unreadable, "source_line", "faults") == [(5, "amount_zar")]
     assert len(scans) == 1
+
+
+def test_a_build_from_csv_parses_each_ledger_once(spark, tmp_path):
+    inputs = Inputs(spark, csv_ledgers(tmp_path / "csv", [payment()]))
+    first, second = (layers.build_silver(inputs)[TRANSACTIONAL].inputFiles() for _ in range(2))
+    assert sorted(first) == sorted(second) and {Path(file).suffix for file in first} == {".parquet"}
