@@ -178,3 +178,9 @@ def test_a_build_from_csv_parses_each_ledger_once(spark, tmp_path):
     inputs = Inputs(spark, csv_ledgers(tmp_path / "csv", [payment()]))
     first, second = (layers.build_silver(inputs)[TRANSACTIONAL].inputFiles() for _ in range(2))
     assert sorted(first) == sorted(second) and {Path(file).suffix for file in first} == {".parquet"}
+
+
+def test_csv_ledgers_become_silver_without_a_shuffle_of_their_rows(spark, tmp_path, shuffles):
+    silver = layers.bronze_to_silver(spark, csv_ledgers(tmp_path / "csv", payments()))
+    assert values(silver, "record_id") == sorted(f"T{n}" for n in range(ROWS))
+    assert 0 < max(shuffles) < FEW_BYTES
