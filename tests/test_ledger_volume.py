@@ -12,7 +12,7 @@ from tests.builders import deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
 from walletlens.operators import cleaning, gold
-from walletlens.plans import incremental, layers, quality
+from walletlens.plans import incremental, layers, quality, spend
 from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
@@ -184,3 +184,9 @@ def test_csv_ledgers_become_silver_without_a_shuffle_of_their_rows(spark, tmp_pa
     silver = layers.bronze_to_silver(spark, csv_ledgers(tmp_path / "csv", payments()))
     assert values(silver, "record_id") == sorted(f"T{n}" for n in range(ROWS))
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_spend_is_totalled_without_a_shuffle_of_the_ledger_rows(spark, source, shuffles):
+    assert values(spend.pillar_spend_long(spark, source), "transaction_count") == [ROWS]
+    assert values(spend.fiscal_pillar_spend(spark, source), "transaction_count") == [0, 0, ROWS]
+    assert 0 < max(shuffles) < FEW_BYTES

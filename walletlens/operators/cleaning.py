@@ -76,7 +76,7 @@ def _with_lineage(raw: DataFrame, delivery: int) -> DataFrame:
 
 def clean_ledger(raw: DataFrame) -> DataFrame:
     """Fix the currency case first, so copies that differ only in it collapse too. The memo stays and counts."""
-    return normalize_currency(raw).distinct()
+    return without_repeats(normalize_currency(raw))
 
 
 def filter_window(rows: DataFrame, period: Period) -> DataFrame:

@@ -7,7 +7,7 @@ from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.functions.numbers import money_sum, round_even
 from walletlens.functions.sql import array, case, lookup
 from walletlens.operators.cleaning import clean_ledger, filter_window, stack_ledgers
-from walletlens.operators.fiscal import assign_fiscal_year, clip_windows
+from walletlens.operators.fiscal import assign_fiscal_year, clip_windows, coarsen_dates
 
 SPEND_MEASURES = {"internal_spend_zar": money_sum("amount_zar"), "transaction_count": "count(*)"}
 
@@ -67,7 +67,7 @@ def fiscal_spend_long(ledgers: Ledgers, windows: DataFrame, span: Period = LEDGE
     clipped = clip_windows(windows, span)
     activity = stack_ledgers({ledger: clean_ledger(filter_window(raw, span)) for ledger, raw in ledgers.items()})
     cell = [*COMPANY_YEAR, "pillar"]
-    days = aggregate(activity, ["entity_name", "date", "pillar"], **SPEND_MEASURES)
+    days = aggregate(coarsen_dates(activity, clipped), ["entity_name", "date", "pillar"], **SPEND_MEASURES)
     totals = aggregate(assign_fiscal_year(days, clipped), cell, **_SPEND_SUMS)
     cells = derive(clipped, pillar=f"explode({array(map(str, PILLARS))})")
     filled = cells.join(totals, cell, "left").fillna(0, list(SPEND_MEASURES))

@@ -174,12 +174,12 @@ def silver_to_gold(
 
 def clean_transactions(spark: SparkSession, source: Source) -> DataFrame:
     """The transactional ledger as the spend jobs see it: currency case fixed, then repeats dropped."""
-    return cleaning.clean_ledger(Inputs(spark, source)[TRANSACTIONAL.table])
+    return cleaning.clean_ledger(Inputs(spark, source).columnar(TRANSACTIONAL.table))
 
 
 def cleaning_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Account for what cleaning does to the transactional ledger."""
-    return cleaning.cleaning_audit(Inputs(spark, source)[TRANSACTIONAL.table])
+    return cleaning.cleaning_audit(Inputs(spark, source).columnar(TRANSACTIONAL.table))
 
 
 def fiscal_windows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

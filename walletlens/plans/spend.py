@@ -82,7 +82,7 @@ def fiscal_spend_wide(spark: SparkSession, source: Source) -> DataFrame:
 
 def client_flow_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Each client's payments over all dates: count, gross, inbound, outbound and net flow, first and last day."""
-    return spend.client_flow_summary(Inputs(spark, source)[TRANSACTIONAL.table])
+    return spend.client_flow_summary(Inputs(spark, source).columnar(TRANSACTIONAL.table))
 
 
 def rolling_pillar_spend(
