@@ -190,3 +190,9 @@ def test_spend_is_totalled_without_a_shuffle_of_the_ledger_rows(spark, source, s
     assert values(spend.pillar_spend_long(spark, source), "transaction_count") == [ROWS]
     assert values(spend.fiscal_pillar_spend(spark, source), "transaction_count") == [0, 0, ROWS]
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_gold_for_scoring_comes_from_raw_ledgers_without_a_shuffle_of_their_rows(spark, source):
+    features = layers.build_gold(Inputs(spark, source))
+    assert values(features, "collections") == [10.0 * ROWS]
+    assert 0 < largest_shuffle(features) < FEW_BYTES
