@@ -8,11 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyarrow import parquet
 
-from tests.builders import deliver, frame, payment, record, table, values
+from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
 from walletlens.operators import cleaning, gold
-from walletlens.plans import incremental, layers, quality, spend
+from walletlens.plans import benchmark, incremental, layers, quality, spend
 from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
@@ -196,3 +196,9 @@ def test_gold_for_scoring_comes_from_raw_ledgers_without_a_shuffle_of_their_rows
     features = layers.build_gold(Inputs(spark, source))
     assert values(features, "collections") == [10.0 * ROWS]
     assert 0 < largest_shuffle(features) < FEW_BYTES
+
+
+def test_the_served_wallet_model_is_stored_without_a_shuffle_of_the_ledger_rows(spark, source, shuffles):
+    model = benchmark.wallet_model(spark, deliver(Path(source), current_extracts=[], fx_rates=RATES))
+    assert values(model, "entity_name") == ["Acme"]
+    assert 0 < max(shuffles) < FEW_BYTES
