@@ -202,3 +202,10 @@ def test_the_served_wallet_model_is_stored_without_a_shuffle_of_the_ledger_rows(
     model = benchmark.wallet_model(spark, deliver(Path(source), current_extracts=[], fx_rates=RATES))
     assert values(model, "entity_name") == ["Acme"]
     assert 0 < max(shuffles) < FEW_BYTES
+
+
+def test_only_rows_with_a_reused_id_are_grouped_by_all_their_columns(spark, source):
+    other_client = payment(transaction_id="T7", entity_id="E2")
+    reused = quality.reused_ledger_ids(spark, deliver(Path(source), transactional_ledger=[other_client]))
+    assert values(reused, "record_id", "entity_ids", "reuse_kind") == [("T0", 1, "exact_repeat"), ("T7", 2, "reused")]
+    assert 0 < largest_shuffle(reused) < FEW_BYTES

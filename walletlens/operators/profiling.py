@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from walletlens.domain import CROSS_BORDER, LEDGER_SPAN, TRADE, TRANSACTIONAL, Ledger, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, project, side_by_side, stack, unfold
+from walletlens.functions.frames import aggregate, derive, project, side_by_side, split_off_repeats, stack, unfold
 from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import case, one_of, quote
 from walletlens.functions.text import is_blank, join_present
@@ -110,14 +110,16 @@ def _specific_measures(ledger: Ledger, span: Period) -> dict[str, str]:
     }
 
 
-def _row_versions(raw: DataFrame) -> DataFrame:
-    """Every distinct row once, with its number of ``copies``."""
-    return aggregate(raw, raw.columns, copies="count(*)")
+def _row_versions(raw: DataFrame, ledger: Ledger) -> DataFrame:
+    """Every distinct row once, with its number of ``copies``. Most rows whose id occurs only once are left out."""
+    _, suspects = split_off_repeats(raw, [ledger.id_column])
+    return aggregate(suspects, raw.columns, copies="count(*)")
 
 
 def repeat_counts(raw: DataFrame, ledger: Ledger) -> DataFrame:
     """One row: exact repeats, ids seen more than once, the rows with such ids, and rows beyond one for each id."""
-    ids = aggregate(_row_versions(raw), [ledger.id_column], occurrences="sum(copies)", distinct_rows="count(*)")
+    versions = _row_versions(raw, ledger)
+    ids = aggregate(versions, [ledger.id_column], occurrences="sum(copies)", distinct_rows="count(*)")
     return aggregate(
         ids,
         duplicate_rows="coalesce(sum(occurrences - distinct_rows), 0)",
@@ -129,9 +131,8 @@ def repeat_counts(raw: DataFrame, ledger: Ledger) -> DataFrame:
 
 def reused_ids(raw: DataFrame, ledger: Ledger) -> DataFrame:
     """The ids that occur more than once, telling re-sent rows from different rows that share an id."""
-    uses = aggregate(
-        _row_versions(raw), [ledger.id_column, "entity_id"], occurrences="sum(copies)", distinct_rows="count(*)"
-    )
+    versions = _row_versions(raw, ledger)
+    uses = aggregate(versions, [ledger.id_column, "entity_id"], occurrences="sum(copies)", distinct_rows="count(*)")
     ids = aggregate(
         uses,
         [ledger.id_column],
