@@ -11,7 +11,7 @@ from pyarrow import parquet
 from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
-from walletlens.operators import cleaning, gold
+from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans import benchmark, incremental, layers, quality, spend
 from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
@@ -209,3 +209,34 @@ def test_only_rows_with_a_reused_id_are_grouped_by_all_their_columns(spark, sour
     reused = quality.reused_ledger_ids(spark, deliver(Path(source), transactional_ledger=[other_client]))
     assert values(reused, "record_id", "entity_ids", "reuse_kind") == [("T0", 1, "exact_repeat"), ("T7", 2, "reused")]
     assert 0 < largest_shuffle(reused) < FEW_BYTES
+
+
+def yearly_windows(spark, names):
+    columns = "entity_name string, fiscal_year int, window_start date, window_end date"
+    return frame(spark, columns, [(name, 2026, date(2025, 7, 1), date(2026, 6, 30)) for name in names])
+
+
+def test_the_time_slices_of_the_windows_are_never_broadcast(spark, capsys):
+    rows = table(spark, "transactional_ledger", [payment()])
+    assigned = fiscal.assign_fiscal_year(rows, yearly_windows(spark, ["Acme"]))
+    assigned.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert values(assigned, "fiscal_year") == [2026]
+
+
+def test_gold_is_summed_in_as_many_partitions_as_its_files_need(spark, source, monkeypatch):
+    session, seen, replace = spark.newSession(), [], Store.replace
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    names = ("coalescePartitions.initialPartitionNum", "advisoryPartitionSizeInBytes")
+
+    def settings():
+        return [session.conf.get(f"spark.sql.adaptive.{name}", None) for name in names]
+
+    part = sum(file.stat().st_size for file in Path(source).glob("*_ledger.parquet/*")) // 5
+    monkeypatch.setattr("walletlens.session.SHUFFLE_PART_BYTES", part, raising=False)
+    monkeypatch.setattr(Store, "replace", lambda *arguments: seen.append(settings()) or replace(*arguments))
+    silver = layers.build_silver(Inputs(session, source))
+    features = layers.publish_gold(Store(session), silver, yearly_windows(session, ["Acme"]))
+
+    assert values(features, "collections") == [10.0 * ROWS]
+    assert seen[0] == ["5", f"{part}"] and settings() == [None, None]

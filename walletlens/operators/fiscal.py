@@ -132,7 +132,8 @@ def _within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Each row with the further columns of every period of its name whose bounds hold its date."""
     days = _slice_days(rows.sparkSession)
     touched = f"explode(sequence(unix_date(window_start) div {days}, unix_date(window_end) div {days}))"
-    slices = derive(periods.where("window_start <= window_end"), slice_no=touched)
+    # Spark sizes the slices as if each period had only one, and would broadcast many times what it means to.
+    slices = derive(periods.where("window_start <= window_end"), slice_no=touched).hint("merge")
     candidates = derive(rows, slice_no=f"unix_date(date) div {days}").join(slices, ["entity_name", "slice_no"])
     return candidates.where("date >= window_start AND date <= window_end").drop("slice_no", *_BOUNDS)
 

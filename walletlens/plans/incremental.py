@@ -16,7 +16,7 @@ from walletlens.operators import financials, fiscal, gold
 from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
-from walletlens.session import COMPACT_FILES, materialize, small_splits, spool, together
+from walletlens.session import COMPACT_FILES, materialize, small_splits, small_tasks, spool, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store, in_subfolders
 
@@ -97,7 +97,7 @@ def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str |
     Each delivery's sums are kept per country, from which distinct countries are counted exactly without reading old
     silver again.
     """
-    with small_splits(store.spark):
+    with small_tasks(store.spark, *silver.values()):
         touched = materialize(gold.contributions(silver, windows))
     store.upsert(layers.GOLD_CONTRIBUTIONS, touched, gold.CONTRIBUTION_KEY, label)
 

@@ -8,7 +8,7 @@ from walletlens.domain import COMPANY_YEAR, LEDGERS, TRANSACTIONAL, Ledger, Ledg
 from walletlens.functions.frames import project
 from walletlens.operators import cleaning, fiscal, gold
 from walletlens.plans.financials import named_records
-from walletlens.session import COMPACT_FILES, materialize, small_splits, spool, together
+from walletlens.session import COMPACT_FILES, materialize, small_tasks, spool, together
 from walletlens.sources.files import Location
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
@@ -87,7 +87,7 @@ def publish_silver(store: Store, silver: Ledgers, label: str | None = None) -> L
     # Sorted by date, the files let a merge skip the pages of all days that its delivery does not touch.
     tables = {silver_table(ledger): rows.sortWithinPartitions("date") for ledger, rows in silver.items()}
     writes = (partial(store.replace, table, rows, label, **COMPACT_FILES) for table, rows in tables.items())
-    with small_splits(store.spark):
+    with small_tasks(store.spark, *silver.values()):
         return dict(zip(silver, together(store.spark, *writes)))
 
 
@@ -109,7 +109,7 @@ def publish_gold(store: Store, silver: Ledgers, fiscal_years: DataFrame, label:
 
 def publish_contributions(store: Store, contributions: DataFrame, label: str | None) -> DataFrame:
     """Replace the stored contributions and the gold tables that they add up to; returns the gold rows."""
-    with small_splits(store.spark):
+    with small_tasks(store.spark, contributions):
         tables = gold_tables(store.replace(GOLD_CONTRIBUTIONS, contributions, label))
     together(store.spark, *(partial(store.replace, gold_table(ledger), rows, label) for ledger, rows in tables.items()))
     return gold.stack_gold(tables)

@@ -14,6 +14,7 @@ from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from walletlens.functions.frames import named
+from walletlens.sources.files import scanned_bytes
 
 # No result depends on these settings; they only make the jobs faster or tidier.
 RECOMMENDED_SETTINGS = {
@@ -42,6 +43,9 @@ LOCAL_SETTINGS = {
 # Write options for Parquet that holds whole ledgers, where the smaller files repay the slower codec.
 COMPACT_FILES = {"compression": "zstd"}
 
+# About the most shuffled bytes that a task of ``small_tasks`` reads. Grouped in memory, they take 25 times as much.
+SHUFFLE_PART_BYTES = 4 << 20
+
 _SHIPPING = Lock()
 
 
@@ -75,6 +79,21 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, *frames: DataFrame) -> Iterator[None]:
+    """``small_splits``, and small parts after each shuffle too, for a block that computes these frames.
+
+    Spark would merge shuffle partitions up to 64 MB and never make more than the session's fixed number, so a task's
+    memory would grow with the ledgers. Here the number of partitions does, with the size of the frames' files.
+    """
+    needed = sum(map(scanned_bytes, frames)) // SHUFFLE_PART_BYTES
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{SHUFFLE_PART_BYTES}"}
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] = f"{needed}"
+    with small_splits(spark), default_settings(spark, settings):
+        yield
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's own folder under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,9 +1,12 @@
 """File metadata through Hadoop, so that a path may be local, on HDFS or in an object store alike."""
 
+import posixpath
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -35,6 +38,10 @@ class Location:
         with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark reports the paths of files."""
         return self._files.makeQualified(self._path).toString()
@@ -49,3 +56,12 @@ class Location:
                 schema = reader.readFooter(self._settings, entry).getFileMetaData().getSchema()
                 return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
         return []
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """About the size of the files that ``rows`` come from: a folder with several of them is measured whole."""
+    folders = defaultdict(list)
+    for file in map(unquote, rows.inputFiles()):
+        folders[posixpath.dirname(file)].append(file)
+    paths = (files[0] if len(files) == 1 else folder for folder, files in folders.items())
+    return sum(Location(rows.sparkSession, path).size() for path in paths)
