@@ -240,3 +240,11 @@ def test_gold_is_summed_in_as_many_partitions_as_its_files_need(spark, source, m
 
     assert values(features, "collections") == [10.0 * ROWS]
     assert seen[0] == ["5", f"{part}"] and settings() == [None, None]
+
+
+def test_monthly_totals_meet_each_window_in_a_single_copy(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "40"})
+    windows = yearly_windows(spark, ["Acme", *(f"C{n}" for n in range(ROWS))])
+    features = gold.build_gold({TRANSACTIONAL: table(spark, "transactional_ledger", [payment()])}, windows)
+    assert values(features, "entity_name", "fiscal_year", "collections") == [("Acme", 2026, 10.0)]
+    assert 0 < largest_shuffle(features) < 100 * ROWS

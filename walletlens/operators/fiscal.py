@@ -17,6 +17,7 @@ WRITTEN_DAY = (
 )
 
 _BOUNDS = ("window_start", "window_end")
+_HOLDS = "date >= window_start AND date <= window_end"
 
 
 def parse_written_day(text: str) -> str:
@@ -119,13 +120,17 @@ def coarsen_dates(rows: DataFrame, windows: DataFrame) -> DataFrame:
     return marked.withColumn("date", F.expr("IF(_slot IS NULL, trunc(date, 'MM'), date)")).select(*rows.columns)
 
 
-def assign_fiscal_year(rows: DataFrame, windows: DataFrame) -> DataFrame:
+def assign_fiscal_year(rows: DataFrame, windows: DataFrame, sliced: bool = True) -> DataFrame:
     """Append ``fiscal_year``: a row comes out once for each window of its name that holds it.
 
     The join is on name and a slice of time. The slice acts as a salt that spreads a very large client over many tasks,
     and a row meets only the windows that touch its slice. Callers pass daily totals, as one day cannot be spread.
+
+    Totals after ``coarsen_dates`` are few even for the largest client, and need not be ``sliced``. No window is then
+    copied, and a later sum per client and year needs no shuffle after that of the join.
     """
-    return _within_periods(rows, windows.select(*COMPANY_YEAR, *_BOUNDS))
+    periods = windows.select(*COMPANY_YEAR, *_BOUNDS)
+    return _within_periods(rows, periods) if sliced else rows.join(periods, "entity_name").where(_HOLDS).drop(*_BOUNDS)
 
 
 def _within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
@@ -135,7 +140,7 @@ def _within_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     # Spark sizes the slices as if each period had only one, and would broadcast many times what it means to.
     slices = derive(periods.where("window_start <= window_end"), slice_no=touched).hint("merge")
     candidates = derive(rows, slice_no=f"unix_date(date) div {days}").join(slices, ["entity_name", "slice_no"])
-    return candidates.where("date >= window_start AND date <= window_end").drop("slice_no", *_BOUNDS)
+    return candidates.where(_HOLDS).drop("slice_no", *_BOUNDS)
 
 
 def _slice_days(spark: SparkSession) -> int:

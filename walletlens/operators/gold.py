@@ -5,13 +5,18 @@ measures of the other pillars are null. ``ledger_gold`` cuts out the table of on
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from walletlens.domain import COMPANY_YEAR, CROSS_BORDER, TRADE, TRANSACTIONAL, Ledger, Ledgers
 from walletlens.functions.frames import aggregate, derive, project, stack
 from walletlens.functions.numbers import money_sum
-from walletlens.operators.fiscal import assign_fiscal_year, coarsen_dates, near_periods
+from walletlens.operators import fiscal
+from walletlens.operators.fiscal import coarsen_dates, near_periods
+
+# Gold meets its windows only as totals per month or day.
+assign_fiscal_year = partial(fiscal.assign_fiscal_year, sliced=False)
 
 GOLD_KEY = ("pillar", *COMPANY_YEAR)
 CONTRIBUTION_KEY = (*GOLD_KEY, "country", "first_delivery")

@@ -68,7 +68,7 @@ def fiscal_spend_long(ledgers: Ledgers, windows: DataFrame, span: Period = LEDGE
     activity = stack_ledgers({ledger: clean_ledger(filter_window(raw, span)) for ledger, raw in ledgers.items()})
     cell = [*COMPANY_YEAR, "pillar"]
     days = aggregate(coarsen_dates(activity, clipped), ["entity_name", "date", "pillar"], **SPEND_MEASURES)
-    totals = aggregate(assign_fiscal_year(days, clipped), cell, **_SPEND_SUMS)
+    totals = aggregate(assign_fiscal_year(days, clipped, sliced=False), cell, **_SPEND_SUMS)
     cells = derive(clipped, pillar=f"explode({array(map(str, PILLARS))})")
     filled = cells.join(totals, cell, "left").fillna(0, list(SPEND_MEASURES))
     return project(filled, *cell, *SPEND_MEASURES, *_WINDOW_COLUMNS)
