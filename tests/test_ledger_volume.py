@@ -1,6 +1,8 @@
 """What keeps large ledgers cheap: their rows stay out of shuffles and hash tables, and are parsed only once."""
 
 import csv
+import gzip
+import random
 from datetime import date, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -248,3 +250,20 @@ def test_monthly_totals_meet_each_window_in_a_single_copy(spark, configure):
     features = gold.build_gold({TRANSACTIONAL: table(spark, "transactional_ledger", [payment()])}, windows)
     assert values(features, "entity_name", "fiscal_year", "collections") == [("Acme", 2026, 10.0)]
     assert 0 < largest_shuffle(features) < 100 * ROWS
+
+
+def test_a_compressed_ledger_is_parsed_into_row_groups_that_tasks_can_share(spark, tmp_path):
+    # Made-up references that hardly compress.
+    noise = random.Random(0)
+    rows = [payment(transaction_id=f"T{n}", reference=noise.randbytes(WIDTH).hex()) for n in range(20_000)]
+    folder = tmp_path / f"{TRANSACTIONAL.table}.csv"
+    folder.mkdir()
+    with gzip.open(folder / "all.csv.gz", "wt", compresslevel=1, newline="") as file:
+        writer = csv.DictWriter(file, list(SCHEMAS[TRANSACTIONAL.table]))
+        writer.writeheader()
+        writer.writerows(rows)
+
+    parsed = Inputs(spark, tmp_path).columnar(TRANSACTIONAL.table)
+    footers = [parquet.read_metadata(urlparse(file).path) for file in parsed.inputFiles()]
+    sizes = [footer.row_group(n).num_rows for footer in footers for n in range(footer.num_row_groups)]
+    assert sum(sizes) == len(rows) and max(sizes) < len(rows) // 2

@@ -23,6 +23,9 @@ _DOCUMENT_READERS = {"analyst_notes": markdown.read_notes}
 # Hand-kept records and calendar lines need not be numbered: their order in the file then tells which came later.
 _NUMBERED_BY = {"fiscal_fallback": "line_no", "figure_records": "record_no"}
 
+# A task reads whole row groups. Left at their usual size, one would hold all that a task parsed from compressed files.
+_PARSED_COPY = {**COMPACT_FILES, "parquet.block.size": f"{8 << 20}"}
+
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _GLOB_CHARACTER = re.compile(r"[\[\]{}*?\\]")
 
@@ -67,7 +70,7 @@ class Inputs:
         """An input for a job that passes over it several times: text formats are parsed only once."""
         if name not in self._columnar:
             _, file_format = self._locate(name)
-            self._columnar[name] = self[name] if file_format == "parquet" else spool(self[name], **COMPACT_FILES)
+            self._columnar[name] = self[name] if file_format == "parquet" else spool(self[name], **_PARSED_COPY)
         return self._columnar[name]
 
     def with_positions(self, name: str, where: str | None = None) -> DataFrame:
@@ -111,7 +114,7 @@ class Inputs:
         if not literal:
             return empty_frame(self.spark, SCHEMAS[name])
         if file_format == "csv":
-            return spool(csv_files.read_csv(self.spark, literal, SCHEMAS[name]), **COMPACT_FILES)
+            return spool(csv_files.read_csv(self.spark, literal, SCHEMAS[name]), **_PARSED_COPY)
         require_columns(folder, self.spark.read.load(literal, "parquet", basePath=folder).columns, SCHEMAS[name])
         return self.spark.read.load(literal, "parquet", ddl(SCHEMAS[name]), basePath=folder)
 
