@@ -14,7 +14,7 @@ from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
 from walletlens.operators import cleaning, fiscal, gold
-from walletlens.plans import benchmark, incremental, layers, quality, spend
+from walletlens.plans import benchmark, incremental, layers, quality, refresh, spend
 from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
 from walletlens.sources.schemas import SCHEMAS
@@ -267,3 +267,16 @@ def test_a_compressed_ledger_is_parsed_into_row_groups_that_tasks_can_share(spar
     footers = [parquet.read_metadata(urlparse(file).path) for file in parsed.inputFiles()]
     sizes = [footer.row_group(n).num_rows for footer in footers for n in range(footer.num_row_groups)]
     assert sum(sizes) == len(rows) and max(sizes) < len(rows) // 2
+
+
+def test_a_full_build_works_out_the_calendar_once_for_all_steps_of_gold(spark, source, monkeypatch):
+    def stop(store, silver, windows, label):
+        raise InterruptedError(windows)
+
+    monkeypatch.setattr(layers, "publish_gold", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        refresh.raw_to_portfolio(spark, deliver(Path(source), fx_rates=RATES))
+
+    (windows,) = stopped.value.args
+    assert values(windows, "entity_name", "window_end") == [("Acme", date(2026, 6, 30))]
+    assert not any(source in file for file in windows.inputFiles())

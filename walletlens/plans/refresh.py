@@ -13,7 +13,7 @@ from walletlens.plans.benchmark import ANOMALIES, RANKING, RANKING_EXPORT, WALLE
 from walletlens.plans.models import MODELS, publish_tuned_models, stored_predictions
 from walletlens.plans.reports import publish_yearly_excerpts
 from walletlens.plans.spend import SPEND
-from walletlens.session import together
+from walletlens.session import spool, together
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store
 
@@ -48,7 +48,7 @@ def raw_to_portfolio(spark: SparkSession, source: Source, output: str | None = N
             layers.publish_silver(store, layers.build_silver(inputs), run)
         origin = f"{layers.silver_build(store)}-{run}"
         if not finished(*map(layers.gold_table, LEDGERS), label=origin):
-            layers.publish_gold(store, layers.load_silver(store), layers.windows(inputs), origin)
+            layers.publish_gold(store, layers.load_silver(store), spool(layers.windows(inputs)), origin)
 
     together(spark, build_panel, build_layers)
     if not finished(MODELS):
@@ -67,8 +67,8 @@ def refresh_predictions(spark: SparkSession, source: Source, models: str, output
     """
     inputs, store = Inputs(spark, source), Store(spark, output)
     inputs.require(*_LEDGER_INPUTS)
-    windows, (share_models, training) = layers.windows(inputs), Store(spark, models).read_with_source(MODELS)
-    silver = layers.publish_silver(store, layers.build_silver(inputs))
+    calendar, (share_models, training) = layers.windows(inputs), Store(spark, models).read_with_source(MODELS)
+    silver, windows = layers.publish_silver(store, layers.build_silver(inputs)), spool(calendar)
 
     uncalendared = fiscal.clients_without_calendar(silver, windows)
     features, _ = together(
