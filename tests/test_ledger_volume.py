@@ -13,7 +13,7 @@ from pyarrow import parquet
 from tests.builders import RATES, deliver, frame, payment, record, table, values
 from walletlens.domain import LEDGERS, TRANSACTIONAL
 from walletlens.functions import frames
-from walletlens.operators import cleaning, fiscal, gold
+from walletlens.operators import anomalies, answers, cleaning, fiscal, gold, wallet
 from walletlens.plans import benchmark, incremental, layers, quality, refresh, spend
 from walletlens.sources import csv_records
 from walletlens.sources.inputs import Inputs
@@ -280,3 +280,22 @@ def test_a_full_build_works_out_the_calendar_once_for_all_steps_of_gold(spark, s
     (windows,) = stopped.value.args
     assert values(windows, "entity_name", "window_end") == [("Acme", date(2026, 6, 30))]
     assert not any(source in file for file in windows.inputFiles())
+
+
+def test_only_the_answers_that_are_asked_for_are_copied_to_meet_the_questions(spark, monkeypatch):
+    lookups = []
+
+    def salted_join(rows, lookup, *arguments, **options):
+        lookups.append(lookup)
+        return frames.salted_join(rows, lookup, *arguments, **options)
+
+    monkeypatch.setattr(answers, "salted_join", salted_join)
+    asked = frame(spark, "question_id long, intent string, entity_name string, top_n int", [(1, "explain", "Acme")])
+    figures = ("internal_zar", "predicted_share_pct", "predicted_total_wallet_zar_m", "predicted_gap_zar_m")
+    columns = f"entity_name string, target string, fiscal_year int, pillar int, {' double, '.join(figures)} double"
+    predictions = frame(spark, columns, [("Acme", "collections", 2026, 1, 1e6, 25.0, 4.0, 3.0)])
+    unknown = (frames.empty_frame(spark, schema) for schema in (wallet.BENCHMARK_SCHEMA, anomalies.FINDING_SCHEMA))
+    replies = answers.answer_questions(asked, predictions.select("entity_name"), predictions, *unknown)
+
+    assert values(replies, "question_id", "finding", "amount_zar_m") == [(1, "collections", 3.0)]
+    assert values(lookups[-1], "intent", "subject") == [("explain", "Acme")]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import PILLAR_TITLES
-from walletlens.functions.frames import aggregate, derive, project, salted_join, stack, unfold
+from walletlens.functions.frames import aggregate, derive, prefilter, project, salted_join, stack, unfold
 from walletlens.functions.sql import case, lookup, quote
 from walletlens.functions.text import format_large_rand, format_rand, format_share, sentence
 from walletlens.operators import portfolio
@@ -78,8 +78,10 @@ def answer_questions(
     asking = derive(labelled, subject="if(intent = 'top', string(top_n), entity_name)")
     asked_about = clients.join(labelled.select("entity_name").distinct(), "entity_name", "semi")
     answers = stack([_top_answers(labelled, predictions), _client_answers(asked_about, predictions, model, anomalies)])
+    # Salting copies every answer, so those that no question asks for are dropped first.
+    wanted = prefilter(answers, asking, ", ".join(keys))
     # Most questions share a few keys: those without a subject go round the join, and the others are salted.
-    answered = salted_join(asking.where("subject IS NOT NULL"), answers, keys, spread_by="question_id", how="left")
+    answered = salted_join(asking.where("subject IS NOT NULL"), wanted, keys, spread_by="question_id", how="left")
     without_findings = {
         "intent = 'help'": quote(GUIDE),
         "intent = 'unmatched'": quote(ESCALATED),
