@@ -53,6 +53,20 @@ def largest_shuffle(rows):
     return largest(execution.executedPlan())
 
 
+def scanned_rows(rows, folder):
+    """The rows that each scan of files below the folder gives while the rows are computed."""
+
+    def scanned(node):
+        if node.nodeName().startswith("Scan parquet") and str(folder) in node.relation().inputFiles()[0]:
+            return [node.metrics().apply("numOutputRows").value()]
+        children = node.children()
+        return [count for n in range(children.size()) for count in scanned(children.apply(n))]
+
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    return scanned(execution.executedPlan())
+
+
 @pytest.fixture(autouse=True)
 def fixed_plans(configure):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
@@ -136,6 +150,51 @@ def test_the_new_rows_of_a_large_delivery_are_merged_without_a_shuffle(spark, tm
     assert 0 < max(shuffles) < FEW_BYTES
 
 
+@pytest.fixture
+def rows_to_merge(spark, tmp_path, monkeypatch):
+    """A function that stores the first rows under ``out`` and returns what merging those under ``second`` would add."""
+
+    def merge(first, second):
+        store, added = Store(spark, tmp_path / "out"), []
+        incremental.merge_silver(store, TRANSACTIONAL, table(spark, "transactional_ledger", first), 1)
+        monkeypatch.setattr(store, "append", lambda _, rows, *__, **___: added.append(rows))
+        raw = Inputs(spark, deliver(tmp_path / "second", transactional_ledger=second))[TRANSACTIONAL.table]
+        incremental.merge_silver(store, TRANSACTIONAL, raw, 2)
+        return added[0]
+
+    return merge
+
+
+def test_stored_rows_are_read_whole_only_in_the_months_that_hold_a_delivered_key(rows_to_merge, tmp_path):
+    stored = [payment(date=date(2025, month, 1)) for month in range(1, 7)]
+    added = rows_to_merge(stored, [stored[0], *({**row, "amount_zar": 20.0} for row in stored)])
+    assert values(added, "amount_zar") == [20.0] * 6
+    assert scanned_rows(added, tmp_path / "out") == [1]
+
+
+def test_a_delivery_of_nothing_but_repeated_keys_is_read_whole_only_once(rows_to_merge, tmp_path):
+    added = rows_to_merge([payment()], [payment(), payment(channel="RTC")])
+    assert values(added, "channel") == ["RTC"]
+    assert scanned_rows(added, tmp_path / "second") == [2]
+
+
+@pytest.mark.parametrize(("slots", "adaptive"), [(1, "false"), (frames.PREFILTER_SLOTS, "true")])
+def test_a_merge_adds_exactly_the_distinct_rows_that_are_not_stored(spark, configure, monkeypatch, slots, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    monkeypatch.setattr(frames, "PREFILTER_SLOTS", slots)
+    odd = [{}, payment(transaction_id=None), payment(date=date(1925, 8, 1)), payment(date=None, amount_zar=0.0)]
+    first = [*odd, payment(amount_zar=float("nan")), *(payment(transaction_id=f"T{n}") for n in range(50))]
+    second = [*first, payment(date=None, amount_zar=-0.0), payment(amount_zar=-0.0), payment(memo="")]
+    second += [payment(date=date(2025, 9, 1))] * 2 + [payment(transaction_id=f"U{n}") for n in range(50)]
+    store = Store(spark)
+    for number, rows in enumerate((first, [], second, odd), start=1):
+        silver = incremental.merge_silver(store, TRANSACTIONAL, table(spark, "transactional_ledger", rows), number)
+
+    rebuilt = cleaning.silver_columns(table(spark, "transactional_ledger", second).distinct())
+    assert sorted(map(repr, silver.drop(*cleaning.LINEAGE).collect())) == sorted(map(repr, rebuilt.collect()))
+    assert values(silver.groupBy("first_delivery").count()) == [(1, 55), (3, 53)]
+
+
 def test_a_year_end_is_moved_into_a_month_without_shuffling_silver(spark, source, tmp_path, shuffles):
     output = str(tmp_path / "out")
     layers.silver_to_gold(spark, deliver(Path(source), transactional_ledger=[payment(date=date(2025, 8, 2))]), output)

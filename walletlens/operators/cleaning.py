@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from walletlens.domain import HOME_CURRENCY, LEDGERS, Ledgers, Period
-from walletlens.functions.frames import aggregate, derive, project, side_by_side, split_off_repeats, stack
+from walletlens.functions.frames import aggregate, derive, prefilter, project, side_by_side, split_off_repeats, stack
 from walletlens.functions.numbers import percent, round_even
 from walletlens.functions.sql import quote, struct
 
@@ -56,16 +56,42 @@ def to_mergeable_silver(raw: DataFrame, delivery: int) -> DataFrame:
     return _with_lineage(without_repeats(raw), delivery)
 
 
-def not_yet_in_silver(raw: DataFrame, stored: DataFrame, delivery: int) -> DataFrame:
-    """The rows of ``to_mergeable_silver`` that are not among the ``stored`` ones; few new ones are shuffled."""
+def repeated_keys(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``date`` and ``key_hash`` that a raw row shares with another raw or stored row, from three of their columns.
+
+    ``raw_copies`` and ``stored_copies`` tell how many rows of each kind have them.
+    """
+    copies = {"raw_copies": "count_if(is_stored IS NULL)", "stored_copies": "count(is_stored)"}
+    keys = aggregate(_with_stored(raw, stored), ["date", "key_hash"], **copies)
+    return keys.where("raw_copies > 0 AND raw_copies + stored_copies > 1")
+
+
+def not_yet_in_silver(
+    raw: DataFrame, stored: DataFrame, repeated: DataFrame, delivery: int, all_repeated: bool = False
+) -> DataFrame:
+    """The rows of ``to_mergeable_silver`` that are not among the ``stored`` ones; few new ones are shuffled.
+
+    ``repeated`` are the ``repeated_keys`` of the raw rows. If they cover every raw row, ``all_repeated`` saves the scan
+    for the others.
+    """
     arrived = _with_lineage(raw, delivery)
     contents = [column for column in arrived.columns if column != "first_delivery"]
-    single, suspects = _possible_repeats(stack([arrived, derive(stored, is_stored="true")]))
-    seen = aggregate(suspects, contents, stored_copies="count(is_stored)")
-    unseen = stack([single.where("is_stored IS NULL"), seen.where("stored_copies = 0")])
+    rows = _with_stored(arrived, stored)
+    seen = aggregate(prefilter(rows, repeated, "key_hash"), contents, stored_copies="count(is_stored)")
+    unseen = seen.where("stored_copies = 0")
+    if not all_repeated:
+        single = prefilter(rows.where("is_stored IS NULL"), repeated, "key_hash", "anti")
+        plain_zeros = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+        unseen = stack([single.withColumns(plain_zeros), unseen])
     return project(unseen, *contents, first_delivery=f"{delivery}")
 
 
+def _with_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of both, told apart by ``is_stored``, with a ``key_hash`` in which a repeat equals its original."""
+    keys = [name for name in arrived.columns if name in _TELLING_COLUMNS]
+    return derive(stack([arrived, derive(stored, is_stored="true")]), key_hash=f"xxhash64({', '.join(keys)})")
+
+
 def _with_lineage(raw: DataFrame, delivery: int) -> DataFrame:
     dropped = {"memo": "memo"}
     if "currency" in raw.columns:

@@ -13,10 +13,18 @@ from walletlens.domain import COMPANY_YEAR, LEDGERS, Ledger, Ledgers, Period
 from walletlens.functions.frames import aggregate, derive, prefilter, project
 from walletlens.functions.sql import case
 from walletlens.operators import financials, fiscal, gold
-from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, to_mergeable_silver
+from walletlens.operators.cleaning import LINEAGE, not_yet_in_silver, repeated_keys, to_mergeable_silver
 from walletlens.plans import layers
 from walletlens.plans.financials import MODELLING_PANEL, PANEL, load_panel
-from walletlens.session import COMPACT_FILES, materialize, small_splits, small_tasks, spool, together
+from walletlens.session import (
+    COMPACT_FILES,
+    materialize,
+    materialize_measured,
+    small_splits,
+    small_tasks,
+    spool,
+    together,
+)
 from walletlens.sources.inputs import Inputs, Source
 from walletlens.sources.store import Store, in_subfolders
 
@@ -45,7 +53,7 @@ def merge_silver(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) ->
 def _append_new_rows(store: Store, ledger: Ledger, raw: DataFrame, delivery: int) -> None:
     table, months = layers.silver_table(ledger), booking_months(raw)
     if store.has(table):
-        fresh = not_yet_in_silver(raw, possible_originals(store, ledger, raw, months), delivery)
+        fresh = _new_rows(store, ledger, raw, months, delivery)
     else:
         fresh = to_mergeable_silver(raw, delivery)
         # Records the columns, which a write by month does not do for a delivery without rows.
@@ -58,6 +66,20 @@ def _append_new_rows(store: Store, ledger: Ledger, raw: DataFrame, delivery: int
     store.append(table, by_month, _label(delivery), counts, by="booking_month", **COMPACT_FILES)
 
 
+def _new_rows(store: Store, ledger: Ledger, raw: DataFrame, months: list[Row], delivery: int) -> DataFrame:
+    """Keys are compared first, so that whole stored rows are read only in the months where a raw row's key is found."""
+    originals = possible_originals(store, ledger, raw, months)
+    repeated, found = materialize_measured(
+        repeated_keys(raw, originals),
+        raw_rows="sum(raw_copies)",
+        stored_months=f"collect_set(IF(stored_copies > 0, {_BOOKING_MONTH}, NULL))",
+    )
+    overlap = [month for month in months if month.name in found["stored_months"]]
+    stored = _stored_in(store, ledger, overlap) if overlap else originals.limit(0)
+    all_repeated = found["raw_rows"] == sum(month.size for month in months)
+    return not_yet_in_silver(raw, stored, repeated, delivery, all_repeated)
+
+
 def booking_months(raw: DataFrame) -> list[Row]:
     """The ``name``, ``size``, ``first_day`` and ``last_day`` of each subfolder into which the raw rows fall.
 
@@ -80,6 +102,11 @@ def possible_originals(store: Store, ledger: Ledger, raw: DataFrame, months: lis
     A repeat has the date and the id of its original. So other months are not read, and other days and most other
     ids are not shuffled.
     """
+    return prefilter(_stored_in(store, ledger, months), raw, ledger.id_column)
+
+
+def _stored_in(store: Store, ledger: Ledger, months: list[Row]) -> DataFrame:
+    """The stored silver rows that are booked on the days of these ``booking_months``."""
     stored = store.read(layers.silver_table(ledger))
     if not set(LINEAGE) <= set(stored.columns):
         raise ValueError(f"the silver in {store.folder} belongs to a stream; land the delivery's files there instead")
@@ -88,7 +115,7 @@ def possible_originals(store: Store, ledger: Ledger, raw: DataFrame, months: lis
     # Parquet skips whole row groups by the list of days, but single pages only by spans.
     spans = [Period(month.first_day, month.last_day).contains("date") for month in months if month.first_day]
     in_months = on_days.where(in_subfolders("booking_month", (month.name for month in months)))
-    return prefilter(in_months.where(" OR ".join([*spans, "date IS NULL"])), raw, ledger.id_column)
+    return in_months.where(" OR ".join([*spans, "date IS NULL"]))
 
 
 def upsert_gold(store: Store, silver: Ledgers, windows: DataFrame, label: str | None = None) -> None:
