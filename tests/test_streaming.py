@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.builders import deliver, frame, instrument, payment, record, table, transfer, values
 from walletlens.operators.cleaning import to_silver
@@ -188,6 +189,17 @@ def test_quality_counts_repeats_across_batches(replay):
     assert values(quality.drop("ledger")) == [(None, 2, 1, 2), (date(2025, 8, 1), 3, 1, 1)]
 
 
+def test_quality_reads_each_arriving_row_once(spark, tmp_path, monkeypatch):
+    started, start = [], DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", lambda writer: started.append(start(writer)) or started[-1])
+    rows = [payment(), payment(), payment(transaction_id=None), {}, {}]
+    source = deliver(tmp_path / "in", transactional_ledger=rows, trade_ledger=[], cross_border_ledger=[])
+    quality = ledgers.stream_ledger_quality(spark, source, str(tmp_path / "out"))
+
+    assert values(quality.drop("ledger")) == [(None, 2, 1, 2), (date(2025, 8, 1), 3, 1, 0)]
+    assert sum(batch.numInputRows for batch in started[0].recentProgress) == len(rows)
+
+
 def test_a_late_row_does_not_bring_back_an_older_prediction(spark, replay):
     columns = "target string, x1 double, x2 double, x3 double, label double"
     trained = Store(spark)

@@ -112,6 +112,9 @@ def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace
     streams = _raw_streams(Inputs(spark, source), pace)
     checked = stack_ledgers({ledger: check_rows(with_fingerprint(raw), ledger) for ledger, raw in streams.items()})
     rows = project(checked, "ledger", "fingerprint", booking_month="trunc(date, 'MM')", fails="reasons IS NOT NULL")
+    # Finding repeats needs this shuffle anyway. Both counts read from it, so a batch is scanned only once.
+    # Spark shares it only while both need the same columns, which count_if on ``fails`` would undo.
+    rows = rows.repartition("ledger", "fingerprint")
     # Every row is counted as it arrives, and once more if it is the first of its kind; the difference is the repeats.
     events = stack([derive(rows, is_arrival="true"), derive(_first_sightings(rows), is_arrival="false")])
     keys = ["ledger", "booking_month"]
@@ -120,7 +123,7 @@ def stream_ledger_quality(spark: SparkSession, source: Source, output: str, pace
         keys,
         raw_rows="count_if(is_arrival)",
         duplicate_rows="count_if(is_arrival) - count_if(NOT is_arrival)",
-        failing_rows="count_if(is_arrival AND fails)",
+        failing_rows="count(*) FILTER (WHERE is_arrival AND fails)",
     )
     return upsert_stream(totals, Store(spark, output), LIVE_QUALITY, keys, pace)
 
